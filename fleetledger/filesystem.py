@@ -21,6 +21,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def size_in_bytes(self, name: str) -> int:
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def subfolders(self, name: str) -> list[str]:
         if not self.exists(name):
             return []

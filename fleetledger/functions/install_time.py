@@ -1,8 +1,8 @@
 """Package install times, which servers report as local text: ``03/09/24 01:05:30 PM CET``.
 
 Spark's datetime patterns cannot read them: ``yy`` always means 20xx, repeated blanks are refused,
-and zone abbreviations would follow daylight saving. So one regular expression checks the layout,
-the fields are cut out at their separators, and the instant is plain arithmetic.
+and zone abbreviations would follow daylight saving. So one regular expression rearranges the text
+for a plain cast, and century, half of the day and zone are then applied as arithmetic.
 """
 
 from __future__ import annotations
@@ -18,13 +18,12 @@ ZONE_OFFSETS = {"UTC": 0, "GMT": 0, "CET": 1, "BST": 1, "CEST": 2, "EST": -5, "E
 # Reasons that point at a faulty agent. The other two, empty and no_zone, pass silently.
 WARNED_REASONS = ("unknown_zone", "bad_datetime")
 
-# Two-digit years cover 1969 to 2068.
-FIRST_YEAR = 1969
+# Two-digit years cover the century from 1969 to 2068; here in seconds from 1970.
+_CENTURY_START = -365 * 86400
+_CENTURY_LENGTH = 36525 * 86400
 
-_LAYOUT = (
-    r"(?i)\A(?:1[0-2]|0?[1-9])/(?:3[01]|[12][0-9]|0?[1-9])/[0-9]{2}"
-    r" +(?:1[0-2]|0?[1-9]):[0-5]?[0-9]:[0-5]?[0-9] +[AP]M [^ ]*\z"
-)
+# Month, day, year, hour, and minute with second; then AM or PM and the zone.
+_LAYOUT = r"([0-9][0-9]?)/([0-9][0-9]?)/([0-9][0-9]) +(1[0-2]|0?[1-9])(:[0-9][0-9]?:[0-9][0-9]?) +[AaPp][Mm] [^ ]*"
 
 
 def zone_offset(text: Column, zones: Mapping[str, int] = ZONE_OFFSETS) -> Column:
@@ -71,18 +70,8 @@ def reject_reason(text: Column, zones: Mapping[str, int] = ZONE_OFFSETS) -> Colu
 
 def _wall_clock_seconds(text: Column) -> Column:
     """Seconds from 1970 on the server's own clock; null unless the layout fits and the date exists."""
-
-    def piece(separator: str, number: int) -> Column:
-        return F.substring_index(F.substring_index(text, separator, number), separator, -1)
-
-    day = piece("/", 2).cast("int")
-    year = F.pmod(F.substring(piece("/", 3), 1, 2).cast("int") - FIRST_YEAR, 100) + FIRST_YEAR
-    first_of_month = F.make_date(year, piece("/", 1).cast("int"), F.lit(1))
-    afternoon = F.lower(F.substring_index(text, " ", -2)).startswith("p").cast("int")
-    hour = F.substring(piece(":", 1), -2, 2).cast("int") % 12 + afternoon * 12
-    minute = piece(":", 2).cast("int")
-    second = F.substring(piece(":", 3), 1, 2).cast("int")
-
-    days = F.unix_date(first_of_month).cast("long") + day - 1
-    seconds = days * 86400 + hour * 3600 + minute * 60 + second
-    return F.when(text.rlike(_LAYOUT), F.when(day <= F.dayofmonth(F.last_day(first_of_month)), seconds))
+    # Text in any other layout matches the second branch and leaves only separators, which no cast takes.
+    iso = F.regexp_replace(text, rf"(?s)\A(?:{_LAYOUT}|.*)\z", "20$3-$1-$2 $4$5")
+    seconds = F.pmod(F.unix_timestamp(iso.try_cast("timestamp_ntz")) - _CENTURY_START, _CENTURY_LENGTH)
+    half_days = text.rlike(" [Pp][Mm] ").cast("int") - text.rlike(r"\A[^:]*12:").cast("int")
+    return seconds + _CENTURY_START + half_days * 43200

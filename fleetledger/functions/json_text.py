@@ -6,29 +6,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+ANY_OBJECT = "map<string, string>"
 
 
-def parse_whole(text: Column, value_type: str) -> Column:
-    """Parse text that should be exactly one JSON value into ``struct<value, seal>``.
+def parse_sealed(text: Column, fields: str | None) -> Column:
+    """Parse text that should be one JSON array of objects; :func:`sealed_objects` tells if it was.
 
-    ``from_json`` alone stops after the first value and takes an object for an array of one. So the
-    text is parsed inside an envelope that ends in a seal, which the parser reaches only if the text
-    is one complete value. Check it with :func:`is_whole`. A value of another type comes out null.
+    ``from_json`` alone ignores whatever follows the first value, and takes an object for an array
+    of one. So the text is parsed as the first half of a pair whose second half is a seal. Only text
+    that is exactly one value leaves the seal in place, and being the text's own hash, the seal
+    cannot be part of it. Objects get the declared ``fields``, or without them become maps.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), _seal(text), F.lit("}"))
-    return F.from_json(envelope, f"value {value_type}, seal string", STRICT_JSON)
+    pair = F.concat(F.lit("["), text, F.lit(',[{"_seal":'), _seal(text), F.lit("}]]"))
+    object_type = f"struct<{fields}, _seal: string>" if fields else ANY_OBJECT
+    return F.from_json(pair, f"array<array<{object_type}>>", STRICT_JSON)
 
 
-def is_whole(parsed: Column, text: Column) -> Column:
-    """Whether :func:`parse_whole` found one value of the declared type and nothing else."""
-    return parsed["seal"].eqNullSafe(_seal(text)) & parsed["value"].isNotNull()
+def sealed_objects(parsed: Column, text: Column) -> Column:
+    """The objects that :func:`parse_sealed` found; null unless ``text`` held them and nothing else."""
+    objects, seal = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)["_seal"]
+    return F.when((seal == _seal(text)) & F.forall(objects, lambda item: item.isNotNull()), objects)
 
 
 def objects_in(text: Column, object_type: str) -> Column:
-    """Parse a JSON array so that an element which is no object spoils only itself: it becomes null."""
-    elements = F.from_json(text, "array<string>", STRICT_JSON)
+    """Parse a JSON array so that an element which is no object spoils only itself: it becomes null.
+
+    Anything but an array counts as an empty one.
+    """
+    elements = F.from_json(text, "array<string>")
     one_by_one = F.transform(elements, lambda item: F.when(item.startswith("{"), F.from_json(item, object_type)))
-    at_once = parse_whole(text, f"array<{object_type}>")["value"]
+    at_once = F.when(text.startswith("["), F.from_json(text, f"array<{object_type}>"))
     return F.coalesce(at_once, one_by_one, F.array())
 
 
@@ -38,5 +45,4 @@ def json_integer(value: Column) -> Column:
 
 
 def _seal(text: Column) -> Column:
-    """A number that the text cannot contain by accident or design, as it is the text's own hash."""
     return F.xxhash64(text).cast("string")

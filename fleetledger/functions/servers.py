@@ -41,12 +41,11 @@ def package_names() -> Column:
     return F.coalesce(names, F.array())
 
 
-def doc_id() -> Column:
+def package_doc_id() -> Column:
     """The id of a row in the flat package table: uuid and build joined by ``_``, null as ``None``."""
     return F.concat_ws("_", *(F.coalesce(field, F.lit("None")) for field in ("uuid", *BUILD)))
 
 
-def server_identity() -> list[Column]:
-    """The upsert key of a record: its uuid, or the record itself since a null uuid never matches."""
-    anonymous = F.col("uuid").isNull()
-    return [F.col("uuid"), F.when(anonymous, F.col("run_id")), F.when(anonymous, F.col("record_id"))]
+def server_doc_id() -> Column:
+    """The id of a row in the server table: its uuid, or else its record, as a null never matches."""
+    return F.expr("coalesce('uuid ' || uuid, concat_ws(' ', 'record', run_id, record_id))")

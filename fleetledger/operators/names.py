@@ -19,9 +19,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.operators.keyed import top_per_key
 from fleetledger.operators.ordered import numbered, sort_groups
-from fleetledger.scratch import materialize, materialize_and_measure
+from fleetledger.scratch import materialize, materialize_and_count, materialize_and_measure
 
 
 def unique_names(wishes: DataFrame, max_length: int) -> DataFrame:
@@ -29,83 +28,73 @@ def unique_names(wishes: DataFrame, max_length: int) -> DataFrame:
 
     ``turn`` must be unique, and the wished names no longer than ``max_length``.
     """
-    keepers = top_per_key(wishes, [F.lower("name")], ["turn"], 1).select("turn", "name")
+    wishes, size = materialize_and_count(wishes.withColumn("folded", F.lower("name")))
+    rows = numbered(wishes, ["folded"], ["turn"], "claim", size).selectExpr("turn", "name", "claim > 1 AS waits")
     while True:
-        keepers = materialize(keepers)
-        suffixed, too_late = _serve_queues(wishes.join(keepers, "turn", "left_anti"), keepers, max_length)
+        suffixed, too_late = _serve_queues(rows, size, max_length)
         if too_late is None:
-            return reduce(DataFrame.unionByName, suffixed, keepers)
-        keepers = keepers.join(too_late, "turn", "left_anti")
+            return reduce(DataFrame.union, suffixed, rows.where("NOT waits").drop("waits"))
+        rows = materialize(rows.join(too_late, "turn", "left").selectExpr("turn", "name", "nvl(loses, waits) AS waits"))
 
 
-def _serve_queues(
-    waiting: DataFrame, keepers: DataFrame, max_length: int
-) -> tuple[list[DataFrame], DataFrame | None]:
-    """Name all waiting rows, or stop at the first holders found too late and return those."""
-    suffixed = []
+def _serve_queues(rows: DataFrame, size: int, max_length: int) -> tuple[list[DataFrame], DataFrame | None]:
+    """Name every row that ``waits``, or stop at the first holders found too late and return those."""
+    keepers, suffixed = rows.where("NOT waits"), []
     for digits in count(1):
         lowest, capacity = 10 ** (digits - 1), 9 * 10 ** (digits - 1)
         line, seen = materialize_and_measure(
-            _line_up(waiting, keepers, digits, max_length),
-            holders=F.count("slot"),
-            last_slot=F.coalesce(F.max("queued"), F.lit(0)),
+            _line_up(rows, size, digits, max_length), holders=F.count("held_slot"), last_slot=F.max("queued")
         )
+        served = line.withColumnRenamed("queued", "slot")
         if seen["holders"]:
-            holders, too_late = _check_holders(line.where("slot IS NOT NULL"))
-            if not too_late.isEmpty():
-                return [], too_late
-            served, seen = materialize_and_measure(
-                _step_over(holders, line.where("slot IS NULL")), last_slot=F.max("slot")
-            )
-        else:
-            served = line.withColumn("slot", F.col("queued"))
-
-        name = F.concat("stem", (F.col("slot") + (lowest - 1)).cast("string"))
-        suffixed.append(served.where(F.col("slot") <= capacity).select("turn", name.alias("name")))
-        if seen["last_slot"] <= capacity:
+            checked, seen = materialize_and_measure(_check_holders(line, size), losers=F.count_if("loses"))
+            if seen["losers"]:
+                return [], checked.where("loses").select("turn", "loses")
+            served, seen = materialize_and_measure(_step_over_holders(checked, size), last_slot=F.max("slot"))
+
+        placed = served.where(f"slot <= {capacity}")
+        suffixed.append(placed.selectExpr("turn", f"concat(stem, slot + {lowest - 1}) AS name"))
+        if (seen["last_slot"] or 0) <= capacity:
             return suffixed, None
-        waiting = served.where(F.col("slot") > capacity).select("turn", "name")
+        rows = keepers.union(served.where(f"slot > {capacity}").select(*keepers.columns))
 
 
-def _line_up(waiting: DataFrame, keepers: DataFrame, digits: int, max_length: int) -> DataFrame:
-    """Each pool's queue and holders, with the number ``queued`` up to their turn.
+def _line_up(rows: DataFrame, size: int, digits: int, max_length: int) -> DataFrame:
+    """The queue and the holders of each pool that has a queue, with the number ``queued`` so far.
 
-    Only holders have a ``slot``, counted from 1 within the pool.
+    A holder's ``held_slot`` counts from 1 within its pool.
     """
-    stem = F.concat(F.substring("name", 1, max_length - digits - 1), F.lit("_"))
-    queue = waiting.select("turn", "name", stem.alias("stem"), F.lower(stem).alias("pool"))
-    holders = keepers.where(F.col("name").rlike(rf"_[1-9][0-9]{{{digits - 1}}}\z")).select(
-        "turn",
-        F.lower(F.left("name", F.length("name") - digits)).alias("pool"),
-        (F.right("name", F.lit(digits)).try_cast("long") - (10 ** (digits - 1) - 1)).alias("slot"),
-    )
-    everyone = queue.unionByName(holders.join(queue, "pool", "left_semi"), allowMissingColumns=True)
-    queues = F.col("slot").isNull().cast("int")
-    return sort_groups(everyone, ["pool"], ["turn"]).with_running_total("queued", queues).rows()
+    involved = rows.where(F.col("waits") | F.col("name").rlike(rf"_[1-9][0-9]{{{digits - 1}}}\z"))
+    pooled = involved.selectExpr(
+        "*",
+        f"IF(waits, left(name, {max_length - digits - 1}) || '_', left(name, length(name) - {digits})) AS stem",
+        f"IF(waits, NULL, try_cast(right(name, {digits}) AS BIGINT) - {10 ** (digits - 1) - 1}) AS held_slot",
+    ).withColumn("pool", F.lower("stem"))
+    in_turn = sort_groups(pooled, ["pool"], ["turn"], size)
+    return in_turn.with_running_total("queued", F.expr("int(waits)"), "queue").where("queue > 0").rows()
 
 
-def _check_holders(holders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Count the free slots below each holder, and find the holders that certainly lose theirs.
+def _check_holders(line: DataFrame, size: int) -> DataFrame:
+    """Count the slots ``free_below`` each holder, and mark each that certainly ``loses`` its own.
 
     A holder is threatened if more rows queued before its turn than there are free slots below it.
     It certainly loses if that stays so even when every threatened holder below gives way. A pool's
     lowest threatened holder always does, so each check makes progress.
     """
-    free_below = F.col("slot") - F.col("held")
-    threatened = (F.col("queued") > free_below).cast("int")
-    checked = (
-        sort_groups(holders, ["pool"], ["slot"])
-        .with_row_number("held")
-        .with_running_total("threatened", threatened)
+    holds = ~F.col("waits")
+    free_below = F.col("held_slot") - F.col("held_so_far")
+    threatened = (holds & (F.col("queued") > free_below)).cast("int")
+    counted = (
+        sort_groups(line, ["pool"], ["held_slot", "turn"], size)
+        .with_running_total("held_so_far", holds.cast("int"))
+        .with_running_total("threatened_so_far", threatened)
         .rows()
     )
-    loses = F.col("queued") > free_below + F.col("threatened") - threatened
-    checked = materialize(checked.select("turn", "pool", free_below.alias("free_below"), loses.alias("loses")))
-    return checked, checked.where("loses").select("turn")
+    loses = F.col("queued") > free_below + F.col("threatened_so_far") - threatened
+    return counted.withColumns({"free_below": free_below, "loses": loses})
 
 
-def _step_over(holders: DataFrame, queue: DataFrame) -> DataFrame:
+def _step_over_holders(checked: DataFrame, size: int) -> DataFrame:
     """Give the n-th row of each queue the n-th slot that has no holder."""
-    blocks = holders.select("turn", "pool", F.col("free_below").alias("queued"), F.lit(True).alias("held"))
-    merged = queue.drop("slot").withColumn("held", F.lit(False)).unionByName(blocks, allowMissingColumns=True)
-    return numbered(merged, ["pool"], ["queued", "held", "turn"], "slot").where("NOT held")
+    merged = checked.selectExpr("*", "IF(waits, queued - 1, free_below) AS free_ahead")
+    return numbered(merged, ["pool"], ["free_ahead", "waits", "turn"], "slot", size).where("waits")

@@ -14,7 +14,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
-from fleetledger.scratch import materialize
+from fleetledger.scratch import materialize, materialize_and_count
+
+# Input that is counted and found no larger than this is not worth slicing.
+SINGLE_SLICE_ROWS_SETTING = "spark.fleetledger.singleSliceRows"
+DEFAULT_SINGLE_SLICE_ROWS = 50_000
 
 _SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"
@@ -27,11 +31,12 @@ class SortedGroups:
     sliced: DataFrame
     key: Sequence[str]
     order: Sequence[str]
+    single_slice: bool
 
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE, _WHOLE_TABLE)
 
-    def where(self, condition: Column) -> SortedGroups:
+    def where(self, condition: Column | str) -> SortedGroups:
         return replace(self, sliced=self.sliced.where(condition))
 
     def with_row_number(self, name: str, group_size: str | None = None) -> SortedGroups:
@@ -40,38 +45,45 @@ class SortedGroups:
 
     def with_running_total(self, name: str, weight: Column, total: str | None = None) -> SortedGroups:
         """Sum a non-null ``weight`` up to and including each row, and optionally over its group."""
-        across = Window.partitionBy(*self.key).orderBy(_SLICE)
-        whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        summary = self._per_slice(F.sum(weight).alias("_sum")).select(
-            *self.key,
-            _SLICE,
-            (F.sum("_sum").over(across) - F.col("_sum")).alias("_before"),
-            F.sum("_sum").over(whole).alias("_total"),
-            F.count("*").over(whole).alias("_slices"),
+        added = {name: F.sum(weight).over(self._within_slice().rowsBetween(Window.unboundedPreceding, 0))}
+        if total:
+            added[total] = F.sum(weight).over(_unbounded(self._within_slice()))
+        if self.single_slice:
+            return replace(self, sliced=self.sliced.withColumns(added))
+
+        across = self._across_slices()
+        summary = self._per_slice(F.sum(weight).alias("_sum")).withColumns(
+            {
+                "_before": F.sum("_sum").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                "_total": F.sum("_sum").over(_unbounded(across)),
+                "_slices": F.count("*").over(_unbounded(across)),
+            }
         )
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        added = {name: F.sum(weight).over(so_far) + F.coalesce("_before", F.lit(0))}
+        added[name] += F.coalesce("_before", F.lit(0))
         if total:
-            everything = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            added[total] = F.coalesce("_total", F.sum(weight).over(everything))
-        return self._extend(summary.where("_slices > 1"), added)
+            added[total] = F.coalesce("_total", added[total])
+        return self._with_carry(summary.where("_slices > 1"), added)
 
     def with_previous(self, name: str, value: Column) -> SortedGroups:
         """Add the previous row's ``value``, which must not be null itself (wrap it in a struct)."""
-        across = Window.partitionBy(*self.key).orderBy(_SLICE)
-        summary = self._per_slice(F.max_by(value, F.struct(*self.order)).alias("_last")).select(
-            *self.key, _SLICE, F.lag("_last").over(across).alias("_carried")
-        )
-        previous = F.coalesce(F.lag(value).over(self._within_slice()), "_carried")
-        return self._extend(summary.where("_carried IS NOT NULL"), {name: previous})
+        previous = F.lag(value).over(self._within_slice())
+        if self.single_slice:
+            return replace(self, sliced=self.sliced.withColumn(name, previous))
+
+        lasts = self._per_slice(F.max_by(value, F.struct(*self.order)).alias("_last"))
+        summary = lasts.withColumn("_carried", F.lag("_last").over(self._across_slices()))
+        return self._with_carry(summary.where("_carried IS NOT NULL"), {name: F.coalesce(previous, "_carried")})
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.key, _SLICE).orderBy(*self.order)
 
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(_SLICE)
+
     def _per_slice(self, aggregate: Column) -> DataFrame:
         return self.sliced.groupBy(*self.key, _SLICE).agg(aggregate)
 
-    def _extend(self, crossing: DataFrame, added: Mapping[str, Column]) -> SortedGroups:
+    def _with_carry(self, crossing: DataFrame, added: Mapping[str, Column]) -> SortedGroups:
         # Only a slice's first and last group can cross its borders: at most two rows per slice.
         key = [*self.key, _SLICE]
         joined = lookup(self.sliced, F.broadcast(crossing), key, "left")
@@ -79,21 +91,29 @@ class SortedGroups:
         return replace(self, sliced=joined.withColumns(dict(added)).drop(*helpers))
 
 
-def sort_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> SortedGroups:
+def sort_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str], at_most: int | None = None) -> SortedGroups:
     """Sort each ``key`` group ascending by ``order``, nulls first. An empty key means one group.
 
-    ``order`` should tell a group's rows apart, since rows that tie stay in one slice. The slices
-    are written out because their borders come from a sample and must be the same for every reader.
+    ``order`` should tell a group's rows apart, since rows that tie stay in one slice. The rows are
+    counted first, unless the caller already knows that there are ``at_most`` so many.
     """
+    if at_most is None:
+        rows, at_most = materialize_and_count(rows)
+    if at_most <= int(rows.sparkSession.conf.get(SINGLE_SLICE_ROWS_SETTING, str(DEFAULT_SINGLE_SLICE_ROWS))):
+        return SortedGroups(rows.coalesce(1).withColumn(_SLICE, F.spark_partition_id()), key, order, single_slice=True)
+
     sliced = rows.repartitionByRange(*key, *order).withColumn(_SLICE, F.spark_partition_id())
     if not key:
         sliced, key = sliced.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
-    return SortedGroups(materialize(sliced), tuple(key), tuple(order))
+    # The borders of the slices come from a sample, and must be the same for every reader.
+    return SortedGroups(materialize(sliced), key, order, single_slice=False)
 
 
-def numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def numbered(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, at_most: int | None = None
+) -> DataFrame:
     """Number the rows of each group from 1 without gaps."""
-    return sort_groups(rows, key, order).with_row_number(name).rows()
+    return sort_groups(rows, key, order, at_most).with_row_number(name).rows()
 
 
 def interpolated_quantile(value: Column, place: Column, size: Column, fraction: float) -> Column:
@@ -104,3 +124,7 @@ def interpolated_quantile(value: Column, place: Column, size: Column, fraction:
     """
     distance = F.abs((size - 1) * fraction - (place - 1))
     return F.sum(F.when(distance < 1, value * (1 - distance)))
+
+
+def _unbounded(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -12,13 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.servers import doc_id, server_identity
-from fleetledger.operators.keyed import Columns
+from fleetledger.functions.servers import package_doc_id, server_doc_id
 from fleetledger.plans.inventory.rows import parsed_counts
 from fleetledger.plans.runs import RunBatch
 from fleetledger.plans.sightings import entries
+from fleetledger.sinks.keyed_table import KeyedTable
+from fleetledger.sinks.store import Store
 
-LEDGER = "load_ledger"
 COUNTS = (
     "servers_parsed",
     "packages_parsed",
@@ -28,12 +28,17 @@ COUNTS = (
     "servers_stored",
     "packages_stored",
 )
+LEDGER_SCHEMA = "run_id bigint, snapshot_date date, " + ", ".join(f"{count} bigint" for count in COUNTS)
 
 # The two lowest bits stand for the stored table; the runs follow.
 _STORED_OTHER_DATE, _STORED_SAME_DATE, _FIRST_RUN_BIT = 1, 2, 2
 
 
-def run_ledger(
+def load_ledger(store: Store) -> KeyedTable:
+    return KeyedTable(store, "load_ledger", key=["run_id"])
+
+
+def ledger_rows(
     records: DataFrame, batch: RunBatch, stored_servers: DataFrame | None, stored_packages: DataFrame | None
 ) -> DataFrame:
     """One row of ``COUNTS`` per run of ``batch``, given the current tables as they were before it."""
@@ -41,12 +46,13 @@ def run_ledger(
     parsed = parsed_counts(records, "run_id").selectExpr(
         "run_id", "servers AS servers_parsed", "package_rows AS packages_parsed", "rollup_buckets"
     )
-    package_ids = entries(records, ["run_id", "uuid"]).withColumn("doc_id", doc_id())
+    server_ids = records.withColumn("doc_id", server_doc_id())
+    package_ids = entries(records, ["run_id", "uuid"]).withColumn("doc_id", package_doc_id())
     pieces = [
         batch.select(batch.run_table).select("run_id", "snapshot_date"),
         parsed,
-        _turnover("servers", records, stored_servers, server_identity(), batch),
-        _turnover("packages", package_ids, stored_packages, ["doc_id"], batch),
+        _turnover("servers", server_ids, stored_servers, batch),
+        _turnover("packages", package_ids, stored_packages, batch),
     ]
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), pieces)
     return together.groupBy("run_id").agg(
@@ -55,17 +61,17 @@ def run_ledger(
     )
 
 
-def _turnover(noun: str, listed: DataFrame, stored: DataFrame | None, key: Columns, batch: RunBatch) -> DataFrame:
+def _turnover(noun: str, listed: DataFrame, stored: DataFrame | None, batch: RunBatch) -> DataFrame:
     """Per run, the keys it removes and the keys stored after it."""
-    key_names = [f"key_{number}" for number in range(len(key))]
     place = F.array_position(F.lit(batch.run_ids), F.col("run_id")).cast("int") - 1
     run_bit = F.call_function("shiftleft", F.lit(1).cast("long"), place + _FIRST_RUN_BIT)
-    marked = listed.select(*key, run_bit).toDF(*key_names, "bit")
+    marked = listed.select("doc_id", run_bit.alias("bit"))
     if stored is not None:
         same_date = F.col("snapshot_date") == batch.runs[0].snapshot_date
-        marked = marked.union(stored.select(*key, F.when(same_date, _STORED_SAME_DATE).otherwise(_STORED_OTHER_DATE)))
+        stored_bit = F.when(same_date, _STORED_SAME_DATE).otherwise(_STORED_OTHER_DATE)
+        marked = marked.union(stored.select("doc_id", stored_bit))
 
-    patterns = marked.groupBy(*key_names).agg(F.bit_or("bit").alias("bits")).groupBy("bits").count()
+    patterns = marked.groupBy("doc_id").agg(F.bit_or("bit").alias("bits")).groupBy("bits").count()
     steps = patterns.withColumn("step", F.explode(F.lit(_held_bits(batch)))).selectExpr(
         "CAST(step[0] AS BIGINT) AS run_id", "bits & step[1] != 0 AS before", "bits & step[2] != 0 AS after", "count"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.install_time import ZONE_OFFSETS
 from fleetledger.plans.inventory.dry_run import sample_rows
-from fleetledger.plans.inventory.ledger import LEDGER, run_ledger
+from fleetledger.plans.inventory.ledger import LEDGER_SCHEMA, ledger_rows, load_ledger
 from fleetledger.plans.inventory.rows import Zones, parsed_counts
 from fleetledger.plans.inventory.tables import (
     PACKAGE_HISTORY,
@@ -26,14 +26,16 @@ from fleetledger.plans.inventory.tables import (
     expire_history,
 )
 from fleetledger.plans.quarantine import ERRORS_SHOWN, Failures, quarantine_unreadable
-from fleetledger.plans.runs import RunBatch, latest_start, run_batches
+from fleetledger.plans.runs import RunBatch, last_run_id, latest_start, run_batches
 from fleetledger.session import concurrently
 from fleetledger.sinks.store import Store
 from fleetledger.sources.json_files import Scan
+from fleetledger.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
 MODES = ("current", "history", "both")
+_LAST_LOADED_RUN = "last loaded run"
 
 
 @dataclass(frozen=True)
@@ -164,40 +166,56 @@ def load_tables(
             failures = quarantine_unreadable(store, records, rejects, batch, strict)
             actions = [partial(table.load, store, records, todo) for table, todo in pending]
             if keep_ledger and (todo := batch.after(marks[tables[0].name])):
-                actions.append(partial(store.append, LEDGER, _ledger_rows(store, tables[:2], records, todo)))
+                before = [store.read(table.name) if store.parts(table.name) else None for table in tables[:2]]
+                actions.append(partial(_extend_ledger, store, records, todo, before))
             for (table, _), written in zip(pending, concurrently(store.spark, *actions), strict=False):
                 reports[table.name].add(written, failures)
                 store.set_mark(table.name, batch.last.run_id)
+            _note_loaded(store, batch.last.run_id)
 
+    # Without any run there is still a table to create or reset.
     with store.transaction():
         for table in tables:
             if table.name not in store.tables() or table.name in to_reset:
                 store.replace(table.name, table.rows(RunBatch((), runs).stamp(records)))
                 store.set_mark(table.name, None)
+        if keep_ledger and not load_ledger(store).exists():
+            load_ledger(store).replace(empty_table(store.spark, LEDGER_SCHEMA))
     _log(reports)
     return reports
 
 
 def accumulate_snapshots(
-    store: Store, records: DataFrame, *, rejects: DataFrame | None = None, recreate: bool = False
+    store: Store, records: DataFrame, *, rejects: DataFrame | None = None, recreate: bool = False, strict: bool = False
 ) -> dict[str, TableReport]:
     """Upsert records into both current tables without ever deleting: all that was ever reported."""
     tables = [SERVERS, PACKAGES]
     reports = {table.name: TableReport() for table in tables}
     with store.transaction():
-        for table in tables if recreate else []:
-            store.truncate(table.name)
-        failures = quarantine_unreadable(store, records, rejects)
-        outcomes = concurrently(store.spark, *(partial(table.accumulate, store, records) for table in tables))
+        if recreate:
+            for table in tables:
+                store.truncate(table.name)
+        failures = quarantine_unreadable(store, records, rejects, strict=strict)
+        writes = [partial(table.accumulate, store, records) for table in tables]
+        run_id, *outcomes = concurrently(store.spark, partial(last_run_id, records), *writes)
+        _note_loaded(store, run_id or 0)
     for table, written in zip(tables, outcomes, strict=True):
         reports[table.name].add(written, failures)
     _log(reports)
     return reports
 
 
-def _ledger_rows(store: Store, current: Sequence[CurrentTable], records: DataFrame, batch: RunBatch) -> DataFrame:
-    before = [store.read(table.name) if store.parts(table.name) else None for table in current]
-    return run_ledger(records, batch, *before)
+def last_loaded_run(store: Store) -> int:
+    """The greatest run that any load has taken into the store; 0 if there is none."""
+    return store.mark(_LAST_LOADED_RUN) or 0
+
+
+def _note_loaded(store: Store, run_id: int) -> None:
+    store.set_mark(_LAST_LOADED_RUN, max(run_id, last_loaded_run(store)))
+
+
+def _extend_ledger(store: Store, records: DataFrame, batch: RunBatch, before: Sequence[DataFrame | None]) -> None:
+    load_ledger(store).upsert(ledger_rows(records, batch, *before))
 
 
 def _preview(scan: Scan, runs: DataFrame, zones: Zones) -> LoadReport:

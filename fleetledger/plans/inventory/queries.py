@@ -7,7 +7,6 @@ then the latest run on top of what is stored.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.dates import utc_date
 from fleetledger.operators.joins import lookup
 from fleetledger.plans.inventory.dry_run import file_summary, sample_rows
-from fleetledger.plans.inventory.ledger import LEDGER
+from fleetledger.plans.inventory.ledger import load_ledger
 from fleetledger.plans.inventory.load import LoadOptions, accumulate_snapshots, load_snapshots, load_tables
 from fleetledger.plans.inventory.tables import (
     PACKAGE_HISTORY,
@@ -41,29 +40,29 @@ log = logging.getLogger(__name__)
 def inventory_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON snapshots into the current tables and the rollup history; return each run's counts."""
     tables, work = Tables(spark, data_dir), job_folder(spark, "daily-load")
-    snapshots.land_runs(tables.records, f"{work}/landing")
+    snapshots.land_runs(tables.spread_records("run_id"), f"{work}/landing")
     scan, store = snapshots.scan_runs(spark, f"{work}/landing"), Store(spark, f"{work}/store")
     for runs in backfill_then_latest(tables.runs):
         load_snapshots(store, scan, runs, LoadOptions(mode="both"))
-    return store.read(LEDGER)
+    return load_ledger(store).read()
 
 
 def inventory_current_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current server table after all runs: one row per server, with its packages nested."""
-    stored = _load(Tables(spark, data_dir), [SERVERS]).read(SERVERS.name)
+    stored = _load(Tables(spark, data_dir), SERVERS).read(SERVERS.name)
     return stored.select("record_id", *SERVER, "package_count", "snapshot_date", "packages")
 
 
 def inventory_current_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat current table after all runs: one row per server and build, for dashboards."""
-    stored = _load(Tables(spark, data_dir), [PACKAGES]).read(PACKAGES.name)
+    stored = _load(Tables(spark, data_dir), PACKAGES).read(PACKAGES.name)
     return stored.select("doc_id", *SERVER, *BUILD, "installtime", "snapshot_date")
 
 
 def inventory_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load by key without deleting; return each server with the number of builds it ever reported."""
     store = Store(spark, job_folder(spark, "upsert-load"))
-    for records in backfill_then_latest(Tables(spark, data_dir).records):
+    for records in backfill_then_latest(Tables(spark, data_dir).spread_records("uuid")):
         accumulate_snapshots(store, records)
     servers = lookup(store.read(SERVERS.name), store.read(PACKAGES.name).groupBy("uuid").count(), ["uuid"], "left")
     package_rows = F.when(F.col("uuid").isNotNull(), F.coalesce("count", F.lit(0)))
@@ -72,7 +71,7 @@ def inventory_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_rollup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup history: per run and ownership bucket, its servers, packages and distinct names."""
-    return _load(Tables(spark, data_dir), [ROLLUP_HISTORY]).read(ROLLUP_HISTORY.name)
+    return _load(Tables(spark, data_dir), ROLLUP_HISTORY).read(ROLLUP_HISTORY.name)
 
 
 def inventory_server_history(spark: SparkSession, data_dir: str, retention_days: int = 180) -> DataFrame:
@@ -92,7 +91,7 @@ def history_expiry(spark: SparkSession, data_dir: str, retention_days: int = 90)
     tables = Tables(spark, data_dir)
     histories = {"servers": SERVER_HISTORY, "packages": PACKAGE_HISTORY, "rollup": ROLLUP_HISTORY}
     store = Store(spark, job_folder(spark, "history-expiry"))
-    load_tables(store, list(histories.values()), tables.records, tables.runs)
+    load_tables(store, list(histories.values()), tables.spread_records("run_id"), tables.runs)
 
     def rows_in_storage(count: str) -> DataFrame:
         days = [
@@ -116,14 +115,15 @@ def inventory_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_summary(files, scan)
 
 
-def _load(tables: Tables, targets: Sequence[CurrentTable | HistoryTable]) -> Store:
-    store = Store(tables.spark, job_folder(tables.spark, targets[0].name))
+def _load(tables: Tables, target: CurrentTable | HistoryTable) -> Store:
+    store = Store(tables.spark, job_folder(tables.spark, target.name))
+    records = tables.spread_records("run_id") if isinstance(target, HistoryTable) else tables.records
     for runs in backfill_then_latest(tables.runs):
-        load_tables(store, targets, tables.records, runs)
+        load_tables(store, [target], records, runs)
     return store
 
 
 def _retained(tables: Tables, history: HistoryTable, retention_days: int) -> DataFrame:
-    store = _load(tables, [history])
+    store = _load(tables, history)
     expire_history(store, [history.name], retention_days, latest_start(tables.runs))
     return store.read(history.name)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.install_time import WARNED_REASONS, ZONE_OFFSETS, reject_reason, utc_time
-from fleetledger.functions.servers import doc_id, package_count
+from fleetledger.functions.servers import package_count, package_doc_id, server_doc_id
 from fleetledger.plans.sightings import entries
 from fleetledger.schemas import BUILD, OWNERSHIP, SERVER
 
@@ -27,6 +27,16 @@ def server_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFF
     return records.select(*keep, *SERVER, package_count().alias("package_count"), packages.alias("packages"))
 
 
+def keyed_server_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:
+    """:func:`server_rows` with the ``doc_id`` by which the server table is upserted."""
+    return server_rows(records.withColumn("doc_id", server_doc_id()), ["doc_id", *keep], zones)
+
+
+def plain_server_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:
+    """:func:`server_rows` without the nested packages, which have a history of their own."""
+    return records.select(*keep, *SERVER, package_count().alias("package_count"))
+
+
 def package_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:
     """One row per list entry that repeats its server's fields, with the install time in UTC."""
     flat = entries(records, [*keep, *SERVER], [*BUILD, "installtime"])
@@ -35,7 +45,7 @@ def package_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OF
 
 def keyed_package_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:
     """:func:`package_rows` with the ``doc_id`` by which the flat table is upserted."""
-    return package_rows(records, keep, zones).select(doc_id().alias("doc_id"), "*")
+    return package_rows(records, keep, zones).select(package_doc_id().alias("doc_id"), "*")
 
 
 def rollup_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.install_time import ZONE_OFFSETS
-from fleetledger.functions.servers import server_identity
-from fleetledger.operators.keyed import Columns, upsert
+from fleetledger.operators.keyed import upsert
 from fleetledger.plans.inventory import rows
 from fleetledger.plans.inventory.rows import Zones
 from fleetledger.plans.runs import RunBatch, epoch_micros
@@ -34,11 +33,10 @@ class Written(NamedTuple):
 
 @dataclass(frozen=True)
 class CurrentTable:
-    """A keyed table that shows the fleet as of the last snapshot loaded."""
+    """A table keyed by ``doc_id`` that shows the fleet as of the last snapshot loaded."""
 
     name: str
     shape: Shape
-    key: Callable[[], Columns]
     write_order: Sequence[str]
     zones: Zones = field(default_factory=ZONE_OFFSETS.copy)
 
@@ -57,23 +55,20 @@ class CurrentTable:
         unbroken = len(series.runs) == len(batch.runs)
         kept = stored.where(F.lit(unbroken) & (F.col("snapshot_date") == batch.last.snapshot_date))
         had_rows = bool(store.parts(self.name))
-        written = store.replace(self.name, upsert(kept, incoming, self.key(), self.write_order))
+        written = store.replace(self.name, upsert(kept, incoming, ["doc_id"], self.write_order))
         if not had_rows:
             return Written(written)
-        return Written(written, self._keys(stored).join(self._keys(store.read(self.name)), "key", "anti").count())
+        return Written(written, stored.join(store.read(self.name), "doc_id", "left_anti").count())
 
     def accumulate(self, store: Store, records: DataFrame) -> Written:
         """Upsert records that belong to no dated snapshot, and remove nothing."""
         incoming = self.rows(records.withColumn("snapshot_date", F.lit(None).cast("date")))
-        merged = upsert(self._stored(store, incoming), incoming, self.key(), self.write_order)
+        merged = upsert(self._stored(store, incoming), incoming, ["doc_id"], self.write_order)
         return Written(store.replace(self.name, merged))
 
     def _stored(self, store: Store, incoming: DataFrame) -> DataFrame:
         return store.read(self.name) if store.parts(self.name) else incoming.limit(0)
 
-    def _keys(self, table: DataFrame) -> DataFrame:
-        return table.select(F.struct(*self.key()).alias("key"))
-
 
 @dataclass(frozen=True)
 class HistoryTable:
@@ -91,13 +86,12 @@ class HistoryTable:
         return Written(store.append(self.name, self.rows(batch.stamp(records)), label=F.unix_micros("run_at")))
 
 
-SERVERS = CurrentTable("servers", rows.server_rows, server_identity, ("run_id", "record_id"))
-PACKAGES = CurrentTable(
-    "server_packages", rows.keyed_package_rows, lambda: ["doc_id"], ("run_id", "record_id", "position")
-)
+SERVERS = CurrentTable("current_servers", rows.keyed_server_rows, ("run_id", "record_id"))
+PACKAGES = CurrentTable("current_packages", rows.keyed_package_rows, ("run_id", "record_id", "position"))
 ROLLUP_HISTORY = HistoryTable("rollup_history", rows.rollup_rows, ("run_id", "run_at"))
-SERVER_HISTORY = HistoryTable("server_history", rows.server_rows, ("run_id", "record_id", "run_at"))
+SERVER_HISTORY = HistoryTable("server_history", rows.plain_server_rows, ("run_id", "record_id", "run_at"))
 PACKAGE_HISTORY = HistoryTable("package_history", rows.package_rows, ("run_id", "record_id", "run_at"))
+HISTORY_TABLES = (ROLLUP_HISTORY, SERVER_HISTORY, PACKAGE_HISTORY)
 
 
 def expire_history(store: Store, tables: Sequence[str], retention_days: int, now: datetime) -> int:
@@ -107,6 +101,8 @@ def expire_history(store: Store, tables: Sequence[str], retention_days: int, now
     """
     if retention_days < 0:
         raise ValueError("retention_days must not be negative")
+    if any(part.label is None for table in tables for part in store.parts(table)):
+        raise ValueError(f"only history tables can expire, which not all of {tables} are")
     oldest_kept = epoch_micros(now - timedelta(days=retention_days))
     with store.transaction():
         expired = [store.drop_parts(table, lambda part: int(part.label) < oldest_kept) for table in tables]

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.dates import leading_date
 from fleetledger.operators.ordered import sort_groups
 from fleetledger.plans.merge_requests.report import REQUEST
-from fleetledger.scratch import materialize, materialize_and_measure
+from fleetledger.scratch import job_folder, materialize_and_measure
 
 # Features are hashed, so the model never grows beyond this many weights.
 MAX_FEATURES = 2**22
@@ -38,7 +38,8 @@ def predict_merges(requests: DataFrame, cutoff: date) -> DataFrame:
         hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=size, binary=True)
         training = hashing.transform(described.where(is_example)).withColumn("label", F.col("outcome").cast("double"))
         model = LogisticRegression(regParam=PRIOR_PRECISION / examples, standardization=False, maxIter=30).fit(training)
-        scored, probability = model.transform(hashing.transform(scored)), vector_to_array(F.col("probability"))[1]
+        scored = _as_saved(model, requests.sparkSession).transform(hashing.transform(scored))
+        probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((merged + 1) / (examples + 2))
     # Further digits would show the order in which tasks happened to add up the gradient.
@@ -58,6 +59,16 @@ def prediction_quality(predictions: DataFrame) -> dict[str, float | None]:
     ).first().asDict()
 
 
+def _as_saved(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """Save the model and load it again, which also sheds its training summary.
+
+    The summary holds the session, and a session that has observed metrics cannot be sent to tasks.
+    """
+    path = job_folder(spark, "merge-model")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def _describe(requests: DataFrame) -> DataFrame:
     """Per dated request its outcome and ``traits``: project, author, weekday and title words."""
     created, state = F.col("created"), F.col("state")

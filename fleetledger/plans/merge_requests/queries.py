@@ -30,7 +30,7 @@ def mr_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read landed result pages into one row per merge request; quarantine what is broken."""
     work = job_folder(spark, "page-scan")
     json_files.land_bodies(Tables(spark, data_dir).landed_files.where("feed = 'mr_page'"), f"{work}/landing")
-    scan = scan_pages(json_files.read_bodies(spark, f"{work}/landing"))
+    scan = scan_pages(json_files.read_bodies(spark, f"{work}/landing", may_be_empty=False))
     write_json_lines(scan.rejects, f"{work}/quarantine")
     return report.latest_listed(scan.rows)
 

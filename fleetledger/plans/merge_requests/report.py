@@ -81,6 +81,12 @@ def latest_listed(listed: DataFrame) -> DataFrame:
     return requests.select(*REQUEST, "last.*", "copies")
 
 
+def pages_as_fetches(listed: DataFrame) -> DataFrame:
+    """The requests of scanned result pages in the layout of a fetch that happened just now."""
+    people = {role: F.struct(F.col(role).alias("username")) for role in ("author", "merged_by")}
+    return latest_listed(listed).drop("copies").withColumns({**people, "fetched_at": F.current_timestamp()})
+
+
 def report_rows(fetches: DataFrame, approvals: DataFrame | None, options: ReportOptions) -> DataFrame:
     """The report row of every merge request whose latest state passes ``options``."""
     answers = latest_fetch(approvals) if options.approvals else None

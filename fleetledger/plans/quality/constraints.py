@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.install_time import local_time_status
-from fleetledger.functions.json_text import objects_in
+from fleetledger.functions.json_text import ANY_OBJECT, objects_in
 from fleetledger.functions.servers import hostname, is_uuid
 from fleetledger.plans.sightings import entries
 from fleetledger.sources.json_files import array_objects
@@ -20,7 +20,6 @@ ENTRY_LENGTHS = {"name": 255, "version": 100, "release": 100, "arch": 50}
 SERVER_KEYS = ("uuid", "group", "email", "owner", "sl", "managed")
 
 MALFORMED_FILE = "(malformed)"
-_ANY_OBJECT = "map<string, string>"
 
 
 def refused_values(records: DataFrame) -> DataFrame:
@@ -49,10 +48,10 @@ def missing_keys(files: DataFrame, packages_key: str = PACKAGES_KEY) -> DataFram
     """
     server = F.col("object")
     of_server = F.array_except(F.lit([*SERVER_KEYS, packages_key]), F.map_keys(server))
-    listed = F.array_compact(objects_in(F.try_element_at(server, F.lit(packages_key)), _ANY_OBJECT))
+    listed = F.array_compact(objects_in(F.try_element_at(server, F.lit(packages_key)), ANY_OBJECT))
     of_entries = F.flatten(F.transform(listed, lambda entry: F.array_except(F.lit(list(ENTRY_KEYS)), F.map_keys(entry))))
     lacking = F.concat(of_server, F.transform(of_entries, lambda key: F.concat(F.lit("package."), key)))
-    findings = array_objects(files, _ANY_OBJECT).select(
+    findings = array_objects(files).select(
         "file_id", "position", F.explode(F.coalesce(lacking, F.lit([MALFORMED_FILE]))).alias("missing_key")
     )
     return findings.groupBy("file_id", "missing_key").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.servers import doc_id, hostname, package_list
+from fleetledger.functions.servers import hostname, package_doc_id, package_list
 from fleetledger.functions.text import null_if
 from fleetledger.operators.joins import lookup
 from fleetledger.plans.sightings import entries, identified
@@ -46,8 +46,8 @@ def id_collisions(records: DataFrame) -> DataFrame:
     lengths = [f"{field}_length" for field in ("uuid", *BUILD)]
     spelled = entries(records, ["run_id", "uuid"]).select(
         "run_id",
-        doc_id().alias("doc_id"),
-        F.xxhash64(doc_id()).alias("id_hash"),
+        package_doc_id().alias("doc_id"),
+        F.xxhash64(package_doc_id()).alias("id_hash"),
         *(F.coalesce(F.octet_length(field), F.lit(-1)).alias(f"{field}_length") for field in ("uuid", *BUILD)),
     )
     spread = F.greatest(*(F.max(length) - F.min(length) for length in lengths))

@@ -15,7 +15,7 @@ def snapshot_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read raw snapshot files into typed server rows, and write the broken files to a quarantine."""
     work = job_folder(spark, "snapshot-scan")
     json_files.land_bodies(Tables(spark, data_dir).landed_files.where("feed = 'inventory'"), f"{work}/landing")
-    scan = snapshots.scan_files(json_files.read_bodies(spark, f"{work}/landing"))
+    scan = snapshots.scan_files(json_files.read_bodies(spark, f"{work}/landing", may_be_empty=False))
     write_json_lines(scan.rejects, f"{work}/quarantine")
     return scan.rows.drop("file_path").withColumnRenamed("extra_packages", "packages")
 
@@ -27,7 +27,7 @@ def snapshot_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relational_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot value that breaks a constraint of the relational schema."""
-    return constraints.refused_values(Tables(spark, data_dir).records)
+    return constraints.refused_values(Tables(spark, data_dir).spread_records())
 
 
 def install_time_utc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def install_time_local(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def install_time_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every entry with an unreadable install time; return counts and examples per run."""
-    rejected = install_times.rejected_entries(Tables(spark, data_dir).records)
+    rejected = install_times.rejected_entries(Tables(spark, data_dir).spread_records())
     return install_times.reject_summary(write_table(rejected, job_folder(spark, "install-time-rejects")))
 
 

@@ -35,7 +35,7 @@ def quarantine(store: Store, table: str, rejects: DataFrame, strict: bool = Fals
     total = store.append(table, rejects)
     if not total:
         return Failures()
-    shown = store.read(table, store.parts(table)[earlier:]).drop("text")
+    shown = store.read_parts(table, store.parts(table)[earlier:]).drop("text")
     first = shown.orderBy(*shown.columns).limit(ERRORS_SHOWN).select(F.to_json(F.struct("*")))
     failures = Failures(total, [row[0] for row in first.collect()])
     if strict:

@@ -23,7 +23,7 @@ from fleetledger.scratch import materialize
 from fleetledger.session import concurrently
 from fleetledger.sinks.store import Store
 
-LAST_IMPORTED_RUN = "relational_import"
+LAST_IMPORTED_RUN = "last imported run"
 REJECTED_RECORDS = "rejected_records"
 REJECTED_ENTRIES = "rejected_entries"
 
@@ -77,6 +77,13 @@ def import_runs(
     return ImportReport(imported, quarantined)
 
 
+def last_known_run(store: Store) -> int:
+    """The greatest run that was imported or that an initial server row names; 0 if there is none."""
+    if store.mark(LAST_IMPORTED_RUN) is None and store.parts("servers"):
+        return store.read("servers").agg(F.max("last_inventory_run")).first()[0] or 0
+    return store.mark(LAST_IMPORTED_RUN) or 0
+
+
 def record_problem() -> Column:
     """Why a record cannot become a server row; null if it can."""
     return F.when(F.col("uuid").isNull() | ~is_uuid(F.col("uuid")), "invalid uuid").when(

@@ -33,7 +33,7 @@ def relational_import_servers(spark: SparkSession, data_dir: str, strict: bool =
 def relational_import_packages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Import JSON snapshots into all five tables; return which build is on which server."""
     tables, work = Tables(spark, data_dir), job_folder(spark, "relational-import")
-    snapshots.land_runs(tables.records, f"{work}/landing")
+    snapshots.land_runs(tables.spread_records("run_id"), f"{work}/landing")
     scan, store = snapshots.scan_runs(spark, f"{work}/landing"), Store(spark, f"{work}/store")
     create_tables(store, **Inventory.from_tables(tables)._asdict())
     import_runs(store, scan.rows, tables.runs, rejects=scan.rejects, strict=strict)

@@ -56,7 +56,7 @@ def server_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patch_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each server's maintenance sessions, rebuilt from the install times in all snapshots."""
-    return servers.maintenance_sessions(Tables(spark, data_dir).records, gap_minutes)
+    return servers.maintenance_sessions(Tables(spark, data_dir).spread_records("uuid"), gap_minutes)
 
 
 def fleet_trend(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
@@ -86,14 +86,14 @@ def fleet_growth_forecast(spark: SparkSession, data_dir: str, days_ahead: int =
 def approx_unique_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per run and group; estimate distinct servers and builds per month from them."""
     tables = Tables(spark, data_dir)
-    sketches = write_table(summaries.run_sketches(tables.records, tables.runs), job_folder(spark, "run-sketches"))
+    sketches = write_table(summaries.run_sketches(tables.spread_records("run_id"), tables.runs), job_folder(spark, "run-sketches"))
     return summaries.distinct_per_period(sketches)
 
 
 def approx_install_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the installed software is, per run and service level."""
     tables = Tables(spark, data_dir)
-    return summaries.install_age_quantiles(tables.records, tables.runs)
+    return summaries.install_age_quantiles(tables.spread_records(), tables.runs)
 
 
 def approx_common_builds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fleetledger.filesystem import OwnedFolder
 from fleetledger.sinks.files import write_table
@@ -65,3 +66,8 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     observation = Observation()
     table = materialize(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
     return table, observation.get
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    table, measured = materialize_and_measure(rows, rows_written=F.count("*"))
+    return table, measured["rows_written"]

@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import lookup
-from fleetledger.operators.keyed import Columns, latest
-from fleetledger.sinks.store import Store
+from fleetledger.sinks.store import Key, Store
 
 # Upserts that may wait beside the table before they are merged into it.
 MAX_PENDING_UPSERTS = 8
@@ -27,34 +23,28 @@ class KeyedTable:
 
     store: Store
     name: str
-    key: Columns
-    version: Columns = ()
+    key: Sequence[str]
+    version: Sequence[str] = ()
 
     def exists(self) -> bool:
         return self.name in self.store.tables()
 
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        return self.store.read(self.name, matching)
+
     def upsert(self, rows: DataFrame) -> int:
         """Upsert ``rows``, which have one row per key, and return their number."""
         with self.store.transaction():
-            count = self.store.append(self.name, rows)
+            count = self.store.append(self.name, rows, key=self._store_key())
             sizes = [part.rows for part in self.store.parts(self.name)]
             if len(sizes[1:]) > MAX_PENDING_UPSERTS or sum(sizes[1:]) > sum(sizes[:1]):
-                self.merge()
+                self.replace(self.read())
         return count
 
-    def merge(self) -> None:
-        """Rewrite the table as one plain Parquet folder."""
+    def replace(self, rows: DataFrame) -> int:
+        """Rewrite the table as ``rows``, which have one row per key."""
         with self.store.transaction():
-            if len(self.store.parts(self.name)) > 1:
-                self.store.replace(self.name, self.read())
-
-    def read(self, matching: DataFrame | None = None, on: Sequence[str] = ()) -> DataFrame:
-        """The table, or only its rows that equal a row of ``matching`` in the key columns ``on``."""
-        parts = self.store.parts(self.name)
-        layers = [self.store.read(self.name, [part]).withColumn("_layer", F.lit(n)) for n, part in enumerate(parts)]
-        rows = reduce(DataFrame.unionByName, layers) if layers else self.store.read(self.name)
-        if matching is not None:
-            rows = lookup(rows, matching.select(*on), on, "left_semi")
-        if len(parts) > 1:
-            rows = latest(rows, self.key, [*self.version, "_layer"])
-        return rows.drop("_layer")
+            return self.store.replace(self.name, rows, key=self._store_key())
+
+    def _store_key(self) -> Key:
+        return Key(columns=list(self.key), version=list(self.version))

@@ -11,16 +11,28 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from functools import reduce
+from typing import Any, NamedTuple, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.filesystem import Folder, OwnedFolder
+from fleetledger.operators.joins import lookup
+from fleetledger.operators.keyed import latest
 from fleetledger.sinks.files import write_counted
 from fleetledger.sources.tables import empty_table
 
 _LABEL = "label"
+_LAYER = "_layer"
+
+
+class Key(TypedDict):
+    """Of the rows equal in ``columns``, the greatest in ``version`` counts; on a tie, the newest."""
+
+    columns: list[str]
+    version: list[str]
 
 
 class Part(NamedTuple):
@@ -49,21 +61,35 @@ class Store:
         """The table's folders, oldest first; none if the table is missing."""
         return [Part(*part) for part in self._view()["tables"].get(table, {}).get("parts", [])]
 
-    def read(self, table: str, parts: Sequence[Part] | None = None) -> DataFrame:
-        """The table as last committed or, inside a transaction, as written so far."""
-        if table not in self.tables():
-            raise KeyError(f"no table {table!r} in {self._root.root}")
-        schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        paths = [self._root.path(part.folder) for part in (self.parts(table) if parts is None else parts)]
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        """The table as last committed or, inside a transaction, as written so far.
+
+        ``matching`` has some or all of the table's key columns, and narrows it to those keys.
+        """
+        parts, key = self.parts(table), self._definition(table)["key"]
+        layered = key and len(parts) > 1
+        if layered:
+            layers = [self.read_parts(table, [part]).withColumn(_LAYER, F.lit(n)) for n, part in enumerate(parts)]
+            rows = reduce(DataFrame.union, layers)
+        else:
+            rows = self.read_parts(table, parts)
+        if matching is not None:
+            rows = lookup(rows, matching, matching.columns, "left_semi")
+        return latest(rows, key["columns"], [*key["version"], _LAYER]).drop(_LAYER) if layered else rows
+
+    def read_parts(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        """The rows in some of a table's folders, just as they were written."""
+        schema = StructType.fromJson(self._definition(table)["schema"])
+        paths = [self._root.path(part.folder) for part in parts]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
     def mark(self, name: str) -> Any:
         """A progress mark, such as the last run loaded; None if it was never set."""
         return self._view()["marks"].get(name)
 
-    def checkpoint_path(self, stream: str) -> str:
-        """Where a stream that writes here keeps its checkpoint, so that the two stay together."""
-        return self._root.path(f"checkpoints/{stream}")
+    def path(self, name: str) -> str:
+        """A place for what has to stay with the tables, such as the checkpoint of a stream."""
+        return self._root.path(name)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -88,30 +114,30 @@ class Store:
         finally:
             self._writing = False
 
-    def replace(self, table: str, rows: DataFrame) -> int:
+    def replace(self, table: str, rows: DataFrame, key: Key | None = None) -> int:
         """Make ``rows`` the whole table, which they may be derived from. Returns their number."""
         count, parts = self._write(table, rows, None)
-        self._set_parts(table, rows.schema.jsonValue(), parts)
+        self._define(table, rows, parts, key)
         return count
 
-    def append(self, table: str, rows: DataFrame, label: Column | None = None) -> int:
+    def append(self, table: str, rows: DataFrame, label: Column | None = None, key: Key | None = None) -> int:
         """Add ``rows``, creating the table if it is missing. Returns their number.
 
         With ``label``, each of its values gets a part of its own, which can later be dropped alone.
+        With ``key``, the rows supersede earlier ones of the same key.
         """
         earlier = self.parts(table)
-        if earlier and rows.dtypes != self.read(table, []).dtypes:
+        if earlier and rows.dtypes != self.read_parts(table, []).dtypes:
             raise ValueError(f"the rows do not have the columns of table {table!r}")
         count, parts = self._write(table, rows, label)
-        self._set_parts(table, rows.schema.jsonValue(), earlier + parts)
+        self._define(table, rows, earlier + parts, key)
         return count
 
     def drop_parts(self, table: str, doomed: Callable[[Part], bool]) -> list[Part]:
         """Take parts out of the table without touching the others, and return them."""
         dropped = [part for part in self.parts(table) if doomed(part)]
         if dropped:
-            kept = [part for part in self.parts(table) if not doomed(part)]
-            self._set_parts(table, self._state["tables"][table]["schema"], kept)
+            self._draft()["tables"][table]["parts"] = [part for part in self.parts(table) if not doomed(part)]
         return dropped
 
     def truncate(self, table: str) -> None:
@@ -159,8 +185,14 @@ class Store:
         self._written_here.update({part.folder: (folder, f"{_LABEL}={part.label}") for part in parts})
         return count, parts
 
-    def _set_parts(self, table: str, schema: dict, parts: list[Part]) -> None:
-        self._draft()["tables"][table] = {"schema": schema, "parts": parts}
+    def _define(self, table: str, rows: DataFrame, parts: list[Part], key: Key | None) -> None:
+        self._draft()["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": parts, "key": key}
+
+    def _definition(self, table: str) -> dict:
+        tables = self._view()["tables"]
+        if table not in tables:
+            raise KeyError(f"no table {table!r} in {self._root.root}")
+        return tables[table]
 
     def _draft(self) -> dict[str, dict]:
         if not self._writing:

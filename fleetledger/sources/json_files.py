@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.json_text import STRICT_JSON, is_whole, parse_whole
+from fleetledger.functions.json_text import STRICT_JSON, parse_sealed, sealed_objects
 from fleetledger.scratch import materialize
 
 MALFORMED = "malformed"
@@ -49,43 +49,43 @@ def land_bodies(files: DataFrame, path: str) -> None:
     files.select("file_id", "body").repartition(writers, "file_id").write.partitionBy("file_id").text(path)
 
 
-def read_bodies(spark: SparkSession, path: str) -> DataFrame:
+def read_bodies(spark: SparkSession, path: str, may_be_empty: bool = True) -> DataFrame:
     """One row (file_id, file_path, body) per file under ``path``.
 
-    ``file_id`` is the number in the name of an enclosing ``file_id=<id>`` folder, else null.
+    ``file_id`` is the number in the name of an enclosing ``file_id=<id>`` folder, else null. A scan
+    skips files of zero bytes, so unless there can be none they are added from its file listing.
     """
-    files = spark.read.schema("body string").text(path, wholetext=True, recursiveFileLookup=True)
-    file_path = F.col("_metadata.file_path")
-    file_id = F.regexp_extract(file_path, r"/file_id=(-?[0-9]+)/[^/]*\z", 1).try_cast("long")
-    return files.select(file_id.alias("file_id"), file_path, "body")
+    scan = spark.read.schema("body string").text(path, wholetext=True, recursiveFileLookup=True)
+    files = scan.select(_one_slash(F.col("_metadata.file_path")), "body")
+    if may_be_empty:
+        listing = spark.createDataFrame([(name,) for name in scan.inputFiles()], "name string")
+        unread = listing.select(_one_slash(F.col("name"))).join(files, "file_path", "left_anti")
+        files = files.union(unread.withColumn("body", F.lit("")))
+    file_id = F.regexp_extract("file_path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).try_cast("long")
+    return files.select(file_id.alias("file_id"), "*")
 
 
-def array_objects(files: DataFrame, object_type: str) -> DataFrame:
+def array_objects(files: DataFrame, fields: str | None = None) -> DataFrame:
     """One row (file_id, file_path, position, object) per object in each file, counted from 1.
 
-    A file whose ``body`` is not one valid JSON array of objects gives a single row instead, with a
-    null position and the body in ``malformed_body``.
+    Objects have the declared ``fields``, or without them are maps. A file whose ``body`` is not one
+    valid JSON array of objects gives one row with a null position and its ``malformed_body``.
     """
-    body, parsed = F.col("body"), F.col("parsed")
+    body = F.col("body")
     # Generating the value keeps the optimizer from copying the parse into every filter that uses it.
-    once = files.withColumn("parsed", F.explode(F.array(parse_whole(body, f"array<{object_type}>"))))
-    sound = is_whole(parsed, body) & F.forall(parsed["value"], lambda item: item.isNotNull())
-    checked = once.select(
+    parsed = files.withColumn("parsed", F.explode(F.array(parse_sealed(body, fields))))
+    listed = parsed.withColumn("objects", sealed_objects(F.col("parsed"), body)).selectExpr(
         "file_id",
         "file_path",
-        sound.alias("sound"),
-        F.when(sound, parsed["value"]).alias("objects"),
-        F.when(~sound, body).alias("malformed_body"),
+        "IF(objects IS NULL, coalesce(body, ''), NULL) AS malformed_body",
+        "posexplode_outer(objects) AS (index, object)",
     )
-    listed = checked.select("*", F.posexplode_outer("objects").alias("index", "object"))
-    return listed.where("index IS NOT NULL OR NOT sound").select(
-        "file_id", "file_path", (F.col("index") + 1).alias("position"), "object", "malformed_body"
+    return listed.where("index IS NOT NULL OR malformed_body IS NOT NULL").selectExpr(
+        "file_id", "file_path", "index + 1 AS position", "object", "malformed_body"
     )
 
 
-def scan_arrays(
-    files: DataFrame, object_type: str, columns: Sequence[Column], required: Sequence[str] = ()
-) -> Scan:
+def scan_arrays(files: DataFrame, fields: str, columns: Sequence[Column], required: Sequence[str] = ()) -> Scan:
     """Read files that each hold a JSON array into ``columns`` of each ``object``, parsing them once.
 
     Rejects (file_id, file_path, position, reason, text) are the malformed files, and the single
@@ -93,7 +93,7 @@ def scan_arrays(
     """
     reason = _reject_reason(F.col("position").isNull(), required)
     text = F.when(reason.isNotNull(), F.coalesce("malformed_body", F.to_json("object")))
-    typed = array_objects(files, object_type).select("*", *columns)
+    typed = array_objects(files, fields).select("*", *columns)
     parsed = materialize(typed.withColumns({"reason": reason, "text": text}).drop("object", "malformed_body"))
     return Scan(
         rows=parsed.where("reason IS NULL").drop("reason", "text"),
@@ -101,6 +101,11 @@ def scan_arrays(
     )
 
 
+def _one_slash(uri: Column) -> Column:
+    """Spark spells a path without a host both as ``file:/a`` and as ``file:///a``."""
+    return F.regexp_replace(uri, r"\A([^:/]+):///", "$1:/").alias("file_path")
+
+
 def _reject_reason(malformed: Column, required: Sequence[str]) -> Column:
     reason = F.when(malformed, MALFORMED)
     for column in required:

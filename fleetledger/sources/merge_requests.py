@@ -36,4 +36,4 @@ def scan_pages(files: DataFrame) -> Scan:
     for key in PAGE_FIELDS:
         values[key] = F.from_json(listed[key], schemas.USER)["username"] if key in _PEOPLE else listed[key]
     columns = [value.alias(key) for key, value in values.items()]
-    return scan_arrays(files, f"struct<{fields}>", columns, required=["project_id", "iid"])
+    return scan_arrays(files, fields, columns, required=["project_id", "iid"])

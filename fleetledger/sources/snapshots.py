@@ -53,7 +53,7 @@ def scan_files(files: DataFrame, packages_key: str = PACKAGES_KEY) -> Scan:
     entries = objects_in(server[packages_key], schemas.PACKAGE_ENTRY)
     return scan_arrays(
         files,
-        f"struct<{as_text}>",
+        as_text,
         [
             *(server[key].alias("server_group" if key == "group" else key) for key in _TEXT_KEYS),
             F.when(server["managed"].isin("true", "false"), server["managed"] == "true").alias("managed"),

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from fleetledger import schemas
+from fleetledger.filesystem import Folder
+
+_SMALLEST_SPLIT = 4 * 2**20
+_BYTES_WORTH_A_TASK = 2**18
 
 
 def _table(name: str, schema: str) -> property:
@@ -38,6 +42,17 @@ class Tables:
     merge_requests = _table("merge_requests", schemas.MERGE_REQUESTS)
     approvals = _table("mr_approvals", schemas.MR_APPROVALS)
 
+    def spread_records(self, key: str = "record_id") -> DataFrame:
+        """``records`` for jobs that do much work on each list entry.
+
+        A few megabytes hold a million entries, yet Spark scans them in one task. A table too small
+        to give every core a split is therefore dealt out by ``key``; a larger one is left alone.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        size = Folder(self.spark, self.folder).size_in_bytes("server_snapshots.parquet")
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        return self.records.repartition(tasks, key) if tasks > 1 and size < cores * _SMALLEST_SPLIT else self.records
+
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so it costs no task."""

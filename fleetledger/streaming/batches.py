@@ -20,9 +20,9 @@ def read_inbox(spark: SparkSession, path: str, schema: str | StructType, max_fil
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
-def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
+def triggered(stream: DataFrame, store: Store, name: str, every: str | None) -> DataStreamWriter:
     """A writer that polls ``every`` so often (``"5 minutes"``), or else drains the inbox and stops."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", store.path(f"checkpoints/{name}"))
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
@@ -48,7 +48,7 @@ def apply_batches(
             else:
                 raise RuntimeError(f"the checkpoint of {name} is at batch {batch_id}, but the store at {done}")
 
-    return triggered(stream, store.checkpoint_path(name), every).outputMode("update").foreachBatch(apply_once).start()
+    return triggered(stream, store, name, every).outputMode("update").foreachBatch(apply_once).start()
 
 
 class Feed(NamedTuple):

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.functions.dates import week_start
-from fleetledger.functions.servers import package_count, server_identity
+from fleetledger.functions.servers import package_count, server_doc_id
 from fleetledger.operators.keyed import absent_keys, latest, upsert
 from fleetledger.plans.inventory.rows import name_counts, package_rows, rollup_from_names
 from fleetledger.plans.runs import calendar
@@ -20,11 +20,12 @@ from fleetledger.sources.tables import empty_table
 from fleetledger.streaming.batches import apply_batches, triggered
 from fleetledger.streaming.live_counts import update_counts
 
+PACKAGE_HISTORY = "live_package_history"
 WEEKLY_INSTALLS = "weekly_installs"
 
 
 def live_servers(store: Store) -> KeyedTable:
-    return KeyedTable(store, "live_servers", server_identity(), version=["run_id", "record_id"])
+    return KeyedTable(store, "live_servers", ["doc_id"], version=["run_id", "record_id"])
 
 
 def live_rollup(store: Store) -> KeyedTable:
@@ -42,7 +43,12 @@ def keep_current_servers(records: DataFrame, runs: DataFrame, store: Store, ever
     """
     table = live_servers(store)
     dated = records.join(runs, "run_id").select(
-        "run_id", "record_id", *SERVER, package_count().alias("package_count"), "snapshot_date"
+        server_doc_id().alias("doc_id"),
+        "run_id",
+        "record_id",
+        *SERVER,
+        package_count().alias("package_count"),
+        "snapshot_date",
     )
 
     def apply(batch: DataFrame) -> None:
@@ -57,19 +63,20 @@ def keep_current_servers(records: DataFrame, runs: DataFrame, store: Store, ever
 
 
 def append_package_history(
-    records: DataFrame, runs: DataFrame, path: str, checkpoint: str, every: str | None = None
+    records: DataFrame, runs: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Append every list entry to a Parquet table with a folder per run.
+    """Append every list entry to the Parquet folder ``live_package_history`` inside the store.
 
     Spark's file sink logs the files of each batch, which makes the append exactly-once.
     """
-    return triggered(_history_rows(records, runs), checkpoint, every).partitionBy("run_id").format("parquet").start(path)
+    writer = triggered(_history_rows(records, runs), store, PACKAGE_HISTORY, every)
+    return writer.partitionBy("run_id").format("parquet").start(store.path(PACKAGE_HISTORY))
 
 
-def read_package_history(spark: SparkSession, path: str) -> DataFrame:
+def read_package_history(store: Store) -> DataFrame:
     """The committed rows of :func:`append_package_history`, even if there are none yet."""
-    layout = _history_rows(empty_table(spark, SERVER_SNAPSHOTS), empty_table(spark, SNAPSHOT_RUNS))
-    return spark.read.schema(layout.schema).parquet(path)
+    layout = _history_rows(empty_table(store.spark, SERVER_SNAPSHOTS), empty_table(store.spark, SNAPSHOT_RUNS))
+    return store.spark.read.schema(layout.schema).parquet(store.path(PACKAGE_HISTORY))
 
 
 def keep_rollup(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -84,7 +91,7 @@ def keep_rollup(records: DataFrame, store: Store, every: str | None = None) -> S
         earlier = len(store.parts(names))
         store.append(names, name_counts(batch, ["run_id"]), label=F.col("run_id"))
         touched = {part.label for part in store.parts(names)[earlier:]}
-        counts = store.read(names, [part for part in store.parts(names) if part.label in touched])
+        counts = store.read_parts(names, [part for part in store.parts(names) if part.label in touched])
         totals = counts.groupBy(*table.key, "package").agg(*(F.sum(n).alias(n) for n in ("servers", "entries")))
         table.upsert(rollup_from_names(totals, ["run_id"]))
 
@@ -133,7 +140,7 @@ def track_server_status(records: DataFrame, store: Store, every: str | None = No
                 "contact.*",
             )
             if new_runs and table.exists():
-                store.replace(table.name, _with_status(upsert(table.read(), reporting, table.key), store.read(seen_runs)))
+                table.replace(_with_status(upsert(table.read(), reporting, table.key), store.read(seen_runs)))
             else:
                 table.upsert(_with_status(reporting, store.read(seen_runs)))
 

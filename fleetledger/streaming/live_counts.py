@@ -21,7 +21,7 @@ def update_counts(members: KeyedTable, arrivals: DataFrame, table: str, by: Sequ
     """Take ``arrivals`` into ``members``, and keep ``table`` at their ``count`` per ``by``."""
     store = members.store
     with store.transaction(), temporary_table(latest(arrivals, members.key, members.version)) as fresh:
-        stored = members.read(matching=fresh, on=members.key) if members.exists() else fresh.limit(0)
+        stored = members.read(matching=fresh.select(*members.key)) if members.exists() else fresh.limit(0)
         version = F.struct(*members.version)
         previous = stored.select(*members.key, version.alias("old_version"), F.struct(*by).alias("old"))
         compared = lookup(fresh, previous, members.key, "left")

@@ -77,7 +77,7 @@ def pair_with_answers(
     def apply(batch: DataFrame) -> None:
         events.upsert(batch.distinct())
         first, last = batch.agg(F.min("micros").alias("first"), F.max("micros").alias("last")).fillna(0).first()
-        concerned = events.read(matching=batch.select(*REQUEST).distinct(), on=REQUEST)
+        concerned = events.read(matching=batch.select(*REQUEST).distinct())
         nearby = concerned.where(F.col("micros").between(first - wait, last + wait))
         table.upsert(_first_answers(nearby.where(F.col("is_answer") | (F.col("micros") <= last)), wait))
 

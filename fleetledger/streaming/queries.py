@@ -25,16 +25,14 @@ def stream_current_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current server table, kept up to date as snapshot records arrive."""
     tables = Tables(spark, data_dir)
     store = _backfill(partial(inventory.keep_current_servers, runs=tables.runs), tables.records)
-    return inventory.live_servers(store).read().drop("run_id")
+    return inventory.live_servers(store).read().drop("doc_id", "run_id")
 
 
 def stream_package_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The package audit history, to which every arriving record is appended exactly once."""
-    tables, work = Tables(spark, data_dir), job_folder(spark, "stream")
-    path = f"{work}/history"
-    append = partial(inventory.append_package_history, runs=tables.runs, path=path, checkpoint=f"{work}/checkpoint")
-    replay([_feed(tables.records, f"{work}/inbox")], append)
-    history = inventory.read_package_history(spark, path)
+    tables = Tables(spark, data_dir)
+    store = _backfill(partial(inventory.append_package_history, runs=tables.runs), tables.spread_records("run_id"))
+    history = inventory.read_package_history(store)
     return history.select("record_id", "position", "run_at", "uuid", "owner", *BUILD, "installtime")
 
 
@@ -45,7 +43,7 @@ def stream_rollup_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installs per week, owner, email and service level, each counted once over all snapshots."""
-    return _backfill(inventory.count_weekly_installs, Tables(spark, data_dir).records).read(inventory.WEEKLY_INSTALLS)
+    return _backfill(inventory.count_weekly_installs, Tables(spark, data_dir).spread_records("uuid")).read(inventory.WEEKLY_INSTALLS)
 
 
 def stream_server_status(spark: SparkSession, data_dir: str) -> DataFrame:
