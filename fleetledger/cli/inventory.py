@@ -1,4 +1,4 @@
-"""Commands for fleet snapshots: load, import, expire and drift."""
+"""Commands for fleet snapshots: load, accumulate, import, expire, search-export and drift."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from fleetledger.cli.common import AddParser, add_command, add_pairs, print_json
 from fleetledger.functions.install_time import ZONE_OFFSETS
 from fleetledger.plans.drift.report import drift_from_exports, write_report
 from fleetledger.plans.inventory.load import MODES, LoadOptions, accumulate_snapshots, last_loaded_run, load_snapshots
+from fleetledger.plans.inventory.search_export import DOCUMENTS_PER_FILE, search_documents, write_bulk_files
 from fleetledger.plans.inventory.tables import HISTORY_TABLES, expire_history
 from fleetledger.plans.relational.importer import create_tables, import_runs, last_known_run
 from fleetledger.plans.relational.model import Inventory
@@ -51,6 +52,11 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("--retention-days", type=int, required=True)
     parser.add_argument("--tables", nargs="+", default=[table.name for table in HISTORY_TABLES])
 
+    parser = add_command(add_parser, "search-export", search_export)
+    parser.add_argument("--store", required=True)
+    parser.add_argument("--out", required=True, metavar="FOLDER", help="a new folder for the bulk files")
+    parser.add_argument("--documents-per-file", type=int, default=DOCUMENTS_PER_FILE)
+
     parser = add_command(add_parser, "drift", drift)
     parser.add_argument("exports", help="a JSON export of package and version counts, or a folder of them")
     parser.add_argument("--csv", required=True, metavar="FOLDER", help="a new folder for the report")
@@ -100,6 +106,11 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     print_json({"expired_runs": expired, "retired_folders": store.retired_folders()})
 
 
+def search_export(spark: SparkSession, args: Namespace) -> None:
+    """Write the loaded tables as bulk files for a search index."""
+    write_bulk_files(search_documents(Store(spark, args.store)), args.out, args.documents_per_file)
+
+
 def drift(spark: SparkSession, args: Namespace) -> None:
     """Turn exported package and version counts into the drift CSV."""
     report = drift_from_exports(read_exports(spark, args.exports, one_per_file=not args.lines))

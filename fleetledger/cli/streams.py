@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from fleetledger import schemas
 from fleetledger.cli.common import AddParser, add_command
 from fleetledger.sinks.store import Store
-from fleetledger.streaming import inventory, merge_requests
+from fleetledger.streaming import feeds, inventory, merge_requests
 from fleetledger.streaming.batches import read_inbox
 
 JOBS = {
@@ -22,10 +22,16 @@ JOBS = {
     "requests": merge_requests.keep_requests,
     "month-counts": merge_requests.count_by_month,
     "approval-join": merge_requests.pair_with_answers,
+    "feed-health": feeds.watch_feeds,
 }
 
 # The jobs' input parameters, each of which is also an option of the command.
-INBOXES = {"records": schemas.SERVER_SNAPSHOTS, "fetches": schemas.MERGE_REQUESTS, "approvals": schemas.MR_APPROVALS}
+INBOXES = {
+    "records": schemas.SERVER_SNAPSHOTS,
+    "fetches": schemas.MERGE_REQUESTS,
+    "approvals": schemas.MR_APPROVALS,
+    "files": schemas.LANDED_FILES,
+}
 STATIC_TABLES = {"runs": schemas.SNAPSHOT_RUNS, "projects": schemas.PROJECTS}
 
 

@@ -25,6 +25,9 @@ _CENTURY_LENGTH = 36525 * 86400
 # Month, day, year, hour, and minute with second; then AM or PM and the zone.
 _LAYOUT = r"([0-9][0-9]?)/([0-9][0-9]?)/([0-9][0-9]) +(1[0-2]|0?[1-9])(:[0-9][0-9]?:[0-9][0-9]?) +[AaPp][Mm] [^ ]*"
 
+# Nine texts in ten are zero-padded and of a day that every month has, and need no parsing to pass.
+_PLAINLY_READABLE = r"\A(?:0[1-9]|1[0-2])/(?:0[1-9]|1\d|2[0-8])/\d\d (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M [^ ]*+\z"
+
 
 def zone_offset(text: Column, zones: Mapping[str, int] = ZONE_OFFSETS) -> Column:
     """Hours ahead of UTC of the zone after the last blank; null if the zone is unknown."""
@@ -53,7 +56,7 @@ def local_time_status(text: Column) -> Column:
     """``empty``, ``ok`` or ``invalid``: how :func:`local_time` fares on the text."""
     return (
         F.when(text.isNull() | (text == ""), "empty")
-        .when(_wall_clock_seconds(text).isNotNull(), "ok")
+        .when(_is_readable(text), "ok")
         .otherwise("invalid")
     )
 
@@ -64,10 +67,14 @@ def reject_reason(text: Column, zones: Mapping[str, int] = ZONE_OFFSETS) -> Colu
         F.when(text.isNull() | (text == ""), "empty")
         .when(~text.contains(" "), "no_zone")
         .when(zone_offset(text, zones).isNull(), "unknown_zone")
-        .when(_wall_clock_seconds(text).isNull(), "bad_datetime")
+        .when(~_is_readable(text), "bad_datetime")
     )
 
 
+def _is_readable(text: Column) -> Column:
+    return text.rlike(_PLAINLY_READABLE) | _wall_clock_seconds(text).isNotNull()
+
+
 def _wall_clock_seconds(text: Column) -> Column:
     """Seconds from 1970 on the server's own clock; null unless the layout fits and the date exists."""
     # Text in any other layout matches the second branch and leaves only separators, which no cast takes.

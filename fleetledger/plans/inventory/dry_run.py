@@ -8,31 +8,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.install_time import ZONE_OFFSETS
-from fleetledger.plans.inventory.rows import Zones, keyed_package_rows, parsed_counts, rollup_rows, server_rows
+from fleetledger.functions.servers import package_count
+from fleetledger.plans.inventory import rows
+from fleetledger.plans.inventory.rows import PARSED_COUNTS, Zones, parsed_counts
 from fleetledger.session import concurrently
-from fleetledger.sources.json_files import Scan
 
 
-def file_summary(files: DataFrame, scan: Scan) -> DataFrame:
+def file_summary(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per file its ``status``, ok or malformed, and for a sound file the counts it would load."""
-    counts = parsed_counts(scan.rows, "file_id")
-    checked = files.select("file_id").join(scan.rejects, "file_id", "left").join(counts, "file_id", "left")
+    checked = files.select("file_id").join(parsed_counts(parsed, ["file_id", "reason"]), "file_id", "left")
     sound = F.col("reason").isNull()
     return checked.select(
         "file_id",
         F.coalesce("reason", F.lit("ok")).alias("status"),
-        *(F.when(sound, F.coalesce(count, F.lit(0))).alias(count) for count in counts.columns[1:]),
+        *(F.when(sound, F.coalesce(count, F.lit(0))).alias(count) for count in PARSED_COUNTS),
     )
 
 
 def sample_rows(records: DataFrame, by: str, zones: Zones = ZONE_OFFSETS) -> dict[str, str]:
-    """One ``server``, ``package`` and ``rollup`` row as JSON, each only if there would be one."""
-    shapes = {"server": server_rows, "package": keyed_package_rows, "rollup": rollup_rows}
-    lookups = [partial(_first_as_json, shape(records, [by], zones)) for shape in shapes.values()]
+    """One ``server``, ``package`` and ``rollup`` row as JSON, each only if there would be one.
+
+    All come from one run or file, named by the column ``by``, so only that one is rolled up.
+    """
+    chosen = records.where(package_count() > 0).select(by).first() or records.select(by).first()
+    if not chosen:
+        return {}
+    shapes = {"server": rows.server_rows, "package": rows.keyed_package_rows, "rollup": rows.rollup_rows}
+    source = records.where(F.col(by) == chosen[0])
+    lookups = [partial(_first_as_json, shape(source, [by], zones)) for shape in shapes.values()]
     found = concurrently(records.sparkSession, *lookups)
     return {kind: sample for kind, sample in zip(shapes, found, strict=True) if sample}
 
 
-def _first_as_json(rows: DataFrame) -> str | None:
-    first = rows.limit(1).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})).first()
+def _first_as_json(table: DataFrame) -> str | None:
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
+    first = table.limit(1).select(as_json).first()
     return first and first[0]

@@ -43,7 +43,7 @@ def ledger_rows(
 ) -> DataFrame:
     """One row of ``COUNTS`` per run of ``batch``, given the current tables as they were before it."""
     records = batch.select(records)
-    parsed = parsed_counts(records, "run_id").selectExpr(
+    parsed = parsed_counts(records, ["run_id"]).selectExpr(
         "run_id", "servers AS servers_parsed", "package_rows AS packages_parsed", "rollup_buckets"
     )
     server_ids = records.withColumn("doc_id", server_doc_id())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.install_time import ZONE_OFFSETS
 from fleetledger.plans.inventory.dry_run import sample_rows
 from fleetledger.plans.inventory.ledger import LEDGER_SCHEMA, ledger_rows, load_ledger
-from fleetledger.plans.inventory.rows import Zones, parsed_counts
+from fleetledger.plans.inventory.rows import PARSED_COUNTS, Zones, parsed_counts
 from fleetledger.plans.inventory.tables import (
     PACKAGE_HISTORY,
     PACKAGES,
@@ -26,7 +26,9 @@ from fleetledger.plans.inventory.tables import (
     expire_history,
 )
 from fleetledger.plans.quarantine import ERRORS_SHOWN, Failures, quarantine_unreadable
-from fleetledger.plans.runs import RunBatch, last_run_id, latest_start, run_batches
+from fleetledger.plans.runs import RunBatch, latest_start, run_batches
+from fleetledger.plans.sightings import without_repeated_lists
+from fleetledger.scratch import materialize_and_measure
 from fleetledger.session import concurrently
 from fleetledger.sinks.store import Store
 from fleetledger.sources.json_files import Scan
@@ -196,9 +198,10 @@ def accumulate_snapshots(
             for table in tables:
                 store.truncate(table.name)
         failures = quarantine_unreadable(store, records, rejects, strict=strict)
-        writes = [partial(table.accumulate, store, records) for table in tables]
-        run_id, *outcomes = concurrently(store.spark, partial(last_run_id, records), *writes)
-        _note_loaded(store, run_id or 0)
+        decisive = without_repeated_lists(records, ["run_id", "record_id"])
+        decisive, seen = materialize_and_measure(decisive, last_run=F.max("run_id"))
+        outcomes = concurrently(store.spark, *(partial(table.accumulate, store, decisive) for table in tables))
+        _note_loaded(store, seen["last_run"] or 0)
     for table, written in zip(tables, outcomes, strict=True):
         reports[table.name].add(written, failures)
     _log(reports)
@@ -220,8 +223,8 @@ def _extend_ledger(store: Store, records: DataFrame, batch: RunBatch, before: Se
 
 def _preview(scan: Scan, runs: DataFrame, zones: Zones) -> LoadReport:
     records = scan.rows.join(runs, "run_id", "left_semi")
-    counts = parsed_counts(records, "run_id", zones).drop("run_id")
-    totals = counts.agg(*(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts.columns)).first()
+    counts = parsed_counts(records, ["run_id"], zones)
+    totals = counts.agg(*(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in PARSED_COUNTS)).first()
     parsed = {**totals.asDict(), "unreadable": scan.rejects.count()}
     return LoadReport(parsed=parsed, samples=sample_rows(records, "run_id", zones))
 

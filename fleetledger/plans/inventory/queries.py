@@ -17,6 +17,7 @@ from fleetledger.operators.joins import lookup
 from fleetledger.plans.inventory.dry_run import file_summary, sample_rows
 from fleetledger.plans.inventory.ledger import load_ledger
 from fleetledger.plans.inventory.load import LoadOptions, accumulate_snapshots, load_snapshots, load_tables
+from fleetledger.plans.inventory.search_export import search_documents, write_bulk_files
 from fleetledger.plans.inventory.tables import (
     PACKAGE_HISTORY,
     PACKAGES,
@@ -40,7 +41,7 @@ log = logging.getLogger(__name__)
 def inventory_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON snapshots into the current tables and the rollup history; return each run's counts."""
     tables, work = Tables(spark, data_dir), job_folder(spark, "daily-load")
-    snapshots.land_runs(tables.spread_records("run_id"), f"{work}/landing")
+    snapshots.land_runs(tables.spread_records, f"{work}/landing")
     scan, store = snapshots.scan_runs(spark, f"{work}/landing"), Store(spark, f"{work}/store")
     for runs in backfill_then_latest(tables.runs):
         load_snapshots(store, scan, runs, LoadOptions(mode="both"))
@@ -62,7 +63,7 @@ def inventory_current_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load by key without deleting; return each server with the number of builds it ever reported."""
     store = Store(spark, job_folder(spark, "upsert-load"))
-    for records in backfill_then_latest(Tables(spark, data_dir).spread_records("uuid")):
+    for records in backfill_then_latest(Tables(spark, data_dir).records):
         accumulate_snapshots(store, records)
     servers = lookup(store.read(SERVERS.name), store.read(PACKAGES.name).groupBy("uuid").count(), ["uuid"], "left")
     package_rows = F.when(F.col("uuid").isNotNull(), F.coalesce("count", F.lit(0)))
@@ -91,7 +92,7 @@ def history_expiry(spark: SparkSession, data_dir: str, retention_days: int = 90)
     tables = Tables(spark, data_dir)
     histories = {"servers": SERVER_HISTORY, "packages": PACKAGE_HISTORY, "rollup": ROLLUP_HISTORY}
     store = Store(spark, job_folder(spark, "history-expiry"))
-    load_tables(store, list(histories.values()), tables.spread_records("run_id"), tables.runs)
+    load_tables(store, list(histories.values()), tables.spread_records, tables.runs)
 
     def rows_in_storage(count: str) -> DataFrame:
         days = [
@@ -106,18 +107,28 @@ def history_expiry(spark: SparkSession, data_dir: str, retention_days: int = 90)
     return compared.selectExpr("history", "day", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after")
 
 
+def inventory_search_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current tables and the rollup as bulk files for a search index; return the documents."""
+    tables, work = Tables(spark, data_dir), job_folder(spark, "search-export")
+    store = Store(spark, f"{work}/store")
+    load_tables(store, LoadOptions().tables(), tables.records, tables.runs)
+    documents = search_documents(store)
+    write_bulk_files(documents, f"{work}/bulk")
+    return documents
+
+
 def inventory_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each raw snapshot file and count what loading it would write. Samples go to the log."""
     files = Tables(spark, data_dir).landed_files.where("feed = 'inventory'")
-    scan = snapshots.scan_files(files)
-    for kind, sample in sample_rows(scan.rows, "file_id").items():
+    parsed = snapshots.parse_files(files)
+    for kind, sample in sample_rows(parsed.where("reason IS NULL"), "file_id").items():
         log.info("sample %s row: %s", kind, sample)
-    return file_summary(files, scan)
+    return file_summary(files, parsed)
 
 
 def _load(tables: Tables, target: CurrentTable | HistoryTable) -> Store:
     store = Store(tables.spark, job_folder(tables.spark, target.name))
-    records = tables.spread_records("run_id") if isinstance(target, HistoryTable) else tables.records
+    records = tables.spread_records if isinstance(target, HistoryTable) else tables.records
     for runs in backfill_then_latest(tables.runs):
         load_tables(store, [target], records, runs)
     return store

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions.evaluation import once
 from fleetledger.functions.install_time import WARNED_REASONS, ZONE_OFFSETS, reject_reason, utc_time
 from fleetledger.functions.servers import package_count, package_doc_id, server_doc_id
 from fleetledger.plans.sightings import entries
@@ -14,6 +15,8 @@ from fleetledger.schemas import BUILD, OWNERSHIP, SERVER
 
 Zones = Mapping[str, int]
 
+PARSED_COUNTS = ("servers", "package_rows", "rollup_buckets", "time_warnings")
+
 
 def server_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:
     """One row per record, with its ``package_count`` and its nested ``packages``, times in UTC."""
@@ -40,7 +43,7 @@ def plain_server_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZO
 def package_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:
     """One row per list entry that repeats its server's fields, with the install time in UTC."""
     flat = entries(records, [*keep, *SERVER], [*BUILD, "installtime"])
-    return flat.withColumn("installtime", utc_time(F.col("installtime"), zones))
+    return flat.withColumn("installtime", once(utc_time(F.col("installtime"), zones)))
 
 
 def keyed_package_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:
@@ -74,15 +77,15 @@ def rollup_from_names(counts: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def parsed_counts(records: DataFrame, by: str, zones: Zones = ZONE_OFFSETS) -> DataFrame:
-    """Per run or file: ``servers``, ``package_rows``, ``rollup_buckets`` and ``time_warnings``."""
+def parsed_counts(records: DataFrame, by: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:
+    """The ``PARSED_COUNTS`` per run or file: the rows of each shape, and the install times to warn of."""
     warned = F.filter("extra_packages.installtime", lambda text: reject_reason(text, zones).isin(*WARNED_REASONS))
-    buckets = records.groupBy(by, *OWNERSHIP).agg(
+    buckets = records.groupBy(*by, *OWNERSHIP).agg(
         F.count("*").alias("servers"),
         F.sum(package_count()).alias("package_rows"),
         F.sum(F.coalesce(F.array_size(warned), F.lit(0))).alias("time_warnings"),
     )
-    return buckets.groupBy(by).agg(
+    return buckets.groupBy(*by).agg(
         F.sum("servers").alias("servers"),
         F.sum("package_rows").alias("package_rows"),
         F.count("*").alias("rollup_buckets"),

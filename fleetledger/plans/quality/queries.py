@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.plans.quality import constraints, duplicates, install_times
+from fleetledger.plans.quality import constraints, duplicates, install_times, run_health
 from fleetledger.scratch import job_folder
 from fleetledger.sinks.files import write_json_lines, write_table
 from fleetledger.sources import json_files, snapshots
@@ -25,9 +25,15 @@ def snapshot_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.missing_keys(Tables(spark, data_dir).landed_files.where("feed = 'inventory'"))
 
 
+def snapshot_run_health(spark: SparkSession, data_dir: str, min_coverage: float = 0.8) -> DataFrame:
+    """Which runs are empty, partial or out of date, and so would damage the current tables."""
+    tables = Tables(spark, data_dir)
+    return run_health.run_health(tables.records, tables.runs, min_coverage)
+
+
 def relational_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot value that breaks a constraint of the relational schema."""
-    return constraints.refused_values(Tables(spark, data_dir).spread_records())
+    return constraints.refused_values(Tables(spark, data_dir).spread_records)
 
 
 def install_time_utc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +48,7 @@ def install_time_local(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def install_time_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every entry with an unreadable install time; return counts and examples per run."""
-    rejected = install_times.rejected_entries(Tables(spark, data_dir).spread_records())
+    rejected = install_times.rejected_entries(Tables(spark, data_dir).spread_records)
     return install_times.reject_summary(write_table(rejected, job_folder(spark, "install-time-rejects")))
 
 

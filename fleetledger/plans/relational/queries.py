@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.plans.relational import dimensions, model, run_log
 from fleetledger.plans.relational.importer import create_tables, import_runs
+from fleetledger.plans.relational.integrity import check_integrity
 from fleetledger.plans.relational.model import Inventory
 from fleetledger.plans.relational.reconcile import reconcile
 from fleetledger.plans.sightings import entries, latest_run
@@ -33,7 +34,7 @@ def relational_import_servers(spark: SparkSession, data_dir: str, strict: bool =
 def relational_import_packages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Import JSON snapshots into all five tables; return which build is on which server."""
     tables, work = Tables(spark, data_dir), job_folder(spark, "relational-import")
-    snapshots.land_runs(tables.spread_records("run_id"), f"{work}/landing")
+    snapshots.land_runs(tables.spread_records, f"{work}/landing")
     scan, store = snapshots.scan_runs(spark, f"{work}/landing"), Store(spark, f"{work}/store")
     create_tables(store, **Inventory.from_tables(tables)._asdict())
     import_runs(store, scan.rows, tables.runs, rejects=scan.rejects, strict=strict)
@@ -78,6 +79,11 @@ def nested_inventory_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents
 
 
+def relational_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each key, link and value rule of the relational schema."""
+    return check_integrity(Inventory.from_tables(Tables(spark, data_dir)))
+
+
 def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored inventory with the latest snapshot, server by server."""
     tables = Tables(spark, data_dir)

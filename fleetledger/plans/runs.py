@@ -88,13 +88,13 @@ def last_run_id(rows: DataFrame) -> int | None:
 
 
 def latest_start(runs: DataFrame) -> datetime:
-    """When the most recent run started: "now" for retention and ages. The epoch if there is none."""
+    """When the most recent run started: "now" for retention. The epoch if there is none."""
     return EPOCH + timedelta(microseconds=runs.agg(F.max(F.unix_micros("started_at"))).first()[0] or 0)
 
 
 def latest_start_column(runs: DataFrame) -> Column:
-    """:func:`latest_start` as a literal to compute with."""
-    return F.timestamp_micros(F.lit(epoch_micros(latest_start(runs))))
+    """When the most recent run started, as a value to compute ages with; null if there is none."""
+    return runs.agg(F.max("started_at")).scalar()
 
 
 def epoch_micros(instant: datetime) -> int:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.servers import package_list, package_names
+from fleetledger.functions.servers import package_list, package_names, server_doc_id
 from fleetledger.operators.keyed import Columns, latest
 from fleetledger.plans.runs import last_run_id
 from fleetledger.schemas import BUILD
@@ -43,6 +43,15 @@ def current_fleet(records: DataFrame) -> DataFrame:
     return latest(identified(latest_run(records)), ["uuid"], ["record_id"])
 
 
+def without_repeated_lists(records: DataFrame, order: Columns) -> DataFrame:
+    """Of a server's records with the very same package list, only the greatest in ``order``.
+
+    Most snapshots repeat the one before, so this spares most of the work on single entries.
+    """
+    same_list = [server_doc_id(), F.col("extra_packages")]
+    return latest(records, [F.xxhash64(*same_list), *same_list], order)
+
+
 def entries(records: DataFrame, keep: Columns, fields: Sequence[str] = BUILD, outer: bool = False) -> DataFrame:
     """One row per package list entry: the record's ``keep``, the ``position`` from 1, and ``fields``.
 

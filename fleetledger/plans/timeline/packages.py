@@ -18,6 +18,8 @@ from fleetledger.operators.keyed import latest
 from fleetledger.plans.sightings import entries, identified, sightings
 from fleetledger.schemas import BUILD
 
+_VERSIONED = ("version", "release")
+
 
 def diff_runs(records: DataFrame, old_run: int | None, new_run: int | None) -> DataFrame:
     """The builds ``added`` or ``removed`` per server, and whether the ``whole_server`` came or went."""
@@ -51,28 +53,25 @@ def build_intervals(records: DataFrame) -> DataFrame:
     return series.where("added").drop("added")
 
 
-def change_events(records: DataFrame) -> DataFrame:
+def change_events(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """What was installed, removed, upgraded or downgraded since each server's previous sighting.
 
-    Of several builds of one package and arch, the highest stands for it.
+    Of several builds of one package and arch, the highest stands for it. ``keep`` names further
+    columns of the later sighting to pass on.
     """
-    listed = _both_lists(_steps(records).where("previous_run IS NOT NULL"), ["uuid", "run_id"]).dropna()
-    build = F.struct("version", "release")
-    slots = listed.groupBy("uuid", "run_id", "package", "arch").agg(
+    sighting = ["uuid", "run_id", *keep]
+    listed = _both_lists(_steps(records).where("previous_run IS NOT NULL"), sighting).dropna(subset=list(BUILD))
+    build = F.struct(*_VERSIONED)
+    slots = listed.groupBy(*sighting, "package", "arch").agg(
         F.sort_array(F.collect_list(F.when(~F.col("is_after"), build))).alias("old"),
         F.sort_array(F.collect_list(F.when(F.col("is_after"), build))).alias("new"),
     )
     old, new = F.col("old"), F.col("new")
     compared = slots.where(old != new).withColumns({"old": _highest(old), "new": _highest(new)})
     event = F.when(old.isNull(), "installed").when(new.isNull(), "removed").when(new > old, "upgraded")
-    return compared.where(~old.eqNullSafe(new)).select(
-        "uuid",
-        "run_id",
-        "package",
-        "arch",
-        event.otherwise("downgraded").alias("event"),
-        *(F.col(f"{side}.{part}.text").alias(f"{side}_{part}") for side in ("old", "new") for part in ("version", "release")),
-    )
+    texts = [F.col(f"{side}.{part}.text").alias(f"{side}_{part}") for side in ("old", "new") for part in _VERSIONED]
+    changed = compared.where(~old.eqNullSafe(new))
+    return changed.select(*sighting, "package", "arch", event.otherwise("downgraded").alias("event"), *texts)
 
 
 def builds_as_of(records: DataFrame, runs: DataFrame, audit_dates: Sequence[date]) -> DataFrame:
@@ -99,7 +98,7 @@ def _steps(records: DataFrame) -> DataFrame:
     """Each sighting as ``number`` of ``total``, with its builds (``after``) and the previous ones."""
     in_order = Window.partitionBy("uuid").orderBy("run_id")
     all_runs = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seen = sightings(records).select("uuid", "run_id", _builds().alias("after"))
+    seen = sightings(records).withColumn("after", _builds())
     return seen.withColumns(
         {
             "before": F.lag("after").over(in_order),

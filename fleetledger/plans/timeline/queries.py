@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.plans.timeline import identity, packages, servers, summaries, trends
+from fleetledger.plans.timeline import identity, packages, rollouts, servers, summaries, trends
 from fleetledger.scratch import job_folder
 from fleetledger.sinks.files import write_table
 from fleetledger.sources.tables import Tables
@@ -32,6 +32,17 @@ def package_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return packages.change_events(Tables(spark, data_dir).records)
 
 
+def owner_upgrade_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each owner takes to upgrade to a build once it has appeared in the fleet."""
+    tables = Tables(spark, data_dir)
+    return rollouts.upgrade_delays(tables.records, tables.runs)
+
+
+def rolled_back_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The builds that servers were downgraded from, which points at bad releases."""
+    return rollouts.rollbacks(Tables(spark, data_dir).records)
+
+
 def fleet_as_of_date(spark: SparkSession, data_dir: str, dates: str = "2025-12-31,2026-02-28,2026-03-26") -> DataFrame:
     """Which build was on which server on each of the comma-separated audit ``dates``."""
     tables = Tables(spark, data_dir)
@@ -56,7 +67,7 @@ def server_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patch_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each server's maintenance sessions, rebuilt from the install times in all snapshots."""
-    return servers.maintenance_sessions(Tables(spark, data_dir).spread_records("uuid"), gap_minutes)
+    return servers.maintenance_sessions(Tables(spark, data_dir).records, gap_minutes)
 
 
 def fleet_trend(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
@@ -86,14 +97,14 @@ def fleet_growth_forecast(spark: SparkSession, data_dir: str, days_ahead: int =
 def approx_unique_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per run and group; estimate distinct servers and builds per month from them."""
     tables = Tables(spark, data_dir)
-    sketches = write_table(summaries.run_sketches(tables.spread_records("run_id"), tables.runs), job_folder(spark, "run-sketches"))
+    sketches = write_table(summaries.run_sketches(tables.spread_records, tables.runs), job_folder(spark, "run-sketches"))
     return summaries.distinct_per_period(sketches)
 
 
 def approx_install_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the installed software is, per run and service level."""
     tables = Tables(spark, data_dir)
-    return summaries.install_age_quantiles(tables.spread_records(), tables.runs)
+    return summaries.install_age_quantiles(tables.spread_records, tables.runs)
 
 
 def approx_common_builds(spark: SparkSession, data_dir: str) -> DataFrame:

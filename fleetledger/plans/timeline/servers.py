@@ -55,7 +55,7 @@ def maintenance_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame
     the slots, of which a server has a bounded number however many records bear its uuid.
     """
     gap = gap_minutes * 60
-    listed = entries(identified(records), ["uuid"], [*BUILD, "installtime"])
+    listed = entries(identified(records).select("uuid", "extra_packages").distinct(), ["uuid"], [*BUILD, "installtime"])
     second = F.unix_seconds(utc_time(F.col("installtime")))
     installs = materialize(listed.select("uuid", *BUILD, second.alias("second")).distinct())
     slotted = installs.where("second IS NOT NULL").withColumn("slot", F.floor(F.col("second") / gap))

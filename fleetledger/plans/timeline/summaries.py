@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.dates import MICROS_PER_DAY, micros_between
+from fleetledger.functions.evaluation import once
 from fleetledger.functions.install_time import utc_time
 from fleetledger.plans.sightings import entries, identified
 from fleetledger.schemas import BUILD
@@ -51,8 +52,7 @@ def install_age_quantiles(records: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run and service level, estimated quantiles of the installed software's age in days."""
     listed = entries(records.join(runs, "run_id"), ["run_id", "sl", "started_at"], ["installtime"])
     age = micros_between(utc_time(F.col("installtime")), F.col("started_at")) / MICROS_PER_DAY
-    # Generating the age keeps the optimizer from parsing the text once more for the filter.
-    ages = listed.withColumn("age", F.explode(F.array(age))).where("age >= 0")
+    ages = listed.withColumn("age", once(age)).where("age >= 0")
     summary = ages.groupBy("run_id", "sl").agg(
         F.count("*").alias("entries"),
         F.percentile_approx("age", list(AGE_QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 # RFC 4180: quotes are doubled, and blanks around a value are part of it.
@@ -19,6 +19,10 @@ CSV_OPTIONS = {
 # Spark's default keeps only milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# Text files get opened and edited by people. On a local disk Hadoop would put a hidden checksum file
+# beside each, and then refuse to read the edited one. Other file systems ignore these options.
+_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Call ``write`` on the rows and return how many there were, without a second pass."""
@@ -35,15 +39,29 @@ def write_csv(
     With ``folder_per``, each value of that column gets a folder of its own; a large one is still
     spread over many files. Returns the number of rows written.
     """
-    folders = [folder_per] if folder_per else []
-    ordered = rows.orderBy(*folders, *order).select(*folders, *columns)
-    return write_counted(ordered, lambda out: out.write.options(**CSV_OPTIONS).partitionBy(*folders).csv(path))
+    if folder_per:
+        # Opening files dominates when folders are small, so they are shuffled evenly over all tasks.
+        spread = rows.repartitionByRange(writer_count(rows), F.hash(folder_per), folder_per, *order)
+        ordered = spread.sortWithinPartitions(folder_per, *order).select(folder_per, *columns)
+    else:
+        ordered = rows.orderBy(*order).select(*columns)
+    return write_counted(ordered, lambda out: text_writer(out, folder_per).options(**CSV_OPTIONS).csv(path))
 
 
 def write_json_lines(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
     """Write one JSON document per row, nulls spelled out, optionally in a folder per value."""
-    writer = rows.write.options(ignoreNullFields="false", **JSON_OPTIONS)
-    (writer.partitionBy(folder_per) if folder_per else writer).json(path)
+    text_writer(rows, folder_per).options(ignoreNullFields="false", **JSON_OPTIONS).json(path)
+
+
+def text_writer(rows: DataFrame, folder_per: str | None = None) -> DataFrameWriter:
+    writer = rows.write.options(**_NO_LOCAL_CHECKSUMS)
+    return writer.partitionBy(folder_per) if folder_per else writer
+
+
+def writer_count(rows: DataFrame) -> int:
+    """A number of tasks for writing many files, which adaptive execution will not shrink."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -12,8 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.functions.evaluation import once
 from fleetledger.functions.json_text import STRICT_JSON, parse_sealed, sealed_objects
 from fleetledger.scratch import materialize
+from fleetledger.sinks.files import text_writer, writer_count
 
 MALFORMED = "malformed"
 
@@ -45,8 +47,8 @@ def scan_lines(spark: SparkSession, path: str, schema: str, required: Sequence[s
 
 def land_bodies(files: DataFrame, path: str) -> None:
     """Write the ``body`` of each of ``files`` as a file of its own, under ``file_id=<id>/``."""
-    writers = files.sparkSession.sparkContext.defaultParallelism
-    files.select("file_id", "body").repartition(writers, "file_id").write.partitionBy("file_id").text(path)
+    bodies = files.select("file_id", "body").repartition(writer_count(files), "file_id")
+    text_writer(bodies, folder_per="file_id").text(path)
 
 
 def read_bodies(spark: SparkSession, path: str, may_be_empty: bool = True) -> DataFrame:
@@ -72,8 +74,7 @@ def array_objects(files: DataFrame, fields: str | None = None) -> DataFrame:
     valid JSON array of objects gives one row with a null position and its ``malformed_body``.
     """
     body = F.col("body")
-    # Generating the value keeps the optimizer from copying the parse into every filter that uses it.
-    parsed = files.withColumn("parsed", F.explode(F.array(parse_sealed(body, fields))))
+    parsed = files.withColumn("parsed", once(parse_sealed(body, fields)))
     listed = parsed.withColumn("objects", sealed_objects(F.col("parsed"), body)).selectExpr(
         "file_id",
         "file_path",
@@ -85,19 +86,24 @@ def array_objects(files: DataFrame, fields: str | None = None) -> DataFrame:
     )
 
 
-def scan_arrays(files: DataFrame, fields: str, columns: Sequence[Column], required: Sequence[str] = ()) -> Scan:
-    """Read files that each hold a JSON array into ``columns`` of each ``object``, parsing them once.
+def parse_arrays(files: DataFrame, fields: str, columns: Sequence[Column], required: Sequence[str] = ()) -> DataFrame:
+    """Read files that each hold a JSON array into ``columns`` of each ``object``.
 
-    Rejects (file_id, file_path, position, reason, text) are the malformed files, and the single
-    objects for which a ``required`` column is null.
+    ``reason`` and ``text`` are set in the one row of a malformed file, and for the objects in which
+    a ``required`` column is null.
     """
     reason = _reject_reason(F.col("position").isNull(), required)
     text = F.when(reason.isNotNull(), F.coalesce("malformed_body", F.to_json("object")))
     typed = array_objects(files, fields).select("*", *columns)
-    parsed = materialize(typed.withColumns({"reason": reason, "text": text}).drop("object", "malformed_body"))
+    return typed.withColumns({"reason": reason, "text": text}).drop("object", "malformed_body")
+
+
+def split_rejects(parsed: DataFrame) -> Scan:
+    """Part the result of :func:`parse_arrays`, parsing once however many jobs use the two halves."""
+    stored = materialize(parsed)
     return Scan(
-        rows=parsed.where("reason IS NULL").drop("reason", "text"),
-        rejects=parsed.where("reason IS NOT NULL").select("file_id", "file_path", "position", "reason", "text"),
+        rows=stored.where("reason IS NULL").drop("reason", "text"),
+        rejects=stored.where("reason IS NOT NULL").select("file_id", "file_path", "position", "reason", "text"),
     )
 
 

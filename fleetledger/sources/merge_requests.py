@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger import schemas
 from fleetledger.functions.json_text import json_integer
-from fleetledger.sources.json_files import Scan, scan_arrays, scan_lines
+from fleetledger.sources.json_files import Scan, parse_arrays, scan_lines, split_rejects
 
 FETCH_KEY = ("project_id", "iid", "fetched_at")
 PAGE_FIELDS = ("title", "state", "author", "created_at", "merged_at", "updated_at", "merged_by", "web_url")
@@ -36,4 +36,4 @@ def scan_pages(files: DataFrame) -> Scan:
     for key in PAGE_FIELDS:
         values[key] = F.from_json(listed[key], schemas.USER)["username"] if key in _PEOPLE else listed[key]
     columns = [value.alias(key) for key, value in values.items()]
-    return scan_arrays(files, fields, columns, required=["project_id", "iid"])
+    return split_rejects(parse_arrays(files, fields, columns, required=["project_id", "iid"]))

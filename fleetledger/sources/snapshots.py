@@ -9,7 +9,7 @@ from fleetledger import schemas
 from fleetledger.functions.json_text import objects_in
 from fleetledger.operators.ordered import numbered
 from fleetledger.sinks.files import write_json_lines
-from fleetledger.sources.json_files import Scan, read_bodies, scan_arrays, scan_lines
+from fleetledger.sources.json_files import Scan, parse_arrays, read_bodies, scan_lines, split_rejects
 
 PACKAGES_KEY = "extra_packages"
 ENTRY_KEYS = ("name", "version", "release", "arch", "installtime")
@@ -43,15 +43,20 @@ def scan_snapshot(spark: SparkSession, path: str, run_id: int, packages_key: str
 
 
 def scan_files(files: DataFrame, packages_key: str = PACKAGES_KEY) -> Scan:
+    """The servers of :func:`parse_files`, and apart from them the malformed files."""
+    return split_rejects(parse_files(files, packages_key))
+
+
+def parse_files(files: DataFrame, packages_key: str = PACKAGES_KEY) -> DataFrame:
     """Read ``files`` (file_id, file_path, body) into a row per server, with its ``position``.
 
-    A file that is not one JSON array of objects is rejected whole. Within a sound file every value
-    is first read as text, so one of an unexpected type spoils nothing but itself.
+    A file that is not one JSON array of objects gives one row with a ``reason``. In a sound file
+    every value is first read as text, so one of an unexpected type spoils nothing but itself.
     """
     as_text = ", ".join(f"`{key}`: string" for key in (*_TEXT_KEYS, "managed", packages_key))
     server = F.col("object")
     entries = objects_in(server[packages_key], schemas.PACKAGE_ENTRY)
-    return scan_arrays(
+    return parse_arrays(
         files,
         as_text,
         [

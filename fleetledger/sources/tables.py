@@ -42,16 +42,17 @@ class Tables:
     merge_requests = _table("merge_requests", schemas.MERGE_REQUESTS)
     approvals = _table("mr_approvals", schemas.MR_APPROVALS)
 
-    def spread_records(self, key: str = "record_id") -> DataFrame:
+    @property
+    def spread_records(self) -> DataFrame:
         """``records`` for jobs that do much work on each list entry.
 
-        A few megabytes hold a million entries, yet Spark scans them in one task. A table too small
-        to give every core a split is therefore dealt out by ``key``; a larger one is left alone.
+        A few megabytes hold a million entries, yet Spark scans them in one task. A table whose
+        splits would leave most cores idle is therefore dealt out; a larger one is left alone.
         """
-        cores = self.spark.sparkContext.defaultParallelism
         size = Folder(self.spark, self.folder).size_in_bytes("server_snapshots.parquet")
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return self.records.repartition(tasks, key) if tasks > 1 and size < cores * _SMALLEST_SPLIT else self.records
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+        splits = size // _SMALLEST_SPLIT + 1
+        return self.records.repartition(tasks, "record_id") if tasks > 2 * splits else self.records
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

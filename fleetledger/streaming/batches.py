@@ -27,7 +27,7 @@ def triggered(stream: DataFrame, store: Store, name: str, every: str | None) ->
 
 
 def apply_batches(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None], every: str | None = None
+    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
     """Start calling ``apply`` on each micro-batch, inside a transaction of ``store``.
 

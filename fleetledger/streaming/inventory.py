@@ -11,7 +11,7 @@ from fleetledger.functions.servers import package_count, server_doc_id
 from fleetledger.operators.keyed import absent_keys, latest, upsert
 from fleetledger.plans.inventory.rows import name_counts, package_rows, rollup_from_names
 from fleetledger.plans.runs import calendar
-from fleetledger.plans.sightings import identified
+from fleetledger.plans.sightings import identified, without_repeated_lists
 from fleetledger.schemas import BUILD, OWNERSHIP, SERVER, SERVER_SNAPSHOTS, SNAPSHOT_RUNS
 from fleetledger.scratch import temporary_table
 from fleetledger.sinks.keyed_table import KeyedTable
@@ -106,13 +106,13 @@ def count_weekly_installs(records: DataFrame, store: Store, every: str | None =
     install, by = ["uuid", *BUILD, "installtime"], ["week_start", "owner", "email", "sl"]
     installs = KeyedTable(store, "known_installs", install, version=["earliness"])
     earliness = F.struct(F.bitwise_not("run_id").alias("run"), F.bitwise_not("record_id").alias("record"))
-    reported = package_rows(identified(records), ["run_id", "record_id"]).where("installtime IS NOT NULL")
-    reported = reported.withColumn("week_start", week_start(F.col("installtime")))
 
     def apply(batch: DataFrame) -> None:
-        update_counts(installs, batch, WEEKLY_INSTALLS, by, "installs")
+        listed = package_rows(without_repeated_lists(batch, ["earliness"]), ["earliness"])
+        reported = listed.withColumn("week_start", week_start(F.col("installtime"))).where("installtime IS NOT NULL")
+        update_counts(installs, reported.select(*install, *by, "earliness"), WEEKLY_INSTALLS, by, "installs")
 
-    return apply_batches(reported.select(*install, *by, earliness.alias("earliness")), store, WEEKLY_INSTALLS, apply, every)
+    return apply_batches(identified(records).withColumn("earliness", earliness), store, WEEKLY_INSTALLS, apply, every)
 
 
 def track_server_status(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -17,7 +17,7 @@ from fleetledger.schemas import BUILD
 from fleetledger.scratch import job_folder
 from fleetledger.sinks.store import Store
 from fleetledger.sources.tables import Tables
-from fleetledger.streaming import inventory, merge_requests
+from fleetledger.streaming import feeds, inventory, merge_requests
 from fleetledger.streaming.batches import Feed, replay
 
 
@@ -31,7 +31,7 @@ def stream_current_servers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_package_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The package audit history, to which every arriving record is appended exactly once."""
     tables = Tables(spark, data_dir)
-    store = _backfill(partial(inventory.append_package_history, runs=tables.runs), tables.spread_records("run_id"))
+    store = _backfill(partial(inventory.append_package_history, runs=tables.runs), tables.spread_records)
     history = inventory.read_package_history(store)
     return history.select("record_id", "position", "run_at", "uuid", "owner", *BUILD, "installtime")
 
@@ -43,7 +43,8 @@ def stream_rollup_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installs per week, owner, email and service level, each counted once over all snapshots."""
-    return _backfill(inventory.count_weekly_installs, Tables(spark, data_dir).spread_records("uuid")).read(inventory.WEEKLY_INSTALLS)
+    store = _backfill(inventory.count_weekly_installs, Tables(spark, data_dir).records)
+    return store.read(inventory.WEEKLY_INSTALLS)
 
 
 def stream_server_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +72,11 @@ def stream_mr_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(merge_requests.MONTH_COUNTS)
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files, objects and malformed files that each feed delivers per hour."""
+    return feeds.feed_health(_backfill(feeds.watch_feeds, Tables(spark, data_dir).landed_files)).read()
+
+
 def _backfill(job: Callable[..., StreamingQuery], *tables: DataFrame) -> Store:
     spark = tables[0].sparkSession
     work = job_folder(spark, "stream")
@@ -80,5 +86,7 @@ def _backfill(job: Callable[..., StreamingQuery], *tables: DataFrame) -> Store:
 
 
 def _feed(table: DataFrame, inbox: str) -> Feed:
-    """Snapshot records are numbered as they arrive; other rows arrived in the order they are stored."""
+    """Records and files say when they arrived; other rows arrived in the order they are stored."""
+    if "received_at" in table.columns:
+        return Feed(table, F.unix_micros("received_at"), inbox)
     return Feed(table, F.col("record_id" if "record_id" in table.columns else "_metadata.row_index"), inbox)
