@@ -60,8 +60,9 @@ def report(spark: SparkSession, args: Namespace) -> int:
     approvals = _sound_rows(scan_approvals(spark, args.approvals)) if args.approvals else None
     host = CodeHost(spark.read.schema(schemas.PROJECTS).parquet(args.projects), fetches, approvals)
     table = request_table(Store(spark, args.store), args.table) if args.store else None
+    wanted = Outputs(args.out, args.csv, args.sheets, table)
 
-    result = run_report(host, as_requests(spark, args.project), options, Outputs(args.out, args.csv, args.sheets, table))
+    result = run_report(host, as_requests(spark, args.project), options, wanted)
     if args.show:
         result.rows.orderBy(*COMBINED_ORDER).select(*CSV_COLUMNS).show(args.show, truncate=60)
         result.totals.orderBy("position").show(args.show, truncate=False)

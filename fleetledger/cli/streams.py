@@ -44,7 +44,9 @@ def add_commands(add_parser: AddParser) -> None:
     for name in STATIC_TABLES:
         parser.add_argument(f"--{name}", metavar="PARQUET", help=f"the table of {name}")
     parser.add_argument("--max-files", type=int, help="the most files per batch and inbox")
-    parser.add_argument("--every", metavar="INTERVAL", help="keep polling, such as '5 minutes' (default: drain and stop)")
+    parser.add_argument(
+        "--every", metavar="INTERVAL", help="keep polling, such as '5 minutes' (default: drain and stop)"
+    )
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

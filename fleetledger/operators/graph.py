@@ -65,7 +65,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     than ``tolerance``, that also bounds the relative error of every ``x``.
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(edges, totals, ["source"]).select("source", "target", (F.expr("weight / total") * damping).alias("share"))
+    share = F.col("weight") / F.col("total") * damping
+    shares = lookup(edges, totals, ["source"]).select("source", "target", share.alias("share"))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
     # A loop without a share keeps each node in the result and carries its earlier values along.
     links = materialize(shares.unionByName(nodes.withColumn("target", F.col("source")), allowMissingColumns=True))
@@ -76,7 +77,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
         steps, move, products = _iterate(links, values)
         if move <= tolerance:
             final = F.col(f"x{_STEPS_PER_PASS}")
-            return steps.select(F.col("source").alias("node"), (final / steps.agg(F.sum(final)).scalar()).alias("score"))
+            return steps.select("source", final / steps.agg(F.sum(final)).scalar()).toDF("node", "score")
         # Plain iteration always converges, so fall back on it for good if extrapolating stalls.
         previous_move = move if move < previous_move / 2 else 0.0
         start = _extrapolated(products) if previous_move else f"x{_STEPS_PER_PASS}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
@@ -21,7 +21,8 @@ def predict_leaving_one_out(sets: DataFrame, smoothing: float = 0.1) -> DataFram
     the number of distinct items is not limited by any one machine.
     """
     # Every set also holds a null item. Its count per label is that label's number of examples.
-    held = sets.select("id", "label", F.size("items").alias("size"), F.explode(F.array_append("items", None)).alias("item"))
+    item = F.explode(F.array_append("items", None))
+    held = sets.select("id", "label", F.size("items").alias("size"), item.alias("item"))
     counts = materialize(held.groupBy("item", F.col("label").alias("candidate")).count())
     vocabulary = F.greatest(counts.agg(F.count_distinct("item")).scalar(), F.lit(1))
     labelled = counts.where("candidate IS NOT NULL")
@@ -42,12 +43,11 @@ def predict_leaving_one_out(sets: DataFrame, smoothing: float = 0.1) -> DataFram
         .groupBy("id", "candidate")
         .agg(F.sum("evidence").alias("score"))
     )
-    return _most_likely(scores, F.col("score"))
+    return _most_likely(scores)
 
 
-def _most_likely(scores: DataFrame, score: Column) -> DataFrame:
-    best_first = Window.partitionBy("id").orderBy(score.desc(), "candidate")
-    compared = scores.select(
-        "id", F.first("candidate").over(best_first).alias("predicted"), (score - F.first(score).over(best_first)).alias("gap")
-    )
-    return compared.groupBy("id", "predicted").agg((1 / F.sum(F.exp(F.col("gap") / _SCALE))).alias("confidence"))
+def _most_likely(scores: DataFrame) -> DataFrame:
+    best_first = Window.partitionBy("id").orderBy(F.desc("score"), "candidate")
+    odds_against_best = F.exp((F.col("score") - F.first("score").over(best_first)) / _SCALE)
+    compared = scores.withColumns({"predicted": F.first("candidate").over(best_first), "odds": odds_against_best})
+    return compared.groupBy("id", "predicted").agg((1 / F.sum("odds")).alias("confidence"))

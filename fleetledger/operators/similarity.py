@@ -34,7 +34,9 @@ def nearest_sets(sets: DataFrame, guaranteed_from: float, slack: float) -> DataF
     """
     groups = materialize(sets.groupBy("items").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
     copies = groups.where("id != last_id").withColumnRenamed("id", "first_id")
-    twins = lookup(sets, copies, ["items"]).selectExpr("id", "IF(id = first_id, last_id, first_id) AS peer", "1D AS similarity")
+    twins = lookup(sets, copies, ["items"]).selectExpr(
+        "id", "IF(id = first_id, last_id, first_id) AS peer", "1D AS similarity"
+    )
 
     distinct = groups.selectExpr("id", "items", "size(items) AS size", "id = last_id AS single")
     rough = materialize(_best(_measured(_bucket_candidates(distinct), distinct)))

@@ -36,7 +36,8 @@ def drift_from_exports(exports: DataFrame) -> DataFrame:
 
 def write_report(report: DataFrame, path: str, with_export_id: bool = True) -> int:
     """Write :func:`drift_from_exports` as CSV in the order of the exports; return the row count."""
-    written = write_csv(report, path, ["export_id", *REPORT_COLUMNS] if with_export_id else REPORT_COLUMNS, EXPORT_ORDER)
+    columns = ["export_id", *REPORT_COLUMNS] if with_export_id else REPORT_COLUMNS
+    written = write_csv(report, path, columns, EXPORT_ORDER)
     log.info("wrote %d drift rows to %s", written, path)
     return written
 
@@ -64,7 +65,9 @@ def drift_buckets(sightings: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.when(F.col("version").isNotNull(), ranked))).alias("versions"),
         )
     )
-    versions = F.transform("versions", lambda v: F.struct(v["version"].alias("key"), (-v["negated"]).alias("doc_count")))
+    versions = F.transform(
+        "versions", lambda v: F.struct(v["version"].alias("key"), (-v["negated"]).alias("doc_count"))
+    )
     return packages.withColumn("versions", versions)
 
 

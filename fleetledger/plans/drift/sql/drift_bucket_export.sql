@@ -5,6 +5,7 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT run_id, package, sum(n)::BIGINT AS doc_count,
-       coalesce(list({'key': version, 'doc_count': n} ORDER BY n DESC, version) FILTER (version IS NOT NULL), []) AS versions
+       coalesce(list({'key': version, 'doc_count': n} ORDER BY n DESC, version) FILTER (version IS NOT NULL), [])
+           AS versions
 FROM counts
 GROUP BY run_id, package

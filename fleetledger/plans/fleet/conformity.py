@@ -29,7 +29,8 @@ def baseline_deviations(
     notable = materialize(counts.withColumn("deviation", deviation).where("deviation IS NOT NULL"))
 
     # Most servers of a group hold each of these, so the list is about as long as one server's own.
-    baselines = notable.where("deviation = 'missing'").groupBy("server_group").agg(F.collect_list("package").alias("common"))
+    common = notable.where("deviation = 'missing'")
+    baselines = common.groupBy("server_group").agg(F.collect_list("package").alias("common"))
     lacking = lookup(servers, baselines, ["server_group"]).select(
         "uuid", "server_group", F.explode(F.array_except("common", "names")).alias("package")
     )

@@ -93,7 +93,8 @@ def patch_age(fleet: DataFrame, now: Column) -> DataFrame:
     server = ["uuid", "server_group", "owner"]
     listed = entries(fleet, server, ["installtime"], outer=True).withColumn("installed", past_install_time(now))
     age = F.floor(micros_between(F.col("last_install"), now) / MICROS_PER_DAY).cast("int")
-    ages = materialize(listed.groupBy(*server).agg(F.max("installed").alias("last_install")).withColumn("age_days", age))
+    last_installs = listed.groupBy(*server).agg(F.max("installed").alias("last_install"))
+    ages = materialize(last_installs.withColumn("age_days", age))
 
     at_least_as_old = F.sum("count").over(Window.partitionBy("server_group").orderBy(F.desc("age_days")))
     histogram = ages.where("age_days IS NOT NULL").groupBy("server_group", "age_days").count()

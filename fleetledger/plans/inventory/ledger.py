@@ -49,7 +49,7 @@ def ledger_rows(
     server_ids = records.withColumn("doc_id", server_doc_id())
     package_ids = entries(records, ["run_id", "uuid"]).withColumn("doc_id", package_doc_id())
     pieces = [
-        batch.select(batch.run_table).select("run_id", "snapshot_date"),
+        batch.table(records.sparkSession).select("run_id", "snapshot_date"),
         parsed,
         _turnover("servers", server_ids, stored_servers, batch),
         _turnover("packages", package_ids, stored_packages, batch),
@@ -63,8 +63,7 @@ def ledger_rows(
 
 def _turnover(noun: str, listed: DataFrame, stored: DataFrame | None, batch: RunBatch) -> DataFrame:
     """Per run, the keys it removes and the keys stored after it."""
-    place = F.array_position(F.lit(batch.run_ids), F.col("run_id")).cast("int") - 1
-    run_bit = F.call_function("shiftleft", F.lit(1).cast("long"), place + _FIRST_RUN_BIT)
+    run_bit = F.call_function("shiftleft", F.lit(1).cast("long"), batch.place() + _FIRST_RUN_BIT)
     marked = listed.select("doc_id", run_bit.alias("bit"))
     if stored is not None:
         same_date = F.col("snapshot_date") == batch.runs[0].snapshot_date

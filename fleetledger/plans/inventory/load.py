@@ -179,7 +179,7 @@ def load_tables(
     with store.transaction():
         for table in tables:
             if table.name not in store.tables() or table.name in to_reset:
-                store.replace(table.name, table.rows(RunBatch((), runs).stamp(records)))
+                store.replace(table.name, table.rows(RunBatch().stamp(records)))
                 store.set_mark(table.name, None)
         if keep_ledger and not load_ledger(store).exists():
             load_ledger(store).replace(empty_table(store.spark, LEDGER_SCHEMA))
@@ -231,4 +231,6 @@ def _preview(scan: Scan, runs: DataFrame, zones: Zones) -> LoadReport:
 
 def _log(reports: Mapping[str, TableReport]) -> None:
     for name, report in reports.items():
-        log.info("%s: %d rows written, %d stale removed, %d failed", name, report.written, report.removed, report.failed)
+        log.info(
+            "%s: %d rows written, %d stale removed, %d failed", name, report.written, report.removed, report.failed
+        )

@@ -104,7 +104,9 @@ def history_expiry(spark: SparkSession, data_dir: str, retention_days: int = 90)
     before = materialize(rows_in_storage("rows_before"))
     expire_history(store, [table.name for table in histories.values()], retention_days, latest_start(tables.runs))
     compared = before.join(rows_in_storage("rows_after"), ["history", "day"], "left").fillna({"rows_after": 0})
-    return compared.selectExpr("history", "day", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after")
+    return compared.selectExpr(
+        "history", "day", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after"
+    )
 
 
 def inventory_search_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,7 @@ def inventory_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(tables: Tables, target: CurrentTable | HistoryTable) -> Store:
     store = Store(tables.spark, job_folder(tables.spark, target.name))
-    records = tables.spread_records if isinstance(target, HistoryTable) else tables.records
+    records = tables.spread_records if target is PACKAGE_HISTORY else tables.records
     for runs in backfill_then_latest(tables.runs):
         load_tables(store, [target], records, runs)
     return store

@@ -15,5 +15,6 @@ WITH server_snapshots AS MATERIALIZED (
 )
 SELECT file_id, CASE WHEN zero_if_sound = 0 THEN 'ok' ELSE 'malformed' END AS status,
        coalesce(servers, zero_if_sound) AS servers, coalesce(package_rows, zero_if_sound) AS package_rows,
-       coalesce(rollup_buckets, zero_if_sound) AS rollup_buckets, coalesce(time_warnings, zero_if_sound) AS time_warnings
+       coalesce(rollup_buckets, zero_if_sound) AS rollup_buckets,
+       coalesce(time_warnings, zero_if_sound) AS time_warnings
 FROM checked LEFT JOIN counts USING (file_id) LEFT JOIN warnings USING (file_id)

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetledger.functions.install_time import ZONE_OFFSETS
@@ -53,12 +53,14 @@ class CurrentTable:
         incoming = self.rows(series.stamp(records))
         stored = self._stored(store, incoming)
         unbroken = len(series.runs) == len(batch.runs)
-        kept = stored.where(F.lit(unbroken) & (F.col("snapshot_date") == batch.last.snapshot_date))
-        had_rows = bool(store.parts(self.name))
-        written = store.replace(self.name, upsert(kept, incoming, ["doc_id"], self.write_order))
-        if not had_rows:
-            return Written(written)
-        return Written(written, stored.join(store.read(self.name), "doc_id", "left_anti").count())
+        survives = F.lit(unbroken) & F.col("snapshot_date").eqNullSafe(batch.last.snapshot_date)
+        # Stale rows take part by their id alone, just to count those that nothing overwrites.
+        stale_ids = stored.where(~survives).select("doc_id")
+        before = stored.where(survives).unionByName(stale_ids, allowMissingColumns=True)
+        stale, removal = F.isnull("snapshot_date"), Observation()
+        merged = upsert(before, incoming, ["doc_id"], self.write_order)
+        written = store.replace(self.name, merged.observe(removal, F.count_if(stale).alias("rows")).where(~stale))
+        return Written(written, removal.get["rows"])
 
     def accumulate(self, store: Store, records: DataFrame) -> Written:
         """Upsert records that belong to no dated snapshot, and remove nothing."""

@@ -79,8 +79,10 @@ def state_changes(fetches: DataFrame) -> DataFrame:
 
 def namespace_totals(requests: DataFrame, projects: DataFrame) -> DataFrame:
     """Projects, requests by state and distinct authors at every level of the namespace tree."""
-    counts = {"total": F.count("*"), **{state: F.count_if(F.col("state") == state) for state in ("opened", "merged", "closed")}}
-    per_author = requests.groupBy("project_id", "author.username").agg(*(count.alias(name) for name, count in counts.items()))
+    states = ("opened", "merged", "closed")
+    per_author = requests.groupBy("project_id", "author.username").agg(
+        F.count("*").alias("total"), *(F.count_if(F.col("state") == state).alias(state) for state in states)
+    )
     facts = lookup(per_author, projects, ["project_id"]).unionByName(
         projects.withColumn("projects", F.lit(1)), allowMissingColumns=True
     )
@@ -88,7 +90,7 @@ def namespace_totals(requests: DataFrame, projects: DataFrame) -> DataFrame:
     slashes = F.size(F.split(path, "/")) - 1
     levels = facts.withColumn("depth", F.explode(F.when(slashes > 0, F.sequence(F.lit(1), slashes))))
     return levels.groupBy(F.expr("substring_index(path_with_namespace, '/', depth)").alias("namespace"), "depth").agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("projects", *counts)),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("projects", "total", *states)),
         F.count_distinct("username").alias("authors"),
     )
 

@@ -87,7 +87,9 @@ def approval_concentration(answers: DataFrame) -> DataFrame:
 
 def approver_rank(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Everyone's PageRank in the network that leads from authors to those who approve their work."""
-    links = with_people(requests, answers).select(F.col("author").alias("source"), F.explode("approvers").alias("target"))
+    links = with_people(requests, answers).select(
+        F.col("author").alias("source"), F.explode("approvers").alias("target")
+    )
     edges = materialize(links.where("source != target").groupBy("source", "target").agg(F.count("*").alias("weight")))
     given = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("given"))
     return pagerank(edges).join(given, "node", "left").selectExpr(

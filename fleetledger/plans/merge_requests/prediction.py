@@ -49,7 +49,9 @@ def predict_merges(requests: DataFrame, cutoff: date) -> DataFrame:
 def prediction_quality(predictions: DataFrame) -> dict[str, float | None]:
     """The number of ``decided`` requests, with the exact ROC area (``auc``) and ``brier`` score."""
     probability, outcome = F.col("merge_probability"), F.col("outcome")
-    levels = predictions.groupBy(probability).agg(F.count_if(outcome).alias("merged"), F.count_if(~outcome).alias("closed"))
+    levels = predictions.groupBy(probability).agg(
+        F.count_if(outcome).alias("merged"), F.count_if(~outcome).alias("closed")
+    )
     ranked = sort_groups(levels, [], ["merge_probability"]).with_running_total("closed_so_far", F.col("closed")).rows()
     return ranked.selectExpr(
         "coalesce(sum(merged + closed), 0) AS decided",

@@ -128,7 +128,10 @@ def with_project(rows: DataFrame, projects: DataFrame) -> DataFrame:
 def status_listing(rows: DataFrame) -> DataFrame:
     """Report rows with the size of their month, showing merge details only for merged requests."""
     totals = rows.groupBy("project_id", "month").agg(F.count("*").alias("month_total"))
-    details = [F.when(F.col("state") == "merged", F.col(field)).alias(field) for field in ("merged_at", "merged_by", "approved_by")]
+    details = [
+        F.when(F.col("state") == "merged", F.col(field)).alias(field)
+        for field in ("merged_at", "merged_by", "approved_by")
+    ]
     return lookup(rows, totals, ["project_id", "month"]).select(
         *REQUEST, "month", "month_total", "state", "title", "author", *details
     )
@@ -145,7 +148,9 @@ def project_totals(rows: DataFrame) -> DataFrame:
 
 def month_counts(requests: DataFrame) -> DataFrame:
     """The requests per project and month, for every grouping date and every state filter."""
-    months = [F.struct(F.lit(by).alias("group_by"), ReportOptions(group_by=by).month().alias("month")) for by in GROUPINGS]
+    months = [
+        F.struct(F.lit(by).alias("group_by"), ReportOptions(group_by=by).month().alias("month")) for by in GROUPINGS
+    ]
     filters = F.when(F.col("state").isin(*STATES), F.array(F.lit("all"), "state")).otherwise(F.lit(["all"]))
     return (
         requests.select("project_id", "state", F.inline(F.array(*months)))

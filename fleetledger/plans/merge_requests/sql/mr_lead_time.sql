@@ -1,6 +1,7 @@
 WITH timed AS (
     SELECT project_id, left(merged_at, 7) AS month, list_transform([created_at, merged_at], lambda t:
-        CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-][01]\d:[0-5]\d)')
+        CASE WHEN regexp_full_match(
+                 t, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?(Z|[+-][01]\d:[0-5]\d)')
              THEN epoch_us(try_cast(t AS TIMESTAMPTZ)) END) AS micros,
         (micros[2] - micros[1]) / 3600000000 AS hours
     FROM {{requests}}

@@ -31,7 +31,10 @@ def anomaly_scores(fleet: DataFrame, now: Column) -> DataFrame:
     """
     measures = materialize(_measures(fleet, now))
     usual = measures.groupBy("server_group").agg(
-        *(F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")).alias(f"usual_{name}") for name in SIGNALS)
+        *(
+            F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")).alias(f"usual_{name}")
+            for name in SIGNALS
+        )
     )
     signals = lookup(measures, usual, ["server_group"]).select(
         "uuid", "server_group", "owner", *(_signal(name).alias(name) for name in SIGNALS), "rarest_package"
@@ -42,7 +45,8 @@ def anomaly_scores(fleet: DataFrame, now: Column) -> DataFrame:
 
 
 def _measures(fleet: DataFrame, now: Column) -> DataFrame:
-    server, name, version = ["uuid", "server_group", "owner"], ["server_group", "package"], ["server_group", "package", "version"]
+    server, name = ["uuid", "server_group", "owner"], ["server_group", "package"]
+    version = [*name, "version"]
     flat = entries(fleet, server, ["package", "version", "installtime"], outer=True)
     listed = materialize(flat.withColumn("installed", past_install_time(now)).drop("installtime"))
 

@@ -70,6 +70,7 @@ def _assign_clusters(distinct: DataFrame, count: int, clusters: int) -> DataFram
         return distinct.withColumn("cluster", F.lit(0))
     # The seeding samples by partition and row order, so both are made to follow from the data alone.
     ordered = distinct.repartition(count // SETS_PER_TASK + 1, "set_id").sortWithinPartitions("set_id")
-    vectors = HashingTF(inputCol="names", outputCol="features", numFeatures=HASHED_NAMES, binary=True).transform(ordered)
+    hashing = HashingTF(inputCol="names", outputCol="features", numFeatures=HASHED_NAMES, binary=True)
+    vectors = hashing.transform(ordered)
     model = KMeans(k=clusters, seed=SEED, maxIter=10, weightCol="weight", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).drop("features")

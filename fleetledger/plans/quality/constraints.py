@@ -49,7 +49,9 @@ def missing_keys(files: DataFrame, packages_key: str = PACKAGES_KEY) -> DataFram
     server = F.col("object")
     of_server = F.array_except(F.lit([*SERVER_KEYS, packages_key]), F.map_keys(server))
     listed = F.array_compact(objects_in(F.try_element_at(server, F.lit(packages_key)), ANY_OBJECT))
-    of_entries = F.flatten(F.transform(listed, lambda entry: F.array_except(F.lit(list(ENTRY_KEYS)), F.map_keys(entry))))
+    of_entries = F.flatten(
+        F.transform(listed, lambda entry: F.array_except(F.lit(list(ENTRY_KEYS)), F.map_keys(entry)))
+    )
     lacking = F.concat(of_server, F.transform(of_entries, lambda key: F.concat(F.lit("package."), key)))
     findings = array_objects(files).select(
         "file_id", "position", F.explode(F.coalesce(lacking, F.lit([MALFORMED_FILE]))).alias("missing_key")

@@ -4,7 +4,8 @@ WITH sizes AS (
     FROM snapshot_runs LEFT JOIN server_snapshots USING (run_id)
     GROUP BY run_id, snapshot_date
 ), covered AS (
-    SELECT *, servers / (SELECT nullif(max(e.servers), 0) FROM sizes e WHERE s.place - e.place BETWEEN 1 AND 5) AS coverage,
+    SELECT *, servers / (SELECT nullif(max(e.servers), 0) FROM sizes e WHERE s.place - e.place BETWEEN 1 AND 5)
+           AS coverage,
            (SELECT max(e.snapshot_date) FROM sizes e WHERE e.place < s.place) AS newest_before
     FROM sizes s
 )

@@ -43,6 +43,8 @@ def build_ids(store: Store) -> DataFrame:
 
 def _greatest_id(store: Store, id_column: str) -> Column:
     """The greatest id in use. Dangling ones count, or a new row would inherit their links."""
-    tables = [store.read(name) for name in ("packages", "package_versions", "server_packages") if name in store.tables()]
+    tables = [
+        store.read(name) for name in ("packages", "package_versions", "server_packages") if name in store.tables()
+    ]
     ids = reduce(DataFrame.union, [table.select(id_column) for table in tables if id_column in table.columns])
     return ids.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()

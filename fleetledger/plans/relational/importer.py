@@ -12,7 +12,7 @@ from fleetledger.functions.install_time import local_time, local_time_status
 from fleetledger.functions.servers import hostname, is_uuid
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.keyed import latest, replace_children, upsert
-from fleetledger.plans.quarantine import quarantine, quarantine_unreadable
+from fleetledger.plans.quarantine import Failures, quarantine, quarantine_unreadable
 from fleetledger.plans.relational.dimensions import add_builds, build_ids
 from fleetledger.plans.relational.model import Inventory
 from fleetledger.plans.relational.run_log import DEFAULT_SOURCE, finish_runs
@@ -65,15 +65,22 @@ def import_runs(
         screened = batch.stamp(records).withColumns({"server_id": F.lower("uuid"), "reason": record_problem()})
         accepted = screened.where("reason IS NULL").drop("reason")
         refused = screened.where("reason IS NOT NULL").select("run_id", "record_id", "reason", "uuid")
-        steps = [partial(_import_servers, store, accepted, refused, batch, strict)]
+        screening = [
+            partial(quarantine_unreadable, store, records, rejects, batch, strict),
+            partial(quarantine, store, REJECTED_RECORDS, refused, strict),
+        ]
         if with_packages:
-            steps.append(partial(_import_packages, store, accepted, strict))
+            screening.append(partial(_import_packages, store, accepted, strict))
         with store.transaction():
-            quarantined += quarantine_unreadable(store, records, rejects, batch, strict).total
-            quarantined += sum(concurrently(store.spark, *steps))
-            finish_runs(store, batch.select(runs), batch.select(records), source)
+            *failures, _, _ = concurrently(
+                store.spark,
+                *screening,
+                partial(store.replace, "servers", merge_servers(store.read("servers"), accepted, batch)),
+                partial(finish_runs, store, batch.table(store.spark), batch.select(records), source),
+            )
             store.set_mark(LAST_IMPORTED_RUN, batch.last.run_id)
         imported += len(batch.runs)
+        quarantined += sum(failure.total for failure in failures)
     return ImportReport(imported, quarantined)
 
 
@@ -127,27 +134,35 @@ def mark_missing(servers: DataFrame, run_id: int) -> DataFrame:
     return servers.withColumn("inventory_status", F.when(silent, "MISSING").otherwise(status))
 
 
-def _import_servers(store: Store, accepted: DataFrame, refused: DataFrame, batch: RunBatch, strict: bool) -> int:
-    failures = quarantine(store, REJECTED_RECORDS, refused, strict)
-    store.replace("servers", merge_servers(store.read("servers"), accepted, batch))
-    return failures.total
+def _import_packages(store: Store, accepted: DataFrame, strict: bool) -> Failures:
+    """Extend the names and builds, then give each seen server the links of its last record."""
+    failures, installed = concurrently(
+        store.spark, partial(_extend_catalogue, store, accepted, strict), lambda: materialize(_installed(accepted))
+    )
+    links = lookup(installed, build_ids(store), BUILD).select("server_id", "package_version_id", "install_time")
+    seen_servers = accepted.select("server_id").distinct()
+    store.replace("server_packages", replace_children(store.read("server_packages"), links, seen_servers, "server_id"))
+    return failures
 
 
-def _import_packages(store: Store, accepted: DataFrame, strict: bool) -> int:
+def _extend_catalogue(store: Store, accepted: DataFrame, strict: bool) -> Failures:
     # One pass serves two ends: valid entries collapse to distinct builds, invalid ones stay whole.
     origin = F.when(F.col("reason").isNotNull(), F.struct("run_id", "record_id", "position", "reason", "installtime"))
     seen = materialize(_screened_entries(accepted).select(origin.alias("origin"), *BUILD).distinct())
-    failures = quarantine(store, REJECTED_ENTRIES, seen.where("origin IS NOT NULL").select("origin.*", *BUILD), strict)
-    add_builds(store, seen.where("origin IS NULL"))
+    refused = seen.where("origin IS NOT NULL").select("origin.*", *BUILD)
+    failures, _ = concurrently(
+        store.spark,
+        partial(quarantine, store, REJECTED_ENTRIES, refused, strict),
+        partial(add_builds, store, seen.where("origin IS NULL")),
+    )
+    return failures
 
+
+def _installed(accepted: DataFrame) -> DataFrame:
+    """The valid builds in each server's last record; of a build listed twice, the last entry."""
     final_records = latest(accepted, ["server_id"], ["run_id", "record_id"])
-    installed = latest(_screened_entries(final_records).where("reason IS NULL"), ["server_id", *BUILD], ["position"])
-    links = lookup(installed, build_ids(store), BUILD).select(
-        "server_id", "package_version_id", local_time(F.col("installtime")).alias("install_time")
-    )
-    seen_servers = accepted.select("server_id").distinct()
-    store.replace("server_packages", replace_children(store.read("server_packages"), links, seen_servers, "server_id"))
-    return failures.total
+    builds = latest(_screened_entries(final_records).where("reason IS NULL"), ["server_id", *BUILD], ["position"])
+    return builds.select("server_id", *BUILD, local_time(F.col("installtime")).alias("install_time"))
 
 
 def _screened_entries(records: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ WITH checks(table_name, rule, broken) AS (
     UNION ALL SELECT 'package_versions', 'package_id in packages',
         list(package_id NOT IN (SELECT package_id FROM db_packages))
     FROM db_package_versions
-    UNION ALL SELECT 'server_packages', 'server_id in servers', list(server_id NOT IN (SELECT server_id FROM db_servers))
+    UNION ALL SELECT 'server_packages', 'server_id in servers',
+        list(server_id NOT IN (SELECT server_id FROM db_servers))
     FROM db_server_packages
     UNION ALL SELECT 'server_packages', 'package_version_id in package_versions',
         list(package_version_id NOT IN (SELECT package_version_id FROM db_package_versions))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from itertools import takewhile
 from typing import NamedTuple
@@ -11,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.schemas import SNAPSHOT_RUNS
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # The most runs loaded in one commit. The load ledger needs a bit of a 64-bit integer for each.
@@ -20,55 +23,64 @@ MAX_BATCH_RUNS = 60
 class Run(NamedTuple):
     run_id: int
     snapshot_date: date
+    started_at: datetime
 
 
 @dataclass(frozen=True)
 class RunBatch:
-    """Up to ``MAX_BATCH_RUNS`` consecutive rows of a run table, which are loaded together."""
+    """Up to ``MAX_BATCH_RUNS`` consecutive runs, which are loaded together and go into plans as literals."""
 
-    runs: tuple[Run, ...]
-    run_table: DataFrame
+    runs: tuple[Run, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.runs)
 
-    @property
-    def run_ids(self) -> list[int]:
-        return [run.run_id for run in self.runs]
-
     @property
     def last(self) -> Run:
         return self.runs[-1]
 
     def after(self, run_id: int | None) -> RunBatch:
         """The runs still to do for a table that is loaded up to ``run_id``."""
-        return replace(self, runs=tuple(run for run in self.runs if run_id is None or run.run_id > run_id))
+        return RunBatch(tuple(run for run in self.runs if run_id is None or run.run_id > run_id))
 
     def final_series(self) -> RunBatch:
         """The unbroken series of runs at the end that share one snapshot date."""
         series = takewhile(lambda run: run.snapshot_date == self.last.snapshot_date, reversed(self.runs))
-        return replace(self, runs=tuple(series)[::-1])
+        return RunBatch(tuple(series)[::-1])
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        return spark.range(1, numPartitions=1).select(F.inline(self._literal()))
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows of these runs, by a filter that reaches the scan."""
-        return rows.where(F.col("run_id").isin(self.run_ids))
+        return rows.where(F.col("run_id").isin([run.run_id for run in self.runs]))
+
+    def place(self) -> Column:
+        """The place in the batch, from 0, of a row's ``run_id``."""
+        return F.array_position(self._literal()["run_id"], F.col("run_id")).cast("int") - 1
 
     def stamp(self, records: DataFrame) -> DataFrame:
         """The records of these runs, with their run's ``snapshot_date`` and start (``run_at``)."""
-        stamps = self.select(self.run_table).withColumnRenamed("started_at", "run_at")
-        return self.select(records).join(F.broadcast(stamps), "run_id")
+        run = F.get(self._literal(), self.place())
+        return self.select(records).withColumns({"snapshot_date": run["snapshot_date"], "run_at": run["started_at"]})
+
+    def _literal(self) -> Column:
+        """The runs as an array of structs. One JSON string plans far faster than a literal per value."""
+        text = json.dumps([run._asdict() for run in self.runs], default=lambda value: value.isoformat())
+        return F.from_json(F.lit(text), f"array<struct<{SNAPSHOT_RUNS}>>")
 
 
 def run_batches(runs: DataFrame, after: int | None = None) -> Iterator[RunBatch]:
     """Page through the runs that follow ``after``."""
     while True:
         pending = runs if after is None else runs.where(F.col("run_id") > after)
-        page = pending.select(*Run._fields).orderBy("run_id").take(MAX_BATCH_RUNS)
-        if page:
-            yield RunBatch(tuple(Run(*row) for row in page), runs)
-        if len(page) < MAX_BATCH_RUNS:
+        page = pending.orderBy("run_id").select("run_id", "snapshot_date", F.unix_micros("started_at"))
+        batch = RunBatch(tuple(Run(run_id, day, _instant(micros)) for run_id, day, micros in page.take(MAX_BATCH_RUNS)))
+        if batch:
+            yield batch
+        if len(batch.runs) < MAX_BATCH_RUNS:
             return
-        after = page[-1].run_id
+        after = batch.last.run_id
 
 
 def single_run(
@@ -76,11 +88,8 @@ def single_run(
 ) -> DataFrame:
     """A run table with one run, which by default starts now and describes today in UTC."""
     started_at = started_at or datetime.now(UTC)
-    return spark.range(run_id, run_id + 1, numPartitions=1).select(
-        F.col("id").alias("run_id"),
-        F.lit(snapshot_date or started_at.astimezone(UTC).date()).alias("snapshot_date"),
-        F.timestamp_micros(F.lit(epoch_micros(started_at))).alias("started_at"),
-    )
+    run = Run(run_id, snapshot_date or started_at.astimezone(UTC).date(), started_at)
+    return RunBatch((run,)).table(spark)
 
 
 def last_run_id(rows: DataFrame) -> int | None:
@@ -89,7 +98,7 @@ def last_run_id(rows: DataFrame) -> int | None:
 
 def latest_start(runs: DataFrame) -> datetime:
     """When the most recent run started: "now" for retention. The epoch if there is none."""
-    return EPOCH + timedelta(microseconds=runs.agg(F.max(F.unix_micros("started_at"))).first()[0] or 0)
+    return _instant(runs.agg(F.max(F.unix_micros("started_at"))).first()[0] or 0)
 
 
 def latest_start_column(runs: DataFrame) -> Column:
@@ -122,3 +131,7 @@ def calendar(rows: DataFrame, column: str) -> DataFrame:
         "size(ordered) - place - 1 AS later",
         "get(ordered, size(ordered) - 1) AS final",
     )
+
+
+def _instant(micros: int) -> datetime:
+    return EPOCH + timedelta(microseconds=micros)

@@ -16,7 +16,8 @@ WITH texts AS (
     FROM texts
 )
 SELECT *, local_time - to_hours(zone_hours) AS utc_time,
-       CASE WHEN coalesce(installtime, '') = '' THEN 'empty' WHEN local_time IS NULL THEN 'invalid' ELSE 'ok' END AS status,
+       CASE WHEN coalesce(installtime, '') = '' THEN 'empty' WHEN local_time IS NULL THEN 'invalid' ELSE 'ok' END
+           AS status,
        CASE
            WHEN coalesce(installtime, '') = '' THEN 'empty'
            WHEN NOT contains(installtime, ' ') THEN 'no_zone'

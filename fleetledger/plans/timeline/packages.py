@@ -83,9 +83,12 @@ def builds_as_of(records: DataFrame, runs: DataFrame, audit_dates: Sequence[date
     dates = F.lit(sorted(set(audit_dates))).cast("array<date>")
     first_answered = F.get(F.filter(dates, lambda day: day >= F.col("snapshot_date")), 0)
     periods = runs.select("run_id", "snapshot_date", first_answered.alias("period")).where("period IS NOT NULL")
-    winners = latest(identified(records).join(periods, "run_id"), ["uuid", "period"], ["snapshot_date", "run_id", "record_id"])
+    candidates = identified(records).join(periods, "run_id")
+    winners = latest(candidates, ["uuid", "period"], ["snapshot_date", "run_id", "record_id"])
     valid = winners.withColumn("superseded", F.lead("period").over(Window.partitionBy("uuid").orderBy("period")))
-    answered = F.filter(dates, lambda day: (day >= F.col("period")) & F.coalesce(day < F.col("superseded"), F.lit(True)))
+    answered = F.filter(
+        dates, lambda day: (day >= F.col("period")) & F.coalesce(day < F.col("superseded"), F.lit(True))
+    )
     listed = entries(valid, [answered.alias("answered"), "uuid", "snapshot_date", "owner"])
     return listed.select(F.explode("answered").alias("audit_date"), "uuid", *BUILD, "snapshot_date", "owner").distinct()
 

@@ -22,7 +22,8 @@ def upgrade_delays(records: DataFrame, runs: DataFrame) -> DataFrame:
     debuts = listed.groupBy(*BUILD).agg(F.min("snapshot_date").alias("debut"))
     upgrades = change_events(records, keep=["owner"]).where("event = 'upgraded'").join(days, "run_id")
     to_build = upgrades.withColumnsRenamed({"new_version": "version", "new_release": "release"})
-    delays = lookup(to_build, debuts, BUILD).groupBy("owner", F.datediff("snapshot_date", "debut").alias("days")).count()
+    delay = F.datediff("snapshot_date", "debut")
+    delays = lookup(to_build, debuts, BUILD).groupBy("owner", delay.alias("days")).count()
     return delays.groupBy("owner").agg(
         F.sum("count").alias("upgrades"),
         F.percentile("days", 0.5, F.col("count")).alias("median_days"),
@@ -35,7 +36,9 @@ def rollbacks(records: DataFrame) -> DataFrame:
     """The builds that servers moved back from: how often, against how often they moved up to them."""
     upgraded = F.col("event") == "upgraded"
     moves = change_events(records, keep=["owner"]).where("event IN ('upgraded', 'downgraded')")
-    higher = {part: F.when(upgraded, F.col(f"new_{part}")).otherwise(F.col(f"old_{part}")) for part in ("version", "release")}
+    higher = {
+        part: F.when(upgraded, F.col(f"new_{part}")).otherwise(F.col(f"old_{part}")) for part in ("version", "release")
+    }
     builds = moves.withColumns(higher).groupBy(*BUILD)
     return builds.agg(
         F.count_if(upgraded).alias("upgrades"),

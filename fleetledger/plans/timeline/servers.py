@@ -37,7 +37,9 @@ def attribute_history(records: DataFrame) -> DataFrame:
     """One ``revision`` per server and stretch of sightings with the same name and ownership."""
     in_order = Window.partitionBy("uuid").orderBy("run_id")
     attributes = F.col("attributes")
-    seen = sightings(records).select("uuid", "run_id", F.struct(hostname().alias("hostname"), *OWNERSHIP).alias("attributes"))
+    seen = sightings(records).select(
+        "uuid", "run_id", F.struct(hostname().alias("hostname"), *OWNERSHIP).alias("attributes")
+    )
     revisions = seen.withColumn("same", attributes.eqNullSafe(F.lag(attributes).over(in_order))).where("NOT same")
     return revisions.select(
         "uuid",

@@ -2,7 +2,8 @@ WITH days AS (
     SELECT snapshot_date, list(uuid) AS today FROM {{daily_sightings}} GROUP BY snapshot_date
 ), compared AS (
     SELECT *, coalesce(lag(today) OVER (ORDER BY snapshot_date), []) AS yesterday,
-           coalesce(flatten(list(today) OVER (ORDER BY snapshot_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)), [])
+           coalesce(flatten(list(today) OVER (ORDER BY snapshot_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+               [])
                AS ever_before
     FROM days
 )

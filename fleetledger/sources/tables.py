@@ -47,12 +47,13 @@ class Tables:
         """``records`` for jobs that do much work on each list entry.
 
         A few megabytes hold a million entries, yet Spark scans them in one task. A table whose
-        splits would leave most cores idle is therefore dealt out; a larger one is left alone.
+        splits would leave most cores idle is therefore dealt out, in blocks so that runs stay mostly
+        together. A larger one is left alone.
         """
         size = Folder(self.spark, self.folder).size_in_bytes("server_snapshots.parquet")
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
         splits = size // _SMALLEST_SPLIT + 1
-        return self.records.repartition(tasks, "record_id") if tasks > 2 * splits else self.records
+        return self.records.repartition(tasks, F.shiftright("record_id", 8)) if tasks > 2 * splits else self.records
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

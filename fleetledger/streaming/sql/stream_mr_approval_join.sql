@@ -3,5 +3,6 @@ WITH fetches AS (
 )
 SELECT f.*, answered_at, coalesce(approver_text, 'n/a') AS approved_by
 FROM fetches f LEFT JOIN {{answers}} a
-  ON a.project_id = f.project_id AND a.iid = f.iid AND answered_at BETWEEN fetched_at AND fetched_at + INTERVAL 10 MINUTES
+  ON a.project_id = f.project_id AND a.iid = f.iid AND answered_at BETWEEN fetched_at
+      AND fetched_at + INTERVAL 10 MINUTES
 QUALIFY row_number() OVER (PARTITION BY f.project_id, f.iid, fetched_at ORDER BY answered_at) = 1

@@ -44,7 +44,9 @@ INSTALL_TIMES = (
     "",
     None,
 )
-VERSIONS = ("3.0.9", "3.0.10", "3.0.09", "3.0", "3.0a", "3.0.B", "3_0", "0", "", "9" * 30, "1" + "0" * 120, "None", None)
+VERSIONS = (
+    "3.0.9", "3.0.10", "3.0.09", "3.0", "3.0a", "3.0.B", "3_0", "0", "", "9" * 30, "1" + "0" * 120, "None", None
+)
 RELEASES = ("1", "1", "10", "2.os9", "0_1", None)
 ARCHES = ("x86_64", "x86_64", "x86_64", "noarch", "None", None)
 COMMON_NAMES = ("libvexcrypt", "base", "Base", "édit")
@@ -53,7 +55,9 @@ OWNERS = ("ops", "ops", "ops", "Ops", 'ops, "run"', "", "\U0001f600" * 100, "o"
 LEVELS = ("prod", "prod", " PROD ", "prod\t", "test", "Acc", "dev", "l" * 21, None)
 PEOPLE = ("ana", "ana", "Ana", "bo", "cy", "di", "éva", "-", "", None)
 STATES = ("merged", "merged", "merged", "closed", "opened", "opened", "locked", "Merged", "all", None)
-TITLES = ("Fix it", 'Say "hi", twice', "a\\b\\", "two\nlines", "cr\r\nlf", " padded ", "日本 \U0001f680", "t" * 80, "", None)
+TITLES = (
+    "Fix it", 'Say "hi", twice', "a\\b\\", "two\nlines", "cr\r\nlf", " padded ", "日本 \U0001f680", "t" * 80, "", None
+)
 PATHS = (
     "a/b",
     "A/B",
@@ -70,7 +74,9 @@ PATHS = (
     "one-namespace-that-is-far-to/10",
     "solo",
 )
-BROKEN_BODIES = (None, "", " ", "null", "{}", '{"message": "denied"}', "<html></html>", '[{"uuid": "a"', "[1]", "[{}, null]")
+BROKEN_BODIES = (
+    None, "", " ", "null", "{}", '{"message": "denied"}', "<html></html>", '[{"uuid": "a"', "[1]", "[{}, null]"
+)
 BROKEN_BODIES += ("[] []", '[{}], "x": 1', "[{'uuid': 'a'}]", '["{}"]', "[[{}]]")
 
 
@@ -139,7 +145,10 @@ def _records(rng):
     uuids = [server_uuid(n) for n in range(44)] + [server_uuid(0)] * 12
     uuids += [server_uuid(1).upper(), server_uuid(2) + "\n", "", "None", "not-a-uuid", None, None, None]
     servers, records = [_server(rng, uuid) for uuid in uuids], []
-    colliding = [dict(_entry(rng, name), version=version, release="1", arch="a") for name, version in (("a_b", "c"), ("a", "b_c"))]
+    colliding = [
+        dict(_entry(rng, name), version=version, release="1", arch="a")
+        for name, version in (("a_b", "c"), ("a", "b_c"))
+    ]
     for run_id in (1, 2, 4, 5, 6, 7, 9, 11, 12):
         for server in servers:
             listed = list(server["extra_packages"])
@@ -178,7 +187,9 @@ def _stored_inventory(rng):
         for n in range(28, 70)
         for build_id in rng.sample(build_ids, rng.randrange(7))
     ]
-    return {"db_servers": servers, "db_packages": packages, "db_package_versions": versions, "db_server_packages": links}
+    return {
+        "db_servers": servers, "db_packages": packages, "db_package_versions": versions, "db_server_packages": links
+    }
 
 
 def _drift_exports(rng):
@@ -186,7 +197,9 @@ def _drift_exports(rng):
         return rng.choice([None] + [{"key": rng.choice(VERSIONS), "doc_count": rng.choice([0, 1, 1, 3, 7, None])}] * 6)
 
     def bucket():
-        versions = rng.choice([None, {"buckets": None}] + [{"buckets": [version() for _ in range(rng.randrange(4))]}] * 6)
+        versions = rng.choice(
+            [None, {"buckets": None}] + [{"buckets": [version() for _ in range(rng.randrange(4))]}] * 6
+        )
         total = rng.choice([0, None, 3, 32, 800, 4000, 20000])
         return rng.choice([None] + [{"key": rng.choice(TITLES), "doc_count": total, "versions": versions}] * 9)
 
@@ -229,7 +242,9 @@ def _merge_requests(rng):
                 approved_by = rng.choice([None] + [approvers] * 9)
                 reply = {**key, "fetched_at": fetched + timedelta(seconds=delay), "approved_by": approved_by}
                 answers += [reply] * rng.choice([1, 1, 2])
-    answers.append({"project_id": 77, "iid": 1, "fetched_at": utc("2026-01-01T00:00"), "approved_by": [{"user": user()}]})
+    answers.append(
+        {"project_id": 77, "iid": 1, "fetched_at": utc("2026-01-01T00:00"), "approved_by": [{"user": user()}]}
+    )
     first_per_key = {}
     answers = [first_per_key.setdefault((row["project_id"], row["iid"], row["fetched_at"]), row) for row in answers]
     return rng.sample(fetches, len(fetches)), rng.sample(answers, len(answers))
@@ -242,7 +257,9 @@ def _landed_files(rng, records, fetches):
     def server():
         source = dict(rng.choice(records), rack={"row": [1]}, UUID="ignored")
         listed = source["extra_packages"]
-        source |= {"group": source.pop("server_group"), "extra_packages": listed and list(map(without_some_keys, listed))}
+        source |= {
+            "group": source.pop("server_group"), "extra_packages": listed and list(map(without_some_keys, listed))
+        }
         source |= {"managed": rng.choice([True, False, None, "true", "false", "TRUE", "yes", 1])}
         return without_some_keys(source | {"sl": rng.choice([source["sl"], 3])})
 

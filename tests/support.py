@@ -113,7 +113,9 @@ def rows_of(result, *columns):
             return value.astimezone(UTC).replace(tzinfo=None)
         return tuple(map(in_utc, value)) if isinstance(value, tuple) else value
 
-    return sorted((in_utc(plain(row)) for row in (result.select(*columns) if columns else result).collect()), key=_order)
+    return sorted(
+        (in_utc(plain(row)) for row in (result.select(*columns) if columns else result).collect()), key=_order
+    )
 
 
 def assert_same_rows(actual, expected):

@@ -68,7 +68,9 @@ def test_age_quantiles_are_within_half_a_percent_of_the_ranks(spark, data_dir):
 
 def test_nearest_peers_against_all_pairs(spark, data_dir):
     sets = names_by_server(data_dir)
-    found = {uuid: (peer, similarity) for uuid, peer, similarity in rows_of(mining.server_nearest_peer(spark, data_dir))}
+    found = {
+        uuid: (peer, similarity) for uuid, peer, similarity in rows_of(mining.server_nearest_peer(spark, data_dir))
+    }
     assert found
     for uuid, names in sets.items():
         similarities = {peer: len(names & other) / len(names | other) for peer, other in sets.items() if peer != uuid}
@@ -92,7 +94,9 @@ def test_role_clusters_have_exact_distances_and_explain_the_fleet(spark, data_di
 
 def test_role_clusters_do_not_depend_on_partitioning(spark, odd_dir):
     first = rows_of(mining.server_role_clusters(spark, odd_dir), "uuid", "cluster")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}):
+    with settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    ):
         assert rows_of(mining.server_role_clusters(spark, odd_dir), "uuid", "cluster") == first
 
 
@@ -106,11 +110,15 @@ def test_groups_are_predicted_well_on_held_out_servers(spark, data_root):
 
 
 def test_a_servers_own_group_has_no_part_in_its_prediction(spark):
-    others = [record(1, f"{group}{n}", [group, "base"], server_group=group) for group in ("web", "db") for n in range(3)]
+    others = [
+        record(1, f"{group}{n}", [group, "base"], server_group=group) for group in ("web", "db") for n in range(3)
+    ]
     predictions = set()
     for own_group in ("db", "one of a kind", None):
         fleet = records_frame(spark, [*others, record(1, "probe", ["web", "rare"], server_group=own_group)])
-        predictions |= set(rows_of(roles.predict_groups(fleet).where("uuid = 'probe'"), "predicted_group", "confidence"))
+        predictions |= set(
+            rows_of(roles.predict_groups(fleet).where("uuid = 'probe'"), "predicted_group", "confidence")
+        )
     ((predicted, _),) = predictions
     assert predicted == "web"
 

@@ -1,4 +1,3 @@
-import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -74,7 +73,9 @@ def test_strict_local_time_fails_only_on_invalid_text(spark):
 
 
 def test_versions_order_by_their_stretches(spark):
-    ascending = ["", "~", "B", "a", "0", "3.0", "3_0", "3.0.B", "3.0a", "3.0.09", "3.0.9", "3.0.10", "9" * 30, "1" + "0" * 30]
+    ascending = [
+        "", "~", "B", "a", "0", "3.0", "3_0", "3.0.B", "3.0a", "3.0.09", "3.0.9", "3.0.10", "9" * 30, "1" + "0" * 30
+    ]
     table = frame(spark, "version string", [(version,) for version in sorted(ascending)])
     assert [row.version for row in table.orderBy(version_order(F.col("version"))).collect()] == ascending
 

@@ -93,7 +93,9 @@ def test_each_mode_keeps_its_own_progress(spark, store):
     assert SERVERS.name not in store.tables()
 
     both = load_snapshots(store, scan, runs, LoadOptions(table_names={SERVERS.name: "hosts"}))
-    assert {name: report.written for name, report in both.tables.items()} == {"hosts": 2, PACKAGES.name: 1, "rollup_history": 0}
+    assert {name: report.written for name, report in both.tables.items()} == {
+        "hosts": 2, PACKAGES.name: 1, "rollup_history": 0
+    }
 
 
 def test_recreate_resets_the_current_tables_only(spark, store):
@@ -127,7 +129,9 @@ def test_unreadable_input_is_quarantined_and_the_first_five_errors_reported(spar
     assert store.read("unreadable_input").count() == 7
 
 
-@pytest.mark.parametrize(("records", "strict"), [(RECORDS, True), (RECORDS[:5], False)], ids=["strict", "nothing readable"])
+@pytest.mark.parametrize(
+    ("records", "strict"), [(RECORDS, True), (RECORDS[:5], False)], ids=["strict", "nothing readable"]
+)
 def test_a_refused_run_leaves_no_table(spark, store, records, strict):
     with pytest.raises(InvalidInput):
         load_snapshots(store, scan_of(spark, records, [3]), runs_frame(spark, *DAYS), LoadOptions(strict=strict))

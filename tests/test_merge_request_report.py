@@ -47,7 +47,12 @@ def test_options_select_by_the_latest_state(host, options, expected):
 
 @pytest.mark.parametrize(
     "options",
-    [{"state": "open"}, {"group_by": "closed"}, {"since": "2025"}, {"since": date(2025, 2, 1), "until": date(2025, 1, 1)}],
+    [
+        {"state": "open"},
+        {"group_by": "closed"},
+        {"since": "2025"},
+        {"since": date(2025, 2, 1), "until": date(2025, 1, 1)},
+    ],
 )
 def test_invalid_options_are_refused(options):
     with pytest.raises(ValueError):
@@ -93,7 +98,8 @@ def test_a_run_without_a_readable_project_fails_and_writes_nothing(spark, host,
 
 
 def test_a_stopped_run_can_be_repeated(spark, host, store, tmp_path, monkeypatch):
-    arguments = host, as_requests(spark, ["1"]), ReportOptions(), Outputs(str(tmp_path), csv=True, table=request_table(store))
+    wanted = Outputs(str(tmp_path), csv=True, table=request_table(store))
+    arguments = host, as_requests(spark, ["1"]), ReportOptions(), wanted
 
     def stop(*_):
         raise OSError("lost the cluster")
@@ -125,8 +131,10 @@ def test_the_synced_table_holds_the_approvals_known_on_the_day_of_each_fetch(spa
         SELECT path_with_namespace, r.iid, created_month, title, state, nullif(author, '-'), created_on, merged_on,
                nullif(merged_by, '-'), nullif(coalesce(approver_text, 'n/a'), '-'), web_url
         FROM {{requests}} r JOIN projects USING (project_id)
-        LEFT JOIN {{answers}} a ON (a.project_id, a.iid) = (r.project_id, r.iid) AND answered_at::DATE <= fetched_at::DATE
-        QUALIFY row_number() OVER (PARTITION BY path_with_namespace, r.iid ORDER BY fetched_at DESC, answered_at DESC) = 1
+        LEFT JOIN {{answers}} a ON (a.project_id, a.iid) = (r.project_id, r.iid)
+            AND answered_at::DATE <= fetched_at::DATE
+        QUALIFY row_number() OVER (PARTITION BY path_with_namespace, r.iid ORDER BY fetched_at DESC,
+            answered_at DESC) = 1
         """,
     )
     assert_same_rows(rows_of(queries.mr_table_sync(spark, odd_dir).drop("synced_at")), expected)

@@ -90,7 +90,20 @@ def names_one_by_one(wishes, max_length):
 
 
 def tangled_wishes(seed):
-    pool = ["abcdef", "ABCDEF", "abcdxy", "abcd", "abc", "abcd_1", "abcd_3", "abcd_9", "abc_10", "abc_12", "abc__1", "abcd_0"]
+    pool = [
+        "abcdef",
+        "ABCDEF",
+        "abcdxy",
+        "abcd",
+        "abc",
+        "abcd_1",
+        "abcd_3",
+        "abcd_9",
+        "abc_10",
+        "abc_12",
+        "abc__1",
+        "abcd_0",
+    ]
     return random.Random(seed).choices(pool, weights=[9, 4, 4] + [1] * 9, k=40)
 
 
@@ -154,7 +167,9 @@ def random_sets(seed, how_many):
     """Variations on a few templates, with exact copies and one very long set among them."""
     rng = random.Random(seed)
     templates = [set(rng.sample(range(40), size)) for size in (1, 5, 9, 14, 14)] + [set(range(100, 160))]
-    varied = [rng.choice(templates) ^ set(rng.sample(range(70), rng.choice([0, 0, 1, 2, 3, 5]))) for _ in range(how_many)]
+    varied = [
+        rng.choice(templates) ^ set(rng.sample(range(70), rng.choice([0, 0, 1, 2, 3, 5]))) for _ in range(how_many)
+    ]
     return [frozenset(f"p{n}" for n in items) for items in varied if items]
 
 

@@ -12,7 +12,17 @@ from fleetledger.plans.relational.run_log import finish_runs, run_log, start_run
 from fleetledger.plans.sightings import entries
 from fleetledger.sinks.store import Store
 from fleetledger.sources.tables import Tables
-from tests.support import assert_same_rows, entry, frame, record, records_frame, rows_of, run_sql, runs_frame, server_uuid
+from tests.support import (
+    assert_same_rows,
+    entry,
+    frame,
+    record,
+    records_frame,
+    rows_of,
+    run_sql,
+    runs_frame,
+    server_uuid,
+)
 
 A, B, C = map(server_uuid, (10, 11, 12))
 FLAWED = [
@@ -33,13 +43,17 @@ def without_ids(store):
 
 
 def test_only_active_servers_with_a_known_run_go_missing(spark, store):
-    before = {A: ("DECOMMISSIONED", 0), "silent": ("ACTIVE", 0), "retired": ("DECOMMISSIONED", 0), "old": ("ACTIVE", None)}
+    before = {
+        A: ("DECOMMISSIONED", 0), "silent": ("ACTIVE", 0), "retired": ("DECOMMISSIONED", 0), "old": ("ACTIVE", None)
+    }
     rows = [
         {"server_id": server, "hostname": "h", "owner": "ops", "inventory_status": status, "last_inventory_run": run}
         for server, (status, run) in before.items()
     ]
     create_tables(store, servers=frame(spark, schemas.DB_SERVERS, rows))
-    import_runs(store, records_frame(spark, [record(1, A.upper())]), runs_frame(spark, "2026-01-01"), with_packages=False)
+    import_runs(
+        store, records_frame(spark, [record(1, A.upper())]), runs_frame(spark, "2026-01-01"), with_packages=False
+    )
     assert rows_of(store.read("servers"), "server_id", "inventory_status", "owner") == [
         (A, "ACTIVE", None),
         ("old", "ACTIVE", "ops"),
@@ -50,7 +64,9 @@ def test_only_active_servers_with_a_known_run_go_missing(spark, store):
 
 def test_seen_servers_get_new_links_and_missing_ones_keep_theirs(spark, store):
     upgraded = [entry("x", "2", installtime=f"01/02/25 0{hour}:00:00 AM CEST") for hour in (9, 8)]
-    records = records_frame(spark, [*(record(1, s, ["x"]) for s in (A, B, C)), record(2, A, upgraded), record(2, B, [])])
+    records = records_frame(
+        spark, [*(record(1, s, ["x"]) for s in (A, B, C)), record(2, A, upgraded), record(2, B, [])]
+    )
     import_runs(store, records, runs_frame(spark, "2026-01-01"))
     first_ids = rows_of(store.read("package_versions"))
     assert import_runs(store, records, runs_frame(spark, "2026-01-01", "2026-01-02")).runs == 1
@@ -102,7 +118,9 @@ def test_an_import_that_stops_at_its_last_step_can_be_repeated(spark, store, mon
 def test_new_names_get_ids_above_all_stored_ones(spark, odd_dir):
     rows = rows_of(queries.package_dimension_upsert(spark, odd_dir))
     _, stored = run_sql(odd_dir, "SELECT name, package_id, false FROM db_packages")
-    _, unseen = run_sql(odd_dir, "SELECT DISTINCT package FROM {{entries}} WHERE package NOT IN (SELECT name FROM db_packages)")
+    _, unseen = run_sql(
+        odd_dir, "SELECT DISTINCT package FROM {{entries}} WHERE package NOT IN (SELECT name FROM db_packages)"
+    )
     assert_same_rows([row for row in rows if not row[2]], stored)
     assert_same_rows([row[:1] for row in rows if row[2]], unseen)
     assert len({row[1] for row in rows}) == len(rows)
@@ -114,7 +132,8 @@ def test_new_builds_are_tied_to_their_names_and_avoid_dangling_ids(spark, odd_di
     _, stored = run_sql(odd_dir, f"SELECT name, version, release, arch, package_id, package_version_id, false {known}")
     _, unseen = run_sql(
         odd_dir,
-        "SELECT package, version, release, arch FROM {{entries}} WHERE (package || version || release || arch) IS NOT NULL"
+        "SELECT package, version, release, arch FROM {{entries}}"
+        " WHERE (package || version || release || arch) IS NOT NULL"
         f" EXCEPT SELECT name, version, release, arch {known}",
     )
     assert_same_rows([row for row in rows if not row[6]], stored)

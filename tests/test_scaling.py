@@ -31,7 +31,9 @@ TINY_CLUSTER = {
 def skewed(spark):
     """A third of the rows have key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=8).select(key.alias("key"), "id", F.md5(F.col("id").cast("string")).alias("text"))
+    return spark.range(60_000, numPartitions=8).select(
+        key.alias("key"), "id", F.md5(F.col("id").cast("string")).alias("text")
+    )
 
 
 def executed(result):

@@ -6,7 +6,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from fleetledger.plans.drift.report import REPORT_COLUMNS, drift_buckets, drift_from_exports, drift_of_fleet, write_exports
+from fleetledger.plans.drift.report import (
+    REPORT_COLUMNS,
+    drift_buckets,
+    drift_from_exports,
+    drift_of_fleet,
+    write_exports,
+)
 from fleetledger.plans.sightings import current_fleet, sightings
 from fleetledger.sinks.files import write_json_lines
 from fleetledger.sources import snapshots
@@ -64,7 +70,9 @@ def test_landed_runs_and_fetches_read_back_unchanged(spark, odd_dir, tmp_path):
 
 def test_unreadable_lines_are_rejected_with_their_run(spark, tmp_path):
     (tmp_path / "run_id=3").mkdir()
-    (tmp_path / "run_id=3" / "a.json").write_text('{"record_id": 1, "group": "web"}\n{"record_id": 2, "uu\n{"uuid": "x"}\n')
+    (tmp_path / "run_id=3" / "a.json").write_text(
+        '{"record_id": 1, "group": "web"}\n{"record_id": 2, "uu\n{"uuid": "x"}\n'
+    )
     rows, rejects = snapshots.scan_runs(spark, str(tmp_path))
     assert rows_of(rows, "run_id", "record_id", "server_group") == [(3, 1, "web")]
     assert rows_of(rejects, "run_id", "reason") == [(3, "malformed"), (3, "no valid record_id")]

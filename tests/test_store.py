@@ -92,7 +92,9 @@ def test_a_keyed_table_keeps_the_greatest_version_and_then_the_last_upsert(spark
     table.upsert(frame(spark, schema, [("a", 2, "kept"), ("b", 1, "old"), (None, 1, "old"), ("d", 1, "alone")]))
     table.upsert(frame(spark, schema, [("a", 1, "late"), ("b", 1, "tie"), (None, 2, None)]))
     assert len(store.parts("t")) == 2
-    assert rows_of(reopened(store).read("t"), "key", "value") == [(None, None), ("a", "kept"), ("b", "tie"), ("d", "alone")]
+    assert rows_of(reopened(store).read("t"), "key", "value") == [
+        (None, None), ("a", "kept"), ("b", "tie"), ("d", "alone")
+    ]
     assert rows_of(table.read(matching=frame(spark, "key string", [("b",), ("b",)]))) == [("b", 1, "tie")]
 
 

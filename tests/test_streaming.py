@@ -92,7 +92,9 @@ def test_a_late_record_corrects_the_distinct_names_of_its_own_run(store):
     job.land([record(1, "a", ["x", None])])
     job.land([record(2, "a", ["x"])])
     job.deliver([record(1, "b", ["x", "y", None]), record(1, "c", None)])
-    counts = rows_of(inventory.live_rollup(store).read(), "run_id", "server_count", "package_count", "unique_package_count")
+    counts = rows_of(
+        inventory.live_rollup(store).read(), "run_id", "server_count", "package_count", "unique_package_count"
+    )
     assert counts == [(1, 3, 5, 3), (2, 1, 1, 1)]
 
 
@@ -112,7 +114,9 @@ def test_status_changes_also_for_servers_absent_from_a_batch(store):
     assert rows_of(status.read(), "uuid", "status") == [("a", "MISSING"), ("b", "MISSING")]
     job.land([record(5, "b")])
     job.deliver([record(1, "a", owner="old")])
-    assert rows_of(status.read()) == [("a", 1, 2, 2, 1, "MISSING", "new", None), ("b", 2, 5, 2, 0, "ACTIVE", None, None)]
+    assert rows_of(status.read()) == [
+        ("a", 1, 2, 2, 1, "MISSING", "new", None), ("b", 2, 5, 2, 0, "ACTIVE", None, None)
+    ]
 
 
 def test_a_request_moves_between_counts_and_an_older_fetch_changes_nothing(store):
