@@ -34,13 +34,14 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def equivalent_sql(query: Query) -> str | None:
+def equivalent_sql(query: Query, name: str | None = None) -> str | None:
     """DuckDB SQL over the input tables that gives the query's rows; None if SQL cannot say it.
 
     The SQL is written for plainness, not speed, and serves as an independent check. In it,
-    ``{{name}}`` stands for the shared subquery ``plans/sql/name.sql``.
+    ``{{name}}`` stands for the shared subquery ``plans/sql/name.sql``. With ``name``, it is that
+    other file beside the query, which states the part of its result that is fixed.
     """
-    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{name or query.__name__}.sql"
     return with_subqueries(source.read_text(encoding="utf-8")) if source.is_file() else None
 
 

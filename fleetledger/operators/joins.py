@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 def lookup(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``key`` with null equal to null, keeping the key columns of ``facts``.
 
-    No broadcast is forced. Spark broadcasts ``table`` only if its measured size is under
+    No broadcast is forced. Spark broadcasts ``table`` only if its size is under
     ``spark.sql.autoBroadcastJoinThreshold``; beyond that, adaptive execution splits the partition
     of a hot key over many tasks. It can do so only when both sides come straight from a shuffle,
     which a plain join to an aggregate on the same key never does. The null-safe comparison gives
     each side its own shuffle, so the split always applies.
+
+    An inner lookup is planned as a left join and a filter. Size estimates ignore how much an
+    explode multiplies rows, and in an inner join Spark might pick ``facts`` as the side to broadcast.
     """
     renamed = {column: f"_lookup_{column}" for column in key}
-    matches = F.expr(" AND ".join(f"`{left}` <=> `{right}`" for left, right in renamed.items()))
-    return facts.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    matches = " AND ".join(f"`{left}` <=> `{right}`" for left, right in renamed.items())
+    table = table.withColumnsRenamed(renamed)
+    if how != "inner":
+        return facts.join(table, F.expr(matches), how).drop(*renamed.values())
+    joined = facts.join(table.selectExpr("*", "true AS _found"), F.expr(matches), "left")
+    return joined.where(f"_found <=> ({matches})").drop("_found", *renamed.values())

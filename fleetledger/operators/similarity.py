@@ -3,8 +3,9 @@
 Three steps, each of which only handles what the one before left open:
 
 1. Equal sets are grouped, so any number of copies costs one row from then on.
-2. Sets that fall into the same MinHash bucket are each compared with its smallest set. That is
-   linear even in a huge bucket, and settles every set whose match leaves too little to gain.
+2. Sets share a bucket if their MinHash agrees, or if they are equal but for one item each. Every
+   set is compared with the most typical set of each of its buckets. That is linear even in a huge
+   bucket, and settles every set whose match leaves too little to gain.
 3. The few sets still open are searched exactly, by prefix and position filtering (Xiao et al.,
    "Efficient Similarity Joins for Near Duplicate Detection", 2008), for a clearly better match.
 """
@@ -14,12 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions.evaluation import once
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.keyed import top_per_key
 from fleetledger.scratch import materialize
 
-# One bucket per entry: sets share it if this many of their lowest item hashes agree.
-BUCKET_DEPTHS = (3, 3, 3, 3, 5, 5, 5, 5, 8, 8, 8, 8)
+# One MinHash bucket per entry: sets share it if this many of their lowest item hashes agree.
+BUCKET_DEPTHS = (3, 3, 3, 3, 5, 5, 8, 8)
 
 # Keeps floating-point error on the safe side of the exact filters.
 _EPSILON = 1e-9
@@ -32,30 +34,38 @@ def nearest_sets(sets: DataFrame, guaranteed_from: float, slack: float) -> DataF
     whose best possible peer reaches ``guaranteed_from`` gets one within ``slack`` of that best, and
     a set with an equal one always gets that. Other sets get the best peer met on the way, if any.
     """
-    groups = materialize(sets.groupBy("items").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
-    copies = groups.where("id != last_id").withColumnRenamed("id", "first_id")
-    twins = lookup(sets, copies, ["items"]).selectExpr(
-        "id", "IF(id = first_id, last_id, first_id) AS peer", "1D AS similarity"
+    groups = materialize(
+        sets.groupBy("items").agg(F.min("id").alias("id"), F.max("id").alias("last_id"), F.count("*").alias("copies"))
     )
+    copied = lookup(sets, groups.where("copies > 1").withColumnRenamed("id", "first_id"), ["items"])
+    twins = copied.selectExpr("id", "IF(id = first_id, last_id, first_id) AS peer", "1D AS similarity")
 
-    distinct = groups.selectExpr("id", "items", "size(items) AS size", "id = last_id AS single")
+    distinct = groups.selectExpr("id", "items", "size(items) AS size", "copies")
     rough = materialize(_best(_measured(_bucket_candidates(distinct), distinct)))
     bar = F.greatest(F.col("similarity") + slack, F.lit(guaranteed_from)) - _EPSILON
-    with_bars = distinct.join(rough, "id", "left").withColumn("bar", F.when(F.col("single"), bar))
+    with_bars = distinct.join(rough, "id", "left").withColumn("bar", F.when(F.col("copies") == 1, bar))
     exact = _measured(_prefix_candidates(with_bars, guaranteed_from - _EPSILON), distinct)
     return twins.union(_best(rough.union(exact)))
 
 
 def _bucket_candidates(distinct: DataFrame) -> DataFrame:
-    buckets = F.array(*(_bucket(seed, depth) for seed, depth in enumerate(BUCKET_DEPTHS)))
-    members = materialize(distinct.select("id", "size", "single", F.explode(buckets).alias("bucket")))
-    smallest = members.groupBy("bucket").agg(F.min(F.struct("size", "id"))["id"].alias("peer"))
-    pairs = lookup(members, smallest, ["bucket"]).where("id != peer")
-    runners_up = pairs.groupBy("bucket", "peer").agg(F.min(F.struct("size", "id"))["id"].alias("id"))
-    return pairs.where("single").select("id", "peer").union(runners_up.select("peer", "id"))
+    """Pairs (id, peer): each member with the head of its bucket, and the head with the runner-up."""
+    hashes = "transform(items, item -> xxhash64(item))"
+    hashed = distinct.withColumn("whole", once(F.expr(f"aggregate({hashes}, 0L, (a, b) -> a ^ b)")))
+    buckets = F.concat(
+        F.array("whole", *(_minhash(seed, depth) for seed, depth in enumerate(BUCKET_DEPTHS))),
+        F.expr("transform(items, item -> whole ^ xxhash64(item))"),
+    )
+    members = materialize(hashed.select("id", "size", "copies", F.explode(buckets).alias("bucket")))
+
+    most_typical = F.min(F.struct(-F.col("copies"), "size", "id"))["id"]
+    heads = members.groupBy("bucket").agg(most_typical.alias("peer"), F.count("*").alias("members"))
+    pairs = lookup(members, heads.where("members > 1"), ["bucket"]).where("id != peer")
+    runners_up = pairs.groupBy("bucket", "peer").agg(most_typical.alias("id"))
+    return pairs.where("copies = 1").select("id", "peer").union(runners_up.select("peer", "id"))
 
 
-def _bucket(seed: int, depth: int) -> Column:
+def _minhash(seed: int, depth: int) -> Column:
     return F.expr(f"xxhash64(slice(sort_array(transform(items, item -> xxhash64({seed}, item))), 1, {depth}))")
 
 
@@ -75,7 +85,7 @@ def _prefix_candidates(sets: DataFrame, lowest_bar: float) -> DataFrame:
 
 
 def _measured(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
-    own = lookup(pairs.distinct(), distinct.where("single").select("id", "items"), ["id"])
+    own = lookup(pairs.distinct(), distinct.where("copies = 1").select("id", "items"), ["id"])
     both = lookup(own, distinct.selectExpr("id AS peer", "items AS peer_items"), ["peer"])
     shared = F.size(F.array_intersect("items", "peer_items"))
     return both.select("id", "peer", (shared / (F.size("items") + F.size("peer_items") - shared)).alias("similarity"))

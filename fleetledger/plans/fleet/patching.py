@@ -9,7 +9,6 @@ from fleetledger.functions.dates import MICROS_PER_DAY, micros_between
 from fleetledger.functions.install_time import utc_time
 from fleetledger.functions.versions import build_order
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.keyed import top_per_key
 from fleetledger.plans.sightings import entries
 from fleetledger.schemas import BUILD
 from fleetledger.scratch import materialize
@@ -21,7 +20,8 @@ STAGING = ("test", "acc", "dev")
 def ranked_builds(listed: DataFrame) -> DataFrame:
     """Each complete build, with the newest of its package and arch and how many builds are newer.
 
-    Versions are compared once per distinct build here, never per server.
+    Versions are compared once per distinct build here, never per server. Callers write the result
+    out, so that Spark knows how small it is and need not shuffle the entries to join it.
     """
     builds = listed.select(*BUILD).distinct().dropna()
     order = build_order(F.col("version"), F.col("release"))
@@ -38,9 +38,10 @@ def ranked_builds(listed: DataFrame) -> DataFrame:
 def outdated_slots(fleet: DataFrame) -> DataFrame:
     """The slots whose highest build is below the fleet's highest for that package and arch."""
     listed = entries(fleet, ["uuid"])
-    rated = lookup(listed, ranked_builds(listed), BUILD)
-    highest = top_per_key(rated, ["uuid", "package", "arch"], ["builds_behind"], 1)
-    return highest.where("builds_behind > 0").select(
+    builds = materialize(ranked_builds(listed))
+    slots = lookup(listed, builds, BUILD).groupBy("uuid", "package", "arch")
+    outdated = slots.agg(F.min("builds_behind").alias("builds_behind")).where("builds_behind > 0")
+    return lookup(outdated, builds, ["package", "arch", "builds_behind"]).select(
         "uuid", "package", "arch", "version", "release", "newest_version", "newest_release", "builds_behind"
     )
 
@@ -49,7 +50,7 @@ def compliance(fleet: DataFrame) -> DataFrame:
     """Per owner and service level: the servers without an outdated slot, and the share of such slots."""
     server = ["uuid", "owner", "sl"]
     listed = entries(fleet, server, outer=True)
-    rated = lookup(listed, ranked_builds(listed), BUILD, "left")
+    rated = lookup(listed, materialize(ranked_builds(listed)), BUILD, "left")
     slots = rated.groupBy(*server, "package", "arch").agg(F.min("builds_behind").alias("behind"))
     servers = slots.groupBy(*server).agg(
         F.count("behind").alias("slots"), F.count_if(F.col("behind") > 0).alias("outdated_slots")
@@ -79,21 +80,17 @@ def untested_in_production(fleet: DataFrame) -> DataFrame:
     return versions.withColumn("staged_versions", staged_versions).where("NOT staged").drop("staged")
 
 
-def past_install_time(now: Column) -> Column:
-    """An entry's install time in UTC, unless it lies after ``now`` because of a wrong clock."""
-    installed = utc_time(F.col("installtime"))
-    return F.when(installed <= now, installed)
-
-
 def patch_age(fleet: DataFrame, now: Column) -> DataFrame:
     """Per server: its last install, the whole days since, and its rank in its group, oldest first.
 
-    Ranks come from a histogram with one row per group and age, so no group is sorted in one task.
+    Times after ``now`` come from a wrong clock and are ignored. Ranks come from a histogram with one
+    row per group and age, so no group is sorted in one task.
     """
     server = ["uuid", "server_group", "owner"]
-    listed = entries(fleet, server, ["installtime"], outer=True).withColumn("installed", past_install_time(now))
+    listed = entries(fleet, server, ["installtime"], outer=True).withColumn("time", utc_time(F.col("installtime")))
+    past = F.when(F.col("time") <= now, F.col("time"))
     age = F.floor(micros_between(F.col("last_install"), now) / MICROS_PER_DAY).cast("int")
-    last_installs = listed.groupBy(*server).agg(F.max("installed").alias("last_install"))
+    last_installs = listed.groupBy(*server).agg(F.max(past).alias("last_install"))
     ages = materialize(last_installs.withColumn("age_days", age))
 
     at_least_as_old = F.sum("count").over(Window.partitionBy("server_group").orderBy(F.desc("age_days")))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.dates import MICROS_PER_DAY, micros_between, utc_date
+from fleetledger.functions.install_time import utc_time
+from fleetledger.functions.servers import package_list, package_names
 from fleetledger.operators.joins import lookup
-from fleetledger.plans.fleet.patching import past_install_time
-from fleetledger.plans.sightings import entries
 from fleetledger.scratch import materialize
 
 SIGNALS = ("rare_packages", "rare_versions", "patch_delay", "patch_frequency")
@@ -17,6 +17,8 @@ SIGNALS = ("rare_packages", "rare_versions", "patch_delay", "patch_frequency")
 # group a trifling difference does not become a huge score.
 MIN_SPREAD = 0.25
 
+_NAME = ("server_group", "package")
+
 
 def anomaly_scores(fleet: DataFrame, now: Column) -> DataFrame:
     """Per server: four signals in standard deviations from its group, and their combined ``score``.
@@ -45,25 +47,42 @@ def anomaly_scores(fleet: DataFrame, now: Column) -> DataFrame:
 
 
 def _measures(fleet: DataFrame, now: Column) -> DataFrame:
-    server, name = ["uuid", "server_group", "owner"], ["server_group", "package"]
-    version = [*name, "version"]
-    flat = entries(fleet, server, ["package", "version", "installtime"], outer=True)
-    listed = materialize(flat.withColumn("installed", past_install_time(now)).drop("installtime"))
-
-    held = listed.where("package IS NOT NULL").select("uuid", *version).distinct()
-    for key, count in ((version, "version_holders"), (name, "holders"), (["server_group"], "group_servers")):
-        held = lookup(held, listed.groupBy(*key).agg(F.count_distinct("uuid").alias(count)), key)
-    packages = held.groupBy("uuid", "package", "holders", "group_servers").agg(F.min("version_holders").alias("rarest"))
-    surprise = packages.groupBy("uuid").agg(
-        F.expr("log1p(sum(ln(group_servers / holders)))").alias("rare_packages"),
-        F.expr("avg(ln(holders / rarest))").alias("rare_versions"),
-        F.min(F.struct("holders", "package"))["package"].alias("rarest_package"),
+    times = F.transform(F.array_distinct("extra_packages.installtime"), lambda text: utc_time(text))
+    timed = fleet.withColumn("now", now).withColumn("times", F.filter(times, lambda time: time <= F.col("now")))
+    servers = materialize(
+        timed.select(
+            "uuid",
+            "server_group",
+            "owner",
+            F.log1p(micros_between(F.array_max("times"), F.col("now")) / MICROS_PER_DAY).alias("patch_delay"),
+            F.log(F.array_size(F.array_distinct(F.transform("times", utc_date)))).alias("patch_frequency"),
+            package_names().alias("names"),
+            package_list("package", "version").alias("listed"),
+        )
     )
-    rhythm = listed.groupBy(*server).agg(
-        F.log1p(micros_between(F.max("installed"), now) / MICROS_PER_DAY).alias("patch_delay"),
-        F.log(F.count_distinct(utc_date(F.col("installed")))).alias("patch_frequency"),
+    rhythm = servers.drop("names", "listed")
+    return rhythm.join(_package_surprise(servers), "uuid", "left").join(_version_surprise(servers), "uuid", "left")
+
+
+def _package_surprise(servers: DataFrame) -> DataFrame:
+    """The information in a server's names, given how many of its group hold each."""
+    held = servers.select("uuid", "server_group", F.explode("names").alias("package"))
+    sizes = servers.groupBy("server_group").agg(F.count("*").alias("servers"))
+    shares = lookup(held.groupBy(*_NAME).count(), sizes, ["server_group"])
+    rated = lookup(held, materialize(shares.selectExpr(*_NAME, "ln(servers / count) AS surprise")), _NAME)
+    return rated.groupBy("uuid").agg(
+        F.log1p(F.sum("surprise")).alias("rare_packages"),
+        F.max(F.struct("surprise", "package"))["package"].alias("rarest_package"),
     )
-    return rhythm.join(surprise, "uuid", "left")
+
+
+def _version_surprise(servers: DataFrame) -> DataFrame:
+    """The mean information in a server's versions, given its group's versions of each package."""
+    key = [*_NAME, "version"]
+    listed = servers.select("uuid", "server_group", F.inline("listed")).dropna(subset=["package", "version"])
+    surprise = F.log(F.sum("count").over(Window.partitionBy(*_NAME)) / F.col("count"))
+    shares = materialize(listed.groupBy(*key).count().select(*key, surprise.alias("surprise")))
+    return lookup(listed, shares, key).groupBy("uuid").agg(F.avg("surprise").alias("rare_versions"))
 
 
 def _signal(name: str) -> Column:

@@ -1,4 +1,8 @@
-"""Streams of snapshot records. Each function starts a query; ``every`` is as in ``triggered``."""
+"""Streams of snapshot records.
+
+Each job returns its running query. It polls ``every`` so often, or without that drains its inbox and
+stops. A run table is static: records of runs that it did not hold at the start are ignored.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,7 @@ from fleetledger.plans.runs import calendar
 from fleetledger.plans.sightings import identified, without_repeated_lists
 from fleetledger.schemas import BUILD, OWNERSHIP, SERVER, SERVER_SNAPSHOTS, SNAPSHOT_RUNS
 from fleetledger.scratch import temporary_table
-from fleetledger.sinks.keyed_table import KeyedTable
+from fleetledger.sinks.keyed_table import MAX_PENDING_UPSERTS, KeyedTable
 from fleetledger.sinks.store import Store
 from fleetledger.sources.tables import empty_table
 from fleetledger.streaming.batches import apply_batches, triggered
@@ -91,9 +95,13 @@ def keep_rollup(records: DataFrame, store: Store, every: str | None = None) -> S
         earlier = len(store.parts(names))
         store.append(names, name_counts(batch, ["run_id"]), label=F.col("run_id"))
         touched = {part.label for part in store.parts(names)[earlier:]}
-        counts = store.read_parts(names, [part for part in store.parts(names) if part.label in touched])
-        totals = counts.groupBy(*table.key, "package").agg(*(F.sum(n).alias(n) for n in ("servers", "entries")))
+        parts = [part for part in store.parts(names) if part.label in touched]
+        counts = store.read_parts(names, parts).groupBy(*table.key, "package")
+        totals = counts.agg(F.sum("servers").alias("servers"), F.sum("entries").alias("entries"))
         table.upsert(rollup_from_names(totals, ["run_id"]))
+        if len(parts) > MAX_PENDING_UPSERTS * len(touched):
+            store.drop_parts(names, lambda part: part.label in touched)
+            store.append(names, totals, label=F.col("run_id"))
 
     return apply_batches(records, store, table.name, apply, every)
 

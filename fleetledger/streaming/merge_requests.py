@@ -1,4 +1,8 @@
-"""Streams of fetched merge requests. Each function starts a query; ``every`` is as in ``triggered``."""
+"""Streams of fetched merge requests.
+
+Each job returns its running query. It polls ``every`` so often, or without that drains its inbox and
+stops.
+"""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetledger import schemas
-from fleetledger.catalog import with_subqueries
+from fleetledger.catalog import equivalent_sql, with_subqueries
 
 TABLES = (
     "snapshot_runs",
@@ -98,6 +98,11 @@ def run_sql(data_dir, sql):
         return result.columns, [plain(row) for row in result.fetchall()]
 
 
+def expected_rows(data_dir, query, sql_name):
+    """The rows of a SQL file that lies beside ``query``."""
+    return run_sql(data_dir, equivalent_sql(query, sql_name))[1]
+
+
 def plain(value):
     """Nested values as tuples."""
     if isinstance(value, dict):

@@ -15,7 +15,7 @@ from fleetledger.plans.mining import queries as mining
 from fleetledger.plans.mining import roles
 from fleetledger.plans.mining.anomalies import anomaly_scores
 from fleetledger.plans.timeline import queries as timeline
-from tests.support import entry, fetch, frame, record, records_frame, rows_of, run_sql, settings, utc
+from tests.support import entry, expected_rows, fetch, frame, record, records_frame, rows_of, run_sql, settings, utc
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -34,28 +34,13 @@ def distances_to_mean(sets):
 
 
 def test_sketched_counts_are_within_five_percent(spark, data_dir):
-    _, exact = run_sql(
-        data_dir,
-        """
-        SELECT period, server_group, count(DISTINCT uuid), count(DISTINCT build), count(DISTINCT uuid || build)
-        FROM (SELECT s.uuid, s.server_group, unnest([strftime(snapshot_date, '%Y-%m'), 'all']) AS period,
-                     CASE WHEN position > 0 THEN to_json([package, version, release, arch]) END AS build
-              FROM server_snapshots s JOIN snapshot_runs USING (run_id) LEFT JOIN {{entries}} USING (record_id))
-        WHERE uuid IS NOT NULL GROUP BY ALL
-        """,
-    )
+    exact = expected_rows(data_dir, timeline.approx_unique_builds, "exact_unique_builds")
     estimated = {row[:2]: row[2:] for row in rows_of(timeline.approx_unique_builds(spark, data_dir))}
     assert estimated == {row[:2]: pytest.approx(row[2:], rel=0.05) for row in exact}
 
 
 def test_age_quantiles_are_within_half_a_percent_of_the_ranks(spark, data_dir):
-    _, exact = run_sql(
-        data_dir,
-        """
-        SELECT run_id, sl, list_sort(list((epoch_us(run_at) - epoch_us(utc_time)) / 86400000000))
-        FROM {{timed_entries}} JOIN {{runs}} USING (run_id) WHERE utc_time <= run_at GROUP BY ALL
-        """,
-    )
+    exact = expected_rows(data_dir, timeline.approx_install_age_quantiles, "sorted_install_ages")
     estimated = {row[:2]: row[2:] for row in rows_of(timeline.approx_install_age_quantiles(spark, data_dir))}
     assert len(estimated) == len(exact)
     for run_id, level, ages in exact:
@@ -158,15 +143,7 @@ def test_every_server_gets_a_finite_anomaly_score(spark, odd_dir):
 
 
 def test_approver_scores_are_the_fixed_point_of_the_approval_network(spark, odd_dir):
-    _, edges = run_sql(
-        odd_dir,
-        """
-        SELECT author, approver, count(*), sum(count(*)) OVER (PARTITION BY author)
-        FROM (SELECT author, unnest(list_distinct(approvers)) AS approver
-              FROM {{requests}} JOIN {{latest_answers}} USING (project_id, iid))
-        WHERE author <> approver GROUP BY author, approver
-        """,
-    )
+    edges = expected_rows(odd_dir, merge_requests.reviewer_rank, "approval_network")
     rows = rows_of(merge_requests.reviewer_rank(spark, odd_dir))
     scores = {name: score for name, score, _ in rows}
     assert set(scores) == {name for edge in edges for name in edge[:2]}

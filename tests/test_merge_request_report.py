@@ -9,7 +9,7 @@ from fleetledger.plans.merge_requests.projects import as_requests
 from fleetledger.plans.merge_requests.report import ReportOptions, report_rows
 from fleetledger.plans.merge_requests.run import COMPLETE_MARKER, CodeHost, Outputs, run_report
 from fleetledger.plans.merge_requests.table import request_table, sync
-from tests.support import answer, assert_same_rows, fetch, frame, read_csv, rows_of, run_sql
+from tests.support import answer, assert_same_rows, expected_rows, fetch, frame, read_csv, rows_of
 
 TITLE = 'Say "hi",\nthen 日本 '
 FETCHES = [
@@ -125,16 +125,5 @@ def test_repeating_a_sync_changes_only_its_time_and_an_older_one_nothing(host, s
 
 
 def test_the_synced_table_holds_the_approvals_known_on_the_day_of_each_fetch(spark, odd_dir):
-    _, expected = run_sql(
-        odd_dir,
-        """
-        SELECT path_with_namespace, r.iid, created_month, title, state, nullif(author, '-'), created_on, merged_on,
-               nullif(merged_by, '-'), nullif(coalesce(approver_text, 'n/a'), '-'), web_url
-        FROM {{requests}} r JOIN projects USING (project_id)
-        LEFT JOIN {{answers}} a ON (a.project_id, a.iid) = (r.project_id, r.iid)
-            AND answered_at::DATE <= fetched_at::DATE
-        QUALIFY row_number() OVER (PARTITION BY path_with_namespace, r.iid ORDER BY fetched_at DESC,
-            answered_at DESC) = 1
-        """,
-    )
+    expected = expected_rows(odd_dir, queries.mr_table_sync, "synced_requests")
     assert_same_rows(rows_of(queries.mr_table_sync(spark, odd_dir).drop("synced_at")), expected)

@@ -15,11 +15,11 @@ from fleetledger.sources.tables import Tables
 from tests.support import (
     assert_same_rows,
     entry,
+    expected_rows,
     frame,
     record,
     records_frame,
     rows_of,
-    run_sql,
     runs_frame,
     server_uuid,
 )
@@ -117,31 +117,22 @@ def test_an_import_that_stops_at_its_last_step_can_be_repeated(spark, store, mon
 
 def test_new_names_get_ids_above_all_stored_ones(spark, odd_dir):
     rows = rows_of(queries.package_dimension_upsert(spark, odd_dir))
-    _, stored = run_sql(odd_dir, "SELECT name, package_id, false FROM db_packages")
-    _, unseen = run_sql(
-        odd_dir, "SELECT DISTINCT package FROM {{entries}} WHERE package NOT IN (SELECT name FROM db_packages)"
-    )
-    assert_same_rows([row for row in rows if not row[2]], stored)
-    assert_same_rows([row[:1] for row in rows if row[2]], unseen)
-    assert len({row[1] for row in rows}) == len(rows)
+    greatest_stored = Tables(spark, odd_dir).db_packages.agg(F.max("package_id")).first()[0]
+    masked = [(name, package_id if package_id <= greatest_stored else None, new) for name, package_id, new in rows]
+    assert_same_rows(masked, expected_rows(odd_dir, queries.package_dimension_upsert, "extended_names"))
+    assert len({package_id for _, package_id, _ in rows}) == len(rows)
 
 
 def test_new_builds_are_tied_to_their_names_and_avoid_dangling_ids(spark, odd_dir):
     rows = rows_of(queries.package_version_dimension_upsert(spark, odd_dir))
-    known = "FROM db_package_versions JOIN db_packages USING (package_id)"
-    _, stored = run_sql(odd_dir, f"SELECT name, version, release, arch, package_id, package_version_id, false {known}")
-    _, unseen = run_sql(
-        odd_dir,
-        "SELECT package, version, release, arch FROM {{entries}}"
-        " WHERE (package || version || release || arch) IS NOT NULL"
-        f" EXCEPT SELECT name, version, release, arch {known}",
-    )
-    assert_same_rows([row for row in rows if not row[6]], stored)
-    assert_same_rows([row[:4] for row in rows if row[6]], unseen)
+    greatest = Tables(spark, odd_dir).db_package_versions.agg(F.max("package_id"), F.max("package_version_id")).first()
+    masked = [
+        (*build, name_id if name_id <= greatest[0] else None, build_id if build_id <= greatest[1] else None, new)
+        for *build, name_id, build_id, new in rows
+    ]
+    assert_same_rows(masked, expected_rows(odd_dir, queries.package_version_dimension_upsert, "extended_builds"))
     assert len({row[5] for row in rows}) == len(rows)
-    names = {(row[0], row[4]) for row in rows}
-    assert len(names) == len({name for name, _ in names}) == len({package_id for _, package_id in names})
-    assert all(package_id > 900 for _, package_id in names - {(row[0], row[4]) for row in stored})
+    assert len({(row[0], row[4]) for row in rows}) == len({row[0] for row in rows}) == len({row[4] for row in rows})
 
 
 def test_extending_the_dimensions_again_changes_nothing(spark, odd_dir, store):
@@ -164,6 +155,5 @@ def test_a_run_is_logged_at_its_start_and_completed_later(spark, store):
 
 
 def test_the_run_log_counts_every_record_of_its_run(spark, odd_dir):
-    sql = "SELECT run_id, run_at, count(record_id) FROM {{runs}} LEFT JOIN server_snapshots USING (run_id) GROUP BY ALL"
-    logged = rows_of(queries.inventory_run_log(spark, odd_dir), "run_id", "started_at", "server_count")
-    assert_same_rows(logged, run_sql(odd_dir, sql)[1])
+    logged = rows_of(queries.inventory_run_log(spark, odd_dir).drop("completed_at"))
+    assert_same_rows(logged, expected_rows(odd_dir, queries.inventory_run_log, "run_record_counts"))

@@ -87,11 +87,13 @@ def test_history_is_appended_once_though_a_batch_is_replayed(spark, store):
     assert rows_of(inventory.read_package_history(store), "package", "position") == [("x", 1), ("x", 2), ("y", 1)]
 
 
-def test_a_late_record_corrects_the_distinct_names_of_its_own_run(store):
+def test_a_late_record_corrects_the_distinct_names_of_its_own_run(store, monkeypatch):
+    monkeypatch.setattr(inventory, "MAX_PENDING_UPSERTS", 1)
     job = Deployment(store, inventory.keep_rollup)
     job.land([record(1, "a", ["x", None])])
-    job.land([record(2, "a", ["x"])])
-    job.deliver([record(1, "b", ["x", "y", None]), record(1, "c", None)])
+    job.land([record(2, "a", ["x"]), record(1, "c", None)])
+    job.deliver([record(1, "b", ["x", "y", None])])
+    assert len(store.parts("live_rollup_names")) == 2
     counts = rows_of(
         inventory.live_rollup(store).read(), "run_id", "server_count", "package_count", "unique_package_count"
     )
