@@ -6,10 +6,11 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from fleetledger.cli import inventory, merge_requests, queries, streams
-from fleetledger.session import get_session
+from fleetledger.session import get_session, submitted_settings
 
 log = logging.getLogger("fleetledger")
 
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        return args.run(spark or get_session(), args) or 0
-    except ValueError as refusal:
+        return args.run(spark or get_session(settings=submitted_settings()), args) or 0
+    except (ValueError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return 1

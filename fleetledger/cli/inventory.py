@@ -122,7 +122,6 @@ def _add_snapshot_options(parser: ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="the folder that holds the tables")
     parser.add_argument("--snapshot-date", type=date.fromisoformat, help="the day it describes (default: today, UTC)")
     parser.add_argument("--run-id", type=int, help="makes a retry harmless (default: the next free number)")
-    parser.add_argument("--packages-key", default=snapshots.PACKAGES_KEY, help="the JSON key of the package list")
     parser.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
     parser.add_argument(
         "--runs", metavar="PARQUET", help="backfill this run table; SNAPSHOT then has JSON Lines in run_id=N folders"
@@ -133,5 +132,5 @@ def _read_snapshots(spark: SparkSession, args: Namespace, last_run: int) -> tupl
     if args.runs:
         return snapshots.scan_runs(spark, args.snapshot), spark.read.schema(schemas.SNAPSHOT_RUNS).parquet(args.runs)
     run_id = last_run + 1 if args.run_id is None else args.run_id
-    scan = snapshots.scan_snapshot(spark, args.snapshot, run_id, args.packages_key)
+    scan = snapshots.scan_snapshot(spark, args.snapshot, run_id)
     return scan, single_run(spark, run_id, args.snapshot_date)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, with_group_aggregates
 from fleetledger.scratch import materialize, materialize_and_measure
 
-# Steps of the power iteration that are planned as one job.
+# PageRank extrapolates after each pass, and plans only a few steps as one job to keep plans small.
 _STEPS_PER_PASS = 10
+_STEPS_PER_JOB = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,8 +36,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("node").agg(F.least("node", F.min("other")).alias("smallest"))
-    return lookup(links, smallest, ["node"])
+    return with_group_aggregates(links, ["node"], F.least("node", F.min("other")).alias("smallest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -64,46 +64,52 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     Its steps need no global total, and several run as one job. If a step moves no ``x`` by more
     than ``tolerance``, that also bounds the relative error of every ``x``.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = F.col("weight") / F.col("total") * damping
-    shares = lookup(edges, totals, ["source"]).select("source", "target", share.alias("share"))
+    weighed = with_group_aggregates(edges, ["source"], F.sum("weight").alias("total"))
+    shares = weighed.select("source", "target", (F.col("weight") / F.col("total") * damping).alias("share"))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
     # A loop without a share keeps each node in the result and carries its earlier values along.
     links = materialize(shares.unionByName(nodes.withColumn("target", F.col("source")), allowMissingColumns=True))
 
-    values = links.where("share IS NULL").select("source", F.lit(1 / (1 - damping)).alias("x0"))
-    previous_move = float("inf")
+    values = links.where("share IS NULL").select("source", F.lit(1 / (1 - damping)).alias("x"))
+    extrapolating, previous_move = True, float("inf")
     while True:
-        steps, move, products = _iterate(links, values)
+        values, move, gram = _take_steps(links, values)
         if move <= tolerance:
-            final = F.col(f"x{_STEPS_PER_PASS}")
-            return steps.select("source", final / steps.agg(F.sum(final)).scalar()).toDF("node", "score")
+            return values.select("source", F.col("x") / values.agg(F.sum("x")).scalar()).toDF("node", "score")
         # Plain iteration always converges, so fall back on it for good if extrapolating stalls.
-        previous_move = move if move < previous_move / 2 else 0.0
-        start = _extrapolated(products) if previous_move else f"x{_STEPS_PER_PASS}"
-        values = steps.selectExpr("source", f"{start} AS x0")
-
-
-def _iterate(links: DataFrame, values: DataFrame) -> tuple[DataFrame, float, list[float]]:
-    """Take several steps from ``x0``; also measure the last move and the moves' inner products."""
-    steps = range(_STEPS_PER_PASS)
-    for step in steps:
-        kept = [f"max(IF(share IS NULL, x{n}, NULL)) AS x{n}" for n in range(step + 1)]
-        received = f"1 + coalesce(sum(x{step} * share), 0) AS x{step + 1}"
-        flows = lookup(links, values, ["source"]).groupBy(F.col("target").alias("source"))
-        values = flows.agg(*map(F.expr, [*kept, received]))
-    moves = [f"(x{step + 1} - x{step})" for step in steps]
-    table, measured = materialize_and_measure(
-        values,
-        move=F.expr(f"coalesce(max(abs({moves[-1]})), 0)"),
-        products=F.expr(f"array({', '.join(f'sum({a} * {b})' for a in moves for b in moves)})"),
+        extrapolating, previous_move = extrapolating and move < previous_move / 2, move
+        if extrapolating:
+            values = values.withColumn("x", _extrapolated(gram))
+
+
+def _take_steps(links: DataFrame, values: DataFrame) -> tuple[DataFrame, float, np.ndarray]:
+    """One pass: each node's ``x`` and its ``trail``, the largest last move, and the moves' Gram matrix."""
+    received = 1 + F.coalesce(F.sum(F.col("x") * F.col("share")), F.lit(0))
+    trail = F.array_append(F.max(F.when(F.isnull("share"), F.col("trail"))), received)
+    node, aggregates = F.col("target").alias("source"), [received.alias("x"), trail.alias("trail")]
+
+    values = values.select("source", "x", F.array("x").alias("trail"))
+    for step in range(_STEPS_PER_PASS):
+        if step and step % _STEPS_PER_JOB == 0:
+            values = materialize(values)
+        values = lookup(links, values, ["source"], "left").groupBy(node).agg(*aggregates)
+
+    moves = [f"trail[{step + 1}] - trail[{step}] AS move_{step}" for step in range(_STEPS_PER_PASS)]
+    rows, columns = np.triu_indices(_STEPS_PER_PASS)
+    products = ", ".join(f"sum(move_{a} * move_{b})" for a, b in zip(rows, columns, strict=True))
+    values, measured = materialize_and_measure(
+        values.selectExpr("*", *moves),
+        move=F.max(F.abs(f"move_{_STEPS_PER_PASS - 1}")),
+        products=F.expr(f"array({products})"),
     )
-    return table, measured["move"], measured["products"]
+    gram = np.zeros((_STEPS_PER_PASS, _STEPS_PER_PASS))
+    gram[rows, columns] = gram[columns, rows] = measured["products"]
+    return values, measured["move"] or 0.0, gram
 
 
-def _extrapolated(products: list[float]) -> str:
-    """The weighted mean of the steps whose own move is least (reduced rank extrapolation)."""
-    gram = np.reshape(products, (_STEPS_PER_PASS, _STEPS_PER_PASS))
+def _extrapolated(gram: np.ndarray) -> Column:
+    """The weighted mean of a pass's steps whose own move is least (reduced rank extrapolation)."""
     scale = 1 / np.sqrt(np.diag(gram))
-    weights = np.linalg.solve(gram * np.outer(scale, scale) + 1e-13 * np.eye(_STEPS_PER_PASS), scale) * scale
-    return " + ".join(f"{weight:.17e} * x{step}" for step, weight in enumerate(weights / weights.sum(), start=1))
+    weights = np.linalg.solve(gram * np.outer(scale, scale) + 1e-13 * np.eye(len(gram)), scale) * scale
+    terms = [f"{weight:.17e} * trail[{step}]" for step, weight in enumerate(weights / weights.sum(), start=1)]
+    return F.expr(" + ".join(terms))

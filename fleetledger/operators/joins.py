@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,11 @@ def lookup(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
         return facts.join(table, F.expr(matches), how).drop(*renamed.values())
     joined = facts.join(table.selectExpr("*", "true AS _found"), F.expr(matches), "left")
     return joined.where(f"_found <=> ({matches})").drop("_found", *renamed.values())
+
+
+def with_group_aggregates(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Give each row the ``aggregates`` of its group, without a window that gathers the group in one task.
+
+    ``rows`` is read twice, so it should be cheap to compute or already written out.
+    """
+    return lookup(rows, rows.groupBy(*key).agg(*aggregates), key, "left")

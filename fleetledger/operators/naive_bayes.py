@@ -22,7 +22,7 @@ def predict_leaving_one_out(sets: DataFrame, smoothing: float = 0.1) -> DataFram
     """
     # Every set also holds a null item. Its count per label is that label's number of examples.
     item = F.explode(F.array_append("items", None))
-    held = sets.select("id", "label", F.size("items").alias("size"), item.alias("item"))
+    held = sets.withColumn("size", F.size("items")).select("id", "label", "size", item.alias("item"))
     counts = materialize(held.groupBy("item", F.col("label").alias("candidate")).count())
     vocabulary = F.greatest(counts.agg(F.count_distinct("item")).scalar(), F.lit(1))
     labelled = counts.where("candidate IS NOT NULL")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -122,7 +123,7 @@ def interpolated_quantile(value: Column, place: Column, size: Column, fraction:
     Only the two rows around the wanted place have any weight, so this is a sum with a buffer of one
     number, where ``percentile`` would hold all of a group's values in memory.
     """
-    distance = F.abs((size - 1) * fraction - (place - 1))
+    distance = F.abs((size - 1) * Decimal(str(fraction)) - (place - 1))
     return F.sum(F.when(distance < 1, value * (1 - distance)))
 
 

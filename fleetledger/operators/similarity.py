@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.evaluation import once
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, with_group_aggregates
 from fleetledger.operators.keyed import top_per_key
 from fleetledger.scratch import materialize
 
@@ -72,9 +72,9 @@ def _minhash(seed: int, depth: int) -> Column:
 def _prefix_candidates(sets: DataFrame, lowest_bar: float) -> DataFrame:
     """Every pair that can reach the first set's ``bar``: they share one of their rarest items."""
     held = sets.select("id", "size", "bar", F.explode("items").alias("item"))
-    popularity = held.groupBy("item").agg(F.count("*").alias("holders"))
+    counted = with_group_aggregates(held, ["item"], F.count("*").alias("holders"))
     place = F.expr("row_number() OVER (PARTITION BY id ORDER BY holders, item)")
-    ranked = lookup(held, popularity, ["item"]).withColumn("remaining", F.col("size") - place + 1)
+    ranked = counted.withColumn("remaining", F.col("size") - place + 1)
     prefixes = materialize(ranked.where((F.col("remaining") >= F.col("size") * lowest_bar) & (F.col("holders") > 1)))
 
     probes = prefixes.where("remaining >= size * bar AND size / (size + 1) >= bar")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import percentage
+from fleetledger.operators.joins import with_group_aggregates
 from fleetledger.plans.sightings import entries
 from fleetledger.sinks.files import write_csv, write_json_lines
 
@@ -22,15 +23,14 @@ def drift_from_exports(exports: DataFrame) -> DataFrame:
 
     Shares are of the package bucket's own count, since an export may leave out rare versions.
     """
-    packages = exports.select("export_id", F.posexplode("buckets").alias("package_place", "bucket"))
-    versions = packages.selectExpr(
-        "export_id",
-        "package_place",
+    packages = exports.select("export_id", F.posexplode("buckets").alias("package_place", "bucket")).selectExpr(
+        "*",
         "bucket.key AS package",
         "bucket.doc_count AS package_total",
         "array_size(bucket.versions.buckets) AS total_versions_seen",
-        "posexplode(bucket.versions.buckets) AS (version_place, counted)",
-    ).selectExpr("*", "counted.key AS version", "counted.doc_count AS server_count")
+    )
+    listed = packages.select("*", F.posexplode("bucket.versions.buckets").alias("version_place", "counted"))
+    versions = listed.selectExpr("*", "counted.key AS version", "counted.doc_count AS server_count")
     return _with_shares(versions).select(*EXPORT_ORDER, *REPORT_COLUMNS)
 
 
@@ -44,14 +44,13 @@ def write_report(report: DataFrame, path: str, with_export_id: bool = True) -> i
 
 def drift_of_fleet(fleet: DataFrame) -> DataFrame:
     """One report row per package and version. Rows without a version count towards the total."""
-    package = Window.partitionBy("package")
-    versions = _version_counts(fleet).withColumns(
-        {
-            "package_total": F.sum("server_count").over(package),
-            "total_versions_seen": F.count("version").over(package).cast("int"),
-        }
+    versions = with_group_aggregates(
+        _version_counts(fleet),
+        ["package"],
+        F.sum("server_count").alias("package_total"),
+        F.count_if("has_version").cast("int").alias("total_versions_seen"),
     )
-    return _with_shares(versions.where("version IS NOT NULL")).select(*REPORT_COLUMNS)
+    return _with_shares(versions.where("has_version")).select(*REPORT_COLUMNS)
 
 
 def drift_buckets(sightings: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def drift_buckets(sightings: DataFrame) -> DataFrame:
         .groupBy("run_id", "package")
         .agg(
             F.sum("server_count").alias("doc_count"),
-            F.sort_array(F.collect_list(F.when(F.col("version").isNotNull(), ranked))).alias("versions"),
+            F.sort_array(F.collect_list(F.when(F.col("has_version"), ranked))).alias("versions"),
         )
     )
     versions = F.transform(
@@ -87,10 +86,13 @@ def write_exports(buckets: DataFrame, path: str) -> None:
 def _version_counts(sightings: DataFrame, *by: str) -> DataFrame:
     """Distinct pairs of server and build, counted per package and version.
 
-    What follows works on these counts, whose number depends on the catalogue and not on the fleet.
+    ``has_version`` is an aggregate so that filters on it stay above the shuffle, which all readers
+    of these counts can then share.
     """
     builds = entries(sightings, [*by, "uuid"]).drop("position").where("package IS NOT NULL").distinct()
-    return builds.groupBy(*by, "package", "version").agg(F.count("*").alias("server_count"))
+    return builds.groupBy(*by, "package", "version").agg(
+        F.count("*").alias("server_count"), (F.count("version") > 0).alias("has_version")
+    )
 
 
 def _with_shares(versions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.servers import package_list
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, with_group_aggregates
 from fleetledger.plans.sightings import holdings
 from fleetledger.schemas import BUILD
 from fleetledger.scratch import materialize
@@ -52,5 +52,5 @@ def identical_groups(fleet: DataFrame) -> DataFrame:
             "uuid", F.unhex(F.sha2(F.array_join("builds", ""), 256)).alias("digest"), F.size("builds").alias("builds")
         )
     )
-    groups = servers.groupBy("digest").agg(F.min("uuid").alias("representative"), F.count("*").alias("group_size"))
-    return lookup(servers, groups, ["digest"]).select("uuid", "representative", "group_size", "builds")
+    group = F.min("uuid").alias("representative"), F.count("*").alias("group_size")
+    return with_group_aggregates(servers, ["digest"], *group).select("uuid", "representative", "group_size", "builds")

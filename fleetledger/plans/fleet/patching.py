@@ -8,50 +8,49 @@ from pyspark.sql import functions as F
 from fleetledger.functions.dates import MICROS_PER_DAY, micros_between
 from fleetledger.functions.install_time import utc_time
 from fleetledger.functions.versions import build_order
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, with_group_aggregates
+from fleetledger.operators.ordered import sort_groups
 from fleetledger.plans.sightings import entries
 from fleetledger.schemas import BUILD
 from fleetledger.scratch import materialize
 
+SLOT = ("package", "arch")
 PRODUCTION = "prod"
 STAGING = ("test", "acc", "dev")
 
 
 def ranked_builds(listed: DataFrame) -> DataFrame:
-    """Each complete build, with the newest of its package and arch and how many builds are newer.
+    """Each complete build, and how many builds of its package and arch are newer (``builds_behind``).
 
-    Versions are compared once per distinct build here, never per server. Callers write the result
-    out, so that Spark knows how small it is and need not shuffle the entries to join it.
+    Versions are compared once per distinct build here, never per server. The result is written out,
+    so that Spark knows how small it is and need not shuffle the entries to join it.
     """
     builds = listed.select(*BUILD).distinct().dropna()
-    order = build_order(F.col("version"), F.col("release"))
-    newest_first = Window.partitionBy("package", "arch").orderBy(order.desc())
-    return builds.withColumns(
-        {
-            "newest_version": F.first("version").over(newest_first),
-            "newest_release": F.first("release").over(newest_first),
-            "builds_behind": F.row_number().over(newest_first).cast("long") - 1,
-        }
-    )
+    keyed = builds.withColumn("newness", build_order(F.col("version"), F.col("release")))
+    ranked = sort_groups(keyed, SLOT, ["newness"]).with_row_number("place", group_size="builds").rows()
+    return materialize(ranked.selectExpr(*BUILD, "builds - place AS builds_behind"))
 
 
 def outdated_slots(fleet: DataFrame) -> DataFrame:
     """The slots whose highest build is below the fleet's highest for that package and arch."""
     listed = entries(fleet, ["uuid"])
-    builds = materialize(ranked_builds(listed))
-    slots = lookup(listed, builds, BUILD).groupBy("uuid", "package", "arch")
-    outdated = slots.agg(F.min("builds_behind").alias("builds_behind")).where("builds_behind > 0")
-    return lookup(outdated, builds, ["package", "arch", "builds_behind"]).select(
-        "uuid", "package", "arch", "version", "release", "newest_version", "newest_release", "builds_behind"
+    builds = ranked_builds(listed)
+    newest = builds.where("builds_behind = 0").selectExpr(
+        *SLOT, "version AS newest_version", "release AS newest_release"
+    )
+    slots = lookup(listed, builds, BUILD).groupBy("uuid", *SLOT).agg(F.min("builds_behind").alias("builds_behind"))
+    outdated = lookup(slots.where("builds_behind > 0"), builds, [*SLOT, "builds_behind"])
+    return lookup(outdated, newest, SLOT).select(
+        "uuid", *SLOT, "version", "release", "newest_version", "newest_release", "builds_behind"
     )
 
 
 def compliance(fleet: DataFrame) -> DataFrame:
-    """Per owner and service level: the servers without an outdated slot, and the share of such slots."""
+    """Per owner and service level: the servers without an outdated slot, and the share of current slots."""
     server = ["uuid", "owner", "sl"]
     listed = entries(fleet, server, outer=True)
-    rated = lookup(listed, materialize(ranked_builds(listed)), BUILD, "left")
-    slots = rated.groupBy(*server, "package", "arch").agg(F.min("builds_behind").alias("behind"))
+    rated = lookup(listed, ranked_builds(listed), BUILD, "left")
+    slots = rated.groupBy(*server, *SLOT).agg(F.min("builds_behind").alias("behind"))
     servers = slots.groupBy(*server).agg(
         F.count("behind").alias("slots"), F.count_if(F.col("behind") > 0).alias("outdated_slots")
     )
@@ -76,8 +75,9 @@ def untested_in_production(fleet: DataFrame) -> DataFrame:
         .groupBy("owner", "package", "version")
         .agg(F.count_if("in_production").alias("prod_servers"), F.bool_or(~F.col("in_production")).alias("staged"))
     )
-    staged_versions = F.count_if("staged").over(Window.partitionBy("owner", "package"))
-    return versions.withColumn("staged_versions", staged_versions).where("NOT staged").drop("staged")
+    staged_versions = F.count_if("staged").alias("staged_versions")
+    compared = with_group_aggregates(materialize(versions), ["owner", "package"], staged_versions)
+    return compared.where("NOT staged").drop("staged")
 
 
 def patch_age(fleet: DataFrame, now: Column) -> DataFrame:

@@ -22,6 +22,7 @@ from fleetledger.plans.inventory.tables import (
     SERVERS,
     CurrentTable,
     HistoryTable,
+    Table,
     Written,
     expire_history,
 )
@@ -72,7 +73,7 @@ class LoadOptions:
         if self.retention_days is not None and self.retention_days < 0:
             raise ValueError("retention_days must not be negative")
 
-    def tables(self) -> list[CurrentTable | HistoryTable]:
+    def tables(self) -> list[Table]:
         current, history = self.mode != "history", self.mode != "current"
         wanted = [
             (SERVERS, current),
@@ -142,7 +143,7 @@ def load_snapshots(store: Store, scan: Scan, runs: DataFrame, options: LoadOptio
 
 def load_tables(
     store: Store,
-    tables: Sequence[CurrentTable | HistoryTable],
+    tables: Sequence[Table],
     records: DataFrame,
     runs: DataFrame,
     *,
@@ -153,7 +154,7 @@ def load_tables(
 ) -> dict[str, TableReport]:
     """Bring each of ``tables`` up to date with ``runs``, creating it if it is missing.
 
-    ``keep_ledger`` needs the current server and package tables to be the first two of ``tables``.
+    ``keep_ledger`` needs both current tables among them, the servers first.
     """
     reports = {table.name: TableReport() for table in tables}
     to_reset = {table.name for table in tables if recreate and isinstance(table, CurrentTable)}
@@ -166,13 +167,9 @@ def load_tables(
             while to_reset:
                 store.truncate(to_reset.pop())
             failures = quarantine_unreadable(store, records, rejects, batch, strict)
-            actions = [partial(table.load, store, records, todo) for table, todo in pending]
-            if keep_ledger and (todo := batch.after(marks[tables[0].name])):
-                before = [store.read(table.name) if store.parts(table.name) else None for table in tables[:2]]
-                actions.append(partial(_extend_ledger, store, records, todo, before))
-            for (table, _), written in zip(pending, concurrently(store.spark, *actions), strict=False):
-                reports[table.name].add(written, failures)
-                store.set_mark(table.name, batch.last.run_id)
+            for name, written in _write_tables(store, records, pending, keep_ledger).items():
+                reports[name].add(written, failures)
+                store.set_mark(name, batch.last.run_id)
             _note_loaded(store, batch.last.run_id)
 
     # Without any run there is still a table to create or reset.
@@ -217,8 +214,17 @@ def _note_loaded(store: Store, run_id: int) -> None:
     store.set_mark(_LAST_LOADED_RUN, max(run_id, last_loaded_run(store)))
 
 
-def _extend_ledger(store: Store, records: DataFrame, batch: RunBatch, before: Sequence[DataFrame | None]) -> None:
-    load_ledger(store).upsert(ledger_rows(records, batch, *before))
+def _write_tables(
+    store: Store, records: DataFrame, pending: Sequence[tuple[Table, RunBatch]], keep_ledger: bool
+) -> dict[str, Written]:
+    """Give each table its runs, side by side. The ledger sees the current tables as they were before."""
+    actions = [partial(table.load, store, records, runs) for table, runs in pending]
+    current = [(table.name, runs) for table, runs in pending if isinstance(table, CurrentTable)]
+    if keep_ledger and current:
+        (servers, new_runs), (packages, _) = current
+        before = [store.read(name) if store.parts(name) else None for name in (servers, packages)]
+        actions.append(lambda: load_ledger(store).upsert(ledger_rows(records, new_runs, *before)))
+    return dict(zip([table.name for table, _ in pending], concurrently(store.spark, *actions), strict=False))
 
 
 def _preview(scan: Scan, runs: DataFrame, zones: Zones) -> LoadReport:

@@ -24,8 +24,8 @@ from fleetledger.plans.inventory.tables import (
     ROLLUP_HISTORY,
     SERVER_HISTORY,
     SERVERS,
-    CurrentTable,
     HistoryTable,
+    Table,
     expire_history,
 )
 from fleetledger.plans.runs import backfill_then_latest, latest_start
@@ -128,7 +128,7 @@ def inventory_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_summary(files, parsed)
 
 
-def _load(tables: Tables, target: CurrentTable | HistoryTable) -> Store:
+def _load(tables: Tables, target: Table) -> Store:
     store = Store(tables.spark, job_folder(tables.spark, target.name))
     records = tables.spread_records if target is PACKAGE_HISTORY else tables.records
     for runs in backfill_then_latest(tables.runs):

@@ -88,6 +88,8 @@ class HistoryTable:
         return Written(store.append(self.name, self.rows(batch.stamp(records)), label=F.unix_micros("run_at")))
 
 
+Table = CurrentTable | HistoryTable
+
 SERVERS = CurrentTable("current_servers", rows.keyed_server_rows, ("run_id", "record_id"))
 PACKAGES = CurrentTable("current_packages", rows.keyed_package_rows, ("run_id", "record_id", "position"))
 ROLLUP_HISTORY = HistoryTable("rollup_history", rows.rollup_rows, ("run_id", "run_at"))

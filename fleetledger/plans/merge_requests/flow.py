@@ -6,26 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.dates import MICROS_PER_HOUR, instant, leading_date, micros_between, utc_date
+from fleetledger.functions.evaluation import once
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.ordered import interpolated_quantile, sort_groups
 from fleetledger.plans.merge_requests.report import REQUEST, latest_fetch
 
 
 def lead_times(requests: DataFrame) -> DataFrame:
-    """Per project and month of merging: the exact mean, median and 90th percentile in hours."""
+    """Per project and month of merging: the exact mean, median and 90th percentile in hours.
+
+    They are worked out in decimal microseconds, so no digit depends on the order of the rows.
+    """
     key = ["project_id", "month"]
-    hours = micros_between(instant(F.col("created_at")), instant(F.col("merged_at"))) / MICROS_PER_HOUR
+    micros = micros_between(instant(F.col("created_at")), instant(F.col("merged_at"))).cast("decimal(18)")
     merged = requests.where("state = 'merged'").select(
-        *REQUEST, F.substring("merged_at", 1, 7).alias("month"), hours.alias("hours")
-    )
-    ranked = sort_groups(merged.where("hours >= 0"), key, ["hours", "iid"]).with_row_number("place", "size").rows()
-    ranks = F.col("hours"), F.col("place"), F.col("size")
-    return ranked.groupBy(*key).agg(
-        F.count("*").alias("merged"),
-        F.avg("hours").alias("mean_hours"),
-        interpolated_quantile(*ranks, 0.5).alias("median_hours"),
-        interpolated_quantile(*ranks, 0.9).alias("p90_hours"),
+        *REQUEST, F.substring("merged_at", 1, 7).alias("month"), once(micros).alias("micros")
     )
+    ranked = sort_groups(merged.where("micros >= 0"), key, ["micros", "iid"]).with_row_number("place", "size").rows()
+    ranks = F.col("micros"), F.col("place"), F.col("size")
+    statistics = {
+        "mean_hours": F.sum("micros").cast("double") / F.count("*"),
+        "median_hours": interpolated_quantile(*ranks, 0.5).cast("double"),
+        "p90_hours": interpolated_quantile(*ranks, 0.9).cast("double"),
+    }
+    in_hours = [(value / MICROS_PER_HOUR).alias(name) for name, value in statistics.items()]
+    return ranked.groupBy(*key).agg(F.count("*").alias("merged"), *in_hours)
 
 
 def open_backlog(fetches: DataFrame) -> DataFrame:

@@ -63,6 +63,13 @@ def column_widths(rows: DataFrame) -> DataFrame:
     return longest.withColumn("width", width)
 
 
+def write_sheet_layout(rows: DataFrame, sheets: DataFrame, path: str) -> int:
+    """Write the rest of what a workbook needs: its sheets in order, and the column widths of those with rows."""
+    widths = column_widths(rows).groupBy("project_id").pivot("header", list(SHEET_HEADER)).max("width")
+    layout = sheets.join(widths, "project_id", "left")
+    return write_csv(layout, path, ["sheet", "project", *SHEET_HEADER], ["position"])
+
+
 def write_skipped(resolved: DataFrame, path: str) -> int:
     """List the identifiers that are unknown or forbidden, and return their number."""
     skipped = write_csv(resolved.where("status != 'ok'"), path, ["identifier", "status"], ["position"])

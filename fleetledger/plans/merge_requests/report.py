@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.approvals import NOBODY, UNREADABLE, approver_text
 from fleetledger.functions.dates import NO_DATE, leading_date, month_of
 from fleetledger.functions.text import null_if
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, with_group_aggregates
 from fleetledger.operators.keyed import latest
 
 REQUEST = ("project_id", "iid")
@@ -127,12 +127,11 @@ def with_project(rows: DataFrame, projects: DataFrame) -> DataFrame:
 
 def status_listing(rows: DataFrame) -> DataFrame:
     """Report rows with the size of their month, showing merge details only for merged requests."""
-    totals = rows.groupBy("project_id", "month").agg(F.count("*").alias("month_total"))
     details = [
         F.when(F.col("state") == "merged", F.col(field)).alias(field)
         for field in ("merged_at", "merged_by", "approved_by")
     ]
-    return lookup(rows, totals, ["project_id", "month"]).select(
+    return with_group_aggregates(rows, ["project_id", "month"], F.count("*").alias("month_total")).select(
         *REQUEST, "month", "month_total", "state", "title", "author", *details
     )
 

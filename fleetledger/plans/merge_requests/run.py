@@ -85,7 +85,7 @@ def run_report(host: CodeHost, requests: DataFrame, options: ReportOptions, want
     if wanted.csv:
         writers["csv"] = lambda: outputs.write_combined(combined, f"{folder}/csv")
     if wanted.sheets:
-        writers["sheets"] = lambda: _write_sheets(rows, chosen, f"{folder}/sheets")
+        writers["sheets"] = lambda: _write_sheets(rows, chosen, folder)
     if wanted.table:
         writers["table"] = lambda: upsert_rows(wanted.table, combined)
     written = dict(zip(writers, concurrently(spark, *writers.values()), strict=True))
@@ -94,8 +94,14 @@ def run_report(host: CodeHost, requests: DataFrame, options: ReportOptions, want
     return ReportResult(True, totals, combined, folder, written)
 
 
-def _write_sheets(rows: DataFrame, chosen: DataFrame, path: str) -> int:
-    return outputs.write_sheets(outputs.sheet_rows(rows, with_sheet_names(chosen)), path)
+def _write_sheets(rows: DataFrame, chosen: DataFrame, folder: str) -> int:
+    sheets = with_sheet_names(chosen)
+    written, _ = concurrently(
+        rows.sparkSession,
+        lambda: outputs.write_sheets(outputs.sheet_rows(rows, sheets), f"{folder}/sheets"),
+        lambda: outputs.write_sheet_layout(rows, sheets, f"{folder}/sheet_layout"),
+    )
+    return written
 
 
 def _totals(resolved: DataFrame, rows: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.dates import MICROS_PER_DAY, micros_between, utc_date
 from fleetledger.functions.install_time import utc_time
 from fleetledger.functions.servers import package_list, package_names
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, with_group_aggregates
 from fleetledger.scratch import materialize
 
 SIGNALS = ("rare_packages", "rare_versions", "patch_delay", "patch_frequency")
@@ -32,13 +32,9 @@ def anomaly_scores(fleet: DataFrame, now: Column) -> DataFrame:
     out), and ``rarest_package`` the first thing to look at. A signal without data is 0.
     """
     measures = materialize(_measures(fleet, now))
-    usual = measures.groupBy("server_group").agg(
-        *(
-            F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")).alias(f"usual_{name}")
-            for name in SIGNALS
-        )
-    )
-    signals = lookup(measures, usual, ["server_group"]).select(
+    means = [F.avg(name).alias(f"{name}_mean") for name in SIGNALS]
+    spreads = [F.stddev_pop(name).alias(f"{name}_spread") for name in SIGNALS]
+    signals = with_group_aggregates(measures, ["server_group"], *means, *spreads).select(
         "uuid", "server_group", "owner", *(_signal(name).alias(name) for name in SIGNALS), "rarest_package"
     )
     score = F.round(F.sqrt(sum(F.pow(name, 2) for name in SIGNALS)), 4)
@@ -80,11 +76,11 @@ def _version_surprise(servers: DataFrame) -> DataFrame:
     """The mean information in a server's versions, given its group's versions of each package."""
     key = [*_NAME, "version"]
     listed = servers.select("uuid", "server_group", F.inline("listed")).dropna(subset=["package", "version"])
-    surprise = F.log(F.sum("count").over(Window.partitionBy(*_NAME)) / F.col("count"))
-    shares = materialize(listed.groupBy(*key).count().select(*key, surprise.alias("surprise")))
+    counts = with_group_aggregates(listed.groupBy(*key).count(), _NAME, F.sum("count").alias("total"))
+    shares = materialize(counts.selectExpr(*key, "ln(total / count) AS surprise"))
     return lookup(listed, shares, key).groupBy("uuid").agg(F.avg("surprise").alias("rare_versions"))
 
 
 def _signal(name: str) -> Column:
-    deviations = (F.col(name) - F.col(f"usual_{name}.mean")) / F.greatest(f"usual_{name}.spread", F.lit(MIN_SPREAD))
+    deviations = (F.col(name) - F.col(f"{name}_mean")) / F.greatest(f"{name}_spread", F.lit(MIN_SPREAD))
     return F.round(F.greatest(F.abs(deviations) if name == "patch_frequency" else deviations, F.lit(0.0)), 4)

@@ -58,8 +58,10 @@ def entries(records: DataFrame, keep: Columns, fields: Sequence[str] = BUILD, ou
     With ``outer``, a record without entries gives one row whose position is null.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    listed = records.select(*keep, explode(package_list(*fields)).alias("position", "entry"))
-    return listed.select(*listed.columns[:-2], (F.col("position") + 1).alias("position"), "entry.*")
+    kept = records.select(*keep, "extra_packages")
+    names = kept.columns[:-1]
+    listed = kept.select(*names, explode(package_list(*fields)).alias("position", "entry"))
+    return listed.selectExpr(*names, "position + 1 AS position", "entry.*")
 
 
 def holdings(fleet: DataFrame, *keep: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.servers import hostname
 from fleetledger.operators.graph import connected_components
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, with_group_aggregates
 from fleetledger.scratch import materialize
 
 
@@ -31,5 +31,5 @@ def identity_clusters(records: DataFrame) -> DataFrame:
         .join(components.withColumnRenamed("node", "uuid"), "uuid", "left")
         .select("uuid", F.coalesce("component", "uuid").alias("cluster"), "hosts")
     )
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("uuids"), F.sum("hosts").alias("hostnames"))
-    return lookup(members, sizes, ["cluster"]).drop("hosts")
+    sizes = F.count("*").alias("uuids"), F.sum("hosts").alias("hostnames")
+    return with_group_aggregates(members, ["cluster"], *sizes).drop("hosts")

@@ -116,9 +116,8 @@ def _steps(records: DataFrame) -> DataFrame:
 def _both_lists(sides: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The entries of the lists ``before`` and ``after``, for the rows in which the two differ."""
     before, after = F.coalesce("before", F.array()), F.coalesce("after", F.array())
-    listed = sides.where(before != after).select(
-        *keep, F.size(before).alias("boundary"), F.posexplode(F.concat(before, after)).alias("place", "build")
-    )
+    changed = sides.where(before != after).withColumn("boundary", F.size(before))
+    listed = changed.select(*keep, "boundary", F.posexplode(F.concat(before, after)).alias("place", "build"))
     return listed.select(*keep, "build.*", F.expr("place >= boundary").alias("is_after"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.servers import package_count
+from fleetledger.operators.joins import with_group_aggregates
 from fleetledger.plans.runs import calendar
 from fleetledger.plans.sightings import daily_sightings, entries, identified
 from fleetledger.scratch import materialize
@@ -49,7 +50,10 @@ def churn(records: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def adoption(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per day, package and version: its share of the package's servers, its age, and when it won."""
+    """Per day, package and version: its share of the package's servers, its age, and when it won.
+
+    A server with several versions of a package counts as one holder, under its first version.
+    """
     server_package = ["uuid", "snapshot_date", "package"]
     listed = entries(daily_sightings(records, runs), ["uuid", "snapshot_date"], ["package", "version"]).dropna()
     earlier = F.lag("version").over(Window.partitionBy(*server_package).orderBy("version"))
@@ -59,7 +63,8 @@ def adoption(records: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("snapshot_date", "package", "version")
         .agg(F.count("*").alias("servers"), F.count_if(F.col("earlier").isNull()).alias("counted_here"))
     )
-    shared = counts.withColumn("holders", F.sum("counted_here").over(Window.partitionBy("package", "snapshot_date")))
+    holders = F.sum("counted_here").alias("holders")
+    shared = with_group_aggregates(materialize(counts), ["snapshot_date", "package"], holders)
     day, lifetime = F.col("snapshot_date"), Window.partitionBy("package", "version")
     return shared.select(
         day,

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -30,6 +30,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def submitted_settings() -> dict[str, str]:
+    """What spark-submit or spark-defaults.conf says about the settings that have a default here."""
+    return {name: value for name in DEFAULT_SETTINGS if (value := SparkContext.getSystemProperty(name))}
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one job's tail does not idle the cluster.
 

@@ -75,11 +75,11 @@ def array_objects(files: DataFrame, fields: str | None = None) -> DataFrame:
     """
     body = F.col("body")
     parsed = files.withColumn("parsed", once(parse_sealed(body, fields)))
-    listed = parsed.withColumn("objects", sealed_objects(F.col("parsed"), body)).selectExpr(
-        "file_id",
-        "file_path",
-        "IF(objects IS NULL, coalesce(body, ''), NULL) AS malformed_body",
-        "posexplode_outer(objects) AS (index, object)",
+    checked = parsed.withColumn("objects", sealed_objects(F.col("parsed"), body))
+    # Worked out before the explode. Beside it, every object's row would carry a copy of the whole file.
+    checked = checked.withColumn("malformed_body", F.when(F.isnull("objects"), F.coalesce(body, F.lit(""))))
+    listed = checked.selectExpr(
+        "file_id", "file_path", "malformed_body", "posexplode_outer(objects) AS (index, object)"
     )
     return listed.where("index IS NOT NULL OR malformed_body IS NOT NULL").selectExpr(
         "file_id", "file_path", "index + 1 AS position", "object", "malformed_body"

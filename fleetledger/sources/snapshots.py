@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from fleetledger.operators.ordered import numbered
 from fleetledger.sinks.files import write_json_lines
 from fleetledger.sources.json_files import Scan, parse_arrays, read_bodies, scan_lines, split_rejects
 
-PACKAGES_KEY = "extra_packages"
+# The key of a server's package list, and the spelling that some agents use for it.
+PACKAGES_KEY, OTHER_PACKAGES_KEY = "extra_packages", "extraPackages"
 ENTRY_KEYS = ("name", "version", "release", "arch", "installtime")
 _TEXT_KEYS = ("uuid", "naam", "name", "group", "email", "owner", "sl")
 
@@ -28,12 +31,12 @@ def scan_runs(spark: SparkSession, path: str) -> Scan:
     return Scan(rows.withColumnRenamed("group", "server_group"), rejects.drop("record_id"))
 
 
-def scan_snapshot(spark: SparkSession, path: str, run_id: int, packages_key: str = PACKAGES_KEY) -> Scan:
+def scan_snapshot(spark: SparkSession, path: str, run_id: int) -> Scan:
     """Read one JSON array file, or a folder of them, as the records of run ``run_id``.
 
     Records are numbered by file path and then place in the file, which decides who wins a key.
     """
-    servers, rejects = scan_files(read_bodies(spark, path), packages_key)
+    servers, rejects = scan_files(read_bodies(spark, path), [PACKAGES_KEY, OTHER_PACKAGES_KEY])
     records = numbered(servers, [], ["file_path", "position"], "record_id")
     run = F.lit(run_id).cast("long").alias("run_id")
     return Scan(
@@ -42,20 +45,20 @@ def scan_snapshot(spark: SparkSession, path: str, run_id: int, packages_key: str
     )
 
 
-def scan_files(files: DataFrame, packages_key: str = PACKAGES_KEY) -> Scan:
+def scan_files(files: DataFrame, list_keys: Sequence[str] = (PACKAGES_KEY,)) -> Scan:
     """The servers of :func:`parse_files`, and apart from them the malformed files."""
-    return split_rejects(parse_files(files, packages_key))
+    return split_rejects(parse_files(files, list_keys))
 
 
-def parse_files(files: DataFrame, packages_key: str = PACKAGES_KEY) -> DataFrame:
+def parse_files(files: DataFrame, list_keys: Sequence[str] = (PACKAGES_KEY,)) -> DataFrame:
     """Read ``files`` (file_id, file_path, body) into a row per server, with its ``position``.
 
     A file that is not one JSON array of objects gives one row with a ``reason``. In a sound file
     every value is first read as text, so one of an unexpected type spoils nothing but itself.
     """
-    as_text = ", ".join(f"`{key}`: string" for key in (*_TEXT_KEYS, "managed", packages_key))
+    as_text = ", ".join(f"`{key}`: string" for key in (*_TEXT_KEYS, "managed", *list_keys))
     server = F.col("object")
-    entries = objects_in(server[packages_key], schemas.PACKAGE_ENTRY)
+    entries = objects_in(F.coalesce(*(server[key] for key in list_keys)), schemas.PACKAGE_ENTRY)
     return parse_arrays(
         files,
         as_text,

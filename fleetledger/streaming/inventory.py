@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.functions.dates import week_start
-from fleetledger.functions.servers import package_count, server_doc_id
+from fleetledger.functions.servers import package_count, package_list, server_doc_id
 from fleetledger.operators.keyed import absent_keys, latest, upsert
 from fleetledger.plans.inventory.rows import name_counts, package_rows, rollup_from_names
 from fleetledger.plans.runs import calendar
@@ -103,7 +103,8 @@ def keep_rollup(records: DataFrame, store: Store, every: str | None = None) -> S
             store.drop_parts(names, lambda part: part.label in touched)
             store.append(names, totals, label=F.col("run_id"))
 
-    return apply_batches(records, store, table.name, apply, every)
+    needed = records.select(*table.key, package_list("name").alias("extra_packages"))
+    return apply_batches(needed, store, table.name, apply, every)
 
 
 def count_weekly_installs(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

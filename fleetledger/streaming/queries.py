@@ -38,7 +38,7 @@ def stream_package_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rollup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's rollup, maintained while its records arrive and corrected for late ones."""
-    return inventory.live_rollup(_backfill(inventory.keep_rollup, Tables(spark, data_dir).records)).read()
+    return inventory.live_rollup(_backfill(inventory.keep_rollup, Tables(spark, data_dir).spread_records)).read()
 
 
 def stream_weekly_installs(spark: SparkSession, data_dir: str) -> DataFrame:

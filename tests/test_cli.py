@@ -32,7 +32,7 @@ def snapshot(path, *numbers):
 
 
 def test_two_daily_loads_a_retry_and_an_expiry(run, store, tmp_path):
-    common = "--store", store.path(""), "--packages-key", "extraPackages", "--zone", "eet=2", "--history-detail"
+    common = "--store", store.path(""), "--zone", "eet=2", "--history-detail"
     run("load", snapshot(tmp_path / "monday.json", 1, 2), "--snapshot-date", "2026-01-05", *common)
     tuesday = "load", snapshot(tmp_path / "tuesday.json", 2, 3, 4), "--snapshot-date", "2026-01-06", *common
     servers = json.loads(run(*tuesday))["tables"]["current_servers"]
@@ -41,6 +41,13 @@ def test_two_daily_loads_a_retry_and_an_expiry(run, store, tmp_path):
     assert {time.hour for (time,) in rows_of(store.read("package_history"), "installtime")} == {13}
     assert "host4" in run("table", "current_servers", "--store", store.path(""))
 
+    run("search-export", "--store", store.path(""), "--out", tmp_path / "bulk", "--documents-per-file", 2)
+    requests = [path.read_text().splitlines() for path in (tmp_path / "bulk" / "target=current_servers").iterdir()]
+    assert sorted(map(len, requests)) == [2, 4]
+    action, document = map(json.loads, requests[0][:2])
+    assert action == {"index": {"_index": "current_servers", "_id": document["uuid"]}}
+    assert document["extraPackages"][0]["installtime"] == "2025-01-02T13:00:00Z"
+
     expiry = json.loads(run("expire", "--store", store.path(""), "--retention-days", 0))
     assert expiry["expired_runs"] == 4
     assert store.read("package_history").isEmpty()

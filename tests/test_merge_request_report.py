@@ -82,6 +82,8 @@ def test_a_run_feeds_all_outputs_with_the_same_requests(spark, host, store, tmp_
     for sheet in ("team_app", "team_app_1"):
         assert read_csv(folder / "sheets" / f"sheet={sheet}") == (outputs.SHEET_HEADER, rows)
     assert read_csv(folder / "sheets" / "sheet=team_idle")[1] == [(outputs.EMPTY_SHEET, *[""] * 9)]
+    widths = [(row[0], row[2], row[4]) for row in read_csv(folder / "sheet_layout")[1]]
+    assert widths == [("team_idle", "", ""), ("team_app", "11", "20"), ("team_app_1", "11", "20")]
     assert read_csv(folder / "skipped")[1] == [("team/secret", "forbidden"), ("nowhere", "not_found")]
     assert rows_of(wanted.table.read(), "iid", "author", "created_at", "merged_at", "approved_by") == [
         (1, None, date(2025, 1, 31), date(2025, 3, 1), "bo, ana"),

@@ -19,7 +19,7 @@ from fleetledger.sources import snapshots
 from fleetledger.sources.drift_exports import read_exports
 from fleetledger.sources.merge_requests import scan_fetches, scan_pages
 from fleetledger.sources.tables import Tables
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, entry, frame, rows_of
 
 
 def files(spark, *bodies):
@@ -49,16 +49,22 @@ def test_a_file_that_is_not_exactly_one_array_of_objects_is_rejected_whole(spark
 
 
 def test_a_snapshot_folder_is_numbered_by_file_and_position(spark, tmp_path):
-    (tmp_path / "b site.json").write_text(json.dumps([{"uuid": "third", "software": [{"name": "x"}]}]))
+    (tmp_path / "b site.json").write_text(json.dumps([{"uuid": "third", "extraPackages": [{"name": "x"}]}]))
     (tmp_path / "a.json").write_text(json.dumps([{"uuid": "first"}, {"uuid": "second"}], indent=2))
     (tmp_path / "zero bytes.json").touch()
-    rows, rejects = snapshots.scan_snapshot(spark, str(tmp_path), run_id=9, packages_key="software")
+    rows, rejects = snapshots.scan_snapshot(spark, str(tmp_path), run_id=9)
     expected = [(1, 9, "first", ()), (2, 9, "second", ()), (3, 9, "third", ("x",))]
     assert rows_of(rows, "record_id", "run_id", "uuid", "extra_packages.name") == expected
     ((path, reason),) = rows_of(rejects, "file_path", "reason")
     assert path.endswith("bytes.json") and reason == "malformed"
 
 
+def test_a_file_with_thousands_of_servers_is_not_copied_for_each(spark):
+    servers = [{"uuid": str(n), "extra_packages": [entry(f"package{k}") for k in range(15)]} for n in range(6000)]
+    rows, _ = snapshots.scan_files(files(spark, json.dumps(servers)))
+    assert rows_of(rows.selectExpr("count(*)", "sum(size(extra_packages))")) == [(6000, 90_000)]
+
+
 def test_landed_runs_and_fetches_read_back_unchanged(spark, odd_dir, tmp_path):
     tables = Tables(spark, odd_dir)
     snapshots.land_runs(tables.records, str(tmp_path / "runs"))
