@@ -12,10 +12,17 @@ from fleetledger import schemas
 from fleetledger.cli.common import AddParser, add_command, add_pairs, print_json
 from fleetledger.functions.install_time import ZONE_OFFSETS
 from fleetledger.plans.drift.report import drift_from_exports, write_report
-from fleetledger.plans.inventory.load import MODES, LoadOptions, accumulate_snapshots, last_loaded_run, load_snapshots
+from fleetledger.plans.inventory.load import (
+    MODES,
+    LoadOptions,
+    accumulate_snapshots,
+    last_loaded_run,
+    load_snapshots,
+    loaded_everywhere,
+)
 from fleetledger.plans.inventory.search_export import DOCUMENTS_PER_FILE, search_documents, write_bulk_files
 from fleetledger.plans.inventory.tables import HISTORY_TABLES, expire_history
-from fleetledger.plans.relational.importer import create_tables, import_runs, last_known_run
+from fleetledger.plans.relational.importer import LAST_IMPORTED_RUN, create_tables, import_runs, last_known_run
 from fleetledger.plans.relational.model import Inventory
 from fleetledger.plans.relational.run_log import DEFAULT_SOURCE
 from fleetledger.plans.runs import single_run
@@ -24,6 +31,7 @@ from fleetledger.sources import snapshots
 from fleetledger.sources.drift_exports import read_exports
 from fleetledger.sources.json_files import Scan
 from fleetledger.sources.tables import Tables
+from fleetledger.streaming.snapshots import load_arriving_snapshots
 
 
 def add_commands(add_parser: AddParser) -> None:
@@ -35,6 +43,8 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("--server-history", action="store_true", help="also keep every server row of every run")
     parser.add_argument("--retention-days", type=int, help="expire older history")
     parser.add_argument("--dry-run", action="store_true", help="count and sample, but write no table")
+    parser.add_argument("--inbox", action="store_true", help="SNAPSHOT is a folder; load each new file as its own run")
+    parser.add_argument("--every", metavar="INTERVAL", help="with --inbox, keep polling, such as '5 minutes'")
     add_pairs(parser, "--zone", "ZONE=HOURS", "a further time zone and its offset from UTC, such as EET=2")
     add_pairs(parser, "--table", "DEFAULT=NAME", "another name for a table, such as current_servers=hosts")
 
@@ -77,14 +87,18 @@ def load(spark: SparkSession, args: Namespace) -> None:
         table_names=dict(args.table),
     )
     store = Store(spark, args.store)
-    scan, runs = _read_snapshots(spark, args, last_loaded_run(store))
+    if args.inbox:
+        load_arriving_snapshots(args.snapshot, store, options, args.every).awaitTermination()
+        return
+    done = loaded_everywhere(store, options.tables(), options.recreate)
+    scan, runs = _read_snapshots(spark, args, last_loaded_run(store), done)
     print_json(asdict(load_snapshots(store, scan, runs, options)))
 
 
 def accumulate(spark: SparkSession, args: Namespace) -> None:
     """Upsert a snapshot into the server and package tables without deleting anything."""
     store = Store(spark, args.store)
-    scan, _ = _read_snapshots(spark, args, last_loaded_run(store))
+    scan, _ = _read_snapshots(spark, args, last_loaded_run(store), done=None)
     reports = accumulate_snapshots(store, scan.rows, rejects=scan.rejects, recreate=args.recreate, strict=args.strict)
     print_json({name: asdict(report) for name, report in reports.items()})
 
@@ -94,7 +108,7 @@ def relational_import(spark: SparkSession, args: Namespace) -> None:
     store = Store(spark, args.store)
     if args.initial:
         create_tables(store, **Inventory.from_tables(Tables(spark, args.initial))._asdict())
-    scan, runs = _read_snapshots(spark, args, last_known_run(store))
+    scan, runs = _read_snapshots(spark, args, last_known_run(store), store.mark(LAST_IMPORTED_RUN))
     report = import_runs(store, scan.rows, runs, rejects=scan.rejects, strict=args.strict, source=args.source)
     print_json(report._asdict())
 
@@ -128,9 +142,11 @@ def _add_snapshot_options(parser: ArgumentParser) -> None:
     )
 
 
-def _read_snapshots(spark: SparkSession, args: Namespace, last_run: int) -> tuple[Scan, DataFrame]:
+def _read_snapshots(spark: SparkSession, args: Namespace, last_run: int, done: int | None) -> tuple[Scan, DataFrame]:
+    """The records and the run table: of a backfill beyond run ``done``, or of one run after ``last_run``."""
     if args.runs:
-        return snapshots.scan_runs(spark, args.snapshot), spark.read.schema(schemas.SNAPSHOT_RUNS).parquet(args.runs)
+        runs = spark.read.schema(schemas.SNAPSHOT_RUNS).parquet(args.runs)
+        return snapshots.scan_runs(spark, args.snapshot, after=done), runs
     run_id = last_run + 1 if args.run_id is None else args.run_id
     scan = snapshots.scan_snapshot(spark, args.snapshot, run_id)
     return scan, single_run(spark, run_id, args.snapshot_date)

@@ -159,9 +159,8 @@ def load_tables(
     reports = {table.name: TableReport() for table in tables}
     to_reset = {table.name for table in tables if recreate and isinstance(table, CurrentTable)}
     marks = {table.name: None if table.name in to_reset else store.mark(table.name) for table in tables}
-    loaded_everywhere = None if None in marks.values() else min(marks.values())
 
-    for batch in run_batches(runs, after=loaded_everywhere):
+    for batch in run_batches(runs, after=loaded_everywhere(store, tables, recreate)):
         pending = [(table, todo) for table in tables if (todo := batch.after(marks[table.name]))]
         with store.transaction():
             while to_reset:
@@ -205,6 +204,12 @@ def accumulate_snapshots(
     return reports
 
 
+def loaded_everywhere(store: Store, tables: Sequence[Table], recreate: bool = False) -> int | None:
+    """The last run that none of ``tables`` needs any more; None if one of them needs all."""
+    marks = [None if recreate and isinstance(table, CurrentTable) else store.mark(table.name) for table in tables]
+    return None if None in marks else min(marks)
+
+
 def last_loaded_run(store: Store) -> int:
     """The greatest run that any load has taken into the store; 0 if there is none."""
     return store.mark(_LAST_LOADED_RUN) or 0

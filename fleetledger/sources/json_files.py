@@ -27,13 +27,17 @@ class Scan(NamedTuple):
     rejects: DataFrame
 
 
-def scan_lines(spark: SparkSession, path: str, schema: str, required: Sequence[str]) -> Scan:
+def scan_lines(
+    spark: SparkSession, path: str, schema: str, required: Sequence[str], folders: Column | None = None
+) -> Scan:
     """Read JSON Lines, parsing them once however many jobs use the result.
 
     A line that does not fit ``schema`` or lacks a ``required`` value is rejected, with the columns
-    ``required``, ``file_path``, ``reason`` and ``text``.
+    ``required``, ``file_path``, ``reason`` and ``text``. ``folders`` is a filter on partition columns.
     """
     lines = spark.read.schema(f"{schema}, _corrupt_record string").options(**STRICT_JSON).json(path)
+    if folders is not None:
+        lines = lines.where(folders)
     columns = [column for column in lines.columns if column != "_corrupt_record"]
     reason = _reject_reason(F.col("_corrupt_record").isNotNull(), required)
     text = F.coalesce("_corrupt_record", F.to_json(F.struct(*columns)))

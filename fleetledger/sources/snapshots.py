@@ -24,19 +24,22 @@ def land_runs(records: DataFrame, path: str) -> None:
     write_json_lines(records.withColumnRenamed("server_group", "group"), path, folder_per="run_id")
 
 
-def scan_runs(spark: SparkSession, path: str) -> Scan:
-    """Read snapshot records in the layout of :func:`land_runs`."""
+def scan_runs(spark: SparkSession, path: str, after: int | None = None) -> Scan:
+    """Read snapshot records in the layout of :func:`land_runs`, skipping the folders up to run ``after``."""
     schema = schemas.SERVER_SNAPSHOTS.replace("server_group", "`group`")
-    rows, rejects = scan_lines(spark, path, schema, required=["run_id", "record_id"])
+    wanted = None if after is None else F.col("run_id") > after
+    rows, rejects = scan_lines(spark, path, schema, required=["run_id", "record_id"], folders=wanted)
     return Scan(rows.withColumnRenamed("group", "server_group"), rejects.drop("record_id"))
 
 
 def scan_snapshot(spark: SparkSession, path: str, run_id: int) -> Scan:
-    """Read one JSON array file, or a folder of them, as the records of run ``run_id``.
+    """Read one JSON array file, or a folder of them, as the records of run ``run_id``."""
+    return scan_as_run(read_bodies(spark, path), run_id)
 
-    Records are numbered by file path and then place in the file, which decides who wins a key.
-    """
-    servers, rejects = scan_files(read_bodies(spark, path), [PACKAGES_KEY, OTHER_PACKAGES_KEY])
+
+def scan_as_run(files: DataFrame, run_id: int) -> Scan:
+    """Turn files into records, numbered by file path and place in the file, which decides who wins a key."""
+    servers, rejects = scan_files(files, [PACKAGES_KEY, OTHER_PACKAGES_KEY])
     records = numbered(servers, [], ["file_path", "position"], "record_id")
     run = F.lit(run_id).cast("long").alias("run_id")
     return Scan(

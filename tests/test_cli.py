@@ -1,4 +1,6 @@
 import json
+import os
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -6,7 +8,7 @@ import pytest
 from fleetledger import schemas
 from fleetledger.catalog import all_queries
 from fleetledger.cli import main
-from tests.support import entry, frame, read_csv, record, records_frame, rows_of, server_uuid
+from tests.support import entry, frame, read_csv, record, records_frame, rows_of, server_uuid, utc
 
 
 @pytest.fixture
@@ -59,6 +61,22 @@ def test_a_broken_snapshot_is_refused(run, store, tmp_path):
     assert store.tables() == []
 
 
+def test_each_file_in_an_inbox_is_loaded_once_as_its_own_run(run, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    files = [
+        snapshot(inbox / "fleet-2026-01-05.json", 1, 2),
+        write_json(inbox / "error.json", {"message": "a made-up failure"}),
+        snapshot(inbox / "undated.json", 2),
+    ]
+    for hour, path in enumerate(files):
+        os.utime(path, (0, utc(f"2026-01-06T0{hour}:00").timestamp()))
+    for _ in range(2):
+        run("load", inbox, "--store", store.path(""), "--inbox", "--mode", "current")
+    ledger = rows_of(store.read("load_ledger"), "run_id", "snapshot_date", "servers_removed", "servers_stored")
+    assert ledger == [(1, date(2026, 1, 5), 0, 2), (2, date(2026, 1, 6), 1, 1)]
+    assert store.read("unreadable_input").count() == 1
+
+
 def test_accumulate_keeps_servers_that_are_gone(run, store, tmp_path):
     for number in (1, 2):
         run("accumulate", snapshot(tmp_path / f"{number}.json", number), "--store", store.path(""))

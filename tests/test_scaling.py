@@ -11,10 +11,10 @@ from fleetledger.operators.joins import lookup
 from fleetledger.operators.keyed import latest
 from fleetledger.operators.ordered import sort_groups
 from fleetledger.plans.drift.queries import package_drift
-from fleetledger.plans.fleet.queries import top_packages_per_owner, weekly_installs
-from fleetledger.plans.timeline.queries import server_absence_spells
+from fleetledger.plans.fleet.queries import group_baseline_deviations, top_packages_per_owner, weekly_installs
+from fleetledger.plans.timeline.queries import package_change_events, server_absence_spells, snapshot_diff
 from fleetledger.scratch import materialize, shared_folder, temporary_table
-from tests.support import final_plan, settings
+from tests.support import assert_same_rows, entry, expected_rows, final_plan, record, rows_of, settings, write_tables
 
 # Spark's size thresholds, scaled down so that test data counts as large.
 TINY_CLUSTER = {
@@ -77,6 +77,16 @@ def test_work_per_server_reuses_the_partitioning_of_the_fleet(spark, odd_dir):
     assert executed(weekly_installs(spark, odd_dir)).count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("query", [snapshot_diff, package_change_events, group_baseline_deviations, weekly_installs])
+def test_a_very_long_package_list_is_not_carried_along_with_each_entry(spark, tmp_path, query):
+    lists = [[entry(f"package{n}", str(run_id if n % 100 == 0 else 0)) for n in range(30_000)] for run_id in (1, 2)]
+    servers = [record(1, "long", lists[0]), record(2, "long", lists[1]), *(record(2, str(n)) for n in range(20))]
+    folder = write_tables(
+        tmp_path, server_snapshots=[{**row, "record_id": n, "server_group": "web"} for n, row in enumerate(servers)]
+    )
+    assert_same_rows(rows_of(query(spark, folder)), expected_rows(folder, query, query.__name__))
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())

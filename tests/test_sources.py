@@ -71,6 +71,8 @@ def test_landed_runs_and_fetches_read_back_unchanged(spark, odd_dir, tmp_path):
     write_json_lines(tables.merge_requests, str(tmp_path / "fetches"))
     records = snapshots.scan_runs(spark, str(tmp_path / "runs")).rows
     assert rows_of(records, *tables.records.columns) == rows_of(tables.records)
+    later = snapshots.scan_runs(spark, str(tmp_path / "runs"), after=9).rows
+    assert set(rows_of(later, "run_id")) == {(11,), (12,)}
     assert rows_of(scan_fetches(spark, str(tmp_path / "fetches")).rows) == rows_of(tables.merge_requests)
 
 
