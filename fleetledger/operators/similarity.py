@@ -70,7 +70,11 @@ def _minhash(seed: int, depth: int) -> Column:
 
 
 def _prefix_candidates(sets: DataFrame, lowest_bar: float) -> DataFrame:
-    """Every pair that can reach the first set's ``bar``: they share one of their rarest items."""
+    """Every pair that can reach the first set's ``bar``: they share one of their rarest items.
+
+    Whether a pair can depends only on the two sizes and the item's place in each. That is decided
+    per class of peers, so the pairs in a crowd of sets that are alike but not enough never arise.
+    """
     held = sets.select("id", "size", "bar", F.explode("items").alias("item"))
     counted = with_group_aggregates(held, ["item"], F.count("*").alias("holders"))
     place = F.expr("row_number() OVER (PARTITION BY id ORDER BY holders, item)")
@@ -81,7 +85,9 @@ def _prefix_candidates(sets: DataFrame, lowest_bar: float) -> DataFrame:
     index = prefixes.selectExpr("item", "id AS peer", "size AS peer_size", "remaining AS peer_remaining")
     most_shared = F.least("remaining", "peer_remaining")
     can_reach = most_shared / (F.col("size") + F.col("peer_size") - most_shared) >= F.col("bar")
-    return probes.join(index, "item").where(can_reach & (F.col("id") != F.col("peer"))).select("id", "peer")
+    peer_class = ["item", "peer_size", "peer_remaining"]
+    promising = lookup(probes, index.select(*peer_class).distinct(), ["item"]).where(can_reach)
+    return promising.join(index, peer_class).where("id != peer").select("id", "peer")
 
 
 def _measured(pairs: DataFrame, distinct: DataFrame) -> DataFrame:

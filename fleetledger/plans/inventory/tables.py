@@ -108,7 +108,9 @@ def expire_history(store: Store, tables: Sequence[str], retention_days: int, now
     if any(part.label is None for table in tables for part in store.parts(table)):
         raise ValueError(f"only history tables can expire, which not all of {tables} are")
     oldest_kept = epoch_micros(now - timedelta(days=retention_days))
+    expired = []
     with store.transaction():
-        expired = [store.drop_parts(table, lambda part: int(part.label) < oldest_kept) for table in tables]
-    store.purge()
-    return sum(map(len, expired))
+        for table in tables:
+            expired += store.drop_parts(table, lambda part: int(part.label) < oldest_kept)
+    store.purge(part.folder for part in expired)
+    return len(expired)

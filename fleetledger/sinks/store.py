@@ -9,7 +9,7 @@ A store takes one writing job at a time and any number of readers.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any, NamedTuple, TypedDict
@@ -95,24 +95,26 @@ class Store:
     def transaction(self) -> Iterator[None]:
         """Publish all writes and marks of the block at its end, or none if it raises.
 
-        A transaction inside another is part of the outer one.
+        A transaction inside another is part of the outer one. What a commit replaces is kept until
+        the commit after it, for the sake of readers that are still busy with it.
         """
         if self._writing:
             yield
             return
-        self.purge()
-        committed = json.dumps(self._view())
+        committed, previously_live = json.dumps(self._view()), self._live_folders()
         self._writing = True
         try:
             yield
-            if json.dumps(self._state) != committed:
-                self._root.publish_text(_commit_file(self._commit + 1), json.dumps(self._state))
-                self._commit += 1
+            if json.dumps(self._state) == committed:
+                return
+            self._root.publish_text(_commit_file(self._commit + 1), json.dumps(self._state))
+            self._commit += 1
         except BaseException:
             self._state = json.loads(committed)
             raise
         finally:
             self._writing = False
+        self.purge(set(self._written_here) - previously_live)
 
     def replace(self, table: str, rows: DataFrame, key: Key | None = None) -> int:
         """Make ``rows`` the whole table, which they may be derived from. Returns their number."""
@@ -146,15 +148,14 @@ class Store:
     def set_mark(self, name: str, value: Any) -> None:
         self._draft()["marks"][name] = value
 
-    def purge(self) -> None:
-        """Delete the folders that this very object wrote and that no table uses any more.
+    def purge(self, folders: Iterable[str]) -> None:
+        """Delete those of ``folders`` that this very object wrote and that no table uses any more.
 
-        Each transaction starts with this, so a replaced table stays readable until the next one.
         Folders from earlier applications are never deleted; :meth:`retired_folders` lists them.
         """
         if self._writing:
             return
-        for name in set(self._written_here) - self._live_folders():
+        for name in self._written_here.keys() & (set(folders) - self._live_folders()):
             folder, subfolder = self._written_here.pop(name)
             folder.delete(subfolder)
 

@@ -50,9 +50,15 @@ def scan_lines(
 
 
 def land_bodies(files: DataFrame, path: str) -> None:
-    """Write the ``body`` of each of ``files`` as a file of its own, under ``file_id=<id>/``."""
-    bodies = files.select("file_id", "body").repartition(writer_count(files), "file_id")
-    text_writer(bodies, folder_per="file_id").text(path)
+    """Write the ``body`` of each of ``files`` as a file of its own, under ``shard=<n>/file_id=<id>/``.
+
+    The shards keep any one folder small, and give the readers' file listing a task per shard
+    rather than one per file.
+    """
+    writers = writer_count(files)
+    shard = F.pmod(F.xxhash64("file_id"), F.lit(8 * writers))
+    bodies = files.select(shard.alias("shard"), "file_id", "body").repartition(writers, "shard")
+    text_writer(bodies).partitionBy("shard", "file_id").text(path)
 
 
 def read_bodies(spark: SparkSession, path: str, may_be_empty: bool = True) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.keyed import latest
 from fleetledger.operators.ordered import sort_groups
+from fleetledger.operators.similarity import nearest_sets
 from fleetledger.plans.drift.queries import package_drift
 from fleetledger.plans.fleet.queries import group_baseline_deviations, top_packages_per_owner, weekly_installs
 from fleetledger.plans.timeline.queries import package_change_events, server_absence_spells, snapshot_diff
@@ -87,6 +88,17 @@ def test_a_very_long_package_list_is_not_carried_along_with_each_entry(spark, tm
     assert_same_rows(rows_of(query(spark, folder)), expected_rows(folder, query, query.__name__))
 
 
+def test_a_crowd_of_near_copies_is_matched_without_listing_its_pairs(spark):
+    shared = F.lit([f"base{n:02}" for n in range(13)])
+    own = F.array(*(F.concat(F.lit(prefix), F.col("id").cast("string")) for prefix in ("x", "y")))
+    # Set 0 has just one item of its own, which puts it at 13/16 from every other: all need a row.
+    items = F.concat(shared, F.when(F.col("id") == 0, F.slice(own, 1, 1)).otherwise(own))
+    peers = nearest_sets(spark.range(60_000).withColumn("items", items), guaranteed_from=0.8, slack=0.1)
+    found = dict(rows_of(peers.groupBy("similarity").count()))
+    assert set(found) <= {13 / 16, 13 / 17}
+    assert sum(found.values()) == 60_000
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())

@@ -72,21 +72,32 @@ def test_writes_need_a_transaction_and_matching_columns(spark, store):
 def test_only_folders_written_by_the_same_store_object_are_deleted(spark, store):
     with store.transaction():
         store.append("a", spark.range(3), label=F.col("id"))
-    first, second, third = (Path(store.path(part.folder)) for part in store.parts("a"))
+    folders = [part.folder for part in store.parts("a")]
+    first, second, third = (Path(store.path(folder)) for folder in folders)
 
     with store.transaction():
         store.drop_parts("a", lambda part: part.label == "0")
-    store.purge()
+    store.purge(folders)
     later = reopened(store)
     with later.transaction():
         later.drop_parts("a", lambda part: part.label == "1")
-    later.purge()
+    later.purge(folders)
 
     assert [folder.exists() for folder in (first, second, third)] == [False, True, True]
     assert later.retired_folders() == [str(second)]
     assert rows_of(later.read("a")) == [(2,)]
 
 
+def test_a_replaced_table_stays_readable_for_one_more_commit(spark, store):
+    folders = []
+    for size in (1, 2, 3):
+        with store.transaction():
+            store.replace("a", spark.range(size))
+        with store.transaction():
+            folders.append(Path(store.path(store.parts("a")[0].folder)))
+    assert [folder.exists() for folder in folders] == [False, True, True]
+
+
 def test_a_keyed_table_keeps_the_greatest_version_and_then_the_last_upsert(spark, store):
     table, schema = KeyedTable(store, "t", ["key"], ["version"]), "key string, version int, value string"
     table.upsert(frame(spark, schema, [("a", 2, "kept"), ("b", 1, "old"), (None, 1, "old"), ("d", 1, "alone")]))
