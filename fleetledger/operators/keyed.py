@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetledger.operators.joins import lookup
+
 Columns = Sequence[str | Column]
 
 # New surrogate ids are handed out in this many independent, interleaved sequences.
@@ -47,7 +49,7 @@ def absent_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
 
 def replace_children(stored: DataFrame, incoming: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Give each of ``parents`` its incoming rows, even if that is none. Other parents keep theirs."""
-    return stored.join(parents.select(key), key, "left_anti").unionByName(incoming)
+    return lookup(stored, parents.select(key), [key], "left_anti").unionByName(incoming)
 
 
 def with_new_ids(keys: DataFrame, id_column: str, above: int | Column) -> DataFrame:

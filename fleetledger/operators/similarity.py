@@ -50,11 +50,12 @@ def nearest_sets(sets: DataFrame, guaranteed_from: float, slack: float) -> DataF
 
 def _bucket_candidates(distinct: DataFrame) -> DataFrame:
     """Pairs (id, peer): each member with the head of its bucket, and the head with the runner-up."""
-    hashes = "transform(items, item -> xxhash64(item))"
-    hashed = distinct.withColumn("whole", once(F.expr(f"aggregate({hashes}, 0L, (a, b) -> a ^ b)")))
+    hashed = distinct.withColumn("hashes", once(F.expr("transform(items, item -> xxhash64(item))")))
+    # A set's hash is the XOR of its items', so leaving one item out is a single operation.
+    hashed = hashed.withColumn("whole", once(F.expr("aggregate(hashes, 0L, (a, b) -> a ^ b)")))
     buckets = F.concat(
         F.array("whole", *(_minhash(seed, depth) for seed, depth in enumerate(BUCKET_DEPTHS))),
-        F.expr("transform(items, item -> whole ^ xxhash64(item))"),
+        F.expr("transform(hashes, item -> whole ^ item)"),
     )
     members = materialize(hashed.select("id", "size", "copies", F.explode(buckets).alias("bucket")))
 
@@ -66,7 +67,7 @@ def _bucket_candidates(distinct: DataFrame) -> DataFrame:
 
 
 def _minhash(seed: int, depth: int) -> Column:
-    return F.expr(f"xxhash64(slice(sort_array(transform(items, item -> xxhash64({seed}, item))), 1, {depth}))")
+    return F.expr(f"xxhash64(slice(sort_array(transform(hashes, item -> item ^ xxhash64({seed}))), 1, {depth}))")
 
 
 def _prefix_candidates(sets: DataFrame, lowest_bar: float) -> DataFrame:

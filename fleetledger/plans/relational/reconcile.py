@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.keyed import latest
 from fleetledger.plans.relational.model import Inventory, spelled_links
 from fleetledger.plans.sightings import entries, identified
@@ -14,7 +15,7 @@ from fleetledger.schemas import BUILD
 def reconcile(inventory: Inventory, snapshot: DataFrame) -> DataFrame:
     """Per server on either side: where it is known, whether its owner differs, and its builds."""
     reported = latest(identified(snapshot).withColumn("server_id", F.lower("uuid")), ["server_id"], ["record_id"])
-    stored_builds = spelled_links(inventory).join(inventory.servers, "server_id", "left_semi")
+    stored_builds = lookup(spelled_links(inventory), inventory.servers, ["server_id"], "left_semi")
     both_sides = stored_builds.select("server_id", *BUILD, F.lit(True).alias("stored")).union(
         entries(reported, ["server_id"]).select("server_id", *BUILD, F.lit(False))
     )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -35,6 +38,23 @@ def submitted_settings() -> dict[str, str]:
     return {name: value for name in DEFAULT_SETTINGS if (value := SparkContext.getSystemProperty(name))}
 
 
+@contextmanager
+def shuffles_fitted_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """Within the block, shuffle into a partition per core unless a number has been configured.
+
+    A stream keeps the number it first started with for its state, where adaptive execution cannot
+    correct it, and Spark's own default of 200 fits neither one machine nor a large cluster.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one job's tail does not idle the cluster.
 

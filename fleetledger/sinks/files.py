@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+from fleetledger.session import SHUFFLE_PARTITIONS
+
 # RFC 4180: quotes are doubled, and blanks around a value are part of it.
 CSV_OPTIONS = {
     "header": "true",
@@ -61,7 +63,7 @@ def text_writer(rows: DataFrame, folder_per: str | None = None) -> DataFrameWrit
 def writer_count(rows: DataFrame) -> int:
     """A number of tasks for writing many files, which adaptive execution will not shrink."""
     spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 1), spark.sparkContext.defaultParallelism)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

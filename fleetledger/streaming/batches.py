@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fleetledger.session import shuffles_fitted_to_cluster
 from fleetledger.sinks.store import Store
 
 
@@ -48,7 +49,8 @@ def apply_batches(
             else:
                 raise RuntimeError(f"the checkpoint of {name} is at batch {batch_id}, but the store at {done}")
 
-    return triggered(stream, store, name, every).outputMode("update").foreachBatch(apply_once).start()
+    with shuffles_fitted_to_cluster(stream.sparkSession):
+        return triggered(stream, store, name, every).outputMode("update").foreachBatch(apply_once).start()
 
 
 class Feed(NamedTuple):

@@ -15,6 +15,7 @@ from fleetledger.plans.drift.queries import package_drift
 from fleetledger.plans.fleet.queries import group_baseline_deviations, top_packages_per_owner, weekly_installs
 from fleetledger.plans.timeline.queries import package_change_events, server_absence_spells, snapshot_diff
 from fleetledger.scratch import materialize, shared_folder, temporary_table
+from fleetledger.session import SHUFFLE_PARTITIONS, shuffles_fitted_to_cluster
 from tests.support import assert_same_rows, entry, expected_rows, final_plan, record, rows_of, settings, write_tables
 
 # Spark's size thresholds, scaled down so that test data counts as large.
@@ -99,6 +100,16 @@ def test_a_crowd_of_near_copies_is_matched_without_listing_its_pairs(spark):
     assert sum(found.values()) == 60_000
 
 
+def test_only_an_unset_number_of_shuffle_partitions_is_fitted_to_the_cluster(spark):
+    with settings(spark, {SHUFFLE_PARTITIONS: "1234"}):
+        with shuffles_fitted_to_cluster(spark):
+            assert spark.conf.get(SHUFFLE_PARTITIONS) == "1234"
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+        with shuffles_fitted_to_cluster(spark):
+            assert int(spark.conf.get(SHUFFLE_PARTITIONS)) == spark.sparkContext.defaultParallelism
+        assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
