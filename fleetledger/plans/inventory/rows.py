@@ -52,8 +52,11 @@ def keyed_package_rows(records: DataFrame, keep: Sequence[str], zones: Zones = Z
 
 
 def rollup_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:
-    """Per ``keep`` and ownership bucket: its records, list entries and distinct package names."""
-    return rollup_from_names(name_counts(records, keep), keep)
+    """Per ``keep`` and ownership bucket: its records, list entries and distinct package names.
+
+    The result is small, so it is gathered by ``keep``. Else every task would write a file for every run.
+    """
+    return rollup_from_names(name_counts(records, keep), keep).hint("rebalance", *keep)
 
 
 def name_counts(records: DataFrame, keep: Sequence[str]) -> DataFrame:
