@@ -72,5 +72,6 @@ def _assign_clusters(distinct: DataFrame, count: int, clusters: int) -> DataFram
     ordered = distinct.repartition(count // SETS_PER_TASK + 1, "set_id").sortWithinPartitions("set_id")
     hashing = HashingTF(inputCol="names", outputCol="features", numFeatures=HASHED_NAMES, binary=True)
     vectors = hashing.transform(ordered)
-    model = KMeans(k=clusters, seed=SEED, maxIter=10, weightCol="weight", predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).drop("features")
+    # The block solver fails when there are fewer distinct vectors than clusters.
+    k_means = KMeans(k=clusters, seed=SEED, maxIter=10, solver="row", weightCol="weight", predictionCol="cluster")
+    return k_means.fit(vectors).transform(vectors).drop("features")

@@ -90,6 +90,11 @@ def test_a_fleet_of_equal_servers_is_one_cluster(spark):
     assert rows_of(roles.role_clusters(fleet)) == [("a", 0, 2, 0.0), ("b", 0, 2, 0.0)]
 
 
+def test_fewer_kinds_of_server_than_clusters_get_a_cluster_each(spark):
+    fleet = records_frame(spark, [record(1, str(n), ["base", f"role{n % 3}"]) for n in range(6)])
+    assert set(rows_of(roles.role_clusters(fleet).drop("uuid"))) == {(cluster, 2, 0.0) for cluster in range(3)}
+
+
 def test_groups_are_predicted_well_on_held_out_servers(spark, data_root):
     assert roles.group_accuracy(mining.server_group_prediction(spark, str(data_root / "sf0.1"))) >= 0.85
 
