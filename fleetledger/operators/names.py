@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.ordered import numbered, sort_groups
-from fleetledger.scratch import materialize, materialize_and_count, materialize_and_measure
+from fleetledger.scratch import materialize, materialize_and_measure
 
 
 def unique_names(wishes: DataFrame, max_length: int) -> DataFrame:
@@ -28,29 +28,29 @@ def unique_names(wishes: DataFrame, max_length: int) -> DataFrame:
 
     ``turn`` must be unique, and the wished names no longer than ``max_length``.
     """
-    wishes, size = materialize_and_count(wishes.withColumn("folded", F.lower("name")))
-    rows = numbered(wishes, ["folded"], ["turn"], "claim", size).selectExpr("turn", "name", "claim > 1 AS waits")
+    wishes = wishes.withColumn("folded", F.lower("name"))
+    rows = numbered(wishes, ["folded"], ["turn"], "claim").selectExpr("turn", "name", "claim > 1 AS waits")
     while True:
-        suffixed, too_late = _serve_queues(rows, size, max_length)
+        suffixed, too_late = _serve_queues(rows, max_length)
         if too_late is None:
             return reduce(DataFrame.union, suffixed, rows.where("NOT waits").drop("waits"))
         rows = materialize(rows.join(too_late, "turn", "left").selectExpr("turn", "name", "nvl(loses, waits) AS waits"))
 
 
-def _serve_queues(rows: DataFrame, size: int, max_length: int) -> tuple[list[DataFrame], DataFrame | None]:
+def _serve_queues(rows: DataFrame, max_length: int) -> tuple[list[DataFrame], DataFrame | None]:
     """Name every row that ``waits``, or stop at the first holders found too late and return those."""
     keepers, suffixed = rows.where("NOT waits"), []
     for digits in count(1):
         lowest, capacity = 10 ** (digits - 1), 9 * 10 ** (digits - 1)
         line, seen = materialize_and_measure(
-            _line_up(rows, size, digits, max_length), holders=F.count("held_slot"), last_slot=F.max("queued")
+            _line_up(rows, digits, max_length), holders=F.count("held_slot"), last_slot=F.max("queued")
         )
         served = line.withColumnRenamed("queued", "slot")
         if seen["holders"]:
-            checked, seen = materialize_and_measure(_check_holders(line, size), losers=F.count_if("loses"))
+            checked, seen = materialize_and_measure(_check_holders(line), losers=F.count_if("loses"))
             if seen["losers"]:
                 return [], checked.where("loses").select("turn", "loses")
-            served, seen = materialize_and_measure(_step_over_holders(checked, size), last_slot=F.max("slot"))
+            served, seen = materialize_and_measure(_step_over_holders(checked), last_slot=F.max("slot"))
 
         placed = served.where(f"slot <= {capacity}")
         suffixed.append(placed.selectExpr("turn", f"concat(stem, slot + {lowest - 1}) AS name"))
@@ -59,7 +59,7 @@ def _serve_queues(rows: DataFrame, size: int, max_length: int) -> tuple[list[Dat
         rows = keepers.union(served.where(f"slot > {capacity}").select(*keepers.columns))
 
 
-def _line_up(rows: DataFrame, size: int, digits: int, max_length: int) -> DataFrame:
+def _line_up(rows: DataFrame, digits: int, max_length: int) -> DataFrame:
     """The queue and the holders of each pool that has a queue, with the number ``queued`` so far.
 
     A holder's ``held_slot`` counts from 1 within its pool.
@@ -70,11 +70,11 @@ def _line_up(rows: DataFrame, size: int, digits: int, max_length: int) -> DataFr
         f"IF(waits, left(name, {max_length - digits - 1}) || '_', left(name, length(name) - {digits})) AS stem",
         f"IF(waits, NULL, try_cast(right(name, {digits}) AS BIGINT) - {10 ** (digits - 1) - 1}) AS held_slot",
     ).withColumn("pool", F.lower("stem"))
-    in_turn = sort_groups(pooled, ["pool"], ["turn"], size)
+    in_turn = sort_groups(pooled, ["pool"], ["turn"])
     return in_turn.with_running_total("queued", F.expr("int(waits)"), "queue").where("queue > 0").rows()
 
 
-def _check_holders(line: DataFrame, size: int) -> DataFrame:
+def _check_holders(line: DataFrame) -> DataFrame:
     """Count the slots ``free_below`` each holder, and mark each that certainly ``loses`` its own.
 
     A holder is threatened if more rows queued before its turn than there are free slots below it.
@@ -85,7 +85,7 @@ def _check_holders(line: DataFrame, size: int) -> DataFrame:
     free_below = F.col("held_slot") - F.col("held_so_far")
     threatened = (holds & (F.col("queued") > free_below)).cast("int")
     counted = (
-        sort_groups(line, ["pool"], ["held_slot", "turn"], size)
+        sort_groups(line, ["pool"], ["held_slot", "turn"])
         .with_running_total("held_so_far", holds.cast("int"))
         .with_running_total("threatened_so_far", threatened)
         .rows()
@@ -94,7 +94,7 @@ def _check_holders(line: DataFrame, size: int) -> DataFrame:
     return counted.withColumns({"free_below": free_below, "loses": loses})
 
 
-def _step_over_holders(checked: DataFrame, size: int) -> DataFrame:
+def _step_over_holders(checked: DataFrame) -> DataFrame:
     """Give the n-th row of each queue the n-th slot that has no holder."""
     merged = checked.selectExpr("*", "IF(waits, queued - 1, free_below) AS free_ahead")
-    return numbered(merged, ["pool"], ["free_ahead", "waits", "turn"], "slot", size).where("waits")
+    return numbered(merged, ["pool"], ["free_ahead", "waits", "turn"], "slot").where("waits")

@@ -15,11 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
-from fleetledger.scratch import materialize, materialize_and_count
-
-# Input that is counted and found no larger than this is not worth slicing.
-SINGLE_SLICE_ROWS_SETTING = "spark.fleetledger.singleSliceRows"
-DEFAULT_SINGLE_SLICE_ROWS = 50_000
+from fleetledger.scratch import materialize
 
 _SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"
@@ -32,7 +28,6 @@ class SortedGroups:
     sliced: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    single_slice: bool
 
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE, _WHOLE_TABLE)
@@ -49,8 +44,6 @@ class SortedGroups:
         added = {name: F.sum(weight).over(self._within_slice().rowsBetween(Window.unboundedPreceding, 0))}
         if total:
             added[total] = F.sum(weight).over(_unbounded(self._within_slice()))
-        if self.single_slice:
-            return replace(self, sliced=self.sliced.withColumns(added))
 
         across = self._across_slices()
         summary = self._per_slice(F.sum(weight).alias("_sum")).withColumns(
@@ -68,9 +61,6 @@ class SortedGroups:
     def with_previous(self, name: str, value: Column) -> SortedGroups:
         """Add the previous row's ``value``, which must not be null itself (wrap it in a struct)."""
         previous = F.lag(value).over(self._within_slice())
-        if self.single_slice:
-            return replace(self, sliced=self.sliced.withColumn(name, previous))
-
         lasts = self._per_slice(F.max_by(value, F.struct(*self.order)).alias("_last"))
         summary = lasts.withColumn("_carried", F.lag("_last").over(self._across_slices()))
         return self._with_carry(summary.where("_carried IS NOT NULL"), {name: F.coalesce(previous, "_carried")})
@@ -92,29 +82,21 @@ class SortedGroups:
         return replace(self, sliced=joined.withColumns(dict(added)).drop(*helpers))
 
 
-def sort_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str], at_most: int | None = None) -> SortedGroups:
+def sort_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> SortedGroups:
     """Sort each ``key`` group ascending by ``order``, nulls first. An empty key means one group.
 
-    ``order`` should tell a group's rows apart, since rows that tie stay in one slice. The rows are
-    counted first, unless the caller already knows that there are ``at_most`` so many.
+    ``order`` should tell a group's rows apart, since rows that tie stay in one slice.
     """
-    if at_most is None:
-        rows, at_most = materialize_and_count(rows)
-    if at_most <= int(rows.sparkSession.conf.get(SINGLE_SLICE_ROWS_SETTING, str(DEFAULT_SINGLE_SLICE_ROWS))):
-        return SortedGroups(rows.coalesce(1).withColumn(_SLICE, F.spark_partition_id()), key, order, single_slice=True)
-
     sliced = rows.repartitionByRange(*key, *order).withColumn(_SLICE, F.spark_partition_id())
     if not key:
         sliced, key = sliced.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
     # The borders of the slices come from a sample, and must be the same for every reader.
-    return SortedGroups(materialize(sliced), key, order, single_slice=False)
+    return SortedGroups(materialize(sliced), key, order)
 
 
-def numbered(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, at_most: int | None = None
-) -> DataFrame:
+def numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1 without gaps."""
-    return sort_groups(rows, key, order, at_most).with_row_number(name).rows()
+    return sort_groups(rows, key, order).with_row_number(name).rows()
 
 
 def interpolated_quantile(value: Column, place: Column, size: Column, fraction: float) -> Column:

@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from fleetledger.operators.ordered import SINGLE_SLICE_ROWS_SETTING
 from fleetledger.session import get_session
 from fleetledger.sinks.store import Store
 from tests.odd_tables import odd_tables
@@ -53,7 +52,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture(params=["one slice", "many slices"])
 def any_slicing(request, spark):
-    """Runs a test once as small input is handled, and once as large input is."""
-    sliced = {SINGLE_SLICE_ROWS_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    """Runs a test once with small partitions merged, and once with groups that span partitions."""
+    sliced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, sliced if request.param == "many slices" else {}):
         yield
