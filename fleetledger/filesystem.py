@@ -30,6 +30,13 @@ class Folder:
         children = self._fs.listStatus(self._resolve(name))
         return sorted(f"{name}/{child.getPath().getName()}" for child in children if child.isDirectory())
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give files just written the suffix that their content calls for, where Spark's writer chose another."""
+        for file in self._fs.listStatus(self._resolve(".")):
+            name = file.getPath().getName()
+            if name.endswith(old) and not self._fs.rename(file.getPath(), self._resolve(name.removesuffix(old) + new)):
+                raise OSError(f"cannot rename {self.path(name)}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:
