@@ -53,14 +53,15 @@ def build_intervals(records: DataFrame) -> DataFrame:
     return series.where("added").drop("added")
 
 
-def change_events(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def change_events(records: DataFrame, keep: Sequence[str] = (), order: Sequence[str] = ("run_id",)) -> DataFrame:
     """What was installed, removed, upgraded or downgraded since each server's previous sighting.
 
     Of several builds of one package and arch, the highest stands for it. ``keep`` names further
-    columns of the later sighting to pass on.
+    columns of the later sighting to pass on, and ``order`` says which sighting is the later.
     """
     sighting = ["uuid", "run_id", *keep]
-    listed = _both_lists(_steps(records).where("previous_run IS NOT NULL"), sighting).dropna(subset=list(BUILD))
+    steps = _steps(records, order).where("previous_run IS NOT NULL")
+    listed = _both_lists(steps, sighting).dropna(subset=list(BUILD))
     build = F.struct(*_VERSIONED)
     slots = listed.groupBy(*sighting, "package", "arch").agg(
         F.sort_array(F.collect_list(F.when(~F.col("is_after"), build))).alias("old"),
@@ -97,9 +98,9 @@ def _builds() -> Column:
     return F.coalesce(package_list(*BUILD), F.array())
 
 
-def _steps(records: DataFrame) -> DataFrame:
+def _steps(records: DataFrame, order: Sequence[str] = ("run_id",)) -> DataFrame:
     """Each sighting as ``number`` of ``total``, with its builds (``after``) and the previous ones."""
-    in_order = Window.partitionBy("uuid").orderBy("run_id")
+    in_order = Window.partitionBy("uuid").orderBy(*order)
     all_runs = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seen = sightings(records).withColumn("after", _builds())
     return seen.withColumns(

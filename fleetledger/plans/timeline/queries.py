@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.plans.timeline import identity, packages, rollouts, servers, summaries, trends
+from fleetledger.plans.timeline import advisories, identity, packages, rollouts, servers, summaries, trends
 from fleetledger.scratch import job_folder
 from fleetledger.sinks.files import write_table
 from fleetledger.sources.tables import Tables
@@ -40,7 +40,20 @@ def owner_upgrade_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolled_back_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The builds that servers were downgraded from, which points at bad releases."""
-    return rollouts.rollbacks(Tables(spark, data_dir).records)
+    tables = Tables(spark, data_dir)
+    return rollouts.rollbacks(tables.records, tables.runs)
+
+
+def vulnerable_servers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The servers that run a version under a security advisory today, and for how many days they have."""
+    tables = Tables(spark, data_dir)
+    return advisories.open_exposures(tables.records, tables.runs, tables.advisories)
+
+
+def advisory_remediation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner and severity: how many exposures to advisories were closed, how fast, and how many came back."""
+    tables = Tables(spark, data_dir)
+    return advisories.remediation(tables.records, tables.runs, tables.advisories)
 
 
 def fleet_as_of_date(spark: SparkSession, data_dir: str, dates: str = "2025-12-31,2026-02-28,2026-03-26") -> DataFrame:
@@ -104,7 +117,7 @@ def approx_unique_builds(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_install_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the installed software is, per run and service level."""
     tables = Tables(spark, data_dir)
-    return summaries.install_age_quantiles(tables.spread_records, tables.runs)
+    return summaries.install_age_quantiles(tables.records, tables.runs)
 
 
 def approx_common_builds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""How upgrades go: how long each owner takes to follow, and which versions get rolled back."""
+"""How upgrades go: how long each owner takes to follow, and which versions get rolled back.
+
+Sightings are compared in the order of the days they describe. In load order, an older snapshot that
+was loaded late would turn that day's upgrades into rollbacks, and then count them a second time.
+"""
 
 from __future__ import annotations
 
@@ -17,10 +21,9 @@ def upgrade_delays(records: DataFrame, runs: DataFrame) -> DataFrame:
     Delays are whole days between snapshot dates, so there are few distinct ones. They are counted
     first, and the exact percentiles are taken from those counts.
     """
-    days = runs.select("run_id", "snapshot_date")
-    listed = entries(records.join(days, "run_id"), ["snapshot_date"])
+    listed = entries(_dated(records, runs), ["snapshot_date"])
     debuts = listed.groupBy(*BUILD).agg(F.min("snapshot_date").alias("debut"))
-    upgrades = change_events(records, keep=["owner"]).where("event = 'upgraded'").join(days, "run_id")
+    upgrades = _changes(records, runs).where("event = 'upgraded'")
     to_build = upgrades.withColumnsRenamed({"new_version": "version", "new_release": "release"})
     delay = F.datediff("snapshot_date", "debut")
     delays = lookup(to_build, debuts, BUILD).groupBy("owner", delay.alias("days")).count()
@@ -32,10 +35,10 @@ def upgrade_delays(records: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def rollbacks(records: DataFrame) -> DataFrame:
+def rollbacks(records: DataFrame, runs: DataFrame) -> DataFrame:
     """The builds that servers moved back from: how often, against how often they moved up to them."""
     upgraded = F.col("event") == "upgraded"
-    moves = change_events(records, keep=["owner"]).where("event IN ('upgraded', 'downgraded')")
+    moves = _changes(records, runs).where("event IN ('upgraded', 'downgraded')")
     higher = {
         part: F.when(upgraded, F.col(f"new_{part}")).otherwise(F.col(f"old_{part}")) for part in ("version", "release")
     }
@@ -44,5 +47,13 @@ def rollbacks(records: DataFrame) -> DataFrame:
         F.count_if(upgraded).alias("upgrades"),
         F.count_if(~upgraded).alias("rollbacks"),
         F.count_distinct(F.when(~upgraded, F.col("owner"))).alias("owners"),
-        F.max(F.when(~upgraded, F.col("run_id"))).alias("last_rollback_run"),
+        F.max(F.when(~upgraded, F.col("snapshot_date"))).alias("last_rollback"),
     ).where("rollbacks > 0")
+
+
+def _dated(records: DataFrame, runs: DataFrame) -> DataFrame:
+    return records.join(runs.select("run_id", "snapshot_date"), "run_id")
+
+
+def _changes(records: DataFrame, runs: DataFrame) -> DataFrame:
+    return change_events(_dated(records, runs), keep=["owner", "snapshot_date"], order=["snapshot_date", "run_id"])

@@ -4,9 +4,7 @@ WITH debuts AS (
 )
 SELECT owner, count(*) AS upgrades, quantile_cont(snapshot_date - debut, 0.5) AS median_days,
        quantile_cont(snapshot_date - debut, 0.9) AS p90_days, max(snapshot_date - debut)::INT AS max_days
-FROM {{change_events}}
-JOIN {{sightings}} USING (uuid, run_id)
-JOIN snapshot_runs USING (run_id)
+FROM {{version_moves}}
 JOIN debuts USING (package, new_version, new_release, arch)
 WHERE event = 'upgraded'
 GROUP BY owner

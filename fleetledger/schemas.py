@@ -34,6 +34,9 @@ DB_PACKAGE_VERSIONS = (
     "package_version_id bigint, package_id bigint, version string, release string, arch string"
 )
 DB_SERVER_PACKAGES = "server_id string, package_version_id bigint, install_time timestamp"
+ADVISORIES = (
+    "advisory_id bigint, package string, published date, severity string, first_affected string, fixed_version string"
+)
 
 PROJECTS = "project_id bigint, path_with_namespace string, readable boolean"
 PROJECT_REQUESTS = "request_id bigint, identifiers string"

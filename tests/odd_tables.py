@@ -95,9 +95,17 @@ def odd_tables(seed):
         "project_requests": _project_requests(rng),
         "merge_requests": fetches,
         "mr_approvals": answers,
+        "advisories": _advisories(rng),
     }
 
 
+def _advisories(rng):
+    """Bounds may be open, equal or swapped, and publication unknown or on and after the last snapshot date."""
+    days = (None, date(2020, 1, 1), date(2020, 1, 1), date(2025, 12, 31), date(2026, 3, 31), date(2026, 4, 1))
+    choices = ((*COMMON_NAMES, "tool1", "nowhere"), days, ("high", "High", None), VERSIONS, VERSIONS)
+    return [(n, *map(rng.choice, choices)) for n in range(80)]
+
+
 def _runs():
     """Run 4 is exactly 90 days old, 7 is loaded late, 8 is empty, and the last date comes back."""
     runs = {

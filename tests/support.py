@@ -29,6 +29,7 @@ TABLES = (
     "project_requests",
     "merge_requests",
     "mr_approvals",
+    "advisories",
 )
 
 
