@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions.evaluation import once
 from fleetledger.operators.joins import lookup
 from fleetledger.scratch import materialize
 
@@ -18,36 +19,48 @@ def predict_leaving_one_out(sets: DataFrame, smoothing: float = 0.1) -> DataFram
     Returns (id, predicted, confidence), with no row if there is no other example to learn from.
     The multinomial model is nothing but counts, so leaving an example out is a subtraction: one
     pass gives what cross-validation with a fold per example would. The counts stay in a table, so
-    the number of distinct items is not limited by any one machine.
+    the number of distinct items is not limited by any one machine. Each item has one row there, with
+    its counts for all labels, and sets that are equal in items and label are scored once.
     """
-    # Every set also holds a null item. Its count per label is that label's number of examples.
-    item = F.explode(F.array_append("items", None))
-    held = sets.withColumn("size", F.size("items")).select("id", "label", "size", item.alias("item"))
-    counts = materialize(held.groupBy("item", F.col("label").alias("candidate")).count())
-    vocabulary = F.greatest(counts.agg(F.count_distinct("item")).scalar(), F.lit(1))
-    labelled = counts.where("candidate IS NOT NULL")
-    priors = labelled.groupBy("candidate").agg(
-        F.sum(F.when(F.col("item").isNull(), F.col("count"))).alias("count"),
-        F.sum(F.when(F.col("item").isNotNull(), F.col("count")).otherwise(0)).alias("label_items"),
+    kinds = materialize(sets.groupBy("items", "label").agg(F.min("id").alias("kind"), F.count("*").alias("copies")))
+    held = kinds.select("kind", "label", "copies", F.explode("items").alias("item"))
+    counts = materialize(held.groupBy("item", "label").agg(F.sum("copies").alias("holders")))
+    totals = kinds.where("label IS NOT NULL").groupBy("label").agg(
+        F.sum("copies").alias("examples"), F.sum(F.col("copies") * F.size("items")).alias("items")
     )
-    model = labelled.where("item IS NOT NULL").unionByName(priors, allowMissingColumns=True)
-
-    own, size = F.col("candidate").eqNullSafe(F.col("label")).cast("int"), F.col("size")
-    others = F.col("count") - own
-    prior = F.log(others) - size * F.log(F.col("label_items") - own * size + vocabulary * smoothing)
-    evidence = F.when(F.col("item").isNull(), prior).otherwise(F.log1p(others / smoothing))
-    scores = (
-        lookup(held, model, ["item"])
-        .where(others > 0)
-        .withColumn("evidence", (evidence * _SCALE).cast("long"))
-        .groupBy("id", "candidate")
-        .agg(F.sum("evidence").alias("score"))
+    candidates = materialize(totals.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("candidates"))).scalar()
+    vocabulary = max(counts.agg(F.count_distinct("item")).first()[0], 1)
+
+    def own(candidate: Column) -> Column:
+        return candidate["label"].eqNullSafe(F.col("label")).cast("int")
+
+    def prior(candidate: Column) -> Column:
+        size = F.size("items")
+        other_examples, other_items = candidate["examples"] - own(candidate), candidate["items"] - own(candidate) * size
+        return _scaled(F.log(other_examples) - size * F.log(other_items + vocabulary * smoothing))
+
+    def with_evidence(scores: Column, holders: Column) -> Column:
+        evidence = F.zip_with("candidates", holders, lambda one, count: F.log1p((count - own(one)) / smoothing))
+        return F.zip_with(scores, evidence, lambda score, more: score + _scaled(more))
+
+    by_label = F.map_from_entries(F.collect_list(F.struct("label", "holders")))
+    sparse = counts.where("label IS NOT NULL").groupBy("item").agg(by_label.alias("by_label"))
+    model = sparse.withColumn("candidates", candidates).selectExpr(
+        "item", "transform(candidates, one -> zeroifnull(try_element_at(by_label, one.label))) AS holders"
     )
-    return _most_likely(scores)
+    gathered = lookup(held, model, ["item"], "left").groupBy("kind").agg(F.collect_list("holders").alias("holders"))
+    scores = F.aggregate(F.coalesce("holders", F.array()), F.transform("candidates", prior), with_evidence)
+    scored = kinds.join(gathered, "kind", "left").withColumn("candidates", candidates).withColumn("scores", scores)
+    return lookup(sets, _most_likely(scored), ["items", "label"]).select("id", "predicted", "confidence")
+
+
+def _scaled(log_probability: Column) -> Column:
+    return (log_probability * _SCALE).cast("long")
 
 
-def _most_likely(scores: DataFrame) -> DataFrame:
-    best_first = Window.partitionBy("id").orderBy(F.desc("score"), "candidate")
-    odds_against_best = F.exp((F.col("score") - F.first("score").over(best_first)) / _SCALE)
-    compared = scores.withColumns({"predicted": F.first("candidate").over(best_first), "odds": odds_against_best})
-    return compared.groupBy("id", "predicted").agg((1 / F.sum("odds")).alias("confidence"))
+def _most_likely(scored: DataFrame) -> DataFrame:
+    """A label without any other example has a null score. Of labels that tie, the first wins."""
+    odds = f"aggregate(scores, 0D, (total, score) -> total + zeroifnull(exp((score - best) / {_SCALE}D)))"
+    ranked = scored.withColumn("best", once(F.array_max("scores"))).where("best IS NOT NULL")
+    predicted = "candidates[int(array_position(scores, best)) - 1].label"
+    return ranked.selectExpr("items", "label", f"{predicted} AS predicted", f"1 / {odds} AS confidence")

@@ -1,102 +1,60 @@
 """For each set, another that is nearly the most similar one by Jaccard similarity.
 
-Three steps, each of which only handles what the one before left open:
-
-1. Equal sets are grouped, so any number of copies costs one row from then on.
-2. Sets share a bucket if their MinHash agrees, or if they are equal but for one item each. Every
-   set is compared with the most typical set of each of its buckets. That is linear even in a huge
-   bucket, and settles every set whose match leaves too little to gain.
-3. The few sets still open are searched exactly, by prefix and position filtering (Xiao et al.,
-   "Efficient Similarity Joins for Near Duplicate Detection", 2008), for a clearly better match.
+Equal sets are grouped first, so any number of copies costs one row. Distinct sets share a bucket if a
+band of their MinHash signatures agrees, or if they are equal but for one item each. Every set is
+compared with the most typical set of each of its buckets only. The comparisons per set are therefore
+bounded, however large a crowd of similar sets it is in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.evaluation import once
-from fleetledger.operators.joins import lookup, with_group_aggregates
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.keyed import top_per_key
 from fleetledger.scratch import materialize
 
-# One MinHash bucket per entry: sets share it if this many of their lowest item hashes agree.
-BUCKET_DEPTHS = (3, 3, 3, 3, 5, 5, 8, 8)
-
-# Keeps floating-point error on the safe side of the exact filters.
-_EPSILON = 1e-9
+# One band per entry: sets share it if this many of their lowest item hashes agree. Sets that are 0.8
+# similar share none less than once in 10,000 times. The deep bands tell near from nearer in a crowd.
+BAND_DEPTHS = (3, 5, 7, 10) * 8
 
 
-def nearest_sets(sets: DataFrame, guaranteed_from: float, slack: float) -> DataFrame:
+def nearest_sets(sets: DataFrame) -> DataFrame:
     """Match ``sets`` (id, items), whose items are sorted, distinct and not empty.
 
-    Returns at most one row (id, peer, similarity) per set, with the exact similarity. Every set
-    whose best possible peer reaches ``guaranteed_from`` gets one within ``slack`` of that best, and
-    a set with an equal one always gets that. Other sets get the best peer met on the way, if any.
+    Returns at most one row (id, peer, similarity) per set: the best peer met, with the exact
+    similarity. A set with an equal one always gets that.
     """
     groups = materialize(
         sets.groupBy("items").agg(F.min("id").alias("id"), F.max("id").alias("last_id"), F.count("*").alias("copies"))
     )
     copied = lookup(sets, groups.where("copies > 1").withColumnRenamed("id", "first_id"), ["items"])
     twins = copied.selectExpr("id", "IF(id = first_id, last_id, first_id) AS peer", "1D AS similarity")
+    measured = _measured(bucket_candidates(groups), groups)
+    return twins.union(top_per_key(measured, ["id"], [F.desc("similarity"), "peer"], 1).drop("rank"))
 
-    distinct = groups.selectExpr("id", "items", "size(items) AS size", "copies")
-    rough = materialize(_best(_measured(_bucket_candidates(distinct), distinct)))
-    bar = F.greatest(F.col("similarity") + slack, F.lit(guaranteed_from)) - _EPSILON
-    with_bars = distinct.join(rough, "id", "left").withColumn("bar", F.when(F.col("copies") == 1, bar))
-    exact = _measured(_prefix_candidates(with_bars, guaranteed_from - _EPSILON), distinct)
-    return twins.union(_best(rough.union(exact)))
 
-
-def _bucket_candidates(distinct: DataFrame) -> DataFrame:
+def bucket_candidates(distinct: DataFrame) -> DataFrame:
     """Pairs (id, peer): each member with the head of its bucket, and the head with the runner-up."""
     hashed = distinct.withColumn("hashes", once(F.expr("transform(items, item -> xxhash64(item))")))
     # A set's hash is the XOR of its items', so leaving one item out is a single operation.
     hashed = hashed.withColumn("whole", once(F.expr("aggregate(hashes, 0L, (a, b) -> a ^ b)")))
-    buckets = F.concat(
-        F.array("whole", *(_minhash(seed, depth) for seed, depth in enumerate(BUCKET_DEPTHS))),
-        F.expr("transform(hashes, item -> whole ^ item)"),
-    )
-    members = materialize(hashed.select("id", "size", "copies", F.explode(buckets).alias("bucket")))
+    lowest = "slice(sort_array(transform(hashes, item -> xxhash64(item, band))), 1, depth)"
+    bands = f"transform(array{BAND_DEPTHS}, (depth, band) -> xxhash64({lowest}))"
+    bucket = f"explode(concat(array(whole), transform(hashes, item -> whole ^ item), {bands})) AS bucket"
+    members = materialize(hashed.selectExpr("id", "size(items) AS size", "copies", bucket))
 
     most_typical = F.min(F.struct(-F.col("copies"), "size", "id"))["id"]
     heads = members.groupBy("bucket").agg(most_typical.alias("peer"), F.count("*").alias("members"))
     pairs = lookup(members, heads.where("members > 1"), ["bucket"]).where("id != peer")
     runners_up = pairs.groupBy("bucket", "peer").agg(most_typical.alias("id"))
-    return pairs.where("copies = 1").select("id", "peer").union(runners_up.select("peer", "id"))
-
-
-def _minhash(seed: int, depth: int) -> Column:
-    return F.expr(f"xxhash64(slice(sort_array(transform(hashes, item -> item ^ xxhash64({seed}))), 1, {depth}))")
-
-
-def _prefix_candidates(sets: DataFrame, lowest_bar: float) -> DataFrame:
-    """Every pair that can reach the first set's ``bar``: they share one of their rarest items.
-
-    Whether a pair can depends only on the two sizes and the item's place in each. That is decided
-    per class of peers, so the pairs in a crowd of sets that are alike but not enough never arise.
-    """
-    held = sets.select("id", "size", "bar", F.explode("items").alias("item"))
-    counted = with_group_aggregates(held, ["item"], F.count("*").alias("holders"))
-    place = F.expr("row_number() OVER (PARTITION BY id ORDER BY holders, item)")
-    ranked = counted.withColumn("remaining", F.col("size") - place + 1)
-    prefixes = materialize(ranked.where((F.col("remaining") >= F.col("size") * lowest_bar) & (F.col("holders") > 1)))
-
-    probes = prefixes.where("remaining >= size * bar AND size / (size + 1) >= bar")
-    index = prefixes.selectExpr("item", "id AS peer", "size AS peer_size", "remaining AS peer_remaining")
-    most_shared = F.least("remaining", "peer_remaining")
-    can_reach = most_shared / (F.col("size") + F.col("peer_size") - most_shared) >= F.col("bar")
-    peer_class = ["item", "peer_size", "peer_remaining"]
-    promising = lookup(probes, index.select(*peer_class).distinct(), ["item"]).where(can_reach)
-    return promising.join(index, peer_class).where("id != peer").select("id", "peer")
+    return pairs.where("copies = 1").select("id", "peer").union(runners_up.select("peer", "id")).distinct()
 
 
 def _measured(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
-    own = lookup(pairs.distinct(), distinct.where("copies = 1").select("id", "items"), ["id"])
+    own = lookup(pairs, distinct.where("copies = 1").select("id", "items"), ["id"])
     both = lookup(own, distinct.selectExpr("id AS peer", "items AS peer_items"), ["peer"])
     shared = F.size(F.array_intersect("items", "peer_items"))
     return both.select("id", "peer", (shared / (F.size("items") + F.size("peer_items") - shared)).alias("similarity"))
-
-
-def _best(measured: DataFrame) -> DataFrame:
-    return top_per_key(measured, ["id"], [F.desc("similarity"), "peer"], 1).drop("rank")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.dates import leading_date
@@ -15,8 +15,11 @@ from fleetledger.operators.ordered import sort_groups
 from fleetledger.plans.merge_requests.report import REQUEST
 from fleetledger.scratch import job_folder, materialize_and_measure
 
-# Features are hashed, so the model never grows beyond this many weights.
-MAX_FEATURES = 2**22
+# A trait hashes to one of these slots however many examples there are. Only slots in use get a weight.
+FEATURE_SLOTS = 2**22
+
+# Training ends when the loss stops falling. If this many steps are not enough, the job fails.
+MAX_ITERATIONS = 1000
 
 # The precision of the Gaussian prior on each weight. It keeps rarely seen authors near the average.
 PRIOR_PRECISION = 5.0
@@ -34,11 +37,11 @@ def predict_merges(requests: DataFrame, cutoff: date) -> DataFrame:
     examples, merged = seen["examples"], seen["merged"]
     scored = described.where(F.col("created") >= cutoff)
     if 0 < merged < examples:
-        size = min(2 ** (examples.bit_length() + 1), MAX_FEATURES)
-        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=size, binary=True)
-        training = hashing.transform(described.where(is_example)).withColumn("label", F.col("outcome").cast("double"))
-        model = LogisticRegression(regParam=PRIOR_PRECISION / examples, standardization=False, maxIter=30).fit(training)
-        scored = _as_saved(model, requests.sparkSession).transform(hashing.transform(scored))
+        training = described.where(is_example).withColumn("label", F.col("outcome").cast("double"))
+        slots = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=FEATURE_SLOTS, binary=True)
+        vectors = slots.fit(training)
+        model = _fit(vectors.transform(training), examples)
+        scored = _as_saved(model, requests.sparkSession).transform(vectors.transform(scored))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((merged + 1) / (examples + 2))
@@ -61,6 +64,18 @@ def prediction_quality(predictions: DataFrame) -> dict[str, float | None]:
     ).first().asDict()
 
 
+def _fit(training: DataFrame, examples: int) -> LogisticRegressionModel:
+    regression = LogisticRegression(regParam=PRIOR_PRECISION / examples, standardization=False, maxIter=MAX_ITERATIONS)
+    model = regression.fit(training)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the merge model has not converged in {MAX_ITERATIONS} steps")
+    return model
+
+
+def _slot(trait: Column) -> Column:
+    return F.pmod(F.xxhash64(trait), F.lit(FEATURE_SLOTS)).cast("string")
+
+
 def _as_saved(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
     """Save the model and load it again, which also sheds its training summary.
 
@@ -72,7 +87,7 @@ def _as_saved(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRe
 
 
 def _describe(requests: DataFrame) -> DataFrame:
-    """Per dated request its outcome and ``traits``: project, author, weekday and title words."""
+    """Per dated request its outcome and the slots of its ``traits``: project, author, weekday and title words."""
     created, state = F.col("created"), F.col("state")
     words = F.regexp_extract_all(F.lower(F.coalesce("title", F.lit(""))), F.lit(r"\p{L}+"), 0)
     known = {
@@ -87,5 +102,5 @@ def _describe(requests: DataFrame) -> DataFrame:
         *REQUEST,
         created,
         F.when(state.isin("merged", "closed"), state == "merged").alias("outcome"),
-        F.concat(F.array(*labelled), words).alias("traits"),
+        F.transform(F.concat(F.array(*labelled), words), _slot).alias("traits"),
     )

@@ -2,54 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
+from fleetledger.operators.k_means import cluster_sets
 from fleetledger.operators.naive_bayes import predict_leaving_one_out
 from fleetledger.operators.similarity import nearest_sets
 from fleetledger.plans.sightings import holdings
-from fleetledger.scratch import materialize, materialize_and_measure
+from fleetledger.scratch import materialize
 
-# Names are hashed for clustering, so the centres keep one size however large the catalogue is.
-HASHED_NAMES = 2**13
-SETS_PER_TASK = 20_000
-SEED = 7
 
-
-def nearest_peers(fleet: DataFrame, guaranteed_from: float = 0.8, slack: float = 0.1, floor: float = 0.7) -> DataFrame:
-    """For each server another with nearly the same packages, if one at least ``floor`` similar is met.
-
-    A server whose best possible peer reaches ``guaranteed_from`` always gets one within ``slack``.
-    """
+def nearest_peers(fleet: DataFrame, floor: float = 0.7) -> DataFrame:
+    """For each server another with nearly the same packages, if one at least ``floor`` similar is met."""
     sets = materialize(holdings(fleet).toDF("id", "items")).where("size(items) > 0")
-    peers = nearest_sets(sets, guaranteed_from, slack).toDF("uuid", "peer_uuid", "similarity")
-    return peers.where(F.col("similarity") >= floor)
+    return nearest_sets(sets).toDF("uuid", "peer_uuid", "similarity").where(F.col("similarity") >= floor)
 
 
 def role_clusters(fleet: DataFrame, clusters: int = 24) -> DataFrame:
     """k-means over the servers that hold anything, with each one's distance to its cluster's mean.
 
-    Equal servers are clustered once, with a weight. Distances are exact: they are taken afterwards
-    from the real names, not from the hashed vectors.
+    Equal servers are clustered once, with a weight.
     """
-    servers = materialize(holdings(fleet)).where("size(names) > 0")
-    distinct, seen = materialize_and_measure(
-        servers.groupBy("names").agg(F.min("uuid").alias("set_id"), F.count("*").alias("weight")), sets=F.count("*")
-    )
-    assigned = materialize(_assign_clusters(distinct, seen["sets"], clusters))
-    held = assigned.select("set_id", "cluster", "weight", F.explode("names").alias("package"))
-    holders = held.groupBy("cluster", "package").agg(F.sum("weight").alias("holders"))
-    sizes = assigned.groupBy("cluster").agg(F.sum("weight").alias("cluster_size"))
-    norms = holders.groupBy("cluster").agg(F.sum(F.pow("holders", 2)).alias("squares")).join(sizes, "cluster")
-    overlaps = lookup(held, holders, ["cluster", "package"]).groupBy("set_id").agg(F.sum("holders").alias("overlap"))
-
-    distance = F.expr("greatest(size(names) - 2 * overlap / cluster_size + squares / pow(cluster_size, 2), 0D)")
-    measured = lookup(assigned.join(overlaps, "set_id"), norms, ["cluster"])
-    measured = measured.select("names", "cluster", "cluster_size", distance.alias("squared_distance"))
-    return lookup(servers, measured, ["names"]).drop("names")
+    servers = materialize(holdings(fleet).toDF("uuid", "items")).where("size(items) > 0")
+    distinct = materialize(servers.groupBy("items").agg(F.min("uuid").alias("id"), F.count("*").alias("weight")))
+    return lookup(servers, cluster_sets(distinct, clusters), ["items"]).drop(*distinct.columns)
 
 
 def predict_groups(fleet: DataFrame) -> DataFrame:
@@ -63,15 +40,3 @@ def group_accuracy(predictions: DataFrame) -> float | None:
     """The share of servers with a group whose held-out prediction is that group."""
     correct = F.col("predicted_group").eqNullSafe(F.col("server_group")).cast("int")
     return predictions.where("server_group IS NOT NULL").agg(F.avg(correct)).first()[0]
-
-
-def _assign_clusters(distinct: DataFrame, count: int, clusters: int) -> DataFrame:
-    if count < 2:
-        return distinct.withColumn("cluster", F.lit(0))
-    # The seeding samples by partition and row order, so both are made to follow from the data alone.
-    ordered = distinct.repartition(count // SETS_PER_TASK + 1, "set_id").sortWithinPartitions("set_id")
-    hashing = HashingTF(inputCol="names", outputCol="features", numFeatures=HASHED_NAMES, binary=True)
-    vectors = hashing.transform(ordered)
-    # The block solver fails when there are fewer distinct vectors than clusters.
-    k_means = KMeans(k=clusters, seed=SEED, maxIter=10, solver="row", weightCol="weight", predictionCol="cluster")
-    return k_means.fit(vectors).transform(vectors).drop("features")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger import schemas
+from fleetledger.plans.merge_requests import prediction
 from fleetledger.plans.merge_requests import queries as merge_requests
 from fleetledger.plans.merge_requests.prediction import predict_merges, prediction_quality
 from fleetledger.plans.mining import queries as mining
@@ -95,6 +96,12 @@ def test_fewer_kinds_of_server_than_clusters_get_a_cluster_each(spark):
     assert set(rows_of(roles.role_clusters(fleet).drop("uuid"))) == {(cluster, 2, 0.0) for cluster in range(3)}
 
 
+def test_roles_stay_apart_among_tens_of_thousands_of_names(spark):
+    lists = [[f"{role}{n}" for n in range(size)] for role, size in (("a", 30_000), ("a", 29_990), ("b", 30_000))]
+    fleet = records_frame(spark, [record(1, str(n), names) for n, names in enumerate(lists)])
+    assert rows_of(roles.role_clusters(fleet, 2).drop("cluster")) == [("0", 2, 2.5), ("1", 2, 2.5), ("2", 1, 0)]
+
+
 def test_groups_are_predicted_well_on_held_out_servers(spark, data_root):
     assert roles.group_accuracy(mining.server_group_prediction(spark, str(data_root / "sf0.1"))) >= 0.85
 
@@ -183,6 +190,12 @@ def test_a_merge_probability_ignores_what_happened_after_opening(spark):
     assert closed[3] == merged[3] > unknown[3] > doubtful[3]
 
 
+def test_a_merge_model_that_has_not_converged_is_refused(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(prediction, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="converged"):
+        merge_requests.mr_merge_prediction(spark, odd_dir)
+
+
 def test_history_of_one_outcome_gives_a_cautious_constant(spark):
     fetches = [fetch(1, 1, state="merged", created_at="2025-01-01"), fetch(1, 2, created_at="2025-07-01")]
     predicted = predict_merges(frame(spark, schemas.MERGE_REQUESTS, fetches), date(2025, 6, 1))
