@@ -1,4 +1,4 @@
-"""Row numbers, running totals, predecessors and exact quantiles for groups of any size.
+"""Row numbers, running totals and exact quantiles for groups of any size.
 
 A plain window sorts each group in one task. Here the rows are cut into slices by range over the
 group key *and* the order, so a hot group spans many slices. Windows run within a slice, and each
@@ -58,13 +58,6 @@ class SortedGroups:
             added[total] = F.coalesce("_total", added[total])
         return self._with_carry(summary.where("_slices > 1"), added)
 
-    def with_previous(self, name: str, value: Column) -> SortedGroups:
-        """Add the previous row's ``value``, which must not be null itself (wrap it in a struct)."""
-        previous = F.lag(value).over(self._within_slice())
-        lasts = self._per_slice(F.max_by(value, F.struct(*self.order)).alias("_last"))
-        summary = lasts.withColumn("_carried", F.lag("_last").over(self._across_slices()))
-        return self._with_carry(summary.where("_carried IS NOT NULL"), {name: F.coalesce(previous, "_carried")})
-
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.key, _SLICE).orderBy(*self.order)
 

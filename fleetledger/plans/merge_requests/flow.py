@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.dates import MICROS_PER_HOUR, instant, leading_date, micros_between, utc_date
@@ -62,18 +62,21 @@ def open_backlog(fetches: DataFrame) -> DataFrame:
 
 
 def state_changes(fetches: DataFrame) -> DataFrame:
-    """Every fetch that found a request in another state than the fetch before it did."""
-    seen = fetches.select(*REQUEST, "fetched_at", "state").distinct()
+    """Every fetch that found a request in another state than the fetch before it did.
+
+    Without its repeats a request has one row per sync, which is few enough for a plain window.
+    """
+    by_time = Window.partitionBy(*REQUEST).orderBy("fetched_at")
     changes = (
-        sort_groups(seen, REQUEST, ["fetched_at"])
-        .with_previous("previous", F.struct("state", "fetched_at"))
-        .where(F.expr("previous IS NOT NULL AND NOT previous.state <=> state"))
-        .with_row_number("change_no")
-        .rows()
+        fetches.select(*REQUEST, "fetched_at", "state")
+        .distinct()
+        .withColumn("previous", F.lag(F.struct("state", "fetched_at")).over(by_time))
+        .where("previous IS NOT NULL AND NOT previous.state <=> state")
+        .withColumn("change_no", F.row_number().over(by_time))
     )
     return changes.selectExpr(
         *REQUEST,
-        "CAST(change_no AS INT) AS change_no",
+        "change_no",
         "previous.state AS from_state",
         "state AS to_state",
         "previous.fetched_at AS previous_fetched_at",

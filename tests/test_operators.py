@@ -59,9 +59,8 @@ def test_ordered_columns_carry_across_the_slices_of_a_hot_group(spark, any_slici
     for key in {row[0] for row in rows}:
         members = [row for row in rows if row[0] == key]
         sums = list(accumulate(weight for _, _, weight in members))
-        previous = [None] + [n for _, n, _ in members]
-        expected += [(*row, place + 1, sums[place], sums[-1], previous[place]) for place, row in enumerate(members)]
-    assert_same_rows(rows_of(result.with_previous("previous", F.col("n")).rows()), expected)
+        expected += [(*row, place + 1, sums[place], sums[-1]) for place, row in enumerate(members)]
+    assert_same_rows(rows_of(result.rows()), expected)
 
 
 def test_a_whole_table_is_numbered_with_nulls_first(spark, any_slicing):
