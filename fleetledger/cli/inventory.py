@@ -1,8 +1,10 @@
-"""Commands for fleet snapshots: load, accumulate, import, expire, search-export and drift."""
+"""Commands for fleet snapshots: load, accumulate, import, check, expire, search-export and drift."""
 
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 
@@ -20,18 +22,21 @@ from fleetledger.plans.inventory.load import (
     load_snapshots,
     loaded_everywhere,
 )
-from fleetledger.plans.inventory.search_export import DOCUMENTS_PER_FILE, search_documents, write_bulk_files
+from fleetledger.plans.inventory.search_export import DOCUMENTS_PER_FILE, export_changes
 from fleetledger.plans.inventory.tables import HISTORY_TABLES, expire_history
 from fleetledger.plans.relational.importer import LAST_IMPORTED_RUN, create_tables, import_runs, last_known_run
+from fleetledger.plans.relational.integrity import check_integrity
 from fleetledger.plans.relational.model import Inventory
-from fleetledger.plans.relational.run_log import DEFAULT_SOURCE
+from fleetledger.plans.relational.run_log import DEFAULT_SOURCE, run_log
 from fleetledger.plans.runs import single_run
 from fleetledger.sinks.store import Store
 from fleetledger.sources import snapshots
 from fleetledger.sources.drift_exports import read_exports
 from fleetledger.sources.json_files import Scan
 from fleetledger.sources.tables import Tables
-from fleetledger.streaming.snapshots import load_arriving_snapshots
+from fleetledger.streaming.snapshots import load_arriving_folders, load_arriving_snapshots
+
+_INBOX_LOADS = {"files": load_arriving_snapshots, "folders": load_arriving_folders}
 
 
 def add_commands(add_parser: AddParser) -> None:
@@ -43,7 +48,13 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("--server-history", action="store_true", help="also keep every server row of every run")
     parser.add_argument("--retention-days", type=int, help="expire older history")
     parser.add_argument("--dry-run", action="store_true", help="count and sample, but write no table")
-    parser.add_argument("--inbox", action="store_true", help="SNAPSHOT is a folder; load each new file as its own run")
+    parser.add_argument(
+        "--inbox",
+        nargs="?",
+        choices=_INBOX_LOADS,
+        const="files",
+        help="SNAPSHOT is an inbox in which each new file, or each folder with a run.manifest, is a run",
+    )
     parser.add_argument("--every", metavar="INTERVAL", help="with --inbox, keep polling, such as '5 minutes'")
     add_pairs(parser, "--zone", "ZONE=HOURS", "a further time zone and its offset from UTC, such as EET=2")
     add_pairs(parser, "--table", "DEFAULT=NAME", "another name for a table, such as current_servers=hosts")
@@ -57,6 +68,9 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("--initial", metavar="DATA", help="a folder with db_ tables from which a new store starts")
     parser.add_argument("--source", default=DEFAULT_SOURCE, help="what the run log names as the origin")
 
+    parser = add_command(add_parser, "check", check)
+    parser.add_argument("--store", required=True)
+
     parser = add_command(add_parser, "expire", expire)
     parser.add_argument("--store", required=True)
     parser.add_argument("--retention-days", type=int, required=True)
@@ -66,6 +80,8 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("--store", required=True)
     parser.add_argument("--out", required=True, metavar="FOLDER", help="a new folder for the bulk files")
     parser.add_argument("--documents-per-file", type=int, default=DOCUMENTS_PER_FILE)
+    parser.add_argument("--everything", action="store_true", help="also the documents that were exported before")
+    add_pairs(parser, "--table", "DEFAULT=NAME", "the name of a table, if not that of the last load")
 
     parser = add_command(add_parser, "drift", drift)
     parser.add_argument("exports", help="a JSON export of package and version counts, or a folder of them")
@@ -88,19 +104,19 @@ def load(spark: SparkSession, args: Namespace) -> None:
     )
     store = Store(spark, args.store)
     if args.inbox:
-        load_arriving_snapshots(args.snapshot, store, options, args.every).awaitTermination()
+        _INBOX_LOADS[args.inbox](args.snapshot, store, options, args.every).awaitTermination()
         return
     done = loaded_everywhere(store, options.tables(), options.recreate)
-    scan, runs = _read_snapshots(spark, args, last_loaded_run(store), done)
-    print_json(asdict(load_snapshots(store, scan, runs, options)))
+    with _snapshots(store, args, "load", last_loaded_run(store), done) as (scan, runs):
+        print_json(asdict(load_snapshots(store, scan, runs, options)))
 
 
 def accumulate(spark: SparkSession, args: Namespace) -> None:
     """Upsert a snapshot into the server and package tables without deleting anything."""
     store = Store(spark, args.store)
-    scan, _ = _read_snapshots(spark, args, last_loaded_run(store), done=None)
-    reports = accumulate_snapshots(store, scan.rows, rejects=scan.rejects, recreate=args.recreate, strict=args.strict)
-    print_json({name: asdict(report) for name, report in reports.items()})
+    with _snapshots(store, args, "accumulate", last_loaded_run(store), done=None) as ((rows, rejects), _):
+        report = accumulate_snapshots(store, rows, rejects=rejects, recreate=args.recreate, strict=args.strict)
+    print_json(asdict(report))
 
 
 def relational_import(spark: SparkSession, args: Namespace) -> None:
@@ -108,11 +124,19 @@ def relational_import(spark: SparkSession, args: Namespace) -> None:
     store = Store(spark, args.store)
     if args.initial:
         create_tables(store, **Inventory.from_tables(Tables(spark, args.initial))._asdict())
-    scan, runs = _read_snapshots(spark, args, last_known_run(store), store.mark(LAST_IMPORTED_RUN))
-    report = import_runs(store, scan.rows, runs, rejects=scan.rejects, strict=args.strict, source=args.source)
+    with _snapshots(store, args, "import", last_known_run(store), store.mark(LAST_IMPORTED_RUN)) as (scan, runs):
+        report = import_runs(store, scan.rows, runs, rejects=scan.rejects, strict=args.strict, source=args.source)
     print_json(report._asdict())
 
 
+def check(spark: SparkSession, args: Namespace) -> None:
+    """List the rules of the relational schema that the imported tables break."""
+    store = Store(spark, args.store)
+    runs = run_log(store).read() if run_log(store).exists() else None
+    broken = check_integrity(Inventory.from_store(store), runs).where("violations > 0")
+    print_json({f"{rule.table_name}: {rule.rule}": rule.violations for rule in broken.collect()})
+
+
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Take the runs older than the retention period out of the history tables."""
     store = Store(spark, args.store)
@@ -121,8 +145,8 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def search_export(spark: SparkSession, args: Namespace) -> None:
-    """Write the loaded tables as bulk files for a search index."""
-    write_bulk_files(search_documents(Store(spark, args.store)), args.out, args.documents_per_file)
+    """Write what has changed in the loaded tables as bulk files for a search index."""
+    export_changes(Store(spark, args.store), args.out, dict(args.table), args.documents_per_file, args.everything)
 
 
 def drift(spark: SparkSession, args: Namespace) -> None:
@@ -132,7 +156,7 @@ def drift(spark: SparkSession, args: Namespace) -> None:
 
 
 def _add_snapshot_options(parser: ArgumentParser) -> None:
-    parser.add_argument("snapshot", help="a JSON array of servers, or a folder of such files")
+    parser.add_argument("snapshot", help="a JSON array of servers, a .jsonl file of them, or a folder of such files")
     parser.add_argument("--store", required=True, help="the folder that holds the tables")
     parser.add_argument("--snapshot-date", type=date.fromisoformat, help="the day it describes (default: today, UTC)")
     parser.add_argument("--run-id", type=int, help="makes a retry harmless (default: the next free number)")
@@ -142,11 +166,23 @@ def _add_snapshot_options(parser: ArgumentParser) -> None:
     )
 
 
-def _read_snapshots(spark: SparkSession, args: Namespace, last_run: int, done: int | None) -> tuple[Scan, DataFrame]:
-    """The records and the run table: of a backfill beyond run ``done``, or of one run after ``last_run``."""
-    if args.runs:
-        runs = spark.read.schema(schemas.SNAPSHOT_RUNS).parquet(args.runs)
-        return snapshots.scan_runs(spark, args.snapshot, after=done), runs
-    run_id = last_run + 1 if args.run_id is None else args.run_id
-    scan = snapshots.scan_snapshot(spark, args.snapshot, run_id)
-    return scan, single_run(spark, run_id, args.snapshot_date)
+@contextmanager
+def _snapshots(
+    store: Store, args: Namespace, job: str, last_run: int, done: int | None
+) -> Iterator[tuple[Scan, DataFrame]]:
+    """The records and the run table: of one run after ``last_run``, or of a backfill beyond run ``done``.
+
+    A backfill also reads the earlier folders that have changed in size since ``job`` last succeeded.
+    """
+    spark = store.spark
+    if not args.runs:
+        run_id = last_run + 1 if args.run_id is None else args.run_id
+        yield snapshots.scan_snapshot(spark, args.snapshot, run_id), single_run(spark, run_id, args.snapshot_date)
+        return
+    mark, sizes = f"bytes read by {job}", snapshots.landed_bytes(spark, args.snapshot)
+    changed = [int(run_id) for run_id, _ in sizes.items() - (store.mark(mark) or {}).items()]
+    runs = spark.read.schema(schemas.SNAPSHOT_RUNS).parquet(args.runs)
+    yield snapshots.scan_runs(spark, args.snapshot, after=done, also=changed), runs
+    if not vars(args).get("dry_run"):
+        with store.transaction():
+            store.set_mark(mark, sizes)

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file that Spark has listed for a scan, even of empty ones, which give no row."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("file_path")
 
 
 class Folder:
@@ -18,6 +26,11 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The same text for every spelling of the folder."""
+        return self._fs.makeQualified(self._hadoop_path(self.root)).toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
@@ -30,12 +43,12 @@ class Folder:
         children = self._fs.listStatus(self._resolve(name))
         return sorted(f"{name}/{child.getPath().getName()}" for child in children if child.isDirectory())
 
-    def change_suffix(self, old: str, new: str) -> None:
-        """Give files just written the suffix that their content calls for, where Spark's writer chose another."""
-        for file in self._fs.listStatus(self._resolve(".")):
-            name = file.getPath().getName()
-            if name.endswith(old) and not self._fs.rename(file.getPath(), self._resolve(name.removesuffix(old) + new)):
-                raise OSError(f"cannot rename {self.path(name)}")
+    def change_suffix(self, old: str, new: str, within: str = ".") -> None:
+        """Give the files just written to the folders that match ``within`` the suffix that their content calls for."""
+        for file in self._fs.globStatus(self._resolve(f"{within}/*{old}")):
+            path = file.getPath()
+            if not self._fs.rename(path, self._hadoop_path(path.getParent(), path.getName().removesuffix(old) + new)):
+                raise OSError(f"cannot rename {path}")
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))

@@ -7,15 +7,15 @@ that run's series of one date, so both "stored" and "removed" are tests on those
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.servers import package_doc_id, server_doc_id
-from fleetledger.plans.inventory.rows import parsed_counts
+from fleetledger.functions.servers import package_count, package_doc_id, package_list, server_doc_id
 from fleetledger.plans.runs import RunBatch
-from fleetledger.plans.sightings import entries
+from fleetledger.schemas import BUILD, OWNERSHIP
 from fleetledger.sinks.keyed_table import KeyedTable
 from fleetledger.sinks.store import Store
 
@@ -33,60 +33,69 @@ LEDGER_SCHEMA = "run_id bigint, snapshot_date date, " + ", ".join(f"{count} bigi
 # The two lowest bits stand for the stored table; the runs follow.
 _STORED_OTHER_DATE, _STORED_SAME_DATE, _FIRST_RUN_BIT = 1, 2, 2
 
+# Turns records with their run's ``bits`` into the (doc_id, bits) of the rows that they write to a table.
+Keys = Callable[[DataFrame], DataFrame]
+
+
+class Turnover(NamedTuple):
+    """For each run of a batch, the stale rows that it removes from a table and the rows stored after it."""
+
+    removed: list[int]
+    stored: list[int]
+
 
 def load_ledger(store: Store) -> KeyedTable:
-    return KeyedTable(store, "load_ledger", key=["run_id"])
+    return KeyedTable(store, "load_ledger", key=["run_id"], buckets=1)
 
 
-def ledger_rows(
-    records: DataFrame, batch: RunBatch, stored_servers: DataFrame | None, stored_packages: DataFrame | None
-) -> DataFrame:
-    """One row of ``COUNTS`` per run of ``batch``, given the current tables as they were before it."""
-    records = batch.select(records)
-    parsed = parsed_counts(records, ["run_id"]).selectExpr(
-        "run_id", "servers AS servers_parsed", "package_rows AS packages_parsed", "rollup_buckets"
-    )
-    server_ids = records.withColumn("doc_id", server_doc_id())
-    package_ids = entries(records, ["run_id", "uuid"]).withColumn("doc_id", package_doc_id())
-    pieces = [
-        batch.table(records.sparkSession).select("run_id", "snapshot_date"),
-        parsed,
-        _turnover("servers", server_ids, stored_servers, batch),
-        _turnover("packages", package_ids, stored_packages, batch),
-    ]
-    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), pieces)
-    return together.groupBy("run_id").agg(
-        F.max("snapshot_date").alias("snapshot_date"),
-        *(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in COUNTS),
-    )
+def server_keys(records: DataFrame) -> DataFrame:
+    return records.select(server_doc_id().alias("doc_id"), "bits")
+
+
+def package_keys(records: DataFrame) -> DataFrame:
+    """Most runs repeat a server's list, so each distinct list is taken apart only once."""
+    lists = records.groupBy("uuid", package_list(*BUILD).alias("builds")).agg(F.bit_or("bits").alias("bits"))
+    return lists.select("uuid", "bits", F.inline("builds")).select(package_doc_id().alias("doc_id"), "bits")
 
 
-def _turnover(noun: str, listed: DataFrame, stored: DataFrame | None, batch: RunBatch) -> DataFrame:
-    """Per run, the keys it removes and the keys stored after it."""
+def turnover(keys: Keys, records: DataFrame, batch: RunBatch, stored: DataFrame) -> Turnover:
+    """Follow a table's keys through the runs of ``batch``, starting from the ``stored`` rows."""
     run_bit = F.call_function("shiftleft", F.lit(1).cast("long"), batch.place() + _FIRST_RUN_BIT)
-    marked = listed.select("doc_id", run_bit.alias("bit"))
-    if stored is not None:
-        same_date = F.col("snapshot_date") == batch.runs[0].snapshot_date
-        stored_bit = F.when(same_date, _STORED_SAME_DATE).otherwise(_STORED_OTHER_DATE)
-        marked = marked.union(stored.select("doc_id", stored_bit))
-
-    patterns = marked.groupBy("doc_id").agg(F.bit_or("bit").alias("bits")).groupBy("bits").count()
-    steps = patterns.withColumn("step", F.explode(F.lit(_held_bits(batch)))).selectExpr(
-        "CAST(step[0] AS BIGINT) AS run_id", "bits & step[1] != 0 AS before", "bits & step[2] != 0 AS after", "count"
-    )
-    return steps.select(
-        "run_id",
-        F.when(F.col("before") & ~F.col("after"), F.col("count")).alias(f"{noun}_removed"),
-        F.when(F.col("after"), F.col("count")).alias(f"{noun}_stored"),
+    same_date = F.col("snapshot_date") == batch.runs[0].snapshot_date
+    stored_bit = F.when(same_date, _STORED_SAME_DATE).otherwise(_STORED_OTHER_DATE)
+    marked = keys(batch.select(records).withColumn("bits", run_bit)).union(stored.select("doc_id", stored_bit))
+
+    steps = _held_bits(batch)
+    removed = ", ".join(f"count_if(bits & {before} != 0 AND bits & {after} = 0)" for before, after in steps)
+    held = ", ".join(f"count_if(bits & {after} != 0)" for _, after in steps)
+    patterns = marked.groupBy("doc_id").agg(F.bit_or("bits").alias("bits"))
+    return Turnover(*patterns.selectExpr(f"array({removed})", f"array({held})").first())
+
+
+def ledger_rows(records: DataFrame, batch: RunBatch, servers: Turnover, packages: Turnover) -> DataFrame:
+    """One row of ``COUNTS`` per run of ``batch``."""
+    sizes = [F.count("*").alias("servers"), F.sum(package_count()).alias("packages")]
+    buckets = batch.select(records).groupBy("run_id", *OWNERSHIP).agg(*sizes)
+    runs = batch.table(records.sparkSession).unionByName(buckets, allowMissingColumns=True)
+    parsed = runs.groupBy("run_id").agg(
+        F.max("snapshot_date").alias("snapshot_date"),
+        *(F.zeroifnull(F.sum(noun)).alias(f"{noun}_parsed") for noun in ("servers", "packages")),
+        F.count("servers").alias("rollup_buckets"),
     )
+    changes = {
+        f"{noun}_{change}": F.from_json(F.lit(str(counts)), "array<bigint>")[batch.place()]
+        for noun, table in (("servers", servers), ("packages", packages))
+        for change, counts in table._asdict().items()
+    }
+    return parsed.withColumns(changes).select("run_id", "snapshot_date", *COUNTS)
 
 
-def _held_bits(batch: RunBatch) -> list[list[int]]:
-    """Per run: its id, and the bits whose keys are in the table before and after it."""
+def _held_bits(batch: RunBatch) -> list[tuple[int, int]]:
+    """Per run, the bits whose keys are in the table before and after it."""
     steps = []
     before, surviving, day = _STORED_OTHER_DATE | _STORED_SAME_DATE, _STORED_SAME_DATE, batch.runs[0].snapshot_date
     for bit, run in enumerate(batch.runs, start=_FIRST_RUN_BIT):
         after = (surviving if run.snapshot_date == day else 0) | 1 << bit
-        steps.append([run.run_id, before, after])
+        steps.append((before, after))
         before, surviving, day = after, after, run.snapshot_date
     return steps

@@ -20,13 +20,14 @@ from fleetledger.plans.inventory.tables import (
     ROLLUP_HISTORY,
     SERVER_HISTORY,
     SERVERS,
+    TIME_WARNINGS,
     CurrentTable,
     HistoryTable,
     Table,
     Written,
     expire_history,
 )
-from fleetledger.plans.quarantine import ERRORS_SHOWN, Failures, quarantine_unreadable
+from fleetledger.plans.quarantine import ERRORS_SHOWN, Arrivals, Failures, quarantine_unreadable
 from fleetledger.plans.runs import RunBatch, latest_start, run_batches
 from fleetledger.plans.sightings import without_repeated_lists
 from fleetledger.scratch import materialize_and_measure
@@ -38,7 +39,7 @@ from fleetledger.sources.tables import empty_table
 log = logging.getLogger(__name__)
 
 MODES = ("current", "history", "both")
-_LAST_LOADED_RUN = "last loaded run"
+_LAST_LOADED_RUN, _TABLE_NAMES = "last loaded run", "table names"
 
 
 @dataclass(frozen=True)
@@ -49,10 +50,10 @@ class LoadOptions:
         mode: Refresh the ``current`` tables, append to the ``history``, or ``both``.
         recreate: Empty the current tables first. History is never reset.
         history_detail: Also keep every package row of every run, which is a lot.
-        server_history: Also keep every server row of every run.
+        server_history: Also keep every server row of every run, with its packages nested.
         retention_days: Expire history that is this much older than the latest run.
         dry_run: Only count and sample what would be written.
-        strict: Fail on any unreadable input instead of quarantining it.
+        strict: Fail on any unreadable or late input instead of quarantining it.
         zones: The UTC offset in hours of each zone abbreviation in install times.
         table_names: Other names for the tables, by their default name.
     """
@@ -91,29 +92,50 @@ class LoadOptions:
 
 @dataclass
 class TableReport:
-    """What a load did to one table. ``failed`` counts the unreadable lines and files it missed."""
+    """The rows that a load sent to one table, the stale ones it removed, and those lost with unreadable input."""
 
     written: int = 0
     removed: int = 0
     failed: int = 0
     first_errors: list[str] = field(default_factory=list)
 
-    def add(self, written: Written, failures: Failures) -> None:
-        self.written += written.rows
-        self.removed += written.removed
-        self.failed += failures.total
-        self.first_errors = [*self.first_errors, *failures.first][:ERRORS_SHOWN]
-
 
 @dataclass
 class LoadReport:
-    """The outcome of a load. A dry run fills ``parsed`` and ``samples`` in place of ``tables``."""
+    """The outcome of a load, the same whether its runs are loaded singly or together.
+
+    Attributes:
+        tables: What happened to each table.
+        unreadable: The lines and files set aside in ``unreadable_input``.
+        late_records: The records set aside in ``late_records``, because their run was loaded before they came.
+        time_warnings: The install times that became null and are listed in ``install_time_warnings``.
+        expired_runs: The runs that the retention took out of history tables, counted once per table.
+        retired_folders: What no table uses any more but is still in storage.
+        parsed, samples: All that a dry run fills in.
+    """
 
     tables: dict[str, TableReport] = field(default_factory=dict)
+    unreadable: int = 0
+    late_records: int = 0
+    time_warnings: int = 0
     expired_runs: int = 0
+    retired_folders: list[str] = field(default_factory=list)
     parsed: dict[str, int] = field(default_factory=dict)
     samples: dict[str, str] = field(default_factory=dict)
 
+    def add(
+        self, tables: Sequence[Table], outcomes: Sequence[Written], failures: Failures, rejects: DataFrame | None
+    ) -> None:
+        """Count one commit, in which ``rejects`` were set aside with these ``failures``."""
+        self.unreadable += failures.total
+        for table, written in zip(tables, outcomes, strict=True):
+            own = self.tables[table.name]
+            own.written += written.rows
+            own.removed += sum(written.turnover.removed) if written.turnover else 0
+            if failures.total and table.unit and (lost := rejects.selectExpr(f"sum({table.unit.in_text})").first()[0]):
+                own.failed += lost
+                own.first_errors = [*own.first_errors, *failures.first][:ERRORS_SHOWN]
+
 
 def load_snapshots(store: Store, scan: Scan, runs: DataFrame, options: LoadOptions | None = None) -> LoadReport:
     """Load the ``runs`` that the store has not seen yet from scanned JSON, and apply the retention.
@@ -123,8 +145,8 @@ def load_snapshots(store: Store, scan: Scan, runs: DataFrame, options: LoadOptio
     options = options or LoadOptions()
     if options.dry_run:
         return _preview(scan, runs, options.zones)
-    tables = options.tables()
-    reports = load_tables(
+    tables = [*options.tables(), replace(TIME_WARNINGS, zones=options.zones)]
+    report = load_tables(
         store,
         tables,
         scan.rows,
@@ -134,10 +156,17 @@ def load_snapshots(store: Store, scan: Scan, runs: DataFrame, options: LoadOptio
         strict=options.strict,
         keep_ledger=options.mode != "history",
     )
-    report = LoadReport(reports)
+    with store.transaction():
+        renamed = {default: name for default, name in options.table_names.items() if name in report.tables}
+        earlier = {default: name for default, name in loaded_table_names(store).items() if default not in report.tables}
+        store.set_mark(_TABLE_NAMES, earlier | renamed)
+    report.time_warnings = report.tables.pop(TIME_WARNINGS.name).written
+    if report.time_warnings:
+        log.warning("%d install times are unreadable; see the table %s", report.time_warnings, TIME_WARNINGS.name)
     if options.retention_days is not None:
         history = [table.name for table in tables if isinstance(table, HistoryTable)]
         report.expired_runs = expire_history(store, history, options.retention_days, latest_start(runs))
+    report.retired_folders = store.retired_folders()
     return report
 
 
@@ -151,25 +180,34 @@ def load_tables(
     recreate: bool = False,
     strict: bool = False,
     keep_ledger: bool = False,
-) -> dict[str, TableReport]:
+) -> LoadReport:
     """Bring each of ``tables`` up to date with ``runs``, creating it if it is missing.
 
     ``keep_ledger`` needs both current tables among them, the servers first.
     """
-    reports = {table.name: TableReport() for table in tables}
+    report = LoadReport({table.name: TableReport() for table in tables})
     to_reset = {table.name for table in tables if recreate and isinstance(table, CurrentTable)}
     marks = {table.name: None if table.name in to_reset else store.mark(table.name) for table in tables}
+    arrivals = Arrivals(store, "load", records)
+    furthest = max((mark for mark in marks.values() if mark is not None), default=None)
+    report.late_records = arrivals.quarantine_late(runs, furthest, strict).total
 
     for batch in run_batches(runs, after=loaded_everywhere(store, tables, recreate)):
         pending = [(table, todo) for table in tables if (todo := batch.after(marks[table.name]))]
+        unreadable = None if rejects is None else batch.select(rejects)
         with store.transaction():
             while to_reset:
                 store.truncate(to_reset.pop())
-            failures = quarantine_unreadable(store, records, rejects, batch, strict)
-            for name, written in _write_tables(store, records, pending, keep_ledger).items():
-                reports[name].add(written, failures)
-                store.set_mark(name, batch.last.run_id)
+            failures = quarantine_unreadable(store, batch.select(records), unreadable, strict)
+            actions = [partial(table.load, store, records, todo) for table, todo in pending]
+            *outcomes, _ = concurrently(store.spark, *actions, partial(arrivals.consume, batch))
+            if keep_ledger and outcomes[0].turnover:
+                turnovers = (written.turnover for written in outcomes[:2])
+                load_ledger(store).upsert(ledger_rows(records, pending[0][1], *turnovers))
+            for table, _ in pending:
+                store.set_mark(table.name, batch.last.run_id)
             _note_loaded(store, batch.last.run_id)
+        report.add([table for table, _ in pending], outcomes, failures, unreadable)
 
     # Without any run there is still a table to create or reset.
     with store.transaction():
@@ -179,29 +217,28 @@ def load_tables(
                 store.set_mark(table.name, None)
         if keep_ledger and not load_ledger(store).exists():
             load_ledger(store).replace(empty_table(store.spark, LEDGER_SCHEMA))
-    _log(reports)
-    return reports
+    _log(report.tables)
+    return report
 
 
 def accumulate_snapshots(
     store: Store, records: DataFrame, *, rejects: DataFrame | None = None, recreate: bool = False, strict: bool = False
-) -> dict[str, TableReport]:
+) -> LoadReport:
     """Upsert records into both current tables without ever deleting: all that was ever reported."""
     tables = [SERVERS, PACKAGES]
-    reports = {table.name: TableReport() for table in tables}
     with store.transaction():
         if recreate:
             for table in tables:
                 store.truncate(table.name)
-        failures = quarantine_unreadable(store, records, rejects, strict=strict)
+        failures = quarantine_unreadable(store, records, rejects, strict)
         decisive = without_repeated_lists(records, ["run_id", "record_id"])
         decisive, seen = materialize_and_measure(decisive, last_run=F.max("run_id"))
-        outcomes = concurrently(store.spark, *(partial(table.accumulate, store, decisive) for table in tables))
+        outcomes = concurrently(store.spark, *(partial(table.accumulate, store, records, decisive) for table in tables))
         _note_loaded(store, seen["last_run"] or 0)
-    for table, written in zip(tables, outcomes, strict=True):
-        reports[table.name].add(written, failures)
-    _log(reports)
-    return reports
+    report = LoadReport({table.name: TableReport() for table in tables})
+    report.add(tables, outcomes, failures, rejects)
+    _log(report.tables)
+    return report
 
 
 def loaded_everywhere(store: Store, tables: Sequence[Table], recreate: bool = False) -> int | None:
@@ -215,21 +252,13 @@ def last_loaded_run(store: Store) -> int:
     return store.mark(_LAST_LOADED_RUN) or 0
 
 
-def _note_loaded(store: Store, run_id: int) -> None:
-    store.set_mark(_LAST_LOADED_RUN, max(run_id, last_loaded_run(store)))
+def loaded_table_names(store: Store) -> dict[str, str]:
+    """The tables that were last loaded under another name, by their default name."""
+    return store.mark(_TABLE_NAMES) or {}
 
 
-def _write_tables(
-    store: Store, records: DataFrame, pending: Sequence[tuple[Table, RunBatch]], keep_ledger: bool
-) -> dict[str, Written]:
-    """Give each table its runs, side by side. The ledger sees the current tables as they were before."""
-    actions = [partial(table.load, store, records, runs) for table, runs in pending]
-    current = [(table.name, runs) for table, runs in pending if isinstance(table, CurrentTable)]
-    if keep_ledger and current:
-        (servers, new_runs), (packages, _) = current
-        before = [store.read(name) if store.parts(name) else None for name in (servers, packages)]
-        actions.append(lambda: load_ledger(store).upsert(ledger_rows(records, new_runs, *before)))
-    return dict(zip([table.name for table, _ in pending], concurrently(store.spark, *actions), strict=False))
+def _note_loaded(store: Store, run_id: int) -> None:
+    store.set_mark(_LAST_LOADED_RUN, max(run_id, last_loaded_run(store)))
 
 
 def _preview(scan: Scan, runs: DataFrame, zones: Zones) -> LoadReport:

@@ -17,7 +17,7 @@ from fleetledger.operators.joins import lookup
 from fleetledger.plans.inventory.dry_run import file_summary, sample_rows
 from fleetledger.plans.inventory.ledger import load_ledger
 from fleetledger.plans.inventory.load import LoadOptions, accumulate_snapshots, load_snapshots, load_tables
-from fleetledger.plans.inventory.search_export import search_documents, write_bulk_files
+from fleetledger.plans.inventory.search_export import export_changes, search_documents
 from fleetledger.plans.inventory.tables import (
     PACKAGE_HISTORY,
     PACKAGES,
@@ -41,7 +41,7 @@ log = logging.getLogger(__name__)
 def inventory_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON snapshots into the current tables and the rollup history; return each run's counts."""
     tables, work = Tables(spark, data_dir), job_folder(spark, "daily-load")
-    snapshots.land_runs(tables.spread_records, f"{work}/landing")
+    snapshots.land_runs(tables.records, f"{work}/landing")
     scan, store = snapshots.scan_runs(spark, f"{work}/landing"), Store(spark, f"{work}/store")
     for runs in backfill_then_latest(tables.runs):
         load_snapshots(store, scan, runs, LoadOptions(mode="both"))
@@ -92,11 +92,11 @@ def history_expiry(spark: SparkSession, data_dir: str, retention_days: int = 90)
     tables = Tables(spark, data_dir)
     histories = {"servers": SERVER_HISTORY, "packages": PACKAGE_HISTORY, "rollup": ROLLUP_HISTORY}
     store = Store(spark, job_folder(spark, "history-expiry"))
-    load_tables(store, list(histories.values()), tables.spread_records, tables.runs)
+    load_tables(store, list(histories.values()), tables.records, tables.runs)
 
     def rows_in_storage(count: str) -> DataFrame:
         days = [
-            store.read(table.name).select(F.lit(history).alias("history"), utc_date(F.col("run_at")).alias("day"))
+            store.read_files(table.name).select(F.lit(history).alias("history"), utc_date(F.col("run_at")).alias("day"))
             for history, table in histories.items()
         ]
         return reduce(DataFrame.union, days).groupBy("history", "day").agg(F.count("*").alias(count))
@@ -114,9 +114,8 @@ def inventory_search_export(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, work = Tables(spark, data_dir), job_folder(spark, "search-export")
     store = Store(spark, f"{work}/store")
     load_tables(store, LoadOptions().tables(), tables.records, tables.runs)
-    documents = search_documents(store)
-    write_bulk_files(documents, f"{work}/bulk")
-    return documents
+    export_changes(store, f"{work}/bulk")
+    return search_documents(store).drop("run_id")
 
 
 def inventory_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +129,8 @@ def inventory_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(tables: Tables, target: Table) -> Store:
     store = Store(tables.spark, job_folder(tables.spark, target.name))
-    records = tables.spread_records if target is PACKAGE_HISTORY else tables.records
     for runs in backfill_then_latest(tables.runs):
-        load_tables(store, [target], records, runs)
+        load_tables(store, [target], tables.records, runs)
     return store
 
 

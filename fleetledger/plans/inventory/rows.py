@@ -35,11 +35,6 @@ def keyed_server_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZO
     return server_rows(records.withColumn("doc_id", server_doc_id()), ["doc_id", *keep], zones)
 
 
-def plain_server_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:
-    """:func:`server_rows` without the nested packages, which have a history of their own."""
-    return records.select(*keep, *SERVER, package_count().alias("package_count"))
-
-
 def package_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:
     """One row per list entry that repeats its server's fields, with the install time in UTC."""
     flat = entries(records, [*keep, *SERVER], [*BUILD, "installtime"])
@@ -59,6 +54,12 @@ def rollup_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFF
     return rollup_from_names(name_counts(records, keep), keep).hint("rebalance", *keep)
 
 
+def warning_rows(records: DataFrame, keep: Sequence[str], zones: Zones = ZONE_OFFSETS) -> DataFrame:
+    """One row per list entry whose install time points at a faulty agent, with its ``text`` and the ``reason``."""
+    flat = entries(records, [*keep, "uuid"], ["installtime"]).withColumnRenamed("installtime", "text")
+    return flat.withColumn("reason", reject_reason(F.col("text"), zones)).where(F.col("reason").isin(*WARNED_REASONS))
+
+
 def name_counts(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The additive half of the rollup: ``servers`` and ``entries`` per bucket and package name.
 

@@ -1,22 +1,26 @@
 """The stored tables as documents for a search index, for dashboards that are built on one.
 
 The files are in the newline-delimited bulk format: a line that says where a document goes, then the
-document. Current rows carry their id, so posting a file twice is harmless.
+document. Every document has a stable id, so posting a file twice is harmless.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.operators.joins import lookup
+from fleetledger.plans.inventory.load import loaded_table_names
 from fleetledger.plans.inventory.tables import PACKAGE_HISTORY, PACKAGES, ROLLUP_HISTORY, SERVER_HISTORY, SERVERS
 from fleetledger.schemas import BUILD, OWNERSHIP, SERVER
 from fleetledger.sinks.files import text_writer
 from fleetledger.sinks.store import Store
 
 DOCUMENTS_PER_FILE = 2000
+EXPORTED = "exported_documents"
 
 # The names that the dashboards know fields by, and the way they expect times to be written.
 DOCUMENT_KEYS = {"server_group": "group", "package": "name", "packages": "extraPackages", "run_at": "@timestamp"}
@@ -32,33 +36,62 @@ def _package_fields(stamp: str) -> list[Column]:
     return [server.alias("server"), package.alias("package"), *_fields(stamp)]
 
 
-def search_documents(store: Store) -> DataFrame:
-    """One row (target, doc_id, document) per row of each inventory table that the store has."""
-    counts = ("server_count", "package_count", "unique_package_count")
+def search_documents(store: Store, table_names: Mapping[str, str] | None = None) -> DataFrame:
+    """One row (target, doc_id, run_id, document) per row of each inventory table that the store has.
+
+    A table is looked for under the name that the last load gave it, unless ``table_names`` has another.
+    """
+    counts, record = ("server_count", "package_count", "unique_package_count"), ("run_id", "record_id")
+    bucket = F.md5(F.to_json(F.struct(*_fields(*OWNERSHIP)), _JSON))
     layouts = {
-        SERVERS.name: ("uuid", _fields(*SERVER, "package_count", "snapshot_date", "packages")),
-        PACKAGES.name: ("doc_id", _package_fields("snapshot_date")),
-        ROLLUP_HISTORY.name: (None, _fields(*OWNERSHIP, *counts, "run_at")),
-        SERVER_HISTORY.name: (None, _fields(*SERVER, "package_count", "run_at")),
-        PACKAGE_HISTORY.name: (None, _package_fields("run_at")),
+        SERVERS.name: ([F.coalesce("uuid", "doc_id")], _fields(*SERVER, "package_count", "snapshot_date", "packages")),
+        PACKAGES.name: (["doc_id"], _package_fields("snapshot_date")),
+        ROLLUP_HISTORY.name: (["run_id", bucket], _fields(*OWNERSHIP, *counts, "run_at")),
+        SERVER_HISTORY.name: (record, _fields(*SERVER, "package_count", "run_at", "packages")),
+        PACKAGE_HISTORY.name: ([*record, "position"], _package_fields("run_at")),
     }
+    renamed = {**loaded_table_names(store), **(table_names or {})}
+    if missing := set(renamed.values()) - set(store.tables()):
+        raise ValueError(f"the store lacks the tables {sorted(missing)}")
     tables = [
         store.read(name).select(
             F.lit(name).alias("target"),
-            (F.col(id_column) if id_column else F.lit(None).cast("string")).alias("doc_id"),
+            F.concat_ws("_", *identity).alias("doc_id"),
+            "run_id",
             F.to_json(F.struct(*fields), _JSON).alias("document"),
         )
-        for name, (id_column, fields) in layouts.items()
-        if name in store.tables()
+        for default, (identity, fields) in layouts.items()
+        if (name := renamed.get(default, default)) in store.tables()
     ]
     if not tables:
         raise ValueError(f"the store has none of the tables {list(layouts)}")
     return reduce(DataFrame.union, tables)
 
 
-def write_bulk_files(documents: DataFrame, path: str, documents_per_file: int = DOCUMENTS_PER_FILE) -> None:
-    """Write a folder ``target=<table>`` per table, each file being the body of one bulk request."""
-    address = F.struct(F.col("target").alias("_index"), F.col("doc_id").alias("_id"))
-    action = F.create_map(F.when(F.col("doc_id").isNull(), "create").otherwise("index"), address)
-    requests = documents.select("target", F.concat_ws("\n", F.to_json(action), "document"))
-    text_writer(requests, folder_per="target").option("maxRecordsPerFile", documents_per_file).text(path)
+def export_changes(
+    store: Store,
+    path: str,
+    table_names: Mapping[str, str] | None = None,
+    documents_per_file: int = DOCUMENTS_PER_FILE,
+    everything: bool = False,
+) -> None:
+    """Write the requests that bring an index from the last export to the tables as they are now.
+
+    They index the documents of runs not exported before, or with ``everything`` all, and delete those
+    that have gone stale or expired. Each table gets a folder ``target=<table>``, and each file in it
+    is the body of one bulk request.
+    """
+    documents, address = search_documents(store, table_names), ["target", "doc_id"]
+    present = documents.drop("document")
+    with store.transaction():
+        exported = store.read(EXPORTED) if store.parts(EXPORTED) else present.limit(0)
+        if not everything:
+            runs = exported.select("target", "run_id").distinct()
+            documents = lookup(documents, runs, runs.columns, "left_anti")
+        changes = documents.unionByName(exported.join(present, address, "left_anti"), allowMissingColumns=True)
+
+        place = F.struct(F.col("target").alias("_index"), F.col("doc_id").alias("_id"))
+        action = F.create_map(F.when(F.isnull("document"), "delete").otherwise("index"), place)
+        requests = changes.select("target", F.concat_ws("\n", F.to_json(action), "document"))
+        text_writer(requests, folder_per="target").option("maxRecordsPerFile", documents_per_file).text(path)
+        store.replace(EXPORTED, present)

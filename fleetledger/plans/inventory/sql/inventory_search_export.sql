@@ -7,7 +7,7 @@ WITH final_runs AS (
 ), nested AS (
     SELECT record_id, list(entry ORDER BY position) AS packages FROM listed GROUP BY record_id
 )
-SELECT 'current_servers' AS target, uuid AS doc_id,
+SELECT 'current_servers' AS target, coalesce(uuid, concat_ws(' ', 'record', run_id, record_id)) AS doc_id,
        json_object('uuid', uuid, 'naam', naam, 'group', server_group, 'email', email, 'owner', owner, 'sl', sl,
                    'managed', managed, 'package_count', package_count, 'snapshot_date', snapshot_date,
                    'extraPackages', coalesce(packages, []))::VARCHAR AS document
@@ -21,7 +21,9 @@ SELECT 'current_packages', doc_id,
 FROM listed
 QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY run_id DESC, record_id DESC, position DESC) = 1
 UNION ALL
-SELECT 'rollup_history', NULL,
+SELECT 'rollup_history',
+       run_id || '_' || md5(json_object('group', server_group, 'owner', owner, 'email', email, 'sl', sl,
+                                        'managed', managed)::VARCHAR),
        json_object('group', server_group, 'owner', owner, 'email', email, 'sl', sl, 'managed', managed,
                    'server_count', server_count, 'package_count', package_count,
                    'unique_package_count', unique_package_count,

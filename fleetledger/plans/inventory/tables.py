@@ -11,24 +11,37 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.install_time import ZONE_OFFSETS
 from fleetledger.operators.keyed import upsert
-from fleetledger.plans.inventory import rows
+from fleetledger.plans.inventory import ledger, rows
 from fleetledger.plans.inventory.rows import Zones
 from fleetledger.plans.runs import RunBatch, epoch_micros
+from fleetledger.session import concurrently
 from fleetledger.sinks.store import Store
 
 Shape = Callable[[DataFrame, Sequence[str], Zones], DataFrame]
 
 
 class Written(NamedTuple):
-    """The rows a load wrote to a table, and the stale rows it removed from it."""
+    """The rows that a load sent to a table, repeats included, and for a current table what became of its keys."""
 
-    rows: int = 0
-    removed: int = 0
+    rows: int
+    turnover: ledger.Turnover | None = None
+
+
+class Unit(NamedTuple):
+    """What a table has a row for, as SQL for the number of them in a record and in an unreadable ``text``."""
+
+    in_record: str
+    in_text: str
+
+
+# Of broken JSON only the keys can still be counted. Anything unreadable stood for at least one server.
+PER_SERVER = Unit("1", """greatest(regexp_count(text, '"uuid" *:'), 1)""")
+PER_ENTRY = Unit("array_size(extra_packages.name)", """regexp_count(text, '"version" *:')""")
 
 
 @dataclass(frozen=True)
@@ -37,36 +50,42 @@ class CurrentTable:
 
     name: str
     shape: Shape
+    keys: ledger.Keys
     write_order: Sequence[str]
+    unit: Unit
     zones: Zones = field(default_factory=ZONE_OFFSETS.copy)
 
     def rows(self, stamped_records: DataFrame) -> DataFrame:
         return self.shape(stamped_records, ["run_id", "record_id", "snapshot_date"], self.zones)
 
     def load(self, store: Store, records: DataFrame, batch: RunBatch) -> Written:
-        """Upsert the runs, then remove the rows that bear another date than the last one's.
+        """Upsert the runs, each of which removes the rows that bear another date than its own.
 
         A run of a new date replaces everything, while a rerun on the same date removes nothing. So
-        only the batch's final series of one date can survive, and the runs before it are not read.
+        only the batch's final series of one date can survive, and of the runs before it just the
+        keys are read. The counts are nevertheless those of loading run by run.
         """
         series = batch.final_series()
         incoming = self.rows(series.stamp(records))
         stored = self._stored(store, incoming)
         unbroken = len(series.runs) == len(batch.runs)
-        survives = F.lit(unbroken) & F.col("snapshot_date").eqNullSafe(batch.last.snapshot_date)
-        # Stale rows take part by their id alone, just to count those that nothing overwrites.
-        stale_ids = stored.where(~survives).select("doc_id")
-        before = stored.where(survives).unionByName(stale_ids, allowMissingColumns=True)
-        stale, removal = F.isnull("snapshot_date"), Observation()
-        merged = upsert(before, incoming, ["doc_id"], self.write_order)
-        written = store.replace(self.name, merged.observe(removal, F.count_if(stale).alias("rows")).where(~stale))
-        return Written(written, removal.get["rows"])
-
-    def accumulate(self, store: Store, records: DataFrame) -> Written:
-        """Upsert records that belong to no dated snapshot, and remove nothing."""
-        incoming = self.rows(records.withColumn("snapshot_date", F.lit(None).cast("date")))
-        merged = upsert(self._stored(store, incoming), incoming, ["doc_id"], self.write_order)
-        return Written(store.replace(self.name, merged))
+        surviving = stored.where(F.lit(unbroken) & (F.col("snapshot_date") == batch.last.snapshot_date))
+        sent, turnover, _ = concurrently(
+            store.spark,
+            lambda: self._rows_sent(batch.select(records)),
+            lambda: ledger.turnover(self.keys, records, batch, stored),
+            lambda: store.replace(self.name, upsert(surviving, incoming, ["doc_id"], self.write_order)),
+        )
+        return Written(sent, turnover)
+
+    def accumulate(self, store: Store, records: DataFrame, decisive: DataFrame) -> Written:
+        """Upsert undated ``records``, of which only the ``decisive`` can win a key, and remove nothing."""
+        incoming = self.rows(decisive.withColumn("snapshot_date", F.lit(None).cast("date")))
+        store.replace(self.name, upsert(self._stored(store, incoming), incoming, ["doc_id"], self.write_order))
+        return Written(self._rows_sent(records))
+
+    def _rows_sent(self, records: DataFrame) -> int:
+        return records.selectExpr(f"sum({self.unit.in_record})").first()[0] or 0
 
     def _stored(self, store: Store, incoming: DataFrame) -> DataFrame:
         return store.read(self.name) if store.parts(self.name) else incoming.limit(0)
@@ -79,6 +98,7 @@ class HistoryTable:
     name: str
     shape: Shape
     keep: Sequence[str]
+    unit: Unit | None = None
     zones: Zones = field(default_factory=ZONE_OFFSETS.copy)
 
     def rows(self, stamped_records: DataFrame) -> DataFrame:
@@ -90,12 +110,16 @@ class HistoryTable:
 
 Table = CurrentTable | HistoryTable
 
-SERVERS = CurrentTable("current_servers", rows.keyed_server_rows, ("run_id", "record_id"))
-PACKAGES = CurrentTable("current_packages", rows.keyed_package_rows, ("run_id", "record_id", "position"))
+_RECORD = ("run_id", "record_id")
+SERVERS = CurrentTable("current_servers", rows.keyed_server_rows, ledger.server_keys, _RECORD, PER_SERVER)
+PACKAGES = CurrentTable(
+    "current_packages", rows.keyed_package_rows, ledger.package_keys, (*_RECORD, "position"), PER_ENTRY
+)
 ROLLUP_HISTORY = HistoryTable("rollup_history", rows.rollup_rows, ("run_id", "run_at"))
-SERVER_HISTORY = HistoryTable("server_history", rows.plain_server_rows, ("run_id", "record_id", "run_at"))
-PACKAGE_HISTORY = HistoryTable("package_history", rows.package_rows, ("run_id", "record_id", "run_at"))
-HISTORY_TABLES = (ROLLUP_HISTORY, SERVER_HISTORY, PACKAGE_HISTORY)
+SERVER_HISTORY = HistoryTable("server_history", rows.server_rows, (*_RECORD, "run_at"), PER_SERVER)
+PACKAGE_HISTORY = HistoryTable("package_history", rows.package_rows, (*_RECORD, "run_at"), PER_ENTRY)
+TIME_WARNINGS = HistoryTable("install_time_warnings", rows.warning_rows, (*_RECORD, "run_at"))
+HISTORY_TABLES = (ROLLUP_HISTORY, SERVER_HISTORY, PACKAGE_HISTORY, TIME_WARNINGS)
 
 
 def expire_history(store: Store, tables: Sequence[str], retention_days: int, now: datetime) -> int:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ def add_names(store: Store, names: DataFrame) -> int:
     seen = names.select(F.col("package").alias("name")).dropna()
     with store.transaction():
         unseen = absent_keys(store.read("packages"), seen, ["name"])
-        added = with_new_ids(unseen, "package_id", _greatest_id(store, "package_id"))
+        added = with_new_ids(unseen, "package_id", _greatest_id(store, "packages", "package_id", "package_versions"))
         return store.append("packages", added.select("package_id", "name"))
 
 
@@ -31,7 +29,8 @@ def add_builds(store: Store, builds: DataFrame) -> int:
         packages, stored = store.read("packages"), store.read("package_versions")
         unseen = absent_keys(spelled_builds(packages, stored), complete, BUILD)
         name_ids = packages.groupBy(F.col("name").alias("package")).agg(F.min("package_id").alias("package_id"))
-        added = with_new_ids(unseen, "package_version_id", _greatest_id(store, "package_version_id"))
+        greatest = _greatest_id(store, "package_versions", "package_version_id", "server_packages")
+        added = with_new_ids(unseen, "package_version_id", greatest)
         return store.append("package_versions", lookup(added, name_ids, ["package"]).select(*stored.columns))
 
 
@@ -41,10 +40,12 @@ def build_ids(store: Store) -> DataFrame:
     return builds.groupBy(*BUILD).agg(F.min("package_version_id").alias("package_version_id"))
 
 
-def _greatest_id(store: Store, id_column: str) -> Column:
-    """The greatest id in use. Dangling ones count, or a new row would inherit their links."""
-    tables = [
-        store.read(name) for name in ("packages", "package_versions", "server_packages") if name in store.tables()
-    ]
-    ids = reduce(DataFrame.union, [table.select(id_column) for table in tables if id_column in table.columns])
-    return ids.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
+def _greatest_id(store: Store, table: str, id_column: str, referrer: str) -> Column:
+    """The greatest id in use. Dangling ones in ``referrer`` count, or a new row would inherit their links.
+
+    Only initial tables can have those, so the large table of links is searched once and never again.
+    """
+    mark = f"greatest {id_column} in the initial {referrer}"
+    if store.mark(mark) is None and referrer in store.tables():
+        store.set_mark(mark, store.read(referrer).agg(F.max(id_column)).first()[0] or 0)
+    return store.read(table).agg(F.greatest(F.max(id_column), F.lit(store.mark(mark) or 0))).scalar()

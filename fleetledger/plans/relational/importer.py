@@ -12,7 +12,7 @@ from fleetledger.functions.install_time import local_time, local_time_status
 from fleetledger.functions.servers import hostname, is_uuid
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.keyed import latest, replace_children, upsert
-from fleetledger.plans.quarantine import Failures, quarantine, quarantine_unreadable
+from fleetledger.plans.quarantine import Arrivals, Failures, quarantine, quarantine_unreadable
 from fleetledger.plans.relational.dimensions import add_builds, build_ids
 from fleetledger.plans.relational.model import Inventory
 from fleetledger.plans.relational.run_log import DEFAULT_SOURCE, finish_runs
@@ -55,28 +55,26 @@ def import_runs(
     """Import the ``runs`` that the store has not seen yet, as if one by one in ``run_id`` order.
 
     Invalid records and entries go to quarantine tables with a reason, as do the ``rejects`` of the
-    scan; if ``strict``, they fail the import instead. Without ``with_packages`` only the server
-    table and the run log are kept.
+    scan and records that came after their run was imported; if ``strict``, they fail the import
+    instead. Without ``with_packages`` only the server table and the run log are kept.
     """
     empty = Inventory.empty(store.spark)
     create_tables(store, **(empty._asdict() if with_packages else {"servers": empty.servers}))
-    imported = quarantined = 0
-    for batch in run_batches(runs, after=store.mark(LAST_IMPORTED_RUN)):
+    arrivals, done = Arrivals(store, "import", records), store.mark(LAST_IMPORTED_RUN)
+    imported, quarantined = 0, arrivals.quarantine_late(runs, done, strict).total
+    for batch in run_batches(runs, after=done):
         screened = batch.stamp(records).withColumns({"server_id": F.lower("uuid"), "reason": record_problem()})
         accepted = screened.where("reason IS NULL").drop("reason")
         refused = screened.where("reason IS NOT NULL").select("run_id", "record_id", "reason", "uuid")
-        screening = [
-            partial(quarantine_unreadable, store, records, rejects, batch, strict),
-            partial(quarantine, store, REJECTED_RECORDS, refused, strict),
-        ]
-        if with_packages:
-            screening.append(partial(_import_packages, store, accepted, strict))
+        unreadable = None if rejects is None else batch.select(rejects)
         with store.transaction():
             *failures, _, _ = concurrently(
                 store.spark,
-                *screening,
-                partial(store.replace, "servers", merge_servers(store.read("servers"), accepted, batch)),
+                partial(quarantine_unreadable, store, batch.select(records), unreadable, strict),
+                partial(quarantine, store, REJECTED_RECORDS, refused, strict),
+                partial(_import_records, store, accepted, batch, with_packages, strict),
                 partial(finish_runs, store, batch.table(store.spark), batch.select(records), source),
+                partial(arrivals.consume, batch),
             )
             store.set_mark(LAST_IMPORTED_RUN, batch.last.run_id)
         imported += len(batch.runs)
@@ -134,14 +132,23 @@ def mark_missing(servers: DataFrame, run_id: int) -> DataFrame:
     return servers.withColumn("inventory_status", F.when(silent, "MISSING").otherwise(status))
 
 
-def _import_packages(store: Store, accepted: DataFrame, strict: bool) -> Failures:
-    """Extend the names and builds, then give each seen server the links of its last record."""
-    failures, installed = concurrently(
-        store.spark, partial(_extend_catalogue, store, accepted, strict), lambda: materialize(_installed(accepted))
+def _import_records(store: Store, accepted: DataFrame, batch: RunBatch, with_packages: bool, strict: bool) -> Failures:
+    """Extend the names and builds, then give each seen server the row and the links of its last record."""
+    if not with_packages:
+        store.replace("servers", merge_servers(store.read("servers"), accepted, batch))
+        return Failures()
+    failures, last_records = concurrently(
+        store.spark,
+        partial(_extend_catalogue, store, accepted, strict),
+        partial(materialize, latest(accepted, ["server_id"], ["run_id", "record_id"])),
+    )
+    links = lookup(_installed(last_records), build_ids(store), BUILD).select(*store.read("server_packages").columns)
+    all_links = replace_children(store.read("server_packages"), links, last_records, "server_id")
+    concurrently(
+        store.spark,
+        partial(store.replace, "server_packages", all_links),
+        lambda: store.replace("servers", merge_servers(store.read("servers"), last_records, batch)),
     )
-    links = lookup(installed, build_ids(store), BUILD).select("server_id", "package_version_id", "install_time")
-    seen_servers = accepted.select("server_id").distinct()
-    store.replace("server_packages", replace_children(store.read("server_packages"), links, seen_servers, "server_id"))
     return failures
 
 
@@ -158,10 +165,9 @@ def _extend_catalogue(store: Store, accepted: DataFrame, strict: bool) -> Failur
     return failures
 
 
-def _installed(accepted: DataFrame) -> DataFrame:
+def _installed(last_records: DataFrame) -> DataFrame:
     """The valid builds in each server's last record; of a build listed twice, the last entry."""
-    final_records = latest(accepted, ["server_id"], ["run_id", "record_id"])
-    builds = latest(_screened_entries(final_records).where("reason IS NULL"), ["server_id", *BUILD], ["position"])
+    builds = latest(_screened_entries(last_records).where("reason IS NULL"), ["server_id", *BUILD], ["position"])
     return builds.select("server_id", *BUILD, local_time(F.col("installtime")).alias("install_time"))
 
 

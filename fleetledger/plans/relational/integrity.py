@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.servers import is_uuid
+from fleetledger.plans.quality.constraints import ENTRY_LENGTHS, SERVER_LENGTHS
 from fleetledger.plans.relational.model import Inventory
 
 STATUSES = ("ACTIVE", "MISSING", "DECOMMISSIONED")
@@ -26,26 +27,55 @@ FOREIGN_KEYS = (
     ("server_packages", "server_id", "servers"),
     ("server_packages", "package_version_id", "package_versions"),
 )
+REQUIRED = {
+    "servers": ("server_id", "hostname", "inventory_status"),
+    "packages": ("package_id", "name"),
+    "package_versions": ("package_version_id", "package_id", "version", "release", "arch"),
+    "server_packages": ("server_id", "package_version_id"),
+}
+LENGTHS = {**SERVER_LENGTHS, **ENTRY_LENGTHS, "lifecycle_status": SERVER_LENGTHS["sl"]}
 
 
-def check_integrity(inventory: Inventory) -> DataFrame:
-    """One row per rule: its table, the ``rows_checked`` and the ``violations`` among them."""
+def check_integrity(inventory: Inventory, run_log: DataFrame | None = None) -> DataFrame:
+    """One row per rule: its table, the ``rows_checked`` and the ``violations`` among them.
+
+    With a ``run_log``, each server's last run must be in it. As in SQL, null breaks no foreign key.
+    """
     tables = inventory._asdict()
-    status, server_id = F.col("inventory_status"), F.col("server_id")
-    results = [
-        _verdict("servers", "known status", _counted(inventory.servers, [status]), ~status.isin(*STATUSES)),
-        _verdict("servers", "uuid format", inventory.servers.withColumn("count", F.lit(1)), ~is_uuid(server_id)),
-    ]
+    results = [_row_verdicts(name, table, _row_rules(name, table.columns)) for name, table in tables.items()]
     for name, key in UNIQUE_KEYS:
         results.append(_verdict(name, f"unique {', '.join(key)}", _counted(tables[name], key), F.col("count") > 1))
-    for name, column, parent in FOREIGN_KEYS:
+
+    references = list(FOREIGN_KEYS)
+    if run_log is not None:
+        tables["inventory_runs"] = run_log.withColumnRenamed("run_id", "last_inventory_run")
+        references.append(("servers", "last_inventory_run", "inventory_runs"))
+    for name, column, parent in references:
         parents = tables[parent].select(column).distinct().withColumn("found", F.lit(True))
         linked = _counted(tables[name], [column]).join(parents, column, "left")
-        results.append(_verdict(name, f"{column} in {parent}", linked, F.col("found").isNull()))
+        results.append(_verdict(name, f"{column} in {parent}", linked, F.isnotnull(column) & F.isnull("found")))
     return reduce(DataFrame.union, results)
 
 
-def _counted(table: DataFrame, key: Sequence[str | Column]) -> DataFrame:
+def _row_rules(table: str, columns: Sequence[str]) -> dict[str, Column]:
+    """The rules that a row can break on its own, each with the condition under which it does."""
+    rules = {f"{column} not null": F.isnull(column) for column in REQUIRED[table]}
+    for column in filter(LENGTHS.__contains__, columns):
+        rules[f"{column} within {LENGTHS[column]} characters"] = F.length(column) > LENGTHS[column]
+    if table == "servers":
+        rules["known status"] = ~F.col("inventory_status").isin(*STATUSES)
+        rules["uuid format"] = ~is_uuid(F.col("server_id"))
+    return rules
+
+
+def _row_verdicts(name: str, table: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """All of a table's row rules from one scan."""
+    counts = table.agg(F.count("*").alias("rows_checked"), *(F.count_if(rules[rule]).alias(rule) for rule in rules))
+    listed = counts.unpivot("rows_checked", list(rules), "rule", "violations")
+    return listed.select(F.lit(name).alias("table_name"), "rule", "rows_checked", "violations")
+
+
+def _counted(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows per key. Checking these, a build that is on every server costs a single row."""
     return table.groupBy(*key).count()
 

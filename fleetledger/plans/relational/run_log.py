@@ -12,7 +12,7 @@ DEFAULT_SOURCE = "JSON Import"
 
 
 def run_log(store: Store) -> KeyedTable:
-    return KeyedTable(store, "inventory_runs", key=["run_id"])
+    return KeyedTable(store, "inventory_runs", key=["run_id"], buckets=1)
 
 
 def start_runs(store: Store, runs: DataFrame, source: str = DEFAULT_SOURCE) -> None:

@@ -1,5 +1,26 @@
-WITH checks(table_name, rule, broken) AS (
-    SELECT 'servers', 'known status', list(inventory_status NOT IN ('ACTIVE', 'MISSING', 'DECOMMISSIONED'))
+WITH cells(table_name, field, required, longest, texts) AS (
+    SELECT 'servers', unnest(['server_id', 'hostname', 'inventory_status', 'server_group', 'email', 'owner',
+                              'lifecycle_status']),
+           unnest([true, true, true]), unnest([NULL, 255, NULL, 100, 255, 100, 20]),
+           unnest([list(server_id), list(hostname), list(inventory_status), list(server_group), list(email),
+                   list(owner), list(lifecycle_status)])
+    FROM db_servers
+    UNION ALL SELECT 'packages', unnest(['package_id', 'name']), true, unnest([NULL, 255]),
+        unnest([list(package_id::TEXT), list(name)])
+    FROM db_packages
+    UNION ALL SELECT 'package_versions', unnest(['package_version_id', 'package_id', 'version', 'release', 'arch']),
+        true, unnest([NULL, NULL, 100, 100, 50]),
+        unnest([list(package_version_id::TEXT), list(package_id::TEXT), list(version), list(release), list(arch)])
+    FROM db_package_versions
+    UNION ALL SELECT 'server_packages', unnest(['server_id', 'package_version_id']), true, NULL,
+        unnest([list(server_id), list(package_version_id::TEXT)])
+    FROM db_server_packages
+), checks(table_name, rule, broken) AS (
+    SELECT table_name, field || ' not null', list_transform(texts, lambda t: t IS NULL) FROM cells WHERE required
+    UNION ALL SELECT table_name, field || ' within ' || longest || ' characters',
+        list_transform(texts, lambda t: length(t) > longest)
+    FROM cells WHERE longest IS NOT NULL
+    UNION ALL SELECT 'servers', 'known status', list(inventory_status NOT IN ('ACTIVE', 'MISSING', 'DECOMMISSIONED'))
     FROM db_servers
     UNION ALL SELECT 'servers', 'uuid format',
         list(NOT regexp_full_match(server_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}'))

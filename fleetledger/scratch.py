@@ -6,6 +6,7 @@ import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +18,8 @@ from fleetledger.sinks.files import write_table
 
 log = logging.getLogger(__name__)
 
+_scope: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a local session may fall back to a temporary one."""
@@ -38,27 +41,31 @@ def job_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table that lasts until the application ends.
+    """Compute ``rows`` once into a scratch table that lasts until the application or :func:`scratch_scope` ends.
 
     Unlike a cache, the table survives lost executors. It also cuts the lineage, lets each reader
     prune columns, and tells the planner the true size when it chooses a join strategy.
     """
-    spark = rows.sparkSession
+    spark, scope = rows.sparkSession, _scope.get()
     folder = OwnedFolder(spark, shared_folder(spark), "scratch")
+    if scope is not None:
+        scope.append(folder)
     table = write_table(rows, folder.root)
-    folder.delete_on_exit()
+    if scope is None:
+        folder.delete_on_exit()
     return table
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but gone when the block ends: for jobs that run without end."""
-    spark = rows.sparkSession
-    folder = OwnedFolder(spark, shared_folder(spark), "scratch")
+def scratch_scope() -> Iterator[None]:
+    """Delete the scratch tables made in the block when it ends: for jobs that run long or without end."""
+    token = _scope.set(folders := [])
     try:
-        yield write_table(rows, folder.root)
+        yield
     finally:
-        folder.delete()
+        _scope.reset(token)
+        for folder in folders:
+            folder.delete()
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -61,5 +62,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Results come back in the order given. A failure is raised only after every action has ended.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

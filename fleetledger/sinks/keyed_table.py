@@ -1,15 +1,17 @@
-"""A table with a key that takes frequent small upserts without being rewritten for each."""
+"""A table with a key that takes frequent small upserts without being read or rewritten whole."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fleetledger.sinks.store import Key, Store
+from fleetledger.sinks.files import writer_count
+from fleetledger.sinks.store import Key, Store, bucket_of
 
-# Upserts that may wait beside the table before they are merged into it.
+# Upserts that may wait beside a bucket before they are merged into it.
 MAX_PENDING_UPSERTS = 8
 
 
@@ -17,14 +19,17 @@ MAX_PENDING_UPSERTS = 8
 class KeyedTable:
     """Per ``key``, the row greatest in ``version``; on a tie, the one upserted last.
 
-    An upsert writes only its own rows. They are merged into the table once those waiting outnumber
-    it or too many upserts have piled up, so the cost of a load follows its size, not the table's.
+    Rows lie in buckets by a hash of the key, or of its part ``bucket_by``. An upsert writes only its
+    own rows, a lookup opens only the buckets of its keys, and each bucket is merged on its own. Unless
+    ``buckets`` is given, a new table gets one per shuffle partition, and keeps that number.
     """
 
     store: Store
     name: str
     key: Sequence[str]
     version: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    buckets: int | None = None
 
     def exists(self) -> bool:
         return self.name in self.store.tables()
@@ -35,16 +40,25 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> int:
         """Upsert ``rows``, which have one row per key, and return their number."""
         with self.store.transaction():
-            count = self.store.append(self.name, rows, key=self._store_key())
-            sizes = [part.rows for part in self.store.parts(self.name)]
-            if len(sizes[1:]) > MAX_PENDING_UPSERTS or sum(sizes[1:]) > sum(sizes[:1]):
-                self.replace(self.read())
+            count = self._append(rows)
+            depths = Counter(part.label for part in self.store.parts(self.name))
+            if piled_up := self.store.drop_parts(self.name, lambda part: depths[part.label] > MAX_PENDING_UPSERTS + 1):
+                self._append(self.store.read_merged(self.name, piled_up))
         return count
 
     def replace(self, rows: DataFrame) -> int:
         """Rewrite the table as ``rows``, which have one row per key."""
         with self.store.transaction():
-            return self.store.replace(self.name, rows, key=self._store_key())
+            self.store.truncate(self.name)
+            return self._append(rows)
 
-    def _store_key(self) -> Key:
-        return Key(columns=list(self.key), version=list(self.version))
+    def _append(self, rows: DataFrame) -> int:
+        key = self.store.key(self.name) or Key(
+            columns=list(self.key),
+            version=list(self.version),
+            bucket_columns=list(self.bucket_by or self.key),
+            buckets=self.buckets or writer_count(rows),
+        )
+        # Gathered by bucket first. Else every task would write a file for every bucket.
+        gathered = rows.withColumn("_bucket", bucket_of(key)).hint("rebalance", "_bucket").drop("_bucket")
+        return self.store.append(self.name, gathered if key["buckets"] > 1 else rows, bucket_of(key), key)

@@ -9,9 +9,11 @@ A store takes one writing job at a time and any number of readers.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import zip_longest
 from typing import Any, NamedTuple, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,12 +29,24 @@ from fleetledger.sources.tables import empty_table
 _LABEL = "label"
 _LAYER = "_layer"
 
+# Per application and store, the parts that it has written and may therefore delete.
+_WRITTEN: dict[tuple[str, str], dict[str, tuple[OwnedFolder, str]]] = defaultdict(dict)
+
 
 class Key(TypedDict):
-    """Of the rows equal in ``columns``, the greatest in ``version`` counts; on a tie, the newest."""
+    """Of the rows equal in ``columns``, the greatest in ``version`` counts; on a tie, the newest.
+
+    Parts are labelled with the one of so many ``buckets`` to which their rows' ``bucket_columns`` hash.
+    """
 
     columns: list[str]
     version: list[str]
+    bucket_columns: list[str]
+    buckets: int
+
+
+def bucket_of(key: Key) -> Column:
+    return F.pmod(F.xxhash64(*key["bucket_columns"]), F.lit(key["buckets"]))
 
 
 class Part(NamedTuple):
@@ -52,7 +66,7 @@ class Store:
         self._commit = 0
         self._state: dict[str, dict] = {"tables": {}, "marks": {}}
         self._writing = False
-        self._written_here: dict[str, tuple[OwnedFolder, str]] = {}
+        self._written_here = _WRITTEN[spark.sparkContext.applicationId, self._root.uri]
 
     def tables(self) -> list[str]:
         return sorted(self._view()["tables"])
@@ -64,18 +78,34 @@ class Store:
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """The table as last committed or, inside a transaction, as written so far.
 
-        ``matching`` has some or all of the table's key columns, and narrows it to those keys.
+        ``matching`` has the table's bucket columns and perhaps more of its key, in the same types. It
+        narrows the table to those keys, and only their buckets are opened.
         """
-        parts, key = self.parts(table), self._definition(table)["key"]
-        layered = key and len(parts) > 1
-        if layered:
-            layers = [self.read_parts(table, [part]).withColumn(_LAYER, F.lit(n)) for n, part in enumerate(parts)]
-            rows = reduce(DataFrame.union, layers)
-        else:
-            rows = self.read_parts(table, parts)
+        parts, key = self.parts(table), self.key(table)
+        if matching is None:
+            return self.read_merged(table, parts) if key else self.read_parts(table, parts)
+        wanted = {str(row[0]) for row in matching.select(bucket_of(key)).distinct().collect()}
+        return self.read_merged(table, [part for part in parts if part.label in wanted], matching)
+
+    def read_merged(self, table: str, parts: Sequence[Part], matching: DataFrame | None = None) -> DataFrame:
+        """The rows that count in whole buckets of a keyed table.
+
+        Of each bucket's first and usually largest part, only the keys that were upserted again are ranked.
+        """
+        key, buckets = self.key(table), defaultdict(list)
+        for part in parts:
+            buckets[part.label].append(part)
+        layers = [self.read_parts(table, list(filter(None, layer))) for layer in zip_longest([None], *buckets.values())]
         if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        return latest(rows, key["columns"], [*key["version"], _LAYER]).drop(_LAYER) if layered else rows
+            layers = [lookup(rows, matching, matching.columns, "left_semi") for rows in layers]
+        base, *upserts = layers
+        if not upserts:
+            return base
+        upserted = reduce(DataFrame.union, upserts).select(*key["columns"])
+        contested, settled = (lookup(base, upserted, key["columns"], how) for how in ("left_semi", "left_anti"))
+        rivals = [rows.withColumn(_LAYER, F.lit(layer)) for layer, rows in enumerate([contested, *upserts])]
+        winners = latest(reduce(DataFrame.union, rivals), key["columns"], [*key["version"], _LAYER])
+        return settled.union(winners.drop(_LAYER))
 
     def read_parts(self, table: str, parts: Sequence[Part]) -> DataFrame:
         """The rows in some of a table's folders, just as they were written."""
@@ -83,6 +113,16 @@ class Store:
         paths = [self._root.path(part.folder) for part in parts]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
+    def read_files(self, table: str) -> DataFrame:
+        """All rows of a table that are in storage, whether or not they still belong to it."""
+        folders = [name for name in self._root.subfolders("data") if name.rpartition("-")[0] == f"data/{table}"]
+        empty = self.read_parts(table, [])
+        reader = self.spark.read.schema(empty.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._root.path, folders)) if folders else empty
+
+    def key(self, table: str) -> Key | None:
+        return self._view()["tables"].get(table, {}).get("key")
+
     def mark(self, name: str) -> Any:
         """A progress mark, such as the last run loaded; None if it was never set."""
         return self._view()["marks"].get(name)
@@ -116,10 +156,10 @@ class Store:
             self._writing = False
         self.purge(set(self._written_here) - previously_live)
 
-    def replace(self, table: str, rows: DataFrame, key: Key | None = None) -> int:
+    def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, which they may be derived from. Returns their number."""
         count, parts = self._write(table, rows, None)
-        self._define(table, rows, parts, key)
+        self._define(table, rows, parts, None)
         return count
 
     def append(self, table: str, rows: DataFrame, label: Column | None = None, key: Key | None = None) -> int:
@@ -149,7 +189,7 @@ class Store:
         self._draft()["marks"][name] = value
 
     def purge(self, folders: Iterable[str]) -> None:
-        """Delete those of ``folders`` that this very object wrote and that no table uses any more.
+        """Delete those of ``folders`` that this application wrote and that no table uses any more.
 
         Folders from earlier applications are never deleted; :meth:`retired_folders` lists them.
         """

@@ -12,12 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.filesystem import listed_files
 from fleetledger.functions.evaluation import once
 from fleetledger.functions.json_text import STRICT_JSON, parse_sealed, sealed_objects
 from fleetledger.scratch import materialize
 from fleetledger.sinks.files import text_writer, writer_count
 
 MALFORMED = "malformed"
+FILE = ("file_id", "file_path")
 
 
 class Scan(NamedTuple):
@@ -27,17 +29,13 @@ class Scan(NamedTuple):
     rejects: DataFrame
 
 
-def scan_lines(
-    spark: SparkSession, path: str, schema: str, required: Sequence[str], folders: Column | None = None
-) -> Scan:
+def scan_lines(spark: SparkSession, path: str, schema: str, required: Sequence[str]) -> Scan:
     """Read JSON Lines, parsing them once however many jobs use the result.
 
     A line that does not fit ``schema`` or lacks a ``required`` value is rejected, with the columns
-    ``required``, ``file_path``, ``reason`` and ``text``. ``folders`` is a filter on partition columns.
+    ``required``, ``file_path``, ``reason`` and ``text``.
     """
     lines = spark.read.schema(f"{schema}, _corrupt_record string").options(**STRICT_JSON).json(path)
-    if folders is not None:
-        lines = lines.where(folders)
     columns = [column for column in lines.columns if column != "_corrupt_record"]
     reason = _reject_reason(F.col("_corrupt_record").isNotNull(), required)
     text = F.coalesce("_corrupt_record", F.to_json(F.struct(*columns)))
@@ -61,24 +59,43 @@ def land_bodies(files: DataFrame, path: str) -> None:
     text_writer(bodies).partitionBy("shard", "file_id").text(path)
 
 
-def read_bodies(spark: SparkSession, path: str, may_be_empty: bool = True) -> DataFrame:
-    """One row (file_id, file_path, body) per file under ``path``.
+def read_bodies(
+    spark: SparkSession, paths: str | list[str], may_be_empty: bool = True, skip: str | None = None
+) -> DataFrame:
+    """One row (file_id, file_path, body) per file under ``paths``, unless its name matches the pattern ``skip``.
 
     ``file_id`` is the number in the name of an enclosing ``file_id=<id>`` folder, else null. A scan
     skips files of zero bytes, so unless there can be none they are added from its file listing.
     """
-    scan = spark.read.schema("body string").text(path, wholetext=True, recursiveFileLookup=True)
-    files = scan.select(_one_slash(F.col("_metadata.file_path")), "body")
+    scan = spark.read.schema("body string").text(paths, wholetext=True, recursiveFileLookup=True)
+    wanted = scan.where(~F.col("_metadata.file_name").rlike(skip)) if skip else scan
+    files = wanted.select(source_path(), "body")
     if may_be_empty:
-        listing = spark.createDataFrame([(name,) for name in scan.inputFiles()], "name string")
-        unread = listing.select(_one_slash(F.col("name"))).join(files, "file_path", "left_anti")
-        files = files.union(unread.withColumn("body", F.lit("")))
+        listing = listed_files(scan).select(_one_slash(F.col("file_path")))
+        listing = listing.where(~F.col("file_path").rlike(skip)) if skip else listing
+        files = files.union(listing.join(files, "file_path", "left_anti").withColumn("body", F.lit("")))
     file_id = F.regexp_extract("file_path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).try_cast("long")
     return files.select(file_id.alias("file_id"), "*")
 
 
-def array_objects(files: DataFrame, fields: str | None = None) -> DataFrame:
-    """One row (file_id, file_path, position, object) per object in each file, counted from 1.
+def lines_as_arrays(lines: DataFrame) -> DataFrame:
+    """Make each ``body`` of a text scan an array of one, so that lines can be parsed just as whole files are.
+
+    Blank lines are dropped. ``file_path`` is added, and ``line``, which orders a file's lines however it was split.
+    """
+    line = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
+    wrapped = F.concat(F.lit("["), "body", F.lit("]"))
+    filled = lines.where(F.col("body").rlike(r"\S"))
+    return filled.withColumns({"file_path": source_path(), "line": line, "body": wrapped})
+
+
+def source_path() -> Column:
+    """The ``file_path`` that a scanned row comes from."""
+    return _one_slash(F.col("_metadata.file_path"))
+
+
+def array_objects(files: DataFrame, fields: str | None = None, keep: Sequence[str] = FILE) -> DataFrame:
+    """One row (``keep``, position, object) per object in each file, counted from 1.
 
     Objects have the declared ``fields``, or without them are maps. A file whose ``body`` is not one
     valid JSON array of objects gives one row with a null position and its ``malformed_body``.
@@ -88,15 +105,15 @@ def array_objects(files: DataFrame, fields: str | None = None) -> DataFrame:
     checked = parsed.withColumn("objects", sealed_objects(F.col("parsed"), body))
     # Worked out before the explode. Beside it, every object's row would carry a copy of the whole file.
     checked = checked.withColumn("malformed_body", F.when(F.isnull("objects"), F.coalesce(body, F.lit(""))))
-    listed = checked.selectExpr(
-        "file_id", "file_path", "malformed_body", "posexplode_outer(objects) AS (index, object)"
-    )
+    listed = checked.selectExpr(*keep, "malformed_body", "posexplode_outer(objects) AS (index, object)")
     return listed.where("index IS NOT NULL OR malformed_body IS NOT NULL").selectExpr(
-        "file_id", "file_path", "index + 1 AS position", "object", "malformed_body"
+        *keep, "index + 1 AS position", "object", "malformed_body"
     )
 
 
-def parse_arrays(files: DataFrame, fields: str, columns: Sequence[Column], required: Sequence[str] = ()) -> DataFrame:
+def parse_arrays(
+    files: DataFrame, fields: str, columns: Sequence[Column], required: Sequence[str] = (), keep: Sequence[str] = FILE
+) -> DataFrame:
     """Read files that each hold a JSON array into ``columns`` of each ``object``.
 
     ``reason`` and ``text`` are set in the one row of a malformed file, and for the objects in which
@@ -104,16 +121,16 @@ def parse_arrays(files: DataFrame, fields: str, columns: Sequence[Column], requi
     """
     reason = _reject_reason(F.col("position").isNull(), required)
     text = F.when(reason.isNotNull(), F.coalesce("malformed_body", F.to_json("object")))
-    typed = array_objects(files, fields).select("*", *columns)
+    typed = array_objects(files, fields, keep).select("*", *columns)
     return typed.withColumns({"reason": reason, "text": text}).drop("object", "malformed_body")
 
 
-def split_rejects(parsed: DataFrame) -> Scan:
+def split_rejects(parsed: DataFrame, origin: Sequence[str] = (*FILE, "position")) -> Scan:
     """Part the result of :func:`parse_arrays`, parsing once however many jobs use the two halves."""
     stored = materialize(parsed)
     return Scan(
         rows=stored.where("reason IS NULL").drop("reason", "text"),
-        rejects=stored.where("reason IS NOT NULL").select("file_id", "file_path", "position", "reason", "text"),
+        rejects=stored.where("reason IS NOT NULL").select(*origin, "reason", "text"),
     )
 
 

@@ -1,22 +1,36 @@
-"""Fleet snapshots as JSON: server objects, each with its list of installed packages."""
+"""Fleet snapshots as JSON: server objects, each with its list of installed packages.
+
+They come as JSON arrays or as JSON Lines, and both are read by the same rules. One task parses a whole
+array, while a file of lines is split over as many as its size calls for.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger import schemas
+from fleetledger.filesystem import Folder
 from fleetledger.functions.json_text import objects_in
 from fleetledger.operators.ordered import numbered
-from fleetledger.sinks.files import write_json_lines
-from fleetledger.sources.json_files import Scan, parse_arrays, read_bodies, scan_lines, split_rejects
+from fleetledger.scratch import materialize
+from fleetledger.sinks.files import write_json_lines, writer_count
+from fleetledger.sources.json_files import FILE, Scan, lines_as_arrays, parse_arrays, read_bodies, split_rejects
 
 # The key of a server's package list, and the spelling that some agents use for it.
-PACKAGES_KEY, OTHER_PACKAGES_KEY = "extra_packages", "extraPackages"
+LIST_KEYS = PACKAGES_KEY, OTHER_PACKAGES_KEY = "extra_packages", "extraPackages"
 ENTRY_KEYS = ("name", "version", "release", "arch", "installtime")
 _TEXT_KEYS = ("uuid", "naam", "name", "group", "email", "owner", "sl")
+_RECORD = ("record_id", "run_id", *schemas.SERVER, "name", "extra_packages")
+
+# In a snapshot's folder: the file that describes the run, and the names of files that hold lines.
+RUN_FILE = "run.manifest"
+_LINES = r"\.(jsonl|ndjson)(\.gz|\.bz2)?\z"
+
+# Spark numbers its files with five digits.
+_FILES_THAT_SORT_BY_NAME = 100_000
 
 
 def land_runs(records: DataFrame, path: str) -> None:
@@ -24,53 +38,79 @@ def land_runs(records: DataFrame, path: str) -> None:
     write_json_lines(records.withColumnRenamed("server_group", "group"), path, folder_per="run_id")
 
 
-def scan_runs(spark: SparkSession, path: str, after: int | None = None) -> Scan:
-    """Read snapshot records in the layout of :func:`land_runs`, skipping the folders up to run ``after``."""
-    schema = schemas.SERVER_SNAPSHOTS.replace("server_group", "`group`")
-    wanted = None if after is None else F.col("run_id") > after
-    rows, rejects = scan_lines(spark, path, schema, required=["run_id", "record_id"], folders=wanted)
-    return Scan(rows.withColumnRenamed("group", "server_group"), rejects.drop("record_id"))
-
+def land_objects(records: DataFrame, path: str, files_per_run: int) -> None:
+    """Like :func:`land_runs`, but as agents write them: in ``.jsonl`` files whose order stands for the record ids.
 
-def scan_snapshot(spark: SparkSession, path: str, run_id: int) -> Scan:
-    """Read one JSON array file, or a folder of them, as the records of run ``run_id``."""
-    return scan_as_run(read_bodies(spark, path), run_id)
-
-
-def scan_as_run(files: DataFrame, run_id: int) -> Scan:
-    """Turn files into records, numbered by file path and place in the file, which decides who wins a key."""
-    servers, rejects = scan_files(files, [PACKAGES_KEY, OTHER_PACKAGES_KEY])
-    records = numbered(servers, [], ["file_path", "position"], "record_id")
-    run = F.lit(run_id).cast("long").alias("run_id")
-    return Scan(
-        records.select("record_id", run, *schemas.SERVER, "name", "extra_packages"),
-        rejects.select(run, "file_path", "reason", "text"),
-    )
+    An average run gets at least ``files_per_run`` files.
+    """
+    wanted = max(files_per_run * records.select("run_id").distinct().count(), writer_count(records))
+    ranges = records.repartitionByRange(min(wanted, _FILES_THAT_SORT_BY_NAME), "run_id", "record_id")
+    ordered = ranges.sortWithinPartitions("run_id", "record_id").drop("record_id")
+    objects = ordered.withColumnsRenamed({"server_group": "group", PACKAGES_KEY: OTHER_PACKAGES_KEY})
+    write_json_lines(objects, path, folder_per="run_id")
+    Folder(records.sparkSession, path).change_suffix(".json", ".jsonl", within="run_id=*")
+
+
+def landed_bytes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of each run's folder by run id. One that has changed since it was read has late records."""
+    landing = Folder(spark, path)
+    folders = [name for name in landing.subfolders(".") if name.startswith("./run_id=")]
+    return {name.partition("=")[2]: landing.size_in_bytes(name) for name in folders}
+
+
+def scan_runs(spark: SparkSession, path: str, after: int | None = None, also: Collection[int] = ()) -> Scan:
+    """Read records in the layout of :func:`land_runs`: of all runs, or of those beyond ``after`` and in ``also``."""
+    lines = spark.read.schema("body string").text(path)
+    if "run_id" not in lines.columns and not lines.isEmpty():
+        raise ValueError(f"the files of {path} are not in run_id=N folders")
+    lines = lines.withColumn("run_id", (F.col("run_id") if "run_id" in lines.columns else F.lit(None)).cast("long"))
+    if after is not None:
+        lines = lines.where((F.col("run_id") > after) | F.col("run_id").isin(*also))
+    parsed = parse_files(lines_as_arrays(lines), LIST_KEYS, ["run_id", "file_path"], ids=["record_id"])
+    rows, rejects = split_rejects(parsed, ["run_id", "file_path"])
+    return Scan(rows.select(*_RECORD), rejects)
+
+
+def scan_snapshot(spark: SparkSession, paths: str | list[str], run_id: int | Column) -> Scan:
+    """Read files, or folders of them, as the records of ``run_id``, which may be worked out from ``file_path``.
+
+    Files named ``.jsonl`` or ``.ndjson`` hold a server per line, and all others an array of them.
+    Records are numbered by file path and place in the file, which decides who wins a key.
+    """
+    text = spark.read.schema("body string").text(paths, recursiveFileLookup=True)
+    lines = lines_as_arrays(text.where(F.col("_metadata.file_name").rlike(_LINES)))
+    arrays = read_bodies(spark, paths, skip=rf"{_LINES}|{RUN_FILE}\z")
+    bodies = lines.unionByName(arrays, allowMissingColumns=True).withColumn("run_id", F.lit(run_id).cast("long"))
+    parsed = parse_files(bodies, LIST_KEYS, ["run_id", "file_path", "line"])
+    servers, rejects = split_rejects(parsed, ["run_id", "file_path"])
+    records = numbered(servers, ["run_id"], ["file_path", "line", "position"], "record_id")
+    return Scan(materialize(records.select(*_RECORD)), rejects)
 
 
-def scan_files(files: DataFrame, list_keys: Sequence[str] = (PACKAGES_KEY,)) -> Scan:
+def scan_files(files: DataFrame) -> Scan:
     """The servers of :func:`parse_files`, and apart from them the malformed files."""
-    return split_rejects(parse_files(files, list_keys))
+    return split_rejects(parse_files(files))
 
 
-def parse_files(files: DataFrame, list_keys: Sequence[str] = (PACKAGES_KEY,)) -> DataFrame:
-    """Read ``files`` (file_id, file_path, body) into a row per server, with its ``position``.
+def parse_files(
+    files: DataFrame, list_keys: Sequence[str] = (PACKAGES_KEY,), keep: Sequence[str] = FILE, ids: Sequence[str] = ()
+) -> DataFrame:
+    """Read ``files`` (``keep``, body) into a row per server, with its ``position``.
 
-    A file that is not one JSON array of objects gives one row with a ``reason``. In a sound file
-    every value is first read as text, so one of an unexpected type spoils nothing but itself.
+    A file that is not one JSON array of objects gives one row with a ``reason``, as does a server that
+    lacks one of the integers ``ids``. In a sound file every value is first read as text, so one of an
+    unexpected type spoils nothing but itself.
     """
-    as_text = ", ".join(f"`{key}`: string" for key in (*_TEXT_KEYS, "managed", *list_keys))
+    as_text = ", ".join(f"`{key}`: string" for key in (*ids, *_TEXT_KEYS, "managed", *list_keys))
     server = F.col("object")
     entries = objects_in(F.coalesce(*(server[key] for key in list_keys)), schemas.PACKAGE_ENTRY)
-    return parse_arrays(
-        files,
-        as_text,
-        [
-            *(server[key].alias("server_group" if key == "group" else key) for key in _TEXT_KEYS),
-            F.when(server["managed"].isin("true", "false"), server["managed"] == "true").alias("managed"),
-            F.transform(entries, _filled_entry).alias("extra_packages"),
-        ],
-    )
+    columns = [
+        *(server[key].try_cast("long").alias(key) for key in ids),
+        *(server[key].alias("server_group" if key == "group" else key) for key in _TEXT_KEYS),
+        F.when(server["managed"].isin("true", "false"), server["managed"] == "true").alias("managed"),
+        F.transform(entries, _filled_entry).alias("extra_packages"),
+    ]
+    return parse_arrays(files, as_text, columns, ids, keep)
 
 
 def _filled_entry(entry: Column) -> Column:

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from fleetledger import schemas
-from fleetledger.filesystem import Folder
-
-_SMALLEST_SPLIT = 4 * 2**20
-_BYTES_WORTH_A_TASK = 2**18
 
 
 def _table(name: str, schema: str) -> property:
@@ -41,19 +37,7 @@ class Tables:
     project_requests = _table("project_requests", schemas.PROJECT_REQUESTS)
     merge_requests = _table("merge_requests", schemas.MERGE_REQUESTS)
     approvals = _table("mr_approvals", schemas.MR_APPROVALS)
-
-    @property
-    def spread_records(self) -> DataFrame:
-        """``records`` for jobs that do much work on each list entry.
-
-        A few megabytes hold a million entries, yet Spark scans them in one task. A table whose
-        splits would leave most cores idle is therefore dealt out, in blocks so that runs stay mostly
-        together. A larger one is left alone.
-        """
-        size = Folder(self.spark, self.folder).size_in_bytes("server_snapshots.parquet")
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-        splits = size // _SMALLEST_SPLIT + 1
-        return self.records.repartition(tasks, F.shiftright("record_id", 8)) if tasks > 2 * splits else self.records
+    advisories = _table("advisories", schemas.ADVISORIES)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

@@ -8,17 +8,26 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fleetledger.scratch import scratch_scope
 from fleetledger.session import shuffles_fitted_to_cluster
 from fleetledger.sinks.store import Store
 
+# Spark skips files that are this much older than the newest it has seen; by default a week.
+_NO_AGE_LIMIT = "36500000d"
+
+
+def inbox_reader(spark: SparkSession, schema: str | StructType, max_files: int | None = None) -> DataStreamReader:
+    """Reads every file that lands, whatever modification time it kept, at most ``max_files`` per batch."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _NO_AGE_LIMIT)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
 
 def read_inbox(spark: SparkSession, path: str, schema: str | StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that land in ``path`` as a stream, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+    """The Parquet files that land in ``path``, as a stream."""
+    return inbox_reader(spark, schema, max_files).parquet(path)
 
 
 def triggered(stream: DataFrame, store: Store, name: str, every: str | None) -> DataStreamWriter:
@@ -33,12 +42,13 @@ def apply_batches(
     """Start calling ``apply`` on each micro-batch, inside a transaction of ``store``.
 
     After a stop, Spark offers the last batch again. Its id is committed together with its writes,
-    so a batch that got through is recognised and one that did not has left nothing behind.
+    so a batch that got through is recognised and one that did not has left nothing behind. No
+    scratch table outlives its batch.
     """
     mark = f"{name} batch"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with store.transaction():
+        with scratch_scope(), store.transaction():
             done = store.mark(mark)
             if done is None or batch_id > done:
                 apply(batch)

@@ -6,33 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetledger.functions.dates import MICROS_PER_HOUR
 from fleetledger.functions.evaluation import once
 from fleetledger.functions.json_text import parse_sealed, sealed_objects
 from fleetledger.sinks.keyed_table import KeyedTable
 from fleetledger.sinks.store import Store
 from fleetledger.streaming.batches import apply_batches
+from fleetledger.streaming.live_counts import add_counts
 
 
 def feed_health(store: Store) -> KeyedTable:
     return KeyedTable(store, "feed_health", ["feed", "hour"])
 
 
-def watch_feeds(files: DataFrame, store: Store, every: str | None = None, max_delay: str = "7 days") -> StreamingQuery:
-    """Keep :func:`feed_health`: per feed and hour of receipt its files, objects and malformed files.
+def watch_feeds(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep :func:`feed_health`: per feed and UTC hour of receipt its files, objects and malformed files.
 
-    Unlike install times, the time of receipt moves forward with the stream. So this job can have a
-    watermark, and forgets an hour once files received ``max_delay`` later have come in. Rows that
-    are handed over later still are not counted, so set it above the longest outage of the lander.
+    Each batch is added to the stored counts, so a file counts however late the lander hands it over.
     """
-    table, body = feed_health(store), F.col("body")
-    parsed = files.withWatermark("received_at", max_delay).withColumn("parsed", once(parse_sealed(body, None)))
-    hours = (
-        parsed.withColumn("objects", F.array_size(sealed_objects(F.col("parsed"), body)))
-        .groupBy("feed", F.window("received_at", "1 hour").alias("hour"))
-        .agg(
-            F.count("*").alias("files"),
-            F.count_if(F.isnull("objects")).alias("malformed"),
-            F.coalesce(F.sum("objects"), F.lit(0)).alias("objects"),
-        )
+    table, body, micros = feed_health(store), F.col("body"), F.unix_micros("received_at")
+    parsed = files.withColumn("parsed", once(parse_sealed(body, None)))
+    counted = parsed.withColumn("objects", F.array_size(sealed_objects(F.col("parsed"), body))).select(
+        "feed",
+        F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))).alias("hour"),
+        F.lit(1).alias("files"),
+        F.isnull("objects").cast("int").alias("malformed"),
+        F.zeroifnull("objects").alias("objects"),
     )
-    return apply_batches(hours.withColumn("hour", F.col("hour.start")), store, table.name, table.upsert, every)
+    return apply_batches(counted, store, table.name, lambda batch: add_counts(table, batch), every)

@@ -17,15 +17,14 @@ from fleetledger.plans.inventory.rows import name_counts, package_rows, rollup_f
 from fleetledger.plans.runs import calendar
 from fleetledger.plans.sightings import identified, without_repeated_lists
 from fleetledger.schemas import BUILD, OWNERSHIP, SERVER, SERVER_SNAPSHOTS, SNAPSHOT_RUNS
-from fleetledger.scratch import temporary_table
+from fleetledger.scratch import materialize
 from fleetledger.sinks.keyed_table import MAX_PENDING_UPSERTS, KeyedTable
 from fleetledger.sinks.store import Store
 from fleetledger.sources.tables import empty_table
 from fleetledger.streaming.batches import apply_batches, triggered
-from fleetledger.streaming.live_counts import update_counts
+from fleetledger.streaming.live_counts import count_members
 
 PACKAGE_HISTORY = "live_package_history"
-WEEKLY_INSTALLS = "weekly_installs"
 
 
 def live_servers(store: Store) -> KeyedTable:
@@ -36,6 +35,10 @@ def live_rollup(store: Store) -> KeyedTable:
     return KeyedTable(store, "live_rollup", ["run_id", *OWNERSHIP])
 
 
+def weekly_installs(store: Store) -> KeyedTable:
+    return KeyedTable(store, "weekly_installs", ["week_start", "owner", "email", "sl"])
+
+
 def server_status(store: Store) -> KeyedTable:
     return KeyedTable(store, "server_status", ["uuid"])
 
@@ -108,20 +111,20 @@ def keep_rollup(records: DataFrame, store: Store, every: str | None = None) -> S
 
 
 def count_weekly_installs(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``weekly_installs`` counting each install once, though every snapshot repeats it.
+    """Keep :func:`weekly_installs` counting each install once, though every snapshot repeats it.
 
     An install belongs to the owner on its earliest record, so a late earlier record can move it.
     """
-    install, by = ["uuid", *BUILD, "installtime"], ["week_start", "owner", "email", "sl"]
-    installs = KeyedTable(store, "known_installs", install, version=["earliness"])
+    install, counts = ["uuid", *BUILD, "installtime"], weekly_installs(store)
+    installs = KeyedTable(store, "known_installs", install, version=["earliness"], bucket_by=["uuid"])
     earliness = F.struct(F.bitwise_not("run_id").alias("run"), F.bitwise_not("record_id").alias("record"))
 
     def apply(batch: DataFrame) -> None:
         listed = package_rows(without_repeated_lists(batch, ["earliness"]), ["earliness"])
         reported = listed.withColumn("week_start", week_start(F.col("installtime"))).where("installtime IS NOT NULL")
-        update_counts(installs, reported.select(*install, *by, "earliness"), WEEKLY_INSTALLS, by, "installs")
+        count_members(installs, reported.select(*install, *counts.key, "earliness"), counts, "installs")
 
-    return apply_batches(identified(records).withColumn("earliness", earliness), store, WEEKLY_INSTALLS, apply, every)
+    return apply_batches(identified(records).withColumn("earliness", earliness), store, counts.name, apply, every)
 
 
 def track_server_status(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -137,21 +140,21 @@ def track_server_status(records: DataFrame, store: Store, every: str | None = No
     )
 
     def apply(batch: DataFrame) -> None:
-        with temporary_table(batch) as changed:
-            mentioned = changed.select(F.explode("runs").alias("run_id"))
-            known = store.read(seen_runs) if store.parts(seen_runs) else mentioned.limit(0)
-            new_runs = store.append(seen_runs, absent_keys(known, mentioned, ["run_id"]))
-            reporting = identified(changed).selectExpr(
-                "uuid",
-                "array_min(runs) AS first_run",
-                "array_max(runs) AS last_run",
-                "bigint(size(runs)) AS runs_seen",
-                "contact.*",
-            )
-            if new_runs and table.exists():
-                table.replace(_with_status(upsert(table.read(), reporting, table.key), store.read(seen_runs)))
-            else:
-                table.upsert(_with_status(reporting, store.read(seen_runs)))
+        changed = materialize(batch)
+        mentioned = changed.select(F.explode("runs").alias("run_id"))
+        known = store.read(seen_runs) if store.parts(seen_runs) else mentioned.limit(0)
+        new_runs = store.append(seen_runs, absent_keys(known, mentioned, ["run_id"]))
+        reporting = identified(changed).selectExpr(
+            "uuid",
+            "array_min(runs) AS first_run",
+            "array_max(runs) AS last_run",
+            "bigint(size(runs)) AS runs_seen",
+            "contact.*",
+        )
+        if new_runs and table.exists():
+            table.replace(_with_status(upsert(table.read(), reporting, table.key), store.read(seen_runs)))
+        else:
+            table.upsert(_with_status(reporting, store.read(seen_runs)))
 
     return apply_batches(servers, store, table.name, apply, every)
 

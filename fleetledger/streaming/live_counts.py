@@ -1,34 +1,48 @@
-"""Counts of members that can move: a better version of a member takes back what the old one added.
+"""Stored counts that each batch changes only where it has to, however late its rows are.
 
-A streaming aggregation can only add. Here each member's winning row is kept in a table, a batch
-turns into +1 and -1 moves, and only those are applied to the stored counts.
+A streaming aggregation can only add, and needs a watermark to forget. Here a batch becomes changes
+per key, which may also take back what an earlier version of a row had added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.keyed import latest
-from fleetledger.scratch import temporary_table
+from fleetledger.scratch import materialize
+from fleetledger.session import concurrently
 from fleetledger.sinks.keyed_table import KeyedTable
 
 
-def update_counts(members: KeyedTable, arrivals: DataFrame, table: str, by: Sequence[str], count: str) -> None:
-    """Take ``arrivals`` into ``members``, and keep ``table`` at their ``count`` per ``by``."""
-    store = members.store
-    with store.transaction(), temporary_table(latest(arrivals, members.key, members.version)) as fresh:
-        stored = members.read(matching=fresh.select(*members.key)) if members.exists() else fresh.limit(0)
-        version = F.struct(*members.version)
-        previous = stored.select(*members.key, version.alias("old_version"), F.struct(*by).alias("old"))
-        compared = lookup(fresh, previous, members.key, "left")
-        with temporary_table(compared.where(F.col("old").isNull() | (version > F.col("old_version")))) as moves:
-            members.upsert(moves.select(*fresh.columns))
-            gains = moves.select(*by, F.lit(1).alias(count))
-            changes = gains.union(moves.where("old IS NOT NULL").select("old.*", F.lit(-1)))
-            if store.parts(table):
-                changes = store.read(table).union(changes)
-            store.replace(table, changes.groupBy(*by).agg(F.sum(count).alias(count)).where(F.col(count) > 0))
+def add_counts(counts: KeyedTable, changes: DataFrame) -> None:
+    """Add every column of ``changes`` beside the key to the stored row of that key."""
+    sums = [F.sum(column).alias(column) for column in changes.columns if column not in counts.key]
+    totals = changes.groupBy(*counts.key).agg(*sums)
+    if counts.exists():
+        fresh = materialize(totals)
+        totals = counts.read(matching=fresh.select(*counts.key)).union(fresh).groupBy(*counts.key).agg(*sums)
+    counts.upsert(totals)
+
+
+def count_members(members: KeyedTable, arrivals: DataFrame, counts: KeyedTable, count: str) -> None:
+    """Take ``arrivals`` into ``members``, and keep their ``count`` per key of ``counts``.
+
+    A better version of a member moves it from its old key to its new one. A key that all its
+    members have left keeps a row with 0.
+    """
+    fresh = materialize(latest(arrivals, members.key, members.version))
+    stored = members.read(matching=fresh.select(*members.key)) if members.exists() else fresh.limit(0)
+    version = F.struct(*members.version)
+    previous = stored.select(*members.key, version.alias("old_version"), F.struct(*counts.key).alias("old"))
+    compared = lookup(fresh, previous, members.key, "left")
+    moves = materialize(compared.where(F.col("old").isNull() | (version > F.col("old_version"))))
+    gains = moves.select(*counts.key, F.lit(1).alias(count))
+    losses = moves.where("old IS NOT NULL").select("old.*", F.lit(-1))
+    with members.store.transaction():
+        concurrently(
+            moves.sparkSession,
+            lambda: members.upsert(moves.select(*fresh.columns)),
+            lambda: add_counts(counts, gains.union(losses)),
+        )

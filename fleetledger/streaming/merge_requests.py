@@ -16,15 +16,17 @@ from fleetledger.plans.merge_requests.report import REQUEST, latest_fetch, with_
 from fleetledger.sinks.keyed_table import KeyedTable
 from fleetledger.sinks.store import Store
 from fleetledger.streaming.batches import apply_batches
-from fleetledger.streaming.live_counts import update_counts
-
-MONTH_COUNTS = "month_counts"
+from fleetledger.streaming.live_counts import count_members
 
 
 def live_requests(store: Store) -> KeyedTable:
     return KeyedTable(store, "live_requests", REQUEST, version=["fetched_at"])
 
 
+def month_counts(store: Store) -> KeyedTable:
+    return KeyedTable(store, "month_counts", ["project_id", "month", "state"])
+
+
 def answered_fetches(store: Store) -> KeyedTable:
     return KeyedTable(store, "answered_fetches", [*REQUEST, "fetched_at"])
 
@@ -52,14 +54,14 @@ def keep_requests(fetches: DataFrame, projects: DataFrame, store: Store, every:
 
 
 def count_by_month(fetches: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``month_counts`` per project, month and state, moving a request when its state changes."""
-    counted = KeyedTable(store, "counted_requests", REQUEST, version=["fetched_at"])
+    """Keep :func:`month_counts` per project, month and state, moving a request when its state changes."""
+    counted, counts = KeyedTable(store, "counted_requests", REQUEST, version=["fetched_at"]), month_counts(store)
     states = fetches.select(*REQUEST, "fetched_at", month_of(F.col("created_at")).alias("month"), "state")
 
     def apply(batch: DataFrame) -> None:
-        update_counts(counted, batch, MONTH_COUNTS, ["project_id", "month", "state"], "mr_count")
+        count_members(counted, batch, counts, "mr_count")
 
-    return apply_batches(states, store, MONTH_COUNTS, apply, every)
+    return apply_batches(states, store, counts.name, apply, every)
 
 
 def pair_with_answers(
@@ -69,10 +71,11 @@ def pair_with_answers(
 
     Spark's outer join of two streams needs a watermark, so it drops late rows and holds back the
     last unanswered ones. Instead both streams are stored as one table of events. A fetch is written
-    at once, unanswered if need be, and again whenever a batch brings news of its request.
+    at once, unanswered if need be, and again whenever a batch brings news of its request. A batch
+    opens only the buckets of its own requests.
     """
     table, wait = answered_fetches(store), within_minutes * 60_000_000
-    events = KeyedTable(store, "fetch_events", [*REQUEST, "micros", "is_answer"])
+    events = KeyedTable(store, "fetch_events", [*REQUEST, "micros", "is_answer"], bucket_by=REQUEST)
     micros = F.unix_micros("fetched_at").alias("micros")
     both = fetches.select(*REQUEST, micros, F.lit(False).alias("is_answer"), F.col("state").alias("text")).union(
         approvals.select(*REQUEST, micros, F.lit(True), approver_text(F.col("approved_by")))

@@ -1,6 +1,6 @@
 """The streaming jobs, backfilled from a folder of input tables.
 
-Each query lands its table in an inbox in three deliveries, restarts the stream for each, and returns
+Each query lands its table in an inbox in several deliveries, restarts the stream for each, and returns
 the table that the stream has built.
 """
 
@@ -13,12 +13,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetledger.schemas import BUILD
+from fleetledger.operators.joins import lookup
+from fleetledger.plans.inventory.load import LoadOptions, load_tables
+from fleetledger.plans.inventory.tables import SERVER_HISTORY, SERVERS, TIME_WARNINGS
+from fleetledger.plans.runs import backfill_then_latest, run_batches
+from fleetledger.schemas import BUILD, SERVER
 from fleetledger.scratch import job_folder
 from fleetledger.sinks.store import Store
+from fleetledger.sources.snapshots import land_objects
 from fleetledger.sources.tables import Tables
 from fleetledger.streaming import feeds, inventory, merge_requests
 from fleetledger.streaming.batches import Feed, replay
+from fleetledger.streaming.snapshots import announce_run, load_arriving_folders
+
+
+def inventory_inbox_load(spark: SparkSession, data_dir: str, files_per_run: int = 3) -> DataFrame:
+    """Load runs that arrive as folders of JSON Lines; return the nested history, and what of it is current.
+
+    The stream first finds all earlier runs waiting, and after a restart the latest one.
+    """
+    tables, work = Tables(spark, data_dir), job_folder(spark, "inbox-load")
+    store, inbox, options = Store(spark, f"{work}/store"), f"{work}/inbox", LoadOptions(server_history=True)
+    land_objects(tables.records, inbox, files_per_run)
+    for batch in (batch for runs in backfill_then_latest(tables.runs) for batch in run_batches(runs)):
+        for run in batch.runs:
+            announce_run(spark, f"{inbox}/run_id={run.run_id}", run)
+        load_arriving_folders(inbox, store, options).awaitTermination()
+    if not store.tables():
+        load_tables(store, [SERVERS, SERVER_HISTORY, TIME_WARNINGS], tables.records, tables.runs)
+
+    record = ["run_id", "record_id"]
+    warnings = store.read(TIME_WARNINGS.name).groupBy(*record).count()
+    warned = lookup(store.read(SERVER_HISTORY.name), warnings, record, "left")
+    return lookup(warned, store.read(SERVERS.name).select(*record, "doc_id"), record, "left").selectExpr(
+        "run_id",
+        "record_id AS position",
+        "run_at",
+        *SERVER,
+        "packages",
+        "int(zeroifnull(count)) AS time_warnings",
+        "doc_id IS NOT NULL AS is_current",
+    )
 
 
 def stream_current_servers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,20 +66,20 @@ def stream_current_servers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_package_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The package audit history, to which every arriving record is appended exactly once."""
     tables = Tables(spark, data_dir)
-    store = _backfill(partial(inventory.append_package_history, runs=tables.runs), tables.spread_records)
+    store = _backfill(partial(inventory.append_package_history, runs=tables.runs), tables.records)
     history = inventory.read_package_history(store)
     return history.select("record_id", "position", "run_at", "uuid", "owner", *BUILD, "installtime")
 
 
 def stream_rollup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's rollup, maintained while its records arrive and corrected for late ones."""
-    return inventory.live_rollup(_backfill(inventory.keep_rollup, Tables(spark, data_dir).spread_records)).read()
+    return inventory.live_rollup(_backfill(inventory.keep_rollup, Tables(spark, data_dir).records)).read()
 
 
 def stream_weekly_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installs per week, owner, email and service level, each counted once over all snapshots."""
     store = _backfill(inventory.count_weekly_installs, Tables(spark, data_dir).records)
-    return store.read(inventory.WEEKLY_INSTALLS)
+    return inventory.weekly_installs(store).read().where("installs > 0")
 
 
 def stream_server_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +104,7 @@ def stream_mr_approval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mr_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live merge-request counts per project, month and state."""
     store = _backfill(merge_requests.count_by_month, Tables(spark, data_dir).merge_requests)
-    return store.read(merge_requests.MONTH_COUNTS)
+    return merge_requests.month_counts(store).read().where("mr_count > 0")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +121,6 @@ def _backfill(job: Callable[..., StreamingQuery], *tables: DataFrame) -> Store:
 
 
 def _feed(table: DataFrame, inbox: str) -> Feed:
-    """Records and files say when they arrived; other rows arrived in the order they are stored."""
-    if "received_at" in table.columns:
-        return Feed(table, F.unix_micros("received_at"), inbox)
-    return Feed(table, F.col("record_id" if "record_id" in table.columns else "_metadata.row_index"), inbox)
+    """Records and files are numbered as they arrive; other rows arrived in the order they are stored."""
+    numbers = [column for column in ("record_id", "file_id") if column in table.columns]
+    return Feed(table, F.col(numbers[0] if numbers else "_metadata.row_index"), inbox)

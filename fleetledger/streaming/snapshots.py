@@ -1,45 +1,97 @@
-"""The daily load as a stream: every snapshot file that lands in a folder becomes the next run."""
+"""The daily load as a stream of the snapshots that land in an inbox, as single files or as folders.
+
+The stream carries only the news that a snapshot is complete. Each batch then reads those snapshots
+with as many tasks as they call for, so a run is never loaded in part.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetledger.filesystem import Folder
 from fleetledger.functions.dates import leading_date, utc_date
 from fleetledger.plans.inventory.load import LoadOptions, last_loaded_run, load_snapshots
-from fleetledger.plans.quarantine import UNREADABLE_INPUT, quarantine
-from fleetledger.plans.runs import single_run
+from fleetledger.plans.quarantine import UNREADABLE_INPUT, InvalidInput, quarantine
+from fleetledger.plans.runs import Run, single_run
+from fleetledger.schemas import SNAPSHOT_RUNS
 from fleetledger.sinks.store import Store
-from fleetledger.sources.snapshots import scan_as_run
-from fleetledger.streaming.batches import apply_batches
+from fleetledger.sources.json_files import source_path
+from fleetledger.sources.snapshots import RUN_FILE, scan_snapshot
+from fleetledger.streaming.batches import apply_batches, inbox_reader
+
+_ANY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def load_arriving_snapshots(
     inbox: str, store: Store, options: LoadOptions | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Load the JSON array files in ``inbox`` one by one, oldest first, each exactly once.
+    """Load the files in ``inbox`` one by one, oldest first, each exactly once and as the next run.
 
-    A file describes the yyyy-MM-dd in its name, or else the UTC day on which it was written. A
-    malformed file is quarantined and leaves the tables as they are.
+    A file describes the yyyy-MM-dd in its name, or else the UTC day on which it was written. One of
+    which nothing is readable is quarantined and leaves the tables as they are.
     """
-    options = options or LoadOptions()
-    if options.recreate or options.dry_run:
-        raise ValueError("a stream of snapshots can neither recreate the tables nor be a dry run")
-    spark = store.spark
+    spark, options = store.spark, _streamable(options)
     named_day = leading_date(F.regexp_extract("_metadata.file_name", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0))
-    arriving = spark.readStream.schema("body string").option("maxFilesPerTrigger", 1).text(inbox, wholetext=True)
-    files = arriving.select(
-        F.lit(None).cast("long").alias("file_id"),
-        "_metadata.file_path",
-        "body",
-        F.coalesce(named_day, utc_date(F.col("_metadata.file_modification_time"))).alias("snapshot_date"),
-    )
+    arriving = inbox_reader(spark, _ANY_FILE, max_files=1).format("binaryFile").load(inbox)
+    files = arriving.select(source_path(), F.coalesce(named_day, utc_date(F.col("modificationTime"))))
 
     def apply(batch: DataFrame) -> None:
-        run_id, described = last_loaded_run(store) + 1, batch.select("snapshot_date").first()
-        scan = scan_as_run(batch, run_id)
-        if not quarantine(store, UNREADABLE_INPUT, scan.rejects, options.strict).total and described:
-            load_snapshots(store, scan, single_run(spark, run_id, described.snapshot_date), options)
+        for uri, day in batch.take(1):
+            run_id = last_loaded_run(store) + 1
+            scan = scan_snapshot(spark, _literal_path(uri), run_id)
+            if scan.rows.isEmpty() and not scan.rejects.isEmpty():
+                quarantine(store, UNREADABLE_INPUT, scan.rejects, options.strict)
+            else:
+                load_snapshots(store, scan, single_run(spark, run_id, day), options)
 
     return apply_batches(files, store, "snapshot_inbox", apply, every)
+
+
+def load_arriving_folders(
+    inbox: str, store: Store, options: LoadOptions | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Load each folder in ``inbox`` as one run, exactly once, as soon as :func:`announce_run` has marked it.
+
+    Folders that wait together are loaded together, in ``run_id`` order. One that comes after a greater
+    run was loaded has only late records, which are quarantined.
+    """
+    spark, options = store.spark, _streamable(options)
+    announced = inbox_reader(spark, SNAPSHOT_RUNS).json(f"{inbox}/*/{RUN_FILE}", multiLine=True)
+    runs = announced.withColumn("folder", F.regexp_replace(source_path(), r"/[^/]*\z", ""))
+
+    def apply(batch: DataFrame) -> None:
+        # Spark hands a batch's files over more than once if their paths look like patterns.
+        batch = batch.distinct()
+        arrived = batch.collect()
+        run_of_folder = {run.folder: run.run_id for run in arrived if None not in run}
+        if len(set(run_of_folder.values())) < len(arrived):
+            raise InvalidInput(f"each {RUN_FILE} needs a run_id of its own, a snapshot_date and started_at: {arrived}")
+        if arrived:
+            folder = F.substring_index("file_path", "/", arrived[0].folder.count("/") + 1)
+            run_id = F.from_json(F.lit(json.dumps(run_of_folder)), "map<string, bigint>")[folder]
+            scan = scan_snapshot(spark, list(map(_literal_path, run_of_folder)), run_id)
+            load_snapshots(store, scan, batch.drop("folder"), options)
+
+    return apply_batches(runs, store, "folder_inbox", apply, every)
+
+
+def announce_run(spark: SparkSession, folder: str, run: Run) -> None:
+    """Mark ``folder`` as complete, with a JSON file that holds the run's id, date and start."""
+    Folder(spark, folder).publish_text(RUN_FILE, json.dumps(run._asdict(), default=lambda value: value.isoformat()))
+
+
+def _streamable(options: LoadOptions | None) -> LoadOptions:
+    if options and (options.recreate or options.dry_run):
+        raise ValueError("a stream of snapshots can neither recreate the tables nor be a dry run")
+    return options or LoadOptions()
+
+
+def _literal_path(uri: str) -> str:
+    """What to give a reader so that it opens just this file or folder, though its name may look like a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -8,7 +8,7 @@ import pytest
 from fleetledger import schemas
 from fleetledger.catalog import all_queries
 from fleetledger.cli import main
-from tests.support import entry, frame, read_csv, record, records_frame, rows_of, server_uuid, utc
+from tests.support import entry, frame, read_csv, record, records_frame, rows_of, runs_frame, server_uuid, utc
 
 
 @pytest.fixture
@@ -77,6 +77,29 @@ def test_each_file_in_an_inbox_is_loaded_once_as_its_own_run(run, store, tmp_pat
     assert store.read("unreadable_input").count() == 1
 
 
+@pytest.mark.parametrize(("command", "count"), [("load", "late_records"), ("import", "quarantined")])
+def test_a_backfill_notices_a_file_added_to_a_run_that_it_has_loaded(spark, run, store, tmp_path, command, count):
+    runs_frame(spark, "2026-01-05").write.parquet(str(tmp_path / "runs"))
+    folder = tmp_path / "landing" / "run_id=1"
+    folder.mkdir(parents=True)
+    reported = []
+    for number in (1, 2, 2):
+        line = json.dumps({"record_id": number, "uuid": server_uuid(number), "naam": "host"})
+        (folder / f"{number}.json").write_text(line)
+        printed = run(command, folder.parent, "--runs", tmp_path / "runs", "--store", store.path(""))
+        reported.append(json.loads(printed)[count])
+    assert reported == [0, 1, 0]
+
+
+def test_check_finds_what_an_import_let_through(run, store, tmp_path):
+    servers = [{"uuid": server_uuid(1), "naam": "host", "sl": "s" * 21, "extraPackages": [entry("x", "9" * 101)]}]
+    run("import", write_json(tmp_path / "a.json", servers), "--store", store.path(""))
+    assert json.loads(run("check", "--store", store.path(""))) == {
+        "servers: lifecycle_status within 20 characters": 1,
+        "package_versions: version within 100 characters": 1,
+    }
+
+
 def test_accumulate_keeps_servers_that_are_gone(run, store, tmp_path):
     for number in (1, 2):
         run("accumulate", snapshot(tmp_path / f"{number}.json", number), "--store", store.path(""))

@@ -1,3 +1,4 @@
+import json
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetledger.plans import runs as run_batches
 from fleetledger.plans.inventory.ledger import load_ledger
 from fleetledger.plans.inventory.load import LoadOptions, accumulate_snapshots, load_snapshots, load_tables
+from fleetledger.plans.inventory.search_export import export_changes, search_documents
 from fleetledger.plans.inventory.tables import PACKAGES, SERVER_HISTORY, SERVERS, HistoryTable, expire_history
 from fleetledger.plans.quarantine import InvalidInput
 from fleetledger.sinks.store import Store
@@ -49,8 +51,11 @@ def test_loading_run_by_run_equals_loading_them_together(spark, store, tmp_path)
     assert rows_of(store.read(PACKAGES.name), "doc_id") == [("a_x_2_1_x86_64",)]
 
     together = Store(spark, str(tmp_path / "together"))
-    load_snapshots(together, scan, runs_frame(spark, *DAYS))
+    at_once = load_snapshots(together, scan, runs_frame(spark, *DAYS)).tables
     assert contents(together) == contents(store)
+    for name, written, removed in ((SERVERS.name, 7, 3), (PACKAGES.name, 8, 4)):
+        assert sum(report[name].written for report in reports) == at_once[name].written == written
+        assert at_once[name].removed == removed
 
 
 def test_a_stopped_load_resumes_without_losing_or_doubling_a_run(spark, store, monkeypatch):
@@ -94,7 +99,7 @@ def test_each_mode_keeps_its_own_progress(spark, store):
 
     both = load_snapshots(store, scan, runs, LoadOptions(table_names={SERVERS.name: "hosts"}))
     assert {name: report.written for name, report in both.tables.items()} == {
-        "hosts": 2, PACKAGES.name: 1, "rollup_history": 0
+        "hosts": 7, PACKAGES.name: 8, "rollup_history": 0
     }
 
 
@@ -124,7 +129,7 @@ def test_a_dry_run_counts_and_samples_but_writes_nothing(spark, store):
 
 def test_unreadable_input_is_quarantined_and_the_first_five_errors_reported(spark, store):
     report = load_snapshots(store, scan_of(spark, RECORDS, [3] * 7), runs_frame(spark, *DAYS)).tables[SERVERS.name]
-    assert (report.written, report.failed, len(report.first_errors)) == (2, 7, 5)
+    assert (report.written, report.failed, len(report.first_errors)) == (7, 7, 5)
     assert "file0" in report.first_errors[0]
     assert store.read("unreadable_input").count() == 7
 
@@ -151,7 +156,10 @@ def test_history_is_appended_and_expired_without_touching_other_runs(spark, stor
     untouched = {path: path.stat().st_mtime_ns for path in staying.iterdir()}
 
     load_tables(store, [SERVER_HISTORY], records, runs)
-    expired = [expire_history(store, [SERVER_HISTORY.name], 10, utc("2026-01-12T02:00")) for _ in range(2)]
+    assert store.read_files(SERVER_HISTORY.name).count() == 7
+    reopened = Store(spark, f"file://{store.path('')}")
+    expired = [expire_history(reopened, [SERVER_HISTORY.name], 10, utc("2026-01-12T02:00")) for _ in range(2)]
+    assert store.read_files(SERVER_HISTORY.name).count() == 4
     assert expired == [1, 0]
     assert rows_of(store.read(SERVER_HISTORY.name), "run_id") == [(2,), (2,), (3,), (3,)]
     assert not expiring.exists()
@@ -161,7 +169,54 @@ def test_history_is_appended_and_expired_without_touching_other_runs(spark, stor
 def test_accumulating_never_deletes_unless_asked_to_recreate(spark, store):
     records = records_frame(spark, RECORDS)
     accumulate_snapshots(store, records.where("run_id = 1"))
-    reports = accumulate_snapshots(store, records.where("run_id = 3"))
-    assert {name: report.written for name, report in reports.items()} == {SERVERS.name: 4, PACKAGES.name: 5}
+    reports = accumulate_snapshots(store, records.where("run_id = 3")).tables
+    assert {name: report.written for name, report in reports.items()} == {SERVERS.name: 2, PACKAGES.name: 2}
     accumulate_snapshots(store, records.where("run_id = 3"), recreate=True)
     assert rows_of(store.read(SERVERS.name), "uuid") == [("a",), ("c",)]
+
+
+def test_each_table_reports_the_rows_that_it_lost_with_a_broken_line(spark, store):
+    # A line that is cut off, made up for the test.
+    text = json.dumps(record(1, "z", ["x", "y", "w"]))[:-9]
+    rows, rejects = scan_of(spark, RECORDS, [1])
+    report = load_snapshots(store, Scan(rows, rejects.withColumn("text", F.lit(text))), runs_frame(spark, *DAYS))
+    assert ([table.failed for table in report.tables.values()], report.unreadable) == ([1, 3, 0], 1)
+
+
+def test_a_real_load_warns_of_install_times_that_became_null(spark, store):
+    times = ["01/02/25 03:04:05 PM EET", "13/02/25 03:04:05 PM UTC", "1700000000", ""]
+    scan = scan_of(spark, [record(1, "a", [entry("x", installtime=text) for text in times])])
+    assert [load_snapshots(store, scan, runs_frame(spark, DAYS[0])).time_warnings for _ in range(2)] == [2, 0]
+    warnings = rows_of(store.read("install_time_warnings"), "run_id", "uuid", "text", "reason")
+    assert warnings == [(1, "a", times[0], "unknown_zone"), (1, "a", times[1], "bad_datetime")]
+
+
+def test_records_that_come_after_their_run_was_loaded_are_set_aside_once(spark, store):
+    runs, punctual = runs_frame(spark, *DAYS), [record(1, "a")]
+    load_snapshots(store, scan_of(spark, punctual), runs.where("run_id < 3"))
+    scan = scan_of(spark, [*punctual, record(3, "a"), record(1, "late", ["x"]), record(2, "later"), record(0, "b")])
+    with pytest.raises(InvalidInput):
+        load_snapshots(store, scan, runs, LoadOptions(strict=True))
+    assert [load_snapshots(store, scan, runs).late_records for _ in range(2)] == [2, 0]
+    late = rows_of(store.read("late_records"), "run_id", "uuid", F.get_json_object("text", "$.extra_packages[0].name"))
+    assert late == [(1, "late", "x"), (2, "later", None)]
+
+
+def test_successive_exports_keep_an_index_equal_to_the_tables(spark, store, tmp_path):
+    options = LoadOptions(history_detail=True, retention_days=0, table_names={SERVERS.name: "servers"})
+    index, requests = {}, []
+    for step, count in enumerate((2, 3, 3)):
+        load_snapshots(store, scan_of(spark, RECORDS), runs_frame(spark, *DAYS[:count]), options)
+        export_changes(store, str(tmp_path / f"bulk{step}"))
+        texts = [line for path in tmp_path.glob(f"bulk{step}/*/part-*") for line in path.read_text().splitlines()]
+        requests.append(len(texts))
+        for action in (lines := iter(texts)):
+            ((verb, place),) = json.loads(action).items()
+            if verb == "delete":
+                del index[place["_index"], place["_id"]]
+            else:
+                index[place["_index"], place["_id"]] = next(lines)
+        assert index == {(row.target, row.doc_id): row.document for row in search_documents(store).collect()}
+        assert len(index) == sum(store.read(table.name).count() for table in options.tables())
+    assert sorted(doc_id for target, doc_id in index if target == "servers") == ["a", "c"]
+    assert requests[-1] == 0

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.keyed import latest
 from fleetledger.operators.ordered import sort_groups
-from fleetledger.operators.similarity import nearest_sets
+from fleetledger.operators.similarity import BAND_DEPTHS, bucket_candidates, nearest_sets
 from fleetledger.plans.drift.queries import package_drift
 from fleetledger.plans.fleet.queries import group_baseline_deviations, top_packages_per_owner, weekly_installs
 from fleetledger.plans.timeline.queries import package_change_events, server_absence_spells, snapshot_diff
-from fleetledger.scratch import materialize, shared_folder, temporary_table
-from fleetledger.session import SHUFFLE_PARTITIONS, shuffles_fitted_to_cluster
+from fleetledger.scratch import materialize, scratch_scope, shared_folder
+from fleetledger.session import SHUFFLE_PARTITIONS, concurrently, shuffles_fitted_to_cluster
 from tests.support import assert_same_rows, entry, expected_rows, final_plan, record, rows_of, settings, write_tables
 
 # Spark's size thresholds, scaled down so that test data counts as large.
@@ -94,12 +94,21 @@ def test_a_crowd_of_near_copies_is_matched_without_listing_its_pairs(spark):
     own = F.array(*(F.concat(F.lit(prefix), F.col("id").cast("string")) for prefix in ("x", "y")))
     # Set 0 has just one item of its own, which puts it at 13/16 from every other: all need a row.
     items = F.concat(shared, F.when(F.col("id") == 0, F.slice(own, 1, 1)).otherwise(own))
-    peers = nearest_sets(spark.range(60_000).withColumn("items", items), guaranteed_from=0.8, slack=0.1)
+    peers = nearest_sets(spark.range(60_000).withColumn("items", items))
     found = dict(rows_of(peers.groupBy("similarity").count()))
     assert set(found) <= {13 / 16, 13 / 17}
     assert sum(found.values()) == 60_000
 
 
+def test_peer_candidates_grow_linearly_in_a_crowd_of_sets_that_are_just_not_alike(spark):
+    def candidates_per_set(count):
+        items = "array_union(sequence(-12L, -1L), transform(sequence(1, 3), n -> pmod(xxhash64(id, n), 300))) AS items"
+        return bucket_candidates(spark.range(count).selectExpr("id", items, "1 AS copies")).count() / count
+
+    few, many = candidates_per_set(2000), candidates_per_set(16_000)
+    assert many < min(1.5 * few, len(BAND_DEPTHS))
+
+
 def test_only_an_unset_number_of_shuffle_partitions_is_fitted_to_the_cluster(spark):
     with settings(spark, {SHUFFLE_PARTITIONS: "1234"}):
         with shuffles_fitted_to_cluster(spark):
@@ -115,8 +124,9 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_temporary_table_is_removed_afterwards(spark):
-    with temporary_table(spark.range(3)) as table:
+def test_scratch_tables_of_a_scope_are_removed_afterwards_even_if_made_in_another_thread(spark):
+    with scratch_scope():
+        (table,) = concurrently(spark, lambda: materialize(spark.range(3)))
         folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
         assert folder.exists()
     assert not folder.exists()

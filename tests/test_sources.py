@@ -19,7 +19,7 @@ from fleetledger.sources import snapshots
 from fleetledger.sources.drift_exports import read_exports
 from fleetledger.sources.merge_requests import scan_fetches, scan_pages
 from fleetledger.sources.tables import Tables
-from tests.support import assert_same_rows, entry, frame, rows_of
+from tests.support import assert_same_rows, entry, frame, rows_of, settings
 
 
 def files(spark, *bodies):
@@ -70,12 +70,29 @@ def test_landed_runs_and_fetches_read_back_unchanged(spark, odd_dir, tmp_path):
     snapshots.land_runs(tables.records, str(tmp_path / "runs"))
     write_json_lines(tables.merge_requests, str(tmp_path / "fetches"))
     records = snapshots.scan_runs(spark, str(tmp_path / "runs")).rows
-    assert rows_of(records, *tables.records.columns) == rows_of(tables.records)
-    later = snapshots.scan_runs(spark, str(tmp_path / "runs"), after=9).rows
-    assert set(rows_of(later, "run_id")) == {(11,), (12,)}
+    # A null list reads back as an empty one, and a null entry as an entry of nulls.
+    filled = [(*row[:-1], tuple(item or (None,) * 5 for item in row[-1] or ())) for row in rows_of(tables.records)]
+    assert rows_of(records, *tables.records.columns) == filled
+    later = snapshots.scan_runs(spark, str(tmp_path / "runs"), after=9, also=[2]).rows
+    assert set(rows_of(later, "run_id")) == {(2,), (11,), (12,)}
     assert rows_of(scan_fetches(spark, str(tmp_path / "fetches")).rows) == rows_of(tables.merge_requests)
 
 
+def test_the_same_servers_give_the_same_rows_as_an_array_and_as_lines_in_many_splits(spark, tmp_path):
+    odd = [{"extraPackages": [entry("x"), 7], "managed": "true"}, {"sl": 3, "extra_packages": None, "managed": "so"}]
+    servers = [{"record_id": n + 1, "uuid": str(n), **odd[n % 2]} for n in range(300)]
+    lines = tmp_path / "runs" / "run_id=5" / "servers.jsonl"
+    lines.parent.mkdir(parents=True)
+    lines.write_text("\n\n".join(map(json.dumps, servers)))
+    (tmp_path / "servers.json").write_text(json.dumps(servers, indent=2))
+
+    from_array = rows_of(snapshots.scan_snapshot(spark, str(tmp_path / "servers.json"), 5).rows)
+    assert from_array[0][-3:] == (True, None, (tuple(entry("x").values()), (None,) * 5))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert rows_of(snapshots.scan_snapshot(spark, str(lines), 5).rows) == from_array
+        assert rows_of(snapshots.scan_runs(spark, str(tmp_path / "runs")).rows) == from_array
+
+
 def test_unreadable_lines_are_rejected_with_their_run(spark, tmp_path):
     (tmp_path / "run_id=3").mkdir()
     (tmp_path / "run_id=3" / "a.json").write_text(

@@ -1,9 +1,11 @@
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from fleetledger.sinks import store as store_module
 from fleetledger.sinks.files import write_csv
 from fleetledger.sinks.keyed_table import MAX_PENDING_UPSERTS, KeyedTable
 from fleetledger.sinks.store import Store
@@ -69,7 +71,7 @@ def test_writes_need_a_transaction_and_matching_columns(spark, store):
         store.append("a", spark.range(1).toDF("other"))
 
 
-def test_only_folders_written_by_the_same_store_object_are_deleted(spark, store):
+def test_only_folders_written_by_the_same_application_are_deleted(spark, store, monkeypatch):
     with store.transaction():
         store.append("a", spark.range(3), label=F.col("id"))
     folders = [part.folder for part in store.parts("a")]
@@ -77,7 +79,8 @@ def test_only_folders_written_by_the_same_store_object_are_deleted(spark, store)
 
     with store.transaction():
         store.drop_parts("a", lambda part: part.label == "0")
-    store.purge(folders)
+    reopened(store).purge(folders)
+    monkeypatch.setattr(store_module, "_WRITTEN", defaultdict(dict))
     later = reopened(store)
     with later.transaction():
         later.drop_parts("a", lambda part: part.label == "1")
@@ -99,7 +102,7 @@ def test_a_replaced_table_stays_readable_for_one_more_commit(spark, store):
 
 
 def test_a_keyed_table_keeps_the_greatest_version_and_then_the_last_upsert(spark, store):
-    table, schema = KeyedTable(store, "t", ["key"], ["version"]), "key string, version int, value string"
+    table, schema = KeyedTable(store, "t", ["key"], ["version"], buckets=1), "key string, version int, value string"
     table.upsert(frame(spark, schema, [("a", 2, "kept"), ("b", 1, "old"), (None, 1, "old"), ("d", 1, "alone")]))
     table.upsert(frame(spark, schema, [("a", 1, "late"), ("b", 1, "tie"), (None, 2, None)]))
     assert len(store.parts("t")) == 2
@@ -109,14 +112,14 @@ def test_a_keyed_table_keeps_the_greatest_version_and_then_the_last_upsert(spark
     assert rows_of(table.read(matching=frame(spark, "key string", [("b",), ("b",)]))) == [("b", 1, "tie")]
 
 
-def test_small_upserts_leave_the_table_alone_until_they_pile_up(spark, store):
-    table = KeyedTable(store, "t", ["id"])
+def test_small_upserts_leave_the_table_alone_until_they_pile_up_and_then_rewrite_one_bucket(spark, store):
+    table = KeyedTable(store, "t", ["id"], buckets=4)
     table.upsert(spark.range(100).withColumn("value", F.lit(0)))
-    (base,) = store.parts("t")
+    base = store.parts("t")
     for value in range(1, MAX_PENDING_UPSERTS + 2):
-        assert store.parts("t")[0] == base
+        assert store.parts("t")[:4] == base
         table.upsert(spark.range(1, numPartitions=1).withColumn("value", F.lit(value)))
-    assert len(store.parts("t")) == 1
+    assert (len(store.parts("t")), len(set(store.parts("t")) & set(base))) == (4, 3)
     assert rows_of(table.read()) == [(0, MAX_PENDING_UPSERTS + 1)] + [(n, 0) for n in range(1, 100)]
 
 

@@ -1,5 +1,7 @@
 """Late rows, restarts and replayed batches. Whole backfills are compared with SQL elsewhere."""
 
+import json
+import os
 from datetime import date, datetime
 from functools import partial
 from itertools import count
@@ -10,10 +12,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetledger import schemas
+from fleetledger.plans.runs import Run
+from fleetledger.scratch import shared_folder
+from fleetledger.sinks.keyed_table import KeyedTable
 from fleetledger.sinks.store import Store
-from fleetledger.streaming import inventory, merge_requests
+from fleetledger.streaming import feeds, inventory, merge_requests
 from fleetledger.streaming.batches import apply_batches, read_inbox
-from tests.support import answer, arrow_table, fetch, record, rows_of, runs_frame
+from fleetledger.streaming.live_counts import count_members
+from fleetledger.streaming.snapshots import announce_run, load_arriving_folders
+from tests.support import answer, arrow_table, entry, fetch, record, rows_of, runs_frame, utc
 
 
 class Deployment:
@@ -103,9 +110,10 @@ def test_a_late_record_corrects_the_distinct_names_of_its_own_run(store, monkeyp
 def test_an_earlier_record_arriving_late_takes_over_an_install(store):
     job = Deployment(store, inventory.count_weekly_installs)
     job.deliver([record(2, "a", ["x"], owner="second"), record(3, "a", ["x"], owner="third")])
-    assert rows_of(store.read(inventory.WEEKLY_INSTALLS), "owner", "installs") == [("second", 1)]
+    assert rows_of(inventory.weekly_installs(store).read(), "owner", "installs") == [("second", 1)]
     job.deliver([record(1, "a", ["x"], owner="first")])
-    assert rows_of(store.read(inventory.WEEKLY_INSTALLS)) == [(date(2024, 12, 30), "first", None, None, 1)]
+    expected = [(date(2024, 12, 30), owner, None, None, installs) for owner, installs in (("first", 1), ("second", 0))]
+    assert rows_of(inventory.weekly_installs(store).read()) == expected
 
 
 def test_status_changes_also_for_servers_absent_from_a_batch(store):
@@ -125,7 +133,9 @@ def test_a_request_moves_between_counts_and_an_older_fetch_changes_nothing(store
     job = Deployment(store, merge_requests.count_by_month, schemas.MERGE_REQUESTS)
     for day, state in (("08", "opened"), ("15", "merged"), ("01", "locked")):
         job.deliver([fetch(1, 1, f"2026-01-{day}T03:00", state=state)] * 2)
-    assert rows_of(store.read(merge_requests.MONTH_COUNTS)) == [(1, "(no date)", "merged", 1)]
+    assert rows_of(merge_requests.month_counts(store).read()) == [
+        (1, "(no date)", "merged", 1), (1, "(no date)", "opened", 0)
+    ]
 
 
 def test_answers_and_fetches_find_each_other_in_any_order(store):
@@ -140,3 +150,60 @@ def test_answers_and_fetches_find_each_other_in_any_order(store):
         (1, datetime(2026, 1, 4, 3, 5), "-"),
         (2, datetime(2026, 3, 1, 3, 10), "early"),
     ]
+
+
+def test_a_file_counts_however_old_it_is_and_however_late_its_rows_are(store):
+    def landed(time, body):
+        return {"feed": "inventory", "received_at": utc(time), "body": body}
+
+    job = Deployment(store, feeds.watch_feeds, schemas.LANDED_FILES)
+    job.deliver([landed("2026-01-01T03:00", "[{}]"), landed("2026-01-01T04:00", "[]"), landed("2026-01-10", "[{},{}]")])
+    job.land([landed("2026-01-01T03:59:59.999999", None)])
+    month_ago = datetime.now().timestamp() - 30 * 86400
+    os.utime(max(job.inboxes[0].iterdir(), key=lambda path: int(path.stem)), (month_ago, month_ago))
+    job.run()
+    assert rows_of(feeds.feed_health(store).read(), "hour", "files", "malformed", "objects") == [
+        (datetime(2026, 1, 1, 3), 2, 1, 1), (datetime(2026, 1, 1, 4), 1, 0, 0), (datetime(2026, 1, 10), 1, 0, 2)
+    ]
+
+
+def test_a_batch_of_one_key_opens_only_its_own_buckets(spark, store, monkeypatch):
+    members = KeyedTable(store, "members", ["id"], ["version"], buckets=20)
+    counts = KeyedTable(store, "counts", ["team"], buckets=20)
+    count_members(members, spark.range(20_000).selectExpr("id", "1 AS version", "id % 2000 AS team"), counts, "size")
+
+    opened, read_parts = [], store.read_parts
+    monkeypatch.setattr(store, "read_parts", lambda table, parts: opened.extend(parts) or read_parts(table, parts))
+    count_members(members, spark.range(1).selectExpr("id", "2 AS version", "7L AS team"), counts, "size")
+    assert sum(pq.read_table(store.path(part.folder)).num_rows for part in opened) < 1500
+    assert rows_of(counts.read().where("size != 10")) == [(0, 9), (7, 11)]
+
+
+def test_a_folder_is_loaded_once_it_is_announced_and_leaves_no_scratch_table(spark, store, tmp_path):
+    def land(run_id, **files):
+        folder = tmp_path / "inbox" / f"site [{run_id}]"
+        folder.mkdir(parents=True)
+        for suffix, uuids in files.items():
+            servers = [{"uuid": uuid, "extraPackages": [entry("x")]} for uuid in uuids]
+            text = json.dumps(servers) if suffix == "json" else "\n".join(map(json.dumps, servers))
+            (folder / f"servers.{suffix}").write_text(text)
+        return partial(announce_run, spark, str(folder), Run(run_id, date(2026, 1, run_id), utc(f"2026-01-0{run_id}")))
+
+    def run():
+        load_arriving_folders(str(tmp_path / "inbox"), Store(spark, store.path(""))).awaitTermination()
+        return rows_of(store.read("load_ledger"), "run_id", "packages_parsed", "servers_removed", "servers_stored")
+
+    scratch_before = set(Path(shared_folder(spark)).glob("scratch-*"))
+    first, skipped, third, empty = land(1, json="ab", jsonl="cb"), land(2, jsonl="z"), land(3, jsonl="a"), land(4)
+    first()
+    assert run() == [(1, 4, 0, 3)]
+    assert rows_of(store.read("current_servers"), "uuid", "record_id") == [("a", 1), ("b", 4), ("c", 3)]
+    Deployment(store, None).forget_that_the_last_batch_ended()
+    empty()
+    third()
+    assert run() == [(1, 4, 0, 3), (3, 1, 2, 1), (4, 0, 1, 0)]
+    skipped()
+    assert len(run()) == 3
+    assert rows_of(store.read("late_records"), "run_id", "uuid") == [(2, "z")]
+    assert rows_of(store.read("rollup_history"), "run_id") == [(1,), (3,)]
+    assert set(Path(shared_folder(spark)).glob("scratch-*")) == scratch_before
