@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.decontamination import drop_contaminated
-from fleetledger.llm.frames import spare_name
+from fleetledger.llm.frames import releasing_shuffles, spare_name
 from fleetledger.llm.mixing import mix_documents
 from fleetledger.llm.near_dedup import drop_near_duplicates
 from fleetledger.llm.quality_rules import keep_good_documents
 from fleetledger.llm.queries import TRAINING_MIX, read_table
 from fleetledger.llm.secrets import redact_secrets
-from fleetledger.scratch import job_folder
+from fleetledger.scratch import job_folder, scratch_scope
 from fleetledger.session import get_session
 from fleetledger.sinks.files import write_table
 
@@ -67,7 +67,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = job_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with scratch_scope(), releasing_shuffles(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
