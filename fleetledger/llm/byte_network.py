@@ -18,6 +18,9 @@ from fleetledger.llm.batches import bounds_of, ragged
 WIDTH, STRIDE = 8, 128
 _EMBEDDING, _FILTERS, _HIDDEN = 8, 16, 32
 
+# The precision of the Gaussian prior on each weight. It keeps a few examples from being learned by heart.
+_PRIOR_PRECISION = 0.3
+
 # UTF-8 never has this byte.
 _PADDING = b"\xff"
 # So many chunks are convolved at a time: their windows fit the processor's cache.
@@ -130,6 +133,7 @@ def fit(
         chosen = random.integers(len(texts), size=batch)
         gradient = network.gradient([texts[row] for row in chosen], labels[chosen])
         for weights, slope, (mean, square) in zip(network, gradient, moments, strict=True):
+            slope += _PRIOR_PRECISION / len(texts) * weights
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
