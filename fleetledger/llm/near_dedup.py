@@ -177,7 +177,9 @@ def _pairs_by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFra
     rare = materialize(_rarest_shingles(texts, similarity))
     per_class = rare.groupBy("shingle", "label").agg(F.count("*").alias("holders"), F.min("size").alias("size"))
     per_shingle = per_class.groupBy("shingle").agg(
-        F.count("*").alias("classes"), F.max_by("label", "holders").alias("largest"), F.min("size").alias("least_size")
+        F.count("*").alias("classes"),
+        F.max(F.struct("holders", "label"))["label"].alias("largest"),
+        F.min("size").alias("least_size"),
     )
     contested = lookup(rare, per_shingle.where("classes > 1"), ["shingle"])
     holders = materialize(contested.where(may_reach(F.col("remaining"), "least_size")))
