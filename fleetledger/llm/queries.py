@@ -137,7 +137,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class of exact and near copies, named after the smallest id in it."""
-    return with_duplicate_class(read_table(spark, data_dir, "documents")).select("doc_id", "duplicates.*")
+    return with_duplicate_class(read_table(spark, data_dir, "documents")).select("doc_id", "duplicates.class_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

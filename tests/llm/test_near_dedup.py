@@ -108,4 +108,4 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
 
 def test_the_classes_of_the_sample(spark, sample_dir, sample):
     expected = classes_from_all_pairs(sample("documents", "doc_id", "text"))
-    assert rows_of(duplicate_classes(spark, sample_dir)) == expected
+    assert rows_of(duplicate_classes(spark, sample_dir)) == [row[:2] for row in expected]
