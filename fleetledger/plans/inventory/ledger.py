@@ -33,7 +33,7 @@ LEDGER_SCHEMA = "run_id bigint, snapshot_date date, " + ", ".join(f"{count} bigi
 # The two lowest bits stand for the stored table; the runs follow.
 _STORED_OTHER_DATE, _STORED_SAME_DATE, _FIRST_RUN_BIT = 1, 2, 2
 
-# Turns records with their run's ``bits`` into the (doc_id, bits) of the rows that they write to a table.
+# Turns records with their run's ``bits`` into the (doc_id, bits, writes) of the rows that they send to a table.
 Keys = Callable[[DataFrame], DataFrame]
 
 
@@ -49,27 +49,31 @@ def load_ledger(store: Store) -> KeyedTable:
 
 
 def server_keys(records: DataFrame) -> DataFrame:
-    return records.select(server_doc_id().alias("doc_id"), "bits")
+    return records.select(server_doc_id().alias("doc_id"), "bits", F.lit(1).alias("writes"))
 
 
 def package_keys(records: DataFrame) -> DataFrame:
     """Most runs repeat a server's list, so each distinct list is taken apart only once."""
-    lists = records.groupBy("uuid", package_list(*BUILD).alias("builds")).agg(F.bit_or("bits").alias("bits"))
-    return lists.select("uuid", "bits", F.inline("builds")).select(package_doc_id().alias("doc_id"), "bits")
+    lists = records.groupBy("uuid", package_list(*BUILD).alias("builds"))
+    counted = lists.agg(F.bit_or("bits").alias("bits"), F.count("*").alias("writes"))
+    return counted.select("*", F.inline("builds")).select(package_doc_id().alias("doc_id"), "bits", "writes")
 
 
-def turnover(keys: Keys, records: DataFrame, batch: RunBatch, stored: DataFrame) -> Turnover:
-    """Follow a table's keys through the runs of ``batch``, starting from the ``stored`` rows."""
-    run_bit = F.call_function("shiftleft", F.lit(1).cast("long"), batch.place() + _FIRST_RUN_BIT)
+def run_bit(batch: RunBatch) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), batch.place() + _FIRST_RUN_BIT)
+
+
+def stored_bit(batch: RunBatch) -> Column:
     same_date = F.col("snapshot_date") == batch.runs[0].snapshot_date
-    stored_bit = F.when(same_date, _STORED_SAME_DATE).otherwise(_STORED_OTHER_DATE)
-    marked = keys(batch.select(records).withColumn("bits", run_bit)).union(stored.select("doc_id", stored_bit))
+    return F.when(same_date, _STORED_SAME_DATE).otherwise(_STORED_OTHER_DATE)
+
 
+def turnover_counts(batch: RunBatch) -> list[Column]:
+    """The fields of :class:`Turnover`, as aggregates over one row per key with all its ``bits``."""
     steps = _held_bits(batch)
     removed = ", ".join(f"count_if(bits & {before} != 0 AND bits & {after} = 0)" for before, after in steps)
     held = ", ".join(f"count_if(bits & {after} != 0)" for _, after in steps)
-    patterns = marked.groupBy("doc_id").agg(F.bit_or("bits").alias("bits"))
-    return Turnover(*patterns.selectExpr(f"array({removed})", f"array({held})").first())
+    return [F.expr(f"array({removed}) AS removed"), F.expr(f"array({held}) AS stored")]
 
 
 def ledger_rows(records: DataFrame, batch: RunBatch, servers: Turnover, packages: Turnover) -> DataFrame:

@@ -27,7 +27,7 @@ from fleetledger.plans.inventory.tables import (
     Written,
     expire_history,
 )
-from fleetledger.plans.quarantine import ERRORS_SHOWN, Arrivals, Failures, quarantine_unreadable
+from fleetledger.plans.quarantine import ERRORS_SHOWN, LATE_RECORDS, Arrivals, Failures, quarantine_unreadable
 from fleetledger.plans.runs import RunBatch, latest_start, run_batches
 from fleetledger.plans.sightings import without_repeated_lists
 from fleetledger.scratch import materialize_and_measure
@@ -217,6 +217,8 @@ def load_tables(
                 store.set_mark(table.name, None)
         if keep_ledger and not load_ledger(store).exists():
             load_ledger(store).replace(empty_table(store.spark, LEDGER_SCHEMA))
+    if report.late_records:
+        log.warning("%d records came after their run was loaded; see the table %s", report.late_records, LATE_RECORDS)
     _log(report.tables)
     return report
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetledger.functions.install_time import ZONE_OFFSETS
@@ -19,7 +20,6 @@ from fleetledger.operators.keyed import upsert
 from fleetledger.plans.inventory import ledger, rows
 from fleetledger.plans.inventory.rows import Zones
 from fleetledger.plans.runs import RunBatch, epoch_micros
-from fleetledger.session import concurrently
 from fleetledger.sinks.store import Store
 
 Shape = Callable[[DataFrame, Sequence[str], Zones], DataFrame]
@@ -68,24 +68,34 @@ class CurrentTable:
         series = batch.final_series()
         incoming = self.rows(series.stamp(records))
         stored = self._stored(store, incoming)
-        unbroken = len(series.runs) == len(batch.runs)
-        surviving = stored.where(F.lit(unbroken) & (F.col("snapshot_date") == batch.last.snapshot_date))
-        sent, turnover, _ = concurrently(
-            store.spark,
-            lambda: self._rows_sent(batch.select(records)),
-            lambda: ledger.turnover(self.keys, records, batch, stored),
-            lambda: store.replace(self.name, upsert(surviving, incoming, ["doc_id"], self.write_order)),
+        superseded = RunBatch(batch.runs[: -len(series.runs)])
+        surviving = stored.where(F.lit(not superseded) & (F.col("snapshot_date") == batch.last.snapshot_date))
+
+        def contender(is_new: bool) -> list[Column]:
+            return [F.struct("*").alias("row"), F.struct(F.lit(is_new), *self.write_order).alias("turn")]
+
+        bit = ledger.run_bit(batch)
+        mentions = [
+            incoming.select("doc_id", *contender(True), bit.alias("bits"), F.lit(1).alias("writes")),
+            surviving.select("doc_id", *contender(False)),
+            stored.select("doc_id", ledger.stored_bit(batch).alias("bits")),
+            self.keys(superseded.select(records).withColumn("bits", bit)),
+        ]
+        # One shuffle both picks each key's winner and tells in which runs the key came and went.
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mentions)
+        keys = together.groupBy("doc_id").agg(
+            F.max_by("row", "turn").alias("row"), F.bit_or("bits").alias("bits"), F.sum("writes").alias("writes")
         )
-        return Written(sent, turnover)
+        counts = Observation()
+        counted = keys.observe(counts, F.sum("writes").alias("sent"), *ledger.turnover_counts(batch))
+        store.replace(self.name, counted.where("row IS NOT NULL").select("row.*"))
+        return Written(counts.get["sent"] or 0, ledger.Turnover(counts.get["removed"], counts.get["stored"]))
 
     def accumulate(self, store: Store, records: DataFrame, decisive: DataFrame) -> Written:
         """Upsert undated ``records``, of which only the ``decisive`` can win a key, and remove nothing."""
         incoming = self.rows(decisive.withColumn("snapshot_date", F.lit(None).cast("date")))
         store.replace(self.name, upsert(self._stored(store, incoming), incoming, ["doc_id"], self.write_order))
-        return Written(self._rows_sent(records))
-
-    def _rows_sent(self, records: DataFrame) -> int:
-        return records.selectExpr(f"sum({self.unit.in_record})").first()[0] or 0
+        return Written(records.selectExpr(f"sum({self.unit.in_record})").first()[0] or 0)
 
     def _stored(self, store: Store, incoming: DataFrame) -> DataFrame:
         return store.read(self.name) if store.parts(self.name) else incoming.limit(0)
