@@ -52,7 +52,7 @@ def replace_children(stored: DataFrame, incoming: DataFrame, parents: DataFrame,
     return lookup(stored, parents.select(key), [key], "left_anti").unionByName(incoming)
 
 
-def with_new_ids(keys: DataFrame, id_column: str, above: int | Column) -> DataFrame:
+def with_new_ids(keys: DataFrame, id_column: str, above: int) -> DataFrame:
     """Give each of the distinct rows ``keys`` its own id greater than ``above``.
 
     Rows are hashed to one of many sequences and counted within it, so nothing passes through a

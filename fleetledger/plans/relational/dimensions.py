@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
@@ -10,15 +12,16 @@ from fleetledger.operators.keyed import absent_keys, with_new_ids
 from fleetledger.plans.relational.model import spelled_builds
 from fleetledger.schemas import BUILD
 from fleetledger.sinks.store import Store
+from fleetledger.sources.tables import empty_table
+
+_GREATEST_IDS = "greatest ids"
 
 
 def add_names(store: Store, names: DataFrame) -> int:
     """Append the unseen non-null values of the column ``package``, and return their number."""
     seen = names.select(F.col("package").alias("name")).dropna()
     with store.transaction():
-        unseen = absent_keys(store.read("packages"), seen, ["name"])
-        added = with_new_ids(unseen, "package_id", _greatest_id(store, "packages", "package_id", "package_versions"))
-        return store.append("packages", added.select("package_id", "name"))
+        return _append_numbered(store, "packages", absent_keys(store.read("packages"), seen, ["name"]), "package_id")
 
 
 def add_builds(store: Store, builds: DataFrame) -> int:
@@ -26,12 +29,10 @@ def add_builds(store: Store, builds: DataFrame) -> int:
     complete = builds.select(*BUILD).dropna()
     with store.transaction():
         add_names(store, complete)
-        packages, stored = store.read("packages"), store.read("package_versions")
-        unseen = absent_keys(spelled_builds(packages, stored), complete, BUILD)
+        packages = store.read("packages")
+        unseen = absent_keys(spelled_builds(packages, store.read("package_versions")), complete, BUILD)
         name_ids = packages.groupBy(F.col("name").alias("package")).agg(F.min("package_id").alias("package_id"))
-        greatest = _greatest_id(store, "package_versions", "package_version_id", "server_packages")
-        added = with_new_ids(unseen, "package_version_id", greatest)
-        return store.append("package_versions", lookup(added, name_ids, ["package"]).select(*stored.columns))
+        return _append_numbered(store, "package_versions", lookup(unseen, name_ids, ["package"]), "package_version_id")
 
 
 def build_ids(store: Store) -> DataFrame:
@@ -40,12 +41,18 @@ def build_ids(store: Store) -> DataFrame:
     return builds.groupBy(*BUILD).agg(F.min("package_version_id").alias("package_version_id"))
 
 
-def _greatest_id(store: Store, table: str, id_column: str, referrer: str) -> Column:
-    """The greatest id in use. Dangling ones in ``referrer`` count, or a new row would inherit their links.
+def _append_numbered(store: Store, table: str, rows: DataFrame, id_column: str) -> int:
+    """The greatest ids are kept as a mark, so only a store's first import has to search its tables for them."""
+    greatest, written = store.mark(_GREATEST_IDS) or _greatest_ids(store), Observation()
+    added = with_new_ids(rows, id_column, greatest[id_column]).select(*store.read(table).columns)
+    count = store.append(table, added.observe(written, F.max(id_column).alias(id_column)))
+    store.set_mark(_GREATEST_IDS, greatest | written.get if count else greatest)
+    return count
+
 
-    Only initial tables can have those, so the large table of links is searched once and never again.
-    """
-    mark = f"greatest {id_column} in the initial {referrer}"
-    if store.mark(mark) is None and referrer in store.tables():
-        store.set_mark(mark, store.read(referrer).agg(F.max(id_column)).first()[0] or 0)
-    return store.read(table).agg(F.greatest(F.max(id_column), F.lit(store.mark(mark) or 0))).scalar()
+def _greatest_ids(store: Store) -> dict[str, int]:
+    """The greatest ids in use. Dangling ones count, or a new row would inherit their links."""
+    names = [name for name in ("packages", "package_versions", "server_packages") if name in store.tables()]
+    no_ids = empty_table(store.spark, "package_id bigint, package_version_id bigint")
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(store.read, names), no_ids)
+    return rows.agg(*(F.zeroifnull(F.max(column)).alias(column) for column in no_ids.columns)).first().asDict()
