@@ -89,7 +89,15 @@ def sort_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> So
 
 def numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1 without gaps."""
-    return sort_groups(rows, key, order).with_row_number(name).rows()
+    if key:
+        return sort_groups(rows, key, order).with_row_number(name).rows()
+    # A whole table needs no window: the sort itself can count within each slice, which spares a shuffle.
+    counters = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    counted = materialize(rows.orderBy(*order).withColumns(counters))
+    slices = counted.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.max(name).alias("last"))
+    shifts = slices.select(_SLICE, (F.sum("rows").over(Window.orderBy(_SLICE)) - F.col("last")).alias("_shift"))
+    shifted = counted.join(F.broadcast(shifts), _SLICE).withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop(_SLICE, "_shift")
 
 
 def interpolated_quantile(value: Column, place: Column, size: Column, fraction: float) -> Column:
