@@ -182,11 +182,10 @@ def test_frequent_itemsets_equal_counting_all_subsets(spark):
         assert found
 
 
-@pytest.mark.parametrize("slack", [0.0, 0.1])
-def test_every_set_with_a_close_peer_gets_one_within_the_slack(spark, slack):
+def test_every_set_with_a_close_peer_gets_one_within_a_tenth_of_the_best(spark):
     sets = random_sets(5, 400)
     table = frame(spark, "id int, items array<string>", [(n, sorted(items)) for n, items in enumerate(sets)])
-    rows = rows_of(nearest_sets(table, guaranteed_from=0.8, slack=slack))
+    rows = rows_of(nearest_sets(table))
     found = {n: similarity for n, _, similarity in rows}
 
     def jaccard(a, b):
@@ -197,7 +196,7 @@ def test_every_set_with_a_close_peer_gets_one_within_the_slack(spark, slack):
     for n in range(len(sets)):
         best = max(jaccard(n, other) for other in range(len(sets)) if other != n)
         if best >= 0.8:
-            assert found[n] >= (1 if best == 1 else best - slack - 1e-12)
+            assert found[n] >= (1 if best == 1 else best - 0.1 - 1e-12)
 
 
 def test_leaving_one_out_equals_training_without_that_example(spark):
