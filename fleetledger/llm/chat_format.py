@@ -53,13 +53,19 @@ class ChatTemplate:
 
 
 def format_conversations(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), per_conversation: int = 1
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    per_conversation: int = 1,
+    turns_per_row: int | None = None,
 ) -> DataFrame:
     """One row for each of the best branches of ``messages``; see :func:`best_branches`, also for odd rows.
 
-    The columns are ``conv_id``, ``branch``, ``branch_score``, ``message_ids``, the ``formatted`` text and
-    ``loss_spans``: the code points of each text in a loss role, without the markers around it. Other
-    input columns are ignored, nothing is cut however long it is, and no messages give no rows.
+    The columns are ``conv_id``, ``branch``, ``branch_score``, ``part``, ``message_ids``, the ``formatted``
+    text and ``loss_spans``: the code points of each text in a loss role, without the markers around it.
+    Other input columns are ignored, nothing is cut however long it is, and no messages give no rows.
+
+    A branch is one row, part 1, and is first held by one task in this last step. Where a branch could be
+    too large for that, ``turns_per_row`` spreads it over several parts that join to the same text.
     """
     with releasing_shuffles(messages.sparkSession):
         steps = best_branches(messages, per_conversation)
@@ -68,9 +74,10 @@ def format_conversations(
     rendered = F.concat(opening, template.escaped(F.col("role")), separator, "text", closing)
     loss_length = F.when(F.col("role").isin(*template.loss_roles), F.length("text"))
     turn = F.struct("place", "message_id", rendered.alias("rendered"), loss_length.alias("loss_length"))
+    part = F.ceil(F.col("place") / turns_per_row) if turns_per_row else F.lit(1).cast("long")
     branches = (
         steps.withColumn("text", template.escaped(F.col("text")))
-        .groupBy("conv_id", "branch", "branch_score")
+        .groupBy("conv_id", "branch", "branch_score", part.alias("part"))
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
 

@@ -79,6 +79,7 @@ def judge(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def keep_good_documents(documents: DataFrame, host: Column, rules: Rules = Rules()) -> DataFrame:
     """The documents that break no rule and whose ``host`` is not rejected, with their columns unchanged.
 
+    ``host`` may be a column such as the source, or the domain that ``try_parse_url`` takes from an address.
     Null and empty texts are too short. Repeated rows stay or go together. The texts are measured
     once for the verdicts and again for the filter, which costs less than shuffling them to their counts.
     """

@@ -26,9 +26,14 @@ def test_the_best_branch_is_formatted_with_only_the_answers_under_the_mask(spark
     ]
     result = format_conversations(with_clutter(frame(spark, MESSAGES, rows), "rank", "place", "turns", "formatted"))
     text = "<|im_start|>user<|im_sep|>Hi 🙂<|im_end|><|im_start|>assistant<|im_sep|>Hello<␛/s><|im_end|>"
-    assert rows_of(result) == [(1, 1, 1.0, (10, 12), text, ((text.index("Hello"), text.rindex("<|im_end|>")),))]
+    assert rows_of(result) == [(1, 1, 1.0, 1, (10, 12), text, ((text.index("Hello"), text.rindex("<|im_end|>")),))]
     assert_no_python(result)
 
+    parts = format_conversations(frame(spark, MESSAGES, rows), turns_per_row=1)
+    loss = TEMPLATE.loss_text(F.col("formatted"), F.col("loss_spans"))
+    numbers, texts, losses = zip(*rows_of(parts, "part", "formatted", loss), strict=True)
+    assert (numbers, "".join(texts), losses) == ((1, 2), text, ("", "Hello</s>"))
+
 
 def test_branches_are_ranked_as_by_walking_every_path(spark):
     rng = random.Random(1)
