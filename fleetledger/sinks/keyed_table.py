@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from fleetledger.sinks.files import writer_count
-from fleetledger.sinks.store import Key, Store, bucket_of
+from fleetledger.sinks.store import Key, Part, Store, bucket_of, by_label
 
-# Upserts that may wait beside a bucket before they are merged into it.
+# Upserts that may wait beside a bucket before they are merged.
 MAX_PENDING_UPSERTS = 8
 
 
@@ -41,9 +40,10 @@ class KeyedTable:
         """Upsert ``rows``, which have one row per key, and return their number."""
         with self.store.transaction():
             count = self._append(rows)
-            depths = Counter(part.label for part in self.store.parts(self.name))
-            if piled_up := self.store.drop_parts(self.name, lambda part: depths[part.label] > MAX_PENDING_UPSERTS + 1):
-                self._append(self.store.read_merged(self.name, piled_up))
+            buckets = by_label(self.store.parts(self.name))
+            due = {part for parts in buckets if len(parts[1:]) > MAX_PENDING_UPSERTS for part in self._outgrown(parts)}
+            if merging := self.store.drop_parts(self.name, due.__contains__):
+                self._append(self.store.read_merged(self.name, merging))
         return count
 
     def replace(self, rows: DataFrame) -> int:
@@ -52,6 +52,11 @@ class KeyedTable:
             self.store.truncate(self.name)
             return self._append(rows)
 
+    def _outgrown(self, parts: list[Part]) -> list[Part]:
+        """A bucket's parts from the first one that the later ones outweigh, so a large part is seldom rewritten."""
+        sizes = [self.store.size_in_bytes(part) for part in parts]
+        return next((parts[n:] for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), [])
+
     def _append(self, rows: DataFrame) -> int:
         key = self.store.key(self.name) or Key(
             columns=list(self.key),

@@ -57,6 +57,14 @@ class Part(NamedTuple):
     label: str | None = None
 
 
+def by_label(parts: Iterable[Part]) -> list[list[Part]]:
+    """The parts of each label, in their order."""
+    groups = defaultdict(list)
+    for part in parts:
+        groups[part.label].append(part)
+    return list(groups.values())
+
+
 class Store:
     """The tables under ``root``. Writes are allowed only inside :meth:`transaction`."""
 
@@ -92,10 +100,8 @@ class Store:
 
         Of each bucket's first and usually largest part, only the keys that were upserted again are ranked.
         """
-        key, buckets = self.key(table), defaultdict(list)
-        for part in parts:
-            buckets[part.label].append(part)
-        layers = [self.read_parts(table, list(filter(None, layer))) for layer in zip_longest([None], *buckets.values())]
+        key = self.key(table)
+        layers = [self.read_parts(table, list(filter(None, layer))) for layer in zip_longest([None], *by_label(parts))]
         if matching is not None:
             layers = [lookup(rows, matching, matching.columns, "left_semi") for rows in layers]
         base, *upserts = layers
@@ -120,6 +126,9 @@ class Store:
         reader = self.spark.read.schema(empty.schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self._root.path, folders)) if folders else empty
 
+    def size_in_bytes(self, part: Part) -> int:
+        return self._root.size_in_bytes(part.folder)
+
     def key(self, table: str) -> Key | None:
         return self._view()["tables"].get(table, {}).get("key")
 

@@ -123,6 +123,16 @@ def test_small_upserts_leave_the_table_alone_until_they_pile_up_and_then_rewrite
     assert rows_of(table.read()) == [(0, MAX_PENDING_UPSERTS + 1)] + [(n, 0) for n in range(1, 100)]
 
 
+def test_small_upserts_are_merged_among_themselves_beside_a_large_bucket(spark, store):
+    table = KeyedTable(store, "t", ["id"], buckets=1)
+    table.upsert(spark.range(50_000).withColumn("value", F.lit(0)))
+    (base,) = store.parts("t")
+    for value in range(1, MAX_PENDING_UPSERTS + 2):
+        table.upsert(spark.range(1, numPartitions=1).withColumn("value", F.lit(value)))
+    assert store.parts("t")[:-1] == [base]
+    assert rows_of(table.read().selectExpr("count(*)", "sum(value)")) == [(50_000, MAX_PENDING_UPSERTS + 1)]
+
+
 def test_csv_keeps_awkward_text_and_its_order_across_files(spark, tmp_path):
     texts = ['say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", " padded ", "日本", "#1"] * 30
     rows = frame(spark, "n int, text string", list(enumerate(texts))[::-1])
