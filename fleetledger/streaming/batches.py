@@ -15,6 +15,9 @@ from fleetledger.scratch import scratch_scope
 from fleetledger.session import shuffles_fitted_to_cluster
 from fleetledger.sinks.store import Store
 
+# A backfill hands its input over in this many parts, and restarts the stream for each.
+DELIVERIES = 3
+
 # Spark skips files that are this much older than the newest it has seen; by default a week.
 _NO_AGE_LIMIT = "36500000d"
 
@@ -80,7 +83,7 @@ class Feed(NamedTuple):
         return read_inbox(self.table.sparkSession, self.inbox, self.table.schema)
 
 
-def replay(feeds: Sequence[Feed], start: Callable[..., StreamingQuery], deliveries: int = 3) -> None:
+def replay(feeds: Sequence[Feed], start: Callable[..., StreamingQuery], deliveries: int = DELIVERIES) -> None:
     """Backfill a streaming job, which ``start`` launches given one stream per feed.
 
     The rows land in their inbox in several deliveries. After each, the job is started anew from its

@@ -1,6 +1,6 @@
 """The streaming jobs, backfilled from a folder of input tables.
 
-Each query lands its table in an inbox in several deliveries, restarts the stream for each, and returns
+Each query lands its table in an inbox in three deliveries, restarts the stream for each, and returns
 the table that the stream has built.
 """
 
@@ -16,29 +16,28 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetledger.operators.joins import lookup
 from fleetledger.plans.inventory.load import LoadOptions, load_tables
 from fleetledger.plans.inventory.tables import SERVER_HISTORY, SERVERS, TIME_WARNINGS
-from fleetledger.plans.runs import backfill_then_latest, run_batches
+from fleetledger.plans.runs import run_batches
 from fleetledger.schemas import BUILD, SERVER
 from fleetledger.scratch import job_folder
 from fleetledger.sinks.store import Store
 from fleetledger.sources.snapshots import land_objects
 from fleetledger.sources.tables import Tables
 from fleetledger.streaming import feeds, inventory, merge_requests
-from fleetledger.streaming.batches import Feed, replay
+from fleetledger.streaming.batches import DELIVERIES, Feed, replay
 from fleetledger.streaming.snapshots import announce_run, load_arriving_folders
 
 
-def inventory_inbox_load(spark: SparkSession, data_dir: str, files_per_run: int = 3) -> DataFrame:
-    """Load runs that arrive as folders of JSON Lines; return the nested history, and what of it is current.
-
-    The stream first finds all earlier runs waiting, and after a restart the latest one.
-    """
+def inventory_inbox_load(spark: SparkSession, data_dir: str, files_per_run: int = 4) -> DataFrame:
+    """Load runs that arrive as folders of JSON Lines; return the nested history, and what of it is current."""
     tables, work = Tables(spark, data_dir), job_folder(spark, "inbox-load")
     store, inbox, options = Store(spark, f"{work}/store"), f"{work}/inbox", LoadOptions(server_history=True)
     land_objects(tables.records, inbox, files_per_run)
-    for batch in (batch for runs in backfill_then_latest(tables.runs) for batch in run_batches(runs)):
-        for run in batch.runs:
-            announce_run(spark, f"{inbox}/run_id={run.run_id}", run)
-        load_arriving_folders(inbox, store, options).awaitTermination()
+    for batch in run_batches(tables.runs):
+        for delivery in range(DELIVERIES):
+            first, past = (len(batch.runs) * n // DELIVERIES for n in (delivery, delivery + 1))
+            for run in batch.runs[first:past]:
+                announce_run(spark, f"{inbox}/run_id={run.run_id}", run)
+            load_arriving_folders(inbox, store, options).awaitTermination()
     if not store.tables():
         load_tables(store, [SERVERS, SERVER_HISTORY, TIME_WARNINGS], tables.records, tables.runs)
 
