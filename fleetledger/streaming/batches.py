@@ -29,8 +29,13 @@ def inbox_reader(spark: SparkSession, schema: str | StructType, max_files: int |
 
 
 def read_inbox(spark: SparkSession, path: str, schema: str | StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that land in ``path``, as a stream."""
-    return inbox_reader(spark, schema, max_files).parquet(path)
+    """The Parquet files that land in ``path``, as a stream.
+
+    Spark reads a batch's files more than once if their paths look like patterns, so such a path fails the stream.
+    """
+    uri = F.col("_metadata.file_path")
+    refusal = F.assert_true(~uri.rlike(r"\*|%(3F|5[B-D]|7[BD])"), F.concat(uri, F.lit(" looks like a pattern")))
+    return inbox_reader(spark, schema, max_files).parquet(path).where(refusal.isNull())
 
 
 def triggered(stream: DataFrame, store: Store, name: str, every: str | None) -> DataStreamWriter:

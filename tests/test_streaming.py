@@ -207,3 +207,11 @@ def test_a_folder_is_loaded_once_it_is_announced_and_leaves_no_scratch_table(spa
     assert rows_of(store.read("late_records"), "run_id", "uuid") == [(2, "z")]
     assert rows_of(store.read("rollup_history"), "run_id") == [(1,), (3,)]
     assert set(Path(shared_folder(spark)).glob("scratch-*")) == scratch_before
+
+
+def test_a_file_that_spark_would_read_twice_fails_the_stream(store):
+    job = Deployment(store, inventory.keep_rollup)
+    job.land([record(1, "a")])
+    pq.write_table(arrow_table(schemas.SERVER_SNAPSHOTS, [record(1, "b")]), job.inboxes[0] / "site [2].parquet")
+    with pytest.raises(StreamingQueryException, match="looks like a pattern"):
+        job.run()
