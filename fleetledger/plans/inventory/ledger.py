@@ -77,7 +77,9 @@ def turnover_counts(batch: RunBatch) -> list[Column]:
 
 
 def ledger_rows(records: DataFrame, batch: RunBatch, servers: Turnover, packages: Turnover) -> DataFrame:
-    """One row of ``COUNTS`` per run of ``batch``."""
+    """One row of ``COUNTS`` per run of ``batch`` that was new to both tables."""
+    new = min(len(servers.stored), len(packages.stored))
+    batch = RunBatch(batch.runs[-new:])
     sizes = [F.count("*").alias("servers"), F.sum(package_count()).alias("packages")]
     buckets = batch.select(records).groupBy("run_id", *OWNERSHIP).agg(*sizes)
     runs = batch.table(records.sparkSession).unionByName(buckets, allowMissingColumns=True)
@@ -87,7 +89,7 @@ def ledger_rows(records: DataFrame, batch: RunBatch, servers: Turnover, packages
         F.count("servers").alias("rollup_buckets"),
     )
     changes = {
-        f"{noun}_{change}": F.from_json(F.lit(str(counts)), "array<bigint>")[batch.place()]
+        f"{noun}_{change}": F.from_json(F.lit(str(counts[-new:])), "array<bigint>")[batch.place()]
         for noun, table in (("servers", servers), ("packages", packages))
         for change, counts in table._asdict().items()
     }

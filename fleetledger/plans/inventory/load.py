@@ -27,7 +27,14 @@ from fleetledger.plans.inventory.tables import (
     Written,
     expire_history,
 )
-from fleetledger.plans.quarantine import ERRORS_SHOWN, LATE_RECORDS, Arrivals, Failures, quarantine_unreadable
+from fleetledger.plans.quarantine import (
+    ERRORS_SHOWN,
+    LATE_RECORDS,
+    Arrivals,
+    Failures,
+    quarantine_late_rejects,
+    quarantine_unreadable,
+)
 from fleetledger.plans.runs import RunBatch, latest_start, run_batches
 from fleetledger.plans.sightings import without_repeated_lists
 from fleetledger.scratch import materialize_and_measure
@@ -188,11 +195,12 @@ def load_tables(
     report = LoadReport({table.name: TableReport() for table in tables})
     to_reset = {table.name for table in tables if recreate and isinstance(table, CurrentTable)}
     marks = {table.name: None if table.name in to_reset else store.mark(table.name) for table in tables}
-    arrivals = Arrivals(store, "load", records)
+    arrivals, done = Arrivals(store, "load", records), loaded_everywhere(store, tables, recreate)
     furthest = max((mark for mark in marks.values() if mark is not None), default=None)
     report.late_records = arrivals.quarantine_late(runs, furthest, strict).total
+    report.unreadable = quarantine_late_rejects(store, rejects, done, strict).total
 
-    for batch in run_batches(runs, after=loaded_everywhere(store, tables, recreate)):
+    for batch in run_batches(runs, after=done):
         pending = [(table, todo) for table in tables if (todo := batch.after(marks[table.name]))]
         unreadable = None if rejects is None else batch.select(rejects)
         with store.transaction():
@@ -201,9 +209,9 @@ def load_tables(
             failures = quarantine_unreadable(store, batch.select(records), unreadable, strict)
             actions = [partial(table.load, store, records, todo) for table, todo in pending]
             *outcomes, _ = concurrently(store.spark, *actions, partial(arrivals.consume, batch))
-            if keep_ledger and outcomes[0].turnover:
-                turnovers = (written.turnover for written in outcomes[:2])
-                load_ledger(store).upsert(ledger_rows(records, pending[0][1], *turnovers))
+            turnovers = [written.turnover for written in outcomes if written.turnover]
+            if keep_ledger and len(turnovers) == 2:
+                load_ledger(store).upsert(ledger_rows(records, batch, *turnovers))
             for table, _ in pending:
                 store.set_mark(table.name, batch.last.run_id)
             _note_loaded(store, batch.last.run_id)

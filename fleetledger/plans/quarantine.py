@@ -65,6 +65,17 @@ def quarantine_unreadable(
     return failures
 
 
+def quarantine_late_rejects(
+    store: Store, rejects: DataFrame | None, done: int | None, strict: bool = False
+) -> Failures:
+    """Quarantine the unreadable input of runs up to ``done`` that was not there when they were loaded."""
+    if rejects is None or done is None or (late := rejects.where(F.col("run_id") <= done)).isEmpty():
+        return Failures()
+    with store.transaction():
+        unseen = late.exceptAll(store.read(UNREADABLE_INPUT)) if store.parts(UNREADABLE_INPUT) else late
+        return quarantine(store, UNREADABLE_INPUT, unseen, strict)
+
+
 class Arrivals:
     """How far into each run's records a ``job`` has got, so that those that land afterwards are noticed.
 

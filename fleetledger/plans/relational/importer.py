@@ -12,7 +12,7 @@ from fleetledger.functions.install_time import local_time, local_time_status
 from fleetledger.functions.servers import hostname, is_uuid
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.keyed import latest, replace_children, upsert
-from fleetledger.plans.quarantine import Arrivals, Failures, quarantine, quarantine_unreadable
+from fleetledger.plans.quarantine import Arrivals, Failures, quarantine, quarantine_late_rejects, quarantine_unreadable
 from fleetledger.plans.relational.dimensions import add_builds, build_ids
 from fleetledger.plans.relational.model import Inventory
 from fleetledger.plans.relational.run_log import DEFAULT_SOURCE, finish_runs
@@ -61,7 +61,8 @@ def import_runs(
     empty = Inventory.empty(store.spark)
     create_tables(store, **(empty._asdict() if with_packages else {"servers": empty.servers}))
     arrivals, done = Arrivals(store, "import", records), store.mark(LAST_IMPORTED_RUN)
-    imported, quarantined = 0, arrivals.quarantine_late(runs, done, strict).total
+    late = arrivals.quarantine_late(runs, done, strict), quarantine_late_rejects(store, rejects, done, strict)
+    imported, quarantined = 0, sum(failure.total for failure in late)
     for batch in run_batches(runs, after=done):
         screened = batch.stamp(records).withColumns({"server_id": F.lower("uuid"), "reason": record_problem()})
         accepted = screened.where("reason IS NULL").drop("reason")

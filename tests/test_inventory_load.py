@@ -202,6 +202,19 @@ def test_records_that_come_after_their_run_was_loaded_are_set_aside_once(spark,
     assert late == [(1, "late", "x"), (2, "later", None)]
 
 
+def test_unreadable_input_that_comes_late_is_set_aside_once_too(spark, store):
+    runs = runs_frame(spark, DAYS[0])
+    reports = [load_snapshots(store, scan_of(spark, RECORDS, [1] * count), runs) for count in (1, 3, 3)]
+    assert [report.unreadable for report in reports] == [1, 2, 0]
+
+
+def test_a_table_that_is_renamed_catches_up_while_the_ledger_goes_on(spark, store):
+    scan, renamed = scan_of(spark, RECORDS), LoadOptions(mode="current", table_names={SERVERS.name: "hosts"})
+    load_snapshots(store, scan, runs_frame(spark, *DAYS[:2]), LoadOptions(mode="current"))
+    load_snapshots(store, scan, runs_frame(spark, *DAYS), renamed)
+    assert rows_of(load_ledger(store).read()) == LEDGER
+
+
 def test_successive_exports_keep_an_index_equal_to_the_tables(spark, store, tmp_path):
     options = LoadOptions(history_detail=True, retention_days=0, table_names={SERVERS.name: "servers"})
     index, requests = {}, []
