@@ -34,11 +34,15 @@ _NO_RANK = np.iinfo(np.int32).max
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The symbol of each byte, the mergeable pairs in rank order, what each becomes, and the special strings."""
+    """The symbol of each byte, the mergeable pairs in rank order, and what each becomes.
+
+    ``seams[a, b]`` says whether any merge joins a symbol that ends in byte ``a`` to one that starts with ``b``.
+    """
 
     byte_symbols: np.ndarray
     pairs: pd.Index
     merged_symbols: np.ndarray
+    seams: np.ndarray
     special_strings: tuple[str, ...]
 
     @classmethod
@@ -50,10 +54,14 @@ class Vocabulary:
         ids = spec["model"]["vocab"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
         left, right, both = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int32).T
+        byte_of = {character: byte for byte, character in enumerate(_byte_spellings())}
+        seams = np.zeros((256, 256), bool)
+        seams[[byte_of[a[-1]] for a, _ in merges], [byte_of[b[0]] for _, b in merges]] = True
         return cls(
-            np.array([ids[character] for character in _byte_spellings()], np.int32),
+            np.array([ids[character] for character in byte_of], np.int32),
             pd.Index(_pair_keys(left, right)),
             both,
+            seams,
             tuple(sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)),
         )
 
@@ -80,7 +88,11 @@ def count_tokens(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
         parts, parts_per_text = split.flatten(), split.value_lengths().to_numpy()
 
     data, part_bounds = flat_bytes(parts)
-    cuts = pre_token_bounds(data, part_bounds)
+    # Also cutting where no merge can cross changes no count, and keeps an endless word from taking endless steps.
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ~vocabulary.seams[data[:-1], data[1:]]
+    is_cut[pre_token_bounds(data, part_bounds)] = True
+    cuts = np.flatnonzero(is_cut)
     numbers, distinct = numbered_values(binary_array(data, cuts))
     counts = surviving_symbols(*flat_bytes(distinct), vocabulary)[numbers]
     text_bounds = np.searchsorted(cuts, part_bounds[bounds_of(parts_per_text)])
