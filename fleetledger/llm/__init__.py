@@ -1,7 +1,8 @@
 """Operators that prepare text for training language models. Nothing else in the library needs them.
 
 A *document* is a row with an integer ``doc_id`` and a ``text``; other columns are passed through.
-An operator that adds a column replaces an input column of that name and disturbs no other.
+An operator that adds a column replaces an input column of that name and disturbs no other. Texts of
+any length are read whole, and a table without rows gives a result without rows.
 """
 
 import sys
