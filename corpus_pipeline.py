@@ -2,6 +2,9 @@
 
 ``DATA_DIR`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage takes all that the one
 before it kept and is written to the shared folder, so a lost executor never repeats an earlier stage.
+
+Every stage reads texts of any length whole, accepts null in any column, passes further columns through
+whatever they are called, and turns no rows into no rows. Only the last replaces a column named ``copy``.
 """
 
 from __future__ import annotations
@@ -24,12 +27,18 @@ from fleetledger.sinks.files import write_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule, null and empty ones among them, and all of a rejected source."""
+    """Drop documents that break a rule, null and empty ones among them, and all of a rejected source.
+
+    Repeated rows stay or go together, and rows without a source are judged on their own.
+    """
     return keep_good_documents(docs, host=F.col("source"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each class of repeated rows, exact copies and near copies."""
+    """Keep the row with the smallest id of each class of repeated rows, exact copies and near copies.
+
+    A null id comes last, ties go by content, and all texts without words are one class.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -49,7 +58,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents to the sources' weights, numbering each ``copy``. Texts without words go."""
+    """Repeat and sample documents to the sources' weights, numbering each ``copy``. Texts without words go.
+
+    Null is a source of its own, and repeated rows are sampled together.
+    """
     return mix_documents(docs, TRAINING_MIX)
 
 
