@@ -50,7 +50,8 @@ def remove_repeats(documents: DataFrame, window: int = 50, group_size: int = 409
     spans = F.coalesce(F.col(name)["spans"], F.array())
     cut = per_text(_cut_spans, "text binary, n_words long", F.col("text"), spans)
     summary = F.struct(cut["n_words"].alias("n_words"), covered(spans).alias("n_removed"), spans.alias("spans"))
-    joined = attach(documents, document_key(), maximal, name)
+    # The spans grow with the corpus and take ten times their stored size in memory, so they are never broadcast.
+    joined = attach(documents, document_key(), maximal.hint("merge"), name)
     return joined.withColumns({"text": F.when(F.isnotnull("text"), cut["text"].cast("string")), name: summary})
 
 
