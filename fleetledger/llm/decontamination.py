@@ -124,7 +124,8 @@ def _distinct_grams(items: DataFrame, gram_words: int) -> DataFrame:
     firsts = F.sequence(F.lit(0), F.size("words") - width)
     grams = F.transform(firsts, lambda start: _window_text(F.col("words"), start, width, gram_words))
     listed = worded.select("item_id", width.alias("width"), grams.alias("grams"))
-    single = listed.select("item_id", "width", F.explode("grams").alias("gram"))
+    # For a plain explode Spark infers a filter, in which the text would be split anew for every word of every n-gram.
+    single = listed.select("item_id", "width", F.explode_outer("grams").alias("gram"))
     return single.groupBy("gram", "width").agg(F.collect_set("item_id").alias("item_ids"))
 
 
