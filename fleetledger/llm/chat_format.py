@@ -67,19 +67,21 @@ def format_conversations(
     A branch is one row, part 1, and is first held by one task in this last step. Where a branch could be
     too large for that, ``turns_per_row`` spreads it over several parts that join to the same text.
     """
-    with releasing_shuffles(messages.sparkSession):
-        steps = best_branches(messages, per_conversation)
-
     opening, separator, closing = map(F.lit, (template.opening, template.separator, template.closing))
     rendered = F.concat(opening, template.escaped(F.col("role")), separator, "text", closing)
     loss_length = F.when(F.col("role").isin(*template.loss_roles), F.length("text"))
     turn = F.struct("place", "message_id", rendered.alias("rendered"), loss_length.alias("loss_length"))
     part = F.ceil(F.col("place") / turns_per_row) if turns_per_row else F.lit(1).cast("long")
-    branches = (
-        steps.withColumn("text", template.escaped(F.col("text")))
-        .groupBy("conv_id", "branch", "branch_score", part.alias("part"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    )
+
+    def in_order(steps: DataFrame) -> DataFrame:
+        return (
+            steps.withColumn("text", template.escaped(F.col("text")))
+            .groupBy("conv_id", "branch", "branch_score", part.alias("part"))
+            .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        )
+
+    with releasing_shuffles(messages.sparkSession):
+        branches = best_branches(messages, per_conversation, in_order)
 
     def loss_span(length: Column, turn_end: Column) -> Column:
         end = turn_end - len(template.closing)

@@ -2,14 +2,16 @@
 
 A *message* is a row of (conv_id, message_id, parent_id, role, text, score). A *branch* is the path
 from a message without a parent to one without a reply. Each self-join doubles how far up a message
-can see, so a path of n messages takes log2(n) joins and no task ever holds a tree.
+can see, so a path of n messages takes log2(n) joins. Only ids and scores pass through those joins;
+the texts are fetched at the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.frames import or_empty
@@ -19,21 +21,34 @@ from fleetledger.operators.ordered import numbered
 from fleetledger.scratch import materialize, materialize_and_measure
 
 _MESSAGE = ["conv_id", "message_id"]
+_BRANCH = ["conv_id", "branch", "branch_score"]
 
 
 def messages_from_turns(turns: DataFrame) -> DataFrame:
     """Flat logs of (conv_id, turn, role, text) as messages, each a reply to the row before it.
 
-    Every row becomes a message, repeated or not. Rows without a turn come last, and rows with the
-    same turn go by role and then text, in which null is empty.
+    Every row becomes a message, repeated or not. Rows without a turn number come last, and rows with the
+    same one go by role and then text, in which null is empty. Turn numbers without gaps or repeats serve
+    as ids as they are, so only the other conversations have to be sorted.
     """
     texts = [or_empty(column).alias(column) for column in ("role", "text")]
     rows = turns.select("conv_id", F.isnull("turn").alias("unplaced"), "turn", *texts)
-    placed = numbered(rows, ["conv_id"], ["unplaced", "turn", "role", "text"], "message_id")
-    return placed.selectExpr(*_MESSAGE, "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score")
-
-
-def best_branches(messages: DataFrame, per_conversation: int = 1) -> DataFrame:
+    unbroken = F.expr("count(turn) = sum(count) AND count(turn) - 1 <=> try_subtract(max(turn), min(turn)) AS unbroken")
+    logs = rows.groupBy("conv_id", "turn").count().groupBy("conv_id").agg(unbroken)
+    irregular = materialize(logs.where("NOT unbroken").select("conv_id"))
+
+    given = lookup(rows, irregular, ["conv_id"], "left_anti").withColumn("message_id", F.col("turn"))
+    others = lookup(rows, irregular, ["conv_id"], "left_semi")
+    placed = given.unionByName(numbered(others, ["conv_id"], ["unplaced", "turn", "role", "text"], "message_id"))
+    return placed.selectExpr(*_MESSAGE, "try_subtract(message_id, 1) AS parent_id", "role", "text", "0D AS score")
+
+
+def best_branches(
+    messages: DataFrame,
+    per_conversation: int = 1,
+    gather: Callable[[DataFrame], DataFrame] = lambda steps: steps,
+    rows_per_task: int = 4096,
+) -> DataFrame:
     """A row for each message on the ``per_conversation`` branches with the highest mean score.
 
     The columns are ``conv_id``, ``branch`` (1 is the best), ``branch_score``, ``place`` (1 is the root),
@@ -43,34 +58,56 @@ def best_branches(messages: DataFrame, per_conversation: int = 1) -> DataFrame:
     A null score is 0, a null role or text is empty, and a null ``conv_id`` is a conversation like any
     other. Of rows with one ``message_id`` the best-scored counts, and rows without one are left out. A
     message whose parent is missing is a root. Messages on or below a cycle have no root, and so no branch.
+
+    ``gather`` may group those rows within each conversation. A conversation of up to ``rows_per_task``
+    rows gets its texts and is grouped in the same task, so they are shuffled once. A larger one is
+    spread over all tasks by message, which takes a second shuffle and gives the same rows.
     """
-    messages = materialize(_distinct(messages))
-    paths, jumps = _climb(messages)
-    answered = messages.selectExpr("conv_id", "parent_id AS message_id").distinct()
+    texts = [or_empty(column).alias(column) for column in ("role", "text")]
+    score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
+    rows = messages.where("message_id IS NOT NULL").select(*_MESSAGE, "parent_id", score, *texts)
+    links = top_per_key(rows.drop("role", "text"), _MESSAGE, [F.desc("score"), "parent_id"], 1).drop("rank")
+    steps = materialize(_best_steps(materialize(links), per_conversation))
+
+    large = materialize(rows.groupBy("conv_id").count().where(F.col("count") > rows_per_task))
+    both = rows.unionByName(steps, allowMissingColumns=True)
+    whole = lookup(both, large, ["conv_id"], "left_anti").repartition("conv_id")
+    spread = lookup(both, large, ["conv_id"], "left_semi")
+    return gather(_with_texts(whole, per_conversation)).union(gather(_with_texts(spread, per_conversation)))
+
+
+def _best_steps(links: DataFrame, per_conversation: int) -> DataFrame:
+    """The ``place`` of each message on each chosen branch."""
+    paths, jumps = _climb(links)
+    answered = links.selectExpr("conv_id", "parent_id AS message_id").distinct()
     leaves = lookup(paths, answered, _MESSAGE, "left_anti").withColumn("branch_score", F.col("total") / F.col("length"))
     order = [F.desc("branch_score"), F.desc("length"), "message_id"]
     chosen = top_per_key(leaves, ["conv_id"], order, per_conversation, "branch")
 
     # Any distance up from the leaf is a sum of distinct jumps. Taking long ones first keeps the table small.
-    branch = ["conv_id", "branch", "branch_score"]
-    steps = chosen.select(*branch, F.col("length").alias("place"), "message_id")
+    steps = chosen.select(*_BRANCH, F.col("length").alias("place"), "message_id")
     for doubling, jump in reversed(list(enumerate(jumps))):
         above = F.struct((F.col("place") - 2**doubling).alias("place"), F.col("ancestor").alias("message_id"))
         both = F.inline(F.array(F.struct("place", "message_id"), above))
-        steps = lookup(steps, jump, _MESSAGE, "left").select(*branch, both).where("place > 0")
-    return lookup(materialize(steps), messages.select(*_MESSAGE, "role", "text"), _MESSAGE, "left")
+        steps = lookup(steps, jump, _MESSAGE, "left").select(*_BRANCH, both).where("place > 0")
+    return steps
 
 
-def _distinct(messages: DataFrame) -> DataFrame:
-    texts = [or_empty(column).alias(column) for column in ("role", "text")]
-    score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
-    rows = messages.where("message_id IS NOT NULL").select(*_MESSAGE, "parent_id", *texts, score)
-    return top_per_key(rows, _MESSAGE, [F.desc("score"), "parent_id", "role", "text"], 1).drop("rank")
+def _with_texts(both: DataFrame, per_conversation: int) -> DataFrame:
+    """From steps and message rows in one table, the steps with the role and text of their message's best row.
+
+    A window does this rather than a join, since it keeps a partitioning by conversation alone.
+    """
+    steps_first = [F.isnull("place"), F.desc("score"), "parent_id", "role", "text"]
+    leading = top_per_key(both, _MESSAGE, steps_first, per_conversation + 1)
+    message = Window.partitionBy(*_MESSAGE)
+    best = F.min_by(F.struct("role", "text"), F.when(F.isnull("place"), F.col("rank"))).over(message)
+    return leading.withColumn("best", best).where("place IS NOT NULL").select(*_BRANCH, "place", "message_id", "best.*")
 
 
-def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The ``length`` and ``total`` score of each message's path, and tables of its ``ancestor`` 1, 2, 4, ... up."""
-    reached = messages.selectExpr(*_MESSAGE, "parent_id AS ancestor", "1L AS length", "score AS total")
+    reached = links.selectExpr(*_MESSAGE, "parent_id AS ancestor", "1L AS length", "score AS total")
     rooted, jumps, climbing_before = [], [], None
     while True:
         reached, measured = materialize_and_measure(reached, climbing=F.count("ancestor"))

@@ -1,15 +1,18 @@
 """All chat turns here are made up for the test."""
 
 import random
+import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from fleetledger.llm import reply_trees
 from fleetledger.llm.chat_format import ChatTemplate, format_conversations
 from fleetledger.llm.queries import conversation_digests
-from fleetledger.llm.reply_trees import best_branches
+from fleetledger.llm.reply_trees import best_branches, messages_from_turns
 from tests.llm.corpus import ODD_TEXTS, assert_no_python, documents, sha256, with_clutter
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -35,7 +38,8 @@ def test_the_best_branch_is_formatted_with_only_the_answers_under_the_mask(spark
     assert (numbers, "".join(texts), losses) == ((1, 2), text, ("", "Hello</s>"))
 
 
-def test_branches_are_ranked_as_by_walking_every_path(spark):
+@pytest.mark.parametrize("rows_per_task", [30, 4096])
+def test_branches_are_ranked_as_by_walking_every_path(spark, rows_per_task):
     rng = random.Random(1)
     rows, expected = [], []
     for conversation in (None, *range(20)):
@@ -50,18 +54,36 @@ def test_branches_are_ranked_as_by_walking_every_path(spark):
         whole.sort(key=lambda path: (-sum(scores[n] or 0 for n in path) / len(path), -len(path), path[-1]))
         for branch, path in enumerate(whole[:3], start=1):
             expected += [(conversation, branch, place, n) for place, n in enumerate(path, start=1)]
-    result = best_branches(frame(spark, MESSAGES, rows), per_conversation=3)
+    result = best_branches(frame(spark, MESSAGES, rows), per_conversation=3, rows_per_task=rows_per_task)
     assert_same_rows(rows_of(result, "conv_id", "branch", "place", "message_id"), expected)
 
 
-def test_orphans_cycles_and_repeated_messages(spark):
+@pytest.mark.parametrize("rows_per_task", [1, 4096])
+def test_orphans_cycles_and_repeated_messages(spark, rows_per_task):
     rows = [(1, 5, 99, None, None, None), (1, 6, 5, "a", "worse", float("nan")), *[(1, 6, 5, "a", "better", 1.0)] * 2]
     rows += [(2, n, parent, "a", "", 0.0) for n, parent in [(1, 2), (2, 1), (3, 2), (4, 4), (None, None)]]
-    result = best_branches(frame(spark, MESSAGES, rows), per_conversation=5)
+    result = best_branches(frame(spark, MESSAGES, rows), per_conversation=5, rows_per_task=rows_per_task)
     assert rows_of(result, "conv_id", "place", "role", "text") == [(1, 1, "", ""), (1, 2, "a", "better")]
     assert format_conversations(frame(spark, MESSAGES, [])).isEmpty()
 
 
+def test_turn_numbers_may_start_anywhere_and_have_gaps_or_repeats(spark):
+    least, greatest = -(2**63), 2**63 - 1
+    logs = [(-1, 0, 1), (7, 8), (0, 2), (0, 0, 2), (0, None), (None,), (least, least + 1), (least, greatest)]
+    rows = [(conv_id, turn, "user", str(n)) for conv_id, log in enumerate(logs) for n, turn in enumerate(log, start=1)]
+    steps = best_branches(messages_from_turns(frame(spark, TURNS, rows)))
+    assert rows_of(steps, "conv_id", "place", "text") == [(conv_id, int(text), text) for conv_id, *_, text in rows]
+
+
+def test_ordinary_logs_get_their_texts_and_are_grouped_after_one_shuffle(spark, sample_dir, monkeypatch):
+    written, write = set(), reply_trees.materialize
+    monkeypatch.setattr(reply_trees, "materialize", lambda rows: written.update(rows.columns) or write(rows))
+    turns = spark.read.parquet(f"{sample_dir}/conversations.parquet")
+    after, _, before = final_plan(format_conversations(messages_from_turns(turns))).partition("Exchange ")
+    assert "Window" in after and "collect_list" in after and re.match(r"hashpartitioning\(conv_id#\w+, \d", before)
+    assert "Exchange" not in before.partition("FileScan")[0] and "text" not in written
+
+
 def test_escaping_leaves_no_control_string_and_can_be_undone(spark):
     rng = random.Random(2)
     parts = [*CONTROLS, "<", "[", "|im_end|>", "/s>", TEMPLATE.escape, "\\", "$0", "\n", "🙂"]
