@@ -1,8 +1,8 @@
 """Package install times, which servers report as local text: ``03/09/24 01:05:30 PM CET``.
 
 Spark's datetime patterns cannot read them: ``yy`` always means 20xx, repeated blanks are refused,
-and zone abbreviations would follow daylight saving. So one regular expression rearranges the text
-for a plain cast, and century, half of the day and zone are then applied as arithmetic.
+and zone abbreviations would follow daylight saving. So the usual zero-padded text is read by position,
+any other is rearranged for a plain cast, and century, half of the day and zone are applied as arithmetic.
 """
 
 from __future__ import annotations
@@ -25,8 +25,11 @@ _CENTURY_LENGTH = 36525 * 86400
 # Month, day, year, hour, and minute with second; then AM or PM and the zone.
 _LAYOUT = r"([0-9][0-9]?)/([0-9][0-9]?)/([0-9][0-9]) +(1[0-2]|0?[1-9])(:[0-9][0-9]?:[0-9][0-9]?) +[AaPp][Mm] [^ ]*"
 
-# Nine texts in ten are zero-padded and of a day that every month has, and need no parsing to pass.
-_PLAINLY_READABLE = r"\A(?:0[1-9]|1[0-2])/(?:0[1-9]|1\d|2[0-8])/\d\d (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M [^ ]*+\z"
+# Nearly all texts are zero-padded and of a day that every year has, and need no parsing to pass.
+_PLAINLY_READABLE = (
+    r"\A(?:0[1-9]|1[0-2])/(?:0[1-9]|1\d|2[0-8]|(?<!02/)(?:29|30)|(?<=0[13578]/|1[02]/)31)/\d\d "
+    r"(?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M [^ ]*+\z"
+)
 
 
 def zone_offset(text: Column, zones: Mapping[str, int] = ZONE_OFFSETS) -> Column:
@@ -72,11 +75,22 @@ def reject_reason(text: Column, zones: Mapping[str, int] = ZONE_OFFSETS) -> Colu
 
 
 def _is_readable(text: Column) -> Column:
-    return text.rlike(_PLAINLY_READABLE) | _wall_clock_seconds(text).isNotNull()
+    return text.rlike(_PLAINLY_READABLE) | _seconds_of_any_layout(text).isNotNull()
 
 
 def _wall_clock_seconds(text: Column) -> Column:
     """Seconds from 1970 on the server's own clock; null unless the layout fits and the date exists."""
+    return F.when(text.rlike(_PLAINLY_READABLE), _seconds_by_position(text)).otherwise(_seconds_of_any_layout(text))
+
+
+def _seconds_by_position(text: Column) -> Column:
+    month, day, year, hour, minute, second = (F.substring(text, at, 2).try_cast("int") for at in range(1, 17, 3))
+    days = F.unix_date(F.make_date(1969 + F.pmod(year - 69, F.lit(100)), month, day)).cast("long")
+    hours = days * 24 + hour % 12 + (F.substring(text, 19, 1) == "P").cast("int") * 12
+    return (hours * 60 + minute) * 60 + second
+
+
+def _seconds_of_any_layout(text: Column) -> Column:
     # Text in any other layout matches the second branch and leaves only separators, which no cast takes.
     iso = F.regexp_replace(text, rf"(?s)\A(?:{_LAYOUT}|.*)\z", "20$3-$1-$2 $4$5")
     seconds = F.pmod(F.unix_timestamp(iso.try_cast("timestamp_ntz")) - _CENTURY_START, _CENTURY_LENGTH)

@@ -1,4 +1,6 @@
+from calendar import monthrange
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -39,6 +41,17 @@ def test_formatting_and_parsing_round_trip_over_the_whole_century(spark):
     assert evaluate(spark, install_time.utc_time, texts) == {t: m + timedelta(hours=4) for t, m in texts.items()}
 
 
+def test_padded_and_unpadded_install_times_agree_on_which_days_exist(spark):
+    expected = {}
+    for year, month, day in product((1969, 1972, 2000, 2025, 2068), range(14), range(33)):
+        exists = 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
+        for text in (f"{month:02}/{day:02}/{year % 100:02} 12:05:09 PM", f"{month}/{day}/{year % 100:02} 12:5:9 pm"):
+            expected[f"{text} UTC"] = datetime(year, month, day, 12, 5, 9) if exists else None
+    assert evaluate(spark, install_time.utc_time, expected) == expected
+    statuses = {text: "ok" if moment else "invalid" for text, moment in expected.items()}
+    assert evaluate(spark, install_time.local_time_status, expected) == statuses
+
+
 def test_the_first_reason_that_applies_rejects_an_install_time(spark):
     expected = {
         None: "empty",
