@@ -33,12 +33,15 @@ _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
 _BATCH_BYTES = 4 * 2**20
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 1000) -> None:
+def write_archives(
+    pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 1000, pages_per_file: int = 10_000
+) -> None:
     """Write a request, a response and a metadata record for each of ``pages`` (page_id, url, html).
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the greatest ``page_id``
     is the response, as are rows that tie with it. The others are revisits of it, without a payload.
-    Each task writes one ``.warc.gz`` file to the new ``folder``, every record being its own gzip member.
+    The new ``folder`` gets ``.warc.gz`` files in which every record is its own gzip member. A reader holds
+    a whole file, and Spark opens none over 2 GB, so a task starts another after ``pages_per_file`` pages.
 
     Null html is an empty payload and a null url is ``about:blank``. A null id is the smallest. A row
     that repeats another writes the same records again, under the same ids. Other columns are ignored.
@@ -59,7 +62,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
         request, response, metadata = _transaction(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
         members = per_text(_gzip_members, "binary", response, request, metadata)
         # Spark's text writer passes bytes through and commits each file once, even if tasks are repeated.
-        paired.select(members.cast("string")).write.text(folder, compression="none", lineSep="\0")
+        writer = paired.select(members.cast("string")).write.option("maxRecordsPerFile", pages_per_file)
+        writer.text(folder, compression="none", lineSep="\0")
     Folder(pages.sparkSession, folder).change_suffix(".txt", ".warc.gz")
 
 

@@ -56,6 +56,13 @@ def test_each_record_is_a_gzip_member_and_payloads_come_back_whole(spark, tmp_pa
     ]
 
 
+def test_a_large_partition_is_written_as_several_whole_archives(spark, tmp_path):
+    pages = frame(spark, PAGES, [(n, f"http://a.test/{n}", "<p>") for n in range(10)]).coalesce(1)
+    write_archives(pages, str(tmp_path / "out"), utc("2026-01-02T03:04"), pages_per_file=4)
+    records = read_records(spark, str(tmp_path / "out"))
+    assert sorted(row["count"] for row in records.groupBy("archive").count().collect()) == [6, 12, 12]
+
+
 def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path):
     first = [record("warcinfo", "i"), record("request", "q1", "r1"), record("response", "r2", "q2", block=b"\xff\x00")]
     second = [record("response", "r1"), record("request", "q2"), first[1], record("resource", "r3")]
