@@ -2,7 +2,8 @@
 
 A text is cut into overlapping chunks, so that each run of ``WIDTH`` bytes lies whole in one of them.
 Learned filters slide over each chunk's embedded bytes and are max-pooled. The mean over the chunks says
-what the text is like throughout, the maximum what it has anywhere, and a hidden layer combines the two.
+what the text is like throughout, the maximum what it has anywhere, and the *echo*, how often a filter's peak
+occurs twice in one chunk, whether it goes in circles. A hidden layer combines the three.
 """
 
 from __future__ import annotations
@@ -21,6 +22,11 @@ _EMBEDDING, _FILTERS, _HIDDEN = 8, 16, 32
 # The precision of the Gaussian prior on each weight. It keeps a few examples from being learned by heart.
 _PRIOR_PRECISION = 0.3
 
+# Responses to the same bytes differ by rounding alone.
+_ECHO_TOLERANCE = 1e-5
+# Responses grow in training and echoes cannot. Unscaled, the prior would favour learning looped words by heart.
+_FULL_ECHO = 8.0
+
 # UTF-8 never has this byte.
 _PADDING = b"\xff"
 # So many chunks are convolved at a time: their windows fit the processor's cache.
@@ -56,7 +62,7 @@ class _Activations(NamedTuple):
 
 
 class ByteNetwork(NamedTuple):
-    """The weights: some 17 kB."""
+    """The weights: some 25 kB."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -71,7 +77,7 @@ class ByteNetwork(NamedTuple):
         return cls(
             random.normal(0, 0.3, (256, _EMBEDDING)).astype(np.float32),
             random.normal(0, 0.12, (_FILTERS, WIDTH, _EMBEDDING)).astype(np.float32),
-            random.normal(0, 0.25, (2 * _FILTERS, _HIDDEN)),
+            random.normal(0, 0.25, (3 * _FILTERS, _HIDDEN)),
             np.zeros(_HIDDEN),
             np.zeros(_HIDDEN),
             np.zeros(1),
@@ -86,8 +92,9 @@ class ByteNetwork(NamedTuple):
         seen = self._forward(chunks)
         d_logits = (seen.probabilities - labels) / len(texts)
         d_hidden = np.outer(d_logits, self.output_weights) * (1 - seen.hidden**2)
-        d_means, d_maxima = np.hsplit(d_hidden @ self.hidden_weights.T, 2)
-        is_top = seen.pooled == seen.features[chunks.texts, _FILTERS:]
+        # Echoes are counts, which a small change of the filters leaves as they are.
+        d_means, d_maxima, _ = np.hsplit(d_hidden @ self.hidden_weights.T, 3)
+        is_top = seen.pooled == seen.features[chunks.texts, _FILTERS : 2 * _FILTERS]
         d_maxima /= np.add.reduceat(is_top, chunks.firsts, dtype=np.int64)
         d_pooled = d_means[chunks.texts] * chunks.shares + d_maxima[chunks.texts] * is_top
 
@@ -105,7 +112,7 @@ class ByteNetwork(NamedTuple):
         )
 
     def _forward(self, chunks: Chunks) -> _Activations:
-        peaks, pooled = (np.empty((len(chunks.data), _FILTERS), kind) for kind in (np.int16, np.float32))
+        peaks, pooled, echoed = (np.empty((len(chunks.data), _FILTERS), kind) for kind in (np.int16, np.float32, bool))
         for start in range(0, len(chunks.data), _BLOCK):
             block = slice(start, start + _BLOCK)
             embedded = self.embedding.take(chunks.data[block], axis=0)
@@ -114,9 +121,13 @@ class ByteNetwork(NamedTuple):
             responses = responses.reshape(_FILTERS, -1, STRIDE)
             best = responses.argmax(axis=2, keepdims=True)
             peaks[block], pooled[block] = best[..., 0].T, np.take_along_axis(responses, best, axis=2)[..., 0].T
+            np.put_along_axis(responses, best, -np.inf, axis=2)
+            echoed[block] = pooled[block] - responses.max(axis=2).T < _ECHO_TOLERANCE
 
         means = np.add.reduceat(pooled * chunks.shares, chunks.firsts)
-        features = np.hstack((means, np.maximum.reduceat(pooled, chunks.firsts)))
+        maxima = np.maximum.reduceat(pooled, chunks.firsts)
+        echoes = np.add.reduceat(echoed * chunks.shares, chunks.firsts) * _FULL_ECHO
+        features = np.hstack((means, maxima, echoes))
         hidden = np.tanh(features @ self.hidden_weights + self.hidden_bias)
         logits = hidden @ self.output_weights + self.output_bias
         return _Activations(peaks, pooled, features, hidden, (1 + np.tanh(logits / 2)) / 2)

@@ -45,6 +45,23 @@ def test_a_flaw_is_seen_anywhere_in_a_long_text():
     assert clean > 0.7 and max(flawed) < 0.3
 
 
+def test_looping_text_is_recognised_whatever_word_it_repeats():
+    # The loops are made up for the test.
+    loops = [f"{prose(f'loop {n}', 1)} ".encode() * 200 for n in range(45)]
+    clean = [prose(n, 200).encode() for n in range(100)]
+    network = fit([*loops[:5], *clean[:60]], np.repeat([0, 1], [5, 60]), steps=120)
+    assert network.probabilities(loops[5:]).max() < 0.3 and network.probabilities(clean[60:]).min() > 0.7
+
+
+def test_a_score_does_not_depend_on_the_texts_beside_it():
+    rng = np.random.default_rng(0)
+    network = ByteNetwork.untrained(rng)
+    network.output_weights[:] = rng.normal(0, 0.2, network.output_weights.shape)
+    texts = [b"", b"", b"ab" * 200, b"ab" * 200, prose(1, 80).encode()]
+    alone = [network.probabilities([text])[0] for text in texts]
+    assert network.probabilities(texts) == pytest.approx(alone, abs=1e-5)
+
+
 def test_the_sample_is_bounded_whole_and_the_same_in_any_partitioning(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "fit", lambda texts, labels, seed: dict(zip(texts, labels, strict=True)))
     table = documents(spark, [(n, prose(n, 20)) for n in range(100)])
