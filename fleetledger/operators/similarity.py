@@ -1,18 +1,21 @@
-"""For each set, another that is nearly the most similar one by Jaccard similarity.
+"""For each set, the most similar other one by Jaccard similarity.
 
-Equal sets are grouped first, so any number of copies costs one row. Distinct sets share a bucket if a
-band of their MinHash signatures agrees, or if they are equal but for one item each. Every set is
-compared with the most typical set of each of its buckets only. The comparisons per set are therefore
-bounded, however large a crowd of similar sets it is in.
+1. Equal sets are grouped, so any number of copies costs one row.
+2. Distinct sets share a bucket if a band of their MinHash signatures agrees, or if they are equal but for
+   one item each. Comparing each with the most typical set of its buckets gives it a first match, with a
+   bounded number of comparisons however large its crowd.
+3. An exact search finds every peer that beats the first match, by prefix and position filtering (Xiao et
+   al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). The better that match, the less
+   there is to search. The work is quadratic only among sets whose rarest items are common.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.evaluation import once
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, with_group_aggregates
 from fleetledger.operators.keyed import top_per_key
 from fleetledger.scratch import materialize
 
@@ -20,20 +23,24 @@ from fleetledger.scratch import materialize
 # similar share none less than once in 10,000 times. The deep bands tell near from nearer in a crowd.
 BAND_DEPTHS = (3, 5, 7, 10) * 8
 
+# A set's sketch has this many 64-bit words, in which each of its items flips one bit.
+_SKETCH_WORDS = 2
 
-def nearest_sets(sets: DataFrame) -> DataFrame:
+
+def nearest_sets(sets: DataFrame, floor: float = 0.7) -> DataFrame:
     """Match ``sets`` (id, items), whose items are sorted, distinct and not empty.
 
-    Returns at most one row (id, peer, similarity) per set: the best peer met, with the exact
-    similarity. A set with an equal one always gets that.
+    Returns one row (id, peer, similarity) for each set that has a peer at least ``floor`` similar.
+    The similarity is exact, and no other peer has a greater one.
     """
     groups = materialize(
         sets.groupBy("items").agg(F.min("id").alias("id"), F.max("id").alias("last_id"), F.count("*").alias("copies"))
     )
     copied = lookup(sets, groups.where("copies > 1").withColumnRenamed("id", "first_id"), ["items"])
     twins = copied.selectExpr("id", "IF(id = first_id, last_id, first_id) AS peer", "1D AS similarity")
-    measured = _measured(bucket_candidates(groups), groups)
-    return twins.union(top_per_key(measured, ["id"], [F.desc("similarity"), "peer"], 1).drop("rank"))
+    first = materialize(_best(_measured(bucket_candidates(groups), groups), floor))
+    rivals = _measured(_prefix_candidates(groups, first, floor), groups)
+    return twins.union(_best(first.union(rivals), floor))
 
 
 def bucket_candidates(distinct: DataFrame) -> DataFrame:
@@ -53,8 +60,57 @@ def bucket_candidates(distinct: DataFrame) -> DataFrame:
     return pairs.where("copies = 1").select("id", "peer").union(runners_up.select("peer", "id")).distinct()
 
 
+def _prefix_candidates(distinct: DataFrame, matches: DataFrame, floor: float) -> DataFrame:
+    """Pairs (id, peer), among which is every pair that reaches ``floor`` and beats the set's row in ``matches``.
+
+    The sizes and the place of the rarest shared item bound the overlap. That is decided per class of peers,
+    so a crowd of equally good ones forms no pairs. Two sets also differ in at least as many items as their
+    sketches do in bits, which rules out most other pairs before they are shuffled.
+    """
+
+    def may_win(overlap: Column, peer_size: str = "peer_size") -> Column:
+        bound = overlap / (F.col("size") + F.col(peer_size) - overlap)
+        return (bound >= floor) & (bound > F.col("similarity"))
+
+    prefixes = materialize(_prefixes(distinct, floor))
+    matched = lookup(prefixes.where("copies = 1"), matches.drop("peer"), ["id"], "left").fillna({"similarity": 0})
+    seekers = matched.where(may_win(F.col("remaining"), "remaining"))
+    peers = prefixes.select("item", *(F.col(name).alias(f"peer_{name}") for name in prefixes.columns))
+    peer_class = ["item", "peer_size", "peer_remaining"]
+    classed = lookup(seekers, peers.select(*peer_class).distinct(), ["item"])
+    promising = classed.where(may_win(F.least("remaining", "peer_remaining")))
+    differing = sum(F.expr(f"bit_count(sketch{word} ^ peer_sketch{word})") for word in range(_SKETCH_WORDS))
+    # Never broadcast: the few tasks that read so small a table would then form all of its many pairs.
+    pairs = promising.join(peers.hint("merge"), peer_class).where("id != peer_id")
+    close = pairs.where(may_win((F.col("size") + F.col("peer_size") - differing) / 2))
+    return close.selectExpr("id", "peer_id AS peer").distinct()
+
+
+def _prefixes(distinct: DataFrame, floor: float) -> DataFrame:
+    """The items that can be the rarest one which a set shares with a peer at least ``floor`` similar.
+
+    From that item on, in order of rarity, ``remaining`` are left, and no more can be shared.
+    """
+    flipped = f"IF(pmod(xxhash64(item, 0), {_SKETCH_WORDS}) = {{}}, shiftleft(1L, int(pmod(xxhash64(item), 64))), 0L)"
+    sketch = [
+        f"aggregate(items, 0L, (bits, item) -> bits ^ {flipped.format(word)}) AS sketch{word}"
+        for word in range(_SKETCH_WORDS)
+    ]
+    sketched = distinct.selectExpr("id", "copies", "items", "size(items) AS size", *sketch)
+    held = sketched.withColumn("item", F.explode("items")).drop("items")
+    counted = with_group_aggregates(held, ["item"], F.count("*").alias("holders")).where("holders > 1")
+    remaining = F.expr("row_number() OVER (PARTITION BY id ORDER BY holders DESC, item)")
+    return counted.withColumn("remaining", remaining).where(F.col("remaining") / F.col("size") >= floor).drop("holders")
+
+
+def _best(measured: DataFrame, floor: float) -> DataFrame:
+    close = measured.where(F.col("similarity") >= floor)
+    return top_per_key(close, ["id"], [F.desc("similarity"), "peer"], 1).drop("rank")
+
+
 def _measured(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
     own = lookup(pairs, distinct.where("copies = 1").select("id", "items"), ["id"])
     both = lookup(own, distinct.selectExpr("id AS peer", "items AS peer_items"), ["peer"])
     shared = F.size(F.array_intersect("items", "peer_items"))
-    return both.select("id", "peer", (shared / (F.size("items") + F.size("peer_items") - shared)).alias("similarity"))
+    similarity = once(shared / (F.size("items") + F.size("peer_items") - shared))
+    return both.select("id", "peer", similarity.alias("similarity"))

@@ -14,9 +14,9 @@ from fleetledger.scratch import materialize
 
 
 def nearest_peers(fleet: DataFrame, floor: float = 0.7) -> DataFrame:
-    """For each server another with nearly the same packages, if one at least ``floor`` similar is met."""
+    """For each server the one with the most similar packages, if any is at least ``floor`` similar."""
     sets = materialize(holdings(fleet).toDF("id", "items")).where("size(items) > 0")
-    return nearest_sets(sets).toDF("uuid", "peer_uuid", "similarity").where(F.col("similarity") >= floor)
+    return nearest_sets(sets, floor).toDF("uuid", "peer_uuid", "similarity")
 
 
 def role_clusters(fleet: DataFrame, clusters: int = 24) -> DataFrame:

@@ -199,6 +199,21 @@ def test_every_set_with_a_close_peer_gets_one_within_a_tenth_of_the_best(spark):
             assert found[n] >= (1 if best == 1 else best - 0.1 - 1e-12)
 
 
+def test_sets_in_a_crowd_get_their_best_peer_whoever_heads_their_buckets(spark):
+    rng = random.Random(7)
+    sets = [{*range(-12, 0), *rng.sample(range(60), rng.randint(6, 9))} for _ in range(1500)]
+    table = frame(spark, "id int, items array<int>", [(n, sorted(items)) for n, items in enumerate(sets)])
+    rows = rows_of(nearest_sets(table).where("similarity >= 0.7"))
+
+    def jaccard(a, b):
+        shared = len(sets[a] & sets[b])
+        return shared / (len(sets[a]) + len(sets[b]) - shared)
+
+    best = [(n, max(jaccard(n, other) for other in range(len(sets)) if other != n)) for n in range(len(sets))]
+    assert [(n, similarity) for n, _, similarity in rows] == [one for one in best if one[1] >= 0.7]
+    assert all(n != peer and similarity == jaccard(n, peer) for n, peer, similarity in rows)
+
+
 def test_leaving_one_out_equals_training_without_that_example(spark):
     rng = random.Random(6)
     rows = [(n, rng.choice(["a", "a", "b", None]), sorted(items)) for n, items in enumerate(random_sets(6, 40))]
