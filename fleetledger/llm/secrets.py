@@ -27,7 +27,11 @@ class Pattern(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """A string over ``alphabet`` looks random if some ``window`` characters have ``min_bits`` of entropy."""
+    """A string over ``alphabet`` looks random if some ``window`` characters have ``min_bits`` of entropy.
+
+    A shorter string is one window of its own length. ``n`` characters have at most ``log2(n)`` bits,
+    and the threshold shrinks in step with that.
+    """
 
     alphabet: str
     window: int
@@ -137,7 +141,12 @@ def _looks_random(value: Column) -> Column:
     def varied(own: Column) -> Column:
         return peak_entropy(value, own["alphabet"], own["window"], own["min_bits"]) >= own["min_bits"]
 
-    classes = [F.struct(*(F.lit(v).alias(name) for name, v in one._asdict().items())) for one in CHARACTER_CLASSES]
+    def fitted(one: CharacterClass) -> Column:
+        window = F.least(F.length(value), F.lit(one.window))
+        min_bits = F.log2(window) / F.log2(F.lit(one.window)) * one.min_bits
+        return F.struct(F.lit(one.alphabet).alias("alphabet"), window.alias("window"), min_bits.alias("min_bits"))
+
+    classes = map(fitted, CHARACTER_CLASSES)
     fits = [value.rlike(f"^[{one.alphabet}]++$") for one in CHARACTER_CLASSES]
     return bind(F.coalesce(*map(F.when, fits, classes)), varied)
 

@@ -70,6 +70,22 @@ def test_nearly_all_random_keys_are_found_by_entropy(spark, alphabet):
     assert sum(("entropy", 4, 44) in row for row in found) >= 198
 
 
+@pytest.mark.parametrize("alphabet, lengths", [("0123456789abcdef", range(20, 24)), (string.digits, range(20, 32))])
+def test_random_keys_shorter_than_the_window_of_their_class_are_found(spark, alphabet, lengths):
+    rng = random.Random(4)
+    keys = ["".join(rng.choices(alphabet, k=length)) for length in lengths for _ in range(50)]
+    found = found_in(spark, keys)
+    caught = [len(key) for key, row in zip(keys, found, strict=True) if row == [("entropy", 0, len(key))]]
+    assert set(caught) == set(lengths)
+    assert len(caught) >= 0.9 * len(keys)
+
+
+def test_a_short_hex_key_is_masked_but_no_monotonous_run_of_its_length(spark):
+    harmless = f"{'deadbeef' * 2}dead {10**21} 20260101000000000000 {HEX_KEY[:19]}"
+    table = documents(spark, [(1, f"{HEX_KEY[:20]} {harmless}")])
+    assert secrets.redact_secrets(table).first().text == f"[SECRET] {harmless}"
+
+
 def test_a_key_is_found_inside_padding_that_hides_it_from_the_whole_strings_entropy(spark):
     assert found_in(spark, ["Z" * 300 + RANDOM_KEY + "Z" * 300, "01" * 5 + "Z9" * 200]) == [[("entropy", 0, 631)], []]
 
