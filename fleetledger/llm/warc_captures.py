@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetledger.llm.frames import attach
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.keyed import top_per_key
-from fleetledger.scratch import materialize
+from fleetledger.scratch import materialize_and_count
 
 # The kinds of record that hold what was fetched. Each is a capture.
 _OUTCOMES = ("response", "revisit", "resource")
@@ -18,9 +18,9 @@ _STORED_ORDER = ["archive", "position"]
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per outcome in ``records`` of :func:`read_records`: ``capture_id`` and its records, nested.
 
-    ``response`` is the response, revisit or resource. ``request`` is the first stored request, or null.
-    ``metadata`` lists the metadata records by id, and may be empty. A request or metadata record belongs
-    to an outcome if either names the other as concurrent, or if it names a record that belongs in this way.
+    ``response`` is the response, revisit or resource. ``requests`` lists the requests in stored order and
+    ``metadata`` the metadata records by id; both may be empty. A request or metadata record belongs to an
+    outcome if either names the other as concurrent, or if it names a record that belongs, at any distance.
 
     An outcome that is stored twice gives two rows; any other record counts once. Records that belong to
     no outcome are left out. The nested records have all columns of ``records``, which is read several
@@ -33,12 +33,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     nested = companions.select("record_id", *_STORED_ORDER, whole.alias("record"))
     owned = lookup(_owners(outcomes, companions), top_per_key(nested, ["record_id"], _STORED_ORDER, 1), ["record_id"])
     is_request = F.col("record.record_type") == "request"
+    requests = F.sort_array(F.collect_list(F.when(is_request, F.struct(*_STORED_ORDER, "record"))))
     parts = owned.groupBy("capture_id").agg(
-        F.min_by("record", F.when(is_request, F.struct(*_STORED_ORDER))).alias("request"),
+        requests["record"].alias("requests"),
         F.sort_array(F.collect_list(F.when(~is_request, F.col("record")))).alias("metadata"),
     )
     captures = outcomes.select(F.col("record_id").alias("capture_id"), whole.alias("response"))
-    return lookup(captures, parts, ["capture_id"], "left").withColumn("metadata", F.coalesce("metadata", F.array()))
+    lists = {name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}
+    return lookup(captures, parts, ["capture_id"], "left").withColumns(lists)
 
 
 def with_originals(captures: DataFrame, *columns: Column) -> DataFrame:
@@ -61,6 +63,10 @@ def _owners(outcomes: DataFrame, companions: DataFrame) -> DataFrame:
     def naming(owners: DataFrame) -> DataFrame:
         return lookup(links, owners, ["record_id"]).selectExpr("naming AS record_id", "capture_id")
 
-    own = outcomes.select(named.alias("named"), "record_id").toDF("record_id", "capture_id")
-    direct = materialize(naming(own))
-    return own.union(direct).union(naming(direct)).where("record_id != capture_id").distinct()
+    known = added = outcomes.select(named.alias("named"), "record_id").toDF("record_id", "capture_id")
+    while True:
+        # Only new pairs are followed further, so records that name each other in a circle end the search too.
+        added, count = materialize_and_count(naming(added).subtract(known))
+        if not count:
+            return known.where("record_id != capture_id").distinct()
+        known = known.union(added)

@@ -71,13 +71,29 @@ def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(second)))
     records = with_clutter(materialize(read_records(spark, str(tmp_path))), "capture_id", "record", "metadata")
     captures = assemble_captures(records)
-    assert rows_of(captures, "capture_id", "request.record_id", "metadata.record_id", "response.payload") == [
-        ("<r1>", "<q1>", ("<m1>", "<m2>"), b""),
-        ("<r2>", "<q2>", ("<m3>",), b"\xff\x00"),
-        ("<r3>", None, (), b""),
+    assert rows_of(captures, "capture_id", "requests.record_id", "metadata.record_id", "response.payload") == [
+        ("<r1>", ("<q1>",), ("<m1>", "<m2>"), b""),
+        ("<r2>", ("<q2>",), ("<m3>",), b"\xff\x00"),
+        ("<r3>", (), (), b""),
     ]
 
 
+def test_a_chain_of_records_is_followed_to_its_end_even_if_it_loops(spark, tmp_path):
+    start = [record("response", "r"), record("request", "q", "r"), record("metadata", "m0", "q", "m4")]
+    chain = [record("metadata", f"m{n}", f"m{n - 1}") for n in range(1, 5)]
+    strays = [record("metadata", "s1", "s2"), record("metadata", "s2", "s1")]
+    (tmp_path / "a.warc").write_bytes(b"".join([*start, *chain, *strays]))
+    captures = assemble_captures(materialize(read_records(spark, str(tmp_path))))
+    assert rows_of(captures, "capture_id", "metadata.record_id") == [("<r>", tuple(f"<m{n}>" for n in range(5)))]
+
+
+def test_a_capture_lists_each_of_its_requests_once_in_stored_order(spark, tmp_path):
+    requests = [record("request", "q2", "r"), record("request", "q3"), record("request", "q1", "q2")]
+    (tmp_path / "a.warc").write_bytes(b"".join([record("response", "r", "q3"), *requests, requests[0]]))
+    captures = assemble_captures(materialize(read_records(spark, str(tmp_path))))
+    assert rows_of(captures, "capture_id", "requests.record_id") == [("<r>", ("<q2>", "<q3>", "<q1>"))]
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_a_cut_off_archive_fails_by_name(spark, tmp_path, pack):
     (tmp_path / "broken.warc").write_bytes(pack(record("response", "r", block=b"x" * 100))[:-12])
