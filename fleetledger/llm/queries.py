@@ -13,8 +13,12 @@ from fleetledger.llm import secrets
 from fleetledger.llm.chat_format import ChatTemplate, format_conversations
 from fleetledger.llm.decontamination import with_contamination
 from fleetledger.llm.frames import or_empty, releasing_shuffles
+from fleetledger.llm.id_digests import id_list_digests
+from fleetledger.llm.language_id import fit_language_model, with_language
+from fleetledger.llm.manifest import build_manifest
 from fleetledger.llm.mixing import Mix, allot_copies, rotating_weights
 from fleetledger.llm.near_dedup import with_duplicate_class
+from fleetledger.llm.prefix_trie import build_prefix_trie
 from fleetledger.llm.quality_classifier import train_classifier, with_quality_score
 from fleetledger.llm.quality_rules import judge, text_signals
 from fleetledger.llm.reply_trees import messages_from_turns
@@ -156,3 +160,47 @@ def document_tokens(
     return with_token_counts(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the nearest learned language. The texts of a quarter of the ids are held out of the training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    documents = read_table(spark, data_dir, "documents")
+    return with_language(documents, fit_language_model(documents.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.nearest").alias("lang_pred"),
+        F.col("language.similarity").alias("score"),
+        "language.rejected",
+    )
+
+
+def manifest_audit(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per document, its place in the manifest of ``documents``, and whether ``copy`` still has it unchanged."""
+    return build_manifest(documents).verify(copy).select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Per node of the conversations' prefix trie, its counts and a digest of the ids that end there.
+
+    Savings are counted in byte tokens.
+    """
+    trie = build_prefix_trie(turns, conversations)
+    return trie.nodes().join(id_list_digests(trie.endings, "node", "conv_id"), "node", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_bytes AS saved_tokens",
+        "coalesce(digest, sha2('', 256)) AS ends_sha256",
+    )
