@@ -9,6 +9,7 @@ these contracted forests are sorted and united across the boundaries in the same
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -78,16 +79,17 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None,
     with releasing_shuffles(turns.sparkSession):
         paths = materialize(_paths(turns, conversations))
         components = paths.selectExpr("*", "1L AS n_convs", "0L AS n_children", "0L AS n_leaves", "0L AS saved_bytes")
-        ranges, unfinished, forests = _distinct(components).repartitionByRange("path"), None, []
+        unfinished, forests = None, []
         while unfinished is None or unfinished > stretch:
+            tasks = [] if unfinished is None else [math.ceil(unfinished / stretch)]
+            ranges = _distinct(components).repartitionByRange(*tasks, "path")
             forest, left = materialize_and_measure(_contracted(ranges, stretch), components=F.count("component"))
             forests.append(forest)
             # Conversations that each extend the one before cannot be finished by halves, so they need more room.
             if unfinished is not None and 2 * left["components"] > unfinished:
                 stretch *= 2
             unfinished, components = left["components"], forest.where("component IS NOT NULL").select("component.*")
-            ranges = _distinct(components).repartitionByRange(max(-(-unfinished // stretch), 1), "path")
-        forests.append(materialize(_contracted(ranges, None)))
+        forests.append(materialize(_contracted(components.coalesce(1), None)))
     branches = reduce(DataFrame.union, forests).where("branch IS NOT NULL").select("branch.*")
     return PrefixTrie(branches, paths.select("conv_id", F.unhex(F.sha2("path", 256)).alias("node")))
 
@@ -112,7 +114,7 @@ def _distinct(components: DataFrame) -> DataFrame:
 
 
 def _contracted(ranges: DataFrame, stretch: int | None) -> DataFrame:
-    """Contract every ``stretch`` components of each range of paths. Without a stretch there is just one range."""
+    """Contract every ``stretch`` components of each range of paths. Without a stretch, finish the only range."""
     layout = StructType.fromDDL(_FOREST)
     arrow_layout = to_arrow_schema(layout)
 
