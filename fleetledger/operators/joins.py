@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,3 +35,17 @@ def with_group_aggregates(rows: DataFrame, key: Sequence[str], *aggregates: Colu
     ``rows`` is read twice, so it should be cheap to compute or already written out.
     """
     return lookup(rows, rows.groupBy(*key).agg(*aggregates), key, "left")
+
+
+def key_filter(keys: DataFrame, max_literals: int = 1000) -> Callable[[DataFrame], DataFrame]:
+    """A runtime filter that keeps the facts whose key is in ``keys``, a table of one integer column.
+
+    Applied before a window or an aggregation, it spares them the rows that a later join would drop. Up to
+    ``max_literals`` keys go into the scan itself, which then skips whole folders and row groups. More are
+    applied by a semi join. A null key matches nothing.
+    """
+    (key,), distinct = keys.columns, keys.dropna().distinct()
+    few = [str(row[0]) for row in distinct.take(max_literals + 1)]
+    if len(few) > max_literals:
+        return lambda facts: lookup(facts, distinct, [key], "left_semi")
+    return lambda facts: facts.where(f"`{key}` IN ({', '.join(few)})" if few else "false")

@@ -85,7 +85,8 @@ def mr_combined_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one ordered CSV for all requested projects; return its records by ``line``."""
     work = job_folder(spark, "combined-csv")
     resolved = materialize(project_list_resolve(spark, data_dir))
-    combined = outputs.combined_rows(_rows(Tables(spark, data_dir), ReportOptions()), projects.readable(resolved))
+    chosen = projects.readable(resolved)
+    combined = outputs.combined_rows(_rows(Tables(spark, data_dir), ReportOptions(), chosen), chosen)
     lines = numbered(combined, [], outputs.COMBINED_ORDER, "line")
     concurrently(
         spark,
@@ -99,11 +100,11 @@ def mr_project_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sheet of merged requests for each requested project; return the sheets' rows."""
     work = job_folder(spark, "project-sheets")
     resolved = materialize(project_list_resolve(spark, data_dir))
-    merged = _rows(Tables(spark, data_dir), ReportOptions(state="merged", group_by="merged", approvals=True))
+    chosen, options = projects.readable(resolved), ReportOptions(state="merged", group_by="merged", approvals=True)
     rows, sheets, _ = concurrently(
         spark,
-        lambda: materialize(merged),
-        lambda: projects.with_sheet_names(projects.readable(resolved)),
+        lambda: materialize(_rows(Tables(spark, data_dir), options, chosen)),
+        lambda: projects.with_sheet_names(chosen),
         lambda: outputs.write_skipped(resolved, f"{work}/skipped"),
     )
     filled = numbered(outputs.sheet_rows(rows, sheets), ["sheet"], ROW_ORDER, "row_no")
@@ -190,8 +191,8 @@ def mr_merge_prediction(spark: SparkSession, data_dir: str, cutoff: str = "2025-
     return predictions
 
 
-def _rows(tables: Tables, options: ReportOptions) -> DataFrame:
-    return report.report_rows(tables.merge_requests, tables.approvals, options)
+def _rows(tables: Tables, options: ReportOptions, chosen: DataFrame | None = None) -> DataFrame:
+    return report.report_rows(tables.merge_requests, tables.approvals, options, chosen)
 
 
 def _report_on_all_projects(tables: Tables, options: ReportOptions) -> DataFrame:

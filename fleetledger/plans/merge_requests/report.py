@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.approvals import NOBODY, UNREADABLE, approver_text
 from fleetledger.functions.dates import NO_DATE, leading_date, month_of
 from fleetledger.functions.text import null_if
-from fleetledger.operators.joins import lookup, with_group_aggregates
+from fleetledger.operators.joins import key_filter, lookup, with_group_aggregates
 from fleetledger.operators.keyed import latest
 
 REQUEST = ("project_id", "iid")
@@ -87,10 +87,16 @@ def pages_as_fetches(listed: DataFrame) -> DataFrame:
     return latest_listed(listed).drop("copies").withColumns({**people, "fetched_at": F.current_timestamp()})
 
 
-def report_rows(fetches: DataFrame, approvals: DataFrame | None, options: ReportOptions) -> DataFrame:
-    """The report row of every merge request whose latest state passes ``options``."""
-    answers = latest_fetch(approvals) if options.approvals else None
-    return shape_rows(latest_fetch(fetches).where(options.keeps()), answers, options.month())
+def report_rows(
+    fetches: DataFrame, approvals: DataFrame | None, options: ReportOptions, chosen: DataFrame | None = None
+) -> DataFrame:
+    """The report row of every merge request whose latest state passes ``options``.
+
+    With ``chosen`` (project_id), the fetches and approvals of all other projects are dropped at the scan.
+    """
+    narrowed = (lambda rows: rows) if chosen is None else key_filter(chosen.select("project_id"))
+    answers = latest_fetch(narrowed(approvals)) if options.approvals else None
+    return shape_rows(latest_fetch(narrowed(fetches)).where(options.keeps()), answers, options.month())
 
 
 def shape_rows(requests: DataFrame, answers: DataFrame | None, month: Column) -> DataFrame:

@@ -70,8 +70,7 @@ def run_report(host: CodeHost, requests: DataFrame, options: ReportOptions, want
 
     resolved, found = materialize_and_measure(resolve(requests, host.projects), ok=F.count_if(F.col("status") == "ok"))
     chosen = readable(resolved)
-    fetches = lookup(host.fetches, chosen, ["project_id"], "left_semi")
-    rows = materialize(report_rows(fetches, host.approvals, options))
+    rows = materialize(report_rows(host.fetches, host.approvals, options, chosen))
     totals, combined = _totals(resolved, rows), outputs.combined_rows(rows, chosen)
     if not found["ok"]:
         log.error("none of the requested projects can be read; nothing was written")

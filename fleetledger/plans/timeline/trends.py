@@ -6,17 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.servers import package_count
-from fleetledger.operators.joins import with_group_aggregates
+from fleetledger.operators.joins import key_filter, with_group_aggregates
 from fleetledger.plans.runs import calendar
 from fleetledger.plans.sightings import daily_sightings, entries, identified
 from fleetledger.scratch import materialize
 
 
 def group_trend(records: DataFrame, runs: DataFrame, days: int = 90) -> DataFrame:
-    """Servers and packages per group and day over the last ``days``, with the change in servers."""
+    """Servers and packages per group and day over the last ``days``, with the change in servers.
+
+    The ids of those days' runs go into the scan, so the older history is not read.
+    """
     recent = runs.where(F.col("snapshot_date") >= F.date_sub(runs.agg(F.max("snapshot_date")).scalar(), days))
+    needed = key_filter(recent.select("run_id"))(records)
     daily = (
-        daily_sightings(records.withColumn("packages", package_count()), recent)
+        daily_sightings(needed.withColumn("packages", package_count()), recent)
         .groupBy("snapshot_date", "server_group")
         .agg(
             F.count("*").alias("servers"),

@@ -155,6 +155,20 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metrics(result, operator, metric):
+    """Run ``result``, and return ``metric`` of each physical operator whose name starts with ``operator``."""
+
+    def walk(node):
+        if node.nodeName().startswith(operator):
+            yield node.metrics().apply(metric).value()
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else children:
+            yield from walk(child)
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -7,16 +7,34 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import lookup
+from fleetledger import schemas
+from fleetledger.operators.joins import key_filter, lookup
 from fleetledger.operators.keyed import latest
 from fleetledger.operators.ordered import sort_groups
 from fleetledger.operators.similarity import BAND_DEPTHS, bucket_candidates, nearest_sets
 from fleetledger.plans.drift.queries import package_drift
 from fleetledger.plans.fleet.queries import group_baseline_deviations, top_packages_per_owner, weekly_installs
+from fleetledger.plans.merge_requests.report import ReportOptions, report_rows
 from fleetledger.plans.timeline.queries import package_change_events, server_absence_spells, snapshot_diff
+from fleetledger.plans.timeline.trends import group_trend
 from fleetledger.scratch import materialize, scratch_scope, shared_folder
 from fleetledger.session import SHUFFLE_PARTITIONS, concurrently, shuffles_fitted_to_cluster
-from tests.support import assert_same_rows, entry, expected_rows, final_plan, record, rows_of, settings, write_tables
+from tests.support import (
+    answer,
+    assert_same_rows,
+    entry,
+    expected_rows,
+    fetch,
+    final_plan,
+    frame,
+    plan_metrics,
+    record,
+    records_frame,
+    rows_of,
+    runs_frame,
+    settings,
+    write_tables,
+)
 
 # Spark's size thresholds, scaled down so that test data counts as large.
 TINY_CLUSTER = {
@@ -59,6 +77,30 @@ def test_a_hot_group_is_sorted_in_several_slices(spark, skewed):
     assert max(row["count"] for row in sliced.groupBy("_slice").count().collect()) < 5000
 
 
+@pytest.mark.parametrize("max_literals", [1, 1000])
+def test_a_key_filter_keeps_the_same_rows_as_literals_and_as_a_join(spark, max_literals):
+    facts = frame(spark, "key long", [(None,), (-(2**63),), (2,), (2,), (3,)])
+    keys = frame(spark, "key long", [(None,), (-(2**63),), (2,), (2,), (4,)])
+    assert rows_of(key_filter(keys, max_literals)(facts)) == [(-(2**63),), (2,), (2,)]
+    assert key_filter(keys.limit(0), max_literals)(facts).isEmpty()
+
+
+def test_a_report_on_one_of_a_thousand_projects_shuffles_only_its_rows(spark, tmp_path):
+    keys = [(project_id, iid) for project_id in range(1000) for iid in range(7)]
+    write_tables(tmp_path, merge_requests=[fetch(*key) for key in keys], mr_approvals=[answer(*key, "a") for key in keys])
+    fetches, approvals = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("merge_requests", "mr_approvals"))
+    rows = report_rows(fetches, approvals, ReportOptions(approvals=True), frame(spark, schemas.PROJECTS, [(5, "", True)]))
+    assert plan_metrics(rows, "Exchange", "shuffleRecordsWritten") == [7, 7]
+
+
+def test_the_trend_does_not_read_runs_older_than_its_period(spark, tmp_path):
+    records = records_frame(spark, [record(run_id, str(n)) for run_id in range(1, 6) for n in range(100)])
+    records.repartitionById(6, F.col("run_id").cast("int")).write.parquet(str(tmp_path / "records"))
+    runs = runs_frame(spark, "2025-01-01", "2026-01-01", "2025-12-31", "2025-06-01", "2026-04-01")
+    trend = group_trend(spark.read.parquet(str(tmp_path / "records")), runs)
+    assert plan_metrics(trend, "Scan parquet", "numOutputRows") == [200]
+
+
 def test_fleet_reports_read_only_the_latest_run(spark, odd_dir):
     with_pushdown = re.search(r"PushedFilters: \[([^\]]*)", executed(package_drift(spark, odd_dir)))
     assert "EqualTo(run_id,12)" in with_pushdown[1]
