@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import Any
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -25,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; without ``master``, spark-submit decides."""
@@ -40,20 +43,26 @@ def submitted_settings() -> dict[str, str]:
 
 
 @contextmanager
-def shuffles_fitted_to_cluster(spark: SparkSession) -> Iterator[None]:
+def unless_configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Within the block, which one thread enters at a time, those of ``settings`` hold that have no value yet."""
+    with _SETTINGS_LOCK:
+        missing = [name for name in settings if not spark.conf.get(name, None)]
+        for name in missing:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
+
+
+def shuffles_fitted_to_cluster(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, shuffle into a partition per core unless a number has been configured.
 
     A stream keeps the number it first started with for its state, where adaptive execution cannot
     correct it, and Spark's own default of 200 fits neither one machine nor a large cluster.
     """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+    return unless_configured(spark, {SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism})
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,32 +1,33 @@
-"""A table with a key that takes frequent small upserts without being read or rewritten whole."""
+"""Tables in hash buckets. A change reads and writes anew the buckets that it touches, and leaves the others alone."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import KW_ONLY, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from fleetledger.operators.joins import lookup
+from fleetledger.operators.keyed import latest
+from fleetledger.scratch import materialize_and_measure, scratch_scope
 from fleetledger.sinks.files import writer_count
-from fleetledger.sinks.store import Key, Part, Store, bucket_of, by_label
+from fleetledger.sinks.store import Store
 
-# Upserts that may wait beside a bucket before they are merged.
-MAX_PENDING_UPSERTS = 8
+_SLICE, _INCOMING = "_slice", "_incoming"
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """Per ``key``, the row greatest in ``version``; on a tie, the one upserted last.
+class BucketedTable:
+    """A table with a folder per hash bucket of ``key``, or of its part ``bucket_by``.
 
-    Rows lie in buckets by a hash of the key, or of its part ``bucket_by``. An upsert writes only its
-    own rows, a lookup opens only the buckets of its keys, and each bucket is merged on its own. Unless
-    ``buckets`` is given, a new table gets one per shuffle partition, and keeps that number.
+    Unless ``buckets`` is given, a new table gets one per shuffle partition. It keeps that number.
     """
 
     store: Store
     name: str
     key: Sequence[str]
-    version: Sequence[str] = ()
+    _: KW_ONLY
     bucket_by: Sequence[str] = ()
     buckets: int | None = None
 
@@ -34,36 +35,74 @@ class KeyedTable:
         return self.name in self.store.tables()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        return self.store.read(self.name, matching)
+        """All rows, or those equal to a row of ``matching``, in which case only their buckets are opened.
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Upsert ``rows``, which have one row per key, and return their number."""
-        with self.store.transaction():
-            count = self._append(rows)
-            buckets = by_label(self.store.parts(self.name))
-            due = {part for parts in buckets if len(parts[1:]) > MAX_PENDING_UPSERTS for part in self._outgrown(parts)}
-            if merging := self.store.drop_parts(self.name, due.__contains__):
-                self._append(self.store.read_merged(self.name, merging))
-        return count
+        ``matching`` has the bucket columns and perhaps more, in the table's types.
+        """
+        if matching is None:
+            return self.store.read(self.name)
+        wanted = {row[0] for row in matching.select(self._bucket(matching)).distinct().collect()}
+        parts = [part for part in self.store.parts(self.name) if part.label in wanted]
+        return lookup(self.store.read_parts(self.name, parts), matching, matching.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> int:
-        """Rewrite the table as ``rows``, which have one row per key."""
+        """Make ``rows`` the whole table, and return their number."""
         with self.store.transaction():
             self.store.truncate(self.name)
-            return self._append(rows)
-
-    def _outgrown(self, parts: list[Part]) -> list[Part]:
-        """A bucket's parts from the first one that the later ones outweigh, so a large part is seldom rewritten."""
-        sizes = [self.store.size_in_bytes(part) for part in parts]
-        return next((parts[n:] for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), [])
-
-    def _append(self, rows: DataFrame) -> int:
-        key = self.store.key(self.name) or Key(
-            columns=list(self.key),
-            version=list(self.version),
-            bucket_columns=list(self.bucket_by or self.key),
-            buckets=self.buckets or writer_count(rows),
+            return self._write(self._gathered(rows))
+
+    def update(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Rewrite the buckets that ``changes`` fall into as ``merge(their rows, changes)``. Returns the changes' number.
+
+        What ``merge`` returns has to stay within those buckets.
+        """
+        with scratch_scope(), self.store.transaction():
+            changes, seen = materialize_and_measure(changes, n=F.count("*"), buckets=F.collect_set(self._bucket(changes)))
+            if touched := set(seen["buckets"]):
+                parts = self.store.drop_parts(self.name, lambda part: part.label in touched)
+                self._write(self._gathered(merge(self.store.read_parts(self.name, parts), changes), len(touched)))
+        return seen["n"]
+
+    def delete(self, keys: DataFrame) -> None:
+        if self.exists():
+            self.update(keys, lambda stored, doomed: lookup(stored, doomed, self.key, "left_anti"))
+
+    def _bucket_count(self, rows: DataFrame) -> int:
+        return self.store.mark(f"{self.name} buckets") or self.buckets or writer_count(rows)
+
+    def _hash_into(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by or self.key), F.lit(count))
+
+    def _bucket(self, rows: DataFrame) -> Column:
+        return self._hash_into(self._bucket_count(rows)).cast("string")
+
+    def _gathered(self, rows: DataFrame, touched: int | None = None) -> DataFrame:
+        """Else every task would write a file for every bucket. A few buckets are each sliced over several tasks."""
+        buckets = self._bucket_count(rows)
+        slices = buckets * max(writer_count(rows) // (touched or buckets), 1)
+        return rows.withColumn(_SLICE, self._hash_into(slices)).hint("rebalance", _SLICE)
+
+    def _write(self, gathered: DataFrame) -> int:
+        self.store.set_mark(f"{self.name} buckets", self._bucket_count(gathered))
+        return self.store.append(self.name, gathered.drop(_SLICE), self._bucket(gathered))
+
+
+@dataclass(frozen=True)
+class KeyedTable(BucketedTable):
+    """One row per ``key``: the greatest in ``version``, and on a tie the one upserted last."""
+
+    version: Sequence[str] = ()
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Upsert ``rows``, which have one row per key, and return their number."""
+        if not self.store.parts(self.name):
+            return self.replace(rows)
+        return self.update(
+            rows, lambda old, new: old.withColumn(_INCOMING, F.lit(0)).unionByName(new.withColumn(_INCOMING, F.lit(1)))
         )
-        # Gathered by bucket first. Else every task would write a file for every bucket.
-        gathered = rows.withColumn("_bucket", bucket_of(key)).hint("rebalance", "_bucket").drop("_bucket")
-        return self.store.append(self.name, gathered if key["buckets"] > 1 else rows, bucket_of(key), key)
+
+    def _write(self, gathered: DataFrame) -> int:
+        if _INCOMING in gathered.columns:
+            # A slice has all rows of its keys, so picking the winners takes no further shuffle.
+            gathered = latest(gathered, [_SLICE, *self.key], [*self.version, _INCOMING]).drop(_INCOMING)
+        return super()._write(gathered)

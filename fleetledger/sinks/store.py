@@ -12,43 +12,21 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
-from itertools import zip_longest
-from typing import Any, NamedTuple, TypedDict
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.filesystem import Folder, OwnedFolder
-from fleetledger.operators.joins import lookup
-from fleetledger.operators.keyed import latest
 from fleetledger.sinks.files import write_counted
 from fleetledger.sources.tables import empty_table
 
 _LABEL = "label"
-_LAYER = "_layer"
 
 # Per application and store, the parts that it has written and may therefore delete.
 _WRITTEN: dict[tuple[str, str], dict[str, tuple[OwnedFolder, str]]] = defaultdict(dict)
 
 
-class Key(TypedDict):
-    """Of the rows equal in ``columns``, the greatest in ``version`` counts; on a tie, the newest.
-
-    Parts are labelled with the one of so many ``buckets`` to which their rows' ``bucket_columns`` hash.
-    """
-
-    columns: list[str]
-    version: list[str]
-    bucket_columns: list[str]
-    buckets: int
-
-
-def bucket_of(key: Key) -> Column:
-    return F.pmod(F.xxhash64(*key["bucket_columns"]), F.lit(key["buckets"]))
-
-
 class Part(NamedTuple):
     """One folder of a table. It has a ``label`` if its write was split, else a count of ``rows``."""
 
@@ -57,14 +35,6 @@ class Part(NamedTuple):
     label: str | None = None
 
 
-def by_label(parts: Iterable[Part]) -> list[list[Part]]:
-    """The parts of each label, in their order."""
-    groups = defaultdict(list)
-    for part in parts:
-        groups[part.label].append(part)
-    return list(groups.values())
-
-
 class Store:
     """The tables under ``root``. Writes are allowed only inside :meth:`transaction`."""
 
@@ -83,35 +53,9 @@ class Store:
         """The table's folders, oldest first; none if the table is missing."""
         return [Part(*part) for part in self._view()["tables"].get(table, {}).get("parts", [])]
 
-    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table as last committed or, inside a transaction, as written so far.
-
-        ``matching`` has the table's bucket columns and perhaps more of its key, in the same types. It
-        narrows the table to those keys, and only their buckets are opened.
-        """
-        parts, key = self.parts(table), self.key(table)
-        if matching is None:
-            return self.read_merged(table, parts) if key else self.read_parts(table, parts)
-        wanted = {str(row[0]) for row in matching.select(bucket_of(key)).distinct().collect()}
-        return self.read_merged(table, [part for part in parts if part.label in wanted], matching)
-
-    def read_merged(self, table: str, parts: Sequence[Part], matching: DataFrame | None = None) -> DataFrame:
-        """The rows that count in whole buckets of a keyed table.
-
-        Of each bucket's first and usually largest part, only the keys that were upserted again are ranked.
-        """
-        key = self.key(table)
-        layers = [self.read_parts(table, list(filter(None, layer))) for layer in zip_longest([None], *by_label(parts))]
-        if matching is not None:
-            layers = [lookup(rows, matching, matching.columns, "left_semi") for rows in layers]
-        base, *upserts = layers
-        if not upserts:
-            return base
-        upserted = reduce(DataFrame.union, upserts).select(*key["columns"])
-        contested, settled = (lookup(base, upserted, key["columns"], how) for how in ("left_semi", "left_anti"))
-        rivals = [rows.withColumn(_LAYER, F.lit(layer)) for layer, rows in enumerate([contested, *upserts])]
-        winners = latest(reduce(DataFrame.union, rivals), key["columns"], [*key["version"], _LAYER])
-        return settled.union(winners.drop(_LAYER))
+    def read(self, table: str) -> DataFrame:
+        """The table as last committed or, inside a transaction, as written so far."""
+        return self.read_parts(table, self.parts(table))
 
     def read_parts(self, table: str, parts: Sequence[Part]) -> DataFrame:
         """The rows in some of a table's folders, just as they were written."""
@@ -126,12 +70,6 @@ class Store:
         reader = self.spark.read.schema(empty.schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self._root.path, folders)) if folders else empty
 
-    def size_in_bytes(self, part: Part) -> int:
-        return self._root.size_in_bytes(part.folder)
-
-    def key(self, table: str) -> Key | None:
-        return self._view()["tables"].get(table, {}).get("key")
-
     def mark(self, name: str) -> Any:
         """A progress mark, such as the last run loaded; None if it was never set."""
         return self._view()["marks"].get(name)
@@ -168,20 +106,19 @@ class Store:
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, which they may be derived from. Returns their number."""
         count, parts = self._write(table, rows, None)
-        self._define(table, rows, parts, None)
+        self._define(table, rows, parts)
         return count
 
-    def append(self, table: str, rows: DataFrame, label: Column | None = None, key: Key | None = None) -> int:
+    def append(self, table: str, rows: DataFrame, label: Column | None = None) -> int:
         """Add ``rows``, creating the table if it is missing. Returns their number.
 
         With ``label``, each of its values gets a part of its own, which can later be dropped alone.
-        With ``key``, the rows supersede earlier ones of the same key.
         """
         earlier = self.parts(table)
         if earlier and rows.dtypes != self.read_parts(table, []).dtypes:
             raise ValueError(f"the rows do not have the columns of table {table!r}")
         count, parts = self._write(table, rows, label)
-        self._define(table, rows, earlier + parts, key)
+        self._define(table, rows, earlier + parts)
         return count
 
     def drop_parts(self, table: str, doomed: Callable[[Part], bool]) -> list[Part]:
@@ -235,8 +172,8 @@ class Store:
         self._written_here.update({part.folder: (folder, f"{_LABEL}={part.label}") for part in parts})
         return count, parts
 
-    def _define(self, table: str, rows: DataFrame, parts: list[Part], key: Key | None) -> None:
-        self._draft()["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": parts, "key": key}
+    def _define(self, table: str, rows: DataFrame, parts: list[Part]) -> None:
+        self._draft()["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": parts}
 
     def _definition(self, table: str) -> dict:
         tables = self._view()["tables"]

@@ -2,5 +2,5 @@
 
 The inventory and merge-request jobs set no watermark: install times are years old by nature, records
 and fetches land weeks late, and none may be dropped. They give the same tables for any order of
-arrival. Only the feed monitor has one, on the time of receipt.
+arrival.
 """

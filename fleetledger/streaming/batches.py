@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from fleetledger.scratch import scratch_scope
-from fleetledger.session import shuffles_fitted_to_cluster
+from fleetledger.session import shuffles_fitted_to_cluster, unless_configured
 from fleetledger.sinks.store import Store
 
 # A backfill hands its input over in this many parts, and restarts the stream for each.
@@ -21,6 +21,14 @@ DELIVERIES = 3
 # Spark skips files that are this much older than the newest it has seen; by default a week.
 _NO_AGE_LIMIT = "36500000d"
 
+# Spark's default keeps all state on the executors' heaps. RocksDB keeps it on disk, and saves only a batch's changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def inbox_reader(spark: SparkSession, schema: str | StructType, max_files: int | None = None) -> DataStreamReader:
     """Reads every file that lands, whatever modification time it kept, at most ``max_files`` per batch."""
@@ -67,7 +75,7 @@ def apply_batches(
             else:
                 raise RuntimeError(f"the checkpoint of {name} is at batch {batch_id}, but the store at {done}")
 
-    with shuffles_fitted_to_cluster(stream.sparkSession):
+    with shuffles_fitted_to_cluster(stream.sparkSession), unless_configured(stream.sparkSession, _STATE_ON_DISK):
         return triggered(stream, store, name, every).outputMode("update").foreachBatch(apply_once).start()
 
 

@@ -15,14 +15,14 @@ from fleetledger.functions.servers import package_count, package_list, server_do
 from fleetledger.operators.keyed import absent_keys, latest, upsert
 from fleetledger.plans.inventory.rows import name_counts, package_rows, rollup_from_names
 from fleetledger.plans.runs import calendar
-from fleetledger.plans.sightings import identified, without_repeated_lists
+from fleetledger.plans.sightings import identified
 from fleetledger.schemas import BUILD, OWNERSHIP, SERVER, SERVER_SNAPSHOTS, SNAPSHOT_RUNS
-from fleetledger.scratch import materialize
-from fleetledger.sinks.keyed_table import MAX_PENDING_UPSERTS, KeyedTable
+from fleetledger.scratch import materialize, materialize_and_measure
+from fleetledger.sinks.keyed_table import KeyedTable
 from fleetledger.sinks.store import Store
 from fleetledger.sources.tables import empty_table
 from fleetledger.streaming.batches import apply_batches, triggered
-from fleetledger.streaming.live_counts import count_members
+from fleetledger.streaming.live_counts import count_claims, earliest_claims
 
 PACKAGE_HISTORY = "live_package_history"
 
@@ -89,22 +89,20 @@ def read_package_history(store: Store) -> DataFrame:
 def keep_rollup(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep :func:`live_rollup` correct for every run, also when its records come late.
 
-    Distinct names cannot be added up across batches, so each batch stores its counts per bucket and
-    name, and the rollup of just the runs that it touches is worked out again from those.
+    Distinct names cannot be added up across batches, so each run has stored counts per bucket and
+    name. A batch adds to those of the runs that it touches, and works out their rollup again.
     """
     table, names = live_rollup(store), "live_rollup_names"
 
     def apply(batch: DataFrame) -> None:
-        earlier = len(store.parts(names))
-        store.append(names, name_counts(batch, ["run_id"]), label=F.col("run_id"))
-        touched = {part.label for part in store.parts(names)[earlier:]}
-        parts = [part for part in store.parts(names) if part.label in touched]
-        counts = store.read_parts(names, parts).groupBy(*table.key, "package")
-        totals = counts.agg(F.sum("servers").alias("servers"), F.sum("entries").alias("entries"))
+        fresh, seen = materialize_and_measure(name_counts(batch, ["run_id"]), runs=F.collect_set("run_id"))
+        touched = set(map(str, seen["runs"]))
+        if earlier := store.drop_parts(names, lambda part: part.label in touched):
+            counts = fresh.union(store.read_parts(names, earlier)).groupBy(*table.key, "package")
+            fresh = counts.agg(F.sum("servers").alias("servers"), F.sum("entries").alias("entries"))
+        store.append(names, fresh, label=F.col("run_id"))
+        totals = store.read_parts(names, [part for part in store.parts(names) if part.label in touched])
         table.upsert(rollup_from_names(totals, ["run_id"]))
-        if len(parts) > MAX_PENDING_UPSERTS * len(touched):
-            store.drop_parts(names, lambda part: part.label in touched)
-            store.append(names, totals, label=F.col("run_id"))
 
     needed = records.select(*table.key, package_list("name").alias("extra_packages"))
     return apply_batches(needed, store, table.name, apply, every)
@@ -113,18 +111,17 @@ def keep_rollup(records: DataFrame, store: Store, every: str | None = None) -> S
 def count_weekly_installs(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep :func:`weekly_installs` counting each install once, though every snapshot repeats it.
 
-    An install belongs to the owner on its earliest record, so a late earlier record can move it.
+    An install belongs to the owner on its earliest record, so a late earlier record can move it. The known
+    installs are in Spark's state store, of which a batch touches only the keys that it reports.
     """
-    install, counts = ["uuid", *BUILD, "installtime"], weekly_installs(store)
-    installs = KeyedTable(store, "known_installs", install, version=["earliness"], bucket_by=["uuid"])
-    earliness = F.struct(F.bitwise_not("run_id").alias("run"), F.bitwise_not("record_id").alias("record"))
+    install, order, counts = ["uuid", *BUILD, "installtime"], ["run_id", "record_id"], weekly_installs(store)
+    listed = package_rows(identified(records), order).where("installtime IS NOT NULL")
+    reports = listed.withColumn("week_start", week_start(F.col("installtime")))
 
-    def apply(batch: DataFrame) -> None:
-        listed = package_rows(without_repeated_lists(batch, ["earliness"]), ["earliness"])
-        reported = listed.withColumn("week_start", week_start(F.col("installtime"))).where("installtime IS NOT NULL")
-        count_members(installs, reported.select(*install, *counts.key, "earliness"), counts, "installs")
+    def apply(claims: DataFrame) -> None:
+        count_claims(claims, counts, "installs", KeyedTable(store, "reassigned_installs", install))
 
-    return apply_batches(identified(records).withColumn("earliness", earliness), store, counts.name, apply, every)
+    return apply_batches(earliest_claims(reports, install, order, counts.key), store, counts.name, apply, every)
 
 
 def track_server_status(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

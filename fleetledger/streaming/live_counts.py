@@ -6,12 +6,14 @@ per key, which may also take back what an earlier version of a row had added.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.keyed import latest
-from fleetledger.scratch import materialize
+from fleetledger.scratch import materialize, materialize_and_measure
 from fleetledger.session import concurrently
 from fleetledger.sinks.keyed_table import KeyedTable
 
@@ -46,3 +48,40 @@ def count_members(members: KeyedTable, arrivals: DataFrame, counts: KeyedTable,
             lambda: members.upsert(moves.select(*fresh.columns)),
             lambda: add_counts(counts, gains.union(losses)),
         )
+
+
+def earliest_claims(reports: DataFrame, member: Sequence[str], order: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """From a stream that repeats its members, just those whose earliest report by ``order`` is in the batch.
+
+    That report's ``key`` is the ``claim``. Unless the member is new, ``first_claim`` is the claim that stood
+    after the first batch which had it. Spark's state store remembers both, and tells batches apart by their
+    time, which a replay keeps. Repeats are folded before the shuffle, however often a member is reported.
+    """
+    now, claim = F.current_timestamp(), F.struct(*key).alias("claim")
+    known = reports.withColumn("batch", now).groupBy(*member).agg(
+        F.min(F.struct(*order, "batch", claim)).alias("earliest"),
+        F.min(F.struct("batch", *order, claim)).alias("first"),
+        F.max("batch").alias("last_batch"),
+    )
+    checked_now = F.when(F.col("last_batch") > now, F.raise_error("the clock has gone back")).otherwise(now)
+    return known.where(F.col("earliest.batch") == checked_now).select(
+        *member, "earliest.claim", F.when(F.col("first.batch") < now, F.col("first.claim")).alias("first_claim")
+    )
+
+
+def count_claims(claims: DataFrame, counts: KeyedTable, count: str, reassigned: KeyedTable) -> None:
+    """Add a batch of :func:`earliest_claims` to ``counts``, taking a known member away from where it was counted.
+
+    That is its first claim, but for the few members that late reports have moved. Those are in ``reassigned``.
+    """
+    claims, seen = materialize_and_measure(claims, late=F.count("first_claim"))
+    changes = claims.where("first_claim IS NULL").select("claim.*", F.lit(1).alias(count))
+    with counts.store.transaction():
+        if seen["late"]:
+            late = claims.where("first_claim IS NOT NULL")
+            stored = reassigned.read(matching=late.select(*reassigned.key)) if reassigned.exists() else late.limit(0)
+            compared = lookup(late, stored.select(*reassigned.key, F.col("claim").alias("old")), reassigned.key, "left")
+            moves = materialize(compared.withColumn("old", F.coalesce("old", "first_claim")).where("old != claim"))
+            reassigned.upsert(moves.select(*reassigned.key, "claim"))
+            changes = changes.union(moves.select("claim.*", F.lit(1))).union(moves.select("old.*", F.lit(-1)))
+        add_counts(counts, changes)

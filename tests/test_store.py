@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.sinks import store as store_module
 from fleetledger.sinks.files import write_csv
-from fleetledger.sinks.keyed_table import MAX_PENDING_UPSERTS, KeyedTable
+from fleetledger.sinks.keyed_table import KeyedTable
 from fleetledger.sinks.store import Store
 from tests.support import frame, read_csv, rows_of, settings
 
@@ -105,32 +105,31 @@ def test_a_keyed_table_keeps_the_greatest_version_and_then_the_last_upsert(spark
     table, schema = KeyedTable(store, "t", ["key"], ["version"], buckets=1), "key string, version int, value string"
     table.upsert(frame(spark, schema, [("a", 2, "kept"), ("b", 1, "old"), (None, 1, "old"), ("d", 1, "alone")]))
     table.upsert(frame(spark, schema, [("a", 1, "late"), ("b", 1, "tie"), (None, 2, None)]))
-    assert len(store.parts("t")) == 2
+    assert len(store.parts("t")) == 1
     assert rows_of(reopened(store).read("t"), "key", "value") == [
         (None, None), ("a", "kept"), ("b", "tie"), ("d", "alone")
     ]
     assert rows_of(table.read(matching=frame(spark, "key string", [("b",), ("b",)]))) == [("b", 1, "tie")]
 
 
-def test_small_upserts_leave_the_table_alone_until_they_pile_up_and_then_rewrite_one_bucket(spark, store):
+def test_an_upsert_of_one_key_rewrites_one_bucket_and_the_others_keep_their_files(spark, store):
     table = KeyedTable(store, "t", ["id"], buckets=4)
     table.upsert(spark.range(100).withColumn("value", F.lit(0)))
-    base = store.parts("t")
-    for value in range(1, MAX_PENDING_UPSERTS + 2):
-        assert store.parts("t")[:4] == base
-        table.upsert(spark.range(1, numPartitions=1).withColumn("value", F.lit(value)))
-    assert (len(store.parts("t")), len(set(store.parts("t")) & set(base))) == (4, 3)
-    assert rows_of(table.read()) == [(0, MAX_PENDING_UPSERTS + 1)] + [(n, 0) for n in range(1, 100)]
-
-
-def test_small_upserts_are_merged_among_themselves_beside_a_large_bucket(spark, store):
-    table = KeyedTable(store, "t", ["id"], buckets=1)
-    table.upsert(spark.range(50_000).withColumn("value", F.lit(0)))
-    (base,) = store.parts("t")
-    for value in range(1, MAX_PENDING_UPSERTS + 2):
-        table.upsert(spark.range(1, numPartitions=1).withColumn("value", F.lit(value)))
-    assert store.parts("t")[:-1] == [base]
-    assert rows_of(table.read().selectExpr("count(*)", "sum(value)")) == [(50_000, MAX_PENDING_UPSERTS + 1)]
+    base, files = set(store.parts("t")), set(table.read().inputFiles())
+    assert table.upsert(spark.range(0).withColumn("value", F.lit(1))) == 0
+    assert set(store.parts("t")) == base
+    for value in (1, 2):
+        assert KeyedTable(reopened(store), "t", ["id"]).upsert(spark.range(1).withColumn("value", F.lit(value))) == 1
+        assert (len(store.parts("t")), len(base & set(store.parts("t")))) == (4, 3)
+    assert len({Path(path).parent for path in files - set(table.read().inputFiles())}) == 1
+    assert rows_of(table.read()) == [(0, 2)] + [(n, 0) for n in range(1, 100)]
+
+
+def test_deleting_keys_may_empty_a_bucket(spark, store):
+    table = KeyedTable(store, "t", ["id"], buckets=4)
+    table.upsert(spark.range(100))
+    table.delete(spark.range(1, 200))
+    assert (rows_of(table.read()), len(store.parts("t"))) == ([(0,)], 1)
 
 
 def test_csv_keeps_awkward_text_and_its_order_across_files(spark, tmp_path):
