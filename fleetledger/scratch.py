@@ -40,7 +40,7 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table that lasts until the application or :func:`scratch_scope` ends.
 
     Unlike a cache, the table survives lost executors. It also cuts the lineage, lets each reader
@@ -50,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = OwnedFolder(spark, shared_folder(spark), "scratch")
     if scope is not None:
         scope.append(folder)
-    table = write_table(rows, folder.root)
+    table = write_table(rows, folder.root, **parquet_options)
     if scope is None:
         folder.delete_on_exit()
     return table

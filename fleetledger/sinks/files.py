@@ -66,7 +66,7 @@ def writer_count(rows: DataFrame) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 1), spark.sparkContext.defaultParallelism)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a Parquet table and return it as read from there."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Landed JSON in its two forms: one document per line, and one document per file.
 
-JSON Lines can be split, so a large feed should land that way. A whole-file document is parsed by
-one task and is meant for feeds that come as many files, such as one per site or per result page.
+Here a whole-file document is parsed by one task, which suits feeds that come as many small files, such
+as one per site or per result page. :mod:`fleetledger.sources.json_arrays` reads arrays of any size.
 """
 
 from __future__ import annotations
@@ -59,21 +59,28 @@ def land_bodies(files: DataFrame, path: str) -> None:
     text_writer(bodies).partitionBy("shard", "file_id").text(path)
 
 
-def read_bodies(
-    spark: SparkSession, paths: str | list[str], may_be_empty: bool = True, skip: str | None = None
-) -> DataFrame:
-    """One row (file_id, file_path, body) per file under ``paths``, unless its name matches the pattern ``skip``.
+def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``file_path`` and ``size`` of every file that is under ``paths`` now. None is opened."""
+    scan = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+    sizes = scan.select(source_path(), F.col("length").alias("size")).coalesce(writer_count(scan))
+    return listed_paths(scan).join(sizes, "file_path", "left").fillna({"size": 0})
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file of a scan, spelled as by :func:`source_path`."""
+    return listed_files(scan).select(one_slash(F.col("file_path")))
+
+
+def read_bodies(spark: SparkSession, paths: str | list[str], may_be_empty: bool = True) -> DataFrame:
+    """One row (file_id, file_path, body) per file under ``paths``.
 
     ``file_id`` is the number in the name of an enclosing ``file_id=<id>`` folder, else null. A scan
     skips files of zero bytes, so unless there can be none they are added from its file listing.
     """
     scan = spark.read.schema("body string").text(paths, wholetext=True, recursiveFileLookup=True)
-    wanted = scan.where(~F.col("_metadata.file_name").rlike(skip)) if skip else scan
-    files = wanted.select(source_path(), "body")
+    files = scan.select(source_path(), "body")
     if may_be_empty:
-        listing = listed_files(scan).select(_one_slash(F.col("file_path")))
-        listing = listing.where(~F.col("file_path").rlike(skip)) if skip else listing
-        files = files.union(listing.join(files, "file_path", "left_anti").withColumn("body", F.lit("")))
+        files = files.union(listed_paths(scan).join(files, "file_path", "left_anti").withColumn("body", F.lit("")))
     file_id = F.regexp_extract("file_path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).try_cast("long")
     return files.select(file_id.alias("file_id"), "*")
 
@@ -91,7 +98,7 @@ def lines_as_arrays(lines: DataFrame) -> DataFrame:
 
 def source_path() -> Column:
     """The ``file_path`` that a scanned row comes from."""
-    return _one_slash(F.col("_metadata.file_path"))
+    return one_slash(F.col("_metadata.file_path"))
 
 
 def array_objects(files: DataFrame, fields: str | None = None, keep: Sequence[str] = FILE) -> DataFrame:
@@ -134,7 +141,7 @@ def split_rejects(parsed: DataFrame, origin: Sequence[str] = (*FILE, "position")
     )
 
 
-def _one_slash(uri: Column) -> Column:
+def one_slash(uri: Column) -> Column:
     """Spark spells a path without a host both as ``file:/a`` and as ``file:///a``."""
     return F.regexp_replace(uri, r"\A([^:/]+):///", "$1:/").alias("file_path")
 

@@ -1,7 +1,7 @@
 """Fleet snapshots as JSON: server objects, each with its list of installed packages.
 
-They come as JSON arrays or as JSON Lines, and both are read by the same rules. One task parses a whole
-array, while a file of lines is split over as many as its size calls for.
+They come as JSON arrays or as JSON Lines. Both are read by the same rules, and a file of either kind is
+split over as many tasks as its size calls for.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from fleetledger import schemas
 from fleetledger.filesystem import Folder
 from fleetledger.functions.json_text import objects_in
-from fleetledger.operators.ordered import numbered
+from fleetledger.operators.joins import lookup
+from fleetledger.operators.ordered import numbered, sort_groups
 from fleetledger.scratch import materialize
 from fleetledger.sinks.files import write_json_lines, writer_count
-from fleetledger.sources.json_files import FILE, Scan, lines_as_arrays, parse_arrays, read_bodies, split_rejects
+from fleetledger.sources.json_arrays import ArrayLimits, scan_arrays
+from fleetledger.sources.json_files import FILE, Scan, lines_as_arrays, listed_paths, parse_arrays, split_rejects
 
 # The key of a server's package list, and the spelling that some agents use for it.
 LIST_KEYS = PACKAGES_KEY, OTHER_PACKAGES_KEY = "extra_packages", "extraPackages"
@@ -25,9 +27,14 @@ ENTRY_KEYS = ("name", "version", "release", "arch", "installtime")
 _TEXT_KEYS = ("uuid", "naam", "name", "group", "email", "owner", "sl")
 _RECORD = ("record_id", "run_id", *schemas.SERVER, "name", "extra_packages")
 
-# In a snapshot's folder: the file that describes the run, and the names of files that hold lines.
+# In a snapshot's folder: the file that describes the run, and the names of files that hold lines. The last
+# is how Spark's own JSON writer calls them.
 RUN_FILE = "run.manifest"
-_LINES = r"\.(jsonl|ndjson)(\.gz|\.bz2)?\z"
+_LINES = r"(\.jsonl|\.ndjson|(\A|/)part-[0-9]{5,}-[-0-9a-f]{36}[-.]c[0-9]{3,}\.json)(\.gz|\.bz2)?\z"
+_NO_ARRAY = rf"{_LINES}|{RUN_FILE}\z"
+
+# Of broken JSON only the keys can still be counted: one that every server has, and one of every entry.
+_LOST = {"lost_servers": '"uuid" *:', "lost_entries": '"version" *:'}
 
 # Spark numbers its files with five digits.
 _FILES_THAT_SORT_BY_NAME = 100_000
@@ -39,7 +46,7 @@ def land_runs(records: DataFrame, path: str) -> None:
 
 
 def land_objects(records: DataFrame, path: str, files_per_run: int) -> None:
-    """Like :func:`land_runs`, but as agents write them: in ``.jsonl`` files whose order stands for the record ids.
+    """Like :func:`land_runs`, but as agents write them: in files whose order stands for the record ids.
 
     An average run gets at least ``files_per_run`` files.
     """
@@ -48,7 +55,6 @@ def land_objects(records: DataFrame, path: str, files_per_run: int) -> None:
     ordered = ranges.sortWithinPartitions("run_id", "record_id").drop("record_id")
     objects = ordered.withColumnsRenamed({"server_group": "group", PACKAGES_KEY: OTHER_PACKAGES_KEY})
     write_json_lines(objects, path, folder_per="run_id")
-    Folder(records.sparkSession, path).change_suffix(".json", ".jsonl", within="run_id=*")
 
 
 def landed_bytes(spark: SparkSession, path: str) -> dict[str, int]:
@@ -68,23 +74,47 @@ def scan_runs(spark: SparkSession, path: str, after: int | None = None, also: Co
         lines = lines.where((F.col("run_id") > after) | F.col("run_id").isin(*also))
     parsed = parse_files(lines_as_arrays(lines), LIST_KEYS, ["run_id", "file_path"], ids=["record_id"])
     rows, rejects = split_rejects(parsed, ["run_id", "file_path"])
-    return Scan(rows.select(*_RECORD), rejects)
+    return Scan(rows.select(*_RECORD), with_losses(rejects))
 
 
-def scan_snapshot(spark: SparkSession, paths: str | list[str], run_id: int | Column) -> Scan:
-    """Read files, or folders of them, as the records of ``run_id``, which may be worked out from ``file_path``.
+def scan_snapshot(spark: SparkSession, paths: str | list[str], run_id: int | DataFrame) -> Scan:
+    """Read files, or folders of them, as the records of ``run_id``.
 
-    Files named ``.jsonl`` or ``.ndjson`` hold a server per line, and all others an array of them.
-    Records are numbered by file path and place in the file, which decides who wins a key.
+    That may also be a table of (run_id, file_path), and then only its files are read. Files named ``.jsonl``
+    or ``.ndjson`` or written by Spark hold a server per line, and all others an array of them. Records are
+    numbered within their run by file path and place in the file, which decides who wins a key.
     """
-    text = spark.read.schema("body string").text(paths, recursiveFileLookup=True)
-    lines = lines_as_arrays(text.where(F.col("_metadata.file_name").rlike(_LINES)))
-    arrays = read_bodies(spark, paths, skip=rf"{_LINES}|{RUN_FILE}\z")
-    bodies = lines.unionByName(arrays, allowMissingColumns=True).withColumn("run_id", F.lit(run_id).cast("long"))
-    parsed = parse_files(bodies, LIST_KEYS, ["run_id", "file_path", "line"])
-    servers, rejects = split_rejects(parsed, ["run_id", "file_path"])
-    records = numbered(servers, ["run_id"], ["file_path", "line", "position"], "record_id")
-    return Scan(materialize(records.select(*_RECORD)), rejects)
+    text, origin = spark.read.schema("body string").text(paths, recursiveFileLookup=True), ["run_id", "file_path"]
+    files = run_id if isinstance(run_id, DataFrame) else listed_paths(text).withColumn("run_id", F.lit(run_id))
+    files = files.select(F.col("run_id").cast("long"), "file_path")
+
+    lines = lookup(lines_as_arrays(text.where(F.col("_metadata.file_name").rlike(_LINES))), files, ["file_path"])
+    servers, rejects = split_rejects(parse_files(lines, LIST_KEYS, [*origin, "line"]), origin)
+    order, array_files = ["file_path", "line", "position"], files.where(~F.col("file_path").rlike(_NO_ARRAY))
+    if array_files.isEmpty():
+        records = numbered(servers, ["run_id"], order, "record_id")
+        return Scan(materialize(records.select(*_RECORD)), with_losses(rejects))
+
+    # An array's servers know their places already, so one row with their number stands in for them in the sort.
+    arrays = _scan_arrays(paths, array_files)
+    units = servers.unionByName(arrays.rows.groupBy(*origin).count(), allowMissingColumns=True)
+    counted = sort_groups(units, ["run_id"], order).with_running_total("record_id", F.coalesce("count", F.lit(1)))
+    counted = materialize(counted.rows())
+    offsets = materialize(counted.where("count IS NOT NULL").selectExpr("file_path", "record_id - count AS offset"))
+    placed = lookup(arrays.rows, offsets, ["file_path"], "left").withColumn("record_id", F.expr("offset + position"))
+    records = counted.where("count IS NULL").select(*_RECORD).union(placed.select(*_RECORD))
+    return Scan(records, with_losses(rejects).unionByName(arrays.rejects))
+
+
+def scan_array_files(spark: SparkSession, paths: str | list[str], limits: ArrayLimits = ArrayLimits()) -> Scan:
+    """The servers in array files of any size, by ``file_path`` and ``position``, and the files that are broken."""
+    files = listed_paths(spark.read.schema("body string").text(paths, recursiveFileLookup=True))
+    return _scan_arrays(paths, files.where(~F.col("file_path").rlike(_NO_ARRAY)), limits)
+
+
+def with_losses(rejects: DataFrame) -> DataFrame:
+    """Add how many ``lost_servers`` and ``lost_entries`` the ``text`` of each reject stood for, unless it says so."""
+    return rejects.withColumns({name: count for name, count in _losses().items() if name not in rejects.columns})
 
 
 def scan_files(files: DataFrame) -> Scan:
@@ -113,6 +143,17 @@ def parse_files(
     return parse_arrays(files, as_text, columns, ids, keep)
 
 
+def _scan_arrays(paths: str | list[str], files: DataFrame, limits: ArrayLimits = ArrayLimits()) -> Scan:
+    def parse(bodies: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return parse_files(bodies, LIST_KEYS, keep)
+
+    return scan_arrays(paths, files, parse, _NO_ARRAY, _losses(), limits)
+
+
+def _losses() -> dict[str, Column]:
+    return {name: F.regexp_count("text", F.lit(key)).cast("long") for name, key in _LOST.items()}
+
+
 def _filled_entry(entry: Column) -> Column:
     """The entry itself, or one with null fields in place of a null."""
     return F.struct(*(entry[key].alias(key) for key in ENTRY_KEYS))
