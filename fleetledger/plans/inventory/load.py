@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.install_time import ZONE_OFFSETS
+from fleetledger.plans.arrivals import ConsumedRecords
 from fleetledger.plans.inventory.dry_run import sample_rows
 from fleetledger.plans.inventory.ledger import LEDGER_SCHEMA, ledger_rows, load_ledger
 from fleetledger.plans.inventory.rows import PARSED_COUNTS, Zones, parsed_counts
@@ -30,7 +31,6 @@ from fleetledger.plans.inventory.tables import (
 from fleetledger.plans.quarantine import (
     ERRORS_SHOWN,
     LATE_RECORDS,
-    Arrivals,
     Failures,
     quarantine_late_rejects,
     quarantine_unreadable,
@@ -41,6 +41,7 @@ from fleetledger.scratch import materialize_and_measure
 from fleetledger.session import concurrently
 from fleetledger.sinks.store import Store
 from fleetledger.sources.json_files import Scan
+from fleetledger.sources.snapshots import with_losses
 from fleetledger.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
@@ -139,7 +140,9 @@ class LoadReport:
             own = self.tables[table.name]
             own.written += written.rows
             own.removed += sum(written.turnover.removed) if written.turnover else 0
-            if failures.total and table.unit and (lost := rejects.selectExpr(f"sum({table.unit.in_text})").first()[0]):
+            if not (failures.total and table.unit):
+                continue
+            if lost := with_losses(rejects).selectExpr(f"sum({table.unit.in_reject})").first()[0]:
                 own.failed += lost
                 own.first_errors = [*own.first_errors, *failures.first][:ERRORS_SHOWN]
 
@@ -195,9 +198,9 @@ def load_tables(
     report = LoadReport({table.name: TableReport() for table in tables})
     to_reset = {table.name for table in tables if recreate and isinstance(table, CurrentTable)}
     marks = {table.name: None if table.name in to_reset else store.mark(table.name) for table in tables}
-    arrivals, done = Arrivals(store, "load", records), loaded_everywhere(store, tables, recreate)
+    consumed, done = consumed_records(store), loaded_everywhere(store, tables, recreate)
     furthest = max((mark for mark in marks.values() if mark is not None), default=None)
-    report.late_records = arrivals.quarantine_late(runs, furthest, strict).total
+    report.late_records = consumed.quarantine_late(records, runs, furthest, strict).total
     report.unreadable = quarantine_late_rejects(store, rejects, done, strict).total
 
     for batch in run_batches(runs, after=done):
@@ -208,7 +211,7 @@ def load_tables(
                 store.truncate(to_reset.pop())
             failures = quarantine_unreadable(store, batch.select(records), unreadable, strict)
             actions = [partial(table.load, store, records, todo) for table, todo in pending]
-            *outcomes, _ = concurrently(store.spark, *actions, partial(arrivals.consume, batch))
+            *outcomes, _ = concurrently(store.spark, *actions, partial(consumed.add, records, batch))
             turnovers = [written.turnover for written in outcomes if written.turnover]
             if keep_ledger and len(turnovers) == 2:
                 load_ledger(store).upsert(ledger_rows(records, batch, *turnovers))
@@ -251,6 +254,10 @@ def accumulate_snapshots(
     return report
 
 
+def consumed_records(store: Store) -> ConsumedRecords:
+    return ConsumedRecords(store, "load")
+
+
 def loaded_everywhere(store: Store, tables: Sequence[Table], recreate: bool = False) -> int | None:
     """The last run that none of ``tables`` needs any more; None if one of them needs all."""
     marks = [None if recreate and isinstance(table, CurrentTable) else store.mark(table.name) for table in tables]

@@ -33,15 +33,15 @@ class Written(NamedTuple):
 
 
 class Unit(NamedTuple):
-    """What a table has a row for, as SQL for the number of them in a record and in an unreadable ``text``."""
+    """What a table has a row for, as SQL for the number of them in a record and in a rejected line or file."""
 
     in_record: str
-    in_text: str
+    in_reject: str
 
 
-# Of broken JSON only the keys can still be counted. Anything unreadable stood for at least one server.
-PER_SERVER = Unit("1", """greatest(regexp_count(text, '"uuid" *:'), 1)""")
-PER_ENTRY = Unit("array_size(extra_packages.name)", """regexp_count(text, '"version" *:')""")
+# Anything unreadable stood for at least one server.
+PER_SERVER = Unit("1", "greatest(lost_servers, 1)")
+PER_ENTRY = Unit("array_size(extra_packages.name)", "lost_entries")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """The daily load as a stream of the snapshots that land in an inbox, as single files or as folders.
 
-The stream carries only the news that a snapshot is complete. Each batch then reads those snapshots
+The stream carries only the news that something has landed. Each batch then reads the complete snapshots
 with as many tasks as they call for, so a run is never loaded in part.
 """
 
@@ -16,16 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.filesystem import Folder
 from fleetledger.functions.dates import leading_date, utc_date
-from fleetledger.plans.inventory.load import LoadOptions, last_loaded_run, load_snapshots
+from fleetledger.plans.arrivals import ConsumedFiles
+from fleetledger.plans.inventory.load import LoadOptions, consumed_records, last_loaded_run, load_snapshots
 from fleetledger.plans.quarantine import UNREADABLE_INPUT, InvalidInput, quarantine
 from fleetledger.plans.runs import Run, single_run
 from fleetledger.schemas import SNAPSHOT_RUNS
+from fleetledger.scratch import materialize, materialize_and_measure
 from fleetledger.sinks.store import Store
-from fleetledger.sources.json_files import source_path
-from fleetledger.sources.snapshots import RUN_FILE, scan_snapshot
+from fleetledger.sources.json_files import Scan, list_files, source_path
+from fleetledger.sources.snapshots import RUN_FILE, scan_snapshot, with_losses
+from fleetledger.sources.tables import empty_table
 from fleetledger.streaming.batches import apply_batches, inbox_reader
 
 _ANY_FILE = "path string, modificationTime timestamp, length long, content binary"
+CHANGED_FILE = "changed after it was loaded"
 
 
 def load_arriving_snapshots(
@@ -58,27 +62,37 @@ def load_arriving_folders(
 ) -> StreamingQuery:
     """Load each folder in ``inbox`` as one run, exactly once, as soon as :func:`announce_run` has marked it.
 
-    Folders that wait together are loaded together, in ``run_id`` order. One that comes after a greater
-    run was loaded has only late records, which are quarantined.
+    Folders that wait together are loaded together, in ``run_id`` order. Every batch compares the inbox with
+    the table ``consumed_files``, so nothing that lands out of turn is missed or reported twice. The records
+    of a file that is added to a loaded folder go to ``late_records``, as do those of a folder that comes after a
+    greater run. A consumed file whose size has changed is named in ``unreadable_input``.
     """
     spark, options = store.spark, _streamable(options)
-    announced = inbox_reader(spark, SNAPSHOT_RUNS).json(f"{inbox}/*/{RUN_FILE}", multiLine=True)
-    runs = announced.withColumn("folder", F.regexp_replace(source_path(), r"/[^/]*\z", ""))
-
-    def apply(batch: DataFrame) -> None:
-        # Spark hands a batch's files over more than once if their paths look like patterns.
-        batch = batch.distinct()
-        arrived = batch.collect()
-        run_of_folder = {run.folder: run.run_id for run in arrived if None not in run}
-        if len(set(run_of_folder.values())) < len(arrived):
-            raise InvalidInput(f"each {RUN_FILE} needs a run_id of its own, a snapshot_date and started_at: {arrived}")
-        if arrived:
-            folder = F.substring_index("file_path", "/", arrived[0].folder.count("/") + 1)
-            run_id = F.from_json(F.lit(json.dumps(run_of_folder)), "map<string, bigint>")[folder]
-            scan = scan_snapshot(spark, list(map(_literal_path, run_of_folder)), run_id)
-            load_snapshots(store, scan, batch.drop("folder"), options)
-
-    return apply_batches(runs, store, "folder_inbox", apply, every)
+    landing = inbox_reader(spark, _ANY_FILE).load(inbox, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+    folder = F.substring_index("file_path", "/", Folder(spark, inbox).uri.count("/") + 2)
+    consumed = ConsumedFiles(store)
+
+    def apply(_: DataFrame) -> None:
+        news, seen = materialize_and_measure(
+            consumed.news(list_files(spark, inbox).withColumn("folder", folder)), changed=F.count_if("changed")
+        )
+        runs = materialize(_announced_runs(news.where("run_id IS NULL")))
+        announced = news.drop("run_id").join(runs.select("folder", "run_id"), "folder")
+        due = materialize(news.where("run_id IS NOT NULL").unionByName(announced))
+        if seen["changed"]:
+            changed = due.where("changed").selectExpr(
+                "run_id", "file_path", f"'{CHANGED_FILE}' AS reason", "'now ' || size || ' bytes' AS text"
+            )
+            quarantine(store, UNREADABLE_INPUT, with_losses(changed), options.strict)
+
+        late = [row[0] for row in news.where("run_id IS NOT NULL AND NOT changed").select("file_path").collect()]
+        if roots := [*_checked_folders(runs), *late]:
+            rows, rejects = scan_snapshot(spark, list(map(_literal_path, roots)), due.where("NOT changed"))
+            rows = consumed_records(store).numbered_on(rows) if late else rows
+            load_snapshots(store, Scan(rows, rejects), runs.drop("folder"), options)
+        consumed.add(due)
+
+    return apply_batches(landing.select("path"), store, "folder_inbox", apply, every)
 
 
 def announce_run(spark: SparkSession, folder: str, run: Run) -> None:
@@ -86,6 +100,23 @@ def announce_run(spark: SparkSession, folder: str, run: Run) -> None:
     Folder(spark, folder).publish_text(RUN_FILE, json.dumps(run._asdict(), default=lambda value: value.isoformat()))
 
 
+def _announced_runs(files: DataFrame) -> DataFrame:
+    """The run that each manifest among ``files`` describes, with its ``folder``."""
+    manifests = files.where(f"file_path = folder || '/{RUN_FILE}'").select("file_path").collect()
+    if not manifests:
+        return empty_table(files.sparkSession, f"{SNAPSHOT_RUNS}, folder string")
+    reader = files.sparkSession.read.schema(SNAPSHOT_RUNS)
+    runs = reader.json([_literal_path(row.file_path) for row in manifests], multiLine=True)
+    return runs.withColumn("folder", F.regexp_replace(source_path(), r"/[^/]*\z", ""))
+
+
+def _checked_folders(runs: DataFrame) -> list[str]:
+    arrived = runs.collect()
+    if len({run.run_id for run in arrived if None not in run}) < len(arrived):
+        raise InvalidInput(f"each {RUN_FILE} needs a run_id of its own, a snapshot_date and started_at: {arrived}")
+    return [run.folder for run in arrived]
+
+
 def _streamable(options: LoadOptions | None) -> LoadOptions:
     if options and (options.recreate or options.dry_run):
         raise ValueError("a stream of snapshots can neither recreate the tables nor be a dry run")

@@ -202,6 +202,16 @@ def test_records_that_come_after_their_run_was_loaded_are_set_aside_once(spark,
     assert late == [(1, "late", "x"), (2, "later", None)]
 
 
+def test_a_late_record_is_reported_whatever_its_id(spark, store):
+    def late_records(ids):
+        records = records_frame(spark, [record(1, str(n), record_id=n) for n in ids])
+        return load_tables(store, [SERVERS], records, runs_frame(spark, DAYS[0])).late_records
+
+    punctual, late = [-64, 1, 3, 63, 2**63 - 1], [-(2**63), -1, 0, 2, 65, 127]
+    assert [late_records(ids) for ids in (punctual, [2], punctual + late, late + punctual)] == [0, 1, 5, 0]
+    assert rows_of(store.read("late_records"), "record_id") == [(n,) for n in late]
+
+
 def test_unreadable_input_that_comes_late_is_set_aside_once_too(spark, store):
     runs = runs_frame(spark, DAYS[0])
     reports = [load_snapshots(store, scan_of(spark, RECORDS, [1] * count), runs) for count in (1, 3, 3)]

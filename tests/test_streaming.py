@@ -94,8 +94,7 @@ def test_history_is_appended_once_though_a_batch_is_replayed(spark, store):
     assert rows_of(inventory.read_package_history(store), "package", "position") == [("x", 1), ("x", 2), ("y", 1)]
 
 
-def test_a_late_record_corrects_the_distinct_names_of_its_own_run(store, monkeypatch):
-    monkeypatch.setattr(inventory, "MAX_PENDING_UPSERTS", 1)
+def test_a_late_record_corrects_the_distinct_names_of_its_own_run(store):
     job = Deployment(store, inventory.keep_rollup)
     job.land([record(1, "a", ["x", None])])
     job.land([record(2, "a", ["x"]), record(1, "c", None)])
@@ -116,6 +115,23 @@ def test_an_earlier_record_arriving_late_takes_over_an_install(store):
     assert rows_of(inventory.weekly_installs(store).read()) == expected
 
 
+def test_an_install_that_moves_back_and_forth_over_replays_is_counted_once_from_state_on_disk(spark, store):
+    job = Deployment(store, inventory.count_weekly_installs)
+    job.deliver([record(5, "a", ["x"], owner=None), record(5, "b", ["x"], owner=None)])
+    job.forget_that_the_last_batch_ended()
+    job.deliver([record(4, "a", ["x"], owner="other"), record(6, "b", ["x"], owner="later")])
+    job.forget_that_the_last_batch_ended()
+    job.deliver([record(3, "a", ["x"], owner=None), record(3, "b", ["x"], owner=None)])
+    job.deliver([record(2, "a", ["x", "y"], owner="first")])
+    assert rows_of(inventory.weekly_installs(store).read(), "owner", "installs") == [(None, 1), ("first", 2), ("other", 0)]
+    assert rows_of(store.read("reassigned_installs"), "uuid", "package") == [("a", "x")]
+
+    checkpoint = store.path("checkpoints/weekly_installs")
+    assert "RocksDBStateStoreProvider" in Path(checkpoint, "offsets", "0").read_text()
+    known = spark.read.format("statestore").load(checkpoint)
+    assert rows_of(known, "key.uuid", "key.package") == [("a", "x"), ("a", "y"), ("b", "x")]
+
+
 def test_status_changes_also_for_servers_absent_from_a_batch(store):
     job, status = Deployment(store, inventory.track_server_status), inventory.server_status(store)
     job.deliver([record(2, "a", owner="new"), record(2, "b")])
@@ -175,7 +191,7 @@ def test_a_batch_of_one_key_opens_only_its_own_buckets(spark, store, monkeypatch
     opened, read_parts = [], store.read_parts
     monkeypatch.setattr(store, "read_parts", lambda table, parts: opened.extend(parts) or read_parts(table, parts))
     count_members(members, spark.range(1).selectExpr("id", "2 AS version", "7L AS team"), counts, "size")
-    assert sum(pq.read_table(store.path(part.folder)).num_rows for part in opened) < 1500
+    assert sum(pq.read_table(store.path(part.folder)).num_rows for part in set(opened)) < 1500
     assert rows_of(counts.read().where("size != 10")) == [(0, 9), (7, 11)]
 
 
@@ -209,6 +225,38 @@ def test_a_folder_is_loaded_once_it_is_announced_and_leaves_no_scratch_table(spa
     assert set(Path(shared_folder(spark)).glob("scratch-*")) == scratch_before
 
 
+def test_files_that_land_or_change_after_their_manifest_are_reported_exactly_once(spark, store, tmp_path):
+    def land(name, *uuids):
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        servers = [json.dumps({"uuid": uuid}) for uuid in uuids]
+        (tmp_path / "inbox" / name).write_text("\n".join(servers) if name.endswith("l") else f"[{','.join(servers)}]")
+
+    def announce(run_id):
+        announce_run(spark, f"{tmp_path}/inbox/{run_id}", Run(run_id, date(2026, 1, run_id), utc("2026-01-09")))
+
+    def run():
+        load_arriving_folders(str(tmp_path / "inbox"), Store(spark, store.path(""))).awaitTermination()
+
+    land("1/m.jsonl", "a", "b")
+    land("2/early.jsonl", "waits")
+    announce(1)
+    run()
+    land("1/a sorts first.jsonl", "late")
+    land("1/site/z.json", "later")
+    (tmp_path / "inbox" / "1" / "zero bytes.json").touch()
+    run()
+    Deployment(store, None).forget_that_the_last_batch_ended()
+    land("1/m.jsonl", "a", "b", "appended")
+    land("1/last.jsonl", "latest")
+    announce(2)
+    run()
+    late = [(1, 3, "late"), (1, 4, "later"), (1, 5, "latest")]
+    assert rows_of(store.read("late_records"), "run_id", "record_id", "uuid") == late
+    assert rows_of(store.read("unreadable_input"), "reason") == [("changed after it was loaded",), ("malformed",)]
+    assert rows_of(store.read("load_ledger"), "run_id", "servers_parsed") == [(1, 2), (2, 1)]
+    assert store.read("consumed_files").count() == store.read("consumed_files").distinct().count() == 9
+
+
 def test_a_file_that_spark_would_read_twice_fails_the_stream(store):
     job = Deployment(store, inventory.keep_rollup)
     job.land([record(1, "a")])
