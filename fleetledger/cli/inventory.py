@@ -1,4 +1,4 @@
-"""Commands for fleet snapshots: load, accumulate, import, check, expire, search-export and drift."""
+"""Commands for fleet snapshots: load, accumulate, import, decommission, check, expire, search-export and drift."""
 
 from __future__ import annotations
 
@@ -27,6 +27,7 @@ from fleetledger.plans.inventory.tables import HISTORY_TABLES, expire_history
 from fleetledger.plans.relational.importer import LAST_IMPORTED_RUN, create_tables, import_runs, last_known_run
 from fleetledger.plans.relational.integrity import check_integrity
 from fleetledger.plans.relational.model import Inventory
+from fleetledger.plans.relational.retirement import GRACE_DAYS, retire_missing_servers
 from fleetledger.plans.relational.run_log import DEFAULT_SOURCE, run_log
 from fleetledger.plans.runs import single_run
 from fleetledger.sinks.store import Store
@@ -68,6 +69,10 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("--initial", metavar="DATA", help="a folder with db_ tables from which a new store starts")
     parser.add_argument("--source", default=DEFAULT_SOURCE, help="what the run log names as the origin")
 
+    parser = add_command(add_parser, "decommission", decommission)
+    parser.add_argument("--store", required=True)
+    parser.add_argument("--days", type=int, default=GRACE_DAYS, help="how long a server may be missing (default: 14)")
+
     parser = add_command(add_parser, "check", check)
     parser.add_argument("--store", required=True)
 
@@ -129,6 +134,11 @@ def relational_import(spark: SparkSession, args: Namespace) -> None:
     print_json(report._asdict())
 
 
+def decommission(spark: SparkSession, args: Namespace) -> None:
+    """Retire the imported servers that have long been missing, and archive their package links."""
+    print_json(retire_missing_servers(Store(spark, args.store), args.days)._asdict())
+
+
 def check(spark: SparkSession, args: Namespace) -> None:
     """List the rules of the relational schema that the imported tables break."""
     store = Store(spark, args.store)

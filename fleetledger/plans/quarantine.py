@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.plans.runs import RunBatch
 from fleetledger.sinks.store import Store
 
 log = logging.getLogger(__name__)
@@ -74,44 +71,3 @@ def quarantine_late_rejects(
     with store.transaction():
         unseen = late.exceptAll(store.read(UNREADABLE_INPUT)) if store.parts(UNREADABLE_INPUT) else late
         return quarantine(store, UNREADABLE_INPUT, unseen, strict)
-
-
-class Arrivals:
-    """How far into each run's records a ``job`` has got, so that those that land afterwards are noticed.
-
-    Records are numbered as they arrive, so one number per run says what was consumed.
-    """
-
-    def __init__(self, store: Store, job: str, records: DataFrame):
-        self._store, self._mark, self._records = store, f"records consumed by {job}", records
-
-    @cached_property
-    def _last(self) -> dict[str, int]:
-        return dict(self._records.groupBy(F.col("run_id").cast("string")).agg(F.max("record_id")).collect())
-
-    def consume(self, batch: RunBatch) -> None:
-        """Note, in the transaction that loads ``batch``, that its records so far are taken care of."""
-        self._note([str(run.run_id) for run in batch.runs])
-
-    def quarantine_late(self, runs: DataFrame, done: int | None, strict: bool = False) -> Failures:
-        """Set aside, whole and once, the new records of runs up to ``done``, which the job will not load again."""
-        consumed = self._store.mark(self._mark) or {}
-        changed = [] if done is None else [run for run in self._last if int(run) <= done]
-        changed = [run for run in changed if consumed.get(run) is None or self._last[run] > consumed[run]]
-        if skipped := [int(run) for run in changed if run not in consumed]:
-            listed = {str(run.run_id) for run in runs.where(F.col("run_id").isin(skipped)).select("run_id").collect()}
-            changed = [run for run in changed if run in consumed or run in listed]
-        if not changed:
-            return Failures()
-
-        marks = F.from_json(F.lit(json.dumps({run: consumed.get(run) for run in changed})), "map<string, bigint>")
-        is_new = F.coalesce(F.col("record_id") > marks[F.col("run_id").cast("string")], F.lit(True))
-        late = self._records.where(F.col("run_id").isin(list(map(int, changed))) & is_new)
-        with self._store.transaction():
-            self._note(changed)
-            whole = late.select("run_id", "record_id", "uuid", F.to_json(F.struct("*")).alias("text"))
-            return quarantine(self._store, LATE_RECORDS, whole, strict)
-
-    def _note(self, runs: Sequence[str]) -> None:
-        consumed = self._store.mark(self._mark) or {}
-        self._store.set_mark(self._mark, consumed | {run: self._last.get(run, consumed.get(run)) for run in runs})

@@ -8,12 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.install_time import local_time, local_time_status
 from fleetledger.functions.servers import hostname, is_uuid
-from fleetledger.operators.joins import lookup
-from fleetledger.operators.keyed import latest, replace_children, upsert
-from fleetledger.plans.quarantine import Arrivals, Failures, quarantine, quarantine_late_rejects, quarantine_unreadable
-from fleetledger.plans.relational.dimensions import add_builds, build_ids
+from fleetledger.operators.keyed import latest, upsert
+from fleetledger.plans.arrivals import ConsumedRecords
+from fleetledger.plans.quarantine import Failures, quarantine, quarantine_late_rejects, quarantine_unreadable
+from fleetledger.plans.relational.dimensions import add_builds
+from fleetledger.plans.relational.links import changed_servers, entry_problem, link_table, replace_links
 from fleetledger.plans.relational.model import Inventory
 from fleetledger.plans.relational.run_log import DEFAULT_SOURCE, finish_runs
 from fleetledger.plans.runs import RunBatch, run_batches
@@ -37,9 +37,14 @@ class ImportReport(NamedTuple):
 
 def create_tables(store: Store, **initial: DataFrame) -> None:
     """Create the named tables with the given rows, leaving alone those that exist."""
-    missing = {name: rows for name, rows in initial.items() if name not in store.tables()}
+    links = link_table(store)
+    writes = [
+        partial(links.replace, rows) if name == links.name else partial(store.replace, name, rows)
+        for name, rows in initial.items()
+        if name not in store.tables()
+    ]
     with store.transaction():
-        concurrently(store.spark, *(partial(store.replace, name, rows) for name, rows in missing.items()))
+        concurrently(store.spark, *writes)
 
 
 def import_runs(
@@ -60,8 +65,8 @@ def import_runs(
     """
     empty = Inventory.empty(store.spark)
     create_tables(store, **(empty._asdict() if with_packages else {"servers": empty.servers}))
-    arrivals, done = Arrivals(store, "import", records), store.mark(LAST_IMPORTED_RUN)
-    late = arrivals.quarantine_late(runs, done, strict), quarantine_late_rejects(store, rejects, done, strict)
+    consumed, done = ConsumedRecords(store, "import"), store.mark(LAST_IMPORTED_RUN)
+    late = consumed.quarantine_late(records, runs, done, strict), quarantine_late_rejects(store, rejects, done, strict)
     imported, quarantined = 0, sum(failure.total for failure in late)
     for batch in run_batches(runs, after=done):
         screened = batch.stamp(records).withColumns({"server_id": F.lower("uuid"), "reason": record_problem()})
@@ -75,7 +80,7 @@ def import_runs(
                 partial(quarantine, store, REJECTED_RECORDS, refused, strict),
                 partial(_import_records, store, accepted, batch, with_packages, strict),
                 partial(finish_runs, store, batch.table(store.spark), batch.select(records), source),
-                partial(arrivals.consume, batch),
+                partial(consumed.add, records, batch),
             )
             store.set_mark(LAST_IMPORTED_RUN, batch.last.run_id)
         imported += len(batch.runs)
@@ -97,12 +102,6 @@ def record_problem() -> Column:
     )
 
 
-def entry_problem() -> Column:
-    """Why a list entry cannot become a link; null if it can."""
-    missing = [F.when(F.col(field).isNull(), f"no {field}") for field in BUILD]
-    return F.coalesce(*missing, F.when(local_time_status(F.col("installtime")) == "invalid", "invalid installtime"))
-
-
 def merge_servers(stored: DataFrame, accepted: DataFrame, batch: RunBatch) -> DataFrame:
     """The server table after the batch: who reported is overwritten, who stopped is ``MISSING``.
 
@@ -138,19 +137,24 @@ def _import_records(store: Store, accepted: DataFrame, batch: RunBatch, with_pac
     if not with_packages:
         store.replace("servers", merge_servers(store.read("servers"), accepted, batch))
         return Failures()
-    failures, last_records = concurrently(
+    failures, changed = concurrently(
         store.spark,
         partial(_extend_catalogue, store, accepted, strict),
-        partial(materialize, latest(accepted, ["server_id"], ["run_id", "record_id"])),
+        partial(_update_servers, store, accepted, batch),
     )
-    links = lookup(_installed(last_records), build_ids(store), BUILD).select(*store.read("server_packages").columns)
-    all_links = replace_children(store.read("server_packages"), links, last_records, "server_id")
-    concurrently(
+    replace_links(store, changed)
+    return failures
+
+
+def _update_servers(store: Store, accepted: DataFrame, batch: RunBatch) -> DataFrame:
+    """Write the server table, and return the servers whose links have to follow."""
+    last_records = materialize(latest(accepted, ["server_id"], ["run_id", "record_id"]))
+    changed, _ = concurrently(
         store.spark,
-        partial(store.replace, "server_packages", all_links),
+        lambda: materialize(changed_servers(store, last_records)),
         lambda: store.replace("servers", merge_servers(store.read("servers"), last_records, batch)),
     )
-    return failures
+    return changed
 
 
 def _extend_catalogue(store: Store, accepted: DataFrame, strict: bool) -> Failures:
@@ -166,12 +170,6 @@ def _extend_catalogue(store: Store, accepted: DataFrame, strict: bool) -> Failur
     return failures
 
 
-def _installed(last_records: DataFrame) -> DataFrame:
-    """The valid builds in each server's last record; of a build listed twice, the last entry."""
-    builds = latest(_screened_entries(last_records).where("reason IS NULL"), ["server_id", *BUILD], ["position"])
-    return builds.select("server_id", *BUILD, local_time(F.col("installtime")).alias("install_time"))
-
-
 def _screened_entries(records: DataFrame) -> DataFrame:
     flat = entries(records, ["run_id", "record_id", "server_id"], [*BUILD, "installtime"])
     return flat.withColumn("reason", entry_problem())

@@ -14,6 +14,7 @@ from fleetledger.plans.relational.importer import create_tables, import_runs
 from fleetledger.plans.relational.integrity import check_integrity
 from fleetledger.plans.relational.model import Inventory
 from fleetledger.plans.relational.reconcile import reconcile
+from fleetledger.plans.relational.retirement import GRACE_DAYS, LINK_ARCHIVE, retire_missing_servers
 from fleetledger.plans.sightings import entries, latest_run
 from fleetledger.schemas import BUILD
 from fleetledger.scratch import job_folder, materialize
@@ -41,12 +42,34 @@ def relational_import_packages(spark: SparkSession, data_dir: str, strict: bool
     return model.spelled_links(Inventory.from_store(store)).select("server_id", *BUILD, "install_time")
 
 
+def relational_decommission(spark: SparkSession, data_dir: str, days: int = GRACE_DAYS) -> DataFrame:
+    """Retire the servers missing for over ``days`` and archive their links; return where each server's links are."""
+    tables, store = Tables(spark, data_dir), Store(spark, job_folder(spark, "decommission"))
+    create_tables(store, servers=tables.db_servers, server_packages=tables.db_server_packages)
+    before = tables.db_servers.selectExpr("server_id", "inventory_status AS status_before")
+    retire_missing_servers(store, days)
+    servers = store.read("servers").join(before, "server_id")
+    for table, count in (("server_packages", "kept"), (LINK_ARCHIVE, "archived")):
+        links = store.read(table).groupBy("server_id").agg(F.count("*").alias(count))
+        servers = servers.join(links, "server_id", "left")
+    return servers.selectExpr(
+        "server_id",
+        "hostname",
+        "inventory_status",
+        "last_seen",
+        "NOT inventory_status <=> status_before AS newly_retired",
+        "zeroifnull(kept) AS links_kept",
+        "zeroifnull(archived) AS links_archived",
+    )
+
+
 def package_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name table after adding every package name that the snapshots mention."""
+    """The name table after adding every name that the snapshots mention; one stored twice shows its first id."""
     tables, store = Tables(spark, data_dir), Store(spark, job_folder(spark, "package-names"))
     create_tables(store, packages=tables.db_packages)
     dimensions.add_names(store, entries(tables.records, [], ["package"]))
-    return _flag_new(store.read("packages").select("name", "package_id"), tables.db_packages, "package_id")
+    names = store.read("packages").groupBy("name").agg(F.min("package_id").alias("package_id"))
+    return _flag_new(names, tables.db_packages, "package_id")
 
 
 def package_version_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

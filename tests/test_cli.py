@@ -110,6 +110,8 @@ def test_import_continues_the_run_numbers_of_the_initial_tables(run, store, odd_
     printed = run("import", snapshot(tmp_path / "a.json", 30), "--store", store.path(""), "--initial", odd_dir)
     assert json.loads(printed) == {"runs": 1, "quarantined": 0}
     assert rows_of(store.read("servers").where("hostname = 'host30'"), "last_inventory_run") == [(13,)]
+    retired = [json.loads(run("decommission", "--store", store.path(""), "--days", 30)) for _ in range(2)]
+    assert min(retired[0].values()) > 0 and retired[1] == {"servers": 0, "links": 0}
 
 
 def test_drift_writes_the_six_report_columns(run, tmp_path):

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetledger import schemas
 from fleetledger.plans.quarantine import InvalidInput
-from fleetledger.plans.relational import dimensions, importer, queries
+from fleetledger.plans.relational import dimensions, importer, queries, retirement
 from fleetledger.plans.relational.importer import create_tables, import_runs
 from fleetledger.plans.relational.model import Inventory, spelled_builds, spelled_links
+from fleetledger.plans.relational.retirement import LINK_ARCHIVE, retire_missing_servers
 from fleetledger.plans.relational.run_log import finish_runs, run_log, start_runs
 from fleetledger.plans.sightings import entries
 from fleetledger.sinks.store import Store
@@ -22,6 +23,7 @@ from tests.support import (
     rows_of,
     runs_frame,
     server_uuid,
+    utc,
 )
 
 A, B, C = map(server_uuid, (10, 11, 12))
@@ -76,6 +78,48 @@ def test_seen_servers_get_new_links_and_missing_ones_keep_theirs(spark, store):
     assert set(first_ids) < set(rows_of(store.read("package_versions")))
 
 
+def test_an_unchanged_import_rewrites_no_links_and_a_changed_server_one_bucket(spark, store):
+    usual, same_links = ["x", "y"], [entry("x", installtime=""), "y", entry(None), "x"]
+    reinstalled = ["x", entry("y", installtime="01/03/25 03:04:05 PM UTC")]
+    lists = {1: usual, 2: same_links, 3: usual}
+    fleet = [record(run_id, server_uuid(n), listed) for run_id, listed in lists.items() for n in range(80)]
+    records, parts = records_frame(spark, [*fleet, record(3, A, reinstalled)]), []
+    for last_run in lists:
+        import_runs(store, records, runs_frame(spark, *["2026-01-01"] * last_run))
+        parts.append([set(store.parts(table)) for table in ("server_packages", "link_digests")])
+    assert parts[0] == parts[1]
+    assert [(len(new), len(new - old)) for old, new in zip(parts[1], parts[2], strict=True)] == [(8, 1), (8, 1)]
+    times = rows_of(store.read("server_packages").groupBy("install_time").count())
+    assert [count for _, count in times] == [159, 1]
+
+
+def test_retiring_is_all_or_nothing_and_a_server_that_returns_gets_its_links_back(spark, store, monkeypatch):
+    def stop(*_):
+        raise OSError("lost the cluster")
+
+    def folders():
+        return {table: store.parts(table) for table in store.tables()}
+
+    records = records_frame(spark, [record(1, A, ["x", "y"]), record(2, B, ["x"]), record(3, A, ["x", "y"])])
+    days = ("2026-01-01", "2026-01-11", "2026-01-12")
+    import_runs(store, records, runs_frame(spark, *days[:2]))
+    before = folders()
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(retirement, "remove_links", stop)
+        retire_missing_servers(store, days=9)
+    assert folders() == before
+
+    assert [retire_missing_servers(store, days) for days in (10, 9)] == [(0, 0), (1, 2)]
+    after = folders()
+    assert retire_missing_servers(store, days=0, now=utc("2030-01-01")) == (0, 0)
+    assert folders() == after
+    assert rows_of(store.read("server_packages"), "server_id") == [(B,)]
+
+    import_runs(store, records, runs_frame(spark, *days))
+    assert rows_of(store.read("server_packages"), "server_id") == [(A,), (A,), (B,)]
+    assert rows_of(store.read(LINK_ARCHIVE), "server_id") == [(A,), (A,)]
+
+
 def test_importing_in_several_steps_equals_importing_at_once(spark, odd_dir, store, tmp_path):
     tables, at_once = Tables(spark, odd_dir), Store(spark, str(tmp_path / "at-once"))
     for target, steps in ((store, (1, 8, 12)), (at_once, (12,))):
