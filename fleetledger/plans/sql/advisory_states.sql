@@ -1,13 +1,5 @@
 -- For each server and published advisory that ever affects it: every sighting, and its lowest affected version.
-WITH texts AS (
-    SELECT version AS label FROM {{entries}} UNION SELECT unnest([first_affected, fixed_version]) FROM advisories
-), ranked AS (
-    SELECT label, row_number() OVER (ORDER BY list_transform(
-        regexp_extract_all(label, '[0-9]+|[A-Za-z]+'),
-        lambda s: CASE WHEN regexp_matches(s, '[0-9]') THEN 'n' || lpad(s, 500, '0') ELSE 'a' || s END
-    ), label) AS place
-    FROM texts
-), seen AS (
+WITH ranked AS {{version_places}}, seen AS (
     SELECT *, max(snapshot_date) OVER () AS today FROM {{daily_sightings}}
 ), hits AS (
     SELECT record_id, uuid, advisory_id, arg_min(version, own.place) AS version

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.versions import version_order
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import key_filter, lookup
 from fleetledger.plans.sightings import daily_sightings, entries, identified
 from fleetledger.scratch import materialize
 
@@ -80,6 +80,47 @@ def remediation(records: DataFrame, runs: DataFrame, advisories: DataFrame) -> D
     return per_owner.agg(*(F.expr(total).alias(name) for name, total in totals.items()))
 
 
+def upgrade_plan(records: DataFrame, runs: DataFrame, advisories: DataFrame) -> DataFrame:
+    """Per server seen today and version that it holds under any advisory: the smallest upgrade that is under none.
+
+    ``target_version`` is the lowest fix above the version that no advisory of the package affects, and null
+    if there is none. ``servers_on_target`` says how many servers run it already. Only today's runs are read.
+    """
+    today = F.lit(_today(records, runs))
+    todays = runs.where(F.col("snapshot_date") == today)
+    seen = daily_sightings(key_filter(todays.select("run_id"))(records), todays)
+    listed = entries(seen, ["uuid", "snapshot_date", "naam", "owner"], ["package", "version"]).drop("position")
+    held = materialize(listed.dropna(subset=["package", "version"]).distinct())
+    holders = held.groupBy("package", "version").agg(F.count("*").alias("servers"))
+    upgrades = materialize(_upgrades(holders, advisories.where(F.col("published") <= today)))
+    return lookup(held.select("uuid", "package", "version", "naam", "owner"), upgrades, ["package", "version"])
+
+
+def _upgrades(holders: DataFrame, advisories: DataFrame) -> DataFrame:
+    """One sweep over each package's distinct versions, in place of comparing each with each advisory.
+
+    Going up, the ranges that have begun less those that have ended hold a version. Going down, the last fix
+    passed that none holds is the target, however many ranges overlap or adjoin on the way.
+    """
+    low, high = F.col("first_affected"), F.col("fixed_version")
+    ranges = advisories.where(low.isNull() | high.isNull() | (version_order(low) < version_order(high)))
+    begins = ranges.select("package", low.alias("version"), F.lit(1).alias("change"))
+    ends = ranges.where(high.isNotNull()).select("package", high, F.lit(-1))
+    points = begins.union(ends).unionByName(holders, allowMissingColumns=True).groupBy("package", "version")
+    totals = points.agg(F.sum("change").alias("change"), F.zeroifnull(F.sum("servers")).alias("servers"))
+
+    versions = Window.partitionBy("package")
+    as_target = F.expr("struct(version AS target_version, servers AS servers_on_target)")
+    safe_fix = F.when((F.col("change") < 0) & (F.col("advisory_count") == 0), as_target)
+    return (
+        totals.withColumn("order", version_order(F.col("version")))
+        .withColumn("advisory_count", F.sum("change").over(versions.orderBy("order")))
+        .withColumn("target", F.last(safe_fix, ignorenulls=True).over(versions.orderBy(F.desc("order"))))
+        .where("advisory_count > 0 AND servers > 0")
+        .select("package", "version", "advisory_count", "target.*")
+    )
+
+
 def _today(records: DataFrame, runs: DataFrame) -> date | None:
     return runs.join(identified(records).select("run_id").distinct(), "run_id").agg(F.max("snapshot_date")).first()[0]
 

@@ -56,6 +56,12 @@ def advisory_remediation(spark: SparkSession, data_dir: str) -> DataFrame:
     return advisories.remediation(tables.records, tables.runs, tables.advisories)
 
 
+def advisory_upgrade_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vulnerable package on each server, the smallest upgrade that leaves every advisory's range."""
+    tables = Tables(spark, data_dir)
+    return advisories.upgrade_plan(tables.records, tables.runs, tables.advisories)
+
+
 def fleet_as_of_date(spark: SparkSession, data_dir: str, dates: str = "2025-12-31,2026-02-28,2026-03-26") -> DataFrame:
     """Which build was on which server on each of the comma-separated audit ``dates``."""
     tables = Tables(spark, data_dir)

@@ -165,6 +165,41 @@ def test_exposures_include_the_first_affected_version_and_end_with_the_fixed_one
     ]
 
 
+def test_an_upgrade_steps_over_fixes_that_fall_under_other_advisories(given):
+    ranges = [("1", "3"), ("2", "9"), ("9", "10"), ("11", "12"), ("13", None), ("12", "4"), ("10", "10")]
+    advisories = [(n, "x", january(1), None, *bounds) for n, bounds in enumerate(ranges)]
+    advisories.append((9, "x", january(3), "too early", "10", "11"))
+    held = {"a": x("2.5", "2.5", "11", None), "b": x("10", "10", "0"), "c": x("14")}
+    records = [record(1, "gone", x("10", "1")), *(record(2, uuid, listed) for uuid, listed in held.items())]
+    report = given(records, days=[1, 2], advisories=advisories)
+    assert report("advisory_upgrade_plan", "uuid", "version", "advisory_count", "target_version", "servers_on_target") == [
+        ("a", "11", 1, "12", 0), ("a", "2.5", 2, "10", 1), ("c", "14", 1, None, None)
+    ]
+
+
+def test_a_missing_server_is_retired_from_one_microsecond_over_two_weeks(given):
+    seen = {"active": "2026-01-01", "due": "2026-03-01T23:59:59.999999", "just": "2026-03-02", "now": "2026-03-16"}
+    status = {"active": "ACTIVE", "retired": "DECOMMISSIONED"}
+    servers = [
+        {"server_id": name, "inventory_status": status.get(name, "MISSING"), "last_seen": time and utc(time)}
+        for name, time in (seen | {"never": None, "retired": None}).items()
+    ]
+    links = [(name, build, None) for name in ("due", "just", "retired", "unknown") for build in (1, 2)]
+    report = given(db_servers=servers, db_server_packages=links)
+    assert report("relational_decommission", "server_id", "newly_retired", "links_kept", "links_archived") == [
+        ("active", False, 0, 0),
+        ("due", True, 0, 2),
+        ("just", False, 2, 0),
+        ("never", False, 0, 0),
+        ("now", False, 0, 0),
+        ("retired", False, 0, 2),
+    ]
+
+
+def test_a_name_that_is_stored_twice_is_listed_once_with_its_first_id(given):
+    assert given([record(1, "a", ["x"])], db_packages=[(7, "x"), (3, "x")])("package_dimension_upsert") == [("x", 3, False)]
+
+
 def test_lengths_are_refused_from_one_code_point_over_the_limit(given):
     fitting = record(1, server_uuid(1), [entry("", arch="a" * 50)], sl="🙂" * 20)
     refused = record(1, "no uuid", [entry(None, arch="a" * 51, installtime="soon")], sl="s" * 21, naam=None, name="")
