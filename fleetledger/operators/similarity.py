@@ -6,40 +6,48 @@
    bounded number of comparisons however large its crowd.
 3. An exact search finds every peer that beats the first match, by prefix and position filtering (Xiao et
    al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). The better that match, the less
-   there is to search. The work is quadratic only among sets whose rarest items are common.
+   there is to search. Among sets whose rarest items are common, nearly all pairs still meet in the join,
+   but only to compare a few words of their sketches.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.evaluation import once
 from fleetledger.operators.joins import lookup, with_group_aggregates
 from fleetledger.operators.keyed import top_per_key
-from fleetledger.scratch import materialize
+from fleetledger.scratch import materialize, materialize_and_measure
 
 # One band per entry: sets share it if this many of their lowest item hashes agree. Sets that are 0.8
 # similar share none less than once in 10,000 times. The deep bands tell near from nearer in a crowd.
 BAND_DEPTHS = (3, 5, 7, 10) * 8
 
-# A set's sketch has this many 64-bit words, in which each of its items flips one bit.
-_SKETCH_WORDS = 2
+# Each item of a set flips one bit of its sketch. That gets a 64-bit word for every so many items, so that it
+# does not fill up, but no more words than Spark generates code for in one join.
+_ITEMS_PER_WORD, _FEWEST_WORDS, _MOST_WORDS = 32, 2, 40
 
 
-def nearest_sets(sets: DataFrame, floor: float = 0.7) -> DataFrame:
+def nearest_sets(sets: DataFrame, floor: float = 0.7, slack: float = 0.0) -> DataFrame:
     """Match ``sets`` (id, items), whose items are sorted, distinct and not empty.
 
-    Returns one row (id, peer, similarity) for each set that has a peer at least ``floor`` similar.
-    The similarity is exact, and no other peer has a greater one.
+    Returns at most one row (id, peer, similarity) per set, whose similarity is exact and at least ``floor``.
+    Every set that has a peer at ``floor + slack`` or more gets a row, within ``slack`` of its best. So without
+    slack the result is that of comparing all pairs, and with some there is far less to search.
     """
-    groups = materialize(
-        sets.groupBy("items").agg(F.min("id").alias("id"), F.max("id").alias("last_id"), F.count("*").alias("copies"))
+    size = F.size("items").cast("double")
+    groups, sizes = materialize_and_measure(
+        sets.groupBy("items").agg(F.min("id").alias("id"), F.max("id").alias("last_id"), F.count("*").alias("copies")),
+        typical=F.sum(size * size) / F.sum(size),
     )
+    words = min(max(math.ceil((sizes["typical"] or 0) / _ITEMS_PER_WORD), _FEWEST_WORDS), _MOST_WORDS)
     copied = lookup(sets, groups.where("copies > 1").withColumnRenamed("id", "first_id"), ["items"])
     twins = copied.selectExpr("id", "IF(id = first_id, last_id, first_id) AS peer", "1D AS similarity")
     first = materialize(_best(_measured(bucket_candidates(groups), groups), floor))
-    rivals = _measured(_prefix_candidates(groups, first, floor), groups)
+    rivals = _measured(_prefix_candidates(groups, first, floor + slack, slack, words), groups)
     return twins.union(_best(first.union(rivals), floor))
 
 
@@ -60,8 +68,8 @@ def bucket_candidates(distinct: DataFrame) -> DataFrame:
     return pairs.where("copies = 1").select("id", "peer").union(runners_up.select("peer", "id")).distinct()
 
 
-def _prefix_candidates(distinct: DataFrame, matches: DataFrame, floor: float) -> DataFrame:
-    """Pairs (id, peer), among which is every pair that reaches ``floor`` and beats the set's row in ``matches``.
+def _prefix_candidates(distinct: DataFrame, matches: DataFrame, floor: float, slack: float, words: int) -> DataFrame:
+    """Pairs (id, peer), among them all that reach ``floor`` and beat the set's row in ``matches`` by over ``slack``.
 
     The sizes and the place of the rarest shared item bound the overlap. That is decided per class of peers,
     so a crowd of equally good ones forms no pairs. Two sets also differ in at least as many items as their
@@ -70,33 +78,31 @@ def _prefix_candidates(distinct: DataFrame, matches: DataFrame, floor: float) ->
 
     def may_win(overlap: Column, peer_size: str = "peer_size") -> Column:
         bound = overlap / (F.col("size") + F.col(peer_size) - overlap)
-        return (bound >= floor) & (bound > F.col("similarity"))
+        return (bound >= floor) & (bound - slack > F.col("similarity"))
 
-    prefixes = materialize(_prefixes(distinct, floor))
+    prefixes = materialize(_prefixes(distinct, floor, words))
     matched = lookup(prefixes.where("copies = 1"), matches.drop("peer"), ["id"], "left").fillna({"similarity": 0})
     seekers = matched.where(may_win(F.col("remaining"), "remaining"))
     peers = prefixes.select("item", *(F.col(name).alias(f"peer_{name}") for name in prefixes.columns))
     peer_class = ["item", "peer_size", "peer_remaining"]
     classed = lookup(seekers, peers.select(*peer_class).distinct(), ["item"])
     promising = classed.where(may_win(F.least("remaining", "peer_remaining")))
-    differing = sum(F.expr(f"bit_count(sketch{word} ^ peer_sketch{word})") for word in range(_SKETCH_WORDS))
+    differing = sum(F.expr(f"bit_count(sketch{word} ^ peer_sketch{word})") for word in range(words))
     # Never broadcast: the few tasks that read so small a table would then form all of its many pairs.
     pairs = promising.join(peers.hint("merge"), peer_class).where("id != peer_id")
     close = pairs.where(may_win((F.col("size") + F.col("peer_size") - differing) / 2))
     return close.selectExpr("id", "peer_id AS peer").distinct()
 
 
-def _prefixes(distinct: DataFrame, floor: float) -> DataFrame:
+def _prefixes(distinct: DataFrame, floor: float, words: int) -> DataFrame:
     """The items that can be the rarest one which a set shares with a peer at least ``floor`` similar.
 
     From that item on, in order of rarity, ``remaining`` are left, and no more can be shared.
     """
-    flipped = f"IF(pmod(xxhash64(item, 0), {_SKETCH_WORDS}) = {{}}, shiftleft(1L, int(pmod(xxhash64(item), 64))), 0L)"
-    sketch = [
-        f"aggregate(items, 0L, (bits, item) -> bits ^ {flipped.format(word)}) AS sketch{word}"
-        for word in range(_SKETCH_WORDS)
-    ]
-    sketched = distinct.selectExpr("id", "copies", "items", "size(items) AS size", *sketch)
+    flipped = f"IF(pmod(shiftright(item, 6), {words}) = {{}}, shiftleft(1L, int(item & 63)), 0L)"
+    sketch = [f"aggregate(hashes, 0L, (bits, item) -> bits ^ {flipped.format(n)}) AS sketch{n}" for n in range(words)]
+    hashed = distinct.withColumn("hashes", F.expr("transform(items, item -> xxhash64(item))"))
+    sketched = hashed.selectExpr("id", "copies", "items", "size(items) AS size", *sketch)
     held = sketched.withColumn("item", F.explode("items")).drop("items")
     counted = with_group_aggregates(held, ["item"], F.count("*").alias("holders")).where("holders > 1")
     remaining = F.expr("row_number() OVER (PARTITION BY id ORDER BY holders DESC, item)")

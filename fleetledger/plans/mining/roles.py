@@ -13,10 +13,13 @@ from fleetledger.plans.sightings import holdings
 from fleetledger.scratch import materialize
 
 
-def nearest_peers(fleet: DataFrame, floor: float = 0.7) -> DataFrame:
-    """For each server the one with the most similar packages, if any is at least ``floor`` similar."""
+def nearest_peers(fleet: DataFrame, floor: float = 0.7, slack: float = 0.1) -> DataFrame:
+    """For each server one whose packages are at least ``floor`` similar, and within ``slack`` of the most similar.
+
+    A server whose best peer is under ``floor + slack`` may lack a row.
+    """
     sets = materialize(holdings(fleet).toDF("id", "items")).where("size(items) > 0")
-    return nearest_sets(sets, floor).toDF("uuid", "peer_uuid", "similarity")
+    return nearest_sets(sets, floor, slack).toDF("uuid", "peer_uuid", "similarity")
 
 
 def role_clusters(fleet: DataFrame, clusters: int = 24) -> DataFrame:

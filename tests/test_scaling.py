@@ -1,5 +1,6 @@
 """Properties of the physical plans that only matter on large or skewed data."""
 
+import random
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fleetledger import schemas
+from fleetledger.operators import similarity
 from fleetledger.operators.joins import key_filter, lookup
 from fleetledger.operators.keyed import latest
 from fleetledger.operators.ordered import sort_groups
@@ -19,6 +20,7 @@ from fleetledger.plans.timeline.queries import package_change_events, server_abs
 from fleetledger.plans.timeline.trends import group_trend
 from fleetledger.scratch import materialize, scratch_scope, shared_folder
 from fleetledger.session import SHUFFLE_PARTITIONS, concurrently, shuffles_fitted_to_cluster
+from fleetledger.sources.tables import Tables
 from tests.support import (
     answer,
     assert_same_rows,
@@ -87,9 +89,10 @@ def test_a_key_filter_keeps_the_same_rows_as_literals_and_as_a_join(spark, max_l
 
 def test_a_report_on_one_of_a_thousand_projects_shuffles_only_its_rows(spark, tmp_path):
     keys = [(project_id, iid) for project_id in range(1000) for iid in range(7)]
-    write_tables(tmp_path, merge_requests=[fetch(*key) for key in keys], mr_approvals=[answer(*key, "a") for key in keys])
-    fetches, approvals = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("merge_requests", "mr_approvals"))
-    rows = report_rows(fetches, approvals, ReportOptions(approvals=True), frame(spark, schemas.PROJECTS, [(5, "", True)]))
+    fetches, answers = [fetch(*key) for key in keys], [answer(*key, ["ana"]) for key in keys]
+    tables = Tables(spark, write_tables(tmp_path, merge_requests=fetches, mr_approvals=answers))
+    chosen = frame(spark, "project_id long", [(5,)])
+    rows = report_rows(tables.merge_requests, tables.approvals, ReportOptions(approvals=True), chosen)
     assert plan_metrics(rows, "Exchange", "shuffleRecordsWritten") == [7, 7]
 
 
@@ -151,6 +154,23 @@ def test_peer_candidates_grow_linearly_in_a_crowd_of_sets_that_are_just_not_alik
     assert many < min(1.5 * few, len(BAND_DEPTHS))
 
 
+@pytest.mark.parametrize("slack", [0, 0.1])
+def test_both_steps_together_measure_few_pairs_of_long_lists_and_find_the_planted_peers(spark, monkeypatch, slack):
+    counts, measure, rng = [], similarity._measured, random.Random(1)
+
+    def counting(pairs, sets):
+        counts.append((pairs := materialize(pairs)).count())
+        return measure(pairs, sets)
+
+    monkeypatch.setattr(similarity, "_measured", counting)
+    optional = [rng.sample(range(480), 240) for _ in range(270)]
+    optional += [[*items[:215], *range(1000, 1025)] for items in optional[:30]]
+    sets = frame(spark, "id int, items array<int>", enumerate([*range(-60, 0), *sorted(items)] for items in optional))
+    planted = [(n, n + 270) for n in range(30)] + [(n + 270, n) for n in range(30)]
+    assert rows_of(nearest_sets(sets, slack=slack), "id", "peer") == planted
+    assert len(counts) == 2 and sum(counts) < 0.05 * 300 * 299
+
+
 def test_only_an_unset_number_of_shuffle_partitions_is_fitted_to_the_cluster(spark):
     with settings(spark, {SHUFFLE_PARTITIONS: "1234"}):
         with shuffles_fitted_to_cluster(spark):
