@@ -5,18 +5,17 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetledger.functions.dates import leading_date
-from fleetledger.operators.ordered import sort_groups
+from fleetledger.operators.joins import lookup
+from fleetledger.operators.ordered import numbered, sort_groups
 from fleetledger.plans.merge_requests.report import REQUEST
-from fleetledger.scratch import job_folder, materialize_and_measure
-
-# A trait hashes to one of these slots however many examples there are. Only slots in use get a weight.
-FEATURE_SLOTS = 2**22
+from fleetledger.scratch import job_folder, materialize, materialize_and_count, materialize_and_measure
 
 # Training ends when the loss stops falling. If this many steps are not enough, the job fails.
 MAX_ITERATIONS = 1000
@@ -38,10 +37,10 @@ def predict_merges(requests: DataFrame, cutoff: date) -> DataFrame:
     scored = described.where(F.col("created") >= cutoff)
     if 0 < merged < examples:
         training = described.where(is_example).withColumn("label", F.col("outcome").cast("double"))
-        slots = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=FEATURE_SLOTS, binary=True)
-        vectors = slots.fit(training)
-        model = _fit(vectors.transform(training), examples)
-        scored = _as_saved(model, requests.sparkSession).transform(vectors.transform(scored))
+        traits = training.select(F.explode("traits").alias("trait")).distinct()
+        known, count = materialize_and_count(numbered(traits, [], ["trait"], "number"))
+        model = _fit(materialize(_with_features(training, known, count)), examples)
+        scored = _as_saved(model, requests.sparkSession).transform(_with_features(scored, known, count))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((merged + 1) / (examples + 2))
@@ -72,8 +71,15 @@ def _fit(training: DataFrame, examples: int) -> LogisticRegressionModel:
     return model
 
 
-def _slot(trait: Column) -> Column:
-    return F.pmod(F.xxhash64(trait), F.lit(FEATURE_SLOTS)).cast("string")
+def _with_features(described: DataFrame, known: DataFrame, count: int) -> DataFrame:
+    """Turn ``traits`` into a sparse vector with a 1 for each of the ``count`` traits in ``known`` (trait, number)."""
+    others = [column for column in described.columns if column != "traits"]
+    held = lookup(described.select(*others, F.explode("traits").alias("trait")), known, ["trait"], "left")
+    listed = held.groupBy(*others).agg(F.sort_array(F.collect_set(F.col("number") - 1)).alias("indices"))
+    # No built-in function makes a sparse vector, but the JSON parser knows its layout.
+    vector = f"named_struct('type', 0, 'size', {count}, 'indices', indices, 'values', array_repeat(1, size(indices)))"
+    parsed = F.from_json(F.expr(f"to_json(named_struct('v', {vector}))"), StructType().add("v", VectorUDT()))
+    return listed.select(*others, parsed["v"].alias("features"))
 
 
 def _as_saved(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
@@ -87,7 +93,7 @@ def _as_saved(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRe
 
 
 def _describe(requests: DataFrame) -> DataFrame:
-    """Per dated request its outcome and the slots of its ``traits``: project, author, weekday and title words."""
+    """Per dated request its outcome and its ``traits``: project, author, weekday and title words."""
     created, state = F.col("created"), F.col("state")
     words = F.regexp_extract_all(F.lower(F.coalesce("title", F.lit(""))), F.lit(r"\p{L}+"), 0)
     known = {
@@ -102,5 +108,5 @@ def _describe(requests: DataFrame) -> DataFrame:
         *REQUEST,
         created,
         F.when(state.isin("merged", "closed"), state == "merged").alias("outcome"),
-        F.transform(F.concat(F.array(*labelled), words), _slot).alias("traits"),
+        F.concat(F.array(*labelled), words).alias("traits"),
     )
