@@ -35,8 +35,8 @@ class ConsumedRecords:
 
     def numbered_on(self, records: DataFrame) -> DataFrame:
         """Move records that are numbered from 1 within their run beyond the run's consumed ids."""
-        last = self._read().groupBy("run_id").agg(F.expr("max(IF(bits = 0, 0, 64 * word + len(bin(bits)) - 1)) AS last"))
-        moved = lookup(records, last, ["run_id"], "left")
+        last = F.expr("max(IF(bits = 0, 0, 64 * word + len(bin(bits)) - 1)) AS last")
+        moved = lookup(records, self._read().groupBy("run_id").agg(last), ["run_id"], "left")
         return moved.withColumn("record_id", F.col("record_id") + F.zeroifnull("last")).drop("last")
 
     def quarantine_late(self, records: DataFrame, runs: DataFrame, done: int | None, strict: bool = False) -> Failures:
@@ -49,7 +49,8 @@ class ConsumedRecords:
         earlier = records.where(F.col("run_id") <= done)
         consumed = key_filter(earlier.select("run_id"))(self._read())
         both = _as_bits(earlier).unionByName(consumed.withColumnRenamed("bits", "known"), allowMissingColumns=True)
-        unseen = both.groupBy(*_WORD).agg(F.expr("bit_or(bits) & ~zeroifnull(bit_or(known)) AS bits")).where("bits != 0")
+        new_bits = F.expr("bit_or(bits) & ~zeroifnull(bit_or(known)) AS bits")
+        unseen = both.groupBy(*_WORD).agg(new_bits).where("bits != 0")
         if unseen.isEmpty():
             return Failures()
 

@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT *, coalesce(
-        inventory_status = 'MISSING' AND epoch_us(max(last_seen) OVER ()) - epoch_us(last_seen) > 14 * 86400000000, false
+        inventory_status = 'MISSING' AND epoch_us(max(last_seen) OVER ()) - epoch_us(last_seen) > 14 * 86400000000,
+        false
     ) AS newly_retired, if(newly_retired, 'DECOMMISSIONED', inventory_status) AS status
     FROM db_servers
 ), links AS (

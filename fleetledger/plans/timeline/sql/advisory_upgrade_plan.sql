@@ -4,7 +4,8 @@ WITH ranked AS {{version_places}}, seen AS (
     SELECT DISTINCT uuid, package, version, naam, owner FROM {{entries}} SEMI JOIN seen USING (record_id)
 ), used AS (
     SELECT package, fixed_version, low.place AS low, high.place AS high
-    FROM advisories LEFT JOIN ranked low ON low.label = first_affected LEFT JOIN ranked high ON high.label = fixed_version
+    FROM advisories
+    LEFT JOIN ranked low ON low.label = first_affected LEFT JOIN ranked high ON high.label = fixed_version
     WHERE published <= (SELECT max(snapshot_date) FROM seen)
 ), unsafe AS (
     SELECT package, version, place, count(*) AS advisory_count

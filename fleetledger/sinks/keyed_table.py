@@ -52,16 +52,17 @@ class BucketedTable:
             return self._write(self._gathered(rows))
 
     def update(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Rewrite the buckets that ``changes`` fall into as ``merge(their rows, changes)``. Returns the changes' number.
+        """Rewrite the buckets that ``changes`` fall into as ``merge(their rows, changes)``.
 
-        What ``merge`` returns has to stay within those buckets.
+        What ``merge`` gives has to stay within those buckets. Returns the number of changes.
         """
+        buckets = F.collect_set(self._bucket(changes))
         with scratch_scope(), self.store.transaction():
-            changes, seen = materialize_and_measure(changes, n=F.count("*"), buckets=F.collect_set(self._bucket(changes)))
+            changes, seen = materialize_and_measure(changes, changed=F.count("*"), buckets=buckets)
             if touched := set(seen["buckets"]):
                 parts = self.store.drop_parts(self.name, lambda part: part.label in touched)
                 self._write(self._gathered(merge(self.store.read_parts(self.name, parts), changes), len(touched)))
-        return seen["n"]
+        return seen["changed"]
 
     def delete(self, keys: DataFrame) -> None:
         if self.exists():

@@ -173,9 +173,8 @@ def _small_arrays(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     A stretch keeps its last comma, and an empty object stands in for the next element. So every byte of the
     file is checked by the parser, in the same surroundings as in the file.
     """
-    inner = blocks.where("starts > 1").selectExpr(
-        *keep, "elements", "before", "before + starts - 1 AS through", "string(substring(text, first + 1, last - first))"
-    )
+    between = "string(substring(text, first + 1, last - first))"
+    inner = blocks.where("starts > 1").selectExpr(*keep, "elements", "before", "before + starts - 1", between)
     straddling = _loose_ends(blocks).groupBy(*keep, "elements", F.expr("greatest(element - 1, 0)"), "element")
     pieces = inner.union(straddling.agg(_joined(F.col("text")))).toDF(*keep, "elements", "before", "through", "text")
     body = "IF(through > 0, '[', '') || text || IF(through < elements, '{}]', '') AS body"

@@ -45,7 +45,9 @@ class Outline(NamedTuple):
     last: int | None = None
 
 
-def outlined_blocks(fragments: Iterator[pa.RecordBatch], layout: pa.Schema, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def outlined_blocks(
+    fragments: Iterator[pa.RecordBatch], layout: pa.Schema, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """Glue the ``text`` of consecutive fragments, each of which begins with a brace, into rows of :data:`BLOCKS`.
 
     ``offset`` and ``quotes`` count from the start of the split. The first of the two ``outlines`` holds if

@@ -68,7 +68,7 @@ def load_arriving_folders(
     greater run. A consumed file whose size has changed is named in ``unreadable_input``.
     """
     spark, options = store.spark, _streamable(options)
-    landing = inbox_reader(spark, _ANY_FILE).load(inbox, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+    reader = inbox_reader(spark, _ANY_FILE).options(recursiveFileLookup=True, ignoreMissingFiles=True)
     folder = F.substring_index("file_path", "/", Folder(spark, inbox).uri.count("/") + 2)
     consumed = ConsumedFiles(store)
 
@@ -92,7 +92,7 @@ def load_arriving_folders(
             load_snapshots(store, Scan(rows, rejects), runs.drop("folder"), options)
         consumed.add(due)
 
-    return apply_batches(landing.select("path"), store, "folder_inbox", apply, every)
+    return apply_batches(reader.load(inbox, "binaryFile").select("path"), store, "folder_inbox", apply, every)
 
 
 def announce_run(spark: SparkSession, folder: str, run: Run) -> None:

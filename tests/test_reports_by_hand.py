@@ -172,9 +172,8 @@ def test_an_upgrade_steps_over_fixes_that_fall_under_other_advisories(given):
     held = {"a": x("2.5", "2.5", "11", None), "b": x("10", "10", "0"), "c": x("14")}
     records = [record(1, "gone", x("10", "1")), *(record(2, uuid, listed) for uuid, listed in held.items())]
     report = given(records, days=[1, 2], advisories=advisories)
-    assert report("advisory_upgrade_plan", "uuid", "version", "advisory_count", "target_version", "servers_on_target") == [
-        ("a", "11", 1, "12", 0), ("a", "2.5", 2, "10", 1), ("c", "14", 1, None, None)
-    ]
+    plan = report("advisory_upgrade_plan", "uuid", "version", "advisory_count", "target_version", "servers_on_target")
+    assert plan == [("a", "11", 1, "12", 0), ("a", "2.5", 2, "10", 1), ("c", "14", 1, None, None)]
 
 
 def test_a_missing_server_is_retired_from_one_microsecond_over_two_weeks(given):
@@ -197,7 +196,8 @@ def test_a_missing_server_is_retired_from_one_microsecond_over_two_weeks(given):
 
 
 def test_a_name_that_is_stored_twice_is_listed_once_with_its_first_id(given):
-    assert given([record(1, "a", ["x"])], db_packages=[(7, "x"), (3, "x")])("package_dimension_upsert") == [("x", 3, False)]
+    report = given([record(1, "a", ["x"])], db_packages=[(7, "x"), (3, "x")])
+    assert report("package_dimension_upsert") == [("x", 3, False)]
 
 
 def test_lengths_are_refused_from_one_code_point_over_the_limit(given):

@@ -123,7 +123,8 @@ def test_an_install_that_moves_back_and_forth_over_replays_is_counted_once_from_
     job.forget_that_the_last_batch_ended()
     job.deliver([record(3, "a", ["x"], owner=None), record(3, "b", ["x"], owner=None)])
     job.deliver([record(2, "a", ["x", "y"], owner="first")])
-    assert rows_of(inventory.weekly_installs(store).read(), "owner", "installs") == [(None, 1), ("first", 2), ("other", 0)]
+    counts = rows_of(inventory.weekly_installs(store).read(), "owner", "installs")
+    assert counts == [(None, 1), ("first", 2), ("other", 0)]
     assert rows_of(store.read("reassigned_installs"), "uuid", "package") == [("a", "x")]
 
     checkpoint = store.path("checkpoints/weekly_installs")
