@@ -12,7 +12,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from fleetledger.llm.batches import Words, bounds_of, gram_hashes, ragged, random_bits, scrambled, word_hashes
+from fleetledger.llm.batches import (
+    Words,
+    binary_array,
+    bounds_of,
+    gram_hashes,
+    ragged,
+    random_bits,
+    scrambled,
+    word_hashes,
+)
 
 # When few processes are left, each draws several points in a step, so that about this many are drawn.
 _POINTS_PER_STEP = 2**14
@@ -59,6 +68,14 @@ class Bags:
         """A hash for the n-th occurrence of each shingle, which makes the overlap of bags that of sets."""
         return random_bits(self.shingles, ragged(self.weighted()[2])[1])
 
+    def parities(self) -> pa.Array:
+        """Per bag a sketch in which each occurrence flips one bit: a power of two of them, two to four per shingle."""
+        words = 1 << np.frexp((self.sizes - 1) // 32)[1].astype(np.int64)
+        bounds, texts = bounds_of(words), ragged(self.sizes)[0]
+        bits = 64 * bounds[texts] + (self.occurrences().view(np.int64) & (64 * words[texts] - 1))
+        flipped = np.packbits(np.bincount(bits, minlength=64 * bounds[-1]) & 1, bitorder="little")
+        return binary_array(flipped, 8 * bounds).cast(pa.binary())
+
 
 def weighted_jaccard(left: Bags, right: Bags) -> np.ndarray:
     """Row by row, the sum of each shingle's smaller count over the sum of its greater count."""
@@ -67,6 +84,17 @@ def weighted_jaccard(left: Bags, right: Bags) -> np.ndarray:
     return overlaps / (left.sizes + right.sizes - overlaps)
 
 
+def least_difference(one: bytes, other: bytes) -> int:
+    """Two bags differ in at least as many shingles as their :meth:`Bags.parities` do in bits.
+
+    The longer sketch is folded onto the shorter, which gives just what fewer bits would have.
+    """
+    both, width, bits = one + other, min(len(one), len(other)), 0
+    for start in range(0, len(both), width):
+        bits ^= int.from_bytes(both[start : start + width])
+    return bits.bit_count()
+
+
 def signatures(bags: Bags, components: int) -> np.ndarray:
     """A row of ``components`` hashes per bag.
 

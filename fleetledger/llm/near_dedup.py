@@ -10,6 +10,10 @@ and a class is whatever links connect. No bucket is capped, and none is expanded
    exact search. Its members meet again only if they share one of their rarest shingles and have enough
    shingles left to reach the threshold (prefix filtering, after Xiao et al., "Efficient Similarity Joins
    for Near Duplicate Detection", 2008).
+4. Pages from one template have no rare shingles. The holders of a crowded one therefore meet in small random
+   blocks first and in ever larger ones after, by which time most are of one class and need not meet.
+
+In every step, parity sketches rule out nearly all pairs that fall short before their texts are fetched.
 """
 
 from __future__ import annotations
@@ -21,13 +25,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.bag_minhash import Bags, band_hashes, weighted_jaccard
+from fleetledger.llm.bag_minhash import Bags, band_hashes, least_difference, weighted_jaccard
 from fleetledger.llm.batches import per_text
 from fleetledger.llm.frames import attach, or_empty, releasing_shuffles, spare_name
 from fleetledger.operators.graph import connected_components
 from fleetledger.operators.joins import lookup, with_group_aggregates
 from fleetledger.operators.keyed import top_per_key
-from fleetledger.scratch import materialize, materialize_and_count
+from fleetledger.scratch import materialize, materialize_and_count, materialize_and_measure
+
+# How many holders of a shingle meet at first, by what factor that grows, and with how many a seeker shares a task.
+_FIRST_BLOCK, _BLOCK_GROWTH, _TILE = 64, 32, 1024
+
+_HOLDING = ("node", "size", "shingle", "remaining")
 
 
 @dataclass(frozen=True)
@@ -78,14 +87,13 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     with releasing_shuffles(documents.sparkSession):
         nodes = materialize(_nodes(documents, similarity))
         suspects = materialize(_suspects(nodes))
-        texts = materialize(_texts(documents, nodes.join(suspects, "node", "left_semi")))
+        texts = materialize(_texts(documents, nodes.join(suspects, "node", "left_semi"), similarity))
         members = suspects.select("node", "size", "centrality", F.explode("buckets").alias("bucket"))
-        components = connected_components(_links(_pairs_with_centres(members, similarity), texts, similarity))
+        central = _alike(_pairs_with_centres(members, similarity), texts, similarity)
+        components = connected_components(_links(central, texts, similarity))
 
         unsettled = materialize(_unsettled(_labelled(members, components)).join(texts, "node"))
-        pairs, n_pairs = materialize_and_count(_pairs_by_rare_shingles(unsettled, similarity))
-        if n_pairs:
-            components = connected_components(_links(pairs, texts, similarity).union(components))
+        components = _settled(unsettled, components, similarity)
 
         labelled = materialize(_labelled(nodes.drop("buckets"), components))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
@@ -123,9 +131,10 @@ def _suspects(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+def _texts(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     distinct = top_per_key(documents.select(_digest().alias("digest"), "doc_id", "text"), ["digest"], ["doc_id"], 1)
-    return distinct.join(nodes, "digest").select("node", "size", "text")
+    parity = per_text(lambda batch: Bags.of(batch, similarity.shingle_words).parities(), "binary", F.col("text"))
+    return distinct.join(nodes, "digest").select("node", "size", "text", parity.alias("parity"))
 
 
 def _pairs_with_centres(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,39 +173,84 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return lookup(members, buckets, ["bucket"], "left_semi").select("node", "label").distinct()
 
 
-def _pairs_by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs from different classes, among which is every such pair that reaches the threshold.
+def _settled(texts: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """Unite ``components`` along every link among ``texts``. A shingle is done once all its holders were one block."""
+    rare, block = materialize(_rarest_shingles(texts, similarity)), _FIRST_BLOCK
+    while True:
+        holders, largest = materialize_and_measure(_contested(rare, similarity), crowd=F.max("crowd"))
+        if largest["crowd"]:
+            candidates = _pairs_in_blocks(holders, block, similarity)
+            pairs, count = materialize_and_count(_alike(candidates, texts, similarity))
+            if count:
+                components = connected_components(_links(pairs, texts, similarity).union(components))
+        if (largest["crowd"] or 0) <= block:
+            return components
+        rare = materialize(_labelled(holders.where(F.col("crowd") > block).select(*_HOLDING), components))
+        block *= _BLOCK_GROWTH
 
-    Only holders outside a shingle's largest class look for partners, so a large class costs no pairs
-    within itself. A crowd of texts just short of the threshold fails the bound before any pair is formed.
-    """
 
-    def may_reach(overlap: Column, other_size: str) -> Column:
-        return overlap / (F.col("size") + F.col(other_size) - overlap) >= similarity.threshold
+def _may_reach(overlap: Column, other_size: str, similarity: Similarity) -> Column:
+    return overlap / (F.col("size") + F.col(other_size) - overlap) >= similarity.threshold
+
 
-    rare = materialize(_rarest_shingles(texts, similarity))
+def _contested(rare: DataFrame, similarity: Similarity) -> DataFrame:
+    """The holders of shingles that several classes have, with the size of their ``crowd`` and its ``largest`` class.
+
+    A crowd of texts that have too much of their own fails the bound here, before any pair is formed.
+    """
     per_class = rare.groupBy("shingle", "label").agg(F.count("*").alias("holders"), F.min("size").alias("size"))
     per_shingle = per_class.groupBy("shingle").agg(
         F.count("*").alias("classes"),
+        F.sum("holders").alias("crowd"),
         F.max(F.struct("holders", "label"))["label"].alias("largest"),
         F.min("size").alias("least_size"),
     )
     contested = lookup(rare, per_shingle.where("classes > 1"), ["shingle"])
-    holders = materialize(contested.where(may_reach(F.col("remaining"), "least_size")))
-    seekers = holders.where("label != largest").select("shingle", F.struct(*rare.columns).alias("seeker"))
+    return contested.where(_may_reach(F.col("remaining"), "least_size", similarity))
+
+
+def _pairs_in_blocks(holders: DataFrame, block: int, similarity: Similarity) -> DataFrame:
+    """Pairs from different classes, among which is every such pair within a block that reaches the threshold.
+
+    Only holders outside a shingle's largest class look for partners, so a large class costs no pairs within itself.
+    """
+    tiles = F.ceil(F.least("crowd", F.lit(block)) / _TILE)
+    dealt = holders.withColumn("block", F.pmod(F.xxhash64("node", "shingle"), F.ceil(F.col("crowd") / block)))
+    seekers = dealt.where("label != largest").select(
+        "shingle",
+        "block",
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
+        F.struct(*_HOLDING, "label").alias("seeker"),
+    )
     return (
-        holders.join(seekers, "shingle")
+        dealt.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
+        .join(seekers, ["shingle", "block", "tile"])
         .where("label = largest OR label < seeker.label")
-        .where(may_reach(F.least("remaining", "seeker.remaining"), "seeker.size"))
-        .selectExpr("node AS source", "seeker.node AS target")
+        .where(_may_reach(F.least("remaining", "seeker.remaining"), "seeker.size", similarity))
+        .selectExpr("least(node, seeker.node) AS source", "greatest(node, seeker.node) AS target")
         .distinct()
     )
 
 
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``pairs`` that their sketches do not rule out, which no link ever is."""
+
+    def compare(*sides: pa.Array) -> pa.Array:
+        return pa.array(map(least_difference, *(side.to_numpy(zero_copy_only=False) for side in sides)), pa.int64())
+
+    parities = texts.select("node", "size", "parity")
+    pairs = lookup(pairs, parities.toDF("source", "size", "parity"), ["source"], "left")
+    pairs = lookup(pairs, parities.toDF("target", "other_size", "other_parity"), ["target"], "left")
+    differing = per_text(compare, "long", F.col("parity"), F.col("other_parity"))
+    overlap = (F.col("size") + F.col("other_size") - differing) / 2
+    return pairs.where(_may_reach(overlap, "other_size", similarity)).select("source", "target")
+
+
 def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that can be the rarest one which a text shares with a near duplicate.
 
-    From that shingle on, in order of rarity, ``remaining`` are left, and no more can be shared.
+    From that shingle on, in order of rarity, ``remaining`` are left, and no more can be shared. Shingles with
+    the very same holders, such as those of one passage, go by one name, and only the first of them is listed.
     """
 
     def occurrences(batch: pa.Array) -> pa.Array:
@@ -205,12 +259,13 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     node = ["node", "label", "size"]
     held = texts.select(*node, F.explode_outer(per_text(occurrences, "array<long>", F.col("text"))).alias("shingle"))
-    shared = lookup(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"])
-    listed = shared.groupBy(*node).agg(
-        F.count("*").alias("n_shared"), F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("by_rarity")
-    )
+    holders = held.groupBy("shingle").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("name"))
+    shared = lookup(held, holders.where("count > 1"), ["shingle"])
+    listed = shared.groupBy(*node).agg(F.sort_array(F.collect_list(F.struct("count", "name")))["name"].alias("names"))
+    firsts = F.transform("names", lambda name, place: F.when(~name.eqNullSafe(F.get("names", place - 1)), name))
     return (
-        listed.select(*node, "n_shared", F.posexplode("by_rarity.shingle").alias("place", "shingle"))
+        listed.select(*node, F.size("names").alias("n_shared"), firsts.alias("firsts"))
+        .select(*node, "n_shared", F.posexplode_outer("firsts").alias("place", "shingle"))
         .selectExpr(*node, "shingle", "n_shared - place AS remaining")
-        .where(F.col("remaining") / F.col("size") >= similarity.threshold)
+        .where(F.isnotnull("shingle") & (F.col("remaining") / F.col("size") >= similarity.threshold))
     )

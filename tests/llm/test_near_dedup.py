@@ -80,14 +80,44 @@ def test_no_link_is_lost_in_buckets_full_of_texts_near_the_threshold(spark):
     assert classes_of(spark, rows) == classes_from_all_pairs(rows)
 
 
-def test_comparisons_stay_linear_in_a_crowd_just_short_of_the_threshold(spark, monkeypatch):
-    compared, verify = [], near_dedup._links
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of pairs whose texts were fetched."""
+    counts, verify = [], near_dedup._links
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_links", counting)
+    return counts
+
+
+def templated(count, passages=24, words=20):
+    """Pages that differ only in which of four words follows each passage."""
+    rng, fixed = random.Random(count), [prose(f"passage {n}", words) for n in range(passages)]
+    return [(n, " ".join(f"{passage} {rng.choice('abcd')}" for passage in fixed)) for n in range(count)]
+
+
+def test_no_link_is_lost_among_pages_of_one_template_whatever_their_blocks_and_sketches(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_FIRST_BLOCK", 4)
+    monkeypatch.setattr(near_dedup, "_TILE", 16)
+    rows = [(n, f"{text} {prose('ending', n % 2 * 4)}") for n, text in templated(300, passages=13, words=19)]
+    expected = classes_from_all_pairs(rows)
+    assert classes_of(spark, rows) == expected
+    assert 1 < len({class_id for _, class_id, _ in expected}) < 250
+
+
+def test_few_pairs_of_templated_pages_are_verified_and_fewer_in_a_larger_crowd(spark, compared):
+    def share(count):
+        compared.clear()
+        classes_of(spark, templated(count))
+        return sum(compared) / (count * (count - 1) / 2)
+
+    assert share(1200) < share(300) < 0.05
+
+
+def test_comparisons_stay_linear_in_a_crowd_just_short_of_the_threshold(spark, compared):
     rows = [(n, f"{prose('terms', 104)} own{n} {prose(n, 12)}") for n in range(1000)]
     rows += [(1000 + n, edited(prose("copied", 200), n % 200, tag=f"copy{n}")) for n in range(1000)]
     assert classes_of(spark, rows) == [(n, min(n, 1000), 1 if n < 1000 else 1000) for n in range(2000)]
