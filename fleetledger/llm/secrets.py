@@ -2,7 +2,7 @@
 
 Patterns find the credentials that announce themselves. Random keys without a known form are found by
 their entropy: a window slides over every long run of key characters, and the run is a secret if some
-window is about as varied as random characters of its class would be.
+window is about as varied as random characters of its class would be, unless an allow-list explains it.
 """
 
 from __future__ import annotations
@@ -48,39 +48,61 @@ PATTERNS = {
 ENTROPY = "entropy"
 KINDS = (*PATTERNS, ENTROPY)
 
-CANDIDATE = Pattern(r"[A-Za-z0-9+/_-]{20,}")
+_DECIMALS = r"(?<=[0-9]\.)[0-9]++(?:[eE][-+]?[0-9]++)?+[A-Za-z]?+(?![A-Za-z0-9])"
+CANDIDATE = Pattern(rf"(?<![A-Za-z0-9+/_-])(?!{_DECIMALS})[A-Za-z0-9+/_-]{{20,}}+")
+
+# Each slash in the path of a URL, as the end of a match.
+_PATH_SLASH = r"((?:://|\G(?!\A))[^\s/?#]*+)/"
 
 # A candidate belongs to the first class that has all of its characters.
 CHARACTER_CLASSES = (
     CharacterClass(string.digits, 32, 3.0),
     CharacterClass(string.hexdigits, 24, 3.0),
+    CharacterClass(string.ascii_uppercase, 20, 3.35),
+    CharacterClass(string.ascii_lowercase, 20, 3.35),
     CharacterClass(string.digits + string.ascii_uppercase, 20, 3.5),
     CharacterClass(string.digits + string.ascii_lowercase, 20, 3.5),
     CharacterClass(string.digits + string.ascii_letters + "+/_-", 20, 3.7),
 )
 
-# Varied but harmless: words, identifiers and paths; UUIDs; integrity hashes; placeholders.
+# Pairs of letters that words hardly ever have, and that one in eight random pairs is.
+_UNSPOKEN = r"(?:[jqv][b-df-hj-np-tv-xz]|[b-df-hj-np-tv-xz][jqx](?![aeiou])|x[bdgkmnrsvwz]|z[b-dfghkmnrsv])"
+
+# Varied but harmless: placeholders; integrity hashes; UUIDs; words of four letters or more, also within
+# camel case; words in capitals; short words and numbers that stand alone; separators.
 ALLOW_LIST = (
-    r"(?:(?:(?:[A-Z]?[a-z]{2,}+)++|[A-Z]++|[a-z])?[0-9]{0,4}+(?:[+/_-]|$))++",
+    r"(?i)\A.*(?:example|placeholder|abcdefgh|0123456789|1234567890).*",
+    r"\Asha(?:256|384|512)-.*",
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"sha(?:256|384|512)-.*",
-    r"(?i).*(?:example|placeholder|abcdefgh|0123456789|1234567890).*",
+    rf"(?:(?=[A-Z])|(?<![A-Za-z]))(?=[A-Za-z][a-z]{{3}})(?=[A-Z]?[a-z]*?[aeiouy])[A-Z]?+(?![a-z]*?{_UNSPOKEN})[a-z]++",
+    rf"(?<![A-Za-z])(?=[A-Z]*?[AEIOUY])(?![A-Z]*?{_UNSPOKEN.upper()})[A-Z]{{4,}}+(?![a-z])",
+    r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]{1,3}|[A-Z]{1,4}|v?[0-9]{1,4})(?![A-Za-z0-9])",
+    r"[+/_-]",
 )
 
+# What is left of a key when each match of the allow-list has become a blank: twelve characters close together.
+_UNEXPLAINED = r"(?:[^ ] ?){12}"
+
 
 def find_secrets(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column:
     """An array of (kind, start, end) in code points, ordered by start and then as in :data:`KINDS`.
 
-    Matches of one kind are leftmost and do not overlap; those of different kinds may. A candidate
-    that a regular expression of ``allow_list`` matches in full is never reported for its entropy,
-    but still for a pattern. Texts of any length are read whole, and null has no secrets.
+    Matches of one kind are leftmost and do not overlap; those of different kinds may. For entropy, the
+    path of a URL is judged segment by segment and the decimals of a number not at all. The regular
+    expressions of ``allow_list`` explain the parts of a candidate that they match. It is reported only if
+    twelve characters are left with at most one such part between any two, so a key is found however many
+    words surround it. Patterns are never suppressed. Texts of any length are read whole, and null has no secrets.
     """
     text = or_empty(text)
-    allowed = "|".join(f"(?:{entry})" for entry in allow_list)
+    allowed = "|".join(f"(?:{entry})" for entry in allow_list) or "(?!)"
+
+    def is_key(candidate: Column) -> Column:
+        value = candidate["value"]
+        return F.regexp_replace(value, allowed, " ").rlike(_UNEXPLAINED) & _looks_random(value)
+
+    segmented = F.when(text.contains("://"), F.regexp_replace(text, _PATH_SLASH, "$1 ")).otherwise(text)
     found = {kind: _matches(text, pattern) for kind, pattern in PATTERNS.items()}
-    found[ENTROPY] = F.filter(
-        _matches(text, CANDIDATE), lambda one: ~one["value"].rlike(f"^(?:{allowed})$") & _looks_random(one["value"])
-    )
+    found[ENTROPY] = F.filter(_matches(segmented, CANDIDATE), is_key)
 
     def sortable(kind: str) -> Column:
         rank, name = F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind")

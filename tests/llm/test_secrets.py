@@ -5,7 +5,10 @@ import random
 import re
 import string
 from collections import Counter
+from importlib.metadata import distributions
+from pathlib import Path
 
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +106,37 @@ def test_the_allow_list_suppresses_entropy_but_no_pattern(spark):
     assert found_in(spark, [f"token={RANDOM_KEY}"], allow_list=["q7Z.*"]) == [[("assign", 6, 37)]]
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters])
+def test_random_keys_of_letters_alone_are_found(spark, alphabet):
+    rng = random.Random(5)
+    found = found_in(spark, ["".join(rng.choices(alphabet, k=32)) for _ in range(200)])
+    assert found.count([("entropy", 0, 32)]) >= 190
+
+
+def test_harmless_addresses_identifiers_and_numbers_are_left_alone(spark):
+    harmless = ["https://developer.mozilla.org/en-US/docs/Web/API/HTMLCanvasElement", "3.14159265358979323846264338e-7"]
+    harmless += ["CanvasRenderingContext2D", "convertUTF8ToBase64String", "MAX_FILES_PER_TRIGGER_DEFAULT"]
+    assert found_in(spark, harmless) == [[]] * len(harmless)
+
+    descriptions = " ".join(package.read_text("METADATA") or "" for package in distributions())
+    urls = {url for url in re.findall(r"https?://[^\s)>\"'`\]]+", descriptions) if not re.search("[0-9a-f]{16}", url)}
+    sources = " ".join(path.read_text(encoding="utf-8") for path in Path(pyspark.__file__).parent.glob("*/*.py"))
+    for texts in (urls, set(re.findall(r"(?:def|class) (\w{20,})", sources))):
+        assert sum(map(bool, found_in(spark, texts))) < 0.01 * len(texts)
+
+
+def test_a_key_is_masked_alone_in_a_url_and_found_among_any_number_of_words(spark):
+    url = "https://hooks.example.test/services/Team/{}/send?signature={}"
+    signature = f"{RANDOM_KEY[:15]}/{RANDOM_KEY[15:]}"
+    table = documents(spark, [(1, url.format(RANDOM_KEY, signature)), (2, "some_harmless_words_" * 9 + RANDOM_KEY)])
+    assert rows_of(secrets.redact_secrets(table)) == [(1, url.format("[SECRET]", "[SECRET]")), (2, "[SECRET]")]
+
+
+def test_one_very_long_candidate_is_searched_to_its_end(spark):
+    texts = ["Z9" * 10_000 + RANDOM_KEY, "la" * 500_000, "LA" * 500_000, "Word" * 10_000 + RANDOM_KEY]
+    assert found_in(spark, texts) == [[("entropy", 0, 20_031)], [], [], [("entropy", 0, 40_031)]]
+
+
 def test_redaction_masks_overlaps_once_and_leaves_all_else(spark):
     leaky, masked = f'{RANDOM_KEY}\ufeff🙂 token = "{HEX_KEY}.x"', '[SECRET]\ufeff🙂 token = "[SECRET]"'
     rows = [*enumerate(ODD_TEXTS), (None, leaky), (9, leaky), (9, leaky)]
