@@ -8,6 +8,8 @@ import io
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
+from functools import partial
+from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -17,7 +19,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetledger.filesystem import Folder
-from fleetledger.llm.batches import per_text
 from fleetledger.llm.frames import attach, or_empty, releasing_shuffles
 from fleetledger.scratch import materialize
 
@@ -27,21 +28,31 @@ RECORD = """
     archive string, position long
 """
 
+_PACKED = "segment long, members binary"
 _CRLF = "\r\n"
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
 _BATCH_BYTES = 4 * 2**20
 
+# How a gzip member without a name or a time begins. No UTF-8 text has these bytes.
+_MEMBER_START = b"\x1f\x8b\x08\x00\x00\x00\x00\x00"
+
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 1000, pages_per_file: int = 10_000
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime,
+    min_revisit_bytes: int = 1000,
+    pages_per_file: int = 10_000,
+    bytes_per_file: int = 2**28,
 ) -> None:
     """Write a request, a response and a metadata record for each of ``pages`` (page_id, url, html).
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the greatest ``page_id``
     is the response, as are rows that tie with it. The others are revisits of it, without a payload.
-    The new ``folder`` gets ``.warc.gz`` files in which every record is its own gzip member. A reader holds
-    a whole file, and Spark opens none over 2 GB, so a task starts another after ``pages_per_file`` pages.
+    The new ``folder`` gets archives in which every record is its own gzip member. A task starts another, in
+    the next folder ``segment=N``, before one would exceed ``pages_per_file`` or ``bytes_per_file``; a larger
+    page gets a file to itself. They keep Spark's names until :func:`name_archives` is called.
 
     Null html is an empty payload and a null url is ``about:blank``. A null id is the smallest. A row
     that repeats another writes the same records again, under the same ids. Other columns are ignored.
@@ -60,30 +71,46 @@ def write_archives(
     with releasing_shuffles(pages.sparkSession):
         paired = attach(captures, F.col("digest"), materialize(repeated.select("digest", "original.*")), "original")
         request, response, metadata = _transaction(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
-        members = per_text(_gzip_members, "binary", response, request, metadata)
+        pack = partial(_packed, max_pages=pages_per_file, max_bytes=bytes_per_file)
+        packed = paired.select(F.array(request, response, metadata).alias("records")).mapInArrow(pack, _PACKED)
         # Spark's text writer passes bytes through and commits each file once, even if tasks are repeated.
-        writer = paired.select(members.cast("string")).write.option("maxRecordsPerFile", pages_per_file)
+        writer = packed.withColumn("members", F.col("members").cast("string")).write.partitionBy("segment")
         writer.text(folder, compression="none", lineSep="\0")
-    Folder(pages.sparkSession, folder).change_suffix(".txt", ".warc.gz")
+
+
+def name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files of :func:`write_archives` the suffix ``.warc.gz``, for tools that go by names.
+
+    That is a rename per file, and Spark does not split a file of that name.
+    """
+    Folder(spark, folder).change_suffix(".txt", ".warc.gz", within="segment=*")
 
 
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """A row of :data:`RECORD` for each record of the ``.warc`` and ``.warc.gz`` files at ``path``.
+    """A row of :data:`RECORD` for each record of the archives under ``path``.
 
-    A task unpacks one file at a time and follows the declared lengths, so a payload may look like a
-    record. ``payload_bytes`` and ``payload_digest`` (hex SHA-1) are measured on the stored bytes, and
-    are there even without ``payloads``. A damaged or cut-off file fails the job, which names it.
+    Those that :func:`write_archives` has left are split between their gzip members, so they may have any size.
+    A ``.warc`` or ``.warc.gz`` file is held whole by one task. ``position`` orders a file's records, with gaps.
+    The declared lengths are followed, so a payload may look like a record. ``payload_bytes`` and
+    ``payload_digest`` (hex SHA-1) are measured on the stored bytes, and are there even without ``payloads``.
+    A damaged or cut-off file fails the job, which names it.
     """
     layout = to_arrow_schema(StructType.fromDDL(RECORD))
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                records = _parse_archive(name, content.as_buffer(), payloads)
-                yield from (pa.RecordBatch.from_pylist(rows, layout) for rows in _in_batches(records))
+        pieces = (one for batch in batches for one in zip(batch["split"].to_pylist(), batch["content"], strict=True))
+        for split, own in groupby(pieces, lambda piece: piece[0]):
+            name, start = split["file_path"], split["file_block_start"]
+            records = (record for _, content in own for record in _parse_archive(name, content.as_buffer(), payloads))
+            placed = ({**record, "archive": name, "position": place} for place, record in enumerate(records, start))
+            yield from (pa.RecordBatch.from_pylist(rows, layout) for rows in _in_batches(placed))
 
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("path", "content").mapInArrow(parsed, RECORD)
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    reader = spark.read.schema("rest string").options(encoding="ISO-8859-1", lineSep=_MEMBER_START.decode("latin-1"))
+    members = reader.text(path, pathGlobFilter="part-*.txt", recursiveFileLookup=True).where("rest != ''")
+    restored = members.select(split, F.concat(F.lit(_MEMBER_START), F.col("rest").cast("binary")))
+    return files.select(split, "content").union(restored).mapInArrow(parsed, RECORD)
 
 
 def named_field(fields: Column, name: str) -> Column:
@@ -154,22 +181,28 @@ def _transaction(date: str) -> tuple[Column, Column, Column]:
     )
 
 
-def _gzip_members(responses: pa.Array, requests: pa.Array, metadata: pa.Array) -> pa.Array:
-    """Each capture's records compressed, less a final zero byte that the writer adds as its line end.
+def _packed(batches: Iterator[pa.RecordBatch], max_pages: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Each capture's ``segment`` and compressed records, less a final zero byte that the writer adds as its line end.
 
     A member ends with the high byte of its length, which is zero below 16 MiB. Metadata is far below that.
     """
-    captures = zip(requests.to_pylist(), responses.to_pylist(), metadata.to_pylist(), strict=True)
-    packed = (b"".join(gzip.compress(record, compresslevel=1, mtime=0) for record in capture) for capture in captures)
-    return pa.array([members[:-1] for members in packed], pa.binary())
+    segment = pages = size = 0
+    for batch in batches:
+        rows = []
+        for records in batch["records"]:
+            members = b"".join(gzip.compress(record, compresslevel=1, mtime=0) for record in records.as_py())
+            if pages == max_pages or (pages and size + len(members) > max_bytes):
+                segment, pages, size = segment + 1, 0, 0
+            pages, size = pages + 1, size + len(members)
+            rows.append({"segment": segment, "members": members[:-1]})
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _parse_archive(name: str, content: pa.Buffer, payloads: bool) -> Iterator[dict]:
     zipped = content[:2].to_pybytes() == b"\x1f\x8b"
     stream = io.BufferedReader(pa.input_stream(content, compression="gzip" if zipped else None), 2**16)
     try:
-        for position, (header, block) in enumerate(_split_records(stream)):
-            yield {**_describe(header, block, payloads), "archive": name, "position": position}
+        yield from (_describe(header, block, payloads) for header, block in _split_records(stream))
     except (OSError, ValueError, KeyError) as error:
         raise ValueError(f"{name} is no readable WARC file: {error!r}") from error
 

@@ -8,13 +8,14 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from fleetledger.llm.queries import archived_pages
 from fleetledger.llm.warc_captures import assemble_captures
-from fleetledger.llm.warc_files import read_records, write_archives
+from fleetledger.llm.warc_files import name_archives, read_records, write_archives
 from fleetledger.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, with_clutter
-from tests.support import arrow_table, assert_same_rows, frame, rows_of, utc
+from tests.llm.corpus import ODD_TEXTS, prose, with_clutter
+from tests.support import arrow_table, assert_same_rows, frame, rows_of, settings, utc
 
 PAGES = "page_id long, url string, html string"
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
@@ -39,8 +40,9 @@ def test_each_record_is_a_gzip_member_and_payloads_come_back_whole(spark, tmp_pa
     pages = frame(spark, PAGES, [(n, f"http://a.test/{n} x\r\n", html) for n, html in enumerate(htmls)])
     write_archives(with_clutter(pages, "digest", "payload", "original"), str(tmp_path / "out"), utc("2026-01-02T03:04"))
 
+    name_archives(spark, str(tmp_path / "out"))
     members = []
-    for path in (tmp_path / "out").glob("*.warc.gz"):
+    for path in (tmp_path / "out").rglob("*.warc.gz"):
         rest = path.read_bytes()
         while rest:
             members.append((unpacker := zlib.decompressobj(31)).decompress(rest))
@@ -63,6 +65,19 @@ def test_a_large_partition_is_written_as_several_whole_archives(spark, tmp_path)
     assert sorted(row["count"] for row in records.groupBy("archive").count().collect()) == [6, 12, 12]
 
 
+def test_archives_roll_by_bytes_and_each_is_read_by_several_tasks(spark, tmp_path):
+    htmls = [prose(n, 20_000 if n == 7 else 300) for n in range(60)]
+    pages = frame(spark, PAGES, [(n, f"http://a.test/{n}", html) for n, html in enumerate(htmls)]).coalesce(1)
+    write_archives(pages, str(tmp_path / "out"), utc("2026-01-02T03:04"), bytes_per_file=40_000)
+    *usual, oversized = sorted(path.stat().st_size for path in (tmp_path / "out").rglob("part-*"))
+    assert 35_000 < max(usual) <= 40_000 < oversized
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 9001}):
+        records = read_records(spark, str(tmp_path / "out")).withColumn("task", F.spark_partition_id())
+        responses = rows_of(records.where("record_type = 'response'"), "archive", "position", "payload", "task")
+    assert [row[2].decode() for row in responses] == htmls
+    assert len({row[3] for row in responses}) > 2 * len(usual)
+
+
 def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path):
     first = [record("warcinfo", "i"), record("request", "q1", "r1"), record("response", "r2", "q2", block=b"\xff\x00")]
     second = [record("response", "r1"), record("request", "q2"), first[1], record("resource", "r3")]
