@@ -21,13 +21,14 @@ SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_re
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
-# The prior counts as at least one document of each host, and as at most a thousand.
-_WEAKEST_PRIOR, _STRONGEST_PRIOR = 1.0, 1000.0
-
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits. A host must pass at least ``min_host_pass_ratio`` times as often as the average host."""
+    """The limits. A host must pass at least ``min_host_pass_ratio`` times as often as the average host.
+
+    ``prior_strength`` bounds how many documents of each host the fitted prior may count as. Where hosts
+    differ by chance alone the fit is infinite, and no host could ever outweigh it.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -35,6 +36,7 @@ class Rules:
     max_dup_line_share: float = 0.5
     mean_word_length: tuple[float, float] = (2, 15)
     min_host_pass_ratio: float = 0.5
+    prior_strength: tuple[float, float] = (1.0, 1000.0)
 
     def broken(self, signals: Column) -> Column:
         """The names of the rules that a document with these :func:`text_signals` fails."""
@@ -99,13 +101,13 @@ def host_verdicts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     failed = F.size(rules.broken(F.col("signals"))) > 0
     counts = [F.count("*").alias("n_documents"), F.count_if("failed").alias("n_failed")]
     hosts = materialize(measured.select("host", failed.alias("failed")).groupBy("host").agg(*counts))
-    prior = fit_prior(hosts.where("host IS NOT NULL"))
+    prior = fit_prior(hosts.where("host IS NOT NULL"), rules)
     rate = (F.col("n_failed") + prior.mean * prior.strength) / (F.col("n_documents") + prior.strength)
     rejected = F.isnotnull("host") & (1 - rate < rules.min_host_pass_ratio * (1 - prior.mean))
     return hosts.withColumns({"failure_rate": rate, "rejected": rejected})
 
 
-def fit_prior(hosts: DataFrame) -> BetaPrior:
+def fit_prior(hosts: DataFrame, rules: Rules = Rules()) -> BetaPrior:
     """Fit by moments: rates vary by chance, more so in small hosts, and the rest is the prior's variance.
 
     Each host counts once, so one that holds a third of the corpus does not set the norm.
@@ -114,11 +116,12 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
     moments = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_documents"))).first()
     # Rounding hides the order in which the partitions were added up.
     mean, variance, chance = (round(moment or 0.0, 10) for moment in moments)
+    weakest, strongest = rules.prior_strength
     excess = variance - mean * (1 - mean) * chance
     if excess <= 0 or chance == 1:
-        return BetaPrior(mean, _STRONGEST_PRIOR)
+        return BetaPrior(mean, strongest)
     strength = mean * (1 - mean) * (1 - chance) / excess - 1
-    return BetaPrior(mean, min(max(strength, _WEAKEST_PRIOR), _STRONGEST_PRIOR))
+    return BetaPrior(mean, min(max(strength, weakest), strongest))
 
 
 def _count_signals(texts: pa.Array) -> pa.StructArray:

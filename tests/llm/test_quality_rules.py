@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetledger.llm.quality_rules import fit_prior, keep_good_documents, text_signals
+from fleetledger.llm.quality_rules import Rules, fit_prior, judge, keep_good_documents, text_signals
 from fleetledger.llm.queries import quality_verdicts
+from fleetledger.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_kept, documents, prose, with_clutter, words_of
 from tests.support import frame, rows_of
 
@@ -58,6 +59,29 @@ def test_a_large_bad_host_is_rejected_but_not_a_small_one_with_a_like_rate(spark
     assert_clutter_kept(kept, "host", "signals", "ban", "rejected", "ban__own_key")
 
 
+@pytest.mark.parametrize("bounds", [(1, 1000), (50, 60)])
+def test_shrunk_rates_equal_a_plain_fit_and_odd_rows_get_a_verdict(spark, bounds):
+    hosts = {"a": (30, 2), "b": (8, 4), "": (1, 3), "d": (3, 27), "e": (20, 0), None: (1, 6)}
+    sizes, failures = np.array([(good + bad, bad) for host, (good, bad) in hosts.items() if host is not None]).T
+    mean, chance = np.mean(failures / sizes), np.mean(1 / sizes)
+    fitted = mean * (1 - mean) * (1 - chance) / (np.var(failures / sizes, ddof=1) - mean * (1 - mean) * chance) - 1
+    strength = np.clip(fitted, *bounds)
+
+    texts = {host: [prose(1, 60)] * good + (ODD_TEXTS * 5)[:bad] for host, (good, bad) in hosts.items()}
+    table = documents(spark, [(None, text, host) for host, own in texts.items() for text in own], ", host string")
+    names = ("failed", "rejected", "n_documents", "host_verdict_own_key")
+    measured = materialize(table.withColumn("signals", text_signals(F.col("text"))))
+    judged = judge(with_clutter(measured, "kept", "host_verdict", *names), Rules(prior_strength=bounds))
+    verdicts = judged.groupBy("host", "host_verdict.failure_rate").agg(F.count_if("kept")).collect()
+    assert len(verdicts) == len(hosts)
+    for host, rate, kept in verdicts:
+        good, bad = hosts[host]
+        assert rate == pytest.approx((bad + mean * strength) / (good + bad + strength))
+        assert kept == (0 if host is not None and 1 - rate < (1 - mean) / 2 else good)
+    assert_clutter_kept(judged, *names)
+    assert judge(measured.limit(0)).isEmpty()
+
+
 def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     rng = np.random.default_rng(0)
     sizes = rng.integers(1, 200, 4000)
