@@ -111,3 +111,7 @@ def test_flat_logs_are_read_back_turn_for_turn(spark, sample):
 
     turns = with_clutter(frame(spark, TURNS, rows), "message_id", "score")
     assert_same_rows(rows_of(conversation_digests(turns).drop("formatted_chars")), expected)
+
+
+def test_a_flat_log_without_rows_gives_no_conversation(spark):
+    assert conversation_digests(frame(spark, TURNS, [])).isEmpty()

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from fleetledger.llm.frames import document_key
 from fleetledger.llm.mixing import Mix, allot_copies, listed_weights, mix_documents, rotating_weights
 from fleetledger.llm.queries import TRAINING_MIX, source_mix
 from tests.llm.corpus import assert_clutter_kept, documents, with_clutter, words_of
@@ -50,6 +51,24 @@ def test_odd_sources_meet_their_targets_alike_in_any_partitioning(spark):
     assert rows_of(allot_copies(table.repartition(7), TRAINING_MIX)) == rows_of(allotted)
 
 
+def test_the_sample_equals_plain_pareto_order_sampling(spark):
+    rng = random.Random(2)
+    sizes = {n: rng.randint(1, 300) for n in range(300)}
+    table = documents(spark, [(n, "w " * size, "only") for n, size in sizes.items()], SOURCE)
+    draws = rows_of(table, "doc_id", F.xxhash64(document_key(), F.lit(0)))
+    uniform = {n: 1 - ((bits % 2**64 >> 12) + 0.5) / 2**52 for n, bits in draws}
+    rest = 0.4 * sum(sizes.values())
+    scale = rest / sum(size * size.bit_length() for size in sizes.values())
+
+    def odds(probability):
+        return probability / (1 - probability)
+
+    copies = {}
+    for n in sorted(sizes, key=lambda n: odds(uniform[n]) / odds(scale * sizes[n].bit_length())):
+        copies[n], rest = 1 + (sizes[n] / 2 <= rest), rest - sizes[n]
+    assert dict(rows_of(allot_copies(table, Mix(rotating_weights(1), volume=1.4)), "doc_id", "copies")) == copies
+
+
 def test_inclusion_follows_importance_and_stops_at_certainty(spark):
     rows = [(n, "w " * (1, 2, 1, 2, 10)[n % 5], "only") for n in range(10_000)]
     mix = Mix(rotating_weights(1), volume=26 / 32, importance=lambda size: size)

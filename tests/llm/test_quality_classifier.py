@@ -20,6 +20,31 @@ def test_every_run_of_bytes_lies_whole_in_a_chunk():
     assert np.add.reduceat(chunks.shares, chunks.firsts).ravel() == pytest.approx([1, 1])
 
 
+def test_scores_of_odd_texts_equal_a_forward_pass_in_plain_loops(spark):
+    rng = np.random.default_rng(1)
+    network = ByteNetwork.untrained(rng)
+    network.output_weights[:] = rng.normal(0, 0.3, network.output_weights.shape)
+
+    def response(weights, run):
+        return sum(weights[place] @ network.embedding[byte] for place, byte in enumerate(run.ljust(WIDTH, b"\xff")))
+
+    def probability(text):
+        length, features = max(len(text), 1), []
+        for weights in network.filters:
+            mean, maximum, echo = 0, -np.inf, 0
+            for start in range(0, length, STRIDE):
+                *_, second, peak = sorted(response(weights, text[start + at :][:WIDTH]) for at in range(STRIDE))
+                share = min(length - start, STRIDE) / length
+                mean, maximum, echo = mean + share * peak, max(maximum, peak), echo + 8 * share * (peak - second < 1e-5)
+            features.append((mean, maximum, echo))
+        hidden = np.tanh(np.transpose(features).ravel() @ network.hidden_weights + network.hidden_bias)
+        return 1 / (1 + np.exp(-hidden @ network.output_weights - network.output_bias[0]))
+
+    texts = [*ODD_TEXTS, "ab" * STRIDE, prose(1, 60)]
+    scores = rows_of(with_quality_score(documents(spark, list(enumerate(texts))), network), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx([probability((t or "").encode()) for t in texts], abs=1e-4)
+
+
 def test_the_gradient_equals_finite_differences():
     rng = np.random.default_rng(0)
     network = ByteNetwork.untrained(rng)
