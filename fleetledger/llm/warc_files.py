@@ -9,16 +9,20 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetledger.filesystem import Folder
+from fleetledger.llm.batches import flat_bytes
 from fleetledger.llm.frames import attach, or_empty, releasing_shuffles
 from fleetledger.scratch import materialize
 
@@ -29,6 +33,7 @@ RECORD = """
 """
 
 _PACKED = "segment long, members binary"
+_SPLIT = ("file_path", "file_block_start")
 _CRLF = "\r\n"
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
@@ -98,19 +103,17 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     layout = to_arrow_schema(StructType.fromDDL(RECORD))
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (one for batch in batches for one in zip(batch["split"].to_pylist(), batch["content"], strict=True))
-        for split, own in groupby(pieces, lambda piece: piece[0]):
-            name, start = split["file_path"], split["file_block_start"]
-            records = (record for _, content in own for record in _parse_archive(name, content.as_buffer(), payloads))
+        for (name, start), own in groupby(_stretches(batches), itemgetter(0)):
+            records = (record for _, content in own for record in _parse_archive(name, content, payloads))
             placed = ({**record, "archive": name, "position": place} for place, record in enumerate(records, start))
             yield from (pa.RecordBatch.from_pylist(rows, layout) for rows in _in_batches(placed))
 
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    split = [f"_metadata.{name}" for name in _SPLIT]
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     reader = spark.read.schema("rest string").options(encoding="ISO-8859-1", lineSep=_MEMBER_START.decode("latin-1"))
     members = reader.text(path, pathGlobFilter="part-*.txt", recursiveFileLookup=True).where("rest != ''")
-    restored = members.select(split, F.concat(F.lit(_MEMBER_START), F.col("rest").cast("binary")))
-    return files.select(split, "content").union(restored).mapInArrow(parsed, RECORD)
+    restored = members.select(*split, F.concat(F.lit(_MEMBER_START), F.col("rest").cast("binary")))
+    return files.select(*split, "content").union(restored).mapInArrow(parsed, RECORD)
 
 
 def named_field(fields: Column, name: str) -> Column:
@@ -198,6 +201,15 @@ def _packed(batches: Iterator[pa.RecordBatch], max_pages: int, max_bytes: int) -
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.Buffer]]:
+    """Each batch's ``content`` by file and split. Members lie end to end in memory, and are unpacked as one stream."""
+    for batch in batches:
+        data, bounds = flat_bytes(batch["content"])
+        ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in _SPLIT))
+        for first, end in pairwise([0, *ends]):
+            yield [batch[name][first].as_py() for name in _SPLIT], pa.py_buffer(data[bounds[first] : bounds[end]])
+
+
 def _parse_archive(name: str, content: pa.Buffer, payloads: bool) -> Iterator[dict]:
     zipped = content[:2].to_pybytes() == b"\x1f\x8b"
     stream = io.BufferedReader(pa.input_stream(content, compression="gzip" if zipped else None), 2**16)
