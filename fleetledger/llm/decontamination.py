@@ -2,7 +2,7 @@
 
 The test items' n-grams are broadcast as a hash table. Every window of every document is probed
 against it as the text is scanned, and a hit counts only if the words themselves are equal. Only the
-hits are shuffled.
+hits are shuffled. Items often share a prompt, so a hit names the list of its items by a digest.
 
 For matching, A-Z are lower-cased, and a word is a run of ASCII letters and digits and of anything
 beyond ASCII. An item with fewer words than an n-gram is one n-gram, unless it has none.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.frames import attach, document_key, or_empty, spare_name
 from fleetledger.llm.spans import bind, covered, gaps, merged, span
+from fleetledger.operators.joins import lookup
 from fleetledger.scratch import materialize, materialize_and_measure
 
 # All of ASCII but its letters and digits.
@@ -48,7 +49,7 @@ def with_contamination(
     Its fields are ``n_words``, ``n_hit``, ``spans`` (the hit words, as disjoint ranges of word numbers),
     ``item_ids`` (sorted and distinct) and ``contaminated``. Null and empty texts have no words and are
     clean, as is everything if there are no items. Each row gets the result for its own text, even if
-    its id is null or repeated. An item without an id still causes hits, but is not listed.
+    its id is null or repeated. Items without an id are listed as one, a null that comes first.
     """
     count = spare_name(documents, f"{name}_words")
     counted = documents.withColumn(count, F.regexp_count(or_empty("text"), F.lit(f"[^{_SEPARATORS}]+")).cast("long"))
@@ -61,7 +62,8 @@ def with_contamination(
         F.coalesce(hits["item_ids"], F.array()).alias("item_ids"),
         F.coalesce(hits["contaminated"], F.lit(False)).alias("contaminated"),
     )
-    return attach(counted, document_key(), _hits(documents, items, matching), name).withColumn(name, result).drop(count)
+    listed = _hits_with_items(documents, items, matching)
+    return attach(counted, document_key(), listed, name).withColumn(name, result).drop(count)
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -93,10 +95,26 @@ def normalised_words(text: Column) -> Column:
 
 def _hits(documents: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """A table with one row per distinct document that has a hit."""
-    stored_bytes = 64 + F.octet_length("gram") + 16 * F.size("item_ids")
-    grams, measured = materialize_and_measure(
-        _distinct_grams(items, matching.gram_words), bytes=F.sum(stored_bytes), widths=F.collect_set("width")
-    )
+    grams = _item_grams(items.select("text"), matching.gram_words).distinct()
+    return _search(documents, grams.withColumn("owners", F.lit(None).cast("binary")), matching)
+
+
+def _hits_with_items(documents: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """:func:`_hits` with ``item_ids``, which are looked up once for each document and distinct list of ``owners``."""
+    ids = F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids")
+    listed = _item_grams(items.select("item_id", "text"), matching.gram_words).groupBy("gram", "width").agg(ids)
+    grams = materialize(listed.withColumn("owners", F.unhex(F.md5(F.to_json("item_ids")))))
+    hits = _search(documents, grams.drop("item_ids"), matching)
+
+    lists = grams.select("owners", "item_ids").distinct()
+    named = lookup(hits.select("key", F.explode("owners").alias("owners")), lists, ["owners"], "left")
+    all_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
+    return materialize(hits.drop("owners").join(named.groupBy("key").agg(all_ids), "key"))
+
+
+def _search(documents: DataFrame, grams: DataFrame, matching: Matching) -> DataFrame:
+    stored_bytes = 96 + F.octet_length("gram")
+    grams, measured = materialize_and_measure(grams, bytes=F.sum(stored_bytes), widths=F.collect_set("width"))
     tables = math.ceil((measured["bytes"] or 1) / matching.broadcast_bytes)
     widths = sorted(measured["widths"]) or [matching.gram_words]
     hashes = F.array(*_window_hashes(F.split("gram", " "), F.lit(0), widths))
@@ -108,25 +126,23 @@ def _hits(documents: DataFrame, items: DataFrame, matching: Matching) -> DataFra
     gathered = (
         reduce(DataFrame.union, found)
         .groupBy("key", "n_words")
-        .agg(
-            merged(F.collect_set("span")).alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        )
+        .agg(merged(F.collect_set("span")).alias("spans"), F.collect_set("owners").alias("owners"))
         .withColumn("n_hit", covered(F.col("spans")))
     )
     contaminated = 100 * F.col("n_hit") >= matching.min_hit_percent * F.col("n_words")
     return materialize(gathered.withColumn("contaminated", contaminated))
 
 
-def _distinct_grams(items: DataFrame, gram_words: int) -> DataFrame:
-    worded = items.select("item_id", normalised_words(F.col("text")).alias("words")).where("size(words) > 0")
+def _item_grams(items: DataFrame, gram_words: int) -> DataFrame:
+    """Each ``gram`` of each item's text, with its ``width`` and the item's other columns."""
+    others = [name for name in items.columns if name != "text"]
+    worded = items.select(*others, normalised_words(F.col("text")).alias("words")).where("size(words) > 0")
     width = F.least(F.size("words"), F.lit(gram_words))
     firsts = F.sequence(F.lit(0), F.size("words") - width)
     grams = F.transform(firsts, lambda start: _window_text(F.col("words"), start, width, gram_words))
-    listed = worded.select("item_id", width.alias("width"), grams.alias("grams"))
+    listed = worded.select(*others, width.alias("width"), grams.alias("grams"))
     # For a plain explode Spark infers a filter, in which the text would be split anew for every word of every n-gram.
-    single = listed.select("item_id", "width", F.explode_outer("grams").alias("gram"))
-    return single.groupBy("gram", "width").agg(F.collect_set("item_id").alias("item_ids"))
+    return listed.select(*others, "width", F.explode_outer("grams").alias("gram"))
 
 
 def _window_text(words: Column, start: Column, width: Column, widest: int) -> Column:
@@ -146,4 +162,4 @@ def _scan(documents: DataFrame, grams: DataFrame, widths: Sequence[int]) -> Data
     same_words = _window_text(words, start, F.col("width"), max(widths)) == F.col("gram")
     verified = windows.join(F.broadcast(grams), "hash").where(same_words)
     hit = span(start, start + F.col("width"))
-    return verified.select("key", F.size(words).cast("long").alias("n_words"), hit.alias("span"), "item_ids")
+    return verified.select("key", F.size(words).cast("long").alias("n_words"), hit.alias("span"), "owners")

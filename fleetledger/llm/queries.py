@@ -91,7 +91,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much of it occurs in the benchmark, and in which items."""
+    """Per document, how much of it occurs in the benchmark, and in which items.
+
+    A null item id counts in ``n_items`` but has no text, so it adds nothing to the digest.
+    """
     documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return with_contamination(documents, items, name="found").selectExpr(
         "doc_id",

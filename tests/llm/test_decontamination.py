@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from fleetledger.llm import decontamination
 from fleetledger.llm.decontamination import Matching, cut_contaminated_spans, drop_contaminated, with_contamination
 from fleetledger.llm.queries import benchmark_overlap
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_kept, assert_no_python, documents, prose, sha256, with_clutter
@@ -29,8 +30,9 @@ def overlaps(rows, items, width=13):
         for at, window in ((at, words[at : at + n]) for at in range(len(words)) for n in widths):
             if window in owners:
                 hit.update(range(at, at + len(window)))
-                found |= owners[window] - {None}
-        yield doc_id, len(words), len(hit), tuple(sorted(found)), bool(hit) and 20 * len(hit) >= len(words)
+                found |= owners[window]
+        ids = tuple(sorted(found, key=lambda item_id: (item_id is not None, item_id)))
+        yield doc_id, len(words), len(hit), ids, bool(hit) and 20 * len(hit) >= len(words)
 
 
 def measured(spark, rows, items, matching=Matching()):
@@ -71,6 +73,16 @@ def test_dropping_and_cutting_leave_all_else_alone(spark):
         assert_clutter_kept(result, *names)
 
 
+def test_a_prompt_that_thousands_of_items_share_is_not_listed_with_every_hit(spark, monkeypatch):
+    scans, scan = [], decontamination._scan
+    monkeypatch.setattr(decontamination, "_scan", lambda *inputs: scans.append(scan(*inputs)) or scans[-1])
+    items = [(n, f"{prose('prompt', 20)} {prose(n, 5)}") for n in range(2000)]
+    rows = [(n, f"{prose(-n, 9)} {prose('prompt', 20)}") for n in range(1, 30)]
+    assert measured(spark, rows, items) == [(n, 29, 20, tuple(range(2000)), True) for n, _ in rows]
+    assert scans[0].selectExpr("max(len(to_json(struct(*))))").first()[0] < 200
+    assert drop_contaminated(documents(spark, rows), frame(spark, ITEMS, items).drop("item_id")).isEmpty()
+
+
 def test_empty_tables(spark):
     assert measured(spark, [], [(1, "a b")]) == []
     assert measured(spark, [(1, "a b")], []) == [(1, 2, 0, (), False)]

@@ -28,7 +28,7 @@ def test_results_reach_a_row_that_is_a_third_of_the_corpus_through_many_tasks(sp
 
 
 def test_windows_are_probed_in_the_loop_that_makes_them(spark):
-    grams = frame(spark, "gram string, width int, item_ids array<long>, hash long", [("a b", 2, [1], 0)])
+    grams = frame(spark, "gram string, width int, owners binary, hash long", [("a b", 2, b"1", 0)])
     table = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         plan = final_plan(decontamination._scan(table, grams, [2, 13]))
