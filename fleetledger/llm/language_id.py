@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetledger.functions.evaluation import once
 from fleetledger.llm.batches import per_text
 from fleetledger.llm.gram_vectors import GramSpace, cluster
 from fleetledger.operators.joins import lookup
@@ -122,14 +123,17 @@ def _inverse_frequencies(known: DataFrame, space: GramSpace) -> np.ndarray:
 def _chosen_draws(drawn: DataFrame, training: Training) -> DataFrame:
     """The texts to cluster, chosen by hash and size so that no other text is shuffled.
 
-    Those with an odd hash are left for the radii, unless a language has no other.
+    Texts are dealt by hash to ``max_examples`` seats per language, and the least hash takes each seat, so no
+    task sees more of a language than that. Odd hashes are left for the radii, unless a language has no other.
     """
-    sizes = drawn.groupBy("lang", "draw").agg(F.max(F.octet_length("text")).alias("bytes"))
-    odd = F.col("draw") % 2 != 0
-    first = top_per_key(sizes, ["lang"], [odd, "draw"], training.max_examples).where(~odd | (F.col("rank") == 1))
-    before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("draw")) - F.col("bytes")
-    fitting = first.withColumn("before", before).where(F.col("before") < training.max_example_bytes)
-    chosen, measured = materialize_and_measure(fitting, languages=F.count_if(F.col("rank") == 1))
+    entrant = once(F.expr("struct(draw % 2 != 0 AS odd, draw, octet_length(text) AS bytes)")).alias("entrant")
+    seat = F.pmod(F.shiftright("entrant.draw", 1), F.lit(training.max_examples))
+    winners = drawn.select("lang", entrant).groupBy("lang", seat).agg(F.min("entrant").alias("winner"))
+    seated = winners.select("lang", "winner.*")
+    before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("odd", "draw")) - F.col("bytes")
+    fits = f"before = 0 OR (NOT odd AND before < {training.max_example_bytes})"
+    fitting = seated.withColumn("before", before).where(fits)
+    chosen, measured = materialize_and_measure(fitting, languages=F.count_if(F.col("before") == 0))
 
     model_bytes = measured["languages"] * training.centroids_per_language * training.space.size * 4
     if model_bytes > training.max_model_bytes:
