@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.install_time import ZONE_OFFSETS
@@ -20,6 +20,7 @@ from fleetledger.operators.keyed import upsert
 from fleetledger.plans.inventory import ledger, rows
 from fleetledger.plans.inventory.rows import Zones
 from fleetledger.plans.runs import RunBatch, epoch_micros
+from fleetledger.session import concurrently
 from fleetledger.sinks.store import Store
 
 Shape = Callable[[DataFrame, Sequence[str], Zones], DataFrame]
@@ -70,26 +71,15 @@ class CurrentTable:
         stored = self._stored(store, incoming)
         superseded = RunBatch(batch.runs[: -len(series.runs)])
         surviving = stored.where(F.lit(not superseded) & (F.col("snapshot_date") == batch.last.snapshot_date))
-
-        def contender(is_new: bool) -> list[Column]:
-            return [F.struct("*").alias("row"), F.struct(F.lit(is_new), *self.write_order).alias("turn")]
-
-        bit = ledger.run_bit(batch)
-        mentions = [
-            incoming.select("doc_id", *contender(True), bit.alias("bits"), F.lit(1).alias("writes")),
-            surviving.select("doc_id", *contender(False)),
-            stored.select("doc_id", ledger.stored_bit(batch).alias("bits")),
-            self.keys(superseded.select(records).withColumn("bits", bit)),
-        ]
-        # One shuffle both picks each key's winner and tells in which runs the key came and went.
-        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mentions)
-        keys = together.groupBy("doc_id").agg(
-            F.max_by("row", "turn").alias("row"), F.bit_or("bits").alias("bits"), F.sum("writes").alias("writes")
-        )
-        counts = Observation()
-        counted = keys.observe(counts, F.sum("writes").alias("sent"), *ledger.turnover_counts(batch))
-        store.replace(self.name, counted.where("row IS NOT NULL").select("row.*"))
-        return Written(counts.get["sent"] or 0, ledger.Turnover(counts.get["removed"], counts.get["stored"]))
+        winners = upsert(surviving, incoming, ["doc_id"], self.write_order)
+
+        # In which runs each key came and went is told apart from its row, so that no superseded key is sorted.
+        listed = self.keys(batch.select(records).withColumn("bits", ledger.run_bit(batch)))
+        mentions = listed.union(stored.select("doc_id", ledger.stored_bit(batch), F.lit(0)))
+        keys = mentions.groupBy("doc_id").agg(F.bit_or("bits").alias("bits"), F.sum("writes").alias("writes"))
+        totals = keys.agg(F.sum("writes").alias("sent"), *ledger.turnover_counts(batch))
+        counts, _ = concurrently(store.spark, totals.first, partial(store.replace, self.name, winners))
+        return Written(counts.sent or 0, ledger.Turnover(counts.removed, counts.stored))
 
     def accumulate(self, store: Store, records: DataFrame, decisive: DataFrame) -> Written:
         """Upsert undated ``records``, of which only the ``decisive`` can win a key, and remove nothing."""
