@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import Words, numbered_values, per_text, ragged
-from fleetledger.llm.frames import attach, spare_name
+from fleetledger.llm.frames import attach
+from fleetledger.operators.joins import lookup
 from fleetledger.scratch import materialize
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -82,14 +83,14 @@ def keep_good_documents(documents: DataFrame, host: Column, rules: Rules = Rules
     """The documents that break no rule and whose ``host`` is not rejected, with their columns unchanged.
 
     ``host`` may be a column such as the source, or the domain that ``try_parse_url`` takes from an address.
-    Null and empty texts are too short. Repeated rows stay or go together. The texts are measured
-    once for the verdicts and again for the filter, which costs less than shuffling them to their counts.
+    Null and empty texts are too short. Repeated rows stay or go together. Each text is measured once:
+    the rows that pass wait beside their signals in a scratch table until their host has been judged.
     """
-    signals = text_signals(F.col("text"))
-    verdicts = host_verdicts(documents.select(host.alias("host"), signals.alias("signals")), rules)
-    passing, ban = documents.where(F.size(rules.broken(signals)) == 0), spare_name(documents, "ban")
-    banned = materialize(verdicts.where("rejected").select("host", "rejected"))
-    return attach(passing, host, banned, ban).where(F.isnull(ban)).drop(ban)
+    signals, passes = text_signals(F.col("text")), F.size(rules.broken(F.col("signals"))) == 0
+    packed = documents.select(host.alias("host"), signals.alias("signals"), F.struct("*").alias("row"))
+    measured = materialize(packed.withColumn("row", F.when(passes, F.col("row"))))
+    banned = materialize(host_verdicts(measured, rules).where("rejected").select("host"))
+    return lookup(measured.where(passes), banned, ["host"], "left_anti").select("row.*")
 
 
 def host_verdicts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:

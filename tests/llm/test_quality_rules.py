@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetledger.llm import quality_rules
 from fleetledger.llm.quality_rules import Rules, fit_prior, judge, keep_good_documents, text_signals
 from fleetledger.llm.queries import quality_verdicts
 from fleetledger.scratch import materialize
@@ -59,6 +60,20 @@ def test_a_large_bad_host_is_rejected_but_not_a_small_one_with_a_like_rate(spark
     assert_clutter_kept(kept, "host", "signals", "ban", "rejected", "ban__own_key")
 
 
+def test_filtering_measures_each_text_once(spark, monkeypatch):
+    measured, count_signals = spark.sparkContext.accumulator(0), quality_rules._count_signals
+
+    def counting(texts):
+        measured.add(len(texts))
+        return count_signals(texts)
+
+    monkeypatch.setattr(quality_rules, "_count_signals", counting)
+    rows = [(n, prose(n, 60 if n % 4 else 10)) for n in range(40)]
+    kept = keep_good_documents(documents(spark, rows), F.col("doc_id") % 3)
+    assert rows_of(kept) == [row for row in rows if row[0] % 4]
+    assert measured.value == len(rows)
+
+
 @pytest.mark.parametrize("bounds", [(1, 1000), (50, 60)])
 def test_shrunk_rates_equal_a_plain_fit_and_odd_rows_get_a_verdict(spark, bounds):
     hosts = {"a": (30, 2), "b": (8, 4), "": (1, 3), "d": (3, 27), "e": (20, 0), None: (1, 6)}
