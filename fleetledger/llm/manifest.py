@@ -10,15 +10,17 @@ Proofs come from a pass down, in which each block gets the proof of its own top
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetledger.filesystem import Folder
 from fleetledger.llm.frames import releasing_shuffles
 from fleetledger.llm.midstate_trees import Parent, fold, parent_levels, path_of_proof, paths_from_bottom, top_digest
 from fleetledger.operators.joins import lookup
@@ -26,6 +28,7 @@ from fleetledger.operators.ordered import sort_groups
 from fleetledger.scratch import materialize, materialize_and_measure
 
 _PROOF = "array<struct<slot: int, siblings: array<string>>>"
+_HEAD_FILE = "manifest.json"
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,28 @@ class Manifest:
     shard_tiers: Sequence[DataFrame]
     top_tiers: Sequence[DataFrame]
 
+    def save(self, path: str) -> None:
+        """Write the manifest to the new folder ``path``. Its head, with the layout and the root, comes last."""
+        folder = Folder(self.shard_tiers[0].sparkSession, path)
+        trees = {"shard": self.shard_tiers, "top": self.top_tiers}
+        for tree, tiers in trees.items():
+            for number, tier in enumerate(tiers):
+                tier.write.parquet(folder.path(f"{tree}-{number}"))
+        heights = {tree: len(tiers) for tree, tiers in trees.items()}
+        folder.publish_text(_HEAD_FILE, json.dumps({"layout": asdict(self.layout), "root": self.root, **heights}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Manifest:
+        """Read what :meth:`save` wrote. Compare its ``root`` with one that was kept elsewhere, to trust the rest."""
+        folder = Folder(spark, path)
+        head = json.loads(folder.read_text(_HEAD_FILE))
+
+        def tiers(tree: str) -> list[DataFrame]:
+            return [spark.read.parquet(folder.path(f"{tree}-{number}")) for number in range(head[tree])]
+
+        layout = Layout(**head["layout"] | {"fields": tuple(head["layout"]["fields"])})
+        return cls(layout, head["root"], tiers("shard"), tiers("top"))
+
     def subroots(self) -> DataFrame:
         return self.shard_tiers[-1].selectExpr("tree AS shard", "digest AS subroot")
 
@@ -104,6 +129,29 @@ class Manifest:
         leaves = self.shard_tiers[0].select(F.col("digest").alias("listed leaf"))
         return rows.join(leaves, self.layout.leaf() == leaves["listed leaf"], "left_anti")
 
+    def changes_to(self, later: Manifest) -> DataFrame:
+        """Each ``key`` whose rows differ in a ``later`` release, and its ``change``: added, removed or changed.
+
+        Neither data set is read, and the leaves of a shard whose subroot is the same are left out. A key that
+        has moved to another shard, or has gained or lost a repeated row, is changed. Null is a key like any other.
+        """
+        if later.layout != self.layout:
+            raise ValueError("only manifests of one layout can be compared")
+
+        def suspects(own: Manifest, other: Manifest) -> DataFrame:
+            shards = own.subroots().subtract(other.subroots()).selectExpr("shard AS tree")
+            return lookup(own.shard_tiers[0], shards, ["tree"], "left_semi")
+
+        both = suspects(self, later).selectExpr("key", "digest", "-1 AS gain").union(
+            suspects(later, self).selectExpr("key", "digest", "1 AS gain")
+        )
+        unequal = both.groupBy("key", "digest").agg(F.sum("gain").alias("gain")).where("gain != 0")
+        keys = materialize(unequal.select("key").distinct())
+        # A key that repeats may also have rows in a shard that is the same.
+        before, after = (lookup(side.shard_tiers[0], keys, ["key"], "left_semi") for side in (self, later))
+        held = before.selectExpr("key", "'removed' AS change").union(after.selectExpr("key", "'added'"))
+        return held.groupBy("key").agg(F.expr("IF(min(change) = max(change), min(change), 'changed') AS change"))
+
     def _leaf_proofs(self, leaves: DataFrame) -> DataFrame:
         no_steps = F.array().cast(_PROOF).alias("proof")
         of_subroots = _descend(self.top_tiers[:-1], self.top_tiers[-1].select("*", no_steps), self.layout)

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fleetledger.llm.manifest import Layout, build_manifest, root_of_proof
+from fleetledger.llm.manifest import Layout, Manifest, build_manifest, root_of_proof
 from fleetledger.llm.midstate_trees import Parent
 from fleetledger.llm.queries import manifest_audit
 from tests.llm.corpus import ODD_TEXTS, sha256, with_clutter
@@ -101,6 +101,29 @@ def test_lost_and_added_rows_are_found(spark):
     assert rows_of(manifest.proofs(), root_of_proof(F.col("leaf"), F.col("proof"))) == [(manifest.root,)] * len(rows)
 
 
+@pytest.mark.parametrize("sizes", [{"a": 5, "b": 1}, None])
+def test_a_saved_manifest_verifies_a_copy_without_the_original(spark, tmp_path, sizes):
+    rows, layout = corpus(**sizes) if sizes else [], Layout(fan_out=3, block_levels=1)
+    build_manifest(frame(spark, SCHEMA, rows), layout).save(str(tmp_path / "manifest"))
+    manifest = Manifest.load(spark, str(tmp_path / "manifest"))
+    checked = manifest.verify(frame(spark, SCHEMA, map(retitled, rows)))
+    expected = [(*row[:4], *row[5:]) for row in audit_by_brute_force(rows, retitled, 3)]
+    assert manifest.layout == layout
+    assert_same_rows(rows_of(checked, "key", "leaf", "subroot", "root", "folded_root", "verified"), expected)
+
+
+def test_two_releases_are_compared_by_their_manifests_alone(spark):
+    def release(*rows):
+        return build_manifest(frame(spark, SCHEMA, [(key, "s", lang, 1, text) for key, lang, text in rows]))
+
+    same = [(1, "same", "x"), (8, "same", "x"), (2, "a", "x"), (6, None, "repeated")]
+    old = release(*same, (3, "a", "gone"), (4, "a", "old"), (5, "a", "moves"), (None, "a", None))
+    new = release(*same, (4, "a", "new"), (5, "b", "moves"), same[-1], (7, "b", "x"), (8, "b", "x"), (None, "a", ""))
+    changed = [(key, "changed") for key in (None, 4, 5, 6, 8)]
+    assert_same_rows(rows_of(old.changes_to(new)), [*changed, (3, "removed"), (7, "added")])
+    assert old.changes_to(old).isEmpty()
+
+
 def test_a_tree_must_narrow():
     with pytest.raises(ValueError, match="fan_out"):
         Layout(fan_out=1)
