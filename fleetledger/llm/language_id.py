@@ -8,14 +8,16 @@ that centroid than the language's own texts of its length do, as a text in an un
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetledger.filesystem import Folder
 from fleetledger.functions.evaluation import once
 from fleetledger.llm.batches import per_text
 from fleetledger.llm.gram_vectors import GramSpace, cluster
@@ -25,6 +27,8 @@ from fleetledger.scratch import materialize_and_measure
 
 UNDETERMINED = "und"
 
+_HEAD_FILE = "model.json"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -92,6 +96,27 @@ def with_language(documents: DataFrame, model: LanguageModel, name: str = "langu
     return documents.withColumn(name, _judged(model).dropFields("length_class"))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write the model to the new folder ``path``: a row of weights per n-gram slot, and then a head."""
+    folder, weights = Folder(spark, path), np.column_stack([model.idf, model.centroids])
+    slots = pa.table({"slot": np.arange(len(weights)), "weights": [row.tobytes() for row in weights]})
+    spark.createDataFrame(slots).write.parquet(folder.path("slots"))
+    radii = {lang: values.tolist() for lang, values in model.radii.items()}
+    head = {"space": asdict(model.space), "languages": model.languages, "radii": radii}
+    folder.publish_text(_HEAD_FILE, json.dumps(head))
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """Read what :func:`save_language_model` wrote. Its size was checked when it was fitted."""
+    folder = Folder(spark, path)
+    head = json.loads(folder.read_text(_HEAD_FILE))
+    slots = spark.read.parquet(folder.path("slots")).toArrow().sort_by("slot")
+    weights = np.frombuffer(b"".join(slots["weights"].to_pylist()), np.float32).reshape(len(slots), -1)
+    idf, centroids = weights[:, 0].copy(), weights[:, 1:].copy()
+    radii = {lang: np.array(values) for lang, values in head["radii"].items()}
+    return LanguageModel(GramSpace(**head["space"]), idf, centroids, head["languages"], radii)
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

@@ -1,15 +1,24 @@
 import math
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from fleetledger.llm.gram_vectors import GramSpace, cluster
-from fleetledger.llm.language_id import Training, fit_language_model, with_language
+from fleetledger.llm.language_id import (
+    Training,
+    fit_language_model,
+    load_language_model,
+    save_language_model,
+    with_language,
+)
 from fleetledger.llm.queries import language_predictions
 from tests.llm.corpus import assert_clutter_kept, documents, with_clutter
 from tests.support import rows_of
@@ -130,3 +139,16 @@ def test_no_labelled_rows_give_a_model_that_knows_no_language(spark):
 def test_a_model_too_large_for_every_task_to_hold_is_refused(spark):
     with pytest.raises(ValueError, match="max_model_bytes"):
         fit_language_model(labelled(spark, [("kalo", str(n)) for n in range(200)]))
+
+
+@pytest.mark.parametrize("trained", [True, False])
+def test_a_saved_model_judges_as_before(spark, model, tmp_path, trained):
+    model = model if trained else fit_language_model(labelled(spark, []))
+    save_language_model(spark, model, str(tmp_path / "model"))
+    texts = [None, "", *(text_in(language, 100) for language in SYLLABLES)]
+    assert judged(spark, load_language_model(spark, str(tmp_path / "model")), texts) == judged(spark, model, texts)
+
+
+def test_a_model_reaches_a_worker_that_lacks_the_library(model):
+    worker = "import pickle, sys; sys.modules['fleetledger'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(model), check=True)
