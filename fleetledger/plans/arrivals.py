@@ -13,7 +13,8 @@ from fleetledger.sinks.store import Store
 from fleetledger.sources.tables import empty_table
 
 _RECORDS = "run_id bigint, word bigint, bits bigint"
-_FILES = "run_id bigint, folder string, file_path string, size bigint"
+_FILES = "run_id bigint, folder string, file_path string, size bigint, modified timestamp"
+_FILE_STATE = ["file_path", "size", "modified"]
 _WORD = ["run_id", "word"]
 
 
@@ -69,7 +70,11 @@ class ConsumedRecords:
 
 
 class ConsumedFiles:
-    """The files of an inbox that have been loaded or set aside, with their run and size, in ``consumed_files``."""
+    """The files of an inbox that have been loaded or set aside, with their run, in ``consumed_files``.
+
+    A file is known by its path, size and time of modification, so one that is written anew is noticed even
+    if it keeps its size. So is one that is merely touched.
+    """
 
     TABLE = "consumed_files"
 
@@ -77,20 +82,26 @@ class ConsumedFiles:
         self._store = store
 
     def news(self, listing: DataFrame) -> DataFrame:
-        """The rows of ``listing`` (folder, file_path, size) that are not consumed in that size.
+        """The rows of ``listing`` (folder, file_path, size, modified) that are not consumed in that state.
 
         ``changed`` says that the file is in another, and ``run_id`` is that of its folder if this is loaded.
         """
         consumed = _read_or_empty(self._store, self.TABLE, _FILES)
         return (
-            listing.join(consumed, ["file_path", "size"], "left_anti")
+            lookup(listing, consumed, _FILE_STATE, "left_anti")
             .join(consumed.selectExpr("file_path", "true AS changed").distinct(), "file_path", "left")
             .join(consumed.select("folder", "run_id").distinct(), "folder", "left")
             .fillna({"changed": False})
         )
 
+    def rewritten(self, listing: DataFrame) -> DataFrame:
+        """The files of ``listing`` that are consumed, but not in that state, with their ``run_id`` and ``folder``."""
+        consumed = _read_or_empty(self._store, self.TABLE, _FILES)
+        origins = consumed.select("file_path", "run_id", "folder").distinct()
+        return lookup(listing, consumed, _FILE_STATE, "left_anti").join(origins, "file_path")
+
     def add(self, files: DataFrame) -> None:
-        self._store.append(self.TABLE, files.select("run_id", "folder", "file_path", "size"))
+        self._store.append(self.TABLE, files.select("run_id", "folder", *_FILE_STATE))
 
 
 def _read_or_empty(store: Store, table: str, schema: str) -> DataFrame:

@@ -60,10 +60,10 @@ def land_bodies(files: DataFrame, path: str) -> None:
 
 
 def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The ``file_path`` and ``size`` of every file that is under ``paths`` now. None is opened."""
+    """The ``file_path``, ``size`` and, unless empty, time ``modified`` of each file under ``paths``. None is opened."""
     scan = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
-    sizes = scan.select(source_path(), F.col("length").alias("size")).coalesce(writer_count(scan))
-    return listed_paths(scan).join(sizes, "file_path", "left").fillna({"size": 0})
+    states = scan.select(source_path(), F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
+    return listed_paths(scan).join(states.coalesce(writer_count(scan)), "file_path", "left").fillna({"size": 0})
 
 
 def listed_paths(scan: DataFrame) -> DataFrame:

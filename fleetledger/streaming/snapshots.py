@@ -18,10 +18,10 @@ from fleetledger.filesystem import Folder
 from fleetledger.functions.dates import leading_date, utc_date
 from fleetledger.plans.arrivals import ConsumedFiles
 from fleetledger.plans.inventory.load import LoadOptions, consumed_records, last_loaded_run, load_snapshots
-from fleetledger.plans.quarantine import UNREADABLE_INPUT, InvalidInput, quarantine
+from fleetledger.plans.quarantine import UNREADABLE_INPUT, Failures, InvalidInput, quarantine
 from fleetledger.plans.runs import Run, single_run
 from fleetledger.schemas import SNAPSHOT_RUNS
-from fleetledger.scratch import materialize, materialize_and_measure
+from fleetledger.scratch import materialize, materialize_and_count, materialize_and_measure, scratch_scope
 from fleetledger.sinks.store import Store
 from fleetledger.sources.json_files import Scan, list_files, source_path
 from fleetledger.sources.snapshots import RUN_FILE, scan_snapshot, with_losses
@@ -38,7 +38,8 @@ def load_arriving_snapshots(
     """Load the files in ``inbox`` one by one, oldest first, each exactly once and as the next run.
 
     A file describes the yyyy-MM-dd in its name, or else the UTC day on which it was written. One of
-    which nothing is readable is quarantined and leaves the tables as they are.
+    which nothing is readable is quarantined and leaves the tables as they are. A file that is written again
+    under its old name is no new run; :func:`report_rewritten_files` names it at the next start or batch.
     """
     spark, options = store.spark, _streamable(options)
     named_day = leading_date(F.regexp_extract("_metadata.file_name", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0))
@@ -46,14 +47,19 @@ def load_arriving_snapshots(
     files = arriving.select(source_path(), F.coalesce(named_day, utc_date(F.col("modificationTime"))))
 
     def apply(batch: DataFrame) -> None:
+        report_rewritten_files(inbox, store, options.strict)
         for uri, day in batch.take(1):
             run_id = last_loaded_run(store) + 1
+            # Noted before it is read, so that a change in between is reported too.
+            origin = {"run_id": F.lit(run_id).cast("long"), "folder": F.col("file_path")}
+            ConsumedFiles(store).add(list_files(spark, _literal_path(uri)).withColumns(origin))
             scan = scan_snapshot(spark, _literal_path(uri), run_id)
             if scan.rows.isEmpty() and not scan.rejects.isEmpty():
                 quarantine(store, UNREADABLE_INPUT, scan.rejects, options.strict)
             else:
                 load_snapshots(store, scan, single_run(spark, run_id, day), options)
 
+    report_rewritten_files(inbox, store, options.strict)
     return apply_batches(files, store, "snapshot_inbox", apply, every)
 
 
@@ -65,7 +71,7 @@ def load_arriving_folders(
     Folders that wait together are loaded together, in ``run_id`` order. Every batch compares the inbox with
     the table ``consumed_files``, so nothing that lands out of turn is missed or reported twice. The records
     of a file that is added to a loaded folder go to ``late_records``, as do those of a folder that comes after a
-    greater run. A consumed file whose size has changed is named in ``unreadable_input``.
+    greater run. A consumed file that is written again is named in ``unreadable_input`` at the next start or batch.
     """
     spark, options = store.spark, _streamable(options)
     reader = inbox_reader(spark, _ANY_FILE).options(recursiveFileLookup=True, ignoreMissingFiles=True)
@@ -80,10 +86,7 @@ def load_arriving_folders(
         announced = news.drop("run_id").join(runs.select("folder", "run_id"), "folder")
         due = materialize(news.where("run_id IS NOT NULL").unionByName(announced))
         if seen["changed"]:
-            changed = due.where("changed").selectExpr(
-                "run_id", "file_path", f"'{CHANGED_FILE}' AS reason", "'now ' || size || ' bytes' AS text"
-            )
-            quarantine(store, UNREADABLE_INPUT, with_losses(changed), options.strict)
+            _quarantine_rewritten(store, due.where("changed"), options.strict)
 
         late = [row[0] for row in news.where("run_id IS NOT NULL AND NOT changed").select("file_path").collect()]
         if roots := [*_checked_folders(runs), *late]:
@@ -92,14 +95,37 @@ def load_arriving_folders(
             load_snapshots(store, Scan(rows, rejects), runs.drop("folder"), options)
         consumed.add(due)
 
+    report_rewritten_files(inbox, store, options.strict)
     return apply_batches(reader.load(inbox, "binaryFile").select("path"), store, "folder_inbox", apply, every)
 
 
+def report_rewritten_files(inbox: str, store: Store, strict: bool = False) -> Failures:
+    """Name in ``unreadable_input`` the consumed files of ``inbox`` that have changed, once for each change.
+
+    Spark's file stream goes by names alone, so such a file starts no batch. It is not loaded again, since its
+    run is over: deliver a correction under a new name. If ``strict``, any such file is an error.
+    """
+    if not store.parts(ConsumedFiles.TABLE):
+        return Failures()
+    consumed = ConsumedFiles(store)
+    with scratch_scope(), store.transaction():
+        rewritten, count = materialize_and_count(consumed.rewritten(list_files(store.spark, inbox)))
+        if not count:
+            return Failures()
+        consumed.add(rewritten)
+        return _quarantine_rewritten(store, rewritten, strict)
+
+
 def announce_run(spark: SparkSession, folder: str, run: Run) -> None:
     """Mark ``folder`` as complete, with a JSON file that holds the run's id, date and start."""
     Folder(spark, folder).publish_text(RUN_FILE, json.dumps(run._asdict(), default=lambda value: value.isoformat()))
 
 
+def _quarantine_rewritten(store: Store, files: DataFrame, strict: bool) -> Failures:
+    named = files.selectExpr("run_id", "file_path", f"'{CHANGED_FILE}' AS reason", "'now ' || size || ' bytes' AS text")
+    return quarantine(store, UNREADABLE_INPUT, with_losses(named), strict)
+
+
 def _announced_runs(files: DataFrame) -> DataFrame:
     """The run that each manifest among ``files`` describes, with its ``folder``."""
     manifests = files.where(f"file_path = folder || '/{RUN_FILE}'").select("file_path").collect()

@@ -12,6 +12,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetledger import schemas
+from fleetledger.plans.inventory.load import LoadOptions
+from fleetledger.plans.quarantine import InvalidInput
 from fleetledger.plans.runs import Run
 from fleetledger.scratch import shared_folder
 from fleetledger.sinks.keyed_table import KeyedTable
@@ -19,7 +21,7 @@ from fleetledger.sinks.store import Store
 from fleetledger.streaming import feeds, inventory, merge_requests
 from fleetledger.streaming.batches import apply_batches, read_inbox
 from fleetledger.streaming.live_counts import count_members
-from fleetledger.streaming.snapshots import announce_run, load_arriving_folders
+from fleetledger.streaming.snapshots import announce_run, load_arriving_folders, load_arriving_snapshots
 from tests.support import answer, arrow_table, entry, fetch, record, rows_of, runs_frame, utc
 
 
@@ -258,6 +260,30 @@ def test_files_that_land_or_change_after_their_manifest_are_reported_exactly_onc
     assert store.read("consumed_files").count() == store.read("consumed_files").distinct().count() == 9
 
 
+@pytest.mark.parametrize("load", [load_arriving_snapshots, load_arriving_folders])
+def test_a_file_overwritten_in_the_same_size_is_reported_once_though_nothing_else_lands(spark, store, tmp_path, load):
+    def write(uuid, second):
+        file.write_text(json.dumps([{"uuid": uuid}]))
+        os.utime(file, (second, second))
+
+    def run(**options):
+        load(str(inbox), Store(spark, store.path("")), LoadOptions(**options)).awaitTermination()
+        return rows_of(store.read("unreadable_input"), "run_id", "reason") if store.parts("unreadable_input") else []
+
+    inbox = tmp_path / "inbox"
+    file = inbox / ("1" if load is load_arriving_folders else "") / "fleet [é] 2026-01-01.json"
+    file.parent.mkdir(parents=True)
+    write("a", 1000)
+    if load is load_arriving_folders:
+        announce_run(spark, str(file.parent), Run(1, date(2026, 1, 1), utc("2026-01-01")))
+    assert run() == run() == []
+    write("b", 2000)
+    with pytest.raises(InvalidInput, match="changed after it was loaded"):
+        run(strict=True)
+    assert run() == run() == [(1, "changed after it was loaded")]
+    assert rows_of(store.read("current_servers"), "uuid") == [("a",)]
+
+
 def test_a_file_that_spark_would_read_twice_fails_the_stream(store):
     job = Deployment(store, inventory.keep_rollup)
     job.land([record(1, "a")])
