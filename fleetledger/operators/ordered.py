@@ -7,7 +7,7 @@ slice learns what came before it from a summary with one row per group and slice
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
-from fleetledger.scratch import materialize
+from fleetledger.scratch import checkpoint_in_order, materialize
 
 _SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"
@@ -91,13 +91,12 @@ def numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: st
     """Number the rows of each group from 1 without gaps."""
     if key:
         return sort_groups(rows, key, order).with_row_number(name).rows()
-    # A whole table needs no window: the sort itself can count within each slice, which spares a shuffle.
-    counters = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    counted = materialize(rows.orderBy(*order).withColumns(counters))
-    slices = counted.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.max(name).alias("last"))
-    shifts = slices.select(_SLICE, (F.sum("rows").over(Window.orderBy(_SLICE)) - F.col("last")).alias("_shift"))
-    shifted = counted.join(F.broadcast(shifts), _SLICE).withColumn(name, F.col(name) + F.col("_shift"))
-    return shifted.drop(_SLICE, "_shift")
+    return _numbered_by_sort(rows, order, name, materialize)
+
+
+def sorted_and_numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number a whole table from 1, and leave its partitions in that order, so that a writer need not sort again."""
+    return _numbered_by_sort(rows, order, name, checkpoint_in_order)
 
 
 def interpolated_quantile(value: Column, place: Column, size: Column, fraction: float) -> Column:
@@ -110,5 +109,17 @@ def interpolated_quantile(value: Column, place: Column, size: Column, fraction:
     return F.sum(F.when(distance < 1, value * (1 - distance)))
 
 
+def _numbered_by_sort(
+    rows: DataFrame, order: Sequence[str], name: str, save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A whole table needs no window: the sort itself can count within each slice, which spares a shuffle."""
+    counters = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    counted = save(rows.orderBy(*order).withColumns(counters))
+    slices = counted.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.max(name).alias("last"))
+    shifts = slices.select(_SLICE, (F.sum("rows").over(Window.orderBy(_SLICE)) - F.col("last")).alias("_shift"))
+    shifted = counted.join(F.broadcast(shifts), _SLICE).withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop(_SLICE, "_shift")
+
+
 def _unbounded(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

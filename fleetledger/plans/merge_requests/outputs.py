@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
+from fleetledger.operators.ordered import sorted_and_numbered
 from fleetledger.plans.merge_requests.report import FIELDS, ROW_ORDER
 from fleetledger.sinks.files import write_csv
 
@@ -32,6 +33,13 @@ def write_combined(combined: DataFrame, path: str) -> int:
     return write_csv(combined, path, CSV_COLUMNS, COMBINED_ORDER)
 
 
+def write_combined_lines(combined: DataFrame, path: str) -> DataFrame:
+    """Like :func:`write_combined`, but return the records with their ``line``. One sort serves both."""
+    lines = sorted_and_numbered(combined, COMBINED_ORDER, "line")
+    write_csv(lines, path, CSV_COLUMNS, order=())
+    return lines.select("line", *CSV_COLUMNS)
+
+
 def write_all_projects(rows: DataFrame, path: str) -> int:
     """Write named report rows ordered by project, then by month and time of creation."""
     return write_csv(rows, path, CSV_COLUMNS, ["project", "project_id", *ROW_ORDER])

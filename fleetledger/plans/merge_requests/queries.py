@@ -87,13 +87,12 @@ def mr_combined_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = materialize(project_list_resolve(spark, data_dir))
     chosen = projects.readable(resolved)
     combined = outputs.combined_rows(_rows(Tables(spark, data_dir), ReportOptions(), chosen), chosen)
-    lines = numbered(combined, [], outputs.COMBINED_ORDER, "line")
-    concurrently(
+    lines, _ = concurrently(
         spark,
-        lambda: outputs.write_combined(lines, f"{work}/csv"),
+        lambda: outputs.write_combined_lines(combined, f"{work}/csv"),
         lambda: outputs.write_skipped(resolved, f"{work}/skipped"),
     )
-    return lines.select("line", *outputs.CSV_COLUMNS)
+    return lines
 
 
 def mr_project_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

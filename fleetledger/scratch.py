@@ -56,6 +56,15 @@ def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     return table
 
 
+def checkpoint_in_order(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder. Unlike a table, they come back in the same partitions and order."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Delete the scratch tables made in the block when it ends: for jobs that run long or without end."""

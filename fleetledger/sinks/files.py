@@ -39,14 +39,14 @@ def write_csv(
     """Write ``columns`` as CSV files that hold the rows in ``order`` when read in file-name order.
 
     With ``folder_per``, each value of that column gets a folder of its own; a large one is still
-    spread over many files. Returns the number of rows written.
+    spread over many files. Without either, the rows keep the order they have. Returns their number.
     """
     if folder_per:
         # Opening files dominates when folders are small, so they are shuffled evenly over all tasks.
         spread = rows.repartitionByRange(writer_count(rows), F.hash(folder_per), folder_per, *order)
         ordered = spread.sortWithinPartitions(folder_per, *order).select(folder_per, *columns)
     else:
-        ordered = rows.orderBy(*order).select(*columns)
+        ordered = (rows.orderBy(*order) if order else rows).select(*columns)
     return write_counted(ordered, lambda out: text_writer(out, folder_per).options(**CSV_OPTIONS).csv(path))
 
 

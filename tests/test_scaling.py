@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetledger.operators import similarity
 from fleetledger.operators.joins import key_filter, lookup
 from fleetledger.operators.keyed import latest
-from fleetledger.operators.ordered import sort_groups
+from fleetledger.operators.ordered import sort_groups, sorted_and_numbered
 from fleetledger.operators.similarity import BAND_DEPTHS, bucket_candidates, nearest_sets
 from fleetledger.plans.drift.queries import package_drift
 from fleetledger.plans.fleet.queries import group_baseline_deviations, top_packages_per_owner, weekly_installs
@@ -171,6 +171,15 @@ def test_both_steps_together_measure_few_pairs_of_long_lists_and_find_the_plante
     assert len(counts) == 2 and sum(counts) < 0.05 * 300 * 299
 
 
+def test_numbered_rows_stay_in_order_over_many_partitions_without_another_shuffle(spark):
+    table = spark.range(5000, numPartitions=4).selectExpr("id * 7919 % 5000 AS value")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lines = sorted_and_numbered(table, ["value"], "line")
+        assert list(map(tuple, lines.collect())) == [(n, n + 1) for n in range(5000)]
+        assert lines.select(F.spark_partition_id()).distinct().count() == 8
+        assert "rangepartitioning" not in final_plan(lines)
+
+
 def test_only_an_unset_number_of_shuffle_partitions_is_fitted_to_the_cluster(spark):
     with settings(spark, {SHUFFLE_PARTITIONS: "1234"}):
         with shuffles_fitted_to_cluster(spark):
