@@ -45,16 +45,22 @@ class PrefixTrie:
     branches: DataFrame
     endings: DataFrame
 
-    def nodes(self) -> DataFrame:
+    def nodes(self, details: DataFrame | None = None) -> DataFrame:
         """A row for every node, told from the others by its ``depth`` and its smallest member, ``conv_id``.
 
         ``parent_conv_id`` is the parent's smallest member, and null for the root. ``n_convs`` counts members
         and ``n_children`` children. Over the subtree, top included, ``n_leaves`` counts the childless nodes
         and ``saved_bytes`` sums each node's last text, in UTF-8, once for every member but the first.
         ``node`` matches :attr:`endings`, and is null where the trie only passes through.
+
+        That is most of the rows, which a join on ``node`` would send to one task. So pass a table with a row
+        per ``node`` as ``details`` instead: its other columns are added, and are null for the nodes that it lacks.
         """
         parents = self.branches.where("n_children > 0").selectExpr("node AS parent", "conv_id AS parent_conv_id")
         linked = lookup(self.branches, parents, ["parent"], "left").withColumn("steps", F.size("saved_bytes"))
+        added = []
+        if details is not None:
+            linked, added = linked.join(details, "node", "left"), details.drop("node").columns
         return linked.select("*", F.posexplode("saved_bytes").alias("step", "saved")).selectExpr(
             "conv_id",
             "depth - steps + step + 1 AS depth",
@@ -63,7 +69,7 @@ class PrefixTrie:
             "IF(step = steps - 1, n_children, 1L) AS n_children",
             "n_leaves",
             "saved AS saved_bytes",
-            "IF(step = steps - 1, node, NULL) AS node",
+            *(f"IF(step = steps - 1, `{column}`, NULL) AS `{column}`" for column in ("node", *added)),
         )
 
 

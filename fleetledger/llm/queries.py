@@ -197,7 +197,7 @@ def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) ->
     Savings are counted in byte tokens.
     """
     trie = build_prefix_trie(turns, conversations)
-    return trie.nodes().join(id_list_digests(trie.endings, "node", "conv_id"), "node", "left").selectExpr(
+    return trie.nodes(id_list_digests(trie.endings, "node", "conv_id")).selectExpr(
         "conv_id",
         "depth",
         "parent_conv_id",

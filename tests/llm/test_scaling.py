@@ -2,6 +2,7 @@
 
 import re
 import threading
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def test_results_reach_a_row_that_is_a_third_of_the_corpus_through_many_tasks(sp
         assert "skew=true" in final_plan(attach(table, document_key(), table.groupBy(document_key()).count(), "found"))
 
 
+def test_the_many_trie_nodes_at_which_nothing_ends_are_spread_over_tasks(spark):
+    turns = spark.range(12_000).selectExpr("id % 300 AS conv_id", "id AS turn", "'user' AS role", "hex(id) AS text")
+    with settings(spark, TINY_CLUSTER | {"spark.sql.shuffle.partitions": "8"}):
+        per_task = Counter(rows_of(queries.shared_openings(turns), F.spark_partition_id()))
+    assert per_task.total() == 12_001 and max(per_task.values()) < 4000
+
+
 def test_windows_are_probed_in_the_loop_that_makes_them(spark):
     grams = frame(spark, "gram string, width int, owners binary, hash long", [("a b", 2, b"1", 0)])
     table = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
