@@ -29,6 +29,7 @@ from fleetledger.scratch import materialize, materialize_and_measure
 
 _PROOF = "array<struct<slot: int, siblings: array<string>>>"
 _HEAD_FILE = "manifest.json"
+_LEAF = ("tree", "key", "digest")
 
 
 @dataclass(frozen=True)
@@ -114,14 +115,13 @@ class Manifest:
 
         ``folded_root`` is the root that comes of putting the row of ``rows`` that has a leaf's key in that
         leaf's place, beside the original siblings. So a changed row fails alone, and no other with it. It is
-        null, and the leaf not verified, if the key is gone. Of several rows with one key a leaf takes the one
-        equal to it, or else the one with the smallest digest. Null is a key like any other.
+        null, and the leaf not verified, if the key is gone. A row vouches for one equal leaf only, so a repeated
+        row has to be there as often as it was. A leaf without its equal takes, of the key's rows that are left
+        over, the one with the smallest digest. Null is a key like any other.
         """
-        presented = materialize(rows.select(F.col(self.layout.key).alias("key"), self.layout.leaf().alias("digest")))
-        intact = presented.distinct().withColumn("same", F.col("digest"))
-        others = presented.groupBy("key").agg(F.min("digest").alias("other"))
-        matched = lookup(lookup(self.shard_tiers[0], intact, ["key", "digest"], "left"), others, ["key"], "left")
-        folded = self._leaf_proofs(matched.withColumn("replacement", F.coalesce("same", "other")).drop("same", "other"))
+        matched = lookup(self.shard_tiers[0], self._shortfalls(rows), _LEAF, "left")
+        replacement = F.expr("IF(position >= unmatched_from, other, digest)")
+        folded = self._leaf_proofs(matched.withColumn("replacement", replacement).drop("unmatched_from", "other"))
         return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
     def unlisted(self, rows: DataFrame) -> DataFrame:
@@ -152,6 +152,21 @@ class Manifest:
         held = before.selectExpr("key", "'removed' AS change").union(after.selectExpr("key", "'added'"))
         return held.groupBy("key").agg(F.expr("IF(min(change) = max(change), min(change), 'changed') AS change"))
 
+    def _shortfalls(self, rows: DataFrame) -> DataFrame:
+        """The leaves of which ``rows`` has too few, with the digest of the ``other`` row that stands in, if any.
+
+        Equal leaves are neighbours, so those without a row are the ones from position ``unmatched_from`` on.
+        """
+        presented = _leaves(rows, self.layout).selectExpr("*", "NULL AS position")
+        counted = presented.union(self.shard_tiers[0].select(*_LEAF, "position")).groupBy(*_LEAF).agg(
+            F.sum(F.expr("IF(position IS NULL, 1, -1)")).alias("surplus"), F.max("position").alias("last")
+        )
+        with releasing_shuffles(rows.sparkSession):
+            unequal = materialize(counted.where("surplus != 0"))
+        spare = unequal.where("surplus > 0").groupBy("key").agg(F.min("digest").alias("other"))
+        short = unequal.where("surplus < 0").selectExpr(*_LEAF, "last + 1 + surplus AS unmatched_from")
+        return lookup(short, spare, ["key"], "left")
+
     def _leaf_proofs(self, leaves: DataFrame) -> DataFrame:
         no_steps = F.array().cast(_PROOF).alias("proof")
         of_subroots = _descend(self.top_tiers[:-1], self.top_tiers[-1].select("*", no_steps), self.layout)
@@ -177,11 +192,9 @@ def build_manifest(rows: DataFrame, layout: Layout = Layout()) -> Manifest:
     bytes. Rows with equal keys go by their leaves, and a repeated row is a leaf each time. Columns that the
     layout does not name play no part. No rows give a manifest without leaves or root.
     """
-    columns = {"tree": F.col(layout.shard).cast("string"), "key": F.col(layout.key), "digest": layout.leaf()}
-    # Equal leaves may take each other's places, so any numbering will do to spread them over tasks.
-    columns["copy"] = F.monotonically_increasing_id()
     with releasing_shuffles(rows.sparkSession):
-        leaves = materialize(rows.select(*(column.alias(name) for name, column in columns.items())))
+        # Equal leaves may take each other's places, so any numbering will do to spread them over tasks.
+        leaves = materialize(_leaves(rows, layout).withColumn("copy", F.monotonically_increasing_id()))
         shard_tiers = _ascend(_placed(leaves, ["key", "digest", "copy"]).drop("copy"), layout)
         subroots = shard_tiers[-1].selectExpr("'' AS tree", "tree AS shard", "digest")
         top_tiers = _ascend(_placed(subroots, ["shard"]), layout)
@@ -198,6 +211,10 @@ def root_of_proof(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, parent)
 
 
+def _leaves(rows: DataFrame, layout: Layout) -> DataFrame:
+    return rows.select(F.col(layout.shard).cast("string"), layout.key, layout.leaf()).toDF(*_LEAF)
+
+
 def _placed(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     counted = sort_groups(nodes, ["tree"], order).with_row_number("position", "size").rows()
     return counted.withColumn("position", F.col("position") - 1)

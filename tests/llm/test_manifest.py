@@ -101,6 +101,18 @@ def test_lost_and_added_rows_are_found(spark):
     assert rows_of(manifest.proofs(), root_of_proof(F.col("leaf"), F.col("proof"))) == [(manifest.root,)] * len(rows)
 
 
+def test_each_row_of_a_copy_vouches_for_one_leaf_only(spark):
+    def table(**texts):
+        return frame(spark, SCHEMA, [(n, "s", "a", 1, text) for n, own in enumerate(texts.values()) for text in own])
+
+    manifest = build_manifest(table(one_lost="xxx", one_changed="xx", other_lost="xy", one_gained="x"))
+    checked = manifest.verify(table(one_lost="xx", one_changed="xz", other_lost="y", one_gained="xx"))
+    state = F.when(F.col("verified"), "same").when(F.isnull("folded_root"), "gone").otherwise("changed")
+    assert rows_of(checked.groupBy("key").agg(F.sort_array(F.collect_list(state)))) == [
+        (0, ("gone", "same", "same")), (1, ("changed", "same")), (2, ("gone", "same")), (3, ("same",))
+    ]
+
+
 @pytest.mark.parametrize("sizes", [{"a": 5, "b": 1}, None])
 def test_a_saved_manifest_verifies_a_copy_without_the_original(spark, tmp_path, sizes):
     rows, layout = corpus(**sizes) if sizes else [], Layout(fan_out=3, block_levels=1)
