@@ -11,6 +11,9 @@ import pyarrow as pa
 
 _ODD_CONSTANT = np.uint32(0x9E3779B1)
 
+# The n-grams of a text take some sixty times its size, so they are made for this many code points at a time.
+_STRETCH = 2**16
+
 
 class Vector(NamedTuple):
     """The distinct ``slots`` that are not zero, and their ``values``."""
@@ -37,11 +40,12 @@ class GramSpace:
     def counts(self, texts: pa.Array) -> Iterator[Vector]:
         """How often each whole text has each n-gram. Null has none."""
         for text in texts.to_pylist():
-            points = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
-            grams = [points * _ODD_CONSTANT]
-            for place in range(1, self.longest):
-                grams.append((grams[-1][:-1] ^ points[place:]) * _ODD_CONSTANT)
-            yield Vector(*np.unique(np.concatenate(grams) >> np.uint32(32 - self.slot_bits), return_counts=True))
+            if len(text or "") <= _STRETCH:
+                yield Vector(*np.unique(self._slots(text or "", 0), return_counts=True))
+            else:
+                stretches = (self._slots(text, start) for start in range(0, len(text), _STRETCH))
+                totals = sum(np.bincount(slots, minlength=self.size) for slots in stretches)
+                yield Vector(np.flatnonzero(totals), totals[totals > 0])
 
     def unit_vectors(self, texts: pa.Array, idf: np.ndarray) -> Iterator[Vector]:
         """``(1 + ln count) * idf`` per n-gram, scaled to length 1. The logarithm tames a text that repeats itself."""
@@ -49,6 +53,14 @@ class GramSpace:
             values = (1 + np.log(counts, dtype=np.float32)) * idf.take(slots)
             yield Vector(slots, values / (np.linalg.norm(values) or 1))
 
+    def _slots(self, text: str, start: int) -> np.ndarray:
+        """The slot of each n-gram that begins in the stretch at ``start``, wherever it ends."""
+        points = np.frombuffer(text[start : start + _STRETCH + self.longest - 1].encode("utf-32-le"), np.uint32)
+        grams = [points * _ODD_CONSTANT]
+        for place in range(1, self.longest):
+            grams.append((grams[-1][:-1] ^ points[place:]) * _ODD_CONSTANT)
+        return np.concatenate([hashes[:_STRETCH] for hashes in grams]) >> np.uint32(32 - self.slot_bits)
+
 
 def cluster(vectors: Sequence[Vector], clusters: int, size: int) -> np.ndarray:
     """Spherical k-means: at most ``clusters`` centroids of length 1, as the columns of a matrix of ``size`` rows.

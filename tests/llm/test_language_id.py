@@ -3,6 +3,7 @@ import random
 import re
 import subprocess
 import sys
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
+from fleetledger.llm import gram_vectors
 from fleetledger.llm.gram_vectors import GramSpace, cluster
 from fleetledger.llm.language_id import (
     Training,
@@ -90,6 +92,27 @@ def test_cosines_are_those_of_plain_tf_idf_vectors(spark):
     assert [row[2] for row in found] == pytest.approx([cosine for cosine, _ in expected], abs=1e-5)
 
 
+@pytest.mark.parametrize("stretch", [1, 3, 50])
+def test_counting_by_stretches_misses_and_doubles_no_gram(monkeypatch, stretch):
+    def counted():
+        return [dict(zip(*vector, strict=True)) for vector in GramSpace().counts(texts)]
+
+    texts = pa.array([None, *(text_in("cc", length)[:length] for length in range(110))])
+    at_once = counted()
+    monkeypatch.setattr(gram_vectors, "_STRETCH", stretch)
+    assert counted() == at_once
+
+
+def test_counting_a_very_long_text_takes_little_more_memory_than_the_text():
+    texts = pa.array(["kalo mi " * 2_000_000])
+    tracemalloc.start()
+    try:
+        (vector,), (_, peak) = list(GramSpace().counts(texts)), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert vector.values.sum() == 4 * 16_000_000 - 6 and peak < 3 * texts.nbytes
+
+
 def test_a_language_in_two_scripts_gets_a_centroid_for_each():
     space, texts = GramSpace(), [text_in("aa" if n % 3 else "cc", n) for n in range(60)]
     vectors = list(space.unit_vectors(pa.array(texts), np.ones(space.size, np.float32)))
