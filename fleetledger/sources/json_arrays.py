@@ -28,7 +28,9 @@ from fleetledger.sources.json_files import MALFORMED, Scan, one_slash
 
 TOO_LARGE = "element too large"
 
-_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+# The names of compressed files that one task unpacks from start to end, and of those that several can share.
+_STREAMED, _SPLITTABLE = r"(?i)\.(gz|gzip|deflate|lz4|snappy|zst|zstd)\z", r"(?i)\.bz2\z"
+_COMPRESSED = f"{_STREAMED}|{_SPLITTABLE}"
 
 # Parquet would buffer, and its reader decode, thousands of blocks at once.
 _FEW_BLOCKS_AT_ONCE = {"parquet.block.row.count.limit": "16"}
@@ -64,7 +66,8 @@ def scan_arrays(
 
     The rows are those of ``parse``, with the columns of ``files`` and the ``position`` in the file from 1. A
     file that is not one valid array of objects gives no row but one reject: its columns, the ``reason``, its
-    ``text``, and the ``tallies``, which count something in ``text``, summed over the whole file.
+    ``text``, and the ``tallies``, which count something in ``text``, summed over the whole file. So does a
+    compressed file that cannot be unpacked to its end, as far as it can; but a damaged bzip2 file may fail the job.
     """
     blocks = _placed(_blocks(files.sparkSession, paths, skip, limits))
     checked = materialize(files.join(_faults_of_form(blocks, limits), "file_path", "left").fillna({"sound": False}))
@@ -91,7 +94,12 @@ def _blocks(spark: SparkSession, paths: str | list[str], skip: str, limits: Arra
     name, layout = F.col("_metadata.file_name"), StructType.fromDDL(BLOCKS)
     # The reader then skips longer stretches without a brace, which only a file's size can give away.
     bounded = {"mapreduce.input.linerecordreader.line.maxlength": limits.element_bytes + 1}
-    scanned = fragments(~name.rlike(_COMPRESSED), bounded).union(fragments(name.rlike(_COMPRESSED), {}))
+    # A stream that breaks off loses its closing bracket, and so is rejected. A split that did might go unnoticed.
+    scanned = (
+        fragments(~name.rlike(_COMPRESSED), bounded)
+        .union(fragments(name.rlike(_STREAMED), {"ignoreCorruptFiles": True}))
+        .union(fragments(name.rlike(_SPLITTABLE), {"ignoreCorruptFiles": False}))
+    )
     outline = partial(outlined_blocks, layout=to_arrow_schema(layout), block_bytes=limits.block_bytes)
     blocks = scanned.mapInArrow(outline, layout).withColumn("file_path", one_slash(F.col("file_path")))
     return materialize(blocks, **_FEW_BLOCKS_AT_ONCE)

@@ -1,5 +1,6 @@
 """One JSON array read by many tasks. The broken documents are made up for the tests."""
 
+import bz2
 import gzip
 import json
 import random
@@ -118,6 +119,36 @@ def test_arrays_lines_and_compressed_files_of_any_name_are_numbered_as_one_snaps
     assert (rows_of(rows, "record_id", "uuid"), rows_of(rejects)) == ([(n, str(n)) for n in range(1, 201)], [])
 
 
+def test_a_damaged_gzip_file_is_set_aside_whole_and_the_others_are_read(spark, tmp_path):
+    packed = gzip.compress(json.dumps(awkward_servers(3000)).encode())
+
+    def flipped(at):
+        return packed[:at] + bytes([packed[at] ^ 1]) + packed[at + 1 :]
+
+    damaged = {
+        "checksum": flipped(len(packed) - 6),
+        "cut": packed[: len(packed) // 2],
+        "endless": packed[:-4],
+        "middle": flipped(len(packed) // 2),
+        "unpacked": b'[{"uuid": "a"}]',
+    }
+    for name, content in (damaged | {"sound": packed}).items():
+        (tmp_path / f"{name}.json.gz").write_bytes(content)
+    rows, rejects = snapshots.scan_array_files(spark, str(tmp_path))
+    assert rows_of(rows.groupBy(F.expr(FILE)).count()) == [("sound.json.gz", 3000)]
+    assert rows_of(rejects, F.expr(FILE), "reason") == [(f"{name}.json.gz", "malformed") for name in damaged]
+
+
+def test_a_bzip2_file_is_unpacked_by_several_tasks(spark, tmp_path):
+    servers = awkward_servers(3000)
+    (tmp_path / "fleet.json.bz2").write_bytes(bz2.compress(json.dumps(servers).encode(), compresslevel=1))
+    with in_splits_of(spark, 9000):
+        blocks = json_arrays._blocks(spark, str(tmp_path), "no such name", ArrayLimits())
+        rows, _ = snapshots.scan_array_files(spark, str(tmp_path))
+    assert blocks.select("split").distinct().count() > 2
+    assert rows_of(rows, "position", "uuid") == [(n, server.get("uuid")) for n, server in enumerate(servers, 1)]
+
+
 def test_the_load_and_the_import_take_a_split_array_as_it_is(spark, store, tmp_path):
     servers = [{"uuid": server_uuid(n % 200), "naam": str(n), "extraPackages": [entry("x")]} for n in range(300)]
     (tmp_path / "fleet.json").write_text(json.dumps(servers))
