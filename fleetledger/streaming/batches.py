@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -79,6 +80,25 @@ def apply_batches(
         return triggered(stream, store, name, every).outputMode("update").foreachBatch(apply_once).start()
 
 
+def apply_timed_batches(
+    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], object], every: str | None = None
+) -> StreamingQuery:
+    """:func:`apply_batches` for a stream whose state needs each batch to have a later time than the one before.
+
+    Spark logs a batch's time before running it and keeps that for every replay, so one batch planned under a
+    clock that is behind would fail for good. The stream therefore refuses to start until the clock has caught up.
+    """
+    mark = f"{name} time"
+    if (behind := (store.mark(mark) or 0) - time.time()) >= 0:
+        raise RuntimeError(f"the clock is {behind:.1f} s behind the last batch of {name}; start again after that")
+
+    def apply_and_note_time(batch: DataFrame) -> None:
+        store.set_mark(mark, time.time())
+        apply(batch)
+
+    return apply_batches(stream, store, name, apply_and_note_time, every)
+
+
 class Feed(NamedTuple):
     """A stored ``table``, an integer that gives its order of ``arrival``, and the folder it lands in."""
 

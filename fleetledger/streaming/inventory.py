@@ -21,7 +21,7 @@ from fleetledger.scratch import materialize, materialize_and_measure
 from fleetledger.sinks.keyed_table import KeyedTable
 from fleetledger.sinks.store import Store
 from fleetledger.sources.tables import empty_table
-from fleetledger.streaming.batches import apply_batches, triggered
+from fleetledger.streaming.batches import apply_batches, apply_timed_batches, triggered
 from fleetledger.streaming.live_counts import count_claims, earliest_claims
 
 PACKAGE_HISTORY = "live_package_history"
@@ -121,7 +121,7 @@ def count_weekly_installs(records: DataFrame, store: Store, every: str | None =
     def apply(claims: DataFrame) -> None:
         count_claims(claims, counts, "installs", KeyedTable(store, "reassigned_installs", install))
 
-    return apply_batches(earliest_claims(reports, install, order, counts.key), store, counts.name, apply, every)
+    return apply_timed_batches(earliest_claims(reports, install, order, counts.key), store, counts.name, apply, every)
 
 
 def track_server_status(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

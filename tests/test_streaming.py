@@ -1,7 +1,9 @@
 """Late rows, restarts and replayed batches. Whole backfills are compared with SQL elsewhere."""
 
+import gzip
 import json
 import os
+import time
 from datetime import date, datetime
 from functools import partial
 from itertools import count
@@ -284,6 +286,30 @@ def test_a_file_overwritten_in_the_same_size_is_reported_once_though_nothing_els
     assert rows_of(store.read("current_servers"), "uuid") == [("a",)]
 
 
+def test_a_cut_off_gzip_file_does_not_hold_up_the_snapshots_behind_it(store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for day, end in ((1, -9), (2, None)):
+        file = inbox / f"2026-01-0{day}.json.gz"
+        file.write_bytes(gzip.compress(json.dumps([{"uuid": f"day {day}"}]).encode())[:end])
+        os.utime(file, (day, day))
+    load_arriving_snapshots(str(inbox), store).awaitTermination()
+    assert rows_of(store.read("unreadable_input"), "reason") == [("malformed",)]
+    assert rows_of(store.read("current_servers"), "uuid") == [("day 2",)]
+
+
+def test_the_install_count_refuses_to_start_while_the_clock_is_behind_and_goes_on_later(store, monkeypatch):
+    job, an_hour_ago = Deployment(store, inventory.count_weekly_installs), time.time() - 3600
+    job.land([record(1, "a", ["x"])])
+    job.run()
+    job.land([record(2, "a", ["x", "y"])])
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="clock is .* behind"):
+        patched.setattr(time, "time", lambda: an_hour_ago)
+        job.run()
+    job.run()
+    assert rows_of(inventory.weekly_installs(store).read(), "installs") == [(2,)]
+
+
 def test_a_file_that_spark_would_read_twice_fails_the_stream(store):
     job = Deployment(store, inventory.keep_rollup)
     job.land([record(1, "a")])
