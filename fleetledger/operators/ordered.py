@@ -99,6 +99,24 @@ def sorted_and_numbered(rows: DataFrame, order: Sequence[str], name: str) -> Dat
     return _numbered_by_sort(rows, order, name, checkpoint_in_order)
 
 
+def with_places(rows: DataFrame, name: str) -> DataFrame:
+    """Note in ``name`` where each of these sorted rows lies. Save them, and :func:`places_to_numbers` numbers them."""
+    return rows.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+
+
+def places_to_numbers(placed: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Turn the places of :func:`with_places` into numbers from 1 per ``key``, whose rows the sort left side by side.
+
+    Places count up within a slice, so one shift per group and slice does it, and no window over the rows.
+    """
+    slices = placed.groupBy(*key, _SLICE).agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
+    so_far = F.sum("_rows").over(Window.partitionBy(*key).orderBy(_SLICE))
+    shifts = slices.select(*key, _SLICE, (so_far - F.col("_last")).alias("_shift"))
+    # Without a key there is one shift per slice.
+    shifted = lookup(placed, shifts if key else F.broadcast(shifts), [*key, _SLICE], "left")
+    return shifted.withColumn(name, F.col(name) + F.zeroifnull("_shift")).drop(_SLICE, "_shift")
+
+
 def interpolated_quantile(value: Column, place: Column, size: Column, fraction: float) -> Column:
     """An aggregate for the exact quantile of rows numbered ``place`` of ``size`` by ascending value.
 
@@ -113,12 +131,7 @@ def _numbered_by_sort(
     rows: DataFrame, order: Sequence[str], name: str, save: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """A whole table needs no window: the sort itself can count within each slice, which spares a shuffle."""
-    counters = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    counted = save(rows.orderBy(*order).withColumns(counters))
-    slices = counted.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.max(name).alias("last"))
-    shifts = slices.select(_SLICE, (F.sum("rows").over(Window.orderBy(_SLICE)) - F.col("last")).alias("_shift"))
-    shifted = counted.join(F.broadcast(shifts), _SLICE).withColumn(name, F.col(name) + F.col("_shift"))
-    return shifted.drop(_SLICE, "_shift")
+    return places_to_numbers(save(with_places(rows.orderBy(*order), name)), [], name)
 
 
 def _unbounded(window: WindowSpec) -> WindowSpec:

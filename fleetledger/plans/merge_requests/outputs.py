@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.ordered import sorted_and_numbered
+from fleetledger.operators.ordered import places_to_numbers, sorted_and_numbered, with_places
 from fleetledger.plans.merge_requests.report import FIELDS, ROW_ORDER
-from fleetledger.sinks.files import write_csv
+from fleetledger.scratch import checkpoint_in_order
+from fleetledger.sinks.files import sorted_per_folder, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +61,15 @@ def write_sheets(filled: DataFrame, path: str) -> int:
     return write_csv(headed, path, SHEET_HEADER, [SHEET_HEADER[0], *rest], folder_per="sheet")
 
 
+def write_numbered_sheets(filled: DataFrame, path: str) -> DataFrame:
+    """Like :func:`write_sheets`, but return the rows with their ``row_no`` in the sheet. One sort serves both."""
+    placed = checkpoint_in_order(with_places(sorted_per_folder(filled, "sheet", ROW_ORDER), "row_no"))
+    # A checkpoint forgets that it is sorted, and the writer would then sort it by sheet alone.
+    headed = placed.sortWithinPartitions("sheet", "row_no").withColumnRenamed("month", SHEET_HEADER[0])
+    write_csv(headed, path, SHEET_HEADER, order=(), folder_per="sheet")
+    return places_to_numbers(placed, ["sheet"], "row_no").select("sheet", "row_no", "month", *FIELDS)
+
+
 def column_widths(rows: DataFrame) -> DataFrame:
     """Per project and sheet column: its ``longest`` text, header included, and the display ``width``."""
     lengths = [

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.dates import utc_date
-from fleetledger.operators.ordered import numbered
 from fleetledger.plans.merge_requests import flow, outputs, people, prediction, projects, report
-from fleetledger.plans.merge_requests.report import FIELDS, ROW_ORDER, ReportOptions, latest_fetch
+from fleetledger.plans.merge_requests.report import ReportOptions, latest_fetch
 from fleetledger.plans.merge_requests.run import CodeHost, Outputs, run_report
 from fleetledger.plans.merge_requests.table import request_table, sync
 from fleetledger.scratch import job_folder, materialize
@@ -106,9 +105,7 @@ def mr_project_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: projects.with_sheet_names(chosen),
         lambda: outputs.write_skipped(resolved, f"{work}/skipped"),
     )
-    filled = numbered(outputs.sheet_rows(rows, sheets), ["sheet"], ROW_ORDER, "row_no")
-    outputs.write_sheets(filled, f"{work}/sheets")
-    return filled.select("sheet", "row_no", "month", *FIELDS)
+    return outputs.write_numbered_sheets(outputs.sheet_rows(rows, sheets), f"{work}/sheets")
 
 
 def mr_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.servers import package_list
 from fleetledger.functions.versions import build_order
+from fleetledger.operators.joins import key_filter
 from fleetledger.operators.keyed import latest
 from fleetledger.plans.sightings import entries, identified, sightings
 from fleetledger.schemas import BUILD
@@ -79,12 +80,13 @@ def builds_as_of(records: DataFrame, runs: DataFrame, audit_dates: Sequence[date
     """The builds on each server on each audit date, by its last snapshot up to that day.
 
     A record competes only for the first audit date that it can answer. The winner is then carried
-    forward to the dates without a newer one, so more dates do not mean shuffling records again.
+    forward to the dates without a newer one, so more dates do not mean shuffling records again. Runs after
+    the last date are not read.
     """
     dates = F.lit(sorted(set(audit_dates))).cast("array<date>")
     first_answered = F.get(F.filter(dates, lambda day: day >= F.col("snapshot_date")), 0)
     periods = runs.select("run_id", "snapshot_date", first_answered.alias("period")).where("period IS NOT NULL")
-    candidates = identified(records).join(periods, "run_id")
+    candidates = identified(key_filter(periods.select("run_id"))(records)).join(periods, "run_id")
     winners = latest(candidates, ["uuid", "period"], ["snapshot_date", "run_id", "record_id"])
     valid = winners.withColumn("superseded", F.lead("period").over(Window.partitionBy("uuid").orderBy("period")))
     answered = F.filter(

@@ -39,17 +39,21 @@ def write_csv(
     """Write ``columns`` as CSV files that hold the rows in ``order`` when read in file-name order.
 
     With ``folder_per``, each value of that column gets a folder of its own; a large one is still
-    spread over many files. Without either, the rows keep the order they have. Returns their number.
+    spread over many files. Without an ``order``, the rows keep the one they have. Returns their number.
     """
     if folder_per:
-        # Opening files dominates when folders are small, so they are shuffled evenly over all tasks.
-        spread = rows.repartitionByRange(writer_count(rows), F.hash(folder_per), folder_per, *order)
-        ordered = spread.sortWithinPartitions(folder_per, *order).select(folder_per, *columns)
+        ordered = (sorted_per_folder(rows, folder_per, order) if order else rows).select(folder_per, *columns)
     else:
         ordered = (rows.orderBy(*order) if order else rows).select(*columns)
     return write_counted(ordered, lambda out: text_writer(out, folder_per).options(**CSV_OPTIONS).csv(path))
 
 
+def sorted_per_folder(rows: DataFrame, folder_per: str, order: Sequence[str]) -> DataFrame:
+    """Each folder's rows in ``order``. Opening files dominates when folders are small, so all tasks get some."""
+    spread = rows.repartitionByRange(writer_count(rows), F.hash(folder_per), folder_per, *order)
+    return spread.sortWithinPartitions(folder_per, *order)
+
+
 def write_json_lines(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
     """Write one JSON document per row, nulls spelled out, optionally in a folder per value."""
     text_writer(rows, folder_per).options(ignoreNullFields="false", **JSON_OPTIONS).json(path)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +16,9 @@ from fleetledger.operators.ordered import sort_groups, sorted_and_numbered
 from fleetledger.operators.similarity import BAND_DEPTHS, bucket_candidates, nearest_sets
 from fleetledger.plans.drift.queries import package_drift
 from fleetledger.plans.fleet.queries import group_baseline_deviations, top_packages_per_owner, weekly_installs
-from fleetledger.plans.merge_requests.report import ReportOptions, report_rows
+from fleetledger.plans.merge_requests.outputs import write_numbered_sheets
+from fleetledger.plans.merge_requests.report import FIELDS, ReportOptions, report_rows
+from fleetledger.plans.timeline.packages import builds_as_of
 from fleetledger.plans.timeline.queries import package_change_events, server_absence_spells, snapshot_diff
 from fleetledger.plans.timeline.trends import group_trend
 from fleetledger.scratch import materialize, scratch_scope, shared_folder
@@ -30,6 +33,7 @@ from tests.support import (
     final_plan,
     frame,
     plan_metrics,
+    read_csv,
     record,
     records_frame,
     rows_of,
@@ -104,6 +108,14 @@ def test_the_trend_does_not_read_runs_older_than_its_period(spark, tmp_path):
     assert plan_metrics(trend, "Scan parquet", "numOutputRows") == [200]
 
 
+def test_an_audit_does_not_read_runs_after_its_last_date(spark, tmp_path):
+    records = records_frame(spark, [record(run_id, str(n), ["x"]) for run_id in range(1, 5) for n in range(100)])
+    records.repartitionById(5, F.col("run_id").cast("int")).write.parquet(str(tmp_path / "records"))
+    runs = runs_frame(spark, "2025-01-01", "2026-01-01", "2025-12-31", "2026-04-01")
+    builds = builds_as_of(spark.read.parquet(str(tmp_path / "records")), runs, [date(2025, 12, 31)])
+    assert plan_metrics(builds, "Scan parquet", "numOutputRows") == [200]
+
+
 def test_fleet_reports_read_only_the_latest_run(spark, odd_dir):
     with_pushdown = re.search(r"PushedFilters: \[([^\]]*)", executed(package_drift(spark, odd_dir)))
     assert "EqualTo(run_id,12)" in with_pushdown[1]
@@ -180,6 +192,18 @@ def test_numbered_rows_stay_in_order_over_many_partitions_without_another_shuffl
         assert "rangepartitioning" not in final_plan(lines)
 
 
+def test_a_hot_sheet_is_written_by_several_tasks_and_numbered_without_another_sort(spark, skewed, tmp_path):
+    blanks = [f"'' AS {field}" for field in (*FIELDS[1:], "month", "created_text")]
+    filled = skewed.selectExpr("string(key % 9) AS sheet", "-id AS iid", *blanks)
+    written = write_numbered_sheets(filled, str(tmp_path / "sheets")).select("sheet", "row_no", "iid")
+    assert sum(plan_metrics(written, "Exchange", "shuffleRecordsWritten")) < 100
+    expected = filled.select("sheet", F.expr("row_number() OVER (PARTITION BY sheet ORDER BY iid)"), "iid")
+    assert rows_of(written) == rows_of(expected)
+    hot = tmp_path / "sheets" / "sheet=0"
+    assert len(list(hot.glob("*.csv"))) > 2
+    assert [int(row[1]) for row in read_csv(hot)[1]] == list(range(-59_997, 1, 3))
+
+
 def test_only_an_unset_number_of_shuffle_partitions_is_fitted_to_the_cluster(spark):
     with settings(spark, {SHUFFLE_PARTITIONS: "1234"}):
         with shuffles_fitted_to_cluster(spark):
