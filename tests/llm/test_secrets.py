@@ -47,6 +47,16 @@ def test_patterns_are_found_at_their_code_points(spark):
     assert {kind for row in found for kind, *_ in row} == {"assign", "access", "hex"}
 
 
+def test_patterns_hold_at_their_shortest_lengths_and_beside_any_character(spark):
+    forms = [("token=", "x", 8), ("APIKEY' : \"", "=", 8), ("AKIA", "Z", 12), ("AKIAAKIA", "7", 8), ("", "f", 32)]
+    keys = [start + filler * (length + more) for start, filler, length in forms for more in (-1, 0, 1)]
+    texts = [one + gap + other for one in keys for other in keys for gap in ("", "\0", "\r\n", "\U0010ffff")]
+    characters = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point <= 0xDFFF)
+    texts += [f"{characters[at : at + 20_000]} {' '.join(keys)}" for at in range(0, len(characters), 20_000)]
+    found = [[one for one in row if one[0] != "entropy"] for row in found_in(spark, texts)]
+    assert found == list(map(pattern_spans, texts))
+
+
 def test_a_long_text_with_thousands_of_secrets_is_read_whole(spark):
     text = f"é password={HEX_KEY} 🙂 " * 5000
     (found,) = found_in(spark, [text])
