@@ -102,7 +102,7 @@ def _blocks(spark: SparkSession, paths: str | list[str], skip: str, limits: Arra
     )
     outline = partial(outlined_blocks, layout=to_arrow_schema(layout), block_bytes=limits.block_bytes)
     blocks = scanned.mapInArrow(outline, layout).withColumn("file_path", one_slash(F.col("file_path")))
-    return materialize(blocks, **_FEW_BLOCKS_AT_ONCE)
+    return materialize(blocks, compression="zstd", **_FEW_BLOCKS_AT_ONCE)
 
 
 def _placed(blocks: DataFrame) -> DataFrame:
