@@ -27,10 +27,18 @@ def sightings(records: DataFrame) -> DataFrame:
     return latest(identified(records), ["uuid", "run_id"], ["record_id"])
 
 
-def daily_sightings(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each server's last record for each ``snapshot_date``, over all runs of that date."""
+def daily_sightings(records: DataFrame, runs: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each server's last record for each ``snapshot_date``, over all runs of that date.
+
+    With ``tasks``, every sort is shared by that many, however the files are split, and the result is partitioned
+    by ``uuid``. A server's records are then first thinned out in lots, so that those of a clone never meet.
+    """
+    key, order = ["uuid", "snapshot_date"], ["run_id", "record_id"]
     dated = identified(records).join(runs.select("run_id", "snapshot_date"), "run_id")
-    return latest(dated, ["uuid", "snapshot_date"], ["run_id", "record_id"])
+    if tasks:
+        lots = dated.withColumn("_lot", F.pmod(F.xxhash64(*order), F.lit(tasks))).repartition(tasks, *key, "_lot")
+        dated = latest(lots, [*key, "_lot"], order).drop("_lot").repartition(tasks, "uuid")
+    return latest(dated, key, order)
 
 
 def latest_run(records: DataFrame) -> DataFrame:

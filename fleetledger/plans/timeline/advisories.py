@@ -13,14 +13,19 @@ from datetime import date
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from fleetledger.functions.servers import package_count, package_list
 from fleetledger.functions.versions import version_order
 from fleetledger.operators.joins import key_filter, lookup
 from fleetledger.plans.sightings import daily_sightings, entries, identified
-from fleetledger.scratch import materialize
+from fleetledger.scratch import materialize, materialize_and_measure
+from fleetledger.sinks.files import task_count
 
 _CONTACT = ("naam", "owner", "email", "sl")
 _ADVISORY = ("advisory_id", "package", "severity", "fixed_version", "published")
 
+# The records, list entries and pairs of an entry and an advisory that one task has to sort.
+_ROWS_PER_TASK = 500_000
+
 
 def open_exposures(records: DataFrame, runs: DataFrame, advisories: DataFrame) -> DataFrame:
     """One row per server seen today and advisory that affects it, with its lowest affected ``version``.
@@ -126,20 +131,31 @@ def _today(records: DataFrame, runs: DataFrame) -> date | None:
 
 
 def _affected(records: DataFrame, runs: DataFrame, advisories: DataFrame, today: date | None) -> DataFrame:
-    """A row per entry of a sighting and advisory on it, with the sighting's ``number`` and the ``next_date``."""
+    """A row per entry of a sighting and advisory on it, with the sighting's ``number`` and the ``next_date``.
+
+    Spark sizes tasks by compressed bytes, and cannot foresee how lists and advisories multiply them. So the rows
+    are counted beforehand, and the servers dealt over as many tasks as that calls for.
+    """
+    published = advisories.where(F.col("published") <= F.lit(today))
+    versions, found = materialize_and_measure(_affected_versions(records, published), pairs=F.sum("listings"))
+    size = (records.agg(F.sum(package_count() + 1)).first()[0] or 0) + (found["pairs"] or 0)
+    tasks = task_count(records, size, _ROWS_PER_TASK)
+
     by_date = Window.partitionBy("uuid").orderBy("snapshot_date")
-    seen = daily_sightings(records, runs).withColumns(
+    slim = records.withColumn("extra_packages", package_list("name", "version"))
+    seen = daily_sightings(slim, runs, tasks).withColumns(
         {"number": F.row_number().over(by_date), "next_date": F.lead("snapshot_date").over(by_date)}
     )
     listed = entries(seen, ["uuid", "snapshot_date", "number", "next_date", *_CONTACT], ["package", "version"])
-    published = advisories.where(F.col("published") <= F.lit(today))
-    return lookup(listed, materialize(_affected_versions(records, published)), ["package", "version"])
+    # Spark leaves out this last shuffle if it has broadcast the versions.
+    return lookup(listed, versions.drop("listings"), ["package", "version"]).repartition(tasks, "uuid")
 
 
 def _affected_versions(records: DataFrame, advisories: DataFrame) -> DataFrame:
     """Ranges are tested once per distinct version, which leaves the entries a plain join on equality."""
     order = F.col("order")
-    versions = entries(records, [], ["package", "version"]).select("package", "version").dropna().distinct()
+    listed = entries(records, [], ["package", "version"]).select("package", "version").dropna()
+    versions = listed.groupBy("package", "version").agg(F.count("*").alias("listings"))
     bounds = advisories.withColumns(
         {"low": version_order(F.col("first_affected")), "high": version_order(F.col("fixed_version"))}
     )
@@ -147,7 +163,7 @@ def _affected_versions(records: DataFrame, advisories: DataFrame) -> DataFrame:
         lookup(versions.withColumn("order", version_order(F.col("version"))), bounds, ["package"])
         .where("(first_affected IS NULL OR order >= low) AND (fixed_version IS NULL OR order < high)")
         .withColumn("version_rank", F.row_number().over(Window.partitionBy("advisory_id").orderBy(order)))
-        .select(*_ADVISORY, "version", "version_rank")
+        .select(*_ADVISORY, "version", "version_rank", "listings")
     )
 
 
