@@ -43,7 +43,12 @@ def package_names() -> Column:
 
 def package_doc_id() -> Column:
     """The id of a row in the flat package table: uuid and build joined by ``_``, null as ``None``."""
-    return F.concat_ws("_", *(F.coalesce(field, F.lit("None")) for field in ("uuid", *BUILD)))
+    return joined_id("uuid", *BUILD)
+
+
+def joined_id(*fields: Column | str) -> Column:
+    """Consecutive fields of a :func:`package_doc_id`, as they are spelled in it."""
+    return F.concat_ws("_", *(F.coalesce(field, F.lit("None")) for field in fields))
 
 
 def server_doc_id() -> Column:

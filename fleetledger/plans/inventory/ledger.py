@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.servers import package_count, package_doc_id, package_list, server_doc_id
+from fleetledger.functions.servers import joined_id, package_count, package_list, server_doc_id
 from fleetledger.plans.runs import RunBatch
 from fleetledger.schemas import BUILD, OWNERSHIP
 from fleetledger.sinks.keyed_table import KeyedTable
@@ -53,10 +53,12 @@ def server_keys(records: DataFrame) -> DataFrame:
 
 
 def package_keys(records: DataFrame) -> DataFrame:
-    """Most runs repeat a server's list, so each distinct list is taken apart only once."""
-    lists = records.groupBy("uuid", package_list(*BUILD).alias("builds"))
+    """Most runs repeat a server's list, so each distinct list is taken apart only once. It travels as texts."""
+    builds = F.transform(package_list(*BUILD), lambda entry: joined_id(*(entry[field] for field in BUILD)))
+    lists = records.groupBy("uuid", builds.alias("builds"))
     counted = lists.agg(F.bit_or("bits").alias("bits"), F.count("*").alias("writes"))
-    return counted.select("*", F.inline("builds")).select(package_doc_id().alias("doc_id"), "bits", "writes")
+    listed = counted.select("uuid", "bits", "writes", F.explode("builds").alias("build"))
+    return listed.select(joined_id("uuid", "build").alias("doc_id"), "bits", "writes")
 
 
 def run_bit(batch: RunBatch) -> Column:

@@ -134,7 +134,7 @@ def parse_arrays(
 
 def split_rejects(parsed: DataFrame, origin: Sequence[str] = (*FILE, "position")) -> Scan:
     """Part the result of :func:`parse_arrays`, parsing once however many jobs use the two halves."""
-    stored = materialize(parsed)
+    stored = materialize(parsed, compression="zstd")
     return Scan(
         rows=stored.where("reason IS NULL").drop("reason", "text"),
         rejects=stored.where("reason IS NOT NULL").select(*origin, "reason", "text"),

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger import schemas
 from fleetledger.filesystem import Folder
 from fleetledger.functions.json_text import objects_in
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.ordered import numbered, sort_groups
-from fleetledger.scratch import materialize
-from fleetledger.sinks.files import write_json_lines, writer_count
+from fleetledger.operators.ordered import sort_groups
+from fleetledger.scratch import materialize, materialize_and_measure
+from fleetledger.sinks.files import task_count, text_writer, write_json_lines
 from fleetledger.sources.json_arrays import ArrayLimits, scan_arrays
 from fleetledger.sources.json_files import FILE, Scan, lines_as_arrays, listed_paths, parse_arrays, split_rejects
 
@@ -39,6 +39,10 @@ _LOST = {"lost_servers": '"uuid" *:', "lost_entries": '"version" *:'}
 # Spark numbers its files with five digits.
 _FILES_THAT_SORT_BY_NAME = 100_000
 
+# Landed JSON is compressed. Such a file cannot be split, so it is cut to what suits one task.
+_RECORDS_PER_FILE = 50_000
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 
 def land_runs(records: DataFrame, path: str) -> None:
     """Write snapshot records as JSON Lines, in a folder ``run_id=<id>`` per run."""
@@ -50,11 +54,14 @@ def land_objects(records: DataFrame, path: str, files_per_run: int) -> None:
 
     An average run gets at least ``files_per_run`` files.
     """
-    wanted = max(files_per_run * records.select("run_id").distinct().count(), writer_count(records))
-    ranges = records.repartitionByRange(min(wanted, _FILES_THAT_SORT_BY_NAME), "run_id", "record_id")
-    ordered = ranges.sortWithinPartitions("run_id", "record_id").drop("record_id")
-    objects = ordered.withColumnsRenamed({"server_group": "group", PACKAGES_KEY: OTHER_PACKAGES_KEY})
-    write_json_lines(objects, path, folder_per="run_id")
+    order, (count, runs) = ("run_id", "record_id"), records.agg(F.count("*"), F.count_distinct("run_id")).first()
+    wanted = max(files_per_run * runs, task_count(records, count, _RECORDS_PER_FILE))
+    objects = records.withColumnsRenamed({"server_group": "group", PACKAGES_KEY: OTHER_PACKAGES_KEY})
+    # Printed before the shuffle, in which text compresses better than nested rows do.
+    lines = objects.select(*order, F.to_json(F.struct(*objects.drop(*order).columns), {"ignoreNullFields": "false"}))
+    ranges = lines.toDF(*order, "text").repartitionByRange(min(wanted, _FILES_THAT_SORT_BY_NAME), *order)
+    text_writer(ranges.sortWithinPartitions(*order).drop("record_id"), "run_id").options(**_COMPRESSED).text(path)
+    Folder(records.sparkSession, path).change_suffix(".txt.gz", ".jsonl.gz", within="run_id=*")
 
 
 def landed_bytes(spark: SparkSession, path: str) -> dict[str, int]:
@@ -90,20 +97,14 @@ def scan_snapshot(spark: SparkSession, paths: str | list[str], run_id: int | Dat
 
     lines = lookup(lines_as_arrays(text.where(F.col("_metadata.file_name").rlike(_LINES))), files, ["file_path"])
     servers, rejects = split_rejects(parse_files(lines, LIST_KEYS, [*origin, "line"]), origin)
-    order, array_files = ["file_path", "line", "position"], files.where(~F.col("file_path").rlike(_NO_ARRAY))
-    if array_files.isEmpty():
-        records = numbered(servers, ["run_id"], order, "record_id")
-        return Scan(materialize(records.select(*_RECORD)), with_losses(rejects))
-
-    # An array's servers know their places already, so one row with their number stands in for them in the sort.
-    arrays = _scan_arrays(paths, array_files)
-    units = servers.unionByName(arrays.rows.groupBy(*origin).count(), allowMissingColumns=True)
-    counted = sort_groups(units, ["run_id"], order).with_running_total("record_id", F.coalesce("count", F.lit(1)))
-    counted = materialize(counted.rows())
-    offsets = materialize(counted.where("count IS NOT NULL").selectExpr("file_path", "record_id - count AS offset"))
-    placed = lookup(arrays.rows, offsets, ["file_path"], "left").withColumn("record_id", F.expr("offset + position"))
-    records = counted.where("count IS NULL").select(*_RECORD).union(placed.select(*_RECORD))
-    return Scan(records, with_losses(rejects).unionByName(arrays.rejects))
+    placed, rejects = servers.select("*", "line.split", "line.row").drop("line"), with_losses(rejects)
+    array_files = files.where(~F.col("file_path").rlike(_NO_ARRAY))
+    if not array_files.isEmpty():
+        # An array's servers know their places already, so the file counts as one split with a line for each.
+        arrays = _scan_arrays(paths, array_files)
+        as_lines = arrays.rows.withColumns({"split": F.lit(0), "row": F.col("position"), "position": F.lit(1)})
+        placed, rejects = placed.unionByName(as_lines), rejects.unionByName(arrays.rejects)
+    return Scan(_numbered_records(placed), rejects)
 
 
 def scan_array_files(spark: SparkSession, paths: str | list[str], limits: ArrayLimits = ArrayLimits()) -> Scan:
@@ -143,6 +144,33 @@ def parse_files(
     return parse_arrays(files, as_text, columns, ids, keep)
 
 
+def _numbered_records(servers: DataFrame) -> DataFrame:
+    """Number each run's stored servers from 1 by ``file_path``, ``split``, ``row`` and ``position`` in that row.
+
+    Where a split has one server per row, one shift turns its rows into numbers, and no server is moved. Only the
+    servers of other splits, such as those that have lost a line, are sorted.
+    """
+    split = ["file_path", "split"]
+    splits = servers.groupBy("run_id", *split).agg(
+        F.count("*").alias("servers"),
+        F.min("row").alias("first_row"),
+        F.expr("max(position) = 1 AND max(`row`) - min(`row`) + 1 = count(*) AS regular"),
+    )
+    totals = sort_groups(materialize(splits), ["run_id"], split).with_running_total("through", F.col("servers")).rows()
+    shifts = totals.selectExpr(*split, "first_row", "regular", "through - servers AS before")
+    shifts, seen = materialize_and_measure(shifts, irregular=F.count_if(~F.col("regular")))
+    shifted = lookup(servers, F.broadcast(shifts), split, "left")
+
+    def records(rows: DataFrame, place: Column) -> DataFrame:
+        return rows.withColumn("record_id", F.col("before") + place).select(*_RECORD)
+
+    by_row = F.col("row") - F.col("first_row") + 1
+    if not seen["irregular"]:
+        return records(shifted, by_row)
+    by_sort = F.row_number().over(Window.partitionBy(*split).orderBy("row", "position"))
+    return records(shifted.where("regular"), by_row).union(materialize(records(shifted.where("NOT regular"), by_sort)))
+
+
 def _scan_arrays(paths: str | list[str], files: DataFrame, limits: ArrayLimits = ArrayLimits()) -> Scan:
     def parse(bodies: DataFrame, keep: Sequence[str]) -> DataFrame:
         return parse_files(bodies, LIST_KEYS, keep)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import packed_lookup
 from fleetledger.plans.inventory.load import LoadOptions, load_tables
 from fleetledger.plans.inventory.tables import SERVER_HISTORY, SERVERS, TIME_WARNINGS
 from fleetledger.plans.runs import run_batches
@@ -42,16 +42,17 @@ def inventory_inbox_load(spark: SparkSession, data_dir: str, files_per_run: int
         load_tables(store, [SERVERS, SERVER_HISTORY, TIME_WARNINGS], tables.records, tables.runs)
 
     record = ["run_id", "record_id"]
-    warnings = store.read(TIME_WARNINGS.name).groupBy(*record).count()
-    warned = lookup(store.read(SERVER_HISTORY.name), warnings, record, "left")
-    return lookup(warned, store.read(SERVERS.name).select(*record, "doc_id"), record, "left").selectExpr(
+    warned = store.read(TIME_WARNINGS.name).selectExpr(*record, "1 AS warnings", "false AS is_current")
+    notes = warned.union(store.read(SERVERS.name).selectExpr(*record, "0", "true")).groupBy(*record)
+    per_record = notes.agg(F.sum("warnings").cast("int").alias("warnings"), F.max("is_current").alias("is_current"))
+    return packed_lookup(store.read(SERVER_HISTORY.name), per_record, record).selectExpr(
         "run_id",
         "record_id AS position",
         "run_at",
         *SERVER,
         "packages",
-        "int(zeroifnull(count)) AS time_warnings",
-        "doc_id IS NOT NULL AS is_current",
+        "zeroifnull(warnings) AS time_warnings",
+        "coalesce(is_current, false) AS is_current",
     )
 
 

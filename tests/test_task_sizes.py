@@ -1,12 +1,17 @@
 """What a task holds and what a job moves: the first must not grow with the input, nor the second needlessly."""
 
+import gzip
+import json
 from datetime import date
 
 import pytest
 
 from fleetledger import schemas
+from fleetledger.operators.joins import packed_lookup
+from fleetledger.operators.ordered import sort_groups
 from fleetledger.plans.sightings import daily_sightings
 from fleetledger.plans.timeline import advisories
+from fleetledger.sources import snapshots
 from tests.support import entry, frame, plan_metrics, record, records_frame, rows_of, runs_frame
 
 
@@ -32,3 +37,41 @@ def test_the_records_of_a_clone_are_thinned_out_before_they_meet(spark):
     seen = daily_sightings(records, runs_frame(spark, "2026-01-01"), tasks=4)
     assert plan_metrics(seen, "Exchange", "shuffleRecordsWritten") == [4, 500]
     assert [row.record_id for row in seen.collect()] == [500]
+
+
+def landed_lines(folder):
+    """The objects of each compressed file, in the order of their names."""
+    files = sorted(folder.glob("part-*"))
+    return [list(map(json.loads, gzip.decompress(file.read_bytes()).splitlines())) for file in files]
+
+
+def test_objects_land_compressed_and_in_order(spark, tmp_path):
+    records = records_frame(spark, [record(1, str(n * 7 % 40), ["ssl"], record_id=n * 7 % 40) for n in range(40)])
+    snapshots.land_objects(records, str(tmp_path / "inbox"), files_per_run=4)
+    files = landed_lines(tmp_path / "inbox" / "run_id=1")
+    assert len(files) >= 4
+    assert [server["uuid"] for file in files for server in file] == list(map(str, range(40)))
+    assert set(files[0][0]) == {"uuid", "naam", "name", "group", "email", "owner", "sl", "managed", "extraPackages"}
+
+
+def test_servers_are_numbered_by_sorting_a_row_per_split(spark, tmp_path, monkeypatch):
+    sizes, lines = [], [json.dumps({"uuid": str(n)}) for n in range(1, 61)]
+    monkeypatch.setattr(snapshots, "sort_groups", lambda *given: sizes.append(given[0].count()) or sort_groups(*given))
+    (tmp_path / "a.jsonl").write_text("\n\n".join(lines[:20]))
+    (tmp_path / "b.json").write_text(f"[{','.join(lines[20:30])}]")
+    # Made up for the test: a broken line, and one with two servers that evens out the count.
+    (tmp_path / "c.jsonl").write_text("\n".join([lines[30], "{", ",".join(lines[31:33]), *lines[33:40]]))
+    (tmp_path / "d.jsonl.gz").write_bytes(gzip.compress("\n".join(lines[40:]).encode()))
+    rows, rejects = snapshots.scan_snapshot(spark, str(tmp_path), 1)
+    assert rows_of(rows, "record_id", "uuid") == [(n, str(n)) for n in range(1, 61)]
+    assert (sizes, rejects.count()) == ([4], 1)
+
+
+def test_a_packed_lookup_broadcasts_a_row_per_block_and_moves_no_fact(spark):
+    keys = [(run, n) for run in (None, 1) for n in range(-256, 512)]
+    values = {(run, n): n if n % 2 else None for run, n in keys if n % 3 == (run or 0) and n < 256}
+    table = frame(spark, "run long, n long, value int", [(*key, value) for key, value in values.items()])
+    joined = packed_lookup(frame(spark, "run long, n long", keys), table, ["run", "n"])
+    assert plan_metrics(joined, "BroadcastExchange", "numOutputRows") == [4]
+    assert plan_metrics(joined, "Exchange", "shuffleRecordsWritten") == []
+    assert rows_of(joined) == [(*key, values.get(key)) for key in keys]
