@@ -12,7 +12,7 @@ from fleetledger.operators.ordered import sort_groups
 from fleetledger.plans.sightings import daily_sightings
 from fleetledger.plans.timeline import advisories
 from fleetledger.sources import snapshots
-from tests.support import entry, frame, plan_metrics, record, records_frame, rows_of, runs_frame
+from tests.support import entry, frame, plan_metrics, record, records_frame, rows_of, runs_frame, settings
 
 
 @pytest.fixture
@@ -75,3 +75,11 @@ def test_a_packed_lookup_broadcasts_a_row_per_block_and_moves_no_fact(spark):
     assert plan_metrics(joined, "BroadcastExchange", "numOutputRows") == [4]
     assert plan_metrics(joined, "Exchange", "shuffleRecordsWritten") == []
     assert rows_of(joined) == [(*key, values.get(key)) for key in keys]
+
+
+@pytest.mark.parametrize("broadcast_limit, shuffles", [("10m", 2), ("-1", 3)])
+def test_remediation_is_sorted_in_as_many_tasks_as_its_rows_call_for(spark, exposed_fleet, broadcast_limit, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        totals = advisories.remediation(*exposed_fleet)
+        assert plan_metrics(totals, "Exchange", "numPartitions").count(20) == shuffles
+    assert rows_of(totals) == [(None, "high", 40, 20, 20, 0, 20, 2.0, 2)]
