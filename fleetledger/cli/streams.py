@@ -11,7 +11,7 @@ from fleetledger import schemas
 from fleetledger.cli.common import AddParser, add_command
 from fleetledger.sinks.store import Store
 from fleetledger.streaming import feeds, inventory, merge_requests
-from fleetledger.streaming.batches import read_inbox
+from fleetledger.streaming.batches import read_inbox, small_tasks
 
 JOBS = {
     "current-servers": inventory.keep_current_servers,
@@ -60,4 +60,5 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             inputs[name] = read_inbox(spark, path, INBOXES[name], args.max_files)
         else:
             inputs[name] = spark.read.schema(STATIC_TABLES[name]).parquet(path)
-    job(**inputs, store=Store(spark, args.store), every=args.every).awaitTermination()
+    with small_tasks(spark):
+        job(**inputs, store=Store(spark, args.store), every=args.every).awaitTermination()

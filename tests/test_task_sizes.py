@@ -3,15 +3,20 @@
 import gzip
 import json
 from datetime import date
+from functools import partial
+from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetledger import schemas
 from fleetledger.operators.joins import packed_lookup
 from fleetledger.operators.ordered import sort_groups
+from fleetledger.plans.inventory.rows import name_counts
 from fleetledger.plans.sightings import daily_sightings
 from fleetledger.plans.timeline import advisories
 from fleetledger.sources import snapshots
+from fleetledger.streaming import batches, inventory
 from tests.support import entry, frame, plan_metrics, record, records_frame, rows_of, runs_frame, settings
 
 
@@ -83,3 +88,26 @@ def test_remediation_is_sorted_in_as_many_tasks_as_its_rows_call_for(spark, expo
         totals = advisories.remediation(*exposed_fleet)
         assert plan_metrics(totals, "Exchange", "numPartitions").count(20) == shuffles
     assert rows_of(totals) == [(None, "high", 40, 20, 20, 0, 20, 2.0, 2)]
+
+
+@pytest.fixture
+def large_feed(spark, tmp_path, monkeypatch):
+    """1,500 servers with one package each, in one file of about ten times what a task should read."""
+    monkeypatch.setattr(batches, "_TASK_BYTES", 12_000)
+    records = records_frame(spark, [record(1, str(n), [sha256(b"%d" % n).hexdigest()]) for n in range(1500)])
+    return batches.Feed(records.coalesce(1), F.col("record_id"), str(tmp_path / "inbox"))
+
+
+def test_a_large_batch_is_rolled_up_by_many_tasks(spark, store, large_feed, monkeypatch):
+    shares = []
+
+    def watched(batch, keep):
+        shares.extend(row["count"] for row in batch.groupBy(F.spark_partition_id()).count().collect())
+        return name_counts(batch, keep)
+
+    monkeypatch.setattr(inventory, "name_counts", watched)
+    before = spark.conf.getAll
+    batches.replay([large_feed], partial(inventory.keep_rollup, store=store), deliveries=1)
+    assert sum(shares) == 1500 and max(shares) <= 300
+    assert rows_of(inventory.live_rollup(store).read()) == [(1, *[None] * 5, 1500, 1500, 1500)]
+    assert spark.conf.getAll == before
