@@ -111,3 +111,24 @@ def test_a_large_batch_is_rolled_up_by_many_tasks(spark, store, large_feed, monk
     assert sum(shares) == 1500 and max(shares) <= 300
     assert rows_of(inventory.live_rollup(store).read()) == [(1, *[None] * 5, 1500, 1500, 1500)]
     assert spark.conf.getAll == before
+
+
+def test_the_known_installs_of_a_large_backfill_get_more_partitions(store, large_feed):
+    queries = []
+
+    def start(records):
+        queries.append(inventory.count_weekly_installs(records, store))
+        return queries[-1]
+
+    batches.replay([large_feed], start, deliveries=1)
+    assert queries[0].lastProgress["stateOperators"][0]["numShufflePartitions"] >= 10
+    assert rows_of(inventory.weekly_installs(store).read(), "installs") == [(1500,)]
+
+
+def test_a_backlog_is_taken_whole_in_batches_that_fit_the_partitions(spark, store, large_feed):
+    large_feed.table.write.option("maxRecordsPerFile", 250).parquet(large_feed.inbox)
+    sizes = []
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        query = batches.apply_batches(large_feed.stream(), store, "sizes", lambda batch: sizes.append(batch.count()))
+    query.awaitTermination()
+    assert sum(sizes) == 1500 and max(sizes) <= 500
