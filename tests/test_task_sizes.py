@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger import schemas
+from fleetledger.operators import graph
 from fleetledger.operators.joins import packed_lookup
 from fleetledger.operators.ordered import sort_groups
 from fleetledger.plans.inventory.rows import name_counts
 from fleetledger.plans.sightings import daily_sightings
 from fleetledger.plans.timeline import advisories
+from fleetledger.scratch import materialize
 from fleetledger.sources import snapshots
 from fleetledger.streaming import batches, inventory
-from tests.support import entry, frame, plan_metrics, record, records_frame, rows_of, runs_frame, settings
+from tests.support import entry, final_plan, frame, plan_metrics, record, records_frame, rows_of, runs_frame, settings
 
 
 @pytest.fixture
@@ -132,3 +134,12 @@ def test_a_backlog_is_taken_whole_in_batches_that_fit_the_partitions(spark, stor
         query = batches.apply_batches(large_feed.stream(), store, "sizes", lambda batch: sizes.append(batch.count()))
     query.awaitTermination()
     assert sum(sizes) == 1500 and max(sizes) <= 500
+
+
+def test_pagerank_steps_broadcast_nothing(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(graph, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    scores = graph.pagerank(frame(spark, "source string, target string, weight long", [("a", "b", 1), ("b", "a", 3)]))
+    assert dict(rows_of(scores)) == pytest.approx({"a": 0.5, "b": 0.5})
+    _, *steps = plans
+    assert steps and not any("Broadcast" in plan for plan in steps)
