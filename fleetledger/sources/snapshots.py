@@ -45,8 +45,9 @@ _COMPRESSED = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 
 def land_runs(records: DataFrame, path: str) -> None:
-    """Write snapshot records as JSON Lines, in a folder ``run_id=<id>`` per run."""
-    write_json_lines(records.withColumnRenamed("server_group", "group"), path, folder_per="run_id")
+    """Write snapshot records as compressed JSON Lines, in a folder ``run_id=<id>`` per run."""
+    objects = records.withColumnRenamed("server_group", "group")
+    write_json_lines(objects, path, folder_per="run_id", maxRecordsPerFile=_RECORDS_PER_FILE, **_COMPRESSED)
 
 
 def land_objects(records: DataFrame, path: str, files_per_run: int) -> None:

@@ -143,3 +143,11 @@ def test_pagerank_steps_broadcast_nothing(spark, monkeypatch):
     assert dict(rows_of(scores)) == pytest.approx({"a": 0.5, "b": 0.5})
     _, *steps = plans
     assert steps and not any("Broadcast" in plan for plan in steps)
+
+
+def test_runs_land_in_compressed_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "_RECORDS_PER_FILE", 15)
+    records, path = records_frame(spark, [record(1, str(n), ["ssl"]) for n in range(40)]), tmp_path / "runs"
+    snapshots.land_runs(records.coalesce(1), str(path))
+    assert list(map(len, landed_lines(path / "run_id=1"))) == [15, 15, 10]
+    assert rows_of(snapshots.scan_runs(spark, str(path)).rows, *records.columns) == rows_of(records)
