@@ -8,6 +8,7 @@ longest series of a server's sightings that one advisory affects. Days without a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, GroupedData, Window
@@ -18,6 +19,7 @@ from fleetledger.functions.versions import version_order
 from fleetledger.operators.joins import key_filter, lookup
 from fleetledger.plans.sightings import daily_sightings, entries, identified
 from fleetledger.scratch import materialize, materialize_and_measure
+from fleetledger.session import joins_split_at, shuffles_of_at_least, tasks_of_at_most
 from fleetledger.sinks.files import task_count
 
 _CONTACT = ("naam", "owner", "email", "sl")
@@ -26,6 +28,29 @@ _ADVISORY = ("advisory_id", "package", "severity", "fixed_version", "published")
 # The records, list entries and pairs of an entry and an advisory that one task has to sort.
 _ROWS_PER_TASK = 500_000
 
+# The compressed bytes that one task reads. Package lists take up to a dozen times as much in memory.
+_TASK_BYTES = 16 * 2**20
+
+# Fewer for a task that joins shuffled entries, as it gives a row for every advisory on an entry's version.
+_JOIN_BYTES = 2 * 2**20
+
+Report = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+
+
+def in_bounded_tasks(report: Report, records: DataFrame, runs: DataFrame, advisories: DataFrame) -> DataFrame:
+    """Compute :func:`open_exposures` or :func:`remediation` in tasks that do not grow with the history.
+
+    The reports size their sorts by server themselves. The scans, the totals and a join with more versions than
+    can be broadcast go by the settings that hold while they run, so the report is run here and not left lazy.
+    """
+    spark = records.sparkSession
+    with (
+        shuffles_of_at_least(spark, task_count(records, _listed_rows(records), _ROWS_PER_TASK)),
+        tasks_of_at_most(spark, _TASK_BYTES),
+        joins_split_at(spark, _JOIN_BYTES),
+    ):
+        return materialize(report(records, runs, advisories))
+
 
 def open_exposures(records: DataFrame, runs: DataFrame, advisories: DataFrame) -> DataFrame:
     """One row per server seen today and advisory that affects it, with its lowest affected ``version``.
@@ -130,6 +155,11 @@ def _today(records: DataFrame, runs: DataFrame) -> date | None:
     return runs.join(identified(records).select("run_id").distinct(), "run_id").agg(F.max("snapshot_date")).first()[0]
 
 
+def _listed_rows(records: DataFrame) -> int:
+    """The number of records and of entries in their lists."""
+    return records.agg(F.sum(package_count() + 1)).first()[0] or 0
+
+
 def _affected(records: DataFrame, runs: DataFrame, advisories: DataFrame, today: date | None) -> DataFrame:
     """A row per entry of a sighting and advisory on it, with the sighting's ``number`` and the ``next_date``.
 
@@ -138,8 +168,7 @@ def _affected(records: DataFrame, runs: DataFrame, advisories: DataFrame, today:
     """
     published = advisories.where(F.col("published") <= F.lit(today))
     versions, found = materialize_and_measure(_affected_versions(records, published), pairs=F.sum("listings"))
-    size = (records.agg(F.sum(package_count() + 1)).first()[0] or 0) + (found["pairs"] or 0)
-    tasks = task_count(records, size, _ROWS_PER_TASK)
+    tasks = task_count(records, _listed_rows(records) + (found["pairs"] or 0), _ROWS_PER_TASK)
 
     by_date = Window.partitionBy("uuid").orderBy("snapshot_date")
     slim = records.withColumn("extra_packages", package_list("name", "version"))

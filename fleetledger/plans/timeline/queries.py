@@ -47,13 +47,13 @@ def rolled_back_builds(spark: SparkSession, data_dir: str) -> DataFrame:
 def vulnerable_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The servers that run a version under a security advisory today, and for how many days they have."""
     tables = Tables(spark, data_dir)
-    return advisories.open_exposures(tables.records, tables.runs, tables.advisories)
+    return advisories.in_bounded_tasks(advisories.open_exposures, tables.records, tables.runs, tables.advisories)
 
 
 def advisory_remediation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner and severity: how many exposures to advisories were closed, how fast, and how many came back."""
     tables = Tables(spark, data_dir)
-    return advisories.remediation(tables.records, tables.runs, tables.advisories)
+    return advisories.in_bounded_tasks(advisories.remediation, tables.records, tables.runs, tables.advisories)
 
 
 def advisory_upgrade_plan(spark: SparkSession, data_dir: str) -> DataFrame:

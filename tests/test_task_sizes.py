@@ -2,24 +2,40 @@
 
 import gzip
 import json
+from collections import Counter
 from datetime import date
 from functools import partial
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fleetledger import schemas
 from fleetledger.operators import graph
-from fleetledger.operators.joins import packed_lookup
+from fleetledger.operators.joins import lookup, packed_lookup
 from fleetledger.operators.ordered import sort_groups
 from fleetledger.plans.inventory.rows import name_counts
 from fleetledger.plans.sightings import daily_sightings
 from fleetledger.plans.timeline import advisories
+from fleetledger.plans.timeline.queries import advisory_remediation, vulnerable_servers
 from fleetledger.scratch import materialize
 from fleetledger.sources import snapshots
 from fleetledger.streaming import batches, inventory
-from tests.support import entry, final_plan, frame, plan_metrics, record, records_frame, rows_of, runs_frame, settings
+from tests.support import (
+    arrow_table,
+    entry,
+    final_plan,
+    frame,
+    plan_metrics,
+    record,
+    records_frame,
+    rows_of,
+    runs_frame,
+    settings,
+    utc,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -92,6 +108,42 @@ def test_remediation_is_sorted_in_as_many_tasks_as_its_rows_call_for(spark, expo
     assert rows_of(totals) == [(None, "high", 40, 20, 20, 0, 20, 2.0, 2)]
 
 
+@pytest.fixture
+def large_history(tmp_path, monkeypatch):
+    """1,500 servers that run one affected version, in one file of about ten times what a task should read."""
+    monkeypatch.setattr(advisories, "_TASK_BYTES", 12_000)
+    monkeypatch.setattr(advisories, "_JOIN_BYTES", 12_000)
+    monkeypatch.setattr(advisories, "_ROWS_PER_TASK", 150)
+    runs = [(1, date(2026, 1, 1), utc("2026-01-01T02:00"))]
+    folder = write_tables(tmp_path, snapshot_runs=runs, advisories=[(1, "ssl", date(2025, 1, 1), "high", None, "2")])
+    records = [record(1, sha256(b"%d" % n).hexdigest(), ["ssl"], record_id=n) for n in range(1500)]
+    table = arrow_table(schemas.SERVER_SNAPSHOTS, records)
+    pq.write_table(table, tmp_path / "server_snapshots.parquet", row_group_size=100)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "query, column, expected",
+    [(advisory_remediation, "still_open", [(1500,)]), (vulnerable_servers, "days_exposed", [(0,)] * 1500)],
+)
+def test_a_large_history_is_read_and_joined_by_many_tasks(spark, large_history, monkeypatch, query, column, expected):
+    steps = []
+
+    def watched(rows):
+        if "uuid" in rows.columns:
+            steps.append(Counter(task for task, _ in rows.select(F.spark_partition_id(), "uuid").collect()))
+        return rows
+
+    monkeypatch.setattr(advisories, "daily_sightings", lambda read, *rest: daily_sightings(watched(read), *rest))
+    monkeypatch.setattr(advisories, "lookup", lambda *given: watched(lookup(*given)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        before = spark.conf.getAll
+        assert rows_of(query(spark, large_history), column) == expected
+        assert spark.conf.getAll == before
+    assert [shares.total() for shares in steps] == [1500, 1500]
+    assert max(max(shares.values()) for shares in steps) <= 300
+
+
 @pytest.fixture
 def large_feed(spark, tmp_path, monkeypatch):
     """1,500 servers with one package each, in one file of about ten times what a task should read."""
